@@ -1,0 +1,195 @@
+"""Decode the `payload` column of a message with built-in expressions only.
+
+A message is accepted if it begins with a strictly valid JSON object that has every field of its
+feed. Names are case-sensitive, the last repeated name wins, and other fields and trailing text
+are ignored. A field of the wrong JSON type is converted, never refused:
+
+    JSON value      as integer                           as text
+    integer         itself, or its low bits if too wide  its digits
+    float           cut toward zero, held to the range   the double's shortest form
+    string          the decimal number in it, else 0     unchanged
+    true, false     1, 0                                 "true", "false"
+    null            0                                    "null"
+    object, array   0                                    ""
+
+Nearly all messages are *plain*: their fields come in order, with the right types and no escapes.
+One pattern recognises them and a split takes them apart, three times as fast as parsing. The
+others are parsed as variants, which unlike `from_json` tell a missing field from a null and 12
+from "12". The expressions are SQL text because they are large, and Spark takes text in one call.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from ordertide.feeds import Feed
+
+_BITS = {"int": 32, "bigint": 64}
+
+# The object that the payload begins with, as a variant; null if there is none.
+_DOCUMENT = r"IF(payload RLIKE r'^[ \t\r\n]*+\{', try_parse_json(payload), NULL)"
+
+# Values that need no conversion: integers too short to overflow, and strings without escapes.
+_PLAIN_VALUE = {
+    "int": "-?(?:0|[1-9][0-9]{0,8}+)",
+    "bigint": "-?(?:0|[1-9][0-9]{0,17}+)",
+    "string": r'"[^"\\\x00-\x1f]*+"',
+}
+
+# Numbers inside JSON strings, which may be padded with spaces and control characters.
+_PADDED = r"^[\x00-\x20]*+{}[\x00-\x20]*+\z"
+_WHOLE_NUMBER = _PADDED.format("[+-]?[0-9]++")
+_DECIMAL_NUMBER = _PADDED.format(r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?")
+
+
+def is_plain(feed: Feed, extra_fields: bool = True) -> Column:
+    """Whether the payload is certainly accepted, with no field to convert."""
+    members = ", ?".join(f'"{field.name}": ?{_PLAIN_VALUE[field.type]}' for field in feed.fields)
+    if extra_fields:
+        text, number = _PLAIN_VALUE["string"], _PLAIN_VALUE["bigint"]
+        members += f'(?:, ?(?!"(?:{"|".join(feed.columns)})"){text}: ?(?:{text}|{number}))*+'
+    return F.col("payload").rlike(rf"^\{{{members}\}}")
+
+
+def plain_pieces(feed: Feed) -> Column:
+    """A plain payload cut at its quotes; null for any other."""
+    return F.when(is_plain(feed), F.split("payload", '"'))
+
+
+def decoded_row(feed: Feed, pieces: str) -> Column:
+    """A struct with the feed's columns, none of them null; null for a rejected message.
+
+    `pieces` names a column that holds `plain_pieces(feed)`.
+    """
+    converted = [_converted(f"fields[{i}]", field.type) for i, field in enumerate(feed.fields)]
+    parsed = _let("fields", _fields(feed), f"IF(fields IS NULL, NULL, {_row(feed, converted)})")
+    return F.expr(f"IF({pieces} IS NULL, {parsed}, {_plain_row(feed, pieces)})")
+
+
+def rejection_reason(feed: Feed) -> Column:
+    """Why a message is rejected (empty, malformed or missing_field); null if it is accepted."""
+    fault = f"""CASE
+        WHEN doc IS NULL THEN 'malformed' WHEN NOT ({_has_fields(feed)}) THEN 'missing_field' END"""
+    reason = rf"""CASE
+        WHEN payload IS NULL OR NOT payload RLIKE r'[^ \t\r\n]' THEN 'empty'
+        ELSE {_let("doc", _DOCUMENT, fault)} END"""
+    return F.when(is_plain(feed), None).otherwise(F.expr(reason))
+
+
+def converted_fields(feed: Feed) -> Column:
+    """The fields of an accepted message whose value had to be converted, and what is stored.
+
+    An array of (field_name, json_kind, stored_int, stored_text); null for a rejected message.
+    """
+    entries = []
+    for position, field in enumerate(feed.fields):
+        value = f"fields[{position}]"
+        stored = _converted(value, field.type)
+        if field.type == "string":
+            fits, number, text = f"{value}.kind = 'string'", "NULL", stored
+        else:
+            fits = f"{value}.kind = 'integer' AND TRY_CAST({value}.text AS {field.type}) IS NOT NULL"
+            number, text = stored, "NULL"
+        entries.append(f"""IF({fits}, NULL, named_struct(
+            'field_name', '{field.name}', 'json_kind', {value}.kind,
+            'stored_int', CAST({number} AS bigint), 'stored_text', CAST({text} AS string)))""")
+    listed = f"IF(fields IS NULL, NULL, filter(array({', '.join(entries)}), e -> e IS NOT NULL))"
+    return F.expr(_let("fields", _fields(feed), listed))
+
+
+def field_kinds(feed: Feed) -> Column:
+    """A map from each top-level name to its JSON kind; null unless the payload is an object."""
+    expected = [f"'{name}', '{'string' if t == 'string' else 'number'}'" for name, t in feed.fields]
+    kind = _kind("schema_of_variant(value)", number="'number'")
+    found = f"transform_values(CAST({_DOCUMENT} AS map<string, variant>), (name, value) -> {kind})"
+    as_expected = is_plain(feed, extra_fields=False)
+    return F.when(as_expected, F.expr(f"map({', '.join(expected)})")).otherwise(F.expr(found))
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """Evaluate `value` once, and only if this branch is taken, for use as `name` in `body`."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _row(feed: Feed, values: list[str]) -> str:
+    members = (f"'{name}', {value}" for name, value in zip(feed.columns, values))
+    return f"named_struct({', '.join(members)})"
+
+
+def _plain_row(feed: Feed, pieces: str) -> str:
+    """A number is in the piece after its name, between colon and comma; a text is one further."""
+    values, position = [], 2
+    for field in feed.fields:
+        if field.type == "string":
+            values.append(f"{pieces}[{position + 1}]")
+            position += 4
+        else:
+            digits = f"substring_index(substr({pieces}[{position}], 2), ',', 1)"
+            if field == feed.fields[-1]:
+                digits = f"substring_index({digits}, '}}', 1)"
+            values.append(f"CAST({digits} AS {field.type})")
+            position += 2
+    return _row(feed, values)
+
+
+def _has_fields(feed: Feed) -> str:
+    return " AND ".join(f"variant_get(doc, '$.{name}') IS NOT NULL" for name in feed.columns)
+
+
+def _kind(variant_type: str, number: str) -> str:
+    return f"""CASE substring_index({variant_type}, '<', 1)
+        WHEN 'STRING' THEN 'string' WHEN 'VOID' THEN 'null' WHEN 'BOOLEAN' THEN 'boolean'
+        WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE {number} END"""
+
+
+def _fields(feed: Feed) -> str:
+    """An array with the (kind, text) of each of the feed's fields; null if rejected."""
+    # A variant forgets the ".0" of 2.0 and the digits of a huge integer; from_json keeps them.
+    as_written = _let(
+        "written",
+        f"from_json(payload, '{', '.join(f'{name} string' for name in feed.columns)}')",
+        f"elt(position + 1, {', '.join(f'written.{name}' for name in feed.columns)})",
+    )
+    text = f"""CASE
+        WHEN shape IN ('BIGINT', 'STRING', 'BOOLEAN') THEN CAST(value AS string)
+        WHEN shape = 'VOID' THEN 'null'
+        WHEN shape = 'DOUBLE' OR shape LIKE 'DECIMAL%' THEN replace({as_written}, '"')
+        ELSE '' END"""
+    kind = _kind("shape", "IF(shape = 'BIGINT' OR text RLIKE '^-?[0-9]++$', 'integer', 'float')")
+    described = _let("text", text, f"named_struct('kind', {kind}, 'text', text)")
+    values = ", ".join(f"variant_get(doc, '$.{name}')" for name in feed.columns)
+    each = f"(value, position) -> {_let('shape', 'schema_of_variant(value)', described)}"
+    complete = f"IF(exists(found, value -> value IS NULL), NULL, transform(found, {each}))"
+    return _let("doc", _DOCUMENT, _let("found", f"array({values})", complete))
+
+
+def _converted(value: str, data_type: str) -> str:
+    return _as_text(value) if data_type == "string" else _as_integer(value, data_type)
+
+
+def _as_integer(value: str, data_type: str) -> str:
+    text, half = f"{value}.text", 2 ** (_BITS[data_type] - 1)
+    unpadded = rf"regexp_replace({text}, r'[\x00-\x20]', '')"
+    clamped = f"""coalesce(
+        TRY_CAST(CAST({unpadded} AS double) AS {data_type}),
+        IF({unpadded} LIKE '-%', {-half}, {half - 1}))"""
+    magnitude = f"""aggregate(
+        regexp_extract_all({text}, '[0-9]', 0), CAST(0 AS decimal(20)),
+        (low, digit) -> CAST((low * 10 + CAST(digit AS int)) % {2 * half} AS decimal(20)))"""
+    low_bits = f"pmod(IF({text} LIKE '-%', -1, 1) * {magnitude} + {half}, {2 * half}) - {half}"
+    return f"""CASE {value}.kind
+        WHEN 'integer' THEN coalesce(TRY_CAST({text} AS {data_type}), {data_type}({low_bits}))
+        WHEN 'float' THEN {clamped}
+        WHEN 'string' THEN CASE
+            WHEN {text} RLIKE r'{_WHOLE_NUMBER}' THEN nvl(TRY_CAST({unpadded} AS {data_type}), 0)
+            WHEN {text} RLIKE r'{_DECIMAL_NUMBER}' THEN {clamped}
+            ELSE 0 END
+        ELSE IF({text} = 'true', 1, 0) END"""
+
+
+def _as_text(value: str) -> str:
+    # Before Java 19 a double may print with needless digits, 2e23 as 1.9999999999999998E23.
+    number = f"CAST({value}.text AS double)"
+    spellings = f"transform(sequence(1, 16), n -> format_string('%.' || n || 'E', {number}))"
+    shortest = f"filter({spellings}, spelling -> CAST(spelling AS double) = {number})[0]"
+    return f"""IF({value}.kind = 'float' AND {value}.text LIKE '%E%',
+        regexp_replace({shortest}, 'E[+]?(-?)0*', 'E$1'), {value}.text)"""

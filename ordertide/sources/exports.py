@@ -1,0 +1,37 @@
+"""An export is one folder with a shop's `lake_<feed>.parquet` and `topic_<feed>.parquet`."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ordertide.feeds import FEEDS, Feed, ShopTables
+from ordertide.operators.messages import accepted_rows
+from ordertide.session import configure, work_folder
+from ordertide.sources.folders import Folder
+from ordertide.sources.topics import FolderTopics
+from ordertide.sources.warehouse import DEFAULT_NAMESPACE, ParquetWarehouse
+
+
+def exported(spark: SparkSession, data_dir: str, *feeds: Feed) -> list[DataFrame]:
+    """The lake tables of `feeds`."""
+    export = Folder(configure(spark), data_dir)
+    return [(export / f"lake_{feed.name}.parquet").read(feed.schema) for feed in feeds]
+
+
+def exported_tables(spark: SparkSession, data_dir: str) -> ShopTables:
+    return ShopTables(*exported(spark, data_dir, *FEEDS))
+
+
+def sent_rows(spark: SparkSession, data_dir: str, *feeds: Feed) -> list[DataFrame]:
+    """The accepted, decoded messages in the topics of `feeds`."""
+    topics = FolderTopics(spark, data_dir)
+    return [accepted_rows(topics.read(feed), feed) for feed in feeds]
+
+
+def fresh_warehouse(spark: SparkSession) -> ParquetWarehouse:
+    """An empty namespace in the shared work folder, for the output of one run over an export."""
+    folder = work_folder(spark, DEFAULT_NAMESPACE)
+    return ParquetWarehouse(spark, folder.parent.path, namespace=folder.name)
+
+
+def fresh_topics(spark: SparkSession) -> FolderTopics:
+    """Empty topics in the shared work folder."""
+    return FolderTopics(spark, work_folder(spark, "topics").path)
