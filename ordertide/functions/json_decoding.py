@@ -187,9 +187,22 @@ def _as_integer(value: str, data_type: str) -> str:
 
 
 def _as_text(value: str) -> str:
-    # Before Java 19 a double may print with needless digits, 2e23 as 1.9999999999999998E23.
-    number = f"CAST({value}.text AS double)"
-    spellings = f"transform(sequence(1, 16), n -> format_string('%.' || n || 'E', {number}))"
-    shortest = f"filter({spellings}, spelling -> CAST(spelling AS double) = {number})[0]"
-    return f"""IF({value}.kind = 'float' AND {value}.text LIKE '%E%',
-        regexp_replace({shortest}, 'E[+]?(-?)0*', 'E$1'), {value}.text)"""
+    text = f"{value}.text"
+    return f"IF({value}.kind = 'float' AND {text} LIKE '%E%', {_shortest(text)}, {text})"
+
+
+def _shortest(text: str) -> str:
+    """The fewest digits that name the same double. Java 17 prints 2e23 as 1.9999999999999998E23."""
+    size = f"abs(double({text}))"
+    # In this range Java's digits are cut short already, and shortening them again could be off.
+    whole = f"string(bigint({size} / {2**62}) * {2**62}BD + bigint({size} % {2**62}))"
+    digits_and_exponent = f"""IF({size} BETWEEN 1e17 AND 1e37,
+        array({whole}, string(length({whole}) - 1)), split(translate({text}, '-.', ''), 'E'))"""
+    spelling = _let(
+        "kept",
+        "string((bigint(rpad(parts[0], n + 1, '0')) + 5) DIV 10)",
+        "concat(left(kept, 1), '.', substr(kept, 2, n - 1), 'E', int(parts[1]) + length(kept) - n)",
+    )
+    exact = f"filter(transform(sequence(2, 17), n -> {spelling}), each -> double(each) = {size})"
+    first = _let("parts", digits_and_exponent, f"get({exact}, 0)")
+    return f"coalesce(IF({text} LIKE '-%', '-', '') || {first}, {text})"

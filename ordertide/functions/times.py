@@ -8,7 +8,7 @@ _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"T(?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]{1,9})?)?"
 _ZONE = "(Z|[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00))"
 
-# A midnight before every readable time, so that counting whole units from it rounds down.
+# A midnight before every readable time, so that whole units counted from it never overshoot.
 _ORIGIN = "TIMESTAMP_NTZ '-0001-01-01 00:00:00'"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -52,20 +52,22 @@ def utc_time(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))
 
 
-def floor_time(unit: str, time: Column) -> Column:
-    """The start of the MINUTE or HOUR. `date_trunc` would pass through the session's zone."""
-    origin = F.expr(_ORIGIN)
-    return F.timestamp_add(unit, F.timestamp_diff(unit, origin, time), origin)
+def units_between(unit: str, start: Column | str, end: Column | str) -> Column:
+    """Whole units, such as HOUR, from `start` to `end`, cut toward zero.
 
+    `timestamp_diff`, like `date_trunc`, would take both times through the session's zone.
+    """
+    start, end = (F.col(time) if isinstance(time, str) else time for time in (start, end))
+    return F.call_function("div", end - start, F.expr(f"INTERVAL 1 {unit}"))
 
-def month_start(time: Column) -> Column:
-    return F.trunc(time.cast("date"), "month")
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    return units_between("MICROSECOND", start, end)
 
 
-def time_slot(time: Column, minutes: int) -> Column:
+def time_slot(time: Column | str, minutes: int) -> Column:
     """Number consecutive stretches of `minutes`, and give the one that holds `time`."""
-    elapsed = F.timestamp_diff("MINUTE", F.expr(_ORIGIN), time)
-    return F.call_function("div", elapsed, F.lit(minutes))
+    return F.call_function("div", units_between("MINUTE", F.expr(_ORIGIN), time), F.lit(minutes))
 
 
 def slot_start(slot: Column, minutes: int) -> Column:
@@ -73,5 +75,9 @@ def slot_start(slot: Column, minutes: int) -> Column:
     return F.timestamp_add("MINUTE", slot * minutes, F.expr(_ORIGIN))
 
 
-def micros_between(start: Column | str, end: Column | str) -> Column:
-    return F.timestamp_diff("MICROSECOND", start, end)
+def floor_time(time: Column | str, minutes: int) -> Column:
+    return slot_start(time_slot(time, minutes), minutes)
+
+
+def month_start(time: Column) -> Column:
+    return F.trunc(time.cast("date"), "month")

@@ -13,6 +13,7 @@ from ordertide.functions.times import (
     floor_time,
     micros_between,
     time_slot,
+    units_between,
 )
 from ordertide.operators.combine import union_all
 from ordertide.operators.sales import timed_orders
@@ -54,14 +55,14 @@ def silences(topics: dict[Feed, DataFrame], minutes: int = 30) -> DataFrame:
         messages.select(F.lit(feed.name).alias("topic"), "published_at")
         for feed, messages in topics.items()
     )
-    slots = times.groupBy("topic", time_slot(F.col("published_at"), minutes).alias("slot")).agg(
+    slots = times.groupBy("topic", time_slot("published_at", minutes).alias("slot")).agg(
         F.min("published_at").alias("silent_until"), F.max("published_at").alias("last_time")
     )
     previous = F.lag("last_time").over(Window.partitionBy("topic").orderBy("slot"))
     return (
         slots.select("topic", previous.alias("silent_from"), "silent_until")
         .where(micros_between("silent_from", "silent_until") > minutes * MICROS_PER_MINUTE)
-        .withColumn("silent_seconds", F.timestamp_diff("SECOND", "silent_from", "silent_until"))
+        .withColumn("silent_seconds", units_between("SECOND", "silent_from", "silent_until"))
     )
 
 
@@ -70,7 +71,7 @@ def hourly_health(topics: dict[Feed, DataFrame]) -> DataFrame:
     judged = union_all(
         messages.select(
             F.lit(feed.name).alias("topic"),
-            floor_time("HOUR", F.col("published_at")).alias("publish_hour"),
+            floor_time("published_at", 60).alias("publish_hour"),
             rejection_reason(feed).alias("reason"),
             F.octet_length("payload").alias("size"),
         )
@@ -95,7 +96,7 @@ def volume_anomalies(orders: DataFrame, first_day: date, last_day: date) -> Data
     placed = (
         timed_orders(orders)
         .where(F.col("order_day").between(first_day, last_day))
-        .select(F.timestamp_diff("HOUR", start, "order_time").alias("hour"), "order_time")
+        .select(units_between("HOUR", start, "order_time").alias("hour"), "order_time")
     )
     every_hour = orders.sparkSession.range(period_hours, numPartitions=1).toDF("hour")
     usual = F.median("order_count").over(Window.partitionBy(F.col("hour") % week_hours))

@@ -54,7 +54,7 @@ def orders_over_time(orders: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def orders_per_minute(orders: DataFrame, strict: bool = False) -> DataFrame:
-    minute = floor_time("MINUTE", order_time(strict=strict)).alias("order_minute")
+    minute = floor_time(order_time(strict=strict), 1).alias("order_minute")
     return orders.groupBy(minute).agg(F.count("*").alias("order_count"))
 
 

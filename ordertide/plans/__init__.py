@@ -4,3 +4,20 @@ They only connect sources, operators and sinks. Those that write use a fresh nam
 shared work folder and never change the export. Where a result can be stated in SQL, `sql/` holds
 an independent statement of it for DuckDB under the query's name.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ordertide.plans import analytics, ingest, live, predictions, quality, reports, upkeep
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by its name."""
+    return {
+        name: function
+        for module in (reports, ingest, upkeep, quality, analytics, live, predictions)
+        for name, function in vars(module).items()
+        if inspect.getmodule(function) is module and not name.startswith("_")
+    }

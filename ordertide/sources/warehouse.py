@@ -1,10 +1,13 @@
 """A catalog namespace whose tables change only through atomic, repeatable commits."""
 
+import json
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ordertide.session import configure
 from ordertide.sources.folders import Folder
@@ -73,9 +76,17 @@ class ParquetWarehouse(Warehouse):
         self._register(table, schema, location, "OPTIONS (recursiveFileLookup true)")
 
     def append(self, table: str, rows: DataFrame, commit: str) -> None:
-        columns = self.spark.table(self.full_name(table)).schema
-        (self.folder / table / commit).write_once(rows.to(columns))
-        self.spark.catalog.refreshTable(self.full_name(table))
+        # Asking the catalog, unlike opening the table, does not list every earlier commit.
+        name, location = self.full_name(table), self.folder / table
+        entry = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+        if "recursiveFileLookup" not in entry.get("storage_properties", {}):
+            raise ValueError(f"{name} is not a folder of commits, so it cannot be appended to")
+        if Folder(self.spark, entry["location"]).absolute() != location:
+            raise ValueError(f"{name} lies at {entry['location']}, outside this warehouse")
+        columns = StructType.fromDDL(
+            ", ".join(f"`{column['name']}` {column['type']['name']}" for column in entry["columns"])
+        )
+        (location / commit).write_once(rows.to(columns))
 
     def replace(
         self,
@@ -84,22 +95,41 @@ class ParquetWarehouse(Warehouse):
         partition_by: Sequence[str] = (),
         check: Check | None = None,
     ) -> DataFrame:
-        versions = self.folder / table
-        version = 1 + max((int(name.removeprefix("v")) for name in versions.children()), default=0)
-        location = versions / f"v{version}"
-        location.write_once(rows, partition_by, check)
-        name, schema = self.full_name(table), location.read(rows.schema).schema.toDDL()
+        version = self.folder / table / f"v{self._last_version(table) + 1}"
+        version.write_once(rows, partition_by, check)
+        self._switch(table, version, rows.schema.toNullable().toDDL(), partition_by)
+        return self.spark.table(self.full_name(table))
+
+    def recover_tables(self) -> None:
+        """Enter the stored tables into the catalog. One without a metastore starts out empty."""
+        for table in set(self.folder.children()) - set(self.table_names()):
+            location = self.folder / table
+            if last := self._last_version(table):
+                version = location / f"v{last}"
+                partition_by = {name.split("=")[0] for name in version.children() if "=" in name}
+                if version.children():
+                    schema = self.spark.read.parquet(version.path).schema
+                    self._switch(table, version, schema.toDDL(), sorted(partition_by))
+            elif location.children():
+                schema = self.spark.read.parquet(location.path, recursiveFileLookup=True).schema
+                self.create_table(table, schema.toDDL())
+
+    def _last_version(self, table: str) -> int:
+        names = (self.folder / table).children()
+        return max((int(name[1:]) for name in names if re.fullmatch("v[0-9]+", name)), default=0)
+
+    def _switch(self, table: str, version: Folder, schema: str, partition_by: Sequence[str]) -> None:
+        name = self.full_name(table)
         if partition_by:
-            # A catalog moves partitions one by one, so readers go through a view that moves at once.
-            backing = f"{table}_v{version}"
-            self._register(backing, schema, location, f"PARTITIONED BY ({', '.join(partition_by)})")
+            # A catalog moves partitions one by one, so readers use a view, which moves at once.
+            backing = f"{table}_{version.name}"
+            self._register(backing, schema, version, f"PARTITIONED BY ({', '.join(partition_by)})")
             self.spark.catalog.recoverPartitions(self.full_name(backing))
             self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS TABLE {self.full_name(backing)}")
         elif self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION ?", [location.path])
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION ?", [version.path])
         else:
-            self._register(table, schema, location)
-        return self.table(table)
+            self._register(table, schema, version)
 
     def _register(self, table: str, schema: str, location: Folder, layout: str = "") -> None:
         self.spark.sql(
@@ -135,7 +165,7 @@ class IcebergWarehouse(Warehouse):
             writer = rows.writeTo(self.full_name(table))
             writer.option(f"snapshot-property.{self.COMMIT_PROPERTY}", commit).append()
         else:
-            # A replayed batch must still be computed, or a stateful stream would not save its state.
+            # A replayed batch is still computed, or a stateful stream would not save its state.
             rows.write.format("noop").mode("append").save()
 
     def replace(

@@ -126,7 +126,7 @@ class TrendingProducts(StreamJob):
         )
 
     def stream(self) -> DataFrame:
-        last = time_slot(F.col("published_at"), self.SLIDE_MINUTES)
+        last = time_slot("published_at", self.SLIDE_MINUTES)
         windows = F.sequence(last - (self.SLIDES_PER_WINDOW - 1), last)
         return (
             self.rows(ORDER_ITEMS)

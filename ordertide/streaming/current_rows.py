@@ -51,9 +51,11 @@ class CurrentCustomers(StreamJob):
         sent = f"struct<msg_offset: bigint, labels: {labels}>"
         schema = f"customer_id bigint, initial {labels}, sent {sent}"
         self.customers = LiveTable(self.folder / "customers", schema, self._merge)
-        if self.customers.is_empty():
-            initial = lake.select("customer_id", F.struct(*self.LABELS).alias("initial"))
-            self.customers.commit(START, self._merge(initial))
+        self.initial = lake.select("customer_id", F.struct(*self.LABELS).alias("initial"))
+
+    def prepare(self) -> None:
+        if not self.customers.has_start():
+            self.customers.commit(START, self._merge(self.initial))
 
     @staticmethod
     def _merge(rows: DataFrame) -> DataFrame:

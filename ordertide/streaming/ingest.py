@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.feeds import FEEDS, Feed
-from ordertide.functions.times import utc_time
+from ordertide.functions.times import units_between, utc_time
 from ordertide.operators.combine import union_all
 from ordertide.operators.messages import REJECTED_SCHEMA, decode, rejected_messages
 from ordertide.operators.sales import sum_or_zero
@@ -47,22 +47,24 @@ class Ingest(StreamJob):
         return decoded.withColumn("payload", F.expr("IF(accepted, NULL, payload)"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        commit = self.commit_name(batch_id)
         with cached(batch):
-            counts = dict(batch.groupBy("accepted").count().collect())
-            writes = {COMMITS_TABLE: self._commit_record(batch, batch_id)}
-            if counts.get(True):
-                writes[self.feed.name] = batch.where("accepted").select(*self.feed.columns)
-            if rejected := counts.get(False):
-                log.warning("%s: %d bad messages go to %s", self.name, rejected, REJECTED_TABLE)
-                writes[REJECTED_TABLE] = rejected_messages(batch.where("NOT accepted"), self.feed)
-            concurrently(self.spark, lambda t: self.warehouse.append(t, writes[t], commit), writes)
+            accepted = batch.where("accepted").select(*self.feed.columns)
+            self.warehouse.append(self.feed.name, accepted, self.commit_name(batch_id))
+            notes = [self._set_aside_rejected, self._record_commit]
+            concurrently(self.spark, lambda note: note(batch, batch_id), notes)
 
     def result(self) -> DataFrame:
         return self.warehouse.table(self.feed.name)
 
-    def _commit_record(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        return batch.agg(
+    def _set_aside_rejected(self, batch: DataFrame, batch_id: int) -> None:
+        bad = batch.where("NOT accepted")
+        if count := bad.count():
+            log.warning("%s: skipped %d bad messages, see %s", self.name, count, REJECTED_TABLE)
+            rejected = rejected_messages(bad, self.feed)
+            self.warehouse.append(REJECTED_TABLE, rejected, self.commit_name(batch_id))
+
+    def _record_commit(self, batch: DataFrame, batch_id: int) -> None:
+        record = batch.agg(
             F.lit(self.feed.name).alias("table_name"),
             F.lit(self.stream_id()).alias("stream_id"),
             F.lit(batch_id).alias("batch_id"),
@@ -74,6 +76,7 @@ class Ingest(StreamJob):
             F.max("msg_offset").alias("last_offset"),
             F.max("published_at").alias("newest_published_at"),
         )
+        self.warehouse.append(COMMITS_TABLE, record, self.commit_name(batch_id))
 
 
 def run_ingest(
@@ -112,6 +115,7 @@ def commit_history(
     and behind_seconds how much newer the newest of them is. delay_seconds runs from the sending
     of the commit's newest message to the commit.
     """
+    warehouse.create_table(COMMITS_TABLE, COMMITS_SCHEMA)
     heads = union_all(
         topics.read(feed).agg(
             F.lit(feed.name).alias("table_name"),
@@ -128,8 +132,8 @@ def commit_history(
         .withColumns(
             {
                 "backlog": F.col("topic_messages") - F.sum("messages").over(so_far),
-                "behind_seconds": F.timestamp_diff("SECOND", newest_read, "topic_newest"),
-                "delay_seconds": F.timestamp_diff("SECOND", "newest_published_at", "committed_at"),
+                "behind_seconds": units_between("SECOND", newest_read, "topic_newest"),
+                "delay_seconds": units_between("SECOND", "newest_published_at", "committed_at"),
             }
         )
         .drop("stream_id", "topic_messages", "topic_newest")

@@ -45,13 +45,17 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last committed batch."""
 
+    def prepare(self) -> None:
+        """Store whatever must be there before the first batch. Called at every start."""
+
     @property
     def folder(self) -> Folder:
         """Holds the job's progress and its state, which are only valid together."""
-        return self.warehouse.folder / "streams" / self.name
+        return self.warehouse.folder / "_streams" / self.name
 
     def start(self, interval: str | None = COMMIT_INTERVAL) -> StreamingQuery:
         """Start or resume, committing every `interval`. With None, stop once caught up."""
+        self.prepare()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.stream()
@@ -77,7 +81,10 @@ class StreamJob(ABC):
 
     def stream_id(self) -> str:
         """Inside `store`: an id that survives restarts, and changes if the progress is lost."""
-        return self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if stream_id is None:
+            raise RuntimeError("a stream's id is only known while it stores a batch")
+        return stream_id
 
     def commit_name(self, batch_id: int) -> str:
         return f"{self.stream_id()}-{batch_id}"

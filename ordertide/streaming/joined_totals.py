@@ -32,6 +32,7 @@ class DailySales(StreamJob):
     """Orders, units and revenue per day, started from the lake's `orders` and `lines`.
 
     An order belongs to its earliest day, so a late row can move it, with its lines, into the past.
+    A line that is both in the starting tables and in the topic counts twice, like any repeat.
     """
 
     name = "daily_sales"
@@ -46,8 +47,11 @@ class DailySales(StreamJob):
             f"order_day date, total_orders bigint, {_AMOUNTS}",
             summed("order_day"),
         )
-        if self.days.is_empty():
-            history = self.orders.commit(START, order_sales(orders, lines).sortWithinPartitions(1))
+        self.history = order_sales(orders, lines)
+
+    def prepare(self) -> None:
+        if not self.days.has_start():
+            history = self.orders.commit(START, self.history.sortWithinPartitions("order_id"))
             self.days.commit(START, sales_per_day(history))
 
     def stream(self) -> DataFrame:

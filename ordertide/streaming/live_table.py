@@ -1,9 +1,11 @@
 """A stored result that a stream updates without rewriting it."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ordertide.operators.combine import union_all
 from ordertide.operators.sales import sums
@@ -15,6 +17,9 @@ Fold = Callable[[DataFrame], DataFrame]
 # The batch id for rows that a table holds before its stream starts.
 START = -1
 
+# Merged folders are merged again this many times at most, which bounds the work of any one batch.
+_MERGE_LEVELS = 4
+
 
 def summed(*keys: str) -> Fold:
     """Changes are amounts to add to the row with their `keys`."""
@@ -53,28 +58,27 @@ class LiveTable:
 
     def __init__(self, folder: Folder, schema: str, fold: Fold | None = None, fan_in: int = 16):
         self.folder = folder
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema)
         self.fold = fold or (lambda rows: rows)
         self.fan_in = fan_in
 
     def commit(self, batch_id: int, changes: DataFrame) -> DataFrame:
         """Store the changes of a batch unless an earlier attempt did, and return those stored."""
         end = batch_id - START + 1
-        own = self.folder / f"{end - 1}-{end}"
-        own.write_once(changes.to(self._rows([]).schema))
-        span = self.fan_in
-        while end % span == 0:
-            merged = self.fold(self._rows(self._covering(end - span, end)))
-            (self.folder / f"{end - span}-{end}").write_once(merged.orderBy(merged.columns[0]))
-            span *= self.fan_in
+        own = self._part(end - 1, end)
+        own.write_once(changes.to(self.schema))
+        for span in (self.fan_in**level for level in range(1, _MERGE_LEVELS + 1)):
+            if end % span == 0:
+                merged = self.fold(self._rows(self._covering(end - span, end)))
+                self._part(end - span, end).write_once(merged.sortWithinPartitions(1))
         return own.read(self.schema)
 
-    def is_empty(self) -> bool:
-        return not self.folder.children()
+    def has_start(self) -> bool:
+        return self._part(0, 1).exists()
 
     def read(self) -> DataFrame:
         """The table after the last committed batch."""
-        return self.fold(self._rows(self._covering(0, None)))
+        return self.fold(self._rows(self._covering(0, math.inf)))
 
     def before(self, batch_id: int) -> DataFrame:
         """The changes of all earlier batches, not folded."""
@@ -86,27 +90,38 @@ class LiveTable:
         The first column of `keys` must be a number that grows over time, like an id or an hour.
         Its ranges are pushed into the scan, which then skips most of a long history.
         """
-        names = self._covering(0, batch_id - START)
-        rows = self._rows(names)
-        if not names:
+        parts = self._covering(0, batch_id - START)
+        rows = self._rows(parts)
+        if not parts:
             return rows
         found = rows.where(_in_ranges(keys)).join(keys.distinct(), keys.columns, "semi")
         return found.select(*rows.columns)
 
-    def _covering(self, start: int, end: int | None) -> list[str]:
-        """The fewest folders that hold each change from `start` up to `end` once."""
-        spans = [tuple(map(int, name.split("-"))) for name in self.folder.children()]
-        chosen = []
-        for first, last in sorted(spans, key=lambda span: (span[0], -span[1])):
-            if first >= start and (end is None or last <= end):
-                chosen.append(f"{first}-{last}")
-                start = last
-        return chosen
-
-    def _rows(self, names: list[str]) -> DataFrame:
-        reader = self.folder.spark.read.schema(self.schema)
-        rows = reader.parquet(*((self.folder / name).path for name in names))
-        return rows if names else rows.limit(0)
+    def _covering(self, start: int, end: float) -> list[Folder]:
+        """The fewest folders that hold each stored change from `start` up to `end` once.
+
+        They are looked for by name, because a stream that has run for months has too many to list.
+        """
+        found = []
+        while start < end:
+            spans = (self.fan_in**level for level in range(_MERGE_LEVELS, -1, -1))
+            aligned = (start + span for span in spans if start % span == 0 and start + span <= end)
+            stop = next((stop for stop in aligned if self._part(start, stop).exists()), None)
+            if stop:
+                found.append(self._part(start, stop))
+            elif start > 0 and end == math.inf:
+                break
+            elif start > 0:
+                raise FileNotFoundError(f"{self.folder.path} has lost batch {start + START}")
+            start = stop or 1
+        return found
+
+    def _part(self, start: int, end: int) -> Folder:
+        return self.folder / f"{start}-{end}"
+
+    def _rows(self, parts: list[Folder]) -> DataFrame:
+        rows = self.folder.spark.read.schema(self.schema).parquet(*(part.path for part in parts))
+        return rows if parts else rows.limit(0)
 
 
 def _in_ranges(keys: DataFrame) -> Column:

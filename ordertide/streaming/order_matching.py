@@ -21,7 +21,7 @@ _KEY = ["hour", "order_id"]
 
 
 def _with_hour(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("hour", time_slot(F.col("published_at"), 60))
+    return rows.withColumn("hour", time_slot("published_at", 60))
 
 
 def _in_nearby_hours(rows: DataFrame) -> DataFrame:

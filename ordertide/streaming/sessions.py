@@ -42,7 +42,7 @@ class CustomerSessions(StreamJob):
         )
 
     def stream(self) -> DataFrame:
-        slot = time_slot(F.col("order_time"), self.gap_minutes).alias("slot")
+        slot = time_slot("order_time", self.gap_minutes).alias("slot")
         return dated_orders(self.rows(ORDERS)).select(slot, "customer_id", "order_id", "order_time")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -64,7 +64,7 @@ class CustomerSessions(StreamJob):
         return self.sessions.read().drop("weight")
 
     def _per_slot(self, sessions: DataFrame) -> DataFrame:
-        ends = (time_slot(F.col(end), self.gap_minutes) for end in _SESSION[1:])
+        ends = (time_slot(end, self.gap_minutes) for end in _SESSION[1:])
         return sessions.withColumn("slot", F.explode(F.sequence(*ends)))
 
     def _sessions(self, orders: DataFrame) -> DataFrame:
