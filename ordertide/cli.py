@@ -1,19 +1,24 @@
-"""Run the ingest, the reports and the upkeep jobs against a warehouse."""
+"""Run the ingest, the reports and every other job of a shop."""
 
 import argparse
+import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide.feeds import FEEDS, Feed, ShopTables
+from ordertide.feeds import FEEDS, Feed
 from ordertide.operators import maintenance
 from ordertide.operators.publishing import publish
+from ordertide.operators.salvage import salvaged_messages
 from ordertide.operators.saved_reports import DASHBOARD_REPORTS, ReportBook
 from ordertide.plans import all_queries
-from ordertide.sources import lake
-from ordertide.sources.exports import exported_tables
+from ordertide.session import STARTUP_SETTINGS
+from ordertide.shop import Shop
+from ordertide.sources.lake import describe_tables, set_up_lake
 from ordertide.sources.topics import FolderTopics, KafkaTopics, Topics
 from ordertide.sources.warehouse import (
     DEFAULT_NAMESPACE,
@@ -22,181 +27,193 @@ from ordertide.sources.warehouse import (
     Warehouse,
 )
 from ordertide.streaming.ingest import commit_history, run_ingest
-from ordertide.streaming.jobs import COMMIT_INTERVAL, StreamJob, run_together
-from ordertide.streaming.live_jobs import LIVE_JOBS, live_job
+from ordertide.streaming.jobs import COMMIT_INTERVAL, run_together
+from ordertide.streaming.live_jobs import LIVE_JOBS
 
 ICEBERG_CATALOG = "lake"
 
-_FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
+# What a command may need, each with the options of which one must be given.
+_WAREHOUSE = ("warehouse",)
+_LAKE = ("warehouse", "export")
+_OUTBOX = ("topics", "kafka")
+_MESSAGES = (*_OUTBOX, "export")
 
 
 class Commands:
     """One method per command. Its docstring is the help text, and rows it returns are shown."""
 
-    def __init__(self, spark: SparkSession, options: argparse.Namespace):
-        self.spark = spark
+    def __init__(self, options: argparse.Namespace):
         self.options = options
 
     def set_up(self) -> None:
-        """Create the lake tables that are absent."""
-        lake.set_up_lake(self._warehouse)
+        """Create the lake tables that are absent, starting them from --export if it is given."""
+        self._shop.load_lake(self._feeds)
 
     def namespaces(self) -> None:
         """List the namespaces of the catalog."""
-        print(*self._warehouse.namespaces(), sep="\n")
+        print(*self._shop.warehouse.namespaces(), sep="\n")
 
     def tables(self) -> DataFrame:
         """List the tables with their columns and row counts."""
-        return lake.describe_tables(self._with_all_tables())
-
-    def import_history(self) -> None:
-        """Start the lake tables from those of an export."""
-        lake.import_history(self._warehouse, self._export, self._feeds)
+        return describe_tables(self._with_all_tables())
 
     def publish(self) -> None:
-        """Send the tables of an export to their topics."""
-        publish(self._export, self._topics, self._feeds)
+        """Send every row of the lake tables to its topic."""
+        publish(self._shop.lake(self._feeds), self._shop.outbox)
 
     def ingest(self) -> None:
         """Append the topics' messages to the lake tables."""
-        run_ingest(self._topics, self._warehouse, self._feeds, self.options.interval)
+        run_ingest(self._shop, self._feeds, self.options.interval)
 
     def commits(self) -> DataFrame:
-        """List the ingest's commits with their backlog and delay."""
-        return commit_history(self._topics, self._warehouse, self._feeds)
+        """List the ingest's commits with their backlog and delay, the latest first."""
+        return commit_history(self._shop, self._feeds).orderBy("committed_at", ascending=False)
 
     def backfill(self) -> None:
         """Insert the rows of the topics that the lake tables lack."""
-        lake.set_up_lake(self._warehouse)
+        set_up_lake(self._shop.warehouse, self._feeds)
         for feed in self._feeds:
-            inserted = maintenance.backfill(self._warehouse, feed, self._topics.read(feed))
+            messages = self._shop.topics.read(feed)
+            if self.options.salvaged:
+                messages = salvaged_messages(messages, feed)
+            inserted = maintenance.backfill(self._shop.warehouse, feed, messages)
             print(f"{feed.name}: {inserted.count()} rows inserted")
 
-    def compact(self) -> DataFrame:
-        """Rewrite the orders into the table orders_by_day."""
-        orders = lake.read_lake(self._warehouse).orders
-        compacted = maintenance.compact_by_day(self._warehouse, "orders_by_day", orders)
-        return maintenance.describe_days(compacted)
-
     def report(self) -> DataFrame:
         """Refresh one saved report, or all of them."""
-        book = ReportBook(self._warehouse).register(DASHBOARD_REPORTS)
-        shop, label = lake.read_lake(self._warehouse), self.options.label
-        return book.refresh(shop, label) if label else book.refresh_all(shop)
+        book = ReportBook(self._shop.warehouse).register(DASHBOARD_REPORTS)
+        lake, label = self._shop.lake(), self.options.label
+        return book.refresh(lake, label) if label else book.refresh_all(lake)
 
     def live(self) -> None:
         """Keep live results current."""
-        run_together(map(self._live_job, self.options.names), self.options.interval)
+        jobs = (LIVE_JOBS[name](self._shop) for name in self.options.names)
+        run_together(jobs, self.options.interval)
 
     def show(self) -> DataFrame:
         """Show a live result as it stands."""
-        return self._live_job(self.options.name).result()
+        return LIVE_JOBS[self.options.name](self._shop).result()
 
     def sql(self) -> DataFrame:
         """Run Spark SQL over the warehouse's tables."""
         return self._with_all_tables().spark.sql(self.options.statement)
 
+    def queries(self) -> None:
+        """List the ready-made queries."""
+        for name, query in all_queries().items():
+            settings = (f"[{key}={value}]" for key, value in _defaults(query).items())
+            print(f"{name:32}{query.__doc__}", *settings)
+
     def query(self) -> DataFrame:
-        """Run a ready-made query over an export."""
-        return all_queries()[self.options.name](self.spark, self.options.export)
+        """Run a ready-made query."""
+        query = all_queries()[self.options.name]
+        defaults, arguments = _defaults(query), {}
+        for key, text in self.options.settings:
+            if key not in defaults:
+                raise SystemExit(f"{self.options.name} has no setting {key!r}")
+            parse = date.fromisoformat if isinstance(defaults[key], date) else json.loads
+            arguments[key] = parse(text.lower())
+        return query(self._shop.spark, self._shop, **arguments)
 
     @cached_property
-    def _warehouse(self) -> Warehouse:
+    def _shop(self) -> Shop:
+        builder = SparkSession.builder.appName("ordertide").config(map=STARTUP_SETTINGS)
+        if self.options.iceberg_rest:
+            catalog = (ICEBERG_CATALOG, self.options.iceberg_rest, self.options.warehouse)
+            builder = builder.config(map=IcebergWarehouse.rest_catalog_settings(*catalog))
+        spark = builder.getOrCreate()
+        return Shop(spark, self.options.export, self._topics(spark), self._warehouse(spark))
+
+    def _warehouse(self, spark: SparkSession) -> Warehouse | None:
         root, namespace = self.options.warehouse, self.options.namespace
-        if not root:
-            raise SystemExit("this command needs --warehouse")
         if self.options.iceberg_rest:
-            return IcebergWarehouse(self.spark, root, f"{ICEBERG_CATALOG}.{namespace}")
-        return ParquetWarehouse(self.spark, root, namespace)
+            return IcebergWarehouse(spark, root, f"{ICEBERG_CATALOG}.{namespace}")
+        return ParquetWarehouse(spark, root, namespace) if root else None
 
-    @cached_property
-    def _topics(self) -> Topics:
-        source_options = dict(option.split("=", 1) for option in self.options.topic_option)
+    def _topics(self, spark: SparkSession) -> Topics | None:
+        folder, source_options = self.options.topics, dict(self.options.topic_option)
         if self.options.kafka:
-            return KafkaTopics(self.spark, self.options.kafka, source_options)
-        if self.options.topics:
-            return FolderTopics(self.spark, self.options.topics, source_options)
-        raise SystemExit("this command needs --topics or --kafka")
+            return KafkaTopics(spark, self.options.kafka, source_options)
+        return FolderTopics(spark, folder, source_options) if folder else None
 
     @property
     def _feeds(self) -> list[Feed]:
-        return [_FEEDS_BY_NAME[name] for name in self.options.feeds]
-
-    @property
-    def _export(self) -> ShopTables:
-        return exported_tables(self.spark, self.options.export)
-
-    def _live_job(self, name: str) -> StreamJob:
-        history = self._export if self.options.export else lake.read_lake(self._warehouse)
-        return live_job(name, self._topics, self._warehouse, history)
+        return [feed for feed in FEEDS if feed.name in self.options.feeds]
 
     def _with_all_tables(self) -> Warehouse:
-        lake.set_up_lake(self._warehouse)
-        if isinstance(self._warehouse, ParquetWarehouse):
-            self._warehouse.recover_tables()
-        return self._warehouse
+        warehouse = self._shop.warehouse
+        set_up_lake(warehouse)
+        if isinstance(warehouse, ParquetWarehouse):
+            warehouse.recover_tables()
+        return warehouse
 
 
 def parser() -> argparse.ArgumentParser:
     top = argparse.ArgumentParser(prog="ordertide", description=__doc__)
-    top.add_argument("--warehouse", help="shared folder for tables and stream progress")
+    top.add_argument("--warehouse", metavar="FOLDER", help="where tables and stream progress lie")
     top.add_argument("--namespace", default=DEFAULT_NAMESPACE)
     top.add_argument("--iceberg-rest", metavar="URI", help="keep tables in this Iceberg catalog")
+    top.add_argument("--export", metavar="FOLDER", help="read lake tables and topics from files")
     source = top.add_mutually_exclusive_group()
     source.add_argument("--topics", metavar="FOLDER", help="topics kept as Parquet files")
     source.add_argument("--kafka", metavar="SERVERS", help="topics on these Kafka brokers")
-    top.add_argument("--topic-option", action="append", default=[], metavar="KEY=VALUE")
+    pair = {"type": _key_and_value, "metavar": "KEY=VALUE"}
+    top.add_argument("--topic-option", action="append", default=[], **pair)
     top.add_argument("--rows", type=int, default=20, help="how many rows of a result to show")
     top.add_argument("--output", metavar="FOLDER", help="write the whole result to a new folder")
     commands = top.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(method: Callable, *positional: str, feeds=False, stream=False):
+    def command(method: Callable, *needs: tuple[str, ...], feeds=False, stream=False):
         sub = commands.add_parser(method.__name__.replace("_", "-"), help=method.__doc__)
-        sub.set_defaults(method=method, export=None)
-        for name in positional:
-            sub.add_argument(name)
+        sub.set_defaults(method=method, needs=needs)
         if feeds:
-            sub.add_argument("--feeds", nargs="+", choices=_FEEDS_BY_NAME, default=_FEEDS_BY_NAME)
+            names = [feed.name for feed in FEEDS]
+            sub.add_argument("--feeds", nargs="+", choices=names, default=names)
         if stream:
             sub.add_argument("--interval", default=COMMIT_INTERVAL, help="time between commits")
             once = {"dest": "interval", "action": "store_const", "const": None}
             sub.add_argument("--once", help="stop when caught up", **once)
         return sub
 
-    for method in (Commands.set_up, Commands.namespaces, Commands.tables):
-        command(method)
-    command(Commands.import_history, "export", feeds=True)
-    command(Commands.publish, "export", feeds=True)
-    command(Commands.ingest, feeds=True, stream=True)
-    command(Commands.commits, feeds=True)
-    command(Commands.backfill, feeds=True)
-    command(Commands.compact)
+    command(Commands.set_up, _WAREHOUSE, feeds=True)
+    command(Commands.namespaces, _WAREHOUSE)
+    command(Commands.tables, _WAREHOUSE)
+    command(Commands.publish, _OUTBOX, _LAKE, feeds=True)
+    command(Commands.ingest, _MESSAGES, _WAREHOUSE, feeds=True, stream=True)
+    command(Commands.commits, _MESSAGES, _WAREHOUSE, feeds=True)
+    backfill = command(Commands.backfill, _MESSAGES, _WAREHOUSE, feeds=True)
+    backfill.add_argument("--salvaged", action="store_true", help="use mended rejected messages")
     labels = [report.label for report in DASHBOARD_REPORTS]
-    command(Commands.report).add_argument("label", nargs="?", choices=labels)
-    live = command(Commands.live, stream=True)
+    command(Commands.report, _LAKE).add_argument("label", nargs="?", choices=labels)
+    live = command(Commands.live, _MESSAGES, _WAREHOUSE, stream=True)
     live.add_argument("names", nargs="+", choices=LIVE_JOBS)
-    live.add_argument(
-        "--history",
-        dest="export",
-        help="start from this export instead of the lake, which may hold the topics' rows already",
-    )
-    command(Commands.show).add_argument("name", choices=LIVE_JOBS)
-    command(Commands.sql, "statement")
-    query = command(Commands.query)
+    command(Commands.show, _WAREHOUSE).add_argument("name", choices=LIVE_JOBS)
+    command(Commands.sql, _WAREHOUSE).add_argument("statement")
+    command(Commands.queries)
+    query = command(Commands.query, _LAKE)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
-    query.add_argument("export")
+    query.add_argument("settings", nargs="*", **pair)
     return top
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = parser().parse_args(arguments)
+    for places in (*options.needs, *([_WAREHOUSE] if options.iceberg_rest else [])):
+        if not any(getattr(options, place) for place in places):
+            raise SystemExit(f"this command needs --{' or --'.join(places)}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    builder = SparkSession.builder.appName("ordertide")
-    if options.iceberg_rest:
-        catalog = (ICEBERG_CATALOG, options.iceberg_rest, options.warehouse)
-        builder = builder.config(map=IcebergWarehouse.rest_catalog_settings(*catalog))
-    rows = options.method(Commands(builder.getOrCreate(), options))
+    rows = options.method(Commands(options))
     if rows is not None and options.output:
         rows.write.parquet(options.output)
     elif rows is not None:
         rows.show(options.rows, truncate=False)
+
+
+def _key_and_value(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
+def _defaults(query: Callable) -> dict[str, object]:
+    parameters = inspect.signature(query).parameters.values()
+    return {each.name: each.default for each in parameters if each.default is not each.empty}

@@ -3,7 +3,8 @@
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+# What the ingest stores in a text column where the sender lost the value. A lost number is 0.
+LOST_TEXTS = ("null", "")
 
 
 class Field(NamedTuple):
@@ -44,15 +45,3 @@ PRODUCTS = Feed(
     "products", "Products", "product_id bigint, product_name string, category string, price int"
 )
 FEEDS = (ORDERS, ORDER_ITEMS, CUSTOMERS, PRODUCTS)
-
-
-class ShopTables(NamedTuple):
-    """The rows of the four feeds, wherever they are stored."""
-
-    orders: DataFrame
-    order_items: DataFrame
-    customers: DataFrame
-    products: DataFrame
-
-    def of(self, feed: Feed) -> DataFrame:
-        return getattr(self, feed.name)

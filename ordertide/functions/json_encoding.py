@@ -6,44 +6,31 @@ That is ASCII only, with a space after each colon and comma, which `to_json` can
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ordertide.feeds import Feed
+from ordertide.feeds import Feed, Field
 
 # Printable ASCII other than the quote and the backslash stands for itself.
 _LITERAL = r"[ !#-\[\]-~]"
 
-# JSON's two-character escapes.
-_SHORT_ESCAPES = {
-    '"': r"\"",
-    "\\": r"\\",
-    "\b": r"\b",
-    "\f": r"\f",
-    "\n": r"\n",
-    "\r": r"\r",
-    "\t": r"\t",
-}
+# JSON's two-character escapes, as a SQL map from the character to its spelling.
+_SHORT_ESCAPES = r"""map(
+    '"', r'\"', '\\', r'\\', '\b', r'\b', chr(12), r'\f', '\n', r'\n', '\r', r'\r', '\t', r'\t')"""
 
 
 def json_payload(feed: Feed) -> Column:
     """One JSON object with the feed's columns as fields, in table order."""
-    parts = []
-    for position, field in enumerate(feed.fields):
-        parts.append(F.lit(f'{", " if position else "{"}"{field.name}": '))
-        value = F.col(field.name)
-        spelled = json_string(value) if field.type == "string" else value.cast("string")
-        parts.append(F.coalesce(spelled, F.lit("null")))
-    return F.concat(*parts, F.lit("}"))
-
-
-def json_string(text: Column) -> Column:
-    """`text` in quotes, with everything outside printable ASCII escaped."""
-    pieces = F.regexp_extract_all(text, F.lit(f"(?s){_LITERAL}++|."), 0)
-    escaped = F.array_join(F.transform(pieces, _escaped_piece), "")
-    body = F.when(text.rlike(rf"^{_LITERAL}*+\z"), text).otherwise(escaped)
-    return F.concat(F.lit('"'), body, F.lit('"'))
-
-
-def _escaped_piece(piece: Column) -> Column:
-    """A piece is a run of literal characters, or one other character."""
-    short = F.create_map(*(F.lit(text) for pair in _SHORT_ESCAPES.items() for text in pair))
-    units = F.regexp_replace(F.lower(F.hex(F.encode(piece, "UTF-16BE"))), "(.{4})", r"\\u$1")
-    return F.when(piece.rlike(_LITERAL), piece).otherwise(F.coalesce(short[piece], units))
+    members = ", ".join(map(_member, feed.fields))
+    return F.expr(f"concat('{{', concat_ws(', ', {members}), '}}')")
+
+
+def _member(field: Field) -> str:
+    value = _json_string(field.name) if field.type == "string" else f"string({field.name})"
+    return f"""concat('"{field.name}": ', coalesce({value}, 'null'))"""
+
+
+def _json_string(text: str) -> str:
+    """Cut `text` into runs of literal characters and single others, and escape the others."""
+    pieces = f"regexp_extract_all({text}, r'(?s){_LITERAL}++|.', 0)"
+    code_units = r"regexp_replace(lower(hex(encode(piece, 'UTF-16BE'))), '(.{4})', r'\\u$1')"
+    spelled = f"IF(piece RLIKE r'{_LITERAL}', piece, nvl({_SHORT_ESCAPES}[piece], {code_units}))"
+    escaped = f"array_join(transform({pieces}, piece -> {spelled}), '')"
+    return rf"""concat('"', IF({text} RLIKE r'^{_LITERAL}*+\z', {text}, {escaped}), '"')"""

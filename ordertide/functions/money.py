@@ -1,9 +1,4 @@
 """Money is counted in whole units, exactly, in 64 bits."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-
-def line_value() -> Column:
-    """An order line's quantity times its own price. Two 32-bit factors always fit."""
-    return F.expr("CAST(quantity AS bigint) * price")
+# SQL for an order line's quantity times its own price. Two 32-bit factors always fit.
+LINE_VALUE = "CAST(quantity AS bigint) * price"

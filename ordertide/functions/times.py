@@ -1,4 +1,7 @@
-"""Order times. Everything is `timestamp_ntz` in UTC, so the session's time zone never matters."""
+"""Order times. Everything is `timestamp_ntz` in UTC, so the session's time zone never matters.
+
+Times are passed as Spark SQL, which is usually just the name of a column.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,78 +9,72 @@ from pyspark.sql import functions as F
 # The readable forms of ISO 8601. Spark's cast alone would also take "10:00" or "2025".
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"T(?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]{1,9})?)?"
-_ZONE = "(Z|[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00))"
+_ZONE = r"(Z|[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00))\z"
 
 # A midnight before every readable time, so that whole units counted from it never overshoot.
 _ORIGIN = "TIMESTAMP_NTZ '-0001-01-01 00:00:00'"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
-MICROS_PER_SECOND = 1_000_000
-MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
+MICROS_PER_MINUTE = 60 * 1_000_000
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 
 
-def order_time(column: str = "order_date", strict: bool = False) -> Column:
+def order_time(text: str = "order_date", strict: bool = False) -> Column:
     """The UTC time that an ISO 8601 text names, cut to microseconds.
 
     No zone means UTC and no time means midnight. Unreadable text gives null, or fails the job
     if `strict`.
     """
-    text = F.col(column)
-    zoned = F.convert_timezone(
-        F.regexp_extract(text, _ZONE + r"\z", 1),
-        F.lit("UTC"),
-        F.regexp_replace(text, _ZONE + r"\z", "").try_cast("timestamp_ntz"),
-    )
-    time = F.when(text.rlike(rf"^{_DATE}(?:{_TIME})?\z"), text.try_cast("timestamp_ntz")).when(
-        text.rlike(rf"^{_DATE}{_TIME}{_ZONE}\z"), zoned
+    time = F.expr(
+        rf"""CASE
+        WHEN {text} RLIKE r'^{_DATE}(?:{_TIME})?\z' THEN TRY_CAST({text} AS timestamp_ntz)
+        WHEN {text} RLIKE r'^{_DATE}{_TIME}{_ZONE}' THEN convert_timezone(
+            regexp_extract({text}, r'{_ZONE}'), 'UTC',
+            TRY_CAST(regexp_replace({text}, r'{_ZONE}', '') AS timestamp_ntz))
+        END"""
     )
     if strict:
-        return F.coalesce(time, F.raise_error(F.concat(F.lit("unreadable order date: "), text)))
+        return F.coalesce(time, F.expr(f"raise_error('unreadable order date: ' || {text})"))
     return time
 
 
-def date_form(text: Column, time: Column) -> Column:
+def date_form(text: str = "order_date", time: str = "order_time") -> Column:
     """How `text`, which was read as `time`, is written: date_only, local, zoned or unreadable."""
-    return (
-        F.when(time.isNull(), "unreadable")
-        .when(~text.contains("T"), "date_only")
-        .when(text.rlike(_ZONE + r"\z"), "zoned")
-        .otherwise("local")
+    return F.expr(
+        f"""CASE
+        WHEN {time} IS NULL THEN 'unreadable'
+        WHEN NOT contains({text}, 'T') THEN 'date_only'
+        WHEN {text} RLIKE r'{_ZONE}' THEN 'zoned'
+        ELSE 'local' END"""
     )
 
 
-def utc_time(instant: Column) -> Column:
-    """What a UTC clock shows at a `timestamp`."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))
+def utc_time(instant: str = "current_timestamp()") -> Column:
+    """What a UTC clock shows at a `timestamp`, by default now."""
+    return F.expr(f"timestampadd(MICROSECOND, unix_micros({instant}), {_EPOCH})")
 
 
-def units_between(unit: str, start: Column | str, end: Column | str) -> Column:
+def units_between(unit: str, start: str, end: str) -> Column:
     """Whole units, such as HOUR, from `start` to `end`, cut toward zero.
 
     `timestamp_diff`, like `date_trunc`, would take both times through the session's zone.
     """
-    start, end = (F.col(time) if isinstance(time, str) else time for time in (start, end))
-    return F.call_function("div", end - start, F.expr(f"INTERVAL 1 {unit}"))
+    return F.expr(f"({end} - {start}) DIV INTERVAL 1 {unit}")
 
 
-def micros_between(start: Column | str, end: Column | str) -> Column:
+def micros_between(start: str, end: str) -> Column:
     return units_between("MICROSECOND", start, end)
 
 
-def time_slot(time: Column | str, minutes: int) -> Column:
+def time_slot(time: str, minutes: int) -> Column:
     """Number consecutive stretches of `minutes`, and give the one that holds `time`."""
-    return F.call_function("div", units_between("MINUTE", F.expr(_ORIGIN), time), F.lit(minutes))
+    return F.expr(f"({time} - {_ORIGIN}) DIV INTERVAL {minutes} MINUTE")
 
 
-def slot_start(slot: Column, minutes: int) -> Column:
+def slot_start(slot: str, minutes: int) -> Column:
     """When a `time_slot` begins. Slots that divide a day line up with midnight."""
-    return F.timestamp_add("MINUTE", slot * minutes, F.expr(_ORIGIN))
-
-
-def floor_time(time: Column | str, minutes: int) -> Column:
-    return slot_start(time_slot(time, minutes), minutes)
+    return F.expr(f"timestampadd(MINUTE, {slot} * {minutes}, {_ORIGIN})")
 
 
-def month_start(time: Column) -> Column:
-    return F.trunc(time.cast("date"), "month")
+def month_start(time: str) -> Column:
+    return F.expr(f"trunc(date({time}), 'month')")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.operators.audits import LOST_TEXTS
+from ordertide.feeds import LOST_TEXTS
 from ordertide.operators.combine import lookup, union_all
 from ordertide.session import materialize
 
@@ -14,7 +14,8 @@ PRIOR_WEIGHT = 10
 def predicted_categories(products: DataFrame, held_out: Column) -> DataFrame:
     """Predict the category of each product that has none, or is `held_out` to test the model.
 
-    The model is naive Bayes over the words of the name, learned from all other products.
+    All other products teach it. A name that they have, in any letter case, takes the category that
+    most of them give it. A new name is classified by naive Bayes over its words.
     """
     known = F.when(~F.col("category").isin(*LOST_TEXTS), F.col("category"))
     catalogue = materialize(
@@ -25,9 +26,12 @@ def predicted_categories(products: DataFrame, held_out: Column) -> DataFrame:
     teaches = F.col("known_category").isNotNull() & ~held_out
     examples = catalogue.where(teaches).withColumnRenamed("known_category", "category")
     unknown = catalogue.where(~teaches)
-    predictions = _classify(unknown.select("product_name").distinct(), examples)
-    return lookup(unknown, predictions, "product_name").select(
-        *catalogue.columns, "predicted_category"
+    by_words = _classify(unknown.select("product_name").distinct(), examples)
+    spelling = F.lower("product_name").alias("spelling")
+    by_name = examples.groupBy(spelling).agg(F.mode("category", deterministic=True).alias("usual"))
+    classified = lookup(unknown, by_words, "product_name").select("*", spelling)
+    return lookup(classified, by_name, "spelling", "left").selectExpr(
+        *catalogue.columns, "coalesce(usual, likeliest) AS predicted_category"
     )
 
 
@@ -40,21 +44,21 @@ def _classify(names: DataFrame, examples: DataFrame) -> DataFrame:
     sizes = examples.groupBy("category").agg(F.count("*").alias("size"))
     total, largest = sizes.agg(F.sum("size"), F.max(F.struct("size", "category"))).first()
     if not total:
-        return names.withColumn("predicted_category", F.lit(None).cast("string"))
+        return names.withColumn("likeliest", F.lit(None).cast("string"))
     prior = F.col("size") / total
     word_counts = examples.select("category", _words()).groupBy("word", "category").count()
     evidence = lookup(word_counts, sizes, "category").withColumn(
         "evidence", F.log1p(F.col("count") / (PRIOR_WEIGHT * prior))
     )
     by_word = names.select("product_name", _words()).join(evidence, "word")
-    by_default = names.withColumns({"category": F.lit(largest.category), "size": F.lit(largest.size)})
+    by_default = names.withColumns({key: F.lit(value) for key, value in largest.asDict().items()})
     score = F.log(prior) + F.zeroifnull(F.sum("evidence"))
     return (
         union_all([by_word, by_default])
         .groupBy("product_name", "category", "size")
         .agg(F.round(score, 9).alias("score"))
         .groupBy("product_name")
-        .agg(F.max(F.struct("score", "category"))["category"].alias("predicted_category"))
+        .agg(F.max(F.struct("score", "category"))["category"].alias("likeliest"))
     )
 
 

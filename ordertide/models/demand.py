@@ -5,7 +5,6 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertide.feeds import ShopTables
 from ordertide.operators.combine import lookup
 from ordertide.operators.sales import dated_orders, greatest_labels
 from ordertide.session import materialize
@@ -20,35 +19,28 @@ WEEKDAY_PRIOR_ORDERS = 50
 GROWTH_PRIOR = 0.003
 
 
-def category_demand(shop: ShopTables, first_day: date, last_day: date) -> DataFrame:
-    """Per category and day of a period, the number of orders that bought from the category."""
-    days = (
-        dated_orders(shop.orders)
-        .groupBy("order_id")
-        .agg(F.min("order_day").alias("day"))
-        .where(F.col("day").between(first_day, last_day))
-    )
-    categories = greatest_labels(shop.products, "product_id", "category")
+def category_demand(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category and day, the number of `orders` that bought from the category."""
+    days = dated_orders(orders).groupBy("order_id").agg(F.min("order_day").alias("day"))
+    categories = greatest_labels(products, "product_id", "category")
+    bought = lookup(lines.where("quantity > 0"), categories, "product_id")
     return (
-        lookup(shop.order_items.where("quantity > 0"), categories, "product_id")
-        .select("order_id", "category")
-        .distinct()
-        .join(days, "order_id")
+        lookup(bought.select("order_id", "category").distinct(), days, "order_id")
         .groupBy("category", "day")
         .agg(F.count("*").alias("orders"))
     )
 
 
 def demand_forecast(
-    shop: ShopTables, first_day: date, cut_off: date, horizon_days: int = 14
+    demand: DataFrame, first_day: date, cut_off: date, horizon_days: int = 14
 ) -> DataFrame:
-    """Forecast `horizon_days` from `cut_off` on, next to what was actually ordered.
+    """Forecast `category_demand` for `horizon_days` from `cut_off` on, next to the actual one.
 
     Each category gets a straight-line trend times a weekday factor, both fitted to the ordinary
     days from `first_day` up to the cut-off.
     """
     last_day = cut_off + timedelta(horizon_days - 1)
-    demand = materialize(category_demand(shop, first_day, last_day))
+    demand = materialize(demand.where(F.col("day").between(first_day, last_day)))
     in_history = F.col("day") < cut_off
     series = (
         demand.where(in_history)

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.operators.baskets import frequent_pairs, with_product_orders
-from ordertide.operators.combine import lookup, union_all
+from ordertide.operators.baskets import Baskets, bought_items
+from ordertide.operators.combine import lookup, spread, union_all
 from ordertide.operators.ordered import Sorted, sum_before, top_per_group
 from ordertide.operators.sales import dated_orders, earliest_orders
 from ordertide.session import materialize
@@ -23,13 +23,14 @@ _RUN_LENGTH = 4096
 
 
 def purchases(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The distinct products bought in each order, with its customer and time. Lost ids drop out."""
-    placed = earliest_orders(dated_orders(orders)).where("order_id <> 0 AND customer_id <> 0")
-    bought = lines.where("quantity > 0 AND product_id <> 0").select("order_id", "product_id")
-    return lookup(bought.distinct(), placed, "order_id")
+    """The products bought in each order, with its customer and time. Lost ids drop out."""
+    placed = earliest_orders(dated_orders(orders)).where("customer_id <> 0")
+    return lookup(bought_items(lines), placed, "order_id")
 
 
-def recommendations(orders: DataFrame, lines: DataFrame, cut_off: date, picks: int = 10) -> DataFrame:
+def recommendations(
+    orders: DataFrame, lines: DataFrame, cut_off: date, picks: int = 10
+) -> DataFrame:
     """The `picks` best products that each customer had not bought before `cut_off`.
 
     A product scores the confidence of all rules that lead to it from the customer's purchases,
@@ -60,14 +61,15 @@ def recommendations(orders: DataFrame, lines: DataFrame, cut_off: date, picks: i
 def _popularity(owned: DataFrame, customers: int) -> DataFrame:
     """Each product's rank by buyers, from 0, and their share of all customers."""
     buyers = owned.groupBy("product_id").agg((-F.count("*")).alias("most_first"))
-    ranked = Sorted.of(buyers, ["most_first", "product_id"]).scan(rank=sum_before(F.lit(1)))
+    ranked = Sorted.of(buyers, ["most_first", "product_id"]).scan(rank=sum_before("1"))
     share = -F.col("most_first") / max(customers, 1)
     return materialize(ranked.select("product_id", "rank", share.alias("share")))
 
 
 def _rules(items: DataFrame) -> DataFrame:
     """From a `source` product to another, with a confidence in fixed point that sums exactly."""
-    pairs = with_product_orders(frequent_pairs(items, MIN_SHARED_ORDERS), items)
+    baskets = Baskets(items)
+    pairs = baskets.with_product_orders(baskets.frequent_pairs(MIN_SHARED_ORDERS))
     both_ways = """stack(2, product_a, product_b, orders_a, product_b, product_a, orders_b)
         AS (source, product_id, source_orders)"""
     confidence = F.col("shared_orders") / (F.col("source_orders") + CONFIDENCE_DAMPING)
@@ -80,12 +82,7 @@ def _rules(items: DataFrame) -> DataFrame:
 
 def _leading_ranks(customers: DataFrame, picks: int) -> DataFrame:
     """Enough top ranks for each customer that `picks` are left once their own are taken out."""
-    return (
-        customers.select("customer_id", (F.col("products") + picks - 1).alias("last"))
-        .withColumn("first", F.expr(f"explode(sequence(0, last, {_RUN_LENGTH}))"))
-        .repartition("customer_id", "first")
-        .selectExpr(
-            "customer_id",
-            f"explode(sequence(first, least(last, first + {_RUN_LENGTH - 1}))) AS rank",
-        )
-    )
+    last = f"products + {picks - 1}"
+    runs = customers.withColumn("first", F.expr(f"explode(sequence(0, {last}, {_RUN_LENGTH}))"))
+    ranks = f"sequence(first, least({last}, first + {_RUN_LENGTH - 1}))"
+    return spread(runs, "customer_id", "first").selectExpr("customer_id", f"explode({ranks}) AS rank")

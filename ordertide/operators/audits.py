@@ -1,76 +1,65 @@
 """Checks on the lake that explain where the reports' figures come from."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.feeds import FEEDS, Feed, Field, ShopTables
+from ordertide.feeds import LOST_TEXTS, Feed, Field
+from ordertide.functions.fences import reusable
 from ordertide.functions.times import date_form
 from ordertide.operators.combine import lookup, union_all
-from ordertide.operators.sales import line_amounts, sum_or_zero, timed_orders, with_copies
-
-# What the ingest stores in a text column where the value was lost.
-LOST_TEXTS = ("null", "")
+from ordertide.operators.sales import line_amounts, timed_orders, with_copies
 
 
 def parsed_order_dates(orders: DataFrame) -> DataFrame:
     """Every order row with its UTC time and the form that its date is written in."""
-    form = date_form(F.col("order_date"), F.col("order_time"))
-    return timed_orders(orders).select(
-        "order_id", "order_date", "order_time", form.alias("date_form")
-    )
+    timed = timed_orders(orders).select("order_id", "order_date", "order_time")
+    return timed.withColumn("date_form", date_form())
 
 
-def repeated_ids(shop: ShopTables) -> DataFrame:
+def repeated_ids(lake: Mapping[Feed, DataFrame]) -> DataFrame:
     """The ids that a table holds more than once, and in how many different rows."""
-
-    def repeated(feed: Feed) -> DataFrame:
-        return (
-            with_copies(shop.of(feed), *feed.columns)
-            .groupBy(F.col(feed.id_column).alias("id_value"))
-            .agg(F.sum("copies").alias("row_count"), F.count("*").alias("variants"))
-            .where("row_count > 1")
-            .select(F.lit(feed.name).alias("table_name"), "*")
-        )
-
-    return union_all(map(repeated, FEEDS))
+    return union_all(
+        with_copies(table, *feed.columns)
+        .groupBy(F.expr(f"{feed.id_column} AS id_value"))
+        .agg(F.expr("sum(copies) AS row_count"), F.expr("count(*) AS variants"))
+        .where("row_count > 1")
+        .selectExpr(f"'{feed.name}' AS table_name", "*")
+        for feed, table in lake.items()
+    )
 
 
-def orphans(shop: ShopTables) -> DataFrame:
+def orphans(
+    orders: DataFrame, lines: DataFrame, customers: DataFrame, products: DataFrame
+) -> DataFrame:
     """The ids that point at nothing, which inner joins drop without a trace."""
-    orders, lines, customers, products = shop
-    buyers = orders.select("customer_id", F.lit(None).cast("bigint").alias("revenue"))
-    by_order = _match_counts(line_amounts(lines), _once_each(orders, "order_id"))
-    by_product = _match_counts(line_amounts(lines, "product_id"), _once_each(products, "product_id"))
-    by_customer = _match_counts(buyers, _once_each(customers, "customer_id"))
-    problems = [
-        (by_order, "CASE 0 WHEN matches THEN 'line_without_order'"
-                   " WHEN row_count THEN 'order_without_line' END"),
-        (by_product, "IF(matches = 0, 'line_without_product', NULL)"),
-        (by_customer, "IF(matches = 0, 'order_without_customer', NULL)"),
-    ]
+    by_order = reusable(_match_counts("order_id", line_amounts(lines), orders))
+    by_product = _match_counts("product_id", line_amounts(lines, "product_id"), products)
+    buyers = orders.selectExpr("customer_id", "bigint(NULL) AS revenue")
+    problems = {
+        "line_without_order": by_order,
+        "line_without_product": by_product,
+        "order_without_customer": _match_counts("customer_id", buyers, customers),
+        "order_without_line": by_order.selectExpr(
+            "id_value", "matches AS row_count", "revenue", "row_count AS matches"
+        ),
+    }
     return union_all(
-        counts.select(
-            F.expr(problem).alias("problem"),
-            "id_value",
-            F.greatest("row_count", "matches").alias("row_count"),
-            F.col("revenue").alias("line_value"),
-        ).where(F.col("problem").isNotNull())
-        for counts, problem in problems
+        counts.where("matches = 0").selectExpr(
+            f"'{problem}' AS problem", "id_value", "row_count", "revenue AS line_value"
+        )
+        for problem, counts in problems.items()
     )
 
 
-def revenue_reconciliation(shop: ShopTables) -> DataFrame:
+def revenue_reconciliation(
+    orders: DataFrame, lines: DataFrame, customers: DataFrame, products: DataFrame
+) -> DataFrame:
     """Bridge total revenue to the customer and category reports: lines lost and multiplied."""
-    accounts = with_copies(shop.customers, "customer_id")
-    order_matches = lookup(shop.orders, accounts, "customer_id").select(
-        "order_id", F.col("copies").alias("matches")
-    )
-    reports = {
-        "revenue_by_customer": _match_counts(line_amounts(shop.order_items), order_matches),
-        "revenue_by_category": _match_counts(
-            line_amounts(shop.order_items, "product_id"), _once_each(shop.products, "product_id")
-        ),
-    }
+    placed = lookup(orders, with_copies(customers, "customer_id"), "customer_id")
+    by_order = _match_counts("order_id", line_amounts(lines), placed, weight="copies")
+    by_product = _match_counts("product_id", line_amounts(lines, "product_id"), products)
     figures = {
         "base_revenue": "revenue",
         "lost_lines": "IF(matches = 0, row_count, 0)",
@@ -79,61 +68,72 @@ def revenue_reconciliation(shop: ShopTables) -> DataFrame:
         "added_revenue": "IF(matches > 1, revenue * (matches - 1), 0)",
         "reported_revenue": "revenue * matches",
     }
-    totals = [sum_or_zero(F.expr(value)).alias(name) for name, value in figures.items()]
+    totals = [f"coalesce(sum({value}), 0) AS {name}" for name, value in figures.items()]
+    reports = {"revenue_by_customer": by_order, "revenue_by_category": by_product}
     return union_all(
-        counts.agg(F.lit(name).alias("report_name"), *totals) for name, counts in reports.items()
+        counts.selectExpr(f"'{name}' AS report_name", *totals) for name, counts in reports.items()
     )
 
 
-def column_profile(shop: ShopTables) -> DataFrame:
+def column_profile(lake: Mapping[Feed, DataFrame]) -> DataFrame:
     """Rows, distinct values, placeholders and range (for text: of the length) of every column."""
-    columns = [(feed, field) for feed in FEEDS for field in feed.fields]
-    cells = union_all(
-        shop.of(feed).select(
-            F.inline(F.array(*(_cell(columns.index((feed, field)), field) for field in feed.fields)))
+    return union_all(_profile(table, feed) for feed, table in lake.items())
+
+
+def delivery_gaps(sent: DataFrame, table: DataFrame, feed: Feed) -> DataFrame:
+    """Per day of publishing, how many accepted messages have no equal row in their lake `table`."""
+    per_row = reusable(
+        sent.groupBy(F.expr("date(published_at) AS publish_day"), *feed.columns).agg(
+            F.expr("count(*) AS messages"), F.expr("min(msg_offset) AS first_offset")
         )
-        for feed in FEEDS
     )
-    size = F.coalesce("number", F.length("text"))
-    lost = (F.col("number") == 0) | F.col("text").isin(*LOST_TEXTS)
-    profile = (
-        with_copies(cells, "position", "number", "text")
-        .groupBy("position")
+    # The table dwarfs the topic: narrow it to the rows in question before it is aggregated.
+    held = lookup(table, per_row, feed.columns, "semi").distinct().withColumn("held", F.lit(True))
+    return (
+        per_row.join(held, feed.columns, "left")
+        .groupBy(F.lit(feed.name).alias("topic"), "publish_day")
         .agg(
-            F.sum("copies").alias("row_count"),
-            F.count("*").alias("distinct_values"),
-            F.sum(F.when(lost, F.col("copies"))).alias("placeholders"),
-            F.min(size).alias("smallest"),
-            F.max(size).alias("largest"),
+            F.expr("sum(messages) AS accepted"),
+            F.expr("sum(IF(held, 0, messages)) AS missing"),
+            F.expr("min(IF(held, NULL, first_offset)) AS first_missing_offset"),
         )
     )
-    names = ", ".join(f"({n}, '{feed.name}', '{f.name}')" for n, (feed, f) in enumerate(columns))
-    every_column = cells.sparkSession.sql(f"VALUES {names} AS t(position, table_name, column_name)")
-    counts = (F.zeroifnull(c).alias(c) for c in ("row_count", "distinct_values", "placeholders"))
-    return every_column.join(profile, "position", "left").select(
-        "table_name", "column_name", *counts, "smallest", "largest"
-    )
 
 
-def _cell(position: int, field: Field) -> Column:
-    number, text = ("NULL", field.name) if field.type == "string" else (field.name, "NULL")
-    return F.expr(
-        f"struct({position} AS position, bigint({number}) AS number, string({text}) AS text)"
-    )
+def _profile(table: DataFrame, feed: Feed) -> DataFrame:
+    """Turn every value into a narrow row of its own, so that one shuffle counts all columns."""
 
+    def cell(position: int, field: Field) -> str:
+        number, text = ("NULL", field.name) if field.type == "string" else (field.name, "NULL")
+        return f"{position}, bigint({number}), string({text})"
 
-def _once_each(rows: DataFrame, key: str) -> DataFrame:
-    return rows.select(key, F.lit(1).alias("matches"))
+    cells = ", ".join(cell(position, field) for position, field in enumerate(feed.fields))
+    values = table.selectExpr(f"stack({len(feed.fields)}, {cells}) AS (position, number, text)")
+    even_if_empty = table.sparkSession.range(len(feed.fields), numPartitions=1).toDF("position")
+    return (
+        union_all([with_copies(values, *values.columns), even_if_empty])
+        .groupBy("position")
+        .agg(
+            F.expr(f"'{feed.name}' AS table_name"),
+            F.lit(feed.columns)[F.expr("position")].alias("column_name"),
+            F.expr("coalesce(sum(copies), 0) AS row_count"),
+            F.expr("count(copies) AS distinct_values"),
+            F.expr(f"sum(IF(number = 0 OR text IN {LOST_TEXTS}, copies, 0)) AS placeholders"),
+            F.expr("min(coalesce(number, length(text))) AS smallest"),
+            F.expr("max(coalesce(number, length(text))) AS largest"),
+        )
+        .drop("position")
+    )
 
 
-def _match_counts(rows: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per id (the first column of both): its `rows`, their revenue and its matches in `targets`."""
+def _match_counts(key: str, rows: DataFrame, targets: DataFrame, weight: str = "1") -> DataFrame:
+    """Per id_value of `key`: the row_count and revenue of `rows`, and its matches in `targets`."""
     return (
-        union_all([rows, targets])
-        .groupBy(F.col(rows.columns[0]).alias("id_value"))
+        union_all([rows, targets.selectExpr(key, f"{weight} AS matches")])
+        .groupBy(F.expr(f"{key} AS id_value"))
         .agg(
-            F.count_if(F.col("matches").isNull()).alias("row_count"),
-            F.sum("revenue").alias("revenue"),
-            sum_or_zero("matches").alias("matches"),
+            F.expr("count_if(matches IS NULL) AS row_count"),
+            F.expr("sum(revenue) AS revenue"),
+            F.expr("coalesce(sum(matches), 0) AS matches"),
         )
     )

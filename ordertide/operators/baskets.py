@@ -1,213 +1,121 @@
-"""Which products are ordered together. All counts are exact, for baskets of any size."""
+"""The products of each order, and exact counts of the pairs among them for baskets of any size."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.operators.combine import lookup, union_all
-from ordertide.operators.graphs import connected_components
+from ordertide.operators.combine import lookup, spread, union_all
 from ordertide.operators.ordered import top_per_group
 from ordertide.operators.sales import sums
 from ordertide.session import materialize
 
-# Up to this many products of a basket are handled as one array. Larger baskets take another path.
-SMALL_BASKET = 64
+# An order of up to this many lines is handled as one array. Larger ones take another path.
+SMALL_BASKET = 512
 
-_PAIR = ["product_a", "product_b"]
+PAIR = ["product_a", "product_b"]
 _ITEM = ["order_id", "product_id"]
 
 
-def basket_items(lines: DataFrame) -> DataFrame:
-    """The distinct (order_id, product_id) that were bought. Returns and lost ids are left out."""
-    bought = lines.where("quantity > 0 AND order_id <> 0 AND product_id <> 0")
-    return materialize(bought.select(*_ITEM).distinct())
+def bought_items(lines: DataFrame) -> DataFrame:
+    """The order_id and product_id of the lines that buy something. Returns and lost ids drop out."""
+    return lines.where("quantity > 0 AND order_id <> 0 AND product_id <> 0").select(*_ITEM)
 
 
-def bought_together(lines: DataFrame, min_orders: int = 3) -> DataFrame:
-    """The product pairs that share at least `min_orders` baskets, with confidence and lift."""
-    items = basket_items(lines)
-    baskets = items.select("order_id").distinct().count()
-    shared = F.col("shared_orders").cast("double")
-    return with_product_orders(frequent_pairs(items, min_orders), items).withColumns(
-        {
-            "confidence_a_to_b": shared / F.col("orders_a"),
-            "confidence_b_to_a": shared / F.col("orders_b"),
-            "lift": shared * baskets / (F.col("orders_a").cast("double") * F.col("orders_b")),
-        }
-    )
-
-
-def affinity_groups(lines: DataFrame, min_orders: int = 3) -> DataFrame:
-    """Group products along chains of pairs that share a tenth of the baskets of each."""
-    items = basket_items(lines)
-    pairs = with_product_orders(frequent_pairs(items, min_orders), items)
-    strong = pairs.where("shared_orders * 10 >= greatest(orders_a, orders_b)")
-    links = materialize(strong.select(*_PAIR))
-    groups = connected_components(items.select("product_id").distinct(), links)
+def pairs_within(rows: DataFrame) -> DataFrame:
+    """Replace the short, sorted array `products` by each product_a < product_b in it."""
     return (
-        groups.toDF("product_id", "group_id", "group_size")
-        .join(_link_counts(links), "product_id", "left")
-        .fillna(0, "link_count")
+        rows.selectExpr("*", "posexplode(products) AS (position, product_a)")
+        .withColumn("product_b", F.expr("explode(slice(products, position + 2, size(products)))"))
+        .drop("products", "position")
     )
 
 
-def with_product_orders(pairs: DataFrame, items: DataFrame) -> DataFrame:
-    """Add orders_a and orders_b, the number of baskets that hold each product of a pair."""
-    orders = items.groupBy("product_id").count()
-    for side in "ab":
-        pairs = lookup(pairs, orders.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
-    return pairs.select(*_PAIR, "shared_orders", "orders_a", "orders_b")
-
-
-def frequent_pairs(items: DataFrame, min_orders: int, small: int = SMALL_BASKET) -> DataFrame:
-    """The pairs product_a < product_b with at least `min_orders` shared_orders."""
-    return _frequent_pairs(*_split_by_size(items, small), min_orders, small)
-
+class Baskets:
+    """The distinct products of each order_id in `items`, stored in two forms.
 
-def frequent_bundles(
-    lines: DataFrame, min_orders: int = 20, max_size: int = 4, small: int = SMALL_BASKET
-) -> DataFrame:
-    """The sets of three to `max_size` products that at least `min_orders` baskets contain.
-
-    Sets grow by one product at a time and only frequent ones grow further (Apriori). Products
-    join in order of their number of frequent partners, so a best seller is never grown from. In a
-    small basket the next product is one of its own; in a large one it is a frequent partner of
-    the last, which is then looked up in the basket.
+    `small` has one row per order, with its sorted `products`. `large` has one row per order and
+    product, with the basket_size, so that no task ever holds a large basket whole.
     """
-    small_items, large_items = _split_by_size(basket_items(lines), small)
-    pairs = materialize(_frequent_pairs(small_items, large_items, min_orders, small))
-    members = materialize(
-        _link_counts(pairs)
-        .where("link_count > 1")
-        .select("product_id", F.struct("link_count", "product_id").alias("member"))
-    )
-    for side in "ab":
-        pairs = pairs.join(members.toDF(f"product_{side}", side), f"product_{side}")
-    partners = pairs.select(F.least("a", "b").alias("last"), F.greatest("a", "b").alias("member"))
-
-    large_members = large_items.join(members, "product_id").select("order_id", "member")
-    in_large = large_members.select("order_id", F.array("member").alias("members"))
-    baskets = (
-        small_items.join(members, "product_id")
-        .groupBy("order_id")
-        .agg(F.sort_array(F.collect_list("member")).alias("rest"))
-        .where("size(rest) > 2")
-    )
-    in_small = _grow_from_basket(materialize(baskets).withColumn("members", F.array()))
-
-    frequent = partners.select(F.array("last", "member").alias("members"))
-    found = []
-    for size in range(2, max_size + 1):
-        in_small = _grow_from_basket(in_small)
-        in_large = _grow_from_partners(in_large, partners, large_members)
-        if size > 2:
-            counts = union_all([in_small, in_large]).groupBy("members").count()
-            frequent = materialize(counts.where(F.col("count") >= min_orders))
-            found.append(frequent)
-        in_small = in_small.join(frequent, "members", "semi")
-        in_large = in_large.join(frequent, "members", "semi")
-    ids = F.sort_array("members.product_id").cast("array<string>")
-    return union_all(found).select(
-        F.array_join(ids, ",").alias("bundle"),
-        F.size("members").alias("bundle_size"),
-        F.col("count").alias("shared_orders"),
-    )
-
-
-def _grow_from_basket(sets: DataFrame) -> DataFrame:
-    return sets.select("members", "rest", F.posexplode("rest")).selectExpr(
-        "concat(members, array(col)) AS members", "slice(rest, pos + 2, size(rest)) AS rest"
-    )
-
-
-def _grow_from_partners(sets: DataFrame, partners: DataFrame, baskets: DataFrame) -> DataFrame:
-    return (
-        sets.withColumn("last", F.element_at("members", -1))
-        .join(partners, "last")
-        .join(baskets, ["order_id", "member"], "semi")
-        .select("order_id", F.array_append("members", F.col("member")).alias("members"))
-    )
-
-
-def _link_counts(pairs: DataFrame) -> DataFrame:
-    ends = pairs.select(F.explode(F.array(*_PAIR)).alias("product_id"))
-    return ends.groupBy("product_id").agg(F.count("*").alias("link_count"))
-
-
-def _split_by_size(items: DataFrame, small: int) -> tuple[DataFrame, DataFrame]:
-    """The items of small baskets, and those of large baskets with their basket_size."""
-    sizes = items.groupBy("order_id").agg(F.count("*").alias("basket_size"))
-    large = materialize(sizes.where(F.col("basket_size") > small))
-    return items.join(large, "order_id", "anti"), materialize(items.join(large, "order_id"))
-
-
-def _frequent_pairs(
-    small_items: DataFrame, large_items: DataFrame, min_orders: int, small: int
-) -> DataFrame:
-    """Count pairs without pairing up a huge basket (prefix filtering).
-
-    A frequent pair shares some basket that is not among the `min_orders - 1` largest of either
-    product. So every product holds that many large baskets back, candidates come from the others,
-    and the held baskets are only searched for those candidates.
-    """
-    largest_first = [F.desc("basket_size"), F.asc("order_id")]
-    held = top_per_group(large_items, "product_id", largest_first, min_orders - 1, "rank")
-    offered = large_items.join(held, _ITEM, "anti")
-    candidates = materialize(
-        union_all([_small_basket_pairs(small_items), _large_basket_pairs(offered, small)])
-        .groupBy(*_PAIR)
-        .agg(F.count("*").alias("shared_orders"))
-    )
-    return (
-        union_all([candidates, _in_held_baskets(candidates, held, large_items, min_orders)])
-        .groupBy(*_PAIR)
-        .agg(*sums("shared_orders"))
-        .where(F.col("shared_orders") >= min_orders)
-    )
-
-
-def _small_basket_pairs(items: DataFrame) -> DataFrame:
-    baskets = items.groupBy("order_id").agg(F.sort_array(F.collect_list("product_id")).alias("ids"))
-    return baskets.select("ids", F.posexplode("ids")).selectExpr(
-        "col AS product_a", "explode(slice(ids, pos + 2, size(ids))) AS product_b"
-    )
 
+    def __init__(self, items: DataFrame, small_size: int = SMALL_BASKET):
+        self.small_size = small_size
+        large_ids = materialize(items.groupBy("order_id").count().where(f"count > {small_size}"))
+        self.small = materialize(
+            items.join(large_ids, "order_id", "anti")
+            .groupBy("order_id")
+            .agg(F.expr("sort_array(collect_set(product_id)) AS products"))
+        )
+        large = items.join(large_ids, "order_id", "semi").select(*_ITEM).distinct()
+        sizes = large.groupBy("order_id").agg(F.expr("count(*) AS basket_size"))
+        large = lookup(large, sizes, "order_id")
+        self.any_large = not large_ids.isEmpty()
+        self.large = materialize(large) if self.any_large else large.limit(0)
+
+    def count(self) -> int:
+        return self.small.select("order_id").union(self.large.select("order_id").distinct()).count()
+
+    def orders_per_product(self) -> DataFrame:
+        """Each product_id with the number of `orders` that hold it."""
+        products = union_all([self.small.selectExpr("explode(products) AS product_id"), self.large])
+        return products.groupBy("product_id").agg(F.expr("count(*) AS orders"))
+
+    def with_product_orders(self, pairs: DataFrame) -> DataFrame:
+        """Add orders_a and orders_b, the number of baskets that hold each product of a pair."""
+        orders, columns = self.orders_per_product(), pairs.columns
+        for side in "ab":
+            product = f"product_{side}"
+            pairs = lookup(pairs, orders.toDF(product, f"orders_{side}"), product, "left")
+        return pairs.select(*columns, "orders_a", "orders_b")
+
+    def frequent_pairs(self, min_orders: int) -> DataFrame:
+        """The pairs product_a < product_b with at least `min_orders` shared_orders.
+
+        A huge basket is not paired up (prefix filtering). A frequent pair shares some basket that
+        is not among the `min_orders - 1` largest of either product. So every product holds that
+        many large baskets back, candidates come from the others, and the held baskets are only
+        searched for those candidates.
+        """
+        found = pairs_within(self.small).selectExpr(*PAIR, "1 AS shared_orders")
+        if self.any_large:
+            largest_first = [F.desc("basket_size"), F.asc("order_id")]
+            held = top_per_group(self.large, "product_id", largest_first, min_orders - 1, "rank")
+            offered = self._pairs_by_block(self.large.join(held, _ITEM, "anti"))
+            candidates = materialize(_total(union_all([found, offered])))
+            found = union_all([candidates, self._in_held_baskets(candidates, held, min_orders)])
+        return _total(found).where(f"shared_orders >= {min_orders}")
+
+    def _pairs_by_block(self, items: DataFrame) -> DataFrame:
+        """Cut each basket into small blocks, and pair each block up in a task of its own."""
+        blocks = f"ceil(basket_size / {self.small_size})"
+        in_own_block = items.selectExpr(
+            "order_id", "product_id AS product_a", f"pmod(xxhash64(product_id), {blocks}) AS block"
+        )
+        in_every_block = items.selectExpr(
+            "order_id", "product_id AS product_b", f"explode(sequence(0, {blocks} - 1)) AS block"
+        )
+        block = ["order_id", "block"]
+        return (
+            spread(in_every_block, *block)
+            .join(in_own_block.hint("merge"), block)
+            .where("product_a < product_b")
+            .selectExpr(*PAIR, "1 AS shared_orders")
+        )
 
-def _large_basket_pairs(items: DataFrame, small: int) -> DataFrame:
-    """Cut each basket into blocks of about `small` products, and deal out pairs of blocks."""
-    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tile = ["order_id", "low", "high"]
-    return (
-        items.withColumn("blocks", F.ceil(F.col("basket_size") / small))
-        .groupBy("order_id", "blocks", F.pmod(F.xxhash64("product_id"), "blocks").alias("block"))
-        .agg(F.collect_list("product_id").alias("ids"))
-        .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .repartition(tasks, *tile)
-        .groupBy(*tile)
-        .agg(F.min_by("ids", "block").alias("low_ids"), F.max_by("ids", "block").alias("high_ids"))
-        .withColumn("one", F.explode("low_ids"))
-        .withColumn("another", F.explode("high_ids"))
-        .where("low < high OR one < another")
-        .selectExpr("least(one, another) AS product_a", "greatest(one, another) AS product_b")
-    )
+    def _in_held_baskets(self, candidates: DataFrame, held: DataFrame, min_orders: int) -> DataFrame:
+        """One row per held basket that contains a candidate which could still be frequent."""
+        per_product = held.groupBy("product_id").agg(F.collect_list("order_id"))
+        for side in "ab":
+            product, orders = f"product_{side}", f"held_{side}"
+            candidates = lookup(candidates, per_product.toDF(product, orders), product, "left")
+            candidates = candidates.withColumn(orders, F.coalesce(orders, F.array()))
+        sought = F.expr("IF(array_contains(held_a, order_id), product_b, product_a)")
+        return (
+            candidates.where(f"shared_orders + greatest(size(held_a), size(held_b)) >= {min_orders}")
+            .withColumn("order_id", F.explode(F.array_union("held_a", "held_b")))
+            .withColumn("product_id", sought)
+            .join(self.large, _ITEM, "semi")
+            .selectExpr(*PAIR, "1 AS shared_orders")
+        )
 
 
-def _in_held_baskets(
-    candidates: DataFrame, held: DataFrame, large_items: DataFrame, min_orders: int
-) -> DataFrame:
-    """One row per held basket that contains a candidate which could still be frequent."""
-    per_product = held.groupBy("product_id").agg(F.collect_list("order_id"))
-    for side in "ab":
-        baskets = per_product.toDF(f"product_{side}", f"held_{side}")
-        candidates = lookup(candidates, baskets, f"product_{side}", "left").withColumn(
-            f"held_{side}", F.coalesce(f"held_{side}", F.array())
-        )
-    at_most = F.expr("shared_orders + greatest(size(held_a), size(held_b))")
-    sought = F.expr("IF(array_contains(held_a, order_id), product_b, product_a)")
-    return (
-        candidates.where(at_most >= min_orders)
-        .withColumn("order_id", F.explode(F.array_union("held_a", "held_b")))
-        .withColumn("product_id", sought)
-        .join(large_items, _ITEM, "semi")
-        .select(*_PAIR, F.lit(1).alias("shared_orders"))
-    )
+def _total(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*PAIR).agg(*sums("shared_orders"))

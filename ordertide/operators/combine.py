@@ -4,7 +4,8 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+_MORE_THAN_ANY_PARTITION_COUNT = 2**24
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -13,12 +14,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Join `rows`, which may have hot keys, to a `table` that has few rows per key.
+    """Join `rows`, which may have hot keys, to an aggregated `table` with few rows per key.
 
     Adaptive execution broadcasts `table` if it measures small, and otherwise spreads each hot
     partition of `rows` over many tasks. It can only do that when both sides come straight from a
-    shuffle, and an aggregate on the join key does not: Spark would reuse its partitioning.
-    Passing the key through an identity hides that partitioning.
+    shuffle, but Spark would reuse the partitioning of an aggregate on the join key. A coalesce
+    that merges nothing makes it forget that partitioning.
     """
-    key = on if isinstance(on, str) else on[0]
-    return rows.join(table.withColumn(key, F.greatest(key, key)), on, how)
+    return rows.join(table.coalesce(_MORE_THAN_ANY_PARTITION_COUNT), on, how)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal `rows` out to all tasks before they multiply. Judged by size, they would share a few."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

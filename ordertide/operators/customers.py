@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordertide.feeds import LOST_TEXTS
 from ordertide.functions.times import month_start
-from ordertide.operators.audits import LOST_TEXTS
 from ordertide.operators.combine import lookup
 from ordertide.operators.graphs import connected_components
 from ordertide.operators.ordered import Sorted, sum_before
@@ -20,9 +20,16 @@ from ordertide.operators.sales import (
 )
 from ordertide.session import materialize
 
+# What each score rates, such that more is better.
+_MERITS = {
+    "recency_score": "-recency_days",
+    "frequency_score": "total_orders",
+    "spending_score": "total_spent",
+}
+
 
 def rfm_scores(orders: DataFrame, lines: DataFrame, report_date: date) -> DataFrame:
-    """Score every buyer from 1 to 5 by the fifth they are in for recency, frequency and spending."""
+    """Score every buyer from 1 to 5 by their fifth in recency, in frequency and in spending."""
     placed = earliest_orders(dated_orders(orders).where(F.col("order_day") <= report_date))
     buyers = materialize(
         placed.join(sales_by(lines, "order_id"), "order_id", "left")
@@ -33,22 +40,17 @@ def rfm_scores(orders: DataFrame, lines: DataFrame, report_date: date) -> DataFr
             sum_or_zero("revenue").alias("total_spent"),
         )
     )
-    merits = {
-        "recency_score": -F.col("recency_days"),
-        "frequency_score": F.col("total_orders"),
-        "spending_score": F.col("total_spent"),
-    }
-    scores = dict.fromkeys(merits, F.lit(1))
-    for name, score, least in sorted(_score_thresholds(buyers, merits).collect()):
-        scores[name] = F.when(merits[name] >= least, score).otherwise(scores[name])
+    scores = dict.fromkeys(_MERITS, F.lit(1))
+    for name, score, least in sorted(_score_thresholds(buyers).collect()):
+        scores[name] = F.when(F.expr(f"{_MERITS[name]} >= {least}"), score).otherwise(scores[name])
     return buyers.withColumns(scores)
 
 
-def _score_thresholds(buyers: DataFrame, merits: dict[str, Column]) -> DataFrame:
+def _score_thresholds(buyers: DataFrame) -> DataFrame:
     """The least merit that earns each score, found exactly. At most five rows per merit."""
-    values = buyers.select(*(merit.alias(name) for name, merit in merits.items()))
-    counted = with_copies(values.unpivot([], None, "name", "merit"), "name", "merit")
-    ranked = Sorted.of(counted, ["merit"], ["name"]).scan(worse=sum_before(F.col("copies")))
+    merits = buyers.selectExpr(*(f"{merit} AS {name}" for name, merit in _MERITS.items()))
+    counted = with_copies(merits.unpivot([], None, "name", "merit"), "name", "merit")
+    ranked = Sorted.of(counted, ["merit"], ["name"]).scan(worse=sum_before("copies"))
     score = F.expr(f"1 + 5 * worse DIV {max(buyers.count(), 1)}")
     return ranked.groupBy("name", score).agg(F.min("merit"))
 
@@ -59,11 +61,12 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     months = (
         dated_orders(orders)
         .groupBy("customer_id")
-        .agg(F.collect_set(month_start(F.col("order_day"))).alias("months"))
+        .agg(F.collect_set(month_start("order_day")).alias("months"))
         .select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
     )
-    years_since = F.year("month") - F.year("cohort_month")
-    months_since = years_since * 12 + F.month("month") - F.month("cohort_month")
+    months_since = F.expr(
+        "(year(month) - year(cohort_month)) * 12 + month(month) - month(cohort_month)"
+    )
     cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
     return (
         months.groupBy("cohort_month", months_since.alias("months_since"))

@@ -1,6 +1,7 @@
 """Jobs that repair or rewrite lake tables."""
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ from ordertide.operators.sales import timed_orders, with_copies
 from ordertide.session import materialize
 from ordertide.sources.warehouse import Warehouse
 
+# Below this size, opening a file is a noticeable part of reading it.
+SMALL_FILE_BYTES = 32 * 2**20
+
 
 def backfill(warehouse: Warehouse, feed: Feed, messages: DataFrame) -> DataFrame:
     """Insert the distinct rows of `messages` that the feed's table lacks, in one commit.
@@ -53,24 +57,35 @@ def compact_by_day(warehouse: Warehouse, table: str, orders: DataFrame) -> DataF
 
 def describe_days(compacted: DataFrame) -> DataFrame:
     """Rows, orders, time span and files of each partition that `compact_by_day` wrote."""
-    per_order = (
-        compacted.withColumn("order_time", order_time())
-        .groupBy("order_day", "order_id")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min("order_time").alias("first_order_time"),
-            F.max("order_time").alias("last_order_time"),
-        )
-    )
-    files = compacted.select("order_day", F.input_file_name().alias("file")).distinct()
     return (
-        union_all([per_order, files])
+        compacted.withColumns({"order_time": order_time(), "file": F.input_file_name()})
         .groupBy("order_day")
         .agg(
-            F.sum("row_count").alias("row_count"),
-            F.count("order_id").alias("distinct_orders"),
-            F.min("first_order_time").alias("first_order_time"),
-            F.max("last_order_time").alias("last_order_time"),
-            F.count("file").alias("file_count"),
+            F.expr("count(*) AS row_count"),
+            F.expr("count(DISTINCT order_id) AS distinct_orders"),
+            F.expr("min(order_time) AS first_order_time"),
+            F.expr("max(order_time) AS last_order_time"),
+            F.expr("count(DISTINCT file) AS file_count"),
+        )
+    )
+
+
+def file_layout(lake: Mapping[Feed, DataFrame]) -> DataFrame:
+    """How each table's rows are spread over files, which shows when it is due for compaction."""
+    files = {"file": F.input_file_name(), "split": F.input_file_block_start()}
+    return union_all(
+        table.withColumns({**files, "bytes": F.input_file_block_length()})
+        .groupBy(*files, "bytes")
+        .count()
+        .groupBy("file")
+        .agg(F.expr("sum(count) AS rows"), F.expr("max(split + bytes) AS bytes"))
+        .selectExpr(
+            f"'{feed.name}' AS table_name",
+            "coalesce(sum(rows), 0) AS row_count",
+            "count(*) AS files",
+            f"count_if(bytes < {SMALL_FILE_BYTES}) AS small_files",
+            f"coalesce(sum(IF(bytes < {SMALL_FILE_BYTES}, rows, 0)), 0) AS rows_in_small_files",
+            "coalesce(sum(bytes), 0) AS total_bytes",
         )
+        for feed, table in lake.items()
     )

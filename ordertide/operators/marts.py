@@ -1,11 +1,12 @@
 """Sales by order, day, city and product. Repeated orders, customers and products count once."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertide.feeds import ORDER_ITEMS, ShopTables
-from ordertide.functions.money import line_value
+from ordertide.feeds import ORDER_ITEMS
+from ordertide.functions.money import LINE_VALUE
 from ordertide.functions.times import month_start
+from ordertide.operators.attribution import city_product_sales
 from ordertide.operators.combine import lookup, union_all
 from ordertide.operators.ordered import Sorted, sum_before, top_per_group
 from ordertide.operators.sales import (
@@ -20,13 +21,18 @@ from ordertide.operators.sales import (
     timed_orders,
 )
 
+# A product is in a class while those ranked before it have earned less than this percentage.
+REVENUE_CLASSES = {"A": 80, "B": 95}
 
-def line_facts(shop: ShopTables) -> DataFrame:
+
+def line_facts(
+    orders: DataFrame, lines: DataFrame, customers: DataFrame, products: DataFrame
+) -> DataFrame:
     """Exactly one row per order line, with its order, customer and product where known."""
-    with_product = lookup(shop.order_items, _product_labels(shop), "product_id", "left")
-    return lookup(with_product, _order_headers(shop), "order_id", "left").select(
+    headers = _order_headers(orders, customers)
+    return lookup(_with_product(lines, products), headers, "order_id", "left").selectExpr(
         *ORDER_ITEMS.columns,
-        line_value().alias("line_value"),
+        f"{LINE_VALUE} AS line_value",
         "customer_id",
         "order_time",
         "customer_name",
@@ -39,17 +45,17 @@ def line_facts(shop: ShopTables) -> DataFrame:
 def order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per order_id of either table. customer_id is null unless all its rows agree."""
     parts = [sales_by(lines, "order_id", "product_id"), orders.select("order_id", "customer_id")]
-    only_customer = F.when(F.min("customer_id") == F.max("customer_id"), F.min("customer_id"))
+    only_customer = "IF(min(customer_id) = max(customer_id), min(customer_id), NULL)"
     return (
         union_all(parts)
         .groupBy("order_id")
         .agg(
-            F.count("customer_id").alias("order_rows"),
-            only_customer.alias("customer_id"),
-            sum_or_zero("line_count").alias("line_count"),
-            F.count("product_id").alias("product_count"),
-            F.sum("units_sold").alias("total_units"),
-            F.sum("revenue").alias("order_value"),
+            F.expr("count(customer_id) AS order_rows"),
+            F.expr(f"{only_customer} AS customer_id"),
+            F.expr("coalesce(sum(line_count), 0) AS line_count"),
+            F.expr("count(product_id) AS product_count"),
+            F.expr("sum(units_sold) AS total_units"),
+            F.expr("sum(revenue) AS order_value"),
         )
     )
 
@@ -58,58 +64,55 @@ def daily_trend(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Sales per day with the average order, a seven-day total and a running total."""
     # One row per calendar day is all that reaches this window.
     by_day = Window.orderBy(F.unix_date("order_day"))
-    return sales_per_day(order_sales(orders, lines)).select(
-        "*",
-        (F.col("revenue") / F.col("total_orders")).alias("avg_order_value"),
-        F.sum("revenue").over(by_day.rangeBetween(-6, 0)).alias("revenue_7d"),
-        F.sum("revenue").over(by_day).alias("revenue_to_date"),
+    return sales_per_day(order_sales(orders, lines)).withColumns(
+        {
+            "avg_order_value": F.expr("revenue / total_orders"),
+            "revenue_7d": F.sum("revenue").over(by_day.rangeBetween(-6, 0)),
+            "revenue_to_date": F.sum("revenue").over(by_day),
+        }
     )
 
 
-def sales_cube(shop: ShopTables) -> DataFrame:
+def sales_cube(
+    orders: DataFrame, lines: DataFrame, customers: DataFrame, products: DataFrame
+) -> DataFrame:
     """Sales by month, city and category with all subtotals.
 
     rollup_level adds 4, 2 and 1 where month, city and category are totalled over. An order has
     one month and one city, so its count adds up along those. Only categories overlap, and that is
     settled per order first: no distinct count runs over eight copies of the lines.
     """
-    lines = lookup(shop.order_items, _product_labels(shop), "product_id", "left")
-    per_order = lines.groupingSets(
-        [["order_id", "category"], ["order_id"]], "order_id", "category"
-    ).agg(
-        F.grouping("category").alias("any_category"),
-        F.sum("quantity").alias("units_sold"),
-        F.sum(line_value()).alias("revenue"),
-    )
-    headers = _order_headers(shop).select(
-        "order_id", month_start(F.col("order_time")).alias("order_month"), "city"
+    per_order = (
+        _with_product(lines, products)
+        .groupingSets([["order_id", "category"], ["order_id"]], "order_id", "category")
+        .agg(
+            F.expr("grouping(category) AS any_category"),
+            F.expr("sum(quantity) AS units_sold"),
+            F.expr(f"sum({LINE_VALUE}) AS revenue"),
+        )
     )
+    headers = _order_headers(orders, customers).withColumn("order_month", month_start("order_time"))
     kept = ["category", "any_category"]
     cells = (
-        per_order.join(headers, "order_id", "left")
+        lookup(per_order, headers, "order_id", "left")
         .groupBy("order_month", "city", *kept)
-        .agg(F.count("*").alias("total_orders"), *sums("units_sold", "revenue"))
+        .agg(F.expr("count(*) AS total_orders"), *sums("units_sold", "revenue"))
     )
     subtotals = [["order_month", "city", *kept], ["order_month", *kept], ["city", *kept], kept]
-    level = F.expr("grouping(order_month) * 4 + grouping(city) * 2 + any_category")
+    level = F.expr("grouping(order_month) * 4 + grouping(city) * 2 + any_category AS rollup_level")
     measures = ("total_orders", "units_sold", "revenue")
     return (
         cells.groupingSets(subtotals, *subtotals[0])
-        .agg(level.alias("rollup_level"), *sums(*measures))
+        .agg(level, *sums(*measures))
         .select("rollup_level", "order_month", "city", "category", *measures)
     )
 
 
-def top_products_per_city(shop: ShopTables, limit: int = 10) -> DataFrame:
-    """Every city's best sellers by units. A line counts once in each city that its order has."""
-    cities = shop.customers.select("customer_id", "city").distinct()
-    order_cities = lookup(shop.orders, cities, "customer_id").select("order_id", "city").distinct()
-    sales = (
-        sales_by(shop.order_items, "order_id", "product_id")
-        .join(order_cities, "order_id")
-        .groupBy("city", "product_id")
-        .agg(*sums("units_sold", "revenue"))
-    )
+def top_products_per_city(
+    orders: DataFrame, lines: DataFrame, customers: DataFrame, limit: int = 10
+) -> DataFrame:
+    """Every city's best sellers by units, then by revenue."""
+    sales = city_product_sales(orders, lines, customers)
     order = [F.desc("units_sold"), F.desc("revenue"), F.asc("product_id")]
     return top_per_group(sales, "city", order, limit, "sales_rank").select(
         "city", "sales_rank", "product_id", "units_sold", "revenue"
@@ -118,40 +121,63 @@ def top_products_per_city(shop: ShopTables, limit: int = 10) -> DataFrame:
 
 def revenue_classes(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Rank the catalogue by revenue: class A earns the first 80%, B the next 15%, C the rest."""
-    listed = products.select("product_id", F.lit(True).alias("listed"))
+    listed = products.selectExpr("product_id", "true AS listed")
     catalogue = (
         union_all([line_amounts(lines, "product_id"), listed])
         .groupBy("product_id")
         .agg(
-            F.max("listed").alias("listed"),
-            F.count("revenue").alias("line_count"),
+            F.expr("max(listed) AS listed"),
+            F.expr("count(revenue) AS line_count"),
             sum_or_zero("revenue").alias("revenue"),
         )
         .where("listed")
-        .withColumn("highest_first", F.bitwise_not("revenue"))
+        .selectExpr("*", "~revenue AS highest_first", "greatest(revenue, 0) AS earned")
     )
     ranking = Sorted.of(catalogue, ["highest_first", "product_id"])
-    earned = F.greatest("revenue", F.lit(0))
-    total = ranking.rows.agg(sum_or_zero(earned)).first()[0]
-
-    def within(percent: int) -> Column:
-        return (earned > 0) & (F.col("earned_before") <= (total * percent - 1) // 100)
-
-    grade = F.when(F.col("line_count") == 0, "unsold").when(within(80), "A").when(within(95), "B")
-    return ranking.scan(better=sum_before(F.lit(1)), earned_before=sum_before(earned)).select(
+    total = ranking.rows.agg(sum_or_zero("earned")).first()[0]
+    grade = F.when(F.expr("line_count = 0"), "unsold")
+    for name, percent in REVENUE_CLASSES.items():
+        just_below = (total * percent - 1) // 100
+        grade = grade.when(F.expr(f"earned > 0 AND earned_before <= {just_below}"), name)
+    return ranking.scan(better=sum_before("1"), earned_before=sum_before("earned")).select(
         "product_id",
         "line_count",
         "revenue",
-        (F.col("better") + 1).alias("revenue_rank"),
+        F.expr("better + 1 AS revenue_rank"),
         grade.otherwise("C").alias("revenue_class"),
-        F.try_divide(F.col("earned_before") + earned, F.lit(total)).alias("cumulative_share"),
+        F.expr(f"try_divide(earned_before + earned, {total}) AS cumulative_share"),
+    )
+
+
+def product_returns(lines: DataFrame) -> DataFrame:
+    """Units and value that each product had taken back, for those that had any.
+
+    A line with a negative quantity is a return or a correction. unmatched_units are the returned
+    units beyond what the same order had bought, which a shop will want to look into.
+    """
+    return (
+        lines.groupBy("order_id", "product_id")
+        .agg(
+            F.expr("sum(greatest(quantity, 0)) AS units_sold"),
+            F.expr("-sum(least(quantity, 0)) AS units_returned"),
+            F.expr(f"-sum(IF(quantity < 0, {LINE_VALUE}, 0)) AS value_returned"),
+        )
+        .groupBy("product_id")
+        .agg(
+            F.expr("count_if(units_returned > 0) AS orders_with_returns"),
+            *sums("units_sold", "units_returned", "value_returned"),
+            F.expr("sum(greatest(units_returned - units_sold, 0)) AS unmatched_units"),
+        )
+        .where("units_returned > 0")
+        .withColumn("return_rate", F.try_divide("units_returned", "units_sold"))
     )
 
 
-def _order_headers(shop: ShopTables) -> DataFrame:
-    customers = greatest_labels(shop.customers, "customer_id", "customer_name", "city")
-    return lookup(earliest_orders(timed_orders(shop.orders)), customers, "customer_id", "left")
+def _order_headers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    labels = greatest_labels(customers, "customer_id", "customer_name", "city")
+    return lookup(earliest_orders(timed_orders(orders)), labels, "customer_id", "left")
 
 
-def _product_labels(shop: ShopTables) -> DataFrame:
-    return greatest_labels(shop.products, "product_id", "product_name", "category")
+def _with_product(lines: DataFrame, products: DataFrame) -> DataFrame:
+    labels = greatest_labels(products, "product_id", "product_name", "category")
+    return lookup(lines, labels, "product_id", "left")

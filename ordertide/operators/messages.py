@@ -1,66 +1,132 @@
-"""Turn messages into typed rows and account for the rest. Works on batches and on streams."""
+"""Turn messages into typed rows and account for the rest. Works on batches and on streams.
+
+A message is accepted if it begins with a strictly valid JSON object that has every field of its
+feed. Names are case-sensitive, the last repeated name wins, and other fields and trailing text
+are ignored.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.feeds import Feed
-from ordertide.functions.json_decoding import (
-    converted_fields,
-    decoded_row,
-    field_kinds,
-    is_plain,
-    plain_pieces,
-    rejection_reason,
-)
+from ordertide.feeds import Feed, Field
+from ordertide.functions.fences import evaluated_once
+from ordertide.functions.json_payloads import LEADING_OBJECT, is_plain, json_kind, plain_value
+from ordertide.functions.json_values import converted, fits, number_kind
 
 REJECTED_SCHEMA = "topic string, msg_offset bigint, reason string, log_line string"
 
 
-def decode(messages: DataFrame, feed: Feed) -> DataFrame:
-    """Every message with an `accepted` flag and the feed's columns, which are null if rejected."""
-    # Spark moves no filter below a generator, so each payload is decoded exactly once.
+def validate(messages: DataFrame, feed: Feed) -> DataFrame:
+    """Add the `reason` to reject each message (empty, malformed or missing_field), else null.
+
+    Also adds whether it is `plain`, and the parsed `document` of those that are not.
+    """
+    has_fields = " AND ".join(f"{_member(name)} IS NOT NULL" for name in feed.columns)
+    reason = rf"""CASE
+        WHEN plain OR {has_fields} THEN NULL
+        WHEN document IS NOT NULL THEN 'missing_field'
+        WHEN payload RLIKE r'[^ \t\r\n]' THEN 'malformed'
+        ELSE 'empty' END"""
     return (
-        messages.withColumn("pieces", plain_pieces(feed))
-        .withColumn("decoded", decoded_row(feed, "pieces"))
-        .select(*messages.columns, F.inline(F.array("decoded")))
-        .withColumn("accepted", F.col(feed.id_column).isNotNull())
+        messages.withColumn("plain", is_plain(feed))
+        .withColumn("document", F.expr(f"IF(plain, NULL, {LEADING_OBJECT})"))
+        .withColumn("reason", evaluated_once(F.expr(reason)))
+    )
+
+
+def decode(messages: DataFrame, feed: Feed) -> DataFrame:
+    """Add the feed's columns, none of them null, or else the `reason` to reject the message."""
+    values = (
+        f"""CASE WHEN plain THEN {plain_value(field)}
+            WHEN reason IS NULL THEN {converted(*_as_sent(field))} END AS {field.name}"""
+        for field in feed.fields
     )
+    return _parsed(messages, feed).selectExpr(*messages.columns, "reason", *values)
 
 
 def accepted_rows(messages: DataFrame, feed: Feed) -> DataFrame:
     """One row per accepted message: its offset, its time and the feed's columns."""
-    return decode(messages, feed).where("accepted").drop("accepted", "payload")
+    return decode(messages, feed).where("reason IS NULL").drop("reason", "payload")
 
 
 def rejected_messages(messages: DataFrame, feed: Feed) -> DataFrame:
     """One row per rejected message, with the reason and a log line that quotes it whole."""
-    payload = F.coalesce("payload", F.lit("null"))
-    return messages.select(
-        F.lit(feed.name).alias("topic"),
+    return rejection_log(validate(messages, feed), feed)
+
+
+def rejection_log(validated: DataFrame, feed: Feed) -> DataFrame:
+    """`rejected_messages` for messages that already have their `reason`."""
+    return validated.where("reason IS NOT NULL").selectExpr(
+        f"'{feed.name}' AS topic",
         "msg_offset",
-        rejection_reason(feed).alias("reason"),
-        F.concat(F.lit(f"Bad {feed.title} JSON: "), payload).alias("log_line"),
-    ).where(F.col("reason").isNotNull())
+        "reason",
+        f"'Bad {feed.title} JSON: ' || coalesce(payload, 'null') AS log_line",
+    )
 
 
 def coerced_fields(messages: DataFrame, feed: Feed) -> DataFrame:
     """One row per field of an accepted message that was stored as another type than was sent."""
-    return messages.where(~is_plain(feed)).select(
-        F.lit(feed.name).alias("topic"), "msg_offset", F.inline(converted_fields(feed))
+
+    def described(field: Field) -> str:
+        stored = converted(*_as_sent(field))
+        number, text = ("NULL", stored) if field.type == "string" else (stored, "NULL")
+        return f"""struct(
+            '{field.name}' AS field_name, kinds.{field.name} AS json_kind,
+            bigint({number}) AS stored_int, string({text}) AS stored_text,
+            {fits(*_as_sent(field))} AS fits)"""
+
+    each_field = f"inline(array({', '.join(map(described, feed.fields))}))"
+    return (
+        _parsed(messages.where(~is_plain(feed)), feed)
+        .where("reason IS NULL")
+        .selectExpr(f"'{feed.name}' AS topic", "msg_offset", each_field)
+        .where("NOT fits")
+        .drop("fits")
     )
 
 
 def fields_in_use(messages: DataFrame, feed: Feed) -> DataFrame:
     """Which top-level names and JSON kinds senders use, how often, and from when to when."""
-    fields = F.explode(field_kinds(feed)).alias("field_name", "json_kind")
+    expected = ", ".join(
+        f"'{field.name}', '{'string' if field.type == 'string' else 'number'}'"
+        for field in feed.fields
+    )
+    found = f"""transform_values(
+        CAST({LEADING_OBJECT} AS map<string, variant>), (name, value) -> {json_kind("value")})"""
+    as_expected = is_plain(feed, extra_fields=False)
+    kinds = F.when(as_expected, F.expr(f"map({expected})")).otherwise(F.expr(found))
     return (
-        messages.select("published_at", fields)
-        .groupBy("field_name", "json_kind")
+        messages.select("published_at", F.explode(kinds).alias("field_name", "json_kind"))
+        .groupBy(F.lit(feed.name).alias("topic"), "field_name", "json_kind")
         .agg(
             F.col("field_name").isin(feed.columns).alias("in_schema"),
-            F.count("*").alias("messages"),
-            F.min("published_at").alias("first_seen"),
-            F.max("published_at").alias("last_seen"),
+            F.expr("count(*) AS messages"),
+            F.expr("min(published_at) AS first_seen"),
+            F.expr("max(published_at) AS last_seen"),
         )
-        .select(F.lit(feed.name).alias("topic"), "*")
     )
+
+
+def _parsed(messages: DataFrame, feed: Feed) -> DataFrame:
+    """Validate, and add the `kinds` and `texts` of the fields of accepted messages not plain."""
+    # A variant forgets the ".0" of 2.0 and the digits of a huge integer; from_json keeps them.
+    as_strings = ", ".join(f"{name} string" for name in feed.columns)
+    texts = f"IF(NOT plain AND reason IS NULL, from_json(payload, '{as_strings}'), NULL)"
+    kinds = ", ".join(
+        f"{json_kind(_member(name), number_kind(f'texts.{name}'))} AS {name}"
+        for name in feed.columns
+    )
+    return (
+        validate(messages, feed)
+        .withColumn("texts", F.expr(texts))
+        .withColumn("kinds", F.expr(f"IF(texts IS NULL, NULL, struct({kinds}))"))
+    )
+
+
+def _member(name: str) -> str:
+    return f"variant_get(document, '$.{name}')"
+
+
+def _as_sent(field: Field) -> tuple[str, str, str]:
+    """Where `_parsed` puts a field's kind and text, and the type to store it as."""
+    return f"kinds.{field.name}", f"texts.{field.name}", field.type

@@ -1,21 +1,22 @@
 """How the feeds behave over time: lateness, outages, bad messages and unusual volume."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.feeds import Feed
-from ordertide.functions.json_decoding import rejection_reason
 from ordertide.functions.times import (
     MICROS_PER_HOUR,
     MICROS_PER_MINUTE,
-    floor_time,
     micros_between,
+    slot_start,
     time_slot,
     units_between,
 )
 from ordertide.operators.combine import union_all
+from ordertide.operators.messages import validate
 from ordertide.operators.sales import timed_orders
 
 # Each band of lateness holds the delays below its limit, in microseconds.
@@ -26,33 +27,31 @@ LATENESS_BANDS = {
     "under_day": 24 * MICROS_PER_HOUR,
 }
 
+_HOURS_PER_WEEK = 7 * 24
+
 
 def lateness_profile(orders: DataFrame) -> DataFrame:
     """Per day of publishing, how long after their order time the order messages were sent."""
-    delay = micros_between("order_time", "published_at")
-    band = F.when(delay.isNull(), "unreadable")
-    for name, limit in LATENESS_BANDS.items():
-        band = band.when(delay < limit, name)
+    limits = " ".join(f"WHEN delay < {end} THEN '{name}'" for name, end in LATENESS_BANDS.items())
+    band = F.expr(f"CASE WHEN delay IS NULL THEN 'unreadable' {limits} ELSE 'day_or_more' END")
     day_total = F.sum("messages").over(Window.partitionBy("publish_day"))
     return (
         timed_orders(orders)
-        .groupBy(
-            F.col("published_at").cast("date").alias("publish_day"),
-            band.otherwise("day_or_more").alias("band"),
-        )
-        .agg(F.count("*").alias("messages"), F.max(delay).alias("max_delay_micros"))
+        .withColumn("delay", micros_between("order_time", "published_at"))
+        .groupBy(F.expr("date(published_at) AS publish_day"), band.alias("band"))
+        .agg(F.count("*").alias("messages"), F.max("delay").alias("max_delay_micros"))
         .withColumn("share_of_day", F.col("messages") / day_total)
     )
 
 
-def silences(topics: dict[Feed, DataFrame], minutes: int = 30) -> DataFrame:
+def silences(topics: Mapping[Feed, DataFrame], minutes: int = 30) -> DataFrame:
     """The stretches of more than `minutes` between one message of a topic and the next.
 
     No such stretch fits inside a slot of that length, so only each slot's first and last time
     are put in order. Their number depends on the calendar and not on the traffic.
     """
     times = union_all(
-        messages.select(F.lit(feed.name).alias("topic"), "published_at")
+        messages.selectExpr(f"'{feed.name}' AS topic", "published_at")
         for feed, messages in topics.items()
     )
     slots = times.groupBy("topic", time_slot("published_at", minutes).alias("slot")).agg(
@@ -66,40 +65,36 @@ def silences(topics: dict[Feed, DataFrame], minutes: int = 30) -> DataFrame:
     )
 
 
-def hourly_health(topics: dict[Feed, DataFrame]) -> DataFrame:
+def hourly_health(topics: Mapping[Feed, DataFrame]) -> DataFrame:
     """Messages per topic and hour. `alert` means at least 3, and over a tenth, were rejected."""
-    judged = union_all(
-        messages.select(
-            F.lit(feed.name).alias("topic"),
-            floor_time("published_at", 60).alias("publish_hour"),
-            rejection_reason(feed).alias("reason"),
-            F.octet_length("payload").alias("size"),
+    validated = union_all(
+        validate(messages, feed).selectExpr(
+            f"'{feed.name}' AS topic", "published_at", "reason", "octet_length(payload) AS size"
         )
         for feed, messages in topics.items()
     )
     return (
-        judged.groupBy("topic", "publish_hour")
+        validated.groupBy("topic", time_slot("published_at", 60).alias("publish_hour"))
         .agg(
-            F.count("*").alias("messages"),
-            F.count_if(F.col("reason").isNull()).alias("accepted"),
-            F.count("reason").alias("rejected"),
-            F.sum(F.zeroifnull("size")).alias("payload_bytes"),
+            F.expr("count(*) AS messages"),
+            F.expr("count_if(reason IS NULL) AS accepted"),
+            F.expr("count(reason) AS rejected"),
+            F.expr("coalesce(sum(size), 0) AS payload_bytes"),
         )
+        .withColumn("publish_hour", slot_start("publish_hour", 60))
         .withColumn("alert", F.expr("rejected >= 3 AND rejected * 10 > messages"))
     )
 
 
 def volume_anomalies(orders: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Judge every hour of a period against the median of the same hour of the week."""
-    week_hours, period_hours = 7 * 24, ((last_day - first_day).days + 1) * 24
-    start = F.lit(first_day).cast("timestamp_ntz")
+    start, hours = f"TIMESTAMP_NTZ '{first_day}'", ((last_day - first_day).days + 1) * 24
     placed = (
         timed_orders(orders)
         .where(F.col("order_day").between(first_day, last_day))
         .select(units_between("HOUR", start, "order_time").alias("hour"), "order_time")
     )
-    every_hour = orders.sparkSession.range(period_hours, numPartitions=1).toDF("hour")
-    usual = F.median("order_count").over(Window.partitionBy(F.col("hour") % week_hours))
+    every_hour = orders.sparkSession.range(hours, numPartitions=1).toDF("hour")
     verdict = """CASE
         WHEN order_count >= 3 * usual_count + 5 THEN 'rush'
         WHEN usual_count >= 5 AND usual_count >= 5 * order_count THEN 'drop'
@@ -108,10 +103,10 @@ def volume_anomalies(orders: DataFrame, first_day: date, last_day: date) -> Data
         union_all([placed, every_hour])
         .groupBy("hour")
         .agg(F.count("order_time").alias("order_count"))
-        .select(
-            F.timestamp_add("HOUR", "hour", start).alias("order_hour"),
+        .selectExpr(
+            f"timestampadd(HOUR, hour, {start}) AS order_hour",
             "order_count",
-            usual.alias("usual_count"),
+            f"median(order_count) OVER (PARTITION BY hour % {_HOURS_PER_WEEK}) AS usual_count",
         )
         .withColumn("verdict", F.expr(verdict))
     )

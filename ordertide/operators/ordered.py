@@ -5,39 +5,49 @@ first cut into slices of equal size. Windows run inside the slices, and only a s
 travels to the others.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertide.session import materialize
+from ordertide.session import cached, materialize
 
 
 class Running(NamedTuple):
-    """An aggregate of `value` over the rows of the group before the current one, or after it."""
+    """An aggregate of the SQL `value` over the group's rows before the current one, or after it.
 
-    aggregate: Callable[[Column | str], Column]
-    merge: Callable[[Column, Column], Column]
-    value: Column
+    `merge` is SQL that combines two partial results, either of which may be null.
+    """
+
+    aggregate: str
+    merge: str
+    value: str
     after: bool = False
 
+    def over(self, value: str, partition: Sequence[str], order: Sequence[str]) -> str:
+        # A frame that ends at the last row is recomputed for every row; a reversed one only grows.
+        ordering = ", ".join(f"{column} {'DESC' if self.after else 'ASC'}" for column in order)
+        partitioning = f"PARTITION BY {', '.join(partition)}" if partition else ""
+        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return f"{self.aggregate}({value}) OVER ({partitioning} ORDER BY {ordering} {frame})"
 
-def sum_before(value: Column) -> Running:
-    return Running(F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far), value)
 
+def sum_before(value: str) -> Running:
+    return Running("sum", "coalesce({}, 0) + coalesce({}, 0)", value)
 
-def sum_after(value: Column) -> Running:
+
+def sum_after(value: str) -> Running:
     return sum_before(value)._replace(after=True)
 
 
-def max_before(value: Column) -> Running:
-    return Running(F.max, F.greatest, value)
+def max_before(value: str) -> Running:
+    return Running("max", "greatest({}, {})", value)
 
 
-def min_after(value: Column) -> Running:
-    return Running(F.min, F.least, value, after=True)
+def min_after(value: str) -> Running:
+    return Running("min", "least({}, {})", value, after=True)
 
 
 @dataclass(frozen=True)
@@ -55,12 +65,10 @@ class Sorted:
         The cuts come from a sample, so the result is stored: every later step, and every retry
         of a lost task, must see the same slices.
         """
-        rows.persist()
-        try:
+        with cached(rows):
             ranged = rows.repartitionByRange(*group, *order)
-            return cls(materialize(ranged.withColumn("slice", F.spark_partition_id())), order, group)
-        finally:
-            rows.unpersist()
+            sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()))
+        return cls(sliced, order, group)
 
     def keeping(self, rows: DataFrame) -> "Sorted":
         """Go on with some of the rows that `scan` returned, in the slices they already have."""
@@ -69,38 +77,28 @@ class Sorted:
     def scan(self, **columns: Running) -> DataFrame:
         """The rows with one more column per running aggregate."""
         part = ["slice", *self.group]
+        results = []
+        for name, running in columns.items():
+            near = running.over(running.value, part, self.order)
+            results.append(f"{running.merge.format(near, f'far_{name}')} AS {name}")
         # At most two groups per slice reach into another slice, which bounds the broadcast.
         rows = self.rows.join(F.broadcast(self._from_other_slices(columns)), part, "left")
-        results = (
-            running.merge(
-                running.aggregate(running.value).over(_frame(part, self.order, running)),
-                F.col(f"far_{name}"),
-            ).alias(name)
-            for name, running in columns.items()
-        )
-        return rows.select(*self.rows.columns, *results)
+        return rows.selectExpr(*self.rows.columns, *results)
 
     def _from_other_slices(self, columns: Mapping[str, Running]) -> DataFrame:
         rows, part = self.rows, ["slice", *self.group]
         if self.group:
-            key = F.struct(*self.group)
-            ends = rows.groupBy("slice").agg(F.array(F.min(key), F.max(key)).alias("ends"))
-            rows = rows.join(F.broadcast(ends.select("slice", F.inline("ends"))), part, "semi")
+            key = f"struct({', '.join(self.group)})"
+            ends = rows.groupBy("slice").agg(F.expr(f"inline(array(min({key}), max({key})))"))
+            rows = rows.join(F.broadcast(ends), part, "semi")
         summaries = rows.groupBy(*part).agg(
-            *(running.aggregate(running.value).alias(name) for name, running in columns.items())
+            *(F.expr(f"{each.aggregate}({each.value}) AS {name}") for name, each in columns.items())
         )
         far = (
-            running.aggregate(name).over(_frame(self.group, ["slice"], running)).alias(f"far_{name}")
+            f"{running.over(name, self.group, ['slice'])} AS far_{name}"
             for name, running in columns.items()
         )
-        return summaries.select(*part, *far)
-
-
-def _frame(partition: Sequence[str], order: Sequence[str], running: Running) -> WindowSpec:
-    # A frame that ends at the last row is recomputed for every row; a reversed one only grows.
-    direction = F.desc if running.after else F.asc
-    window = Window.partitionBy(*partition).orderBy(*map(direction, order))
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+        return summaries.selectExpr(*part, *far)
 
 
 def top_per_group(
@@ -111,4 +109,4 @@ def top_per_group(
     Spark keeps only `limit` rows per group in every task before it shuffles them.
     """
     number = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-    return rows.withColumn(rank, number).where(F.col(rank) <= limit)
+    return rows.withColumn(rank, number).where(f"{rank} <= {limit}")

@@ -1,15 +1,19 @@
 """Send table rows to their topics, to feed an ingest or to replay into one."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 
-from ordertide.feeds import Feed, ShopTables
+from pyspark.sql import DataFrame
+
+from ordertide.feeds import Feed
 from ordertide.functions.json_encoding import json_payload
 from ordertide.session import concurrently
 from ordertide.sources.topics import Topics
 
 
-def publish(shop: ShopTables, topics: Topics, feeds: Iterable[Feed]) -> None:
+def publish(tables: Mapping[Feed, DataFrame], topics: Topics) -> None:
     """Send one JSON message per row of each feed's table. Returns when all are durably written."""
-    concurrently(
-        topics.spark, lambda feed: topics.send(feed, shop.of(feed), json_payload(feed)), feeds
-    )
+
+    def send(feed: Feed) -> None:
+        topics.send(feed, tables[feed], json_payload(feed))
+
+    concurrently(topics.spark, send, tables)

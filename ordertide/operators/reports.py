@@ -5,46 +5,43 @@ counts its lines twice. Instead of joining every copy with every other, they cou
 multiply, so a much-repeated id costs no more than its own rows.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.feeds import ShopTables
-from ordertide.functions.money import line_value
-from ordertide.functions.times import floor_time, order_time
-from ordertide.operators.combine import lookup, union_all
-from ordertide.operators.sales import line_amounts, sales_by, sum_or_zero, sums, with_copies
+from ordertide.functions.money import LINE_VALUE
+from ordertide.functions.times import order_time, slot_start, time_slot
+from ordertide.operators.attribution import NAME_AND_CITY, customer_totals
+from ordertide.operators.combine import lookup
+from ordertide.operators.sales import line_amounts, sales_by, sums_of_copies
+
+NAME_AND_CATEGORY = ["product_name", "category"]
 
 
 def total_revenue(lines: DataFrame) -> DataFrame:
     """One row with the value of all order lines; null if there are none."""
-    return lines.agg(F.sum(line_value()).alias("total_revenue"))
+    return lines.selectExpr(f"sum({LINE_VALUE}) AS total_revenue")
 
 
-def revenue_by_customer(shop: ShopTables) -> DataFrame:
+def revenue_by_customer(orders: DataFrame, lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders with lines and their revenue per customer name and city, highest revenue first."""
-    totals = customer_totals(*_single_copies(shop), buyers_only=True)
-    return totals.select(
-        "customer_name", "city", "total_orders", F.col("total_spent").alias("total_revenue")
-    ).orderBy(F.desc("total_revenue"))
+    tables = _single_copies(orders), line_amounts(lines), _single_copies(customers)
+    return as_customer_revenue(customer_totals(*tables, buyers_only=True))
 
 
-def customer_order_summary(shop: ShopTables) -> DataFrame:
+def customer_order_summary(orders: DataFrame, lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders, units and spending of every customer name and city, biggest spenders first."""
-    return customer_totals(*_single_copies(shop)).orderBy(F.desc_nulls_last("total_spent"))
+    tables = _single_copies(orders), line_amounts(lines), _single_copies(customers)
+    return as_customer_summary(customer_totals(*tables))
 
 
 def top_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Units and revenue of every product name and category that sold, most units first."""
-    labels = ("product_name", "category")
-    listings = with_copies(products, "product_id", *labels)
-    totals = product_totals(sales_by(lines, "product_id"), listings, *labels)
-    return totals.orderBy(F.desc("units_sold"))
+    return product_sales(lines, products, *NAME_AND_CATEGORY).orderBy(F.desc("units_sold"))
 
 
 def revenue_by_category(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue and units of every category that sold, highest revenue first."""
-    listings = with_copies(products, "product_id", "category")
-    totals = product_totals(sales_by(lines, "product_id"), listings, "category")
+    totals = product_sales(lines, products, "category")
     return totals.select("category", "revenue", "units_sold").orderBy(F.desc("revenue"))
 
 
@@ -54,8 +51,18 @@ def orders_over_time(orders: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def orders_per_minute(orders: DataFrame, strict: bool = False) -> DataFrame:
-    minute = floor_time(order_time(strict=strict), 1).alias("order_minute")
-    return orders.groupBy(minute).agg(F.count("*").alias("order_count"))
+    return (
+        orders.withColumn("order_time", order_time(strict=strict))
+        .withColumn("minute", time_slot("order_time", 1))
+        .groupBy("minute")
+        .agg(F.expr("count(*) AS order_count"))
+        .select(slot_start("minute", 1).alias("order_minute"), "order_count")
+    )
+
+
+def product_sales(lines: DataFrame, products: DataFrame, *labels: str) -> DataFrame:
+    """units_sold and revenue by `labels` of the products. Lines are summed before the join."""
+    return product_totals(sales_by(lines, "product_id"), _single_copies(products), *labels)
 
 
 def product_totals(sales: DataFrame, listings: DataFrame, *labels: str) -> DataFrame:
@@ -63,73 +70,19 @@ def product_totals(sales: DataFrame, listings: DataFrame, *labels: str) -> DataF
     return (
         lookup(listings, sales, "product_id")
         .groupBy(*labels)
-        .agg(_sum_of_copies("units_sold"), _sum_of_copies("revenue"))
-    )
-
-
-def customer_totals(
-    customers: DataFrame, orders: DataFrame, amounts: DataFrame, buyers_only: bool = False
-) -> DataFrame:
-    """total_orders, total_items and total_spent per customer name and city.
-
-    Rows of `customers` and `orders` stand for their number of `copies`; `amounts` are order_id,
-    units_sold and revenue. `buyers_only` leaves out orders without lines and customers without
-    such orders.
-    """
-    accounts = (
-        customers.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id", "customer_name", "city")
-        .agg(F.sum("copies").alias("copies"))
-    )
-    named = lookup(_account_sales(orders, amounts, buyers_only), accounts, "customer_id")
-    if not buyers_only:
-        named = union_all([named, accounts])
-    return named.groupBy("customer_name", "city").agg(
-        (sum_or_zero("own_orders") + F.count_distinct("shared_order")).alias("total_orders"),
-        _sum_of_copies("units_sold").alias("total_items"),
-        _sum_of_copies("revenue").alias("total_spent"),
+        .agg(*sums_of_copies("units_sold", "revenue"))
     )
 
 
-def _account_sales(orders: DataFrame, amounts: DataFrame, with_lines_only: bool) -> DataFrame:
-    """Sales per customer_id, in a form from which distinct orders can still be counted.
-
-    An order id with a single customer cannot be counted twice under one name, so it only adds
-    to own_orders. The few ids that several customers share keep a row each, as shared_order.
-    """
-    # The join below would filter one use of this aggregate; with both alike they share a shuffle.
-    per_order = (
-        union_all([orders, amounts])
-        .where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(
-            F.min("customer_id").alias("customer_id"),
-            F.expr("sum(copies) > 1 AND min(customer_id) < max(customer_id)").alias("shared"),
-            *sums("copies", "units_sold", "revenue"),
-        )
-    )
-    if with_lines_only:
-        per_order = per_order.where(F.col("revenue").isNotNull())
-    own = per_order.where("NOT shared").drop("order_id")
-    shared = lookup(
-        orders, per_order.where("shared").select("order_id", "units_sold", "revenue"), "order_id"
-    )
-    return (
-        union_all([own, shared])
-        .groupBy("customer_id", F.col("order_id").alias("shared_order"))
-        .agg(
-            F.expr("count_if(order_id IS NULL)").alias("own_orders"),
-            _sum_of_copies("units_sold"),
-            _sum_of_copies("revenue"),
-        )
-    )
+def as_customer_revenue(totals: DataFrame) -> DataFrame:
+    named = totals.selectExpr(*NAME_AND_CITY, "total_orders", "revenue AS total_revenue")
+    return named.orderBy(F.desc("total_revenue"))
 
 
-def _single_copies(shop: ShopTables) -> tuple[DataFrame, DataFrame, DataFrame]:
-    once = F.lit(1).alias("copies")
-    orders = shop.orders.select("order_id", "customer_id", once)
-    return shop.customers.select("*", once), orders, line_amounts(shop.order_items)
+def as_customer_summary(totals: DataFrame) -> DataFrame:
+    named = totals.withColumnsRenamed({"units_sold": "total_items", "revenue": "total_spent"})
+    return named.orderBy(F.desc_nulls_last("total_spent"))
 
 
-def _sum_of_copies(column: str) -> Column:
-    return F.expr(f"sum({column} * copies)").alias(column)
+def _single_copies(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("copies", F.lit(1))

@@ -3,60 +3,68 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.functions.money import line_value
+from ordertide.functions.fences import evaluated_once
+from ordertide.functions.money import LINE_VALUE
 from ordertide.functions.times import order_time
 from ordertide.operators.combine import union_all
 
 
-def sum_or_zero(value: Column | str) -> Column:
-    return F.coalesce(F.sum(value), F.lit(0))
+def sum_or_zero(value: str) -> Column:
+    return F.expr(f"coalesce(sum({value}), 0)")
 
 
 def sums(*columns: str) -> list[Column]:
     """The sum of each column, under the column's own name."""
-    return [F.sum(column).alias(column) for column in columns]
+    return [F.expr(f"sum({column}) AS {column}") for column in columns]
+
+
+def sums_of_copies(*columns: str) -> list[Column]:
+    """Like `sums`, for rows that each stand for their number of `copies`."""
+    return [F.expr(f"sum({column} * copies) AS {column}") for column in columns]
+
+
+def with_copies(rows: DataFrame, *columns: str) -> DataFrame:
+    """Each distinct combination of `columns`, with the number of `copies` it stands for."""
+    return rows.groupBy(*columns).agg(F.expr("count(*) AS copies"))
 
 
 def line_amounts(lines: DataFrame, key: str = "order_id") -> DataFrame:
     """Each order line as its `key`, units_sold and revenue."""
-    return lines.select(key, F.col("quantity").alias("units_sold"), line_value().alias("revenue"))
+    return lines.selectExpr(key, "quantity AS units_sold", f"{LINE_VALUE} AS revenue")
 
 
 def sales_by(lines: DataFrame, *keys: str) -> DataFrame:
     """The line_count, units_sold and revenue of each group of order lines."""
     return lines.groupBy(*keys).agg(
-        F.count("*").alias("line_count"),
-        F.sum("quantity").alias("units_sold"),
-        F.sum(line_value()).alias("revenue"),
+        F.expr("count(*) AS line_count"),
+        F.expr("sum(quantity) AS units_sold"),
+        F.expr(f"sum({LINE_VALUE}) AS revenue"),
     )
 
 
-def with_copies(rows: DataFrame, *columns: str) -> DataFrame:
-    """Each distinct combination of `columns`, with the number of `copies` it stands for."""
-    return rows.groupBy(*columns).agg(F.count("*").alias("copies"))
-
-
 def timed_orders(orders: DataFrame) -> DataFrame:
     """Order rows with their order_time and order_day, both null if the date is unreadable."""
-    # Spark moves no filter below a generator, so each date is parsed exactly once.
-    timed = orders.withColumn("order_time", F.explode(F.array(order_time())))
-    return timed.withColumn("order_day", F.col("order_time").cast("date"))
+    timed = orders.withColumn("order_time", evaluated_once(order_time()))
+    return timed.withColumn("order_day", F.expr("date(order_time)"))
 
 
 def dated_orders(orders: DataFrame) -> DataFrame:
     """The order rows that have a readable date, with their order_time and order_day."""
-    return timed_orders(orders).where(F.col("order_time").isNotNull())
+    return timed_orders(orders).where("order_time IS NOT NULL")
 
 
 def earliest_orders(timed: DataFrame) -> DataFrame:
     """One row per order_id: its earliest, unreadable dates last, ties by smallest customer_id."""
-    rank = F.struct(F.col("order_time").isNull().alias("undated"), "order_time", "customer_id")
-    earliest = timed.groupBy("order_id").agg(F.min(rank).alias("earliest"))
-    return earliest.select("order_id", "earliest.customer_id", "earliest.order_time")
+    earliest = F.expr("min(struct(order_time IS NULL, order_time, customer_id)) AS earliest")
+    return (
+        timed.groupBy("order_id")
+        .agg(earliest)
+        .select("order_id", "earliest.customer_id", "earliest.order_time")
+    )
 
 
 def greatest_labels(rows: DataFrame, key: str, *labels: str) -> DataFrame:
-    """One row per `key` with its greatest tuple of `labels`. The lake cannot tell which is newest."""
+    """One row per `key` with its greatest `labels`, as the lake cannot tell which are newest."""
     greatest = rows.groupBy(key).agg(F.max(F.struct(*labels)).alias("greatest"))
     return greatest.select(key, "greatest.*")
 
@@ -66,21 +74,24 @@ def order_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
     The day is null without a dated order row, and the sums are null without lines.
     """
-    days = orders.select("order_id", order_time().cast("date").alias("order_day"))
-    return merge_order_sales(union_all([days, line_amounts(lines)]))
+    return merge_order_sales(partial_order_sales(orders, lines))
+
+
+def partial_order_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """What each single order row and line adds to `order_sales`."""
+    return union_all([timed_orders(orders).select("order_id", "order_day"), line_amounts(lines)])
 
 
 def merge_order_sales(parts: DataFrame) -> DataFrame:
     """Combine partial `order_sales` rows. One aggregate does the work of a join, with no skew."""
-    return parts.groupBy("order_id").agg(
-        F.min("order_day").alias("order_day"), *sums("units_sold", "revenue")
-    )
+    earliest_day = F.expr("min(order_day) AS order_day")
+    return parts.groupBy("order_id").agg(earliest_day, *sums("units_sold", "revenue"))
 
 
 def sales_per_day(per_order: DataFrame) -> DataFrame:
     """Total `order_sales` rows by day. Lines without a dated order count nowhere."""
     return (
-        per_order.where(F.col("order_day").isNotNull())
+        per_order.where("order_day IS NOT NULL")
         .groupBy("order_day")
         .agg(
             F.count("*").alias("total_orders"),

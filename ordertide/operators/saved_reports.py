@@ -1,13 +1,13 @@
 """The dashboard's saved reports: registered by label, refreshed into tables of their own."""
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.feeds import ShopTables
+from ordertide.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Feed
 from ordertide.operators import reports
 from ordertide.operators.combine import union_all
 from ordertide.session import concurrently
@@ -16,30 +16,33 @@ from ordertide.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class SavedReport:
-    """`measure` is the column whose total sums the report up in one figure."""
+    """`query` takes the tables of `feeds`. The total of its `measure` sums it up in one figure."""
 
     label: str
+    query: Callable[..., DataFrame]
+    feeds: Sequence[Feed]
     measure: str
-    build: Callable[[ShopTables], DataFrame]
 
     @property
     def table(self) -> str:
         return "report_" + re.sub("[^a-z0-9]+", "_", self.label.lower())
 
+    def run(self, lake: Mapping[Feed, DataFrame]) -> DataFrame:
+        return self.query(*(lake[feed] for feed in self.feeds))
+
+
+_BY_CUSTOMER = (ORDERS, ORDER_ITEMS, CUSTOMERS)
+_BY_PRODUCT = (ORDER_ITEMS, PRODUCTS)
 
 DASHBOARD_REPORTS = (
-    SavedReport("Total Revenue", "total_revenue", lambda s: reports.total_revenue(s.order_items)),
-    SavedReport("Revenue by Customer", "total_revenue", reports.revenue_by_customer),
-    SavedReport(
-        "Top Products", "units_sold", lambda s: reports.top_products(s.order_items, s.products)
-    ),
-    SavedReport("Orders Over Time", "order_count", lambda s: reports.orders_over_time(s.orders)),
+    SavedReport("Total Revenue", reports.total_revenue, [ORDER_ITEMS], "total_revenue"),
+    SavedReport("Revenue by Customer", reports.revenue_by_customer, _BY_CUSTOMER, "total_revenue"),
+    SavedReport("Top Products", reports.top_products, _BY_PRODUCT, "units_sold"),
+    SavedReport("Orders Over Time", reports.orders_over_time, [ORDERS], "order_count"),
+    SavedReport("Revenue by Product Category", reports.revenue_by_category, _BY_PRODUCT, "revenue"),
     SavedReport(
-        "Revenue by Product Category",
-        "revenue",
-        lambda s: reports.revenue_by_category(s.order_items, s.products),
+        "Customer Order Summary", reports.customer_order_summary, _BY_CUSTOMER, "total_spent"
     ),
-    SavedReport("Customer Order Summary", "total_spent", reports.customer_order_summary),
 )
 
 
@@ -60,18 +63,18 @@ class ReportBook:
             self.reports[report.label] = report
         return self
 
-    def refresh(self, shop: ShopTables, label: str) -> DataFrame:
+    def refresh(self, lake: Mapping[Feed, DataFrame], label: str) -> DataFrame:
         """Run one report, store its full result and return what was stored."""
         if label not in self.reports:
             raise KeyError(f"no report {label!r}; there are: {', '.join(self.reports)}")
         report = self.reports[label]
-        return self.warehouse.replace(report.table, report.build(shop))
+        return self.warehouse.replace(report.table, report.run(lake))
 
-    def refresh_all(self, shop: ShopTables) -> DataFrame:
+    def refresh_all(self, lake: Mapping[Feed, DataFrame]) -> DataFrame:
         """Refresh every report, and give each one's number of rows and total."""
 
         def refreshed(report: SavedReport) -> DataFrame:
-            return self.refresh(shop, report.label).agg(
+            return self.refresh(lake, report.label).agg(
                 F.lit(report.label).alias("report_label"),
                 F.count("*").alias("result_rows"),
                 F.sum(report.measure).alias("measure_total"),

@@ -53,7 +53,7 @@ def order_value_percentiles(
     months = (
         order_sales(orders, lines)
         .dropna(subset=["order_day", "revenue"])
-        .groupBy(month_start(F.col("order_day")).alias("order_month"))
+        .groupBy(month_start("order_day").alias("order_month"))
         .agg(
             F.count("*").alias("total_orders"),
             F.kll_sketch_agg_bigint("revenue", KLL_SIZE).alias("sketch"),

@@ -1,14 +1,16 @@
-"""Questions about what was true when a message was sent. Inputs are `accepted_rows` of topics."""
+"""Questions about what was true when a message was sent. Inputs are `accepted_rows` of topics.
+
+The as-of joins here merge both topics into one timeline per key and carry values along it, so a
+line never meets more than its two neighbours.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.functions.times import micros_between
 from ordertide.operators.combine import lookup, union_all
 from ordertide.operators.ordered import Sorted, max_before, min_after, sum_after, sum_before
 
-# At equal times a line sorts after the other topic's messages, and so sees them.
-_TIMELINE = ("published_at", "is_line", "msg_offset")
+_LISTING = "struct(published_at, msg_offset, price)"
 
 
 def price_history(products: DataFrame) -> DataFrame:
@@ -16,39 +18,39 @@ def price_history(products: DataFrame) -> DataFrame:
     order = ("published_at", "msg_offset")
     sent = Sorted.of(products.select("product_id", *order, "price"), order, ["product_id"])
     changes = (
-        sent.scan(previous=max_before(F.struct(*order, "price")), later=sum_after(F.lit(1)))
-        .where(~F.col("previous.price").eqNullSafe(F.col("price")))
+        sent.scan(previous=max_before(_LISTING), messages_left=sum_after("1"))
+        .where("NOT price <=> previous.price")
         .drop("previous")
     )
     versions = sent.keeping(changes).scan(
-        earlier=sum_before(F.lit(1)), following=min_after(F.struct(*order, "later"))
+        earlier=sum_before("1"),
+        successor=min_after("struct(published_at, msg_offset, messages_left)"),
     )
-    return versions.select(
+    return versions.selectExpr(
         "product_id",
-        (F.col("earlier") + 1).alias("version_number"),
+        "earlier + 1 AS version_number",
         "price",
-        F.col("published_at").alias("valid_from"),
-        F.col("following.published_at").alias("valid_to"),
-        (F.col("later") - F.coalesce("following.later", F.lit(-1))).alias("messages"),
+        "published_at AS valid_from",
+        "successor.published_at AS valid_to",
+        "messages_left - coalesce(successor.messages_left, -1) AS messages",
     )
 
 
 def price_mismatches(lines: DataFrame, products: DataFrame) -> DataFrame:
     """The lines whose price differs from the product's list price at the time they were sent."""
     listed = products.select("product_id", "published_at", "msg_offset", "price")
-    events = _timeline(lines.drop("order_item_id"), listed, "product_id")
-    listing = F.when(~F.col("is_line"), F.struct("published_at", "msg_offset", "price"))
     return (
-        events.scan(listing=max_before(listing))
+        _timeline(lines.drop("order_item_id"), listed, "product_id")
+        .scan(listing=max_before(f"IF(is_line, NULL, {_LISTING})"))
         .where("is_line AND price <> listing.price")
-        .select(
-            F.col("msg_offset").alias("line_offset"),
+        .selectExpr(
+            "msg_offset AS line_offset",
             "order_id",
             "product_id",
             "quantity",
             "price",
-            F.col("listing.price").alias("list_price"),
-            F.expr("quantity * (CAST(price AS bigint) - listing.price)").alias("value_gap"),
+            "listing.price AS list_price",
+            "quantity * (CAST(price AS bigint) - listing.price) AS value_gap",
         )
     )
 
@@ -58,42 +60,31 @@ def nearest_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
     Ties go to the smallest offset. candidate_orders is above 1 where the id was reused.
     """
-    events = _timeline(lines.select("order_id", "published_at", "msg_offset"), orders, "order_id")
-    is_order = ~F.col("is_line")
-    order = F.struct(F.col("msg_offset").alias("order_offset"), "customer_id", "order_date")
-    offsets_reversed = F.bitwise_not("msg_offset")
+    position = ["order_id", "published_at", "msg_offset"]
+    header = "struct(msg_offset AS order_offset, customer_id, order_date) AS header"
+    events = _timeline(lines.select(*position), orders.selectExpr(*position, header), "order_id")
     neighbours = events.scan(
-        earlier=max_before(
-            F.when(is_order, F.struct("published_at", offsets_reversed, order.alias("order")))
-        ),
-        later=min_after(F.when(is_order, F.struct("published_at", order.alias("order")))),
+        earlier=max_before("IF(is_line, NULL, struct(published_at, ~msg_offset, header))"),
+        later=min_after("IF(is_line, NULL, struct(published_at, header))"),
     )
-    by_distance = [
-        F.when(
-            F.col(side).isNotNull(),
-            F.struct(
-                F.abs(micros_between("published_at", f"{side}.published_at")).alias("distance"),
-                f"{side}.order",
-            ),
-        )
+    by_distance = ", ".join(
+        f"IF({side} IS NULL, NULL, struct(abs(published_at - {side}.published_at), {side}.header))"
         for side in ("earlier", "later")
-    ]
-    attached = neighbours.where("is_line").select(
-        "msg_offset", "order_id", F.least(*by_distance)["order"].alias("nearest")
+    )
+    attached = neighbours.where("is_line").selectExpr(
+        "msg_offset AS line_offset", "order_id", f"least({by_distance}).header AS nearest"
     )
     candidates = (
-        events.rows.where(is_order)
+        events.rows.where("NOT is_line")
         .groupBy("order_id")
-        .agg(F.count_distinct("customer_id", "order_date").alias("candidate_orders"))
+        .agg(F.expr("count(DISTINCT header.customer_id, header.order_date) AS candidates"))
     )
-    return lookup(attached, candidates, "order_id", "left").select(
-        F.col("msg_offset").alias("line_offset"),
-        "order_id",
-        "nearest.*",
-        F.zeroifnull("candidate_orders").alias("candidate_orders"),
+    return lookup(attached, candidates, "order_id", "left").selectExpr(
+        "line_offset", "order_id", "nearest.*", "coalesce(candidates, 0) AS candidate_orders"
     )
 
 
 def _timeline(lines: DataFrame, others: DataFrame, key: str) -> Sorted:
+    """At equal times a line sorts after the other topic's messages, and so sees them."""
     sides = [lines.withColumn("is_line", F.lit(True)), others.withColumn("is_line", F.lit(False))]
-    return Sorted.of(union_all(sides), _TIMELINE, [key])
+    return Sorted.of(union_all(sides), ["published_at", "is_line", "msg_offset"], [key])

@@ -1,8 +1,8 @@
-"""Ready-to-run queries over an export, each a function of (spark, data_dir).
+"""Ready-to-run queries, each a function of (spark, source).
 
-They only connect sources, operators and sinks. Those that write use a fresh namespace in the
-shared work folder and never change the export. Where a result can be stated in SQL, `sql/` holds
-an independent statement of it for DuckDB under the query's name.
+The source is a `Shop`, or the folder of an export. The queries only connect its tables and topics
+to operators, and those that store something use its warehouse. Where a result can be stated in
+SQL, `sql/` holds an independent statement of it for DuckDB under the query's name.
 """
 
 import inspect
@@ -11,9 +11,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.plans import analytics, ingest, live, predictions, quality, reports, upkeep
+from ordertide.shop import Source
 
 
-def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def all_queries() -> dict[str, Callable[[SparkSession, Source], DataFrame]]:
     """Every query by its name."""
     return {
         name: function

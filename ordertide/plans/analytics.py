@@ -4,75 +4,89 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
-from ordertide.operators import baskets, customers, marts, sketches
+from ordertide.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, PRODUCTS
+from ordertide.operators import cross_selling, customers, marts, sketches
+from ordertide.operators.baskets import Baskets, bought_items
 from ordertide.plans.periods import REPORT_DAY
-from ordertide.sources.exports import exported, exported_tables, fresh_warehouse
+from ordertide.shop import Source, open_shop
 
 
-def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Lines, units and value of every order id, also without lines or without an order row."""
-    return marts.order_totals(*exported(spark, data_dir, ORDERS, ORDER_ITEMS))
+    return marts.order_totals(*open_shop(spark, source).tables(ORDERS, ORDER_ITEMS))
 
 
-def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_sales_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Orders, units and revenue per day, with a seven-day total and a running total."""
-    return marts.daily_trend(*exported(spark, data_dir, ORDERS, ORDER_ITEMS))
+    return marts.daily_trend(*open_shop(spark, source).tables(ORDERS, ORDER_ITEMS))
 
 
-def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Sales by month, city and category with all subtotals, for filters and drill-downs."""
-    return marts.sales_cube(exported_tables(spark, data_dir))
+    return marts.sales_cube(*open_shop(spark, source).tables(*FEEDS))
 
 
-def top_products_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_per_city(spark: SparkSession, source: Source) -> DataFrame:
     """The ten best-selling products of every city."""
-    return marts.top_products_per_city(exported_tables(spark, data_dir))
+    shop = open_shop(spark, source)
+    return marts.top_products_per_city(*shop.tables(ORDERS, ORDER_ITEMS, CUSTOMERS))
 
 
-def product_revenue_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_revenue_classes(spark: SparkSession, source: Source) -> DataFrame:
     """The whole catalogue ranked by revenue into classes A, B, C and unsold."""
-    return marts.revenue_classes(*exported(spark, data_dir, ORDER_ITEMS, PRODUCTS))
+    return marts.revenue_classes(*open_shop(spark, source).tables(ORDER_ITEMS, PRODUCTS))
+
+
+def product_returns(spark: SparkSession, source: Source) -> DataFrame:
+    """What each product had taken back, which the reports' net figures hide."""
+    return marts.product_returns(open_shop(spark, source).table(ORDER_ITEMS))
 
 
 def customer_rfm_scores(
-    spark: SparkSession, data_dir: str, report_date: date = REPORT_DAY
+    spark: SparkSession, source: Source, report_date: date = REPORT_DAY
 ) -> DataFrame:
     """Every buyer's scores from 1 to 5 on recency, frequency and spending."""
-    return customers.rfm_scores(*exported(spark, data_dir, ORDERS, ORDER_ITEMS), report_date)
+    return customers.rfm_scores(*open_shop(spark, source).tables(ORDERS, ORDER_ITEMS), report_date)
 
 
-def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """The share of each month's new buyers who order again in each later month."""
-    return customers.cohort_retention(*exported(spark, data_dir, ORDERS))
+    return customers.cohort_retention(open_shop(spark, source).table(ORDERS))
 
 
-def link_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_customer_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """Accounts that belong to one person, followed across moves and spelling variants."""
-    return customers.linked_accounts(*exported(spark, data_dir, CUSTOMERS))
+    return customers.linked_accounts(open_shop(spark, source).table(CUSTOMERS))
 
 
-def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+def products_bought_together(spark: SparkSession, source: Source, min_orders: int = 3) -> DataFrame:
     """Product pairs that share orders, with confidence and lift, for cross-selling."""
-    return baskets.bought_together(*exported(spark, data_dir, ORDER_ITEMS))
+    return cross_selling.bought_together(_baskets(spark, source), min_orders)
 
 
-def frequent_product_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_product_bundles(
+    spark: SparkSession, source: Source, min_orders: int = 20
+) -> DataFrame:
     """Sets of three or four products that are often ordered together."""
-    return baskets.frequent_bundles(*exported(spark, data_dir, ORDER_ITEMS))
+    return cross_selling.frequent_bundles(_baskets(spark, source), min_orders)
 
 
-def product_affinity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_affinity_groups(spark: SparkSession, source: Source, min_orders: int = 3) -> DataFrame:
     """Groups of products tied, directly or through others, by strong co-purchase."""
-    return baskets.affinity_groups(*exported(spark, data_dir, ORDER_ITEMS))
+    return cross_selling.affinity_groups(_baskets(spark, source), min_orders)
 
 
-def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Distinct buyers per day, week, month and overall, estimated from stored daily sketches."""
-    daily = sketches.daily_buyer_sketches(*exported(spark, data_dir, ORDERS))
-    return sketches.active_customers(fresh_warehouse(spark).replace("daily_buyers", daily))
+    shop = open_shop(spark, source)
+    daily = sketches.daily_buyer_sketches(shop.table(ORDERS))
+    return sketches.active_customers(shop.warehouse.replace("daily_buyers", daily))
 
 
-def approx_order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_order_value_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """The estimated median and tails of order value per month."""
-    return sketches.order_value_percentiles(*exported(spark, data_dir, ORDERS, ORDER_ITEMS))
+    return sketches.order_value_percentiles(*open_shop(spark, source).tables(ORDERS, ORDER_ITEMS))
+
+
+def _baskets(spark: SparkSession, source: Source) -> Baskets:
+    return Baskets(bought_items(open_shop(spark, source).table(ORDER_ITEMS)))

@@ -1,79 +1,70 @@
-"""From topics to lake tables, and from tables back to topics."""
+"""From topics to lake tables, and from tables back to topics.
+
+The ingest queries stop once they have caught up. `ordertide ingest` runs the same job for good.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ordertide.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, PRODUCTS, Feed
+from ordertide.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Feed
 from ordertide.operators.combine import union_all
 from ordertide.operators.publishing import publish
 from ordertide.operators.reports import revenue_by_customer
-from ordertide.sources.exports import exported_tables, fresh_topics, fresh_warehouse
-from ordertide.sources.lake import import_history, read_lake
-from ordertide.sources.topics import FolderTopics
-from ordertide.streaming.ingest import Ingest, ingest_totals, run_ingest
+from ordertide.shop import Shop, Source, open_shop, scratch_topics
+from ordertide.streaming.ingest import Ingest, catch_up_and_account, run_ingest
 
 
-def ingest_all_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_all_topics(spark: SparkSession, source: Source) -> DataFrame:
     """Ingest the four topics on top of the lake's history, and account for every message."""
-    lake = fresh_warehouse(spark)
-    import_history(lake, exported_tables(spark, data_dir))
-    rows_before = {feed: lake.table(feed.name).count() for feed in FEEDS}
-    run_ingest(FolderTopics(spark, data_dir), lake, interval=None)
-    return ingest_totals(lake, rows_before)
+    return catch_up_and_account(open_shop(spark, source))
 
 
-def ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the order messages into an empty table."""
-    return _ingested(spark, data_dir, ORDERS)
+def ingest_orders(spark: SparkSession, source: Source) -> DataFrame:
+    """Append the order messages to the warehouse's orders table, skipping bad ones."""
+    return Ingest(open_shop(spark, source), ORDERS).catch_up()
 
 
-def ingest_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the order line messages into an empty table."""
-    return _ingested(spark, data_dir, ORDER_ITEMS)
+def ingest_order_items(spark: SparkSession, source: Source) -> DataFrame:
+    """Append the order line messages to the warehouse's order_items table, skipping bad ones."""
+    return Ingest(open_shop(spark, source), ORDER_ITEMS).catch_up()
 
 
-def ingest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the customer messages into an empty table."""
-    return _ingested(spark, data_dir, CUSTOMERS)
+def ingest_customers(spark: SparkSession, source: Source) -> DataFrame:
+    """Append the customer messages to the warehouse's customers table, skipping bad ones."""
+    return Ingest(open_shop(spark, source), CUSTOMERS).catch_up()
 
 
-def ingest_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the product messages into an empty table."""
-    return _ingested(spark, data_dir, PRODUCTS)
+def ingest_products(spark: SparkSession, source: Source) -> DataFrame:
+    """Append the product messages to the warehouse's products table, skipping bad ones."""
+    return Ingest(open_shop(spark, source), PRODUCTS).catch_up()
 
 
-def topics_to_customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def topics_to_customer_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """End to end: ingest new messages on top of the history, then report revenue by customer."""
-    lake, feeds = fresh_warehouse(spark), (ORDERS, ORDER_ITEMS, CUSTOMERS)
-    import_history(lake, exported_tables(spark, data_dir), feeds)
-    run_ingest(FolderTopics(spark, data_dir), lake, feeds, interval=None)
-    return revenue_by_customer(read_lake(lake))
-
-
-def publish_master_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish all customers and products, and read the messages back."""
-    return _published(spark, data_dir, CUSTOMERS, PRODUCTS)
+    shop, feeds = open_shop(spark, source), (ORDERS, ORDER_ITEMS, CUSTOMERS)
+    lake = shop.load_lake(feeds)
+    run_ingest(shop, feeds, interval=None)
+    return revenue_by_customer(*(lake.table(feed.name) for feed in feeds))
 
 
-def publish_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish all orders and order lines, and read the messages back."""
-    return _published(spark, data_dir, ORDERS, ORDER_ITEMS)
+def publish_master_data(spark: SparkSession, source: Source) -> DataFrame:
+    """Publish all customers and products as JSON messages, and read their topics back."""
+    return _published(open_shop(spark, source), CUSTOMERS, PRODUCTS)
 
 
-def publish_ingest_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the customers table in another lake by way of a topic."""
-    topics = fresh_topics(spark)
-    publish(exported_tables(spark, data_dir), topics, [CUSTOMERS])
-    return Ingest(topics, fresh_warehouse(spark), CUSTOMERS).catch_up()
+def publish_order_events(spark: SparkSession, source: Source) -> DataFrame:
+    """Publish all orders and order lines as JSON messages, and read their topics back."""
+    return _published(open_shop(spark, source), ORDERS, ORDER_ITEMS)
 
 
-def _ingested(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return Ingest(FolderTopics(spark, data_dir), fresh_warehouse(spark), feed).catch_up()
+def publish_ingest_round_trip(spark: SparkSession, source: Source) -> DataFrame:
+    """Rebuild the customers table in another lake by way of a new topic."""
+    topics = scratch_topics(spark)
+    publish(open_shop(spark, source).lake([CUSTOMERS]), topics)
+    return Ingest(Shop(spark, topics=topics), CUSTOMERS).catch_up()
 
 
-def _published(spark: SparkSession, data_dir: str, *feeds: Feed) -> DataFrame:
-    topics = fresh_topics(spark)
-    publish(exported_tables(spark, data_dir), topics, feeds)
+def _published(shop: Shop, *feeds: Feed) -> DataFrame:
+    publish(shop.lake(feeds), shop.outbox)
     return union_all(
-        topics.read(feed).select(F.lit(feed.name).alias("topic"), "payload") for feed in feeds
+        shop.outbox.read(feed).selectExpr(f"'{feed.name}' AS topic", "payload") for feed in feeds
     )

@@ -1,75 +1,71 @@
-"""Live results, each run until it has caught up with the export's topics."""
+"""Live results, each run until it has caught up. `ordertide live` runs the same jobs for good."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide.feeds import PRODUCTS
-from ordertide.sources.exports import exported, fresh_warehouse
-from ordertide.sources.topics import FolderTopics
+from ordertide.shop import Source, open_shop
 from ordertide.streaming import aggregates, current_rows, joined_totals, order_matching, sessions
-from ordertide.streaming.jobs import StreamJob
 
 
-def stream_total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_total_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Total revenue, live from the order line topic."""
-    return _caught_up(aggregates.TotalRevenue, spark, data_dir)
+    return aggregates.TotalRevenue(open_shop(spark, source)).catch_up()
 
 
-def stream_orders_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_orders_over_time(spark: SparkSession, source: Source) -> DataFrame:
     """Orders per minute, with late orders correcting their own minute."""
-    return _caught_up(aggregates.OrdersOverTime, spark, data_dir)
+    return aggregates.OrdersOverTime(open_shop(spark, source)).catch_up()
 
 
-def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_products(spark: SparkSession, source: Source) -> DataFrame:
     """The product ranking, from streaming order lines and the lake's products."""
-    return _caught_up(aggregates.TopProducts, spark, data_dir, *exported(spark, data_dir, PRODUCTS))
+    return aggregates.TopProducts(open_shop(spark, source)).catch_up()
 
 
-def stream_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_revenue_by_category(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue by category while both lines and products arrive as streams, in any order."""
-    return _caught_up(joined_totals.RevenueByCategory, spark, data_dir)
+    return joined_totals.RevenueByCategory(open_shop(spark, source)).catch_up()
 
 
-def stream_customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_revenue_by_customer(spark: SparkSession, source: Source) -> DataFrame:
+    """Revenue by customer, live from the customer, order and order line topics."""
+    return joined_totals.RevenueByCustomer(open_shop(spark, source)).catch_up()
+
+
+def stream_customer_order_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The per-customer summary, live from the customer, order and order line topics."""
-    return _caught_up(joined_totals.CustomerOrderSummary, spark, data_dir)
+    return joined_totals.CustomerOrderSummary(open_shop(spark, source)).catch_up()
 
 
-def stream_order_line_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_line_match(spark: SparkSession, source: Source) -> DataFrame:
     """Lines joined to the orders sent within an hour of them, so that reused ids do not mix."""
-    return _caught_up(order_matching.OrderLineMatch, spark, data_dir)
+    return order_matching.OrderLineMatch(open_shop(spark, source)).catch_up()
 
 
-def stream_orders_without_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_orders_without_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The orders that got no order line within an hour."""
-    return _caught_up(order_matching.OrdersWithoutLines, spark, data_dir)
+    return order_matching.OrdersWithoutLines(open_shop(spark, source)).catch_up()
 
 
-def stream_dedupe_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Orders ingested without their re-sent copies."""
-    return _caught_up(current_rows.DistinctOrders, spark, data_dir)
+    return current_rows.DistinctOrders(open_shop(spark, source)).catch_up()
 
 
-def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's orders grouped into sessions that end after 30 quiet minutes."""
-    return _caught_up(sessions.CustomerSessions, spark, data_dir)
+    return sessions.CustomerSessions(open_shop(spark, source)).catch_up()
 
 
-def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trending_products(spark: SparkSession, source: Source) -> DataFrame:
     """The five best-selling products of each sliding 24-hour window."""
-    return _caught_up(aggregates.TrendingProducts, spark, data_dir)
+    return aggregates.TrendingProducts(open_shop(spark, source)).catch_up()
 
 
-def stream_ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_health(spark: SparkSession, source: Source) -> DataFrame:
     """Accepted and rejected messages per topic and hour, with alerts on bursts of bad ones."""
-    return _caught_up(aggregates.IngestHealth, spark, data_dir)
+    return aggregates.IngestHealth(open_shop(spark, source)).catch_up()
 
 
-def approx_stream_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_stream_best_sellers(spark: SparkSession, source: Source) -> DataFrame:
     """The products on most order lines, tracked in fixed memory."""
-    return _caught_up(aggregates.BestSellers, spark, data_dir)
-
-
-def _caught_up(
-    job: type[StreamJob], spark: SparkSession, data_dir: str, *tables: DataFrame
-) -> DataFrame:
-    return job(FolderTopics(spark, data_dir), fresh_warehouse(spark), *tables).catch_up()
+    return aggregates.BestSellers(open_shop(spark, source)).catch_up()

@@ -8,36 +8,38 @@ from pyspark.sql import functions as F
 from ordertide.feeds import ORDER_ITEMS, ORDERS, PRODUCTS
 from ordertide.models import categories, demand, recommendations, repeat_purchase, segments
 from ordertide.plans.periods import FIRST_DAY, LAST_FOUR_WEEKS, LAST_TWO_WEEKS
-from ordertide.sources.exports import exported, exported_tables
+from ordertide.shop import Source, open_shop
 
 
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Five segments of buyers with similar order counts, units and spending."""
-    return segments.customer_segments(*exported(spark, data_dir, ORDERS, ORDER_ITEMS))
+    return segments.customer_segments(*open_shop(spark, source).tables(ORDERS, ORDER_ITEMS))
 
 
 def repeat_purchase_scores(
-    spark: SparkSession, data_dir: str, cut_off: date = LAST_FOUR_WEEKS
+    spark: SparkSession, source: Source, cut_off: date = LAST_FOUR_WEEKS
 ) -> DataFrame:
     """Each customer's chance of ordering again within four weeks, next to whether they did."""
-    return repeat_purchase.repeat_purchase_scores(*exported(spark, data_dir, ORDERS), cut_off)
+    return repeat_purchase.repeat_purchase_scores(open_shop(spark, source).table(ORDERS), cut_off)
 
 
 def category_demand_forecast(
-    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, cut_off: date = LAST_TWO_WEEKS
+    spark: SparkSession, source: Source, first_day: date = FIRST_DAY, cut_off: date = LAST_TWO_WEEKS
 ) -> DataFrame:
     """Each category's daily orders forecast two weeks ahead, next to the actual ones."""
-    return demand.demand_forecast(exported_tables(spark, data_dir), first_day, cut_off)
+    daily = demand.category_demand(*open_shop(spark, source).tables(ORDERS, ORDER_ITEMS, PRODUCTS))
+    return demand.demand_forecast(daily, first_day, cut_off)
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, cut_off: date = LAST_FOUR_WEEKS
+    spark: SparkSession, source: Source, cut_off: date = LAST_FOUR_WEEKS
 ) -> DataFrame:
     """Ten products for every buyer that they have not bought yet."""
-    return recommendations.recommendations(*exported(spark, data_dir, ORDERS, ORDER_ITEMS), cut_off)
+    shop = open_shop(spark, source)
+    return recommendations.recommendations(*shop.tables(ORDERS, ORDER_ITEMS), cut_off)
 
 
-def predict_missing_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_missing_categories(spark: SparkSession, source: Source) -> DataFrame:
     """Categories for the products that lost theirs, and for a held-out fifth to test them on."""
     held_out = F.col("product_id") % 5 == 0
-    return categories.predicted_categories(*exported(spark, data_dir, PRODUCTS), held_out)
+    return categories.predicted_categories(open_shop(spark, source).table(PRODUCTS), held_out)

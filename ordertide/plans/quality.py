@@ -6,79 +6,86 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.feeds import FEEDS, ORDER_ITEMS, ORDERS, PRODUCTS, Feed
-from ordertide.operators import audits, messages, monitoring, temporal
+from ordertide.operators import audits, messages, monitoring, salvage, temporal
 from ordertide.operators.combine import union_all
 from ordertide.plans.periods import FIRST_DAY, REPORT_DAY
-from ordertide.sources.exports import exported, exported_tables, fresh_warehouse, sent_rows
-from ordertide.sources.topics import FolderTopics
+from ordertide.shop import Shop, Source, open_shop
 
 
-def bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def bad_records(spark: SparkSession, source: Source) -> DataFrame:
     """Store every message that the ingest would drop, with its raw text and the reason."""
-    rejected = _over_all_topics(spark, data_dir, messages.rejected_messages)
-    return fresh_warehouse(spark).replace("bad_records", rejected)
+    shop = open_shop(spark, source)
+    return shop.warehouse.replace("bad_records", _over_topics(shop, messages.rejected_messages))
 
 
-def coerced_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def salvage_rejected_messages(spark: SparkSession, source: Source) -> DataFrame:
+    """Mend the rejected messages that are only packed wrongly, so that they can be sent again."""
+    return _over_topics(open_shop(spark, source), salvage.salvaged_messages)
+
+
+def coerced_field_report(spark: SparkSession, source: Source) -> DataFrame:
     """Every field that the ingest converts to an integer or to text, and the value it stores."""
-    return _over_all_topics(spark, data_dir, messages.coerced_fields)
+    return _over_topics(open_shop(spark, source), messages.coerced_fields)
 
 
-def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
     """The fields and JSON types that senders really use, also those that the schemas ignore."""
-    return _over_all_topics(spark, data_dir, messages.fields_in_use)
+    return _over_topics(open_shop(spark, source), messages.fields_in_use)
+
 
+def topic_delivery_gaps(spark: SparkSession, source: Source) -> DataFrame:
+    """Accepted messages per topic and day that the lake lacks, to see what needs a backfill."""
+    shop = open_shop(spark, source)
+    return union_all(map(audits.delivery_gaps, shop.sent(*FEEDS), shop.tables(*FEEDS), FEEDS))
 
-def parse_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def parse_order_dates(spark: SparkSession, source: Source) -> DataFrame:
     """Each order's date as a UTC time, marking those that time-based reports cannot read."""
-    return audits.parsed_order_dates(*exported(spark, data_dir, ORDERS))
+    return audits.parsed_order_dates(open_shop(spark, source).table(ORDERS))
 
 
-def repeated_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_id_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Ids that occur more than once in a lake table and so inflate the reports."""
-    return audits.repeated_ids(exported_tables(spark, data_dir))
+    return audits.repeated_ids(open_shop(spark, source).lake())
 
 
-def orphan_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_reference_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Lines without an order or product, and orders without a customer or line."""
-    return audits.orphans(exported_tables(spark, data_dir))
+    return audits.orphans(*open_shop(spark, source).tables(*FEEDS))
 
 
-def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Why the customer and category reports do not add up to total revenue."""
-    return audits.revenue_reconciliation(exported_tables(spark, data_dir))
+    return audits.revenue_reconciliation(*open_shop(spark, source).tables(*FEEDS))
 
 
-def lake_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """A profile of every lake column, counting the placeholders left where data was lost."""
-    return audits.column_profile(exported_tables(spark, data_dir))
+    return audits.column_profile(open_shop(spark, source).lake())
 
 
-def line_price_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_price_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     """Order lines whose price differs from the list price at the time they were sent."""
-    return temporal.price_mismatches(*sent_rows(spark, data_dir, ORDER_ITEMS, PRODUCTS))
+    return temporal.price_mismatches(*open_shop(spark, source).sent(ORDER_ITEMS, PRODUCTS))
 
 
-def order_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_lateness_profile(spark: SparkSession, source: Source) -> DataFrame:
     """How late orders reach the topic, and so how long past minutes keep changing."""
-    return monitoring.lateness_profile(*sent_rows(spark, data_dir, ORDERS))
+    return monitoring.lateness_profile(*open_shop(spark, source).sent(ORDERS))
 
 
-def feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_silences(spark: SparkSession, source: Source) -> DataFrame:
     """Outages: more than 30 minutes without an order message, or without a line message."""
-    topics = FolderTopics(spark, data_dir)
+    topics = open_shop(spark, source).topics
     return monitoring.silences({feed: topics.read(feed) for feed in (ORDERS, ORDER_ITEMS)})
 
 
 def order_volume_anomalies(
-    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = REPORT_DAY
+    spark: SparkSession, source: Source, first_day: date = FIRST_DAY, last_day: date = REPORT_DAY
 ) -> DataFrame:
     """Hours with far more or far fewer orders than is usual for that hour of the week."""
-    return monitoring.volume_anomalies(*exported(spark, data_dir, ORDERS), first_day, last_day)
+    return monitoring.volume_anomalies(open_shop(spark, source).table(ORDERS), first_day, last_day)
 
 
-def _over_all_topics(
-    spark: SparkSession, data_dir: str, report: Callable[[DataFrame, Feed], DataFrame]
-) -> DataFrame:
-    topics = FolderTopics(spark, data_dir)
-    return union_all(report(topics.read(feed), feed) for feed in FEEDS)
+def _over_topics(shop: Shop, report: Callable[[DataFrame, Feed], DataFrame]) -> DataFrame:
+    return union_all(report(shop.topics.read(feed), feed) for feed in FEEDS)

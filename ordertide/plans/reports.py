@@ -2,43 +2,45 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide.feeds import ORDER_ITEMS, ORDERS, PRODUCTS
+from ordertide.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from ordertide.operators import reports
 from ordertide.operators.saved_reports import DASHBOARD_REPORTS, ReportBook
-from ordertide.sources.exports import exported, exported_tables, fresh_warehouse
+from ordertide.shop import Source, open_shop
 
 
-def total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue over all order lines."""
-    return reports.total_revenue(*exported(spark, data_dir, ORDER_ITEMS))
+    return reports.total_revenue(open_shop(spark, source).table(ORDER_ITEMS))
 
 
-def revenue_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_customer(spark: SparkSession, source: Source) -> DataFrame:
     """Orders and revenue per customer name and city, highest revenue first."""
-    return reports.revenue_by_customer(exported_tables(spark, data_dir))
+    shop = open_shop(spark, source)
+    return reports.revenue_by_customer(*shop.tables(ORDERS, ORDER_ITEMS, CUSTOMERS))
 
 
-def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products(spark: SparkSession, source: Source) -> DataFrame:
     """Units and revenue per product name and category, most units first."""
-    return reports.top_products(*exported(spark, data_dir, ORDER_ITEMS, PRODUCTS))
+    return reports.top_products(*open_shop(spark, source).tables(ORDER_ITEMS, PRODUCTS))
 
 
-def orders_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders per minute, with those whose date is unreadable in a last row."""
-    return reports.orders_over_time(*exported(spark, data_dir, ORDERS))
+def orders_over_time(spark: SparkSession, source: Source, strict: bool = False) -> DataFrame:
+    """Orders per minute. Unreadable dates share a last row, or fail the report if `strict`."""
+    return reports.orders_over_time(open_shop(spark, source).table(ORDERS), strict)
 
 
-def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_category(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue and units per product category, highest revenue first."""
-    return reports.revenue_by_category(*exported(spark, data_dir, ORDER_ITEMS, PRODUCTS))
+    return reports.revenue_by_category(*open_shop(spark, source).tables(ORDER_ITEMS, PRODUCTS))
 
 
-def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_order_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Orders, units and spending per customer name and city, also of those who never ordered."""
-    return reports.customer_order_summary(exported_tables(spark, data_dir))
+    shop = open_shop(spark, source)
+    return reports.customer_order_summary(*shop.tables(ORDERS, ORDER_ITEMS, CUSTOMERS))
 
 
-def refresh_saved_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_saved_reports(spark: SparkSession, source: Source) -> DataFrame:
     """Store all six reports for the dashboard, and give each one's size and total."""
-    book = ReportBook(fresh_warehouse(spark)).register(DASHBOARD_REPORTS)
-    return book.refresh_all(exported_tables(spark, data_dir))
+    shop = open_shop(spark, source)
+    return ReportBook(shop.warehouse).register(DASHBOARD_REPORTS).refresh_all(shop.lake())

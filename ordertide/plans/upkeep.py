@@ -2,60 +2,61 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
+from ordertide.feeds import FEEDS, ORDER_ITEMS, ORDERS, PRODUCTS
 from ordertide.operators import maintenance, marts, temporal
-from ordertide.sources.exports import exported, exported_tables, fresh_warehouse, sent_rows
-from ordertide.sources.lake import import_history
-from ordertide.sources.topics import FolderTopics
+from ordertide.shop import Source, open_shop
 from ordertide.streaming.current_rows import CurrentCustomers
 from ordertide.streaming.joined_totals import DailySales
 
 
-def backfill_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_order_items(spark: SparkSession, source: Source) -> DataFrame:
     """Re-read the order line topic and insert only the rows that the lake lacks."""
-    lake = fresh_warehouse(spark)
-    import_history(lake, exported_tables(spark, data_dir), [ORDER_ITEMS])
-    return maintenance.backfill(lake, ORDER_ITEMS, FolderTopics(spark, data_dir).read(ORDER_ITEMS))
+    shop = open_shop(spark, source)
+    lake = shop.load_lake([ORDER_ITEMS])
+    return maintenance.backfill(lake, ORDER_ITEMS, shop.topics.read(ORDER_ITEMS))
 
 
-def dedupe_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the order lines without the exact repeats that replays appended."""
-    (lines,) = exported(spark, data_dir, ORDER_ITEMS)
-    return maintenance.drop_repeats(fresh_warehouse(spark), "distinct_order_items", lines)
+def dedupe_order_items(spark: SparkSession, source: Source) -> DataFrame:
+    """Write the order lines without the exact repeats that replays appended."""
+    shop = open_shop(spark, source)
+    return maintenance.drop_repeats(shop.warehouse, "distinct_order_items", shop.table(ORDER_ITEMS))
 
 
-def compact_orders_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_file_layout(spark: SparkSession, source: Source) -> DataFrame:
+    """Rows, files and small files of each lake table, to see when it is due for compaction."""
+    return maintenance.file_layout(open_shop(spark, source).lake())
+
+
+def compact_orders_by_day(spark: SparkSession, source: Source) -> DataFrame:
     """Compact the orders into a table laid out by order day, and describe its partitions."""
-    (orders,) = exported(spark, data_dir, ORDERS)
-    compacted = maintenance.compact_by_day(fresh_warehouse(spark), "orders_by_day", orders)
+    shop = open_shop(spark, source)
+    compacted = maintenance.compact_by_day(shop.warehouse, "orders_by_day", shop.table(ORDERS))
     return maintenance.describe_days(compacted)
 
 
-def order_line_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_line_facts(spark: SparkSession, source: Source) -> DataFrame:
     """Write one wide table of order lines with their order, customer and product."""
-    facts = marts.line_facts(exported_tables(spark, data_dir))
-    return fresh_warehouse(spark).replace("order_line_facts", facts)
+    shop = open_shop(spark, source)
+    return shop.warehouse.replace("order_line_facts", marts.line_facts(*shop.tables(*FEEDS)))
 
 
-def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_price_history(spark: SparkSession, source: Source) -> DataFrame:
     """Write each product's list prices with the periods in which they were valid."""
-    history = temporal.price_history(*sent_rows(spark, data_dir, PRODUCTS))
-    return fresh_warehouse(spark).replace("product_price_history", history)
+    shop = open_shop(spark, source)
+    history = temporal.price_history(*shop.sent(PRODUCTS))
+    return shop.warehouse.replace("product_price_history", history)
 
 
-def resolve_reused_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_reused_order_ids(spark: SparkSession, source: Source) -> DataFrame:
     """Attach each order line to the right order although senders restart their order ids."""
-    return temporal.nearest_orders(*sent_rows(spark, data_dir, ORDER_ITEMS, ORDERS))
+    return temporal.nearest_orders(*open_shop(spark, source).sent(ORDER_ITEMS, ORDERS))
 
 
-def upsert_current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one current row per customer by merging the topic into a table started from the lake."""
-    history = exported(spark, data_dir, CUSTOMERS)
-    job = CurrentCustomers(FolderTopics(spark, data_dir), fresh_warehouse(spark), *history)
-    return job.catch_up()
+def upsert_current_customers(spark: SparkSession, source: Source) -> DataFrame:
+    """Keep one current row per customer, merging the topic into a table started from the lake."""
+    return CurrentCustomers(open_shop(spark, source)).catch_up()
 
 
-def incremental_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_daily_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Keep daily sales current from the topics, correcting past days when rows come late."""
-    history = exported(spark, data_dir, ORDERS, ORDER_ITEMS)
-    return DailySales(FolderTopics(spark, data_dir), fresh_warehouse(spark), *history).catch_up()
+    return DailySales(open_shop(spark, source)).catch_up()

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,21 +21,32 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# Applied only where the session has no value of its own: split hot join keys early, even when
-# that costs a later shuffle, and keep streaming state off the heap.
+# Applied only where the session has no value of its own.
 PREFERRED_SETTINGS = {
+    # Split hot join keys early, even when that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Join without sorting where every partition of one side measures this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Keep streaming state off the heap, and upload only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Spark reads these only once, so they belong in the builder of a new session.
+STARTUP_SETTINGS = {
+    # Beyond 2000 partitions Spark averages shuffle block sizes, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
+    # Noting the Python line of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Give a session the settings that the jobs rely on. Every source does this when opened."""
+    """Give a session the settings that the jobs rely on. Opening a shop or topics does this."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
     for key, value in PREFERRED_SETTINGS.items():
@@ -62,11 +74,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     The scratch table is removed when the application ends.
     """
     folder = work_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(folder.path)
-    folder.remove_on_exit()
+    folder.write_until_exit(rows)
     return folder.read(rows.schema)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` for the actions inside the block. What a lost executor held is recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Outcome], items: Iterable[Item]
 ) -> list[Outcome]:

@@ -42,9 +42,6 @@ class Folder:
     def create(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
-    def remove_on_exit(self) -> None:
-        self._file_system.deleteOnExit(self._hadoop_path)
-
     def children(self) -> list[str]:
         """The sorted names of the entries that Spark's readers would see."""
         if not self.exists():
@@ -56,6 +53,11 @@ class Folder:
     def read(self, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path)
 
+    def write_until_exit(self, rows: DataFrame) -> None:
+        """Create this folder, which must be new, with `rows`. It goes when the application ends."""
+        rows.write.mode("errorifexists").parquet(self.path)
+        self._file_system.deleteOnExit(self._hadoop_path)
+
     def write_once(
         self,
         rows: DataFrame,

@@ -1,11 +1,11 @@
 """The four append-only lake tables of a warehouse."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.feeds import FEEDS, Feed, ShopTables
+from ordertide.feeds import FEEDS, Feed
 from ordertide.operators.combine import union_all
 from ordertide.session import concurrently
 from ordertide.sources.warehouse import Warehouse
@@ -14,25 +14,18 @@ from ordertide.sources.warehouse import Warehouse
 def set_up_lake(warehouse: Warehouse, feeds: Iterable[Feed] = FEEDS) -> None:
     """Create the lake tables that are absent. Safe to repeat: nothing is replaced or emptied."""
     for feed in feeds:
-        warehouse.create_table(feed.name, feed.schema)
+        required = (f"{field.name} {field.type} NOT NULL" for field in feed.fields)
+        warehouse.create_table(feed.name, ", ".join(required))
 
 
-def import_history(
-    warehouse: Warehouse, history: ShopTables, feeds: Iterable[Feed] = FEEDS
-) -> None:
+def import_history(warehouse: Warehouse, history: Mapping[Feed, DataFrame]) -> None:
     """Start lake tables from rows collected elsewhere. Each table takes its history only once."""
 
     def copy(feed: Feed) -> None:
-        warehouse.create_table(feed.name, feed.schema)
-        warehouse.append(feed.name, history.of(feed), commit="history")
+        set_up_lake(warehouse, [feed])
+        warehouse.append(feed.name, history[feed], commit="history")
 
-    concurrently(warehouse.spark, copy, feeds)
-
-
-def read_lake(warehouse: Warehouse) -> ShopTables:
-    """The committed rows of the four tables."""
-    set_up_lake(warehouse)
-    return ShopTables(*(warehouse.table(feed.name) for feed in FEEDS))
+    concurrently(warehouse.spark, copy, history)
 
 
 def describe_tables(warehouse: Warehouse) -> DataFrame:
@@ -40,16 +33,16 @@ def describe_tables(warehouse: Warehouse) -> DataFrame:
 
     def describe(name: str) -> DataFrame:
         table = warehouse.table(name)
-        columns = [
-            F.struct(
-                F.lit(number).alias("column_number"),
-                F.lit(column).alias("column_name"),
-                F.lit(data_type).alias("data_type"),
-            )
-            for number, (column, data_type) in enumerate(table.dtypes, start=1)
-        ]
-        return table.agg(F.count("*").alias("row_count")).select(
-            F.lit(name).alias("table_name"), F.inline(F.array(*columns)), "row_count"
+        columns = F.lit([list(name_and_type) for name_and_type in table.dtypes])
+        return table.agg(
+            F.lit(name).alias("table_name"), columns.alias("columns"), F.count("*").alias("rows")
         )
 
-    return union_all(describe(name) for name in warehouse.table_names())
+    tables = union_all(map(describe, warehouse.table_names()))
+    return tables.select("*", F.posexplode("columns")).selectExpr(
+        "table_name",
+        "pos + 1 AS column_number",
+        "col[0] AS column_name",
+        "col[1] AS data_type",
+        "rows AS row_count",
+    )

@@ -44,7 +44,9 @@ class FolderTopics(Topics):
     def __init__(self, spark: SparkSession, root: str, options: Mapping[str, str] | None = None):
         super().__init__(spark)
         self.root = Folder(spark, root)
-        self.options = options or {"maxBytesPerTrigger": str(64 * 2**30)}
+        self.options = dict(options or {})
+        if "maxFilesPerTrigger" not in self.options:
+            self.options.setdefault("maxBytesPerTrigger", str(64 * 2**30))
 
     def folder(self, feed: Feed) -> Folder:
         return self.root / f"topic_{feed.name}.parquet"
@@ -53,6 +55,8 @@ class FolderTopics(Topics):
         return self.folder(feed).read(MESSAGE_SCHEMA)
 
     def stream(self, feed: Feed) -> DataFrame:
+        if not self.root.exists():
+            raise FileNotFoundError(f"there is no folder of topics at {self.root.path}")
         # As a glob, the name may match a single file, a folder, or nothing yet.
         pattern = self.root / f"{{{self.folder(feed).name}}}"
         reader = self.spark.readStream.schema(MESSAGE_SCHEMA)
@@ -65,7 +69,7 @@ class FolderTopics(Topics):
         first_offset = 0 if last is None else last + 1
         rows.select(
             (F.monotonically_increasing_id() + first_offset).alias("msg_offset"),
-            utc_time(F.current_timestamp()).alias("published_at"),
+            utc_time().alias("published_at"),
             payload.alias("payload"),
         ).write.mode("append").parquet(folder.path)
 
@@ -100,7 +104,7 @@ class KafkaTopics(Topics):
         offset = F.shiftleft("offset", cls.PARTITION_BITS) + F.col("partition")
         return records.select(
             offset.alias("msg_offset"),
-            utc_time(F.col("timestamp")).alias("published_at"),
+            utc_time("timestamp").alias("published_at"),
             F.make_valid_utf8(F.col("value").cast("string")).alias("payload"),
         )
 

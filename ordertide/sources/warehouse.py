@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordertide.session import configure
 from ordertide.sources.folders import Folder
 
 DEFAULT_NAMESPACE = "db"
@@ -21,7 +20,7 @@ class Warehouse(ABC):
     """Opens `namespace`, creating it if absent. Its files and stream progress lie under `root`."""
 
     def __init__(self, spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE):
-        self.spark = configure(spark)
+        self.spark = spark
         self.namespace = namespace
         self.folder = Folder(spark, root).absolute() / namespace
         spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(?)", [namespace])
@@ -50,7 +49,10 @@ class Warehouse(ABC):
 
     @abstractmethod
     def append(self, table: str, rows: DataFrame, commit: str) -> None:
-        """Add all of `rows` at once, unless the table already has a commit of this name."""
+        """Add all of `rows` at once, unless the table already has a commit of this name.
+
+        The rows are computed either way, or a stateful stream would not save a replayed batch.
+        """
 
     @abstractmethod
     def replace(
@@ -66,10 +68,13 @@ class Warehouse(ABC):
 class ParquetWarehouse(Warehouse):
     """Plain Parquet tables, for clusters that have no table format installed.
 
-    An appended table is a folder of commits. A replaced table is a folder of numbered versions
-    with the catalog pointing at the last; earlier ones stay for the queries still reading them.
+    An appended table is a folder of commits. A replaced table is a view of the last of its numbered
+    versions; the earlier ones stay for the queries that are still reading them.
     """
 
+    def table_names(self) -> list[str]:
+        return [name for name in super().table_names() if not re.search("__v[0-9]+$", name)]
+
     def create_table(self, table: str, schema: str) -> None:
         location = self.folder / table
         location.create()
@@ -78,15 +83,13 @@ class ParquetWarehouse(Warehouse):
     def append(self, table: str, rows: DataFrame, commit: str) -> None:
         # Asking the catalog, unlike opening the table, does not list every earlier commit.
         name, location = self.full_name(table), self.folder / table
-        entry = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+        entry = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()[0][0])
         if "recursiveFileLookup" not in entry.get("storage_properties", {}):
             raise ValueError(f"{name} is not a folder of commits, so it cannot be appended to")
         if Folder(self.spark, entry["location"]).absolute() != location:
             raise ValueError(f"{name} lies at {entry['location']}, outside this warehouse")
-        columns = StructType.fromDDL(
-            ", ".join(f"`{column['name']}` {column['type']['name']}" for column in entry["columns"])
-        )
-        (location / commit).write_once(rows.to(columns))
+        columns = (f"`{column['name']}` {column['type']['name']}" for column in entry["columns"])
+        (location / commit).write_once(rows.to(StructType.fromDDL(", ".join(columns))))
 
     def replace(
         self,
@@ -97,7 +100,7 @@ class ParquetWarehouse(Warehouse):
     ) -> DataFrame:
         version = self.folder / table / f"v{self._last_version(table) + 1}"
         version.write_once(rows, partition_by, check)
-        self._switch(table, version, rows.schema.toNullable().toDDL(), partition_by)
+        self._switch(table, version, rows.schema, partition_by)
         return self.spark.table(self.full_name(table))
 
     def recover_tables(self) -> None:
@@ -106,10 +109,10 @@ class ParquetWarehouse(Warehouse):
             location = self.folder / table
             if last := self._last_version(table):
                 version = location / f"v{last}"
-                partition_by = {name.split("=")[0] for name in version.children() if "=" in name}
-                if version.children():
+                if entries := version.children():
+                    partition_by = {entry.split("=")[0] for entry in entries if "=" in entry}
                     schema = self.spark.read.parquet(version.path).schema
-                    self._switch(table, version, schema.toDDL(), sorted(partition_by))
+                    self._switch(table, version, schema, sorted(partition_by))
             elif location.children():
                 schema = self.spark.read.parquet(location.path, recursiveFileLookup=True).schema
                 self.create_table(table, schema.toDDL())
@@ -118,20 +121,19 @@ class ParquetWarehouse(Warehouse):
         names = (self.folder / table).children()
         return max((int(name[1:]) for name in names if re.fullmatch("v[0-9]+", name)), default=0)
 
-    def _switch(self, table: str, version: Folder, schema: str, partition_by: Sequence[str]) -> None:
-        name = self.full_name(table)
+    def _switch(
+        self, table: str, version: Folder, schema: StructType, partition_by: Sequence[str]
+    ) -> None:
+        name, stored = self.full_name(table), f"{table}__{version.name}"
+        layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        self._register(stored, schema.toNullable().toDDL(), version, layout)
         if partition_by:
-            # A catalog moves partitions one by one, so readers use a view, which moves at once.
-            backing = f"{table}_{version.name}"
-            self._register(backing, schema, version, f"PARTITIONED BY ({', '.join(partition_by)})")
-            self.spark.catalog.recoverPartitions(self.full_name(backing))
-            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS TABLE {self.full_name(backing)}")
-        elif self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION ?", [version.path])
-        else:
-            self._register(table, schema, version)
+            self.spark.catalog.recoverPartitions(self.full_name(stored))
+        # CREATE OR REPLACE would leave a moment without the view.
+        verb = "ALTER" if self.spark.catalog.tableExists(name) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {name} AS TABLE {self.full_name(stored)}")
 
-    def _register(self, table: str, schema: str, location: Folder, layout: str = "") -> None:
+    def _register(self, table: str, schema: str, location: Folder, layout: str) -> None:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.full_name(table)} ({schema}) "
             f"USING parquet {layout} LOCATION ?",
@@ -165,7 +167,6 @@ class IcebergWarehouse(Warehouse):
             writer = rows.writeTo(self.full_name(table))
             writer.option(f"snapshot-property.{self.COMMIT_PROPERTY}", commit).append()
         else:
-            # A replayed batch is still computed, or a stateful stream would not save its state.
             rows.write.format("noop").mode("append").save()
 
     def replace(

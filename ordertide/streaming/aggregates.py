@@ -1,40 +1,37 @@
 """Live results that aggregate each message once, as it arrives."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.feeds import FEEDS, ORDER_ITEMS, ORDERS
+from ordertide.feeds import FEEDS, ORDER_ITEMS, ORDERS, PRODUCTS
 from ordertide.functions.times import slot_start, time_slot
 from ordertide.operators.combine import union_all
 from ordertide.operators.monitoring import hourly_health
 from ordertide.operators.ordered import top_per_group
-from ordertide.operators.reports import orders_per_minute, product_totals
-from ordertide.operators.sales import sales_by, sum_or_zero, with_copies
-from ordertide.sources.topics import Topics
-from ordertide.sources.warehouse import Warehouse
-from ordertide.streaming.jobs import StreamJob, cached
-from ordertide.streaming.live_table import LiveTable, summed, upserted
+from ordertide.operators.reports import NAME_AND_CATEGORY, orders_per_minute, product_sales
+from ordertide.operators.sales import sales_by
+from ordertide.shop import Shop
+from ordertide.streaming.jobs import StreamJob
+from ordertide.streaming.live_table import summed, upserted
 
 
 class AggregateJob(StreamJob):
-    """Runs a streaming aggregation and upserts the groups that each batch changed."""
+    """Runs a streaming aggregation by `keys` and upserts the groups that each batch changed."""
 
     output_mode = "update"
     schema: str
-    keys: tuple[str, ...]
+    keys: tuple[str, ...] = ()
 
-    @cached_property
-    def table(self) -> LiveTable:
+    def __init__(self, shop: Shop):
+        super().__init__(shop)
         schema = f"{self.schema}, batch_id bigint"
-        return LiveTable(self.folder / "totals", schema, upserted(*self.keys))
+        self.totals = self.live_table("totals", schema, upserted(*self.keys))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.commit(batch_id, batch.withColumn("batch_id", F.lit(batch_id)))
+        self.totals.commit(batch_id, batch.withColumn("batch_id", F.lit(batch_id)))
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("batch_id")
+        return self.totals.read().drop("batch_id")
 
 
 class TotalRevenue(AggregateJob):
@@ -42,7 +39,6 @@ class TotalRevenue(AggregateJob):
 
     name = "total_revenue"
     schema = "line_count bigint, units_sold bigint, revenue bigint"
-    keys = ()
 
     def stream(self) -> DataFrame:
         return sales_by(self.rows(ORDER_ITEMS))
@@ -77,31 +73,54 @@ class IngestHealth(AggregateJob):
     keys = ("topic", "publish_hour")
 
     def stream(self) -> DataFrame:
-        return hourly_health({feed: self.topics.stream(feed) for feed in FEEDS})
+        return hourly_health({feed: self.shop.topics.stream(feed) for feed in FEEDS})
+
+
+class BestSellers(AggregateJob):
+    """The products on at least one line in `one_in`, tracked with a fixed number of counters.
+
+    The whole state is one frequent-items sketch. It never estimates too low, so no best seller is
+    missed, and with ten counters per `one_in` it is high by under a third of the threshold.
+    """
+
+    name = "best_sellers"
+    schema = "total_lines bigint, leaders array<struct<item: bigint, count: bigint>>"
+
+    def __init__(self, shop: Shop, one_in: int = 1000):
+        super().__init__(shop)
+        self.one_in = one_in
+
+    def stream(self) -> DataFrame:
+        places, counters = 2 * self.one_in, 10 * self.one_in
+        return self.rows(ORDER_ITEMS).selectExpr(
+            "count(*) AS total_lines", f"approx_top_k(product_id, {places}, {counters}) AS leaders"
+        )
+
+    def result(self) -> DataFrame:
+        leaders = "inline(leaders) AS (product_id, line_estimate)"
+        estimates = super().result().selectExpr(leaders, "total_lines")
+        return estimates.where(f"line_estimate * {self.one_in} >= total_lines")
 
 
 class TopProducts(StreamJob):
-    """The product ranking, from streaming order lines and a stored table of `products`."""
+    """The product ranking. Each batch of order lines is looked up in the lake's products."""
 
     name = "top_products"
-    LABELS = ("product_name", "category")
 
-    def __init__(self, topics: Topics, warehouse: Warehouse, products: DataFrame):
-        super().__init__(topics, warehouse)
-        self.listings = with_copies(products, "product_id", *self.LABELS)
-        self.totals = LiveTable(
-            self.folder / "totals",
+    def __init__(self, shop: Shop):
+        super().__init__(shop)
+        self.totals = self.live_table(
+            "totals",
             "product_name string, category string, units_sold bigint, revenue bigint",
-            summed(*self.LABELS),
+            summed(*NAME_AND_CATEGORY),
         )
 
     def stream(self) -> DataFrame:
-        return self.rows(ORDER_ITEMS)
+        return self.rows(ORDER_ITEMS).select("product_id", "quantity", "price")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # Summing before the lookup keeps a best seller's lines out of one task.
-        sales = sales_by(batch, "product_id")
-        self.totals.commit(batch_id, product_totals(sales, self.listings, *self.LABELS))
+        sales = product_sales(batch, self.shop.table(PRODUCTS), *NAME_AND_CATEGORY)
+        self.totals.commit(batch_id, sales)
 
     def result(self) -> DataFrame:
         return self.totals.read().orderBy(F.desc("units_sold"))
@@ -111,96 +130,43 @@ class TrendingProducts(StreamJob):
     """The five best sellers of each 24-hour window; windows start every 6 hours from midnight."""
 
     name = "trending_products"
-    output_mode = "update"
     SLIDE_MINUTES = 6 * 60
     SLIDES_PER_WINDOW = 4
     PLACES = 5
 
-    def __init__(self, topics: Topics, warehouse: Warehouse):
-        super().__init__(topics, warehouse)
-        sales = "slot bigint, product_id bigint, units_sold bigint, line_count bigint"
-        sales += ", batch_id bigint"
-        self.sales = LiveTable(self.folder / "sales", sales, upserted("slot", "product_id"))
-        self.ranking = LiveTable(
-            self.folder / "ranking", f"{sales}, sales_rank int", upserted("slot", "sales_rank")
+    def __init__(self, shop: Shop):
+        super().__init__(shop)
+        sales = "first_slot bigint, product_id bigint, units_sold bigint, line_count bigint"
+        self.sales = self.live_table("sales", sales, summed("first_slot", "product_id"))
+        self.ranking = self.live_table(
+            "ranking",
+            f"{sales}, sales_rank int, batch_id bigint",
+            upserted("first_slot", "sales_rank"),
         )
 
     def stream(self) -> DataFrame:
-        last = time_slot("published_at", self.SLIDE_MINUTES)
-        windows = F.sequence(last - (self.SLIDES_PER_WINDOW - 1), last)
+        windows = f"sequence(slot - {self.SLIDES_PER_WINDOW - 1}, slot)"
         return (
             self.rows(ORDER_ITEMS)
-            .withColumn("slot", F.explode(windows))
-            .groupBy("slot", "product_id")
-            .agg(F.sum("quantity").alias("units_sold"), F.count("*").alias("line_count"))
+            .withColumn("slot", time_slot("published_at", self.SLIDE_MINUTES))
+            .selectExpr(
+                f"explode({windows}) AS first_slot",
+                "product_id",
+                "quantity AS units_sold",
+                "1 AS line_count",
+            )
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Rank the windows that changed again in full: a return can sink any of the leaders."""
-        this_batch = {"batch_id": F.lit(batch_id)}
-        changed = self.sales.commit(batch_id, batch.withColumns(this_batch))
-        earlier = self.sales.matching(batch_id, changed.select("slot"))
-        sales = self.sales.fold(union_all([earlier, changed]))
+        arrived = self.sales.commit(batch_id, self.sales.fold(batch))
+        earlier = self.sales.matching(batch_id, arrived.select("first_slot"))
+        sales = self.sales.fold(union_all([earlier, arrived]))
         order = [F.desc("units_sold"), F.asc("product_id")]
-        leaders = top_per_group(sales, "slot", order, self.PLACES, "sales_rank")
-        self.ranking.commit(batch_id, leaders.withColumns(this_batch))
+        leaders = top_per_group(sales, "first_slot", order, self.PLACES, "sales_rank")
+        self.ranking.commit(batch_id, leaders.withColumn("batch_id", F.lit(batch_id)))
 
     def result(self) -> DataFrame:
-        start = slot_start(F.col("slot"), self.SLIDE_MINUTES).alias("window_start")
+        start = slot_start("first_slot", self.SLIDE_MINUTES).alias("window_start")
         ranking = self.ranking.read()
         return ranking.select(start, "sales_rank", "product_id", "units_sold", "line_count")
-
-
-class BestSellers(StreamJob):
-    """The products on at least one line in `one_in`, tracked with a fixed number of counters.
-
-    This is the Misra-Gries summary, merged as in Agarwal et al., "Mergeable Summaries" (2012): add
-    a batch's counts to the counters, then lower all of them by the first count that does not fit.
-    With 2 * `one_in` counters an estimate is low by less than half the reporting threshold.
-    """
-
-    name = "best_sellers"
-
-    def __init__(self, topics: Topics, warehouse: Warehouse, one_in: int = 1000):
-        super().__init__(topics, warehouse)
-        self.one_in = one_in
-        self.capacity = 2 * one_in
-        self.summary = LiveTable(
-            self.folder / "summary",
-            "total_lines bigint, lowered_by bigint, "
-            "counters array<struct<lines: bigint, product_id: bigint>>, batch_id bigint",
-            upserted(),
-        )
-
-    def stream(self) -> DataFrame:
-        return self.rows(ORDER_ITEMS).select("product_id")
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        previous = self.summary.fold(self.summary.before(batch_id))
-        totals = previous.agg(sum_or_zero("total_lines"), sum_or_zero("lowered_by"))
-        total_lines, lowered_by = totals.first()
-        with cached(batch):
-            parts = [previous.select(F.inline("counters")), batch.withColumn("lines", F.lit(1))]
-            counts = summed("product_id")(union_all(parts))
-            leaders = counts.orderBy(F.desc("lines")).limit(self.capacity + 1)
-            ranked = F.sort_array(F.collect_list(F.struct("lines", "product_id")), asc=False)
-            summary = (
-                leaders.agg(ranked.alias("ranked"))
-                .withColumn("cut", F.zeroifnull(F.get("ranked.lines", self.capacity)))
-                .selectExpr(
-                    f"{total_lines + batch.count()} AS total_lines",
-                    f"{lowered_by} + cut AS lowered_by",
-                    "transform(filter(ranked, c -> c.lines > cut),"
-                    " c -> struct(c.lines - cut AS lines, c.product_id AS product_id)) AS counters",
-                    f"{batch_id} AS batch_id",
-                )
-            )
-            self.summary.commit(batch_id, summary)
-
-    def result(self) -> DataFrame:
-        return (
-            self.summary.read()
-            .select("*", F.inline("counters"))
-            .where((F.col("lines") + F.col("lowered_by")) * self.one_in >= F.col("total_lines"))
-            .select("product_id", F.col("lines").alias("line_estimate"), "total_lines")
-        )

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.feeds import CUSTOMERS, ORDERS
-from ordertide.sources.topics import Topics
-from ordertide.sources.warehouse import Warehouse
+from ordertide.shop import Shop
 from ordertide.streaming.jobs import StreamJob
-from ordertide.streaming.live_table import START, LiveTable
+
+_LABELS = "struct(customer_name, city)"
 
 
 class DistinctOrders(StreamJob):
@@ -16,9 +16,9 @@ class DistinctOrders(StreamJob):
     name = "distinct_orders"
     output_mode = "update"
 
-    def __init__(self, topics: Topics, warehouse: Warehouse):
-        super().__init__(topics, warehouse)
-        warehouse.create_table(self.name, ORDERS.schema)
+    def __init__(self, shop: Shop):
+        super().__init__(shop)
+        self.warehouse.create_table(self.name, ORDERS.schema)
 
     def stream(self) -> DataFrame:
         # dropDuplicates would shuffle a storm of retries to one task; an aggregate combines them
@@ -27,7 +27,7 @@ class DistinctOrders(StreamJob):
             self.rows(ORDERS)
             .withColumn("seen_at", F.current_timestamp())
             .groupBy(*ORDERS.columns)
-            .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+            .agg(F.expr("min(seen_at) = max(seen_at) AS is_new"))
             .where("is_new")
             .drop("is_new")
         )
@@ -40,34 +40,27 @@ class DistinctOrders(StreamJob):
 
 
 class CurrentCustomers(StreamJob):
-    """One row per customer, started from the `lake` table. The highest offset wins."""
+    """One row per customer, started from the lake. The message with the highest offset wins."""
 
     name = "current_customers"
-    LABELS = ("customer_name", "city")
 
-    def __init__(self, topics: Topics, warehouse: Warehouse, lake: DataFrame):
-        super().__init__(topics, warehouse)
+    def __init__(self, shop: Shop):
+        super().__init__(shop)
         labels = "struct<customer_name: string, city: string>"
         sent = f"struct<msg_offset: bigint, labels: {labels}>"
         schema = f"customer_id bigint, initial {labels}, sent {sent}"
-        self.customers = LiveTable(self.folder / "customers", schema, self._merge)
-        self.initial = lake.select("customer_id", F.struct(*self.LABELS).alias("initial"))
+        self.customers = self.live_table("customers", schema, _greatest_per_customer)
 
     def prepare(self) -> None:
-        if not self.customers.has_start():
-            self.customers.commit(START, self._merge(self.initial))
-
-    @staticmethod
-    def _merge(rows: DataFrame) -> DataFrame:
-        greatest = (F.max(column).alias(column) for column in rows.columns[1:])
-        return rows.groupBy("customer_id").agg(*greatest)
+        initial = self.shop.table(CUSTOMERS).selectExpr("customer_id", f"{_LABELS} AS initial")
+        self.customers.start_from(_greatest_per_customer(initial))
 
     def stream(self) -> DataFrame:
-        sent = F.struct("msg_offset", F.struct(*self.LABELS).alias("labels"))
-        return self.rows(CUSTOMERS).select("customer_id", sent.alias("sent"))
+        sent = f"struct(msg_offset, {_LABELS} AS labels)"
+        return self.rows(CUSTOMERS).selectExpr("customer_id", f"{sent} AS sent")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.customers.commit(batch_id, self._merge(batch))
+        self.customers.commit(batch_id, _greatest_per_customer(batch))
 
     def result(self) -> DataFrame:
         """The current rows; change_kind compares each with the row that it started from."""
@@ -78,10 +71,15 @@ class CurrentCustomers(StreamJob):
         return (
             self.customers.read()
             .withColumn("current", F.coalesce("sent.labels", "initial"))
-            .select(
+            .selectExpr(
                 "customer_id",
                 "current.*",
-                F.col("sent.msg_offset").alias("last_offset"),
-                F.expr(change_kind).alias("change_kind"),
+                "sent.msg_offset AS last_offset",
+                f"{change_kind} AS change_kind",
             )
         )
+
+
+def _greatest_per_customer(rows: DataFrame) -> DataFrame:
+    greatest = (F.max(column).alias(column) for column in rows.drop("customer_id").columns)
+    return rows.groupBy("customer_id").agg(*greatest)

@@ -1,7 +1,8 @@
 """The ingest: append every accepted message to its lake table exactly once."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,20 +10,19 @@ from pyspark.sql import functions as F
 from ordertide.feeds import FEEDS, Feed
 from ordertide.functions.times import units_between, utc_time
 from ordertide.operators.combine import union_all
-from ordertide.operators.messages import REJECTED_SCHEMA, decode, rejected_messages
-from ordertide.operators.sales import sum_or_zero
-from ordertide.session import concurrently
-from ordertide.sources.topics import Topics
-from ordertide.sources.warehouse import Warehouse
-from ordertide.streaming.jobs import COMMIT_INTERVAL, StreamJob, cached, run_together
+from ordertide.operators.messages import REJECTED_SCHEMA, decode, rejection_log
+from ordertide.session import cached, concurrently
+from ordertide.shop import Shop
+from ordertide.sources.lake import set_up_lake
+from ordertide.streaming.jobs import COMMIT_INTERVAL, StreamJob, run_together
 
 log = logging.getLogger(__name__)
 
 REJECTED_TABLE = "rejected_messages"
 COMMITS_TABLE = "ingest_commits"
 COMMITS_SCHEMA = (
-    "table_name string, stream_id string, batch_id bigint, committed_at timestamp_ntz, "
-    "messages bigint, appended bigint, rejected bigint, first_offset bigint, last_offset bigint, "
+    "table_name string, batch_id bigint, committed_at timestamp_ntz, messages bigint, "
+    "appended bigint, rejected bigint, first_offset bigint, last_offset bigint, "
     "newest_published_at timestamp_ntz"
 )
 
@@ -34,108 +34,117 @@ class Ingest(StreamJob):
     table `rejected_messages`. Each batch also leaves one row in `ingest_commits`.
     """
 
-    def __init__(self, topics: Topics, warehouse: Warehouse, feed: Feed):
-        super().__init__(topics, warehouse)
+    def __init__(self, shop: Shop, feed: Feed):
         self.feed = feed
         self.name = f"ingest_{feed.name}"
-        warehouse.create_table(feed.name, feed.schema)
-        warehouse.create_table(REJECTED_TABLE, REJECTED_SCHEMA)
-        warehouse.create_table(COMMITS_TABLE, COMMITS_SCHEMA)
+        super().__init__(shop)
+
+    def prepare(self) -> None:
+        set_up_lake(self.warehouse, [self.feed])
+        self.warehouse.create_table(REJECTED_TABLE, REJECTED_SCHEMA)
+        self.warehouse.create_table(COMMITS_TABLE, COMMITS_SCHEMA)
 
     def stream(self) -> DataFrame:
-        decoded = decode(self.topics.stream(self.feed), self.feed)
-        return decoded.withColumn("payload", F.expr("IF(accepted, NULL, payload)"))
+        decoded = decode(self.shop.topics.stream(self.feed), self.feed)
+        return decoded.withColumn("payload", F.expr("IF(reason IS NULL, NULL, payload)"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        commit = self.commit_name(batch_id)
         with cached(batch):
-            accepted = batch.where("accepted").select(*self.feed.columns)
-            self.warehouse.append(self.feed.name, accepted, self.commit_name(batch_id))
-            notes = [self._set_aside_rejected, self._record_commit]
-            concurrently(self.spark, lambda note: note(batch, batch_id), notes)
+            accepted = batch.where("reason IS NULL").select(*self.feed.columns)
+            self.warehouse.append(self.feed.name, accepted, commit)
+            notes = [
+                lambda: self._log_rejected(batch, commit),
+                lambda: self.warehouse.append(COMMITS_TABLE, self._record(batch, batch_id), commit),
+            ]
+            concurrently(self.spark, lambda note: note(), notes)
 
     def result(self) -> DataFrame:
         return self.warehouse.table(self.feed.name)
 
-    def _set_aside_rejected(self, batch: DataFrame, batch_id: int) -> None:
-        bad = batch.where("NOT accepted")
-        if count := bad.count():
+    def _log_rejected(self, batch: DataFrame, commit: str) -> None:
+        rejected = rejection_log(batch, self.feed)
+        if count := rejected.count():
             log.warning("%s: skipped %d bad messages, see %s", self.name, count, REJECTED_TABLE)
-            rejected = rejected_messages(bad, self.feed)
-            self.warehouse.append(REJECTED_TABLE, rejected, self.commit_name(batch_id))
-
-    def _record_commit(self, batch: DataFrame, batch_id: int) -> None:
-        record = batch.agg(
-            F.lit(self.feed.name).alias("table_name"),
-            F.lit(self.stream_id()).alias("stream_id"),
-            F.lit(batch_id).alias("batch_id"),
-            utc_time(F.current_timestamp()).alias("committed_at"),
-            F.count("*").alias("messages"),
-            F.count_if("accepted").alias("appended"),
-            F.count_if(~F.col("accepted")).alias("rejected"),
-            F.min("msg_offset").alias("first_offset"),
-            F.max("msg_offset").alias("last_offset"),
-            F.max("published_at").alias("newest_published_at"),
-        )
-        self.warehouse.append(COMMITS_TABLE, record, self.commit_name(batch_id))
+            self.warehouse.append(REJECTED_TABLE, rejected.hint("rebalance"), commit)
+
+    def _record(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return batch.selectExpr(
+            f"'{self.feed.name}' AS table_name",
+            f"{batch_id} AS batch_id",
+            "count(*) AS messages",
+            "count_if(reason IS NULL) AS appended",
+            "count(reason) AS rejected",
+            "min(msg_offset) AS first_offset",
+            "max(msg_offset) AS last_offset",
+            "max(published_at) AS newest_published_at",
+        ).withColumn("committed_at", utc_time())
 
 
 def run_ingest(
-    topics: Topics,
-    warehouse: Warehouse,
-    feeds: Iterable[Feed] = FEEDS,
-    interval: str | None = COMMIT_INTERVAL,
+    shop: Shop, feeds: Iterable[Feed] = FEEDS, interval: str | None = COMMIT_INTERVAL
 ) -> None:
     """Ingest `feeds` as one job that fails as a whole. With no `interval`, stop once caught up."""
-    run_together((Ingest(topics, warehouse, feed) for feed in feeds), interval)
-
-
-def ingest_totals(warehouse: Warehouse, rows_before: dict[Feed, int]) -> DataFrame:
-    """Per table, what the ingest says it did next to what the table holds."""
-
-    def totals(feed: Feed) -> DataFrame:
-        commits = warehouse.table(COMMITS_TABLE).where(F.col("table_name") == feed.name)
-        per_id = warehouse.table(feed.name).groupBy(feed.id_column).count()
-        return union_all([commits, per_id]).agg(
-            F.lit(feed.name).alias("table_name"),
-            F.lit(rows_before[feed]).cast("bigint").alias("rows_before"),
-            *(sum_or_zero(name).alias(name) for name in ("messages", "rejected", "appended")),
-            sum_or_zero("count").alias("rows_after"),
-            F.count("count").alias("distinct_ids"),
+    run_together((Ingest(shop, feed) for feed in feeds), interval)
+
+
+def catch_up_and_account(shop: Shop, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """Ingest what has arrived. Per table, put what this run says it did next to what it holds."""
+    lake = shop.load_lake(feeds)
+    rows_before = concurrently(shop.spark, lambda feed: lake.table(feed.name).count(), feeds)
+    started = datetime.now(timezone.utc).replace(tzinfo=None)
+    run_ingest(shop, feeds, interval=None)
+    commits = lake.table(COMMITS_TABLE).where(f"committed_at >= TIMESTAMP_NTZ '{started}'")
+    held = (
+        lake.table(feed.name).selectExpr(
+            f"'{feed.name}' AS table_name",
+            f"{before} AS rows_before",
+            "count(*) AS rows_after",
+            f"count(DISTINCT {feed.id_column}) AS distinct_ids",
         )
-
-    return union_all(map(totals, rows_before))
+        for feed, before in zip(feeds, rows_before)
+    )
+    figures = ("rows_before", "messages", "rejected", "appended", "rows_after", "distinct_ids")
+    totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in figures)
+    ingested = commits.where(F.col("table_name").isin([feed.name for feed in feeds]))
+    return union_all([ingested, *held]).groupBy("table_name").agg(*totals)
 
 
-def commit_history(
-    topics: Topics, warehouse: Warehouse, feeds: Iterable[Feed] = FEEDS
-) -> DataFrame:
+def commit_history(shop: Shop, feeds: Iterable[Feed] = FEEDS) -> DataFrame:
     """Every commit of the ingest, with how far behind its topic it left the table.
 
-    backlog is the number of messages now in the topic that had not been read after the commit,
-    and behind_seconds how much newer the newest of them is. delay_seconds runs from the sending
-    of the commit's newest message to the commit.
+    backlog is the number of messages sent by now that the commit had not reached, and
+    behind_seconds how much newer the newest of them is. delay_seconds runs from the sending of the
+    commit's newest message to the commit.
     """
-    warehouse.create_table(COMMITS_TABLE, COMMITS_SCHEMA)
-    heads = union_all(
-        topics.read(feed).agg(
-            F.lit(feed.name).alias("table_name"),
-            F.count("*").alias("topic_messages"),
-            F.max("published_at").alias("topic_newest"),
+    shop.warehouse.create_table(COMMITS_TABLE, COMMITS_SCHEMA)
+    commits = shop.warehouse.table(COMMITS_TABLE)
+    reached = commits.groupBy("table_name").agg(
+        F.expr("max(last_offset) AS offset_reached"),
+        F.expr("max(newest_published_at) AS time_reached"),
+    )
+    sent = (shop.topics.read(feed).withColumn("table_name", F.lit(feed.name)) for feed in feeds)
+    heads = (
+        union_all(sent)
+        .join(F.broadcast(reached), "table_name")
+        .groupBy("table_name")
+        .agg(
+            F.expr("count_if(msg_offset > offset_reached OR published_at > time_reached) AS unread"),
+            F.expr("max(published_at) AS newest_sent"),
         )
-        for feed in feeds
     )
-    so_far = Window.partitionBy("table_name", "stream_id").orderBy("batch_id")
-    newest_read = F.max("newest_published_at").over(so_far)
+    # A table has one commit per interval, so these windows grow with time and not with traffic.
+    table = Window.partitionBy("table_name")
+    so_far = table.orderBy("committed_at")
+    read_later = F.sum("messages").over(table) - F.sum("messages").over(so_far)
     return (
-        warehouse.table(COMMITS_TABLE)
-        .join(heads, "table_name")
-        .withColumns(
-            {
-                "backlog": F.col("topic_messages") - F.sum("messages").over(so_far),
-                "behind_seconds": units_between("SECOND", newest_read, "topic_newest"),
-                "delay_seconds": units_between("SECOND", "newest_published_at", "committed_at"),
-            }
+        commits.join(heads, "table_name")
+        .withColumn("newest_read", F.max("newest_published_at").over(so_far))
+        .select(
+            *commits.columns,
+            (read_later + F.col("unread")).alias("backlog"),
+            units_between("SECOND", "newest_read", "newest_sent").alias("behind_seconds"),
+            units_between("SECOND", "newest_published_at", "committed_at").alias("delay_seconds"),
         )
-        .drop("stream_id", "topic_messages", "topic_newest")
         .orderBy("table_name", "committed_at")
     )

@@ -1,25 +1,23 @@
 """What all streaming jobs share: durable progress, the commit interval and failing together."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Iterable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordertide.feeds import Feed
 from ordertide.operators.combine import union_all
 from ordertide.operators.messages import accepted_rows
-from ordertide.sources.folders import Folder
-from ordertide.sources.topics import Topics
-from ordertide.sources.warehouse import Warehouse
+from ordertide.shop import Shop
+from ordertide.streaming.live_table import Fold, LiveTable
 
 COMMIT_INTERVAL = "10 seconds"
 
 
 class StreamJob(ABC):
-    """Reads `topics` from the earliest message and keeps a result in `warehouse` current.
+    """Reads a shop's topics from the earliest message and keeps a result in its warehouse current.
 
     After a crash Spark hands the last batch to `store` again, so `store` must be repeatable. No
     job sets a watermark: senders promise no bound on lateness, and a late message still counts.
@@ -28,10 +26,12 @@ class StreamJob(ABC):
     name: str
     output_mode = "append"
 
-    def __init__(self, topics: Topics, warehouse: Warehouse):
-        self.topics = topics
-        self.warehouse = warehouse
-        self.spark = warehouse.spark
+    def __init__(self, shop: Shop):
+        self.shop = shop
+        self.spark = shop.spark
+        self.warehouse = shop.warehouse
+        # The job's progress and its state lie together, as one is not valid without the other.
+        self.folder = self.warehouse.folder / "_streams" / self.name
 
     @abstractmethod
     def stream(self) -> DataFrame:
@@ -48,11 +48,6 @@ class StreamJob(ABC):
     def prepare(self) -> None:
         """Store whatever must be there before the first batch. Called at every start."""
 
-    @property
-    def folder(self) -> Folder:
-        """Holds the job's progress and its state, which are only valid together."""
-        return self.warehouse.folder / "_streams" / self.name
-
     def start(self, interval: str | None = COMMIT_INTERVAL) -> StreamingQuery:
         """Start or resume, committing every `interval`. With None, stop once caught up."""
         self.prepare()
@@ -72,22 +67,22 @@ class StreamJob(ABC):
         run_together([self], interval=None)
         return self.result()
 
-    def rows(self, *feeds: Feed) -> DataFrame:
-        """The decoded, accepted messages of `feeds` as one stream, each with its `topic`."""
-        return union_all(
-            accepted_rows(self.topics.stream(feed), feed).withColumn("topic", F.lit(feed.name))
-            for feed in feeds
-        )
+    def rows(self, feed: Feed) -> DataFrame:
+        """The stream of a feed's accepted, decoded messages."""
+        return accepted_rows(self.shop.topics.stream(feed), feed)
+
+    def mixed_rows(self, *feeds: Feed) -> DataFrame:
+        """The `rows` of several feeds as one stream, which `from_topic` takes apart again."""
+        return union_all(self.rows(feed).selectExpr("*", f"'{feed.name}' AS topic") for feed in feeds)
 
-    def stream_id(self) -> str:
-        """Inside `store`: an id that survives restarts, and changes if the progress is lost."""
-        stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if stream_id is None:
-            raise RuntimeError("a stream's id is only known while it stores a batch")
-        return stream_id
+    def live_table(self, name: str, schema: str, fold: Fold | None = None) -> LiveTable:
+        return LiveTable(self.folder / name, schema, fold)
 
     def commit_name(self, batch_id: int) -> str:
-        return f"{self.stream_id()}-{batch_id}"
+        """Inside `store`: a name that a replay repeats, but a stream begun afresh does not."""
+        name = self.warehouse.full_name(self.name)
+        (query,) = (query for query in self.spark.streams.active if query.name == name)
+        return f"{query.id}-{batch_id}"
 
 
 def run_together(jobs: Iterable[StreamJob], interval: str | None = COMMIT_INTERVAL) -> None:
@@ -102,14 +97,4 @@ def run_together(jobs: Iterable[StreamJob], interval: str | None = COMMIT_INTERV
 
 
 def from_topic(rows: DataFrame, feed: Feed) -> DataFrame:
-    """The share of one feed in the rows of `StreamJob.rows`."""
-    return rows.where(F.col("topic") == feed.name)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for the several actions of one batch."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+    return rows.where(f"topic = '{feed.name}'")

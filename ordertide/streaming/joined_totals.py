@@ -9,27 +9,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
-from ordertide.functions.times import order_time
+from ordertide.operators.attribution import NAME_AND_CITY, customer_totals
 from ordertide.operators.combine import union_all
-from ordertide.operators.reports import customer_totals, product_totals
+from ordertide.operators.reports import as_customer_revenue, as_customer_summary, product_totals
 from ordertide.operators.sales import (
     line_amounts,
     merge_order_sales,
     order_sales,
+    partial_order_sales,
     sales_per_day,
     with_copies,
 )
-from ordertide.session import concurrently
-from ordertide.sources.topics import Topics
-from ordertide.sources.warehouse import Warehouse
-from ordertide.streaming.jobs import StreamJob, cached, from_topic
-from ordertide.streaming.live_table import START, LiveTable, difference, summed
+from ordertide.session import cached, concurrently
+from ordertide.shop import Shop
+from ordertide.streaming.jobs import StreamJob, from_topic
+from ordertide.streaming.live_table import difference, summed
 
 _AMOUNTS = "units_sold bigint, revenue bigint"
 
 
 class DailySales(StreamJob):
-    """Orders, units and revenue per day, started from the lake's `orders` and `lines`.
+    """Orders, units and revenue per day, started from the lake.
 
     An order belongs to its earliest day, so a late row can move it, with its lines, into the past.
     A line that is both in the starting tables and in the topic counts twice, like any repeat.
@@ -37,32 +37,27 @@ class DailySales(StreamJob):
 
     name = "daily_sales"
 
-    def __init__(self, topics: Topics, warehouse: Warehouse, orders: DataFrame, lines: DataFrame):
-        super().__init__(topics, warehouse)
-        self.orders = LiveTable(
-            self.folder / "orders", f"order_id bigint, order_day date, {_AMOUNTS}", merge_order_sales
+    def __init__(self, shop: Shop):
+        super().__init__(shop)
+        self.orders = self.live_table(
+            "orders", f"order_id bigint, order_day date, {_AMOUNTS}", merge_order_sales
         )
-        self.days = LiveTable(
-            self.folder / "days",
-            f"order_day date, total_orders bigint, {_AMOUNTS}",
-            summed("order_day"),
+        self.days = self.live_table(
+            "days", f"order_day date, total_orders bigint, {_AMOUNTS}", summed("order_day")
         )
-        self.history = order_sales(orders, lines)
 
     def prepare(self) -> None:
-        if not self.days.has_start():
-            history = self.orders.commit(START, self.history.sortWithinPartitions("order_id"))
-            self.days.commit(START, sales_per_day(history))
+        history = self.orders.start_from(order_sales(*self.shop.tables(ORDERS, ORDER_ITEMS)))
+        self.days.start_from(sales_per_day(history))
 
     def stream(self) -> DataFrame:
-        days = self.rows(ORDERS).select("order_id", order_time().cast("date").alias("order_day"))
-        return union_all([days, line_amounts(self.rows(ORDER_ITEMS))])
+        return partial_order_sales(self.rows(ORDERS), self.rows(ORDER_ITEMS))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.orders.commit(batch_id, merge_order_sales(batch))
         earlier = self.orders.matching(batch_id, arrived.select("order_id"))
-        with cached(merge_order_sales(earlier)) as old:
-            new = merge_order_sales(union_all([old, arrived]))
+        with cached(earlier):
+            old, new = merge_order_sales(earlier), merge_order_sales(union_all([earlier, arrived]))
             change = difference(sales_per_day(new), sales_per_day(old), "order_day")
             self.days.commit(batch_id, change)
 
@@ -75,22 +70,20 @@ class RevenueByCategory(StreamJob):
 
     name = "revenue_by_category"
 
-    def __init__(self, topics: Topics, warehouse: Warehouse):
-        super().__init__(topics, warehouse)
+    def __init__(self, shop: Shop):
+        super().__init__(shop)
         # A row with a category counts that listing's copies; the row without holds the sales.
-        self.products = LiveTable(
-            self.folder / "products",
+        self.products = self.live_table(
+            "products",
             f"product_id bigint, category string, copies bigint, {_AMOUNTS}",
             summed("product_id", "category"),
         )
-        self.totals = LiveTable(
-            self.folder / "totals",
-            "category string, revenue bigint, units_sold bigint",
-            summed("category"),
+        self.totals = self.live_table(
+            "totals", "category string, revenue bigint, units_sold bigint", summed("category")
         )
 
     def stream(self) -> DataFrame:
-        listings = self.rows(PRODUCTS).select("product_id", "category", F.lit(1).alias("copies"))
+        listings = self.rows(PRODUCTS).selectExpr("product_id", "category", "1 AS copies")
         return union_all([listings, line_amounts(self.rows(ORDER_ITEMS), "product_id")])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -102,45 +95,44 @@ class RevenueByCategory(StreamJob):
     def result(self) -> DataFrame:
         return self.totals.read().orderBy(F.desc("revenue"))
 
-    def _report(self, products: DataFrame) -> DataFrame:
+    @staticmethod
+    def _report(products: DataFrame) -> DataFrame:
         sales = products.where("category IS NULL").drop("category", "copies")
         listings = products.where("category IS NOT NULL").drop("units_sold", "revenue")
         return product_totals(summed("product_id")(sales), listings, "category")
 
 
-class CustomerOrderSummary(StreamJob):
-    """Orders, units and spending per customer name and city, from three topics."""
+class CustomerTotals(StreamJob):
+    """Keeps `customer_totals` current from the customer, order and order line topics."""
 
-    name = "customer_order_summary"
-    LABELS = ("customer_name", "city")
-
-    def __init__(self, topics: Topics, warehouse: Warehouse):
-        super().__init__(topics, warehouse)
-        self.customers = LiveTable(
-            self.folder / "customers",
-            f"{CUSTOMERS.schema}, copies bigint",
-            summed(*CUSTOMERS.columns),
-        )
-        self.orders = LiveTable(
-            self.folder / "orders",
+    buyers_only: bool
+
+    def __init__(self, shop: Shop):
+        super().__init__(shop)
+        self.orders = self.live_table(
+            "orders",
             "order_id bigint, customer_id bigint, copies bigint",
             summed("order_id", "customer_id"),
         )
-        self.amounts = LiveTable(
-            self.folder / "amounts", f"order_id bigint, {_AMOUNTS}", summed("order_id")
+        self.amounts = self.live_table("amounts", f"order_id bigint, {_AMOUNTS}", summed("order_id"))
+        self.customers = self.live_table(
+            "customers", f"{CUSTOMERS.schema}, copies bigint", summed(*CUSTOMERS.columns)
         )
-        self.totals = LiveTable(
-            self.folder / "totals",
-            "customer_name string, city string, "
-            "total_orders bigint, total_items bigint, total_spent bigint",
-            summed(*self.LABELS),
+        self.totals = self.live_table(
+            "totals",
+            f"customer_name string, city string, total_orders bigint, {_AMOUNTS}",
+            summed(*NAME_AND_CITY),
         )
 
     def stream(self) -> DataFrame:
-        return self.rows(CUSTOMERS, ORDERS, ORDER_ITEMS)
+        rows = self.mixed_rows(ORDERS, ORDER_ITEMS, CUSTOMERS)
+        return rows.select("topic", "order_id", "quantity", "price", *CUSTOMERS.columns)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        customers, orders, amounts = self._remember(batch, batch_id)
+        arrived = orders, amounts, customers = self._remember(batch, batch_id)
+        if batch_id == 0:
+            self.totals.commit(batch_id, customer_totals(*arrived, self.buyers_only))
+            return
 
         # The report adds up over order ids, so only these need to be looked at again.
         of_resent = self.orders.matching(batch_id, customers.select("customer_id"))
@@ -148,22 +140,41 @@ class CustomerOrderSummary(StreamJob):
         with cached(order_ids), cached(self.orders.matching(batch_id, order_ids)) as old_orders:
             customer_ids = union_all([customers, orders, old_orders]).select("customer_id")
             old = (
-                self.customers.matching(batch_id, customer_ids),
                 old_orders,
                 self.amounts.matching(batch_id, order_ids),
+                self.customers.matching(batch_id, customer_ids),
             )
-            new = map(union_all, zip(old, (customers, orders, amounts)))
-            change = difference(customer_totals(*new), customer_totals(*old), *self.LABELS)
-            self.totals.commit(batch_id, change)
-
-    def result(self) -> DataFrame:
-        return self.totals.read().orderBy(F.desc_nulls_last("total_spent"))
+            new = map(union_all, zip(old, arrived))
+            before, after = (customer_totals(*tables, self.buyers_only) for tables in (old, new))
+            self.totals.commit(batch_id, difference(after, before, *NAME_AND_CITY))
 
     def _remember(self, batch: DataFrame, batch_id: int) -> list[DataFrame]:
         changes = {
-            self.customers: with_copies(from_topic(batch, CUSTOMERS), *CUSTOMERS.columns),
             self.orders: with_copies(from_topic(batch, ORDERS), "order_id", "customer_id"),
             self.amounts: self.amounts.fold(line_amounts(from_topic(batch, ORDER_ITEMS))),
+            self.customers: with_copies(from_topic(batch, CUSTOMERS), *CUSTOMERS.columns),
         }
         with cached(batch):
-            return concurrently(self.spark, lambda t: t.commit(batch_id, changes[t]), changes)
+            return concurrently(
+                self.spark, lambda table: table.commit(batch_id, changes[table]), changes
+            )
+
+
+class CustomerOrderSummary(CustomerTotals):
+    """Orders, units and spending of every customer name and city."""
+
+    name = "customer_order_summary"
+    buyers_only = False
+
+    def result(self) -> DataFrame:
+        return as_customer_summary(self.totals.read())
+
+
+class RevenueByCustomer(CustomerTotals):
+    """Orders with lines and their revenue per customer name and city."""
+
+    name = "revenue_by_customer"
+    buyers_only = True
+
+    def result(self) -> DataFrame:
+        return as_customer_revenue(self.totals.read())

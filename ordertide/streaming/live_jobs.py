@@ -1,33 +1,24 @@
 """The live results that can run next to the ingest, by name."""
 
-from ordertide.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, ShopTables
-from ordertide.sources.topics import Topics
-from ordertide.sources.warehouse import Warehouse
 from ordertide.streaming import aggregates, current_rows, joined_totals, order_matching, sessions
-from ordertide.streaming.jobs import StreamJob
 
-# Each job with the lake tables that it takes besides the topics.
 LIVE_JOBS = {
-    job.name: (job, feeds)
-    for job, *feeds in [
-        (aggregates.TotalRevenue,),
-        (aggregates.OrdersOverTime,),
-        (aggregates.IngestHealth,),
-        (aggregates.TopProducts, PRODUCTS),
-        (aggregates.TrendingProducts,),
-        (aggregates.BestSellers,),
-        (current_rows.DistinctOrders,),
-        (current_rows.CurrentCustomers, CUSTOMERS),
-        (joined_totals.DailySales, ORDERS, ORDER_ITEMS),
-        (joined_totals.RevenueByCategory,),
-        (joined_totals.CustomerOrderSummary,),
-        (order_matching.OrderLineMatch,),
-        (order_matching.OrdersWithoutLines,),
-        (sessions.CustomerSessions,),
-    ]
+    job.name: job
+    for job in (
+        aggregates.TotalRevenue,
+        aggregates.OrdersOverTime,
+        aggregates.IngestHealth,
+        aggregates.BestSellers,
+        aggregates.TopProducts,
+        aggregates.TrendingProducts,
+        current_rows.DistinctOrders,
+        current_rows.CurrentCustomers,
+        joined_totals.DailySales,
+        joined_totals.RevenueByCategory,
+        joined_totals.RevenueByCustomer,
+        joined_totals.CustomerOrderSummary,
+        order_matching.OrderLineMatch,
+        order_matching.OrdersWithoutLines,
+        sessions.CustomerSessions,
+    )
 }
-
-
-def live_job(name: str, topics: Topics, warehouse: Warehouse, history: ShopTables) -> StreamJob:
-    job, feeds = LIVE_JOBS[name]
-    return job(topics, warehouse, *map(history.of, feeds))

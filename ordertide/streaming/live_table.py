@@ -7,127 +7,134 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordertide.operators.combine import union_all
+from ordertide.operators.combine import lookup, union_all
 from ordertide.operators.sales import sums
 from ordertide.sources.folders import Folder
 
 # Reduces any number of change rows to fewer rows of the same columns and the same net effect.
 Fold = Callable[[DataFrame], DataFrame]
 
-# The batch id for rows that a table holds before its stream starts.
-START = -1
-
-# Merged folders are merged again this many times at most, which bounds the work of any one batch.
+# Merged folders are merged again up to this level, which bounds the work of any one batch.
 _MERGE_LEVELS = 4
 
 
 def summed(*keys: str) -> Fold:
     """Changes are amounts to add to the row with their `keys`."""
-    return lambda rows: rows.groupBy(*keys).agg(*sums(*(c for c in rows.columns if c not in keys)))
+    return lambda rows: rows.groupBy(*keys).agg(*sums(*_values(rows, keys)))
 
 
 def upserted(*keys: str) -> Fold:
     """Changes replace the row with their `keys`; the one with the highest batch_id stands."""
 
     def fold(rows: DataFrame) -> DataFrame:
-        values = F.struct(*(column for column in rows.columns if column not in keys))
-        newest = rows.groupBy(*keys).agg(F.max_by(values, "batch_id").alias("newest"))
-        return newest.select(*keys, "newest.*")
+        newest = F.max_by(F.struct(*_values(rows, keys)), "batch_id")
+        return rows.groupBy(*keys).agg(newest.alias("newest")).select(*keys, "newest.*")
 
     return fold
 
 
 def netted(rows: DataFrame) -> DataFrame:
     """Changes insert a row (weight 1) or take it back (weight -1)."""
-    return summed(*rows.drop("weight").columns)(rows).where("weight <> 0")
+    return summed(*_values(rows, ("weight",)))(rows).where("weight <> 0")
 
 
 def difference(new: DataFrame, old: DataFrame, *keys: str) -> DataFrame:
     """The `summed` changes that turn `old` into `new`."""
-    undone = old.withColumns({name: -F.col(name) for name in old.columns if name not in keys})
+    undone = old.selectExpr(*keys, *(f"-{name} AS {name}" for name in _values(old, keys)))
     return summed(*keys)(union_all([new, undone]))
 
 
+def exchange(removed: DataFrame, added: DataFrame) -> DataFrame:
+    """The `netted` changes that take `removed` back and insert `added`."""
+    return union_all([removed.selectExpr("*", "-1 AS weight"), added.selectExpr("*", "1 AS weight")])
+
+
 class LiveTable:
-    """Every batch adds one folder of changes, and readers fold them together.
+    """Every batch adds one Parquet folder of changes, and readers `fold` them together.
 
     A batch therefore writes as much as it changes, whatever the table's size, and a replayed batch
-    finds the table as it was the first time. Every `fan_in` folders are also merged into one,
-    which keeps the number to read logarithmic. Folder "16-32" holds the batches 15 to 30.
+    finds the table as it was the first time. Every `fan_in` folders are also merged into one, such
+    as "16-31" for those batches, which keeps the number to read logarithmic.
     """
 
     def __init__(self, folder: Folder, schema: str, fold: Fold | None = None, fan_in: int = 16):
         self.folder = folder
         self.schema = StructType.fromDDL(schema)
         self.fold = fold or (lambda rows: rows)
-        self.fan_in = fan_in
+        self._start = folder / "start"
+        self._spans = [fan_in**level for level in range(_MERGE_LEVELS + 1)]
+
+    def start_from(self, rows: DataFrame) -> DataFrame:
+        """Store the rows that precede all batches unless an earlier run did, and return those."""
+        if not self._start.exists():
+            self._start.write_once(rows.to(self.schema).sortWithinPartitions(1))
+        return self._start.read(self.schema)
 
     def commit(self, batch_id: int, changes: DataFrame) -> DataFrame:
         """Store the changes of a batch unless an earlier attempt did, and return those stored."""
-        end = batch_id - START + 1
-        own = self._part(end - 1, end)
+        own, end = self._part(batch_id, 1), batch_id + 1
         own.write_once(changes.to(self.schema))
-        for span in (self.fan_in**level for level in range(1, _MERGE_LEVELS + 1)):
+        for span in self._spans[1:]:
             if end % span == 0:
-                merged = self.fold(self._rows(self._covering(end - span, end)))
-                self._part(end - span, end).write_once(merged.sortWithinPartitions(1))
+                merged = self.fold(self._rows(self._parts(end - span, end)))
+                self._part(end - span, span).write_once(merged.sortWithinPartitions(1))
         return own.read(self.schema)
 
-    def has_start(self) -> bool:
-        return self._part(0, 1).exists()
-
     def read(self) -> DataFrame:
         """The table after the last committed batch."""
-        return self.fold(self._rows(self._covering(0, math.inf)))
-
-    def before(self, batch_id: int) -> DataFrame:
-        """The changes of all earlier batches, not folded."""
-        return self._rows(self._covering(0, batch_id - START))
+        return self.fold(self._rows(self._all_before(math.inf)))
 
     def matching(self, batch_id: int, keys: DataFrame) -> DataFrame:
-        """The changes of earlier batches that equal a row of `keys` in its columns.
+        """The changes before a batch, not folded, that equal a row of `keys` in its columns.
 
-        The first column of `keys` must be a number that grows over time, like an id or an hour.
-        Its ranges are pushed into the scan, which then skips most of a long history.
+        The first column of `keys` must be a number. Its ranges are pushed into the scan, which
+        skips most of a long history if the number grows over time, like an order id or an hour.
         """
-        parts = self._covering(0, batch_id - START)
+        parts = self._all_before(batch_id)
         rows = self._rows(parts)
         if not parts:
             return rows
-        found = rows.where(_in_ranges(keys)).join(keys.distinct(), keys.columns, "semi")
+        found = lookup(rows.where(_in_ranges(keys)), keys.distinct(), keys.columns, "semi")
         return found.select(*rows.columns)
 
-    def _covering(self, start: int, end: float) -> list[Folder]:
-        """The fewest folders that hold each stored change from `start` up to `end` once.
+    def _all_before(self, end: float) -> list[Folder]:
+        return [self._start, *self._parts(0, end)] if self._start.exists() else self._parts(0, end)
+
+    def _parts(self, first: int, end: float) -> list[Folder]:
+        """The fewest folders that hold each stored batch from `first` up to `end` once.
 
         They are looked for by name, because a stream that has run for months has too many to list.
         """
         found = []
-        while start < end:
-            spans = (self.fan_in**level for level in range(_MERGE_LEVELS, -1, -1))
-            aligned = (start + span for span in spans if start % span == 0 and start + span <= end)
-            stop = next((stop for stop in aligned if self._part(start, stop).exists()), None)
-            if stop:
-                found.append(self._part(start, stop))
-            elif start > 0 and end == math.inf:
-                break
-            elif start > 0:
-                raise FileNotFoundError(f"{self.folder.path} has lost batch {start + START}")
-            start = stop or 1
+        for span in reversed(self._spans):
+            while first + span <= end and (part := self._part(first, span)).exists():
+                found.append(part)
+                first += span
+        if first < end < math.inf:
+            raise FileNotFoundError(f"{self.folder.path} has lost batch {first}")
         return found
 
-    def _part(self, start: int, end: int) -> Folder:
-        return self.folder / f"{start}-{end}"
+    def _part(self, first: int, span: int) -> Folder:
+        return self.folder / f"{first}-{first + span - 1}"
 
     def _rows(self, parts: list[Folder]) -> DataFrame:
         rows = self.folder.spark.read.schema(self.schema).parquet(*(part.path for part in parts))
         return rows if parts else rows.limit(0)
 
 
+def _values(rows: DataFrame, keys: tuple[str, ...]) -> list[str]:
+    return [column for column in rows.columns if column not in keys]
+
+
 def _in_ranges(keys: DataFrame) -> Column:
-    """A filter that passes every value of the first column, as at most 512 ranges."""
+    """A filter that passes every value of the first column, as at most 130 ranges.
+
+    They double in width with the distance from the median, so a few stragglers stretch none far.
+    """
     key = keys.columns[0]
-    magnitude = F.expr(f"floor(4 * sign({key}) * log2(abs(double({key})) + 1))")
-    ranges = keys.groupBy(magnitude).agg(F.min(key), F.max(key)).collect()
+    median = keys.agg(F.approx_percentile(key, 0.5, 100)).first()[0] or 0
+    distance = f"(double({key}) - {median})"
+    band = F.expr(f"sign({distance}) * ceil(log2(abs({distance}) + 1))")
+    ranges = keys.groupBy(band).agg(F.min(key), F.max(key)).collect()
     tests = [f"({key} >= {low} AND {key} <= {high})" for _, low, high in ranges]
     return F.expr(" OR ".join(tests) or "false")

@@ -9,26 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.feeds import ORDER_ITEMS, ORDERS
-from ordertide.functions.money import line_value
-from ordertide.functions.times import MICROS_PER_HOUR, micros_between, time_slot
+from ordertide.functions.money import LINE_VALUE
+from ordertide.functions.times import time_slot
 from ordertide.operators.combine import union_all
-from ordertide.sources.topics import Topics
-from ordertide.sources.warehouse import Warehouse
-from ordertide.streaming.jobs import StreamJob, cached, from_topic
-from ordertide.streaming.live_table import LiveTable, netted
+from ordertide.session import cached
+from ordertide.shop import Shop
+from ordertide.streaming.jobs import StreamJob, from_topic
+from ordertide.streaming.live_table import exchange, netted
 
 _KEY = ["hour", "order_id"]
 
 
-def _with_hour(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("hour", time_slot("published_at", 60))
-
-
-def _in_nearby_hours(rows: DataFrame) -> DataFrame:
-    """Each row under its own hour and the two next to it, where all its matches lie."""
-    return rows.withColumn("hour", F.expr("explode(array(hour - 1, hour, hour + 1))"))
-
-
 class OrderLineMatch(StreamJob):
     """Appends each matching order and line to `matched_lines` when the second of them arrives."""
 
@@ -38,18 +29,18 @@ class OrderLineMatch(StreamJob):
         "order_date string, product_id bigint, quantity int, line_value bigint"
     )
 
-    def __init__(self, topics: Topics, warehouse: Warehouse):
-        super().__init__(topics, warehouse)
-        warehouse.create_table(self.name, self.SCHEMA)
-        self.seen = LiveTable(
-            self.folder / "seen",
+    def __init__(self, shop: Shop):
+        super().__init__(shop)
+        self.warehouse.create_table(self.name, self.SCHEMA)
+        self.seen = self.live_table(
+            "seen",
             "hour bigint, order_id bigint, topic string, msg_offset bigint, "
             "published_at timestamp_ntz, customer_id bigint, order_date string, "
             "product_id bigint, quantity int, price int",
         )
 
     def stream(self) -> DataFrame:
-        return _with_hour(self.rows(ORDERS, ORDER_ITEMS))
+        return _with_hour(self.mixed_rows(ORDERS, ORDER_ITEMS)).drop("order_item_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         new = self.seen.commit(batch_id, batch)
@@ -62,23 +53,22 @@ class OrderLineMatch(StreamJob):
 
     @staticmethod
     def _pairs(with_orders: DataFrame, with_lines: DataFrame) -> DataFrame:
-        orders = _in_nearby_hours(from_topic(with_orders, ORDERS)).alias("order")
+        orders = _in_nearby_hours(from_topic(with_orders, ORDERS)).alias("header")
         lines = from_topic(with_lines, ORDER_ITEMS).alias("line")
-        apart = F.abs(micros_between("order.published_at", "line.published_at"))
         return (
             orders.join(lines, _KEY)
-            .where(apart <= MICROS_PER_HOUR)
-            .select(
-                F.col("order.msg_offset").alias("order_offset"),
-                F.col("line.msg_offset").alias("line_offset"),
+            .where("abs(header.published_at - line.published_at) <= INTERVAL 1 HOUR")
+            .selectExpr(
+                "header.msg_offset AS order_offset",
+                "line.msg_offset AS line_offset",
                 "order_id",
-                "order.customer_id",
-                "order.order_date",
+                "header.customer_id",
+                "header.order_date",
                 "line.product_id",
                 "line.quantity",
                 "line.price",
             )
-            .withColumn("line_value", line_value())
+            .withColumn("line_value", F.expr(LINE_VALUE))
             .drop("price")
         )
 
@@ -88,23 +78,23 @@ class OrdersWithoutLines(StreamJob):
 
     name = "orders_without_lines"
 
-    def __init__(self, topics: Topics, warehouse: Warehouse):
-        super().__init__(topics, warehouse)
+    def __init__(self, shop: Shop):
+        super().__init__(shop)
         # Whether any line of an hour is near enough shows from the first and the last alone.
-        self.line_times = LiveTable(
-            self.folder / "line_times",
+        self.line_times = self.live_table(
+            "line_times",
             "hour bigint, order_id bigint, first_time timestamp_ntz, last_time timestamp_ntz",
             self._first_and_last,
         )
-        self.unmatched = LiveTable(
-            self.folder / "unmatched",
+        self.unmatched = self.live_table(
+            "unmatched",
             "hour bigint, order_offset bigint, published_at timestamp_ntz, order_id bigint, "
             "customer_id bigint, weight bigint",
             netted,
         )
 
     def stream(self) -> DataFrame:
-        rows = _with_hour(self.rows(ORDERS, ORDER_ITEMS))
+        rows = _with_hour(self.mixed_rows(ORDERS, ORDER_ITEMS))
         return rows.select(*_KEY, "topic", "msg_offset", "published_at", "customer_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -118,8 +108,7 @@ class OrdersWithoutLines(StreamJob):
             cleared = self._join_lines(netted(waiting), lines, "semi")
             old_lines = self.line_times.matching(batch_id, _in_nearby_hours(orders).select(*_KEY))
             added = self._join_lines(orders, union_all([old_lines, lines]), "anti")
-            changes = [cleared.withColumn("weight", F.lit(-1)), added.withColumn("weight", F.lit(1))]
-            self.unmatched.commit(batch_id, union_all(changes))
+            self.unmatched.commit(batch_id, exchange(cleared.drop("weight"), added))
 
     def result(self) -> DataFrame:
         """Every order without a line so far: the final verdict once the input has ended."""
@@ -127,7 +116,7 @@ class OrdersWithoutLines(StreamJob):
 
     def alerts(self, now: Column) -> DataFrame:
         """The orders without a line whose hour has run out by `now`, a UTC time."""
-        return self.result().where(micros_between("published_at", now) > MICROS_PER_HOUR)
+        return self.result().where(F.expr("published_at + INTERVAL 1 HOUR") < now)
 
     @staticmethod
     def _first_and_last(times: DataFrame) -> DataFrame:
@@ -138,7 +127,16 @@ class OrdersWithoutLines(StreamJob):
     @staticmethod
     def _join_lines(orders: DataFrame, line_times: DataFrame, how: str) -> DataFrame:
         near = F.expr(
-            """order.hour = line.hour AND order.order_id = line.order_id AND order.published_at
+            """header.hour = line.hour AND header.order_id = line.order_id AND header.published_at
             BETWEEN line.first_time - INTERVAL 1 HOUR AND line.last_time + INTERVAL 1 HOUR"""
         )
-        return orders.alias("order").join(_in_nearby_hours(line_times).alias("line"), near, how)
+        return orders.alias("header").join(_in_nearby_hours(line_times).alias("line"), near, how)
+
+
+def _with_hour(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("hour", time_slot("published_at", 60))
+
+
+def _in_nearby_hours(rows: DataFrame) -> DataFrame:
+    """Each row under its own hour and the two next to it, where all its matches lie."""
+    return rows.withColumn("hour", F.expr("explode(array(hour - 1, hour, hour + 1))"))

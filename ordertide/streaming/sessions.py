@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.feeds import ORDERS
-from ordertide.functions.times import MICROS_PER_MINUTE, micros_between, time_slot
+from ordertide.functions.times import time_slot
 from ordertide.operators.combine import lookup, union_all
 from ordertide.operators.sales import dated_orders
-from ordertide.sources.topics import Topics
-from ordertide.sources.warehouse import Warehouse
-from ordertide.streaming.jobs import StreamJob, cached
-from ordertide.streaming.live_table import LiveTable, netted
+from ordertide.session import cached
+from ordertide.shop import Shop
+from ordertide.streaming.jobs import StreamJob
+from ordertide.streaming.live_table import exchange, netted
 
 _SLOT = ["slot", "customer_id"]
-_SESSION = ["customer_id", "session_start", "session_end"]
 
 
 class CustomerSessions(StreamJob):
@@ -21,23 +20,24 @@ class CustomerSessions(StreamJob):
 
     `session_window` needs a watermark to emit anything and sorts a customer's orders in one task.
     Here time is cut into slots as long as the gap. Orders of one slot always share a session, so
-    only a customer's slots are sorted, and their number depends on the calendar alone.
+    only a customer's slots are sorted, and their number depends on the calendar alone. A session
+    is stored under each of its slots, where the orders next to it will look for it.
     """
 
     name = "customer_sessions"
 
-    def __init__(self, topics: Topics, warehouse: Warehouse, gap_minutes: int = 30):
-        super().__init__(topics, warehouse)
+    def __init__(self, shop: Shop, gap_minutes: int = 30):
+        super().__init__(shop)
         self.gap_minutes = gap_minutes
-        self.orders = LiveTable(
-            self.folder / "orders",
+        self.orders = self.live_table(
+            "orders",
             "slot bigint, customer_id bigint, order_id bigint, order_time timestamp_ntz",
             lambda rows: rows.distinct(),
         )
-        self.sessions = LiveTable(
-            self.folder / "sessions",
-            "customer_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
-            "total_orders bigint, weight bigint",
+        self.sessions = self.live_table(
+            "sessions",
+            "slot bigint, customer_id bigint, session_start timestamp_ntz, "
+            "session_end timestamp_ntz, total_orders bigint, weight bigint",
             netted,
         )
 
@@ -48,33 +48,29 @@ class CustomerSessions(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Take back the sessions next to the batch's orders, and build them again with these."""
         arrived = self.orders.commit(batch_id, batch.distinct())
-        stored = netted(self.sessions.matching(batch_id, arrived.select("customer_id")))
-        nearby = arrived.withColumn("slot", F.expr("explode(array(slot - 1, slot, slot + 1))"))
-        reached = self._per_slot(stored).join(nearby.select(*_SLOT).distinct(), _SLOT, "semi")
-        with cached(reached.drop("slot").distinct()) as reopened:
-            earlier = self.orders.matching(batch_id, self._per_slot(reopened).select(*_SLOT))
-            rebuilt = self._sessions(union_all([earlier, arrived]))
-            changes = [
-                reopened.withColumn("weight", F.lit(-1)),
-                rebuilt.withColumn("weight", F.lit(1)),
-            ]
-            self.sessions.commit(batch_id, union_all(changes))
+        nearby = arrived.selectExpr("explode(array(slot - 1, slot, slot + 1)) AS slot", "customer_id")
+        reached = netted(self.sessions.matching(batch_id, nearby)).drop("slot", "weight").distinct()
+        with cached(self._per_slot(reached)) as reopened:
+            earlier = self.orders.matching(batch_id, reopened.select(*_SLOT))
+            rebuilt = self._per_slot(self._sessions(union_all([earlier, arrived])))
+            self.sessions.commit(batch_id, exchange(reopened, rebuilt))
 
     def result(self) -> DataFrame:
-        return self.sessions.read().drop("weight")
+        in_first_slot = F.col("slot") == time_slot("session_start", self.gap_minutes)
+        return self.sessions.read().where(in_first_slot).drop("slot", "weight")
 
     def _per_slot(self, sessions: DataFrame) -> DataFrame:
-        ends = (time_slot(end, self.gap_minutes) for end in _SESSION[1:])
+        ends = (time_slot(end, self.gap_minutes) for end in ("session_start", "session_end"))
         return sessions.withColumn("slot", F.explode(F.sequence(*ends)))
 
     def _sessions(self, orders: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("customer_id").orderBy("slot")
-        quiet = micros_between(F.lag("last_time").over(in_order), "first_time")
-        continues = quiet <= self.gap_minutes * MICROS_PER_MINUTE
+        continues = f"first_time - time_before <= INTERVAL {self.gap_minutes} MINUTE"
         slots = (
             orders.groupBy(*_SLOT)
             .agg(F.min("order_time").alias("first_time"), F.max("order_time").alias("last_time"))
-            .withColumn("opens_at", F.when(continues, None).otherwise(F.col("first_time")))
+            .withColumn("time_before", F.lag("last_time").over(in_order))
+            .withColumn("opens_at", F.expr(f"IF({continues}, NULL, first_time)"))
             .select(*_SLOT, F.max("opens_at").over(in_order).alias("session_start"))
         )
         return (

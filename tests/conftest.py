@@ -4,8 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from ordertide.session import configure
-from ordertide.sources.exports import fresh_warehouse
+from ordertide.session import STARTUP_SETTINGS, configure
+from ordertide.shop import Shop, scratch_warehouse
+from ordertide.sources.topics import FolderTopics
 from tests.awkward_shop import awkward_shop
 from tests.support import write_export
 
@@ -15,6 +16,8 @@ def spark(tmp_path_factory):
     # A zone with daylight saving, to show up any result that depends on the session's zone.
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=STARTUP_SETTINGS)
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
@@ -48,7 +51,13 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def warehouse(spark):
-    return fresh_warehouse(spark)
+    return scratch_warehouse(spark)
+
+
+@pytest.fixture
+def shop(spark, warehouse, tmp_path):
+    """A running shop with an empty lake, whose topics are what a test delivers to `tmp_path`."""
+    return Shop(spark, topics=FolderTopics(spark, str(tmp_path)), warehouse=warehouse)
 
 
 @pytest.fixture

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide.feeds import FEEDS, Feed, ShopTables
+from ordertide.feeds import FEEDS, Feed
 from ordertide.sources.folders import Folder
 from ordertide.sources.topics import MESSAGE_SCHEMA
 
@@ -41,8 +41,8 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: str | Feed) -> Dat
     return spark.createDataFrame(arrow_table(list(rows), schema), schema)
 
 
-def shop_tables(spark: SparkSession, lake: RowsByFeed) -> ShopTables:
-    return ShopTables(*(frame(spark, lake.get(feed, []), feed) for feed in FEEDS))
+def lake_of(spark: SparkSession, rows: RowsByFeed) -> dict[Feed, DataFrame]:
+    return {feed: frame(spark, rows.get(feed, []), feed) for feed in FEEDS}
 
 
 def as_messages(payloads: Iterable[str | None], first_offset: int = 0) -> list[tuple]:

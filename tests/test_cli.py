@@ -1,40 +1,75 @@
 import pytest
+from pyspark.errors import PySparkException
 
 from ordertide.cli import main
-from ordertide.feeds import ORDER_ITEMS
-from ordertide.plans import sql
-from tests.support import assert_matches_sql
+from ordertide.feeds import ORDER_ITEMS, PRODUCTS
+from ordertide.plans import all_queries, sql
+from tests.support import as_messages, assert_matches_sql, deliver
 
+pytestmark = pytest.mark.usefixtures("spark")
 
-def test_from_publishing_to_reports(spark, awkward, awkward_dir, tmp_path, capsys):
-    def run(*arguments: str) -> str:
+
+@pytest.fixture
+def run(tmp_path, capsys):
+    """Run a command on a warehouse and topics of the test's own, and give what it prints."""
+
+    def run_command(*arguments: str) -> str:
         places = ["--warehouse", str(tmp_path / "lake"), "--topics", str(tmp_path / "topics")]
-        main([*places, "--namespace", "shop", *arguments])
+        main([*places, "--namespace", tmp_path.name, *arguments])
         return capsys.readouterr().out
 
+    return run_command
+
+
+def test_from_publishing_to_reports(run, awkward, awkward_dir, tmp_path):
     lines = awkward[0][ORDER_ITEMS]
     revenue = str(sum(quantity * price for *_, quantity, price in lines))
     run("set-up")
-    run("publish", awkward_dir)
+    run("--export", awkward_dir, "publish")
     run("ingest", "--once")
     run("live", "total_revenue", "--once")
 
-    assert "shop" in run("namespaces").split()
+    assert tmp_path.name in run("namespaces").split()
     assert "ingest_commits" in run("tables")
     assert "order_items" in run("commits")
     assert "0 rows inserted" in run("backfill", "--feeds", "products")
     assert revenue in run("show", "total_revenue")
     assert revenue in run("report", "Total Revenue")
-    assert str(len(lines)) in run("sql", "SELECT count(*) FROM shop.order_items")
+    assert revenue in run("query", "revenue_reconciliation")
+    assert str(len(lines)) in run("sql", f"SELECT count(*) FROM {tmp_path.name}.order_items")
+
+
+def test_mended_messages_are_backfilled_once(run, tmp_path):
+    # A made-up message with a trailing comma.
+    payload = '{"product_id": 1, "product_name": "Saw", "category": "Tools", "price": 9,}'
+    deliver(tmp_path / "topics", PRODUCTS, as_messages([payload]))
+    for count in (1, 0):
+        assert f"{count} rows inserted" in run("backfill", "--salvaged", "--feeds", "products")
 
 
 def test_a_query_writes_its_whole_result(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "result")
-    main(["--output", output, "query", "order_totals", awkward_dir])
+    main(["--export", awkward_dir, "--output", output, "query", "order_totals"])
     assert_matches_sql(spark.read.parquet(output), awkward_dir, sql.statement("order_totals"))
 
 
-@pytest.mark.usefixtures("spark")
+def test_a_query_takes_its_settings(awkward_dir, capsys):
+    query = ["--export", awkward_dir, "--rows", "99", "query"]
+    main([*query, "order_volume_anomalies", "first_day=2025-07-06", "last_day=2025-07-06"])
+    assert capsys.readouterr().out.count("|2025-07-06 ") == 24
+    with pytest.raises(PySparkException, match="unreadable order date"):
+        main([*query, "orders_over_time", "strict=true"])
+    with pytest.raises(SystemExit, match="no setting 'speed'"):
+        main([*query, "total_revenue", "speed=2"])
+
+
+def test_every_query_is_listed_with_its_purpose(capsys):
+    main(["queries"])
+    listing = capsys.readouterr().out.splitlines()
+    assert [line.split()[0] for line in listing] == list(all_queries())
+    assert all(len(line.split()) > 4 for line in listing)
+
+
 def test_a_missing_place_is_named():
     with pytest.raises(SystemExit, match="--topics or --kafka"):
         main(["ingest"])

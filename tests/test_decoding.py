@@ -8,7 +8,7 @@ import re
 import pytest
 
 from ordertide.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Feed
-from ordertide.functions.json_decoding import is_plain
+from ordertide.functions.json_payloads import is_plain
 from ordertide.operators.messages import accepted_rows, coerced_fields, rejected_messages
 from ordertide.sources.topics import MESSAGE_SCHEMA
 from tests.support import as_messages, frame
@@ -72,6 +72,7 @@ ACCEPTED = [
     GOOD.replace("1", "9").replace("}", ', "order\\u005fid": 1}'),
     GOOD.replace("}", ', "note": "' + "long " * 50_000 + '"}'),
     GOOD.replace("}", ', "n": 1' * 20_000 + "}"),
+    GOOD.replace("}", ', "was": "order_id", "old_order_id": 9, ":": ", "}'),
     GOOD.replace("}", ', "meta": {"order_id": 9, "tags": ["a}"]}}'),
 ]
 
@@ -130,7 +131,7 @@ def test_bad_messages_are_reported_whole_and_never_ingested(spark):
 
 
 def test_only_values_that_need_converting_are_listed(spark):
-    payload = '{"product_id": 3000000000, "product_name": 2.0, "category": "c", "price": 3000000000}'
+    payload = json.dumps(dict(zip(PRODUCTS.columns, [3000000000, 2.0, "c", 3000000000])))
     messages = frame(spark, as_messages([payload, '{"product_id": "1"}']), MESSAGE_SCHEMA)
     assert sorted(coerced_fields(messages, PRODUCTS).collect()) == [
         ("products", 0, "price", "integer", -1294967296, None),
@@ -167,7 +168,8 @@ def random_payload(chance: random.Random, feed: Feed) -> str:
 def mutated(chance: random.Random, text: str) -> str:
     for _ in range(chance.choice([0, 0, 1, 1, 2])):
         at = chance.randrange(len(text))
-        text = text[:at] + chance.choice(['', *'"\\,:{}[] \n0-.e7u']) + text[at + chance.randrange(2) :]
+        inserted = chance.choice(["", *'"\\,:{}[] \n0-.e7u'])
+        text = text[:at] + inserted + text[at + chance.randrange(2) :]
     return text
 
 
@@ -178,7 +180,7 @@ def by_hand(feed: Feed, payload: str) -> tuple | None:
     except (ValueError, KeyError, TypeError):
         return None
     bits = {"int": 32, "bigint": 64}
-    return tuple(as_text(v) if kind == "string" else as_integer(v, bits[kind]) for v, kind in values)
+    return tuple(as_integer(v, bits[kind]) if kind in bits else as_text(v) for v, kind in values)
 
 
 def as_integer(value, bits: int) -> int:

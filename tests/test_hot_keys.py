@@ -2,17 +2,18 @@
 
 import itertools
 import random
-from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from ordertide.feeds import ORDER_ITEMS
-from ordertide.operators import baskets
+from ordertide.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS
+from ordertide.operators import attribution, marts, reports
 from ordertide.operators.combine import lookup
 from ordertide.operators.graphs import connected_components
 from ordertide.operators.ordered import Sorted, max_before, min_after, sum_after, sum_before
-from tests.support import bag, frame
+from ordertide.plans import all_queries, sql
+from ordertide.shop import Shop
+from tests.support import assert_matches_sql, bag, frame
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -46,8 +47,9 @@ def test_running_aggregates_carry_across_slices(spark, group):
         before, after = [v for t, v in peers if t < time], [v for t, v in peers if t > time]
         return time, sum(before), sum(after), max(before, default=None), min(after, default=None)
 
-    value = F.col("value")
-    found = sliced.scan(a=sum_before(value), b=sum_after(value), c=max_before(value), d=min_after(value))
+    found = sliced.scan(
+        a=sum_before("value"), b=sum_after("value"), c=max_before("value"), d=min_after("value")
+    )
     assert bag(found.select("time", *"abcd")) == bag(by_hand(key, time) for key, time, _ in rows)
 
 
@@ -63,42 +65,35 @@ def test_components_of_a_long_chain_a_hub_and_loose_nodes(spark):
     assert bag(found) == bag([*expected, (7000, 7000, 1), (7001, 7001, 1)])
 
 
-@pytest.fixture(scope="module")
-def mixed_baskets() -> list[list[int]]:
-    chance = random.Random(5)
-    sizes = [chance.choice([1, 2, 3, 4, 6, 9, 14]) for _ in range(70)] + [30, 30]
-    return [sorted(chance.sample(range(1, 31), size)) for size in sizes]
-
-
-def lines_of(spark, contents: list[list[int]]):
-    rows = [(1, order, product, 1, 1) for order, ids in enumerate(contents, 1) for product in ids]
-    ignored = [(1, 0, 1, 1, 1), (1, 0, 2, 1, 1), (1, 1, 0, 1, 1), (1, 1, 99, -1, 1)]
-    return frame(spark, rows + rows[:30] + ignored, ORDER_ITEMS)
-
-
-def counted_sets(contents: list[list[int]], size: int, least: int) -> dict[tuple, int]:
-    counts = Counter(ids for basket in contents for ids in itertools.combinations(basket, size))
-    return {ids: count for ids, count in counts.items() if count >= least}
-
+@pytest.mark.parametrize(
+    "name", ["revenue_by_customer", "customer_order_summary", "top_products_per_city"]
+)
+def test_results_do_not_depend_on_which_ids_count_as_crowded(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(attribution, "CROWDED_ROWS", 1)
+    assert_matches_sql(all_queries()[name](spark, awkward_dir), awkward_dir, sql.statement(name))
 
-@pytest.mark.parametrize("least", [1, 3, 6])
-def test_pairs_match_a_count_of_all_pairs(spark, mixed_baskets, least):
-    items = baskets.basket_items(lines_of(spark, mixed_baskets))
-    expected = [(*ids, count) for ids, count in counted_sets(mixed_baskets, 2, least).items()]
-    assert bag(baskets.frequent_pairs(items, least, small=4)) == bag(expected)
 
-
-def test_bundles_match_a_count_of_all_subsets(spark, mixed_baskets):
-    expected = [
-        (",".join(map(str, ids)), size, count)
-        for size in (3, 4)
-        for ids, count in counted_sets(mixed_baskets, size, 5).items()
-    ]
-    assert {size for _, size, _ in expected} == {3, 4}
-    assert bag(baskets.frequent_bundles(lines_of(spark, mixed_baskets), 5, small=6)) == bag(expected)
-
-
-def test_baskets_of_the_whole_catalogue_count_without_being_paired_up(spark):
-    catalogue = list(range(1, 60_001))
-    items = baskets.basket_items(lines_of(spark, [catalogue, catalogue, [5, 70], [9]]))
-    assert baskets.frequent_pairs(items, 3).collect() == [(5, 70, 3)]
+def test_the_names_of_a_crowded_id_are_not_paired_with_its_shared_orders(spark):
+    """Account 0 goes by every name and claims every order, each of which has an owner as well."""
+    size = 100_000
+    ids = spark.range(1, size + 1).selectExpr("id", "explode(array(0, id)) AS customer_id")
+    customers = ids.selectExpr("customer_id", "string(id) AS customer_name", "string(id) AS city")
+    orders = ids.withColumnRenamed("id", "order_id")
+    lines = spark.range(1, size + 1).selectExpr(
+        "id AS order_id", "5L AS product_id", "1 AS quantity", "2 AS price"
+    )
+    totals = reports.revenue_by_customer(orders, lines, customers).drop("customer_name", "city")
+    assert totals.groupBy(totals.columns).count().collect() == [(size, 2 * size + 2, size)]
+    best = marts.top_products_per_city(orders, lines, customers).drop("city")
+    assert best.groupBy(best.columns).count().collect() == [(1, 5, size, 2 * size, size)]
+
+
+def test_the_customer_report_reads_the_order_lines_once(spark, awkward_dir, capsys):
+    tables = Shop(spark, awkward_dir).tables(ORDERS, ORDER_ITEMS, CUSTOMERS)
+    report = reports.revenue_by_customer(*tables)
+    report.collect()
+    report.explain()
+    final_plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    scans = [line for line in final_plan.splitlines() if "FileScan" in line]
+    assert sum("quantity" in scan for scan in scans) == 1
+    assert not any("order_date" in scan or "order_item_id" in scan for scan in scans)

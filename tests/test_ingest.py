@@ -9,9 +9,14 @@ from pyspark.errors import StreamingQueryException
 
 from ordertide.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS
 from ordertide.sources.lake import import_history
-from ordertide.sources.topics import FolderTopics
-from ordertide.streaming.ingest import REJECTED_TABLE, Ingest, commit_history, run_ingest
-from tests.support import bag, crash_after_a_write, deliver, message, shop_tables
+from ordertide.streaming.ingest import (
+    REJECTED_TABLE,
+    Ingest,
+    catch_up_and_account,
+    commit_history,
+    run_ingest,
+)
+from tests.support import bag, crash_after_a_write, deliver, lake_of, message
 
 SENT = datetime(2025, 7, 1)
 
@@ -24,48 +29,41 @@ def ids_in(table) -> list[int]:
     return sorted(row.order_id for row in table.collect())
 
 
-@pytest.fixture
-def topics(spark, tmp_path):
-    return FolderTopics(spark, str(tmp_path))
-
-
-def test_a_restart_goes_on_from_the_saved_progress(topics, warehouse, tmp_path, caplog):
+def test_a_restart_goes_on_from_the_saved_progress(shop, tmp_path, caplog):
     deliver(tmp_path, ORDERS, [*orders(range(10)), (10, SENT, "oops"), (11, SENT, "{}")])
-    assert ids_in(Ingest(topics, warehouse, ORDERS).catch_up()) == [*range(10)]
-    assert ids_in(Ingest(topics, warehouse, ORDERS).catch_up()) == [*range(10)]
+    assert ids_in(Ingest(shop, ORDERS).catch_up()) == [*range(10)]
+    assert ids_in(Ingest(shop, ORDERS).catch_up()) == [*range(10)]
     deliver(tmp_path, ORDERS, orders([12]))
-    assert ids_in(Ingest(topics, warehouse, ORDERS).catch_up()) == [*range(10), 12]
+    assert ids_in(Ingest(shop, ORDERS).catch_up()) == [*range(10), 12]
 
     assert "skipped 2 bad messages" in caplog.text
-    assert sorted(warehouse.table(REJECTED_TABLE).collect()) == [
+    assert sorted(shop.warehouse.table(REJECTED_TABLE).collect()) == [
         ("orders", 10, "malformed", "Bad Orders JSON: oops"),
         ("orders", 11, "missing_field", "Bad Orders JSON: {}"),
     ]
 
 
-def test_a_crash_between_table_commit_and_saved_progress_doubles_nothing(
-    topics, warehouse, tmp_path
-):
+def test_a_crash_between_table_commit_and_saved_progress_doubles_nothing(shop, tmp_path):
     deliver(tmp_path, ORDERS, [*orders([1, 2]), (3, SENT, None)])
     with crash_after_a_write(), pytest.raises(StreamingQueryException):
-        Ingest(topics, warehouse, ORDERS).catch_up()
-    assert ids_in(warehouse.table("orders")) == [1, 2]
+        Ingest(shop, ORDERS).catch_up()
+    assert ids_in(shop.warehouse.table("orders")) == [1, 2]
 
-    assert ids_in(Ingest(topics, warehouse, ORDERS).catch_up()) == [1, 2]
-    assert warehouse.table(REJECTED_TABLE).count() == 1
+    assert ids_in(Ingest(shop, ORDERS).catch_up()) == [1, 2]
+    assert shop.warehouse.table(REJECTED_TABLE).count() == 1
 
 
-def test_history_stays_and_repeats_are_appended_again(spark, topics, warehouse, tmp_path):
+def test_history_stays_and_repeats_are_appended_again(spark, shop, tmp_path):
     customer = (1, "Ada", "Oslo")
     for _ in range(2):
-        import_history(warehouse, shop_tables(spark, {CUSTOMERS: [customer]}))
+        import_history(shop.warehouse, lake_of(spark, {CUSTOMERS: [customer]}))
     deliver(tmp_path, CUSTOMERS, [message(CUSTOMERS, n, SENT, *customer) for n in (1, 2)])
-    run_ingest(topics, warehouse, interval=None)
-    assert bag(warehouse.table("customers")) == {customer: 3}
+    run_ingest(shop, interval=None)
+    assert bag(shop.warehouse.table("customers")) == {customer: 3}
 
 
-def test_a_running_ingest_commits_at_its_interval(topics, warehouse, tmp_path):
-    job = Ingest(topics, warehouse, ORDERS)
+def test_a_running_ingest_commits_at_its_interval(shop, tmp_path):
+    job = Ingest(shop, ORDERS)
     query = job.start("200 milliseconds")
     try:
         for order_id in (1, 2):
@@ -79,28 +77,44 @@ def test_a_running_ingest_commits_at_its_interval(topics, warehouse, tmp_path):
         query.stop()
 
 
-def test_commits_are_ten_seconds_apart_by_default(topics, warehouse):
+def test_commits_are_ten_seconds_apart_by_default(shop):
     with patch("pyspark.sql.streaming.DataStreamWriter.trigger") as trigger:
-        Ingest(topics, warehouse, ORDERS).start()
+        Ingest(shop, ORDERS).start()
     trigger.assert_called_once_with(processingTime="10 seconds")
 
 
-def test_one_failing_stream_stops_all_four(spark, topics, warehouse, tmp_path):
+def test_one_failing_stream_stops_all_four(spark, shop, tmp_path):
     (tmp_path / f"topic_{PRODUCTS.name}.parquet").write_text("made-up bytes that are not Parquet")
     with pytest.raises(StreamingQueryException):
-        run_ingest(topics, warehouse, FEEDS, interval="200 milliseconds")
+        run_ingest(shop, FEEDS, interval="200 milliseconds")
     assert spark.streams.active == []
 
 
-def test_the_commit_history_shows_the_backlog_shrinking(topics, warehouse, tmp_path):
+def test_the_commit_history_shows_the_backlog_shrinking(shop, tmp_path):
     for messages in (orders([1, 2]), [*orders([5]), (6, SENT, "oops")]):
         deliver(tmp_path, ORDERS, messages)
-        Ingest(topics, warehouse, ORDERS).catch_up()
+        Ingest(shop, ORDERS).catch_up()
     deliver(tmp_path, ORDERS, orders([9]))
 
-    history = commit_history(topics, warehouse, [ORDERS])
+    history = commit_history(shop, [ORDERS])
     columns = ["batch_id", "appended", "rejected", "last_offset", "backlog", "behind_seconds"]
     assert history.select(columns).collect() == [(0, 2, 0, 2, 3, 7), (1, 1, 1, 6, 1, 4)]
     for row in history.collect():
         waited = row.committed_at - row.newest_published_at
         assert row.delay_seconds == int(waited.total_seconds())
+
+
+def test_each_run_accounts_for_its_own_messages(shop, tmp_path):
+    deliver(tmp_path, ORDERS, orders([1, 2]))
+    assert catch_up_and_account(shop, [ORDERS]).collect() == [("orders", 0, 2, 0, 2, 2, 2)]
+    deliver(tmp_path, ORDERS, [message(ORDERS, 3, SENT, 2, 1, ""), (4, SENT, "oops")])
+    assert catch_up_and_account(shop, [ORDERS]).collect() == [("orders", 2, 2, 1, 1, 3, 2)]
+
+
+def test_lost_progress_repeats_rows_rather_than_skipping_new_ones(shop, tmp_path):
+    deliver(tmp_path, ORDERS, orders([1]))
+    Ingest(shop, ORDERS).catch_up()
+    deliver(tmp_path, ORDERS, orders([2]))
+    forgetful = Ingest(shop, ORDERS)
+    forgetful.folder /= "elsewhere"
+    assert ids_in(forgetful.catch_up()) == [1, 1, 2]

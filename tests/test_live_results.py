@@ -1,65 +1,47 @@
 """Live results do not depend on batching, arrival order, restarts or crashes."""
 
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from ordertide.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, PRODUCTS
-from ordertide.plans import sql
-from ordertide.sources.exports import exported
+from ordertide.feeds import FEEDS, ORDER_ITEMS, ORDERS
+from ordertide.plans import all_queries, sql
+from ordertide.shop import Shop
+from ordertide.sources.lake import import_history
 from ordertide.sources.topics import FolderTopics
-from ordertide.streaming import aggregates, current_rows, joined_totals, order_matching, sessions
-from tests.support import assert_matches_sql, crash_after_a_write, deliver, frame, message
-
-# Each job, the lake tables that it starts from, and the statement of its result.
-JOBS = {
-    "stream_total_revenue": (aggregates.TotalRevenue,),
-    "stream_orders_over_time": (aggregates.OrdersOverTime,),
-    "stream_ingest_health": (aggregates.IngestHealth,),
-    "stream_top_products": (aggregates.TopProducts, PRODUCTS),
-    "stream_trending_products": (aggregates.TrendingProducts,),
-    "stream_dedupe_orders": (current_rows.DistinctOrders,),
-    "upsert_current_customers": (current_rows.CurrentCustomers, CUSTOMERS),
-    "incremental_daily_sales": (joined_totals.DailySales, ORDERS, ORDER_ITEMS),
-    "stream_revenue_by_category": (joined_totals.RevenueByCategory,),
-    "stream_customer_order_summary": (joined_totals.CustomerOrderSummary,),
-    "stream_order_line_match": (order_matching.OrderLineMatch,),
-    "stream_orders_without_lines": (order_matching.OrdersWithoutLines,),
-    "stream_customer_sessions": (sessions.CustomerSessions,),
-}
+from ordertide.streaming import aggregates, joined_totals, order_matching, sessions
+from tests.support import assert_matches_sql, crash_after_a_write, deliver, lake_of, message
+
+LIVE_QUERIES = [name for name in sql.names() if name.startswith(("stream", "upsert", "incremental"))]
 
 NOON = datetime(2025, 7, 1, 12)
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", LIVE_QUERIES)
 def test_shuffled_batches_and_a_crash_give_the_batch_result(
     spark, warehouse, awkward, awkward_dir, tmp_path, name
 ):
-    job_type, *history = JOBS[name]
-
-    def restarted():
-        tables = exported(spark, awkward_dir, *history)
-        return job_type(FolderTopics(spark, str(tmp_path)), warehouse, *tables)
-
+    query = all_queries()[name]
+    shop = Shop(spark, awkward_dir, FolderTopics(spark, str(tmp_path)), warehouse)
     chance = random.Random(name)
     shuffled = {feed: chance.sample(sent, len(sent)) for feed, sent in awkward[1].items()}
     for arrival in range(3):
         for feed in FEEDS:
             deliver(tmp_path, feed, shuffled[feed][arrival::3])
         if arrival == 1:
-            job = restarted()
             with crash_after_a_write(), pytest.raises(StreamingQueryException, match="power cut"):
-                job.catch_up()
+                query(spark, shop)
         else:
-            result = restarted().catch_up()
+            result = query(spark, shop)
     assert_matches_sql(result, awkward_dir, sql.statement(name))
 
 
-def test_a_late_order_joins_two_sessions(spark, warehouse, tmp_path):
-    job = sessions.CustomerSessions(FolderTopics(spark, str(tmp_path)), warehouse)
+def test_a_late_order_joins_two_sessions(shop, tmp_path):
+    job = sessions.CustomerSessions(shop)
     times = [NOON + timedelta(minutes=minutes) for minutes in (0, 30, 60)]
     first, between, last = (message(ORDERS, 0, NOON, 5, 1, time.isoformat()) for time in times)
 
@@ -69,18 +51,18 @@ def test_a_late_order_joins_two_sessions(spark, warehouse, tmp_path):
     assert job.catch_up().collect() == [(1, times[0], times[2], 1)]
 
 
-def test_a_late_row_moves_an_order_and_its_lines_to_an_earlier_day(spark, warehouse, tmp_path):
-    orders = frame(spark, [(5, 1, "2025-07-02")], ORDERS)
-    lines = frame(spark, [(1, 5, 9, 2, 10)], ORDER_ITEMS)
-    job = joined_totals.DailySales(FolderTopics(spark, str(tmp_path)), warehouse, orders, lines)
+def test_a_late_row_moves_an_order_and_its_lines_to_an_earlier_day(spark, shop, tmp_path):
+    history = {ORDERS: [(5, 1, "2025-07-02")], ORDER_ITEMS: [(1, 5, 9, 2, 10)]}
+    import_history(shop.warehouse, lake_of(spark, history))
+    job = joined_totals.DailySales(shop)
     assert job.catch_up().collect() == [(NOON.date() + timedelta(1), 1, 2, 20)]
 
     deliver(tmp_path, ORDERS, [message(ORDERS, 0, NOON, 5, 1, "2025-07-01")])
     assert job.catch_up().collect() == [(NOON.date(), 1, 2, 20)]
 
 
-def test_an_order_alerts_after_its_hour_until_a_delayed_line_clears_it(spark, warehouse, tmp_path):
-    job = order_matching.OrdersWithoutLines(FolderTopics(spark, str(tmp_path)), warehouse)
+def test_an_order_alerts_after_its_hour_until_a_delayed_line_clears_it(shop, tmp_path):
+    job = order_matching.OrdersWithoutLines(shop)
     deliver(tmp_path, ORDERS, [message(ORDERS, 3, NOON, 5, 1, "")])
     job.catch_up()
     assert job.alerts(F.expr("TIMESTAMP_NTZ '2025-07-01 13:00:00'")).collect() == []
@@ -91,26 +73,34 @@ def test_an_order_alerts_after_its_hour_until_a_delayed_line_clears_it(spark, wa
     assert job.catch_up().collect() == []
 
 
-def test_total_revenue_has_one_row_before_any_message(spark, warehouse, tmp_path):
-    job = aggregates.TotalRevenue(FolderTopics(spark, str(tmp_path)), warehouse)
+def test_total_revenue_has_one_row_before_any_message(shop):
+    job = aggregates.TotalRevenue(shop)
     assert job.catch_up().collect() == [(0, None, None)]
 
 
 def test_best_sellers_stay_within_their_bounds_in_fixed_memory(spark, warehouse, tmp_path):
     chance, one_in = random.Random(4), 20
-    sold = [int(chance.paretovariate(0.5)) for _ in range(1800)] + [0] * 120
+    sold = [int(chance.paretovariate(0.5)) for _ in range(9000)] + [*range(-9000, 0)]
+    chance.shuffle(sold)
+    sold += [0] * 1000
     lines = [message(ORDER_ITEMS, n, NOON, n, 1, product, 0, 1) for n, product in enumerate(sold)]
-    for start in range(0, len(lines), 500):
-        deliver(tmp_path, ORDER_ITEMS, [*lines[start : start + 500], (-1, NOON, "made-up junk")])
+    for start in range(0, len(lines), 5000):
+        deliver(tmp_path, ORDER_ITEMS, [*lines[start : start + 5000], (-1, NOON, "made-up junk")])
     topics = FolderTopics(spark, str(tmp_path), {"maxFilesPerTrigger": "1"})
+    job = aggregates.BestSellers(Shop(spark, topics=topics, warehouse=warehouse), one_in)
     with crash_after_a_write(), pytest.raises(StreamingQueryException):
-        aggregates.BestSellers(topics, warehouse, one_in).catch_up()
+        job.catch_up()
+
+    query = job.start(interval=None)
+    query.awaitTermination()
+    state = spark.read.format("statestore").load((job.folder / "checkpoint").path).collect()
+    counts = Counter(sold)
+    ((_, sketch),) = (row.value for row in state)
+    assert len(sketch) < len(counts)
 
-    job = aggregates.BestSellers(topics, warehouse, one_in)
-    found = job.catch_up().collect()
-    assert len(job.summary.read().first().counters) <= 2 * one_in < len(set(sold))
-    frequent = {product for product in sold if sold.count(product) * one_in >= len(sold)}
+    found = job.result().collect()
+    frequent = {product for product, count in counts.items() if count * one_in >= len(sold)}
     assert 0 in frequent and frequent <= {row.product_id for row in found}
     for product, estimate, total in found:
         assert total == len(sold)
-        assert 0 <= sold.count(product) - estimate <= total / (2 * one_in) <= sold.count(product)
+        assert 0 <= estimate - counts[product] <= total / (2 * one_in) <= counts[product]

@@ -1,7 +1,7 @@
 import pytest
 
 from ordertide.session import work_folder
-from ordertide.streaming.live_table import START, LiveTable, netted, summed, upserted
+from ordertide.streaming.live_table import LiveTable, netted, summed, upserted
 from tests.support import bag, frame
 
 SCHEMA = "key bigint, amount bigint"
@@ -12,24 +12,28 @@ def folder(spark):
     return work_folder(spark, "live")
 
 
-@pytest.mark.parametrize("first_batch", [START, 0])
-def test_merged_folders_keep_every_past_state_and_few_files_to_read(spark, folder, first_batch):
+@pytest.mark.parametrize("initial", [0, 1])
+def test_merged_folders_keep_every_past_state_and_few_files_to_read(spark, folder, initial):
     table = LiveTable(folder, SCHEMA, summed("key"), fan_in=2)
-    for batch_id in range(first_batch, 8):
-        table.commit(batch_id, frame(spark, [(1, 10 ** (batch_id + 1))], SCHEMA))
+    if initial:
+        table.start_from(frame(spark, [(1, initial)], SCHEMA))
+    amounts = [10 ** (batch_id + 1) for batch_id in range(9)]
+    for batch_id, amount in enumerate(amounts):
+        table.commit(batch_id, frame(spark, [(1, amount)], SCHEMA))
 
     for batch_id in (1, 3, 6):
-        total = sum(10 ** (earlier + 1) for earlier in range(first_batch, batch_id))
-        assert table.fold(table.before(batch_id)).collect() == [(1, total)]
-    assert table.read().first().amount == sum(10 ** (n + 1) for n in range(first_batch, 8))
-    assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"0-8", "8-9"}
+        earlier = table.matching(batch_id, frame(spark, [(1,)], "key bigint"))
+        assert table.fold(earlier).collect() == [(1, initial + sum(amounts[:batch_id]))]
+    assert table.read().first().amount == initial + sum(amounts)
+    parts = {file.split("/")[-2] for file in table.read().inputFiles()}
+    assert parts - {"start"} == {"0-7", "8-8"}
 
 
 def test_a_replayed_batch_gets_back_what_it_stored_the_first_time(spark, folder):
     table = LiveTable(folder, SCHEMA, summed("key"))
     table.commit(0, frame(spark, [(1, 5)], SCHEMA))
     assert table.commit(0, frame(spark, [(1, 6)], SCHEMA)).collect() == [(1, 5)]
-    assert table.before(0).collect() == []
+    assert table.matching(0, frame(spark, [(1,)], "key bigint")).collect() == []
     assert table.read().collect() == [(1, 5)]
 
 
@@ -37,16 +41,17 @@ def test_a_lost_batch_is_an_error_and_not_a_smaller_total(spark, folder):
     table = LiveTable(folder, SCHEMA)
     table.commit(1, frame(spark, [(1, 5)], SCHEMA))
     with pytest.raises(FileNotFoundError, match="lost batch 0"):
-        table.before(2)
+        table.matching(2, frame(spark, [(1,)], "key bigint"))
 
 
-def test_matching_finds_keys_of_any_size_and_pushes_their_ranges_into_the_scan(spark, folder):
+def test_matching_finds_keys_of_any_size_and_pushes_their_ranges_down(spark, folder, capsys):
     keys = [-(2**63), -7, 0, 1000, 1002, 2**63 - 1]
     table = LiveTable(folder, SCHEMA)
     table.commit(0, frame(spark, [(key, 1) for key in [*keys, 3, 1001]], SCHEMA))
     found = table.matching(1, frame(spark, [(key,) for key in keys * 2], "key bigint"))
     assert bag(found) == bag((key, 1) for key in keys)
-    assert "PushedFilters: [Or(" in found._jdf.queryExecution().executedPlan().toString()
+    found.explain()
+    assert "PushedFilters: [Or(" in capsys.readouterr().out
 
 
 def test_upserts_keep_the_newest_row_and_retractions_cancel(spark):

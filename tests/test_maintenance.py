@@ -1,12 +1,12 @@
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 
-from ordertide.feeds import ORDER_ITEMS, ORDERS
+from ordertide.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS
 from ordertide.operators import maintenance
 from ordertide.plans import sql
-from ordertide.sources.exports import exported_tables
-from ordertide.sources.lake import import_history
+from ordertide.shop import Shop
 from ordertide.sources.topics import FolderTopics
 from tests.support import assert_matches_sql, bag, frame
 
@@ -20,7 +20,7 @@ FROM timed_lake_orders GROUP BY order_day
 def test_a_backfill_only_inserts_and_a_second_one_finds_nothing(
     spark, warehouse, awkward, awkward_dir
 ):
-    import_history(warehouse, exported_tables(spark, awkward_dir), [ORDER_ITEMS])
+    Shop(spark, awkward_dir, warehouse=warehouse).load_lake([ORDER_ITEMS])
     messages = FolderTopics(spark, awkward_dir).read(ORDER_ITEMS)
     inserted = maintenance.backfill(warehouse, ORDER_ITEMS, messages).drop("first_offset")
     assert maintenance.backfill(warehouse, ORDER_ITEMS, messages).collect() == []
@@ -35,7 +35,7 @@ def test_dropping_repeats_again_replaces_the_table(spark, warehouse):
 
 
 def test_compaction_keeps_every_row_in_one_file_per_day(spark, warehouse, awkward, awkward_dir):
-    scattered = exported_tables(spark, awkward_dir).orders.repartition(20)
+    scattered = Shop(spark, awkward_dir).table(ORDERS).repartition(20)
     compacted = maintenance.compact_by_day(warehouse, "by_day", scattered)
     assert bag(compacted.select(ORDERS.columns)) == bag(awkward[0][ORDERS])
     days = maintenance.describe_days(compacted)
@@ -49,3 +49,14 @@ def test_a_compaction_that_loses_rows_is_not_published(spark, warehouse):
         with pytest.raises(RuntimeError, match="wrote 1 of 2"):
             maintenance.compact_by_day(warehouse, "by_day", orders)
     assert warehouse.table_names() == []
+
+
+def test_the_file_layout_agrees_with_the_files_on_disk(spark, shop):
+    lake = shop.load_lake()
+    for commit in "abc":
+        lake.append(ORDERS.name, frame(spark, [(1, 1, commit)] * 2, ORDERS).coalesce(1), commit)
+    files = [Path(file.removeprefix("file:")) for file in shop.table(ORDERS).inputFiles()]
+    assert maintenance.file_layout(shop.lake([ORDERS, CUSTOMERS])).collect() == [
+        ("orders", 6, 3, 3, 6, sum(file.stat().st_size for file in files)),
+        ("customers", 0, 0, 0, 0, 0),
+    ]

@@ -7,12 +7,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ordertide.feeds import ORDERS, PRODUCTS
+from ordertide.feeds import ORDER_ITEMS, ORDERS, PRODUCTS
 from ordertide.models import categories, demand, recommendations, repeat_purchase
 from ordertide.operators.sales import timed_orders
 from ordertide.plans import predictions, sql
 from ordertide.plans.periods import FIRST_DAY, LAST_FOUR_WEEKS, LAST_TWO_WEEKS
-from ordertide.sources.exports import exported_tables
+from ordertide.shop import Shop
 from tests.support import assert_matches_sql, bag, frame, run_sql
 
 BUYER_TOTALS_SQL = """
@@ -34,7 +34,8 @@ DEMAND_SQL = """
 SELECT category, day, count(DISTINCT order_id)
 FROM (SELECT order_id, min(order_day) AS day FROM timed_lake_orders GROUP BY ALL)
 JOIN lake_order_items USING (order_id)
-JOIN (SELECT product_id, max(category) AS category FROM lake_products GROUP BY ALL) USING (product_id)
+JOIN (SELECT product_id, max(category) AS category FROM lake_products GROUP BY ALL)
+    USING (product_id)
 WHERE quantity > 0 AND day >= '2025-01-06' GROUP BY ALL
 """
 
@@ -55,9 +56,8 @@ def sample_dir(data_root) -> str:
     return str(data_root / "sf0.1")
 
 
-def without_orders_from(shop, cut_off):
-    kept = timed_orders(shop.orders).where(F.col("order_day") < cut_off)
-    return shop._replace(orders=kept.select(ORDERS.columns))
+def with_and_without_future(orders, cut_off):
+    return orders, timed_orders(orders).where(F.col("order_day") < cut_off).select(ORDERS.columns)
 
 
 def test_segments_are_tight_and_all_used(spark, sample_dir):
@@ -94,13 +94,13 @@ def test_repeat_scores_beat_recency_and_any_constant(spark, sample_dir):
 
 
 def test_repeat_scores_ignore_the_future(spark, awkward_dir):
-    shop = exported_tables(spark, awkward_dir)
+    orders = Shop(spark, awkward_dir).table(ORDERS)
     full, past = (
-        repeat_purchase.repeat_purchase_scores(tables.orders, LAST_FOUR_WEEKS)
-        for tables in (shop, without_orders_from(shop, LAST_FOUR_WEEKS))
+        repeat_purchase.repeat_purchase_scores(known, LAST_FOUR_WEEKS)
+        for known in with_and_without_future(orders, LAST_FOUR_WEEKS)
     )
     assert_matches_sql(full.drop("repeat_score"), awkward_dir, sql.with_views(ORDER_HISTORY_SQL))
-    full, past = (dict(rows.select("customer_id", "repeat_score").collect()) for rows in (full, past))
+    full, past = ({row[0]: row.repeat_score for row in rows.collect()} for rows in (full, past))
     assert full == pytest.approx(past, abs=1e-9)
     assert all(0 < score < 1 for score in full.values())
 
@@ -126,11 +126,14 @@ def test_the_forecast_nearly_halves_the_error_of_the_mean(spark, sample_dir):
 
 
 def test_the_forecast_ignores_the_future(spark, awkward_dir):
-    shop = exported_tables(spark, awkward_dir)
-    full, past = (
-        {row[:2]: row[3] for row in demand.demand_forecast(t, FIRST_DAY, LAST_TWO_WEEKS).collect()}
-        for t in (shop, without_orders_from(shop, LAST_TWO_WEEKS))
-    )
+    orders, lines, products = Shop(spark, awkward_dir).tables(ORDERS, ORDER_ITEMS, PRODUCTS)
+
+    def forecast(known) -> dict:
+        daily = demand.category_demand(known, lines, products)
+        rows = demand.demand_forecast(daily, FIRST_DAY, LAST_TWO_WEEKS).collect()
+        return {row[:2]: row.forecast_orders for row in rows}
+
+    full, past = map(forecast, with_and_without_future(orders, LAST_TWO_WEEKS))
     assert full and full == pytest.approx(past)
     assert all(0 <= orders < 10 for orders in full.values())
 
@@ -160,10 +163,10 @@ def test_recommendations_are_new_to_the_customer_and_beat_best_sellers(
 
 
 def test_recommendations_ignore_the_future(spark, awkward_dir):
-    shop = exported_tables(spark, awkward_dir)
+    orders, lines = Shop(spark, awkward_dir).tables(ORDERS, ORDER_ITEMS)
     full, past = (
-        bag(recommendations.recommendations(tables.orders, tables.order_items, LAST_FOUR_WEEKS))
-        for tables in (shop, without_orders_from(shop, LAST_FOUR_WEEKS))
+        bag(recommendations.recommendations(known, lines, LAST_FOUR_WEEKS))
+        for known in with_and_without_future(orders, LAST_FOUR_WEEKS)
     )
     assert full and full == past
 
@@ -185,7 +188,8 @@ def test_held_out_categories_teach_nothing(spark):
     taught = [(1, "steel rake", "Garden", 1)] * 9 + [(2, "Saw", "Tools", 1), (3, "Axe", "Tools", 1)]
 
     def predicted(rows) -> dict:
-        result = categories.predicted_categories(frame(spark, rows, PRODUCTS), F.expr("product_id = 5"))
+        products = frame(spark, rows, PRODUCTS)
+        result = categories.predicted_categories(products, F.expr("product_id = 5"))
         return dict(result.select("product_id", "predicted_category").collect())
 
     assert predicted(held_out + taught) == {5: "Garden", 10: "Tools"}

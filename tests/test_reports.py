@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from ordertide.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from ordertide.operators import reports
 from ordertide.operators.saved_reports import DASHBOARD_REPORTS, ReportBook, SavedReport
-from tests.support import frame, shop_tables
+from tests.support import frame, lake_of
 
 # Two accounts share a name, Eli never orders, order 4 has no line, order 5 no known customer,
 # order 3 is claimed by two accounts of one name, and product 99 is unknown.
@@ -34,7 +34,11 @@ SHOP = {
 EXPECTED = {
     "Total Revenue": [(1810,)],
     "Revenue by Customer": [("Ada", "Oslo", 2, 1250), ("Bo", "Lima", 1, 120)],
-    "Top Products": [("Saw", "Tools", 4, 40), ("Rake", "Garden", 3, 1500), ("Hose", "Garden", 1, 200)],
+    "Top Products": [
+        ("Saw", "Tools", 4, 40),
+        ("Rake", "Garden", 3, 1500),
+        ("Hose", "Garden", 1, 200),
+    ],
     "Orders Over Time": [
         (datetime(2025, 3, 18), 1),
         (datetime(2025, 3, 18, 10), 2),
@@ -52,14 +56,15 @@ EXPECTED = {
 
 @pytest.mark.parametrize("report", DASHBOARD_REPORTS, ids=lambda report: report.table)
 def test_rows_and_their_order_as_worked_out_by_hand(spark, report):
-    assert report.build(shop_tables(spark, SHOP)).collect() == EXPECTED[report.label]
+    assert report.run(lake_of(spark, SHOP)).collect() == EXPECTED[report.label]
 
 
 def test_copies_multiply_sums_but_not_orders_and_are_never_paired_up(spark):
     copies = 20_000
-    shop = shop_tables(spark, {feed: rows[:1] * copies for feed, rows in SHOP.items()})
-    assert reports.revenue_by_customer(shop).collect() == [("Ada", "Oslo", 1, 1000 * copies**3)]
-    assert reports.top_products(shop.order_items, shop.products).collect() == [
+    lake = lake_of(spark, {feed: rows[:1] * copies for feed, rows in SHOP.items()})
+    by_customer = reports.revenue_by_customer(lake[ORDERS], lake[ORDER_ITEMS], lake[CUSTOMERS])
+    assert by_customer.collect() == [("Ada", "Oslo", 1, 1000 * copies**3)]
+    assert reports.top_products(lake[ORDER_ITEMS], lake[PRODUCTS]).collect() == [
         ("Rake", "Garden", 2 * copies**2, 1000 * copies**2)
     ]
 
@@ -73,10 +78,10 @@ def test_revenue_is_exact_in_64_bits_and_fails_beyond(spark):
 
 
 def test_registering_and_refreshing_again_adds_nothing(spark, warehouse):
-    shop = shop_tables(spark, SHOP)
+    lake = lake_of(spark, SHOP)
     book = ReportBook(warehouse).register(DASHBOARD_REPORTS).register(DASHBOARD_REPORTS)
-    assert book.refresh(shop, "Top Products").count() == 3
-    summary = {label: rows for label, rows, _ in book.refresh_all(shop).collect()}
+    assert book.refresh(lake, "Top Products").count() == 3
+    summary = {label: rows for label, rows, _ in book.refresh_all(lake).collect()}
     assert summary == {label: len(rows) for label, rows in EXPECTED.items()}
     assert warehouse.table("report_total_revenue").collect() == EXPECTED["Total Revenue"]
 
@@ -84,6 +89,6 @@ def test_registering_and_refreshing_again_adds_nothing(spark, warehouse):
 def test_unknown_and_clashing_labels_are_refused(spark, warehouse):
     book = ReportBook(warehouse).register(DASHBOARD_REPORTS)
     with pytest.raises(KeyError, match="Top Products"):
-        book.refresh(shop_tables(spark, {}), "Flop Products")
+        book.refresh(lake_of(spark, {}), "Flop Products")
     with pytest.raises(ValueError, match="report_top_products"):
-        book.register([SavedReport("top-products", "price", lambda shop: shop.products)])
+        book.register([SavedReport("top-products", lambda rows: rows, [PRODUCTS], "price")])

@@ -25,5 +25,7 @@ def test_on_an_empty_shop(spark, empty_dir, name):
     result = QUERIES[name](spark, empty_dir)
     if name in sql.names():
         assert_matches_sql(result, empty_dir, sql.statement(name))
+    elif name == "lake_file_layout":
+        assert [row.row_count for row in result.collect()] == [0, 0, 0, 0]
     else:
         assert result.collect() == []

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from ordertide.feeds import ORDERS
-from ordertide.functions.times import floor_time
+from ordertide.functions.times import slot_start, time_slot
 from ordertide.operators.audits import parsed_order_dates
 from ordertide.operators.reports import orders_over_time
 from tests.support import frame
@@ -68,9 +68,10 @@ def test_strict_mode_fails_only_on_an_unreadable_date(spark):
 
 def test_times_are_cut_downward_before_1970_and_in_a_daylight_saving_gap(spark):
     times = [datetime(1969, 12, 31, 23, 59, 59, 999999), datetime(2025, 3, 9, 2, 30, 15)]
-    cut = frame(spark, [(value,) for value in times], "time timestamp_ntz").select(
-        *(floor_time("time", minutes) for minutes in (1, 60, 360))
-    )
+    rows = frame(spark, [(value,) for value in times], "time timestamp_ntz")
+    lengths = {"minute": 1, "hour": 60, "quarter_day": 360}
+    slots = rows.withColumns({name: time_slot("time", length) for name, length in lengths.items()})
+    cut = slots.select(*(slot_start(name, length) for name, length in lengths.items()))
     assert cut.collect() == [
         (datetime(1969, 12, 31, 23, 59), datetime(1969, 12, 31, 23), datetime(1969, 12, 31, 18)),
         (datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 2), datetime(2025, 3, 9)),

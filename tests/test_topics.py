@@ -11,7 +11,7 @@ from ordertide.operators.messages import accepted_rows
 from ordertide.operators.publishing import publish
 from ordertide.sources.topics import FolderTopics, KafkaTopics
 from ordertide.streaming.ingest import run_ingest
-from tests.support import bag, frame, shop_tables
+from tests.support import bag, frame, lake_of
 
 ANY_CUSTOMER = st.tuples(st.integers(-(2**63), 2**63 - 1), st.text(), st.text())
 
@@ -25,14 +25,19 @@ def test_payloads_are_spelled_like_ascii_json_and_decode_to_their_rows(spark, ro
     assert bag(accepted_rows(messages, CUSTOMERS)) == bag(rows)
 
 
-def test_publishing_twice_and_ingesting_gives_every_row_twice(spark, awkward, warehouse, tmp_path):
-    lake, topics = awkward[0], FolderTopics(spark, str(tmp_path))
+def test_publishing_twice_and_ingesting_gives_every_row_twice(spark, awkward, shop):
+    rows = awkward[0]
     for _ in range(2):
-        publish(shop_tables(spark, lake), topics, FEEDS)
-    run_ingest(topics, warehouse, interval=None)
+        publish(lake_of(spark, rows), shop.outbox)
+    run_ingest(shop, interval=None)
     for feed in FEEDS:
-        assert bag(warehouse.table(feed.name)) == bag(lake[feed] * 2)
-        assert topics.read(feed).select("msg_offset").distinct().count() == 2 * len(lake[feed])
+        assert bag(shop.table(feed)) == bag(rows[feed] * 2)
+        assert shop.topics.read(feed).select("msg_offset").distinct().count() == 2 * len(rows[feed])
+
+
+def test_a_mistyped_topic_folder_is_an_error_and_not_a_silent_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no folder of topics"):
+        FolderTopics(spark, str(tmp_path / "missing")).stream(ORDERS)
 
 
 @pytest.fixture

@@ -9,7 +9,7 @@ from ordertide.feeds import CUSTOMERS, FEEDS
 from ordertide.session import materialize, work_folder
 from ordertide.sources.lake import describe_tables, import_history, set_up_lake
 from ordertide.sources.warehouse import IcebergWarehouse, ParquetWarehouse
-from tests.support import frame, shop_tables
+from tests.support import frame
 
 
 def ids_in(table) -> list[int]:
@@ -17,7 +17,7 @@ def ids_in(table) -> list[int]:
 
 
 def test_set_up_creates_absent_tables_and_leaves_the_others(spark, warehouse):
-    import_history(warehouse, shop_tables(spark, {CUSTOMERS: [(1, "Ada", "Oslo")] * 2}), [CUSTOMERS])
+    import_history(warehouse, {CUSTOMERS: frame(spark, [(1, "Ada", "Oslo")] * 2, CUSTOMERS)})
     for _ in range(2):
         set_up_lake(warehouse)
     assert warehouse.namespace in warehouse.namespaces()
