@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.fences import reusable
 from ordertide.operators.combine import lookup, spread, union_all
-from ordertide.operators.sales import sales_by, sums, sums_of_copies
+from ordertide.operators.sales import AMOUNTS, sales_by, sums, sums_of_copies
 
 NAME_AND_CITY = ["customer_name", "city"]
+ORDER_COUNTS = ["all_orders", "orders_with_lines"]
 
 # A customer id is crowded if it has more rows than this.
 CROWDED_ROWS = 16
@@ -24,97 +25,91 @@ CROWDED_ROWS = 16
 _MAX_CROWDED_IDS = 100_000
 
 
-def customer_totals(
-    orders: DataFrame, amounts: DataFrame, customers: DataFrame, buyers_only: bool = False
-) -> DataFrame:
-    """total_orders, units_sold and revenue per customer name and city.
+def account_sales(orders: DataFrame, amounts: DataFrame) -> DataFrame:
+    """Order counts and amounts per customer_id and order_id, the latter null unless it is shared.
 
-    Rows of `orders` and `customers` stand for their number of `copies`; `amounts` are order_id,
-    units_sold and revenue. `buyers_only` leaves out orders without lines and customers without
-    such orders.
+    Rows of `orders` stand for their number of `copies`; `amounts` are those of each order_id.
     """
+    per_order = reusable(
+        union_all([orders, amounts])
+        .groupBy("order_id")
+        .agg(
+            F.expr("min(customer_id) AS customer_id"),
+            F.expr("min(customer_id) < max(customer_id) AS shared"),
+            *sums("copies", *AMOUNTS),
+        )
+    )
+    sole = per_order.where("NOT shared").drop("order_id")
+    shared = lookup(orders, per_order.where("shared").select("order_id", *AMOUNTS), "order_id")
+    counted = union_all([sole, shared]).selectExpr(
+        "*", "1 AS all_orders", "IF(revenue IS NULL, 0, 1) AS orders_with_lines"
+    )
+    return _add_up(counted, "customer_id")
+
+
+def name_totals(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Total `account_sales` for each name and city of `customers`, whose rows have `copies` too."""
     accounts = reusable(customers.groupBy("customer_id", *NAME_AND_CITY).agg(*sums("copies")))
-    keepers = _keepers(customers)
-    sales = _account_sales(orders.join(keepers, "customer_id", "left"), amounts, buyers_only)
-    kept_names = accounts.join(keepers, "customer_id").selectExpr(
-        "keeper", *NAME_AND_CITY, "true AS kept"
+    sales, crowded = reusable(sales), _crowded_ids(customers)
+    shared = sales.where("order_id IS NOT NULL")
+    handed_over = (
+        lookup(shared, _keepers(shared, crowded), "order_id", "left")
+        .withColumn("order_id", F.expr("IF(customer_id = keeper, NULL, order_id)"))
+        .groupBy("customer_id", "order_id", "keeper")
+        .agg(*sums(*ORDER_COUNTS, *AMOUNTS))
+    )
+    keeper_names = accounts.join(crowded, "customer_id").selectExpr(
+        "customer_id AS keeper", *NAME_AND_CITY, "true AS keeper_has_name"
     )
-    named = lookup(sales, accounts, "customer_id")
-    named = named.join(kept_names, ["keeper", *NAME_AND_CITY], "left")
-    if not buyers_only:
-        named = union_all([named, accounts])
-    total_orders = """coalesce(sum(own_orders), 0)
-        + count(DISTINCT IF(kept, NULL, shared_order)) AS total_orders"""
-    return named.groupBy(*NAME_AND_CITY).agg(
-        F.expr(total_orders), *sums_of_copies("units_sold", "revenue")
+    named = (
+        lookup(union_all([sales.where("order_id IS NULL"), handed_over]), accounts, "customer_id")
+        .join(keeper_names, ["keeper", *NAME_AND_CITY], "left")
+        .withColumns({count: F.expr(f"IF(keeper_has_name, 0, {count})") for count in ORDER_COUNTS})
+    )
+    return (
+        _add_up(union_all([named, accounts]), *NAME_AND_CITY)
+        .groupBy(*NAME_AND_CITY)
+        .agg(*sums(*ORDER_COUNTS, *AMOUNTS))
+        .fillna(0, ORDER_COUNTS)
     )
 
 
 def city_product_sales(orders: DataFrame, lines: DataFrame, customers: DataFrame) -> DataFrame:
-    """units_sold and revenue per city and product_id. A line counts once per city of its order."""
+    """Amounts per city and product_id. A line counts once in each city that its order has."""
     cities = reusable(customers.select("customer_id", "city").distinct())
-    keepers = _keepers(customers)
-    kept_cities = cities.join(keepers, "customer_id").select("keeper", "city")
-    kept_orders = reusable(
-        orders.join(keepers, "customer_id").groupBy("order_id").agg(F.expr("max(keeper) AS keeper"))
-    )
-    others = lookup(orders, kept_orders, "order_id", "left").where("NOT customer_id <=> keeper")
+    crowded = _crowded_ids(customers)
+    keepers = reusable(_keepers(orders, crowded))
+    keeper_cities = cities.join(crowded, "customer_id").toDF("keeper", "city")
+    others = lookup(orders, keepers, "order_id", "left").where("NOT customer_id <=> keeper")
     other_cities = (
         lookup(others, cities, "customer_id")
-        .join(kept_cities, ["keeper", "city"], "anti")
+        .join(keeper_cities, ["keeper", "city"], "anti")
         .select("order_id", "city")
         .distinct()
     )
 
-    amounts = sums("units_sold", "revenue")
     sales = reusable(sales_by(lines, "order_id", "product_id").drop("line_count"))
-    kept_sales = lookup(sales, kept_orders, "order_id").groupBy("keeper", "product_id").agg(*amounts)
+    kept = lookup(sales, keepers, "order_id").groupBy("keeper", "product_id").agg(*sums(*AMOUNTS))
     credited = [
         lookup(sales, other_cities, "order_id"),
-        spread(kept_sales, "product_id").join(kept_cities, "keeper"),
+        spread(kept, "product_id").join(keeper_cities, "keeper"),
     ]
-    return union_all(credited).groupBy("city", "product_id").agg(*amounts)
+    return union_all(credited).groupBy("city", "product_id").agg(*sums(*AMOUNTS))
+
 
+def _add_up(rows: DataFrame, *keys: str) -> DataFrame:
+    """Total by `keys` and order_id. All rows of a shared order stand for that one order."""
+    counts = (f"IF(order_id IS NULL, sum({name}), max({name})) AS {name}" for name in ORDER_COUNTS)
+    return rows.groupBy(*keys, "order_id").agg(*map(F.expr, counts), *sums_of_copies(*AMOUNTS))
 
-def _keepers(customers: DataFrame) -> DataFrame:
-    """The crowded ids, as both customer_id and keeper."""
+
+def _crowded_ids(customers: DataFrame) -> DataFrame:
     crowded = customers.groupBy("customer_id").count().where(f"count > {CROWDED_ROWS}")
     most_crowded = crowded.orderBy(F.desc("count"), "customer_id").limit(_MAX_CROWDED_IDS)
-    return F.broadcast(most_crowded.selectExpr("customer_id", "customer_id AS keeper"))
-
+    return F.broadcast(most_crowded.select("customer_id"))
 
-def _account_sales(orders: DataFrame, amounts: DataFrame, with_lines_only: bool) -> DataFrame:
-    """Sales per customer_id, in a form from which distinct orders can still be counted.
 
-    An order only adds to the own_orders of its sole customer, or of its keeper. For the other
-    customers of a shared order it stays a row of its own, as shared_order.
-    """
-    per_order = reusable(
-        union_all([orders, amounts])
-        .groupBy("order_id")
-        .agg(
-            F.expr("min(customer_id) AS customer_id"),
-            F.expr("min(customer_id) < max(customer_id) AS shared"),
-            F.expr("max(keeper) AS keeper"),
-            *sums("copies", "units_sold", "revenue"),
-        )
-    )
-    if with_lines_only:
-        per_order = per_order.where("revenue IS NOT NULL")
-    sole = per_order.where("NOT shared")
-    shared = per_order.where("shared").drop("customer_id", "copies")
-    claims = (
-        lookup(orders.drop("keeper"), shared, "order_id")
-        .groupBy("customer_id", *shared.columns)
-        .agg(*sums("copies"))
-    )
-    shared_order = F.expr("IF(shared AND NOT customer_id <=> keeper, order_id, NULL)")
-    return (
-        union_all([sole, claims])
-        .withColumn("shared_order", shared_order)
-        .groupBy("customer_id", "shared_order", "keeper")
-        .agg(
-            F.expr("count_if(shared_order IS NULL) AS own_orders"),
-            *sums_of_copies("units_sold", "revenue"),
-        )
-    )
+def _keepers(orders: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each order_id that has a crowded customer, with one such customer as its keeper."""
+    of_crowded = orders.join(crowded, "customer_id")
+    return of_crowded.groupBy("order_id").agg(F.expr("max(customer_id) AS keeper"))

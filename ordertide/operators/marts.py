@@ -29,8 +29,8 @@ def line_facts(
     orders: DataFrame, lines: DataFrame, customers: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Exactly one row per order line, with its order, customer and product where known."""
-    headers = _order_headers(orders, customers)
-    return lookup(_with_product(lines, products), headers, "order_id", "left").selectExpr(
+    with_order = lookup(lines, _order_headers(orders, customers), "order_id", "left")
+    return _with_product(with_order, products).selectExpr(
         *ORDER_ITEMS.columns,
         f"{LINE_VALUE} AS line_value",
         "customer_id",

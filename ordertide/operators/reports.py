@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.money import LINE_VALUE
 from ordertide.functions.times import order_time, slot_start, time_slot
-from ordertide.operators.attribution import NAME_AND_CITY, customer_totals
+from ordertide.operators.attribution import NAME_AND_CITY, account_sales, name_totals
 from ordertide.operators.combine import lookup
-from ordertide.operators.sales import line_amounts, sales_by, sums_of_copies
+from ordertide.operators.sales import AMOUNTS, line_amounts, sales_by, single_copies, sums_of_copies
 
 NAME_AND_CATEGORY = ["product_name", "category"]
 
@@ -24,14 +24,12 @@ def total_revenue(lines: DataFrame) -> DataFrame:
 
 def revenue_by_customer(orders: DataFrame, lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders with lines and their revenue per customer name and city, highest revenue first."""
-    tables = _single_copies(orders), line_amounts(lines), _single_copies(customers)
-    return as_customer_revenue(customer_totals(*tables, buyers_only=True))
+    return as_customer_revenue(_customer_totals(orders, lines, customers))
 
 
 def customer_order_summary(orders: DataFrame, lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders, units and spending of every customer name and city, biggest spenders first."""
-    tables = _single_copies(orders), line_amounts(lines), _single_copies(customers)
-    return as_customer_summary(customer_totals(*tables))
+    return as_customer_summary(_customer_totals(orders, lines, customers))
 
 
 def top_products(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -62,27 +60,34 @@ def orders_per_minute(orders: DataFrame, strict: bool = False) -> DataFrame:
 
 def product_sales(lines: DataFrame, products: DataFrame, *labels: str) -> DataFrame:
     """units_sold and revenue by `labels` of the products. Lines are summed before the join."""
-    return product_totals(sales_by(lines, "product_id"), _single_copies(products), *labels)
+    return product_totals(sales_by(lines, "product_id"), single_copies(products), *labels)
 
 
 def product_totals(sales: DataFrame, listings: DataFrame, *labels: str) -> DataFrame:
     """Total the `sales` of each product_id by `labels`, once per copy of its `listings`."""
-    return (
-        lookup(listings, sales, "product_id")
-        .groupBy(*labels)
-        .agg(*sums_of_copies("units_sold", "revenue"))
-    )
+    return lookup(listings, sales, "product_id").groupBy(*labels).agg(*sums_of_copies(*AMOUNTS))
 
 
 def as_customer_revenue(totals: DataFrame) -> DataFrame:
-    named = totals.selectExpr(*NAME_AND_CITY, "total_orders", "revenue AS total_revenue")
-    return named.orderBy(F.desc("total_revenue"))
+    """Present `name_totals` as `revenue_by_customer`."""
+    return (
+        totals.where("revenue IS NOT NULL")
+        .selectExpr(*NAME_AND_CITY, "orders_with_lines AS total_orders", "revenue AS total_revenue")
+        .orderBy(F.desc("total_revenue"))
+    )
 
 
 def as_customer_summary(totals: DataFrame) -> DataFrame:
-    named = totals.withColumnsRenamed({"units_sold": "total_items", "revenue": "total_spent"})
-    return named.orderBy(F.desc_nulls_last("total_spent"))
+    """Present `name_totals` as `customer_order_summary`."""
+    figures = ("all_orders AS total_orders", "units_sold AS total_items", "revenue AS total_spent")
+    return totals.selectExpr(*NAME_AND_CITY, *figures).orderBy(F.desc_nulls_last("total_spent"))
+
+
+def common_steps(orders: DataFrame, lines: DataFrame, customers: DataFrame) -> list[DataFrame]:
+    """The aggregates that several reports start from. While these are cached, they run once."""
+    return [_customer_totals(orders, lines, customers), sales_by(lines, "product_id")]
 
 
-def _single_copies(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("copies", F.lit(1))
+def _customer_totals(orders: DataFrame, lines: DataFrame, customers: DataFrame) -> DataFrame:
+    sales = account_sales(single_copies(orders), line_amounts(lines))
+    return name_totals(sales, single_copies(customers))

@@ -8,6 +8,8 @@ from ordertide.functions.money import LINE_VALUE
 from ordertide.functions.times import order_time
 from ordertide.operators.combine import union_all
 
+AMOUNTS = ["units_sold", "revenue"]
+
 
 def sum_or_zero(value: str) -> Column:
     return F.expr(f"coalesce(sum({value}), 0)")
@@ -28,6 +30,10 @@ def with_copies(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.groupBy(*columns).agg(F.expr("count(*) AS copies"))
 
 
+def single_copies(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("copies", F.lit(1))
+
+
 def line_amounts(lines: DataFrame, key: str = "order_id") -> DataFrame:
     """Each order line as its `key`, units_sold and revenue."""
     return lines.selectExpr(key, "quantity AS units_sold", f"{LINE_VALUE} AS revenue")
@@ -85,7 +91,7 @@ def partial_order_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def merge_order_sales(parts: DataFrame) -> DataFrame:
     """Combine partial `order_sales` rows. One aggregate does the work of a join, with no skew."""
     earliest_day = F.expr("min(order_day) AS order_day")
-    return parts.groupBy("order_id").agg(earliest_day, *sums("units_sold", "revenue"))
+    return parts.groupBy("order_id").agg(earliest_day, *sums(*AMOUNTS))
 
 
 def sales_per_day(per_order: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ordertide.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Feed
 from ordertide.operators import reports
 from ordertide.operators.combine import union_all
-from ordertide.session import concurrently
+from ordertide.session import cached, concurrently
 from ordertide.sources.warehouse import Warehouse
 
 
@@ -80,4 +80,6 @@ class ReportBook:
                 F.sum(report.measure).alias("measure_total"),
             )
 
-        return union_all(concurrently(self.warehouse.spark, refreshed, self.reports.values()))
+        by_customer, by_product = reports.common_steps(*(lake[feed] for feed in _BY_CUSTOMER))
+        with cached(by_customer), cached(by_product):
+            return union_all(concurrently(self.warehouse.spark, refreshed, self.reports.values()))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
-from ordertide.operators.attribution import NAME_AND_CITY, customer_totals
+from ordertide.operators.attribution import NAME_AND_CITY, account_sales, name_totals
 from ordertide.operators.combine import union_all
 from ordertide.operators.reports import as_customer_revenue, as_customer_summary, product_totals
 from ordertide.operators.sales import (
@@ -25,7 +25,9 @@ from ordertide.shop import Shop
 from ordertide.streaming.jobs import StreamJob, from_topic
 from ordertide.streaming.live_table import difference, summed
 
+_CLAIM = ["order_id", "customer_id"]
 _AMOUNTS = "units_sold bigint, revenue bigint"
+_ORDER_COUNTS = "all_orders bigint, orders_with_lines bigint"
 
 
 class DailySales(StreamJob):
@@ -55,15 +57,16 @@ class DailySales(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.orders.commit(batch_id, merge_order_sales(batch))
-        earlier = self.orders.matching(batch_id, arrived.select("order_id"))
-        with cached(earlier):
-            old, new = merge_order_sales(earlier), merge_order_sales(union_all([earlier, arrived]))
-            change = difference(sales_per_day(new), sales_per_day(old), "order_day")
-            self.days.commit(batch_id, change)
+        with cached(self.orders.matching(batch_id, arrived.select("order_id"))) as old:
+            self.days.commit(batch_id, difference(self._report, ["order_day"], [old], [arrived]))
 
     def result(self) -> DataFrame:
         return self.days.read().where("total_orders > 0")
 
+    @staticmethod
+    def _report(orders: DataFrame) -> DataFrame:
+        return sales_per_day(merge_order_sales(orders))
+
 
 class RevenueByCategory(StreamJob):
     """Revenue and units per category. Earlier lines count as soon as their product arrives."""
@@ -89,8 +92,7 @@ class RevenueByCategory(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.products.commit(batch_id, self.products.fold(batch))
         old = self.products.matching(batch_id, arrived.select("product_id"))
-        change = difference(self._report(union_all([old, arrived])), self._report(old), "category")
-        self.totals.commit(batch_id, change)
+        self.totals.commit(batch_id, difference(self._report, ["category"], [old], [arrived]))
 
     def result(self) -> DataFrame:
         return self.totals.read().orderBy(F.desc("revenue"))
@@ -102,25 +104,31 @@ class RevenueByCategory(StreamJob):
         return product_totals(summed("product_id")(sales), listings, "category")
 
 
-class CustomerTotals(StreamJob):
-    """Keeps `customer_totals` current from the customer, order and order line topics."""
+class CustomerOrderSummary(StreamJob):
+    """Orders, units and spending per customer name and city, from three topics.
 
-    buyers_only: bool
+    Sales are kept per account as well, so a re-sent customer does not reopen all their orders.
+    """
+
+    name = "customer_order_summary"
 
     def __init__(self, shop: Shop):
         super().__init__(shop)
         self.orders = self.live_table(
-            "orders",
-            "order_id bigint, customer_id bigint, copies bigint",
-            summed("order_id", "customer_id"),
+            "orders", "order_id bigint, customer_id bigint, copies bigint", summed(*_CLAIM)
         )
-        self.amounts = self.live_table("amounts", f"order_id bigint, {_AMOUNTS}", summed("order_id"))
+        self.lines = self.live_table("lines", f"order_id bigint, {_AMOUNTS}", summed("order_id"))
         self.customers = self.live_table(
             "customers", f"{CUSTOMERS.schema}, copies bigint", summed(*CUSTOMERS.columns)
         )
+        self.sales = self.live_table(
+            "sales",
+            f"order_id bigint, customer_id bigint, {_ORDER_COUNTS}, {_AMOUNTS}",
+            summed(*_CLAIM),
+        )
         self.totals = self.live_table(
             "totals",
-            f"customer_name string, city string, total_orders bigint, {_AMOUNTS}",
+            f"customer_name string, city string, {_ORDER_COUNTS}, {_AMOUNTS}",
             summed(*NAME_AND_CITY),
         )
 
@@ -129,29 +137,32 @@ class CustomerTotals(StreamJob):
         return rows.select("topic", "order_id", "quantity", "price", *CUSTOMERS.columns)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = orders, amounts, customers = self._remember(batch, batch_id)
-        if batch_id == 0:
-            self.totals.commit(batch_id, customer_totals(*arrived, self.buyers_only))
-            return
-
-        # The report adds up over order ids, so only these need to be looked at again.
-        of_resent = self.orders.matching(batch_id, customers.select("customer_id"))
-        order_ids = union_all([orders, amounts, of_resent]).select("order_id").distinct()
-        with cached(order_ids), cached(self.orders.matching(batch_id, order_ids)) as old_orders:
-            customer_ids = union_all([customers, orders, old_orders]).select("customer_id")
-            old = (
-                old_orders,
-                self.amounts.matching(batch_id, order_ids),
-                self.customers.matching(batch_id, customer_ids),
-            )
-            new = map(union_all, zip(old, arrived))
-            before, after = (customer_totals(*tables, self.buyers_only) for tables in (old, new))
-            self.totals.commit(batch_id, difference(after, before, *NAME_AND_CITY))
+        orders, lines, customers = self._remember(batch, batch_id)
+        order_ids = union_all([orders, lines]).select("order_id")
+        old = [table.matching(batch_id, order_ids) for table in (self.orders, self.lines)]
+        sales = self.sales.commit(batch_id, difference(account_sales, _CLAIM, old, [orders, lines]))
+        self._update_totals(batch_id, sales, customers)
+
+    def result(self) -> DataFrame:
+        return as_customer_summary(self.totals.read())
+
+    def _update_totals(self, batch_id: int, sales: DataFrame, customers: DataFrame) -> None:
+        """The totals add up over rows of sales, except that a shared order's must be seen together."""
+        of_resent = self.sales.matching(batch_id, customers.select("customer_id"))
+        shared_ids = union_all([sales, of_resent]).select("order_id").dropna()
+        old_sales = union_all(
+            [of_resent.where("order_id IS NULL"), self.sales.matching(batch_id, shared_ids)]
+        )
+        with cached(old_sales):
+            customer_ids = union_all([customers, sales, old_sales]).select("customer_id")
+            old = [old_sales, self.customers.matching(batch_id, customer_ids)]
+            change = difference(name_totals, NAME_AND_CITY, old, [sales, customers])
+            self.totals.commit(batch_id, change)
 
     def _remember(self, batch: DataFrame, batch_id: int) -> list[DataFrame]:
         changes = {
             self.orders: with_copies(from_topic(batch, ORDERS), "order_id", "customer_id"),
-            self.amounts: self.amounts.fold(line_amounts(from_topic(batch, ORDER_ITEMS))),
+            self.lines: self.lines.fold(line_amounts(from_topic(batch, ORDER_ITEMS))),
             self.customers: with_copies(from_topic(batch, CUSTOMERS), *CUSTOMERS.columns),
         }
         with cached(batch):
@@ -160,21 +171,10 @@ class CustomerTotals(StreamJob):
             )
 
 
-class CustomerOrderSummary(CustomerTotals):
-    """Orders, units and spending of every customer name and city."""
-
-    name = "customer_order_summary"
-    buyers_only = False
-
-    def result(self) -> DataFrame:
-        return as_customer_summary(self.totals.read())
-
-
-class RevenueByCustomer(CustomerTotals):
-    """Orders with lines and their revenue per customer name and city."""
+class RevenueByCustomer(CustomerOrderSummary):
+    """The same totals, counting only the orders with lines and the customers who have some."""
 
     name = "revenue_by_customer"
-    buyers_only = True
 
     def result(self) -> DataFrame:
         return as_customer_revenue(self.totals.read())

@@ -1,7 +1,7 @@
 """A stored result that a stream updates without rewriting it."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,18 +35,25 @@ def upserted(*keys: str) -> Fold:
 
 def netted(rows: DataFrame) -> DataFrame:
     """Changes insert a row (weight 1) or take it back (weight -1)."""
-    return summed(*_values(rows, ("weight",)))(rows).where("weight <> 0")
+    return summed(*_values(rows, ["weight"]))(rows).where("weight <> 0")
 
 
-def difference(new: DataFrame, old: DataFrame, *keys: str) -> DataFrame:
-    """The `summed` changes that turn `old` into `new`."""
-    undone = old.selectExpr(*keys, *(f"-{name} AS {name}" for name in _values(old, keys)))
-    return summed(*keys)(union_all([new, undone]))
+def difference(
+    report: Callable[..., DataFrame],
+    keys: Sequence[str],
+    old: Sequence[DataFrame],
+    arrived: Sequence[DataFrame],
+) -> DataFrame:
+    """The `summed` changes to a `report` over the `old` tables when each gains its `arrived` rows."""
+    before, after = report(*old), report(*map(union_all, zip(old, arrived)))
+    undone = before.selectExpr(*keys, *(f"-{name} AS {name}" for name in _values(before, keys)))
+    return summed(*keys)(union_all([after, undone]))
 
 
 def exchange(removed: DataFrame, added: DataFrame) -> DataFrame:
     """The `netted` changes that take `removed` back and insert `added`."""
-    return union_all([removed.selectExpr("*", "-1 AS weight"), added.selectExpr("*", "1 AS weight")])
+    weighted = ((removed, -1), (added, 1))
+    return union_all(rows.withColumn("weight", F.lit(weight)) for rows, weight in weighted)
 
 
 class LiveTable:
@@ -122,7 +129,7 @@ class LiveTable:
         return rows if parts else rows.limit(0)
 
 
-def _values(rows: DataFrame, keys: tuple[str, ...]) -> list[str]:
+def _values(rows: DataFrame, keys: Sequence[str]) -> list[str]:
     return [column for column in rows.columns if column not in keys]
 
 
