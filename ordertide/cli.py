@@ -14,7 +14,7 @@ from ordertide.feeds import FEEDS, Feed
 from ordertide.operators import maintenance
 from ordertide.operators.publishing import publish
 from ordertide.operators.salvage import salvaged_messages
-from ordertide.operators.saved_reports import DASHBOARD_REPORTS, ReportBook
+from ordertide.operators.saved_reports import DASHBOARD_REPORTS, open_dashboard, refresh_dashboard
 from ordertide.plans import all_queries
 from ordertide.session import STARTUP_SETTINGS
 from ordertide.shop import Shop
@@ -32,6 +32,8 @@ from ordertide.streaming.live_jobs import LIVE_JOBS
 
 ICEBERG_CATALOG = "lake"
 
+_FEED_NAMES = [feed.name for feed in FEEDS]
+
 # What a command may need, each with the options of which one must be given.
 _WAREHOUSE = ("warehouse",)
 _LAKE = ("warehouse", "export")
@@ -46,8 +48,8 @@ class Commands:
         self.options = options
 
     def set_up(self) -> None:
-        """Create the lake tables that are absent, starting them from --export if it is given."""
-        self._shop.load_lake(self._feeds)
+        """Create the absent lake tables, from --export if given, and register the reports."""
+        open_dashboard(self._shop.load_lake(self._feeds))
 
     def namespaces(self) -> None:
         """List the namespaces of the catalog."""
@@ -61,6 +63,12 @@ class Commands:
         """Send every row of the lake tables to its topic."""
         publish(self._shop.lake(self._feeds), self._shop.outbox)
 
+    def send(self) -> None:
+        """Send each line of a text file, or of a folder of them, to a topic as it is."""
+        (feed,) = self._feeds
+        lines = self._shop.spark.read.text(self.options.path)
+        self._shop.outbox.send(feed, lines, lines["value"])
+
     def ingest(self) -> None:
         """Append the topics' messages to the lake tables."""
         run_ingest(self._shop, self._feeds, self.options.interval)
@@ -81,9 +89,7 @@ class Commands:
 
     def report(self) -> DataFrame:
         """Refresh one saved report, or all of them."""
-        book = ReportBook(self._shop.warehouse).register(DASHBOARD_REPORTS)
-        lake, label = self._shop.lake(), self.options.label
-        return book.refresh(lake, label) if label else book.refresh_all(lake)
+        return refresh_dashboard(self._shop.warehouse, self._shop.lake(), self.options.label)
 
     def live(self) -> None:
         """Keep live results current."""
@@ -102,7 +108,11 @@ class Commands:
         """List the ready-made queries."""
         for name, query in all_queries().items():
             settings = (f"[{key}={value}]" for key, value in _defaults(query).items())
-            print(f"{name:32}{query.__doc__}", *settings)
+            print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}", *settings)
+
+    def describe(self) -> None:
+        """Tell what a ready-made query returns."""
+        print(inspect.getdoc(all_queries()[self.options.name]))
 
     def query(self) -> DataFrame:
         """Run a ready-made query."""
@@ -117,7 +127,8 @@ class Commands:
 
     @cached_property
     def _shop(self) -> Shop:
-        builder = SparkSession.builder.appName("ordertide").config(map=STARTUP_SETTINGS)
+        settings = {**STARTUP_SETTINGS, **dict(self.options.conf)}
+        builder = SparkSession.builder.appName("ordertide").config(map=settings)
         if self.options.iceberg_rest:
             catalog = (ICEBERG_CATALOG, self.options.iceberg_rest, self.options.warehouse)
             builder = builder.config(map=IcebergWarehouse.rest_catalog_settings(*catalog))
@@ -149,16 +160,19 @@ class Commands:
 
 
 def parser() -> argparse.ArgumentParser:
+    """Options that say where the data lies come first, then a command with its own."""
     top = argparse.ArgumentParser(prog="ordertide", description=__doc__)
     top.add_argument("--warehouse", metavar="FOLDER", help="where tables and stream progress lie")
-    top.add_argument("--namespace", default=DEFAULT_NAMESPACE)
+    top.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="of the tables (%(default)s)")
     top.add_argument("--iceberg-rest", metavar="URI", help="keep tables in this Iceberg catalog")
     top.add_argument("--export", metavar="FOLDER", help="read lake tables and topics from files")
     source = top.add_mutually_exclusive_group()
     source.add_argument("--topics", metavar="FOLDER", help="topics kept as Parquet files")
     source.add_argument("--kafka", metavar="SERVERS", help="topics on these Kafka brokers")
     pair = {"type": _key_and_value, "metavar": "KEY=VALUE"}
-    top.add_argument("--topic-option", action="append", default=[], **pair)
+    pairs = {"action": "append", "default": [], **pair}
+    top.add_argument("--topic-option", help="an option of the Kafka or file source", **pairs)
+    top.add_argument("--conf", help="a Spark setting", **pairs)
     top.add_argument("--rows", type=int, default=20, help="how many rows of a result to show")
     top.add_argument("--output", metavar="FOLDER", help="write the whole result to a new folder")
     commands = top.add_subparsers(required=True, metavar="COMMAND")
@@ -167,8 +181,7 @@ def parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(method.__name__.replace("_", "-"), help=method.__doc__)
         sub.set_defaults(method=method, needs=needs)
         if feeds:
-            names = [feed.name for feed in FEEDS]
-            sub.add_argument("--feeds", nargs="+", choices=names, default=names)
+            sub.add_argument("--feeds", nargs="+", choices=_FEED_NAMES, default=_FEED_NAMES)
         if stream:
             sub.add_argument("--interval", default=COMMIT_INTERVAL, help="time between commits")
             once = {"dest": "interval", "action": "store_const", "const": None}
@@ -179,6 +192,9 @@ def parser() -> argparse.ArgumentParser:
     command(Commands.namespaces, _WAREHOUSE)
     command(Commands.tables, _WAREHOUSE)
     command(Commands.publish, _OUTBOX, _LAKE, feeds=True)
+    send = command(Commands.send, _OUTBOX)
+    send.add_argument("feeds", nargs=1, choices=_FEED_NAMES)
+    send.add_argument("path")
     command(Commands.ingest, _MESSAGES, _WAREHOUSE, feeds=True, stream=True)
     command(Commands.commits, _MESSAGES, _WAREHOUSE, feeds=True)
     backfill = command(Commands.backfill, _MESSAGES, _WAREHOUSE, feeds=True)
@@ -190,6 +206,7 @@ def parser() -> argparse.ArgumentParser:
     command(Commands.show, _WAREHOUSE).add_argument("name", choices=LIVE_JOBS)
     command(Commands.sql, _WAREHOUSE).add_argument("statement")
     command(Commands.queries)
+    command(Commands.describe).add_argument("name", choices=all_queries(), metavar="NAME")
     query = command(Commands.query, _LAKE)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("settings", nargs="*", **pair)
@@ -197,6 +214,7 @@ def parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, and show or write the rows that it returns."""
     options = parser().parse_args(arguments)
     for places in (*options.needs, *([_WAREHOUSE] if options.iceberg_rest else [])):
         if not any(getattr(options, place) for place in places):

@@ -45,3 +45,7 @@ PRODUCTS = Feed(
     "products", "Products", "product_id bigint, product_name string, category string, price int"
 )
 FEEDS = (ORDERS, ORDER_ITEMS, CUSTOMERS, PRODUCTS)
+
+# Orders arrive all the time; master data comes as one snapshot and then as a trickle of changes.
+ORDER_EVENTS = (ORDERS, ORDER_ITEMS)
+MASTER_DATA = (CUSTOMERS, PRODUCTS)

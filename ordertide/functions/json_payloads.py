@@ -18,7 +18,7 @@ LEADING_OBJECT = r"IF(payload RLIKE r'^[ \t\r\n]*+\{', try_parse_json(payload),
 _PLAIN_VALUE = {
     "int": "-?(?:[1-9][0-9]{0,8}+|0)",
     "bigint": "-?(?:[1-9][0-9]{0,17}+|0)",
-    "string": r'"[^"\\\x00-\x1f]*+"',
+    "string": r'"[^"\\\x00-\x1f]*"',
 }
 
 

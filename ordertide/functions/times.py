@@ -6,10 +6,11 @@ Times are passed as Spark SQL, which is usually just the name of a column.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The readable forms of ISO 8601. Spark's cast alone would also take "10:00" or "2025".
-_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = r"T(?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]{1,9})?)?"
-_ZONE = r"(Z|[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00))\z"
+# The readable forms of ISO 8601. Spark's cast checks that the date and the time are real, but by
+# itself it would also take "10:00" or "2025".
+_DATE = r"\d\d\d\d-\d\d-\d\d"
+_TIME = r"T\d\d:\d\d(?::\d\d(?:\.\d{1,9})?)?"
+_ZONE = r"(Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))\z"
 
 # A midnight before every readable time, so that whole units counted from it never overshoot.
 _ORIGIN = "TIMESTAMP_NTZ '-0001-01-01 00:00:00'"
@@ -77,4 +78,5 @@ def slot_start(slot: str, minutes: int) -> Column:
 
 
 def month_start(time: str) -> Column:
+    """The first day of the month that holds `time`."""
     return F.expr(f"trunc(date({time}), 'month')")

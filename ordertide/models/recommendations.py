@@ -84,5 +84,5 @@ def _leading_ranks(customers: DataFrame, picks: int) -> DataFrame:
     """Enough top ranks for each customer that `picks` are left once their own are taken out."""
     last = f"products + {picks - 1}"
     runs = customers.withColumn("first", F.expr(f"explode(sequence(0, {last}, {_RUN_LENGTH}))"))
-    ranks = f"sequence(first, least({last}, first + {_RUN_LENGTH - 1}))"
-    return spread(runs, "customer_id", "first").selectExpr("customer_id", f"explode({ranks}) AS rank")
+    ranks = f"explode(sequence(first, least({last}, first + {_RUN_LENGTH - 1}))) AS rank"
+    return spread(runs, "customer_id", "first").selectExpr("customer_id", ranks)

@@ -1,11 +1,15 @@
 """Credit sales to the names and cities of the customers who placed the orders.
 
-Ids are not keys, so this is a many-to-many join twice over. A reused order id is *shared* by
-several customers, yet must count only once under a name or city that they have in common. And a
-customer id such as 0 can be *crowded* with many names, which must not each be paired with each of
-its orders. So an order with a crowded customer is left with that customer, its *keeper*, whose
-totals are copied to its names only after they are summed. The order's other customers then add
-just the names and cities that the keeper lacks.
+Sales are summed per order, then per account, and only then joined to the customers. So a guest
+account with a third of all orders is a single row by the time it meets its name.
+
+Ids are not keys, which brings two complications:
+
+* A reused order id is *shared* by several accounts, yet must count only once under a name or city
+  that they have in common. Shared orders therefore keep their id until the last step.
+* An account such as 0, which stands for every lost id, can be *crowded* with many names. These must
+  not each be paired with each of its shared orders. Such an order is left with the crowded account,
+  its *keeper*, and summed there. Its other accounts add only the names that the keeper lacks.
 """
 
 from pyspark.sql import DataFrame
@@ -18,12 +22,9 @@ from ordertide.operators.sales import AMOUNTS, sales_by, sums, sums_of_copies
 NAME_AND_CITY = ["customer_name", "city"]
 ORDER_COUNTS = ["all_orders", "orders_with_lines"]
 
-# A customer id is crowded if it has more rows than this.
+# An account is crowded if it has more rows than this. Results do not depend on the value.
 CROWDED_ROWS = 16
 
-# Bounds the broadcast of crowded ids. Any beyond it are joined like the rest, to the same result.
-_MAX_CROWDED_IDS = 100_000
-
 
 def account_sales(orders: DataFrame, amounts: DataFrame) -> DataFrame:
     """Order counts and amounts per customer_id and order_id, the latter null unless it is shared.
@@ -49,25 +50,14 @@ def account_sales(orders: DataFrame, amounts: DataFrame) -> DataFrame:
 
 def name_totals(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Total `account_sales` for each name and city of `customers`, whose rows have `copies` too."""
-    accounts = reusable(customers.groupBy("customer_id", *NAME_AND_CITY).agg(*sums("copies")))
-    sales, crowded = reusable(sales), _crowded_ids(customers)
-    shared = sales.where("order_id IS NOT NULL")
-    handed_over = (
-        lookup(shared, _keepers(shared, crowded), "order_id", "left")
-        .withColumn("order_id", F.expr("IF(customer_id = keeper, NULL, order_id)"))
-        .groupBy("customer_id", "order_id", "keeper")
-        .agg(*sums(*ORDER_COUNTS, *AMOUNTS))
-    )
-    keeper_names = accounts.join(crowded, "customer_id").selectExpr(
-        "customer_id AS keeper", *NAME_AND_CITY, "true AS keeper_has_name"
-    )
-    named = (
-        lookup(union_all([sales.where("order_id IS NULL"), handed_over]), accounts, "customer_id")
-        .join(keeper_names, ["keeper", *NAME_AND_CITY], "left")
-        .withColumns({count: F.expr(f"IF(keeper_has_name, 0, {count})") for count in ORDER_COUNTS})
-    )
+    names = reusable(customers.groupBy("customer_id", *NAME_AND_CITY).agg(*sums("copies")))
+    crowded = _crowded_ids(customers)
+    if crowded.isEmpty():
+        named = lookup(sales, names, "customer_id")
+    else:
+        named = _named_through_keepers(reusable(sales), names, crowded)
     return (
-        _add_up(union_all([named, accounts]), *NAME_AND_CITY)
+        _add_up(union_all([named, names]), *NAME_AND_CITY)
         .groupBy(*NAME_AND_CITY)
         .agg(*sums(*ORDER_COUNTS, *AMOUNTS))
         .fillna(0, ORDER_COUNTS)
@@ -76,25 +66,14 @@ def name_totals(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
 def city_product_sales(orders: DataFrame, lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Amounts per city and product_id. A line counts once in each city that its order has."""
-    cities = reusable(customers.select("customer_id", "city").distinct())
+    sales = sales_by(lines, "order_id", "product_id").drop("line_count")
+    cities = customers.select("customer_id", "city").distinct()
     crowded = _crowded_ids(customers)
-    keepers = reusable(_keepers(orders, crowded))
-    keeper_cities = cities.join(crowded, "customer_id").toDF("keeper", "city")
-    others = lookup(orders, keepers, "order_id", "left").where("NOT customer_id <=> keeper")
-    other_cities = (
-        lookup(others, cities, "customer_id")
-        .join(keeper_cities, ["keeper", "city"], "anti")
-        .select("order_id", "city")
-        .distinct()
-    )
-
-    sales = reusable(sales_by(lines, "order_id", "product_id").drop("line_count"))
-    kept = lookup(sales, keepers, "order_id").groupBy("keeper", "product_id").agg(*sums(*AMOUNTS))
-    credited = [
-        lookup(sales, other_cities, "order_id"),
-        spread(kept, "product_id").join(keeper_cities, "keeper"),
-    ]
-    return union_all(credited).groupBy("city", "product_id").agg(*sums(*AMOUNTS))
+    if crowded.isEmpty():
+        credited = _in_cities(sales, lookup(orders, cities, "customer_id"))
+    else:
+        credited = _in_cities_through_keepers(reusable(sales), orders, reusable(cities), crowded)
+    return credited.groupBy("city", "product_id").agg(*sums(*AMOUNTS))
 
 
 def _add_up(rows: DataFrame, *keys: str) -> DataFrame:
@@ -103,13 +82,51 @@ def _add_up(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys, "order_id").agg(*map(F.expr, counts), *sums_of_copies(*AMOUNTS))
 
 
+def _in_cities(sales: DataFrame, order_cities: DataFrame) -> DataFrame:
+    return lookup(sales, order_cities.select("order_id", "city").distinct(), "order_id")
+
+
 def _crowded_ids(customers: DataFrame) -> DataFrame:
-    crowded = customers.groupBy("customer_id").count().where(f"count > {CROWDED_ROWS}")
-    most_crowded = crowded.orderBy(F.desc("count"), "customer_id").limit(_MAX_CROWDED_IDS)
-    return F.broadcast(most_crowded.select("customer_id"))
+    return customers.groupBy("customer_id").count().where(f"count > {CROWDED_ROWS}").drop("count")
 
 
 def _keepers(orders: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Each order_id that has a crowded customer, with one such customer as its keeper."""
-    of_crowded = orders.join(crowded, "customer_id")
+    """Each order_id that has a crowded account, with one such account as its keeper."""
+    of_crowded = lookup(orders, crowded, "customer_id")
     return of_crowded.groupBy("order_id").agg(F.expr("max(customer_id) AS keeper"))
+
+
+def _named_through_keepers(sales: DataFrame, names: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Join `sales` to `names`, with the shared orders of each keeper summed beforehand."""
+    shared = sales.where("order_id IS NOT NULL")
+    handed_over = (
+        lookup(shared, _keepers(shared, crowded), "order_id", "left")
+        .groupBy(
+            "customer_id",
+            F.expr("IF(customer_id = keeper, NULL, order_id) AS order_id"),
+            F.expr("IF(customer_id = keeper, NULL, keeper) AS kept_by"),
+        )
+        .agg(*sums(*ORDER_COUNTS, *AMOUNTS))
+    )
+    keeper_names = lookup(names, crowded, "customer_id").selectExpr(
+        "customer_id AS kept_by", *NAME_AND_CITY, "true AS keeper_has_name"
+    )
+    return (
+        lookup(union_all([sales.where("order_id IS NULL"), handed_over]), names, "customer_id")
+        .join(keeper_names, ["kept_by", *NAME_AND_CITY], "left")
+        .withColumns({count: F.expr(f"IF(keeper_has_name, 0, {count})") for count in ORDER_COUNTS})
+    )
+
+
+def _in_cities_through_keepers(
+    sales: DataFrame, orders: DataFrame, cities: DataFrame, crowded: DataFrame
+) -> DataFrame:
+    """Give `sales` their cities, with those of each keeper summed per product beforehand."""
+    keepers = reusable(_keepers(orders, crowded))
+    keeper_cities = lookup(cities, crowded, "customer_id").toDF("keeper", "city")
+    kept = lookup(sales, keepers, "order_id").groupBy("keeper", "product_id").agg(*sums(*AMOUNTS))
+    of_keepers = spread(kept, "product_id").join(keeper_cities, "keeper")
+
+    others = lookup(orders, keepers, "order_id", "left").where("NOT customer_id <=> keeper")
+    further = lookup(others, cities, "customer_id").join(keeper_cities, ["keeper", "city"], "anti")
+    return union_all([of_keepers, _in_cities(sales, further)])

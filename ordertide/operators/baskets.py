@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.operators.combine import lookup, spread, union_all
+from ordertide.operators.combine import lookup, tiled_join, union_all
 from ordertide.operators.ordered import top_per_group
 from ordertide.operators.sales import sums
 from ordertide.session import materialize
@@ -16,7 +16,7 @@ _ITEM = ["order_id", "product_id"]
 
 
 def bought_items(lines: DataFrame) -> DataFrame:
-    """The order_id and product_id of the lines that buy something. Returns and lost ids drop out."""
+    """The order_id and product_id of lines that buy something. Returns and lost ids drop out."""
     return lines.where("quantity > 0 AND order_id <> 0 AND product_id <> 0").select(*_ITEM)
 
 
@@ -78,29 +78,20 @@ class Baskets:
         if self.any_large:
             largest_first = [F.desc("basket_size"), F.asc("order_id")]
             held = top_per_group(self.large, "product_id", largest_first, min_orders - 1, "rank")
-            offered = self._pairs_by_block(self.large.join(held, _ITEM, "anti"))
+            offered = self._pairs_in_tiles(self.large.join(held, _ITEM, "anti"))
             candidates = materialize(_total(union_all([found, offered])))
             found = union_all([candidates, self._in_held_baskets(candidates, held, min_orders)])
         return _total(found).where(f"shared_orders >= {min_orders}")
 
-    def _pairs_by_block(self, items: DataFrame) -> DataFrame:
-        """Cut each basket into small blocks, and pair each block up in a task of its own."""
-        blocks = f"ceil(basket_size / {self.small_size})"
-        in_own_block = items.selectExpr(
-            "order_id", "product_id AS product_a", f"pmod(xxhash64(product_id), {blocks}) AS block"
-        )
-        in_every_block = items.selectExpr(
-            "order_id", "product_id AS product_b", f"explode(sequence(0, {blocks} - 1)) AS block"
-        )
-        block = ["order_id", "block"]
-        return (
-            spread(in_every_block, *block)
-            .join(in_own_block.hint("merge"), block)
-            .where("product_a < product_b")
-            .selectExpr(*PAIR, "1 AS shared_orders")
-        )
+    def _pairs_in_tiles(self, items: DataFrame) -> DataFrame:
+        """Pair up large baskets in many tasks, none of which gets more than two small blocks."""
+        sides = (items.selectExpr("order_id", f"product_id AS {product}") for product in PAIR)
+        pairs = tiled_join(*sides, keys=["order_id"], tile_rows=self.small_size)
+        return pairs.where("product_a < product_b").selectExpr(*PAIR, "1 AS shared_orders")
 
-    def _in_held_baskets(self, candidates: DataFrame, held: DataFrame, min_orders: int) -> DataFrame:
+    def _in_held_baskets(
+        self, candidates: DataFrame, held: DataFrame, min_orders: int
+    ) -> DataFrame:
         """One row per held basket that contains a candidate which could still be frequent."""
         per_product = held.groupBy("product_id").agg(F.collect_list("order_id"))
         for side in "ab":
@@ -108,8 +99,9 @@ class Baskets:
             candidates = lookup(candidates, per_product.toDF(product, orders), product, "left")
             candidates = candidates.withColumn(orders, F.coalesce(orders, F.array()))
         sought = F.expr("IF(array_contains(held_a, order_id), product_b, product_a)")
+        at_best = F.expr("shared_orders + greatest(size(held_a), size(held_b))")
         return (
-            candidates.where(f"shared_orders + greatest(size(held_a), size(held_b)) >= {min_orders}")
+            candidates.where(at_best >= min_orders)
             .withColumn("order_id", F.explode(F.array_union("held_a", "held_b")))
             .withColumn("product_id", sought)
             .join(self.large, _ITEM, "semi")

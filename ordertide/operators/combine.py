@@ -4,6 +4,12 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ordertide.functions.fences import reusable
+
+# A tile of `tiled_join` holds about this many rows of each side, so about a million pairs.
+TILE_ROWS = 1024
 
 _MORE_THAN_ANY_PARTITION_COUNT = 2**24
 
@@ -24,6 +30,44 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
     return rows.join(table.coalesce(_MORE_THAN_ANY_PARTITION_COUNT), on, how)
 
 
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """An inner join in which a key may be hot on both sides at once.
+
+    Adaptive execution judges a partition by its input, and a few megabytes of one key can give
+    billions of pairs. So each side of a hot key is salted into blocks of about `tile_rows`, and
+    each left block meets each right block in a tile of its own. Other keys have a single tile.
+    The salt is a hash of the whole row, so a task that is retried deals its rows the same way.
+    """
+    crowded = union_all(
+        rows.groupBy(*keys)
+        .agg(F.expr(f"ceil(count(*) / {tile_rows}) AS {side}_blocks"))
+        .where(f"{side}_blocks > 1")
+        for side, rows in (("left", left), ("right", right))
+    )
+    if crowded.isEmpty():
+        return left.join(right, keys)
+    block_counts = ["left_blocks", "right_blocks"]
+    hot_keys = reusable(crowded.groupBy(*keys).max(*block_counts).toDF(*keys, *block_counts))
+
+    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            lookup(rows, hot_keys, keys, "left")
+            .fillna(1, block_counts)
+            .withColumn(f"{own}_block", F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}_blocks")))
+            .withColumn(f"{other}_block", F.expr(f"explode(sequence(0, {other}_blocks - 1))"))
+            .drop(*block_counts)
+        )
+
+    tile = [*keys, "left_block", "right_block"]
+    return (
+        spread(in_tiles(left, "left", "right"), *tile)
+        .join(in_tiles(right, "right", "left").hint("merge"), tile)
+        .drop("left_block", "right_block")
+    )
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal `rows` out to all tasks before they multiply. Judged by size, they would share a few."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

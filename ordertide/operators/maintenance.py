@@ -57,15 +57,25 @@ def compact_by_day(warehouse: Warehouse, table: str, orders: DataFrame) -> DataF
 
 def describe_days(compacted: DataFrame) -> DataFrame:
     """Rows, orders, time span and files of each partition that `compact_by_day` wrote."""
-    return (
+    # Two narrow aggregates, as two distinct counts in one would copy every row three times.
+    files = (
         compacted.withColumns({"order_time": order_time(), "file": F.input_file_name()})
-        .groupBy("order_day")
+        .groupBy("order_day", "file")
         .agg(
             F.expr("count(*) AS row_count"),
-            F.expr("count(DISTINCT order_id) AS distinct_orders"),
-            F.expr("min(order_time) AS first_order_time"),
-            F.expr("max(order_time) AS last_order_time"),
-            F.expr("count(DISTINCT file) AS file_count"),
+            F.expr("min(order_time) AS first_time"),
+            F.expr("max(order_time) AS last_time"),
+        )
+    )
+    return (
+        union_all([files, compacted.select("order_day", "order_id").distinct()])
+        .groupBy("order_day")
+        .agg(
+            F.expr("sum(row_count) AS row_count"),
+            F.expr("count(order_id) AS distinct_orders"),
+            F.expr("min(first_time) AS first_order_time"),
+            F.expr("max(last_time) AS last_order_time"),
+            F.expr("count(file) AS file_count"),
         )
     )
 

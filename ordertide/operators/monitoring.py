@@ -1,12 +1,13 @@
-"""How the feeds behave over time: lateness, outages, bad messages and unusual volume."""
+"""How the feeds behave over time: lateness, re-sends, outages, bad messages and unusual volume."""
 
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.feeds import Feed
+from ordertide.functions.fences import reusable
 from ordertide.functions.times import (
     MICROS_PER_HOUR,
     MICROS_PER_MINUTE,
@@ -15,25 +16,30 @@ from ordertide.functions.times import (
     time_slot,
     units_between,
 )
-from ordertide.operators.combine import union_all
+from ordertide.operators.combine import lookup, union_all
 from ordertide.operators.messages import validate
-from ordertide.operators.sales import timed_orders
+from ordertide.operators.sales import timed_orders, with_copies
+from ordertide.operators.temporal import line_delays
 
-# Each band of lateness holds the delays below its limit, in microseconds.
+# Each band holds the delays below its limit, in microseconds. Longer ones are "day_or_more".
 LATENESS_BANDS = {
     "future": -MICROS_PER_MINUTE,
     "on_time": MICROS_PER_MINUTE,
     "under_hour": MICROS_PER_HOUR,
     "under_day": 24 * MICROS_PER_HOUR,
 }
+DISTANCE_BANDS = {
+    "under_minute": MICROS_PER_MINUTE,
+    "under_hour": MICROS_PER_HOUR,
+    "under_day": 24 * MICROS_PER_HOUR,
+}
 
 _HOURS_PER_WEEK = 7 * 24
 
 
 def lateness_profile(orders: DataFrame) -> DataFrame:
     """Per day of publishing, how long after their order time the order messages were sent."""
-    limits = " ".join(f"WHEN delay < {end} THEN '{name}'" for name, end in LATENESS_BANDS.items())
-    band = F.expr(f"CASE WHEN delay IS NULL THEN 'unreadable' {limits} ELSE 'day_or_more' END")
+    band = F.coalesce(_band("delay", LATENESS_BANDS), F.lit("unreadable"))
     day_total = F.sum("messages").over(Window.partitionBy("publish_day"))
     return (
         timed_orders(orders)
@@ -44,6 +50,37 @@ def lateness_profile(orders: DataFrame) -> DataFrame:
     )
 
 
+def resend_profile(sent: DataFrame, feed: Feed) -> DataFrame:
+    """Count the messages that repeat an earlier one's row, by how long after it they were sent."""
+    sendings = reusable(with_copies(sent, *feed.columns, "published_at"))
+    repeated = (
+        sendings.groupBy(*feed.columns)
+        .agg(F.expr("min(published_at) AS first_sent"), F.expr("sum(copies) AS all_copies"))
+        .where("all_copies > 1")
+    )
+    return (
+        lookup(sendings, repeated, feed.columns)
+        .withColumn("delay", micros_between("first_sent", "published_at"))
+        .withColumn("resends", F.expr("IF(delay = 0, copies - 1, copies)"))
+        .where("resends > 0")
+        .groupBy(F.lit(feed.name).alias("topic"), _band("delay", DISTANCE_BANDS).alias("band"))
+        .agg(F.expr("sum(resends) AS messages"), F.expr("max(delay) AS max_delay_micros"))
+    )
+
+
+def arrival_gaps(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Count the line messages by whether they or their order came first, and how far apart."""
+    arrival = """CASE
+        WHEN delay >= 0 THEN 'order_first'
+        WHEN delay < 0 THEN 'line_first'
+        ELSE 'no_order' END"""
+    return (
+        line_delays(lines, orders)
+        .groupBy(F.expr(f"{arrival} AS arrival"), _band("abs(delay)", DISTANCE_BANDS).alias("band"))
+        .agg(F.expr("count(*) AS line_count"), F.expr("max(abs(delay)) AS max_gap_micros"))
+    )
+
+
 def silences(topics: Mapping[Feed, DataFrame], minutes: int = 30) -> DataFrame:
     """The stretches of more than `minutes` between one message of a topic and the next.
 
@@ -110,3 +147,9 @@ def volume_anomalies(orders: DataFrame, first_day: date, last_day: date) -> Data
         )
         .withColumn("verdict", F.expr(verdict))
     )
+
+
+def _band(delay: str, limits: Mapping[str, int]) -> Column:
+    """The name of the first band whose limit is above `delay`; null if `delay` is."""
+    below = " ".join(f"WHEN {delay} < {limit} THEN '{name}'" for name, limit in limits.items())
+    return F.expr(f"CASE {below} WHEN {delay} IS NOT NULL THEN 'day_or_more' END")

@@ -14,7 +14,9 @@ _STRING = r'"(?:[^"\\]|\\.)*+"'
 _REPAIRS = {
     "trailing_comma": rf"regexp_replace(payload, r'(?s)({_STRING})|,(?=\s*+[}}\]])', '$1')",
     "single_quotes": """IF(contains(payload, '"'), NULL, replace(payload, "'", '"'))""",
-    "array_of_one": r"IF(json_array_length(payload) = 1, regexp_replace(payload, r'^\s*\[', ''), NULL)",
+    "array_of_one": (
+        r"IF(json_array_length(payload) = 1, regexp_replace(payload, r'^\s*\[', ''), NULL)"
+    ),
     "data_envelope": "get_json_object(payload, '$.data')",
 }
 

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from ordertide.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Feed
 from ordertide.operators import reports
 from ordertide.operators.combine import union_all
-from ordertide.session import cached, concurrently
+from ordertide.session import cached, concurrently, literal_rows
 from ordertide.sources.warehouse import Warehouse
 
+REGISTRY_TABLE = "saved_reports"
+REGISTRY_SCHEMA = "report_label string, result_table string, measure string"
+
 
 @dataclass(frozen=True)
 class SavedReport:
@@ -25,6 +28,7 @@ class SavedReport:
 
     @property
     def table(self) -> str:
+        """Where the result is stored."""
         return "report_" + re.sub("[^a-z0-9]+", "_", self.label.lower())
 
     def run(self, lake: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -47,20 +51,31 @@ DASHBOARD_REPORTS = (
 
 
 class ReportBook:
-    """Saved reports whose results go to `report_...` tables of `warehouse`."""
+    """Saved reports whose results go to `report_...` tables of `warehouse`.
+
+    The table `saved_reports` lists them by label, for a dashboard to find them.
+    """
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.reports: dict[str, SavedReport] = {}
+        warehouse.create_table(REGISTRY_TABLE, REGISTRY_SCHEMA)
 
     def register(self, saved: Iterable[SavedReport]) -> "ReportBook":
-        """Add the reports whose label is new. A label keeps the report it was first given."""
+        """Add the reports whose label is new. A label is listed once, however often this runs."""
+        registry = self.warehouse.table(REGISTRY_TABLE)
+        listed = dict(registry.select("result_table", "report_label").collect())
+        new = []
         for report in saved:
-            if report.label in self.reports:
-                continue
-            if any(report.table == other.table for other in self.reports.values()):
+            if report.table not in listed:
+                listed[report.table] = report.label
+                new.append((report.label, report.table, report.measure))
+            elif listed[report.table] != report.label:
                 raise ValueError(f"{report.label!r} would share the table {report.table}")
-            self.reports[report.label] = report
+            self.reports.setdefault(report.label, report)
+        if new:
+            entries = literal_rows(self.warehouse.spark, new, REGISTRY_SCHEMA)
+            self.warehouse.append(REGISTRY_TABLE, entries, commit=f"up-to-{len(listed)}")
         return self
 
     def refresh(self, lake: Mapping[Feed, DataFrame], label: str) -> DataFrame:
@@ -83,3 +98,16 @@ class ReportBook:
         by_customer, by_product = reports.common_steps(*(lake[feed] for feed in _BY_CUSTOMER))
         with cached(by_customer), cached(by_product):
             return union_all(concurrently(self.warehouse.spark, refreshed, self.reports.values()))
+
+
+def open_dashboard(warehouse: Warehouse) -> ReportBook:
+    """The book of the six dashboard reports, registering those that the warehouse lacks."""
+    return ReportBook(warehouse).register(DASHBOARD_REPORTS)
+
+
+def refresh_dashboard(
+    warehouse: Warehouse, lake: Mapping[Feed, DataFrame], label: str | None = None
+) -> DataFrame:
+    """Refresh the report with this `label` and return it, or all of them and return a summary."""
+    book = open_dashboard(warehouse)
+    return book.refresh(lake, label) if label else book.refresh_all(lake)

@@ -7,29 +7,37 @@ line never meets more than its two neighbours.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordertide.functions.times import micros_between
 from ordertide.operators.combine import lookup, union_all
 from ordertide.operators.ordered import Sorted, max_before, min_after, sum_after, sum_before
 
-_LISTING = "struct(published_at, msg_offset, price)"
+_POSITION = ["published_at", "msg_offset"]
 
 
-def price_history(products: DataFrame) -> DataFrame:
-    """Each product's list prices as numbered versions, valid from one change to the next."""
-    order = ("published_at", "msg_offset")
-    sent = Sorted.of(products.select("product_id", *order, "price"), order, ["product_id"])
+def change_history(sent: DataFrame, key: str, *tracked: str) -> DataFrame:
+    """Each `key`'s values of the `tracked` columns as numbered versions.
+
+    A version is valid from the message that changed one of them until the next such message.
+    `messages` counts the former and the re-sends that followed it.
+    """
+    values = f"struct({', '.join(tracked)})"
+    timeline = Sorted.of(sent.select(key, *_POSITION, *tracked), _POSITION, [key])
     changes = (
-        sent.scan(previous=max_before(_LISTING), messages_left=sum_after("1"))
-        .where("NOT price <=> previous.price")
+        timeline.scan(
+            previous=max_before(f"struct(published_at, msg_offset, {values} AS tracked)"),
+            messages_left=sum_after("1"),
+        )
+        .where(f"NOT {values} <=> previous.tracked")
         .drop("previous")
     )
-    versions = sent.keeping(changes).scan(
+    versions = timeline.keeping(changes).scan(
         earlier=sum_before("1"),
         successor=min_after("struct(published_at, msg_offset, messages_left)"),
     )
     return versions.selectExpr(
-        "product_id",
+        key,
         "earlier + 1 AS version_number",
-        "price",
+        *tracked,
         "published_at AS valid_from",
         "successor.published_at AS valid_to",
         "messages_left - coalesce(successor.messages_left, -1) AS messages",
@@ -38,10 +46,10 @@ def price_history(products: DataFrame) -> DataFrame:
 
 def price_mismatches(lines: DataFrame, products: DataFrame) -> DataFrame:
     """The lines whose price differs from the product's list price at the time they were sent."""
-    listed = products.select("product_id", "published_at", "msg_offset", "price")
+    listed = products.select("product_id", *_POSITION, "price")
     return (
         _timeline(lines.drop("order_item_id"), listed, "product_id")
-        .scan(listing=max_before(f"IF(is_line, NULL, {_LISTING})"))
+        .scan(listing=max_before("IF(is_line, NULL, struct(published_at, msg_offset, price))"))
         .where("is_line AND price <> listing.price")
         .selectExpr(
             "msg_offset AS line_offset",
@@ -60,7 +68,7 @@ def nearest_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
     Ties go to the smallest offset. candidate_orders is above 1 where the id was reused.
     """
-    position = ["order_id", "published_at", "msg_offset"]
+    position = ["order_id", *_POSITION]
     header = "struct(msg_offset AS order_offset, customer_id, order_date) AS header"
     events = _timeline(lines.select(*position), orders.selectExpr(*position, header), "order_id")
     neighbours = events.scan(
@@ -84,6 +92,26 @@ def nearest_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def line_delays(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each line's `delay` in microseconds after the nearest order message of its order_id.
+
+    It is negative if the line came first, and null without such a message. Of two that are equally
+    near, the earlier counts.
+    """
+    sides = (sent.select("order_id", *_POSITION) for sent in (lines, orders))
+    order_sent = "IF(is_line, NULL, published_at)"
+    return (
+        _timeline(*sides, "order_id")
+        .scan(earlier=max_before(order_sent), later=min_after(order_sent))
+        .where("is_line")
+        .select(
+            micros_between("earlier", "published_at").alias("since"),
+            micros_between("published_at", "later").alias("until"),
+        )
+        .selectExpr("IF(since IS NULL OR until < since, -until, since) AS delay")
+    )
+
+
 def _timeline(lines: DataFrame, others: DataFrame, key: str) -> Sorted:
     """At equal times a line sorts after the other topic's messages, and so sees them."""
     sides = [lines.withColumn("is_line", F.lit(True)), others.withColumn("is_line", F.lit(False))]

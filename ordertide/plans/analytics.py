@@ -1,4 +1,8 @@
-"""Sales, customer and basket analyses of the lake."""
+"""Sales, customer and basket analyses of the lake.
+
+Unlike the saved reports, these count a line once however often its order, customer or product was
+sent. Repeated lines still count each time, except in baskets.
+"""
 
 from datetime import date
 
@@ -12,79 +16,134 @@ from ordertide.shop import Source, open_shop
 
 
 def order_totals(spark: SparkSession, source: Source) -> DataFrame:
-    """Lines, units and value of every order id, also without lines or without an order row."""
+    """Lines, units and value of every order id, also without lines or without an order row.
+
+    One row per order_id: its order_rows, the customer_id if they all name the same, its line_count
+    and product_count, and total_units and order_value, which are null without lines.
+    """
     return marts.order_totals(*open_shop(spark, source).tables(ORDERS, ORDER_ITEMS))
 
 
 def daily_sales_trend(spark: SparkSession, source: Source) -> DataFrame:
-    """Orders, units and revenue per day, with a seven-day total and a running total."""
+    """Orders, units and revenue per day, with a seven-day total and a running total.
+
+    An order belongs to its earliest readable day. One row per order_day that has one, with
+    total_orders, units_sold, revenue, avg_order_value, revenue_7d and revenue_to_date.
+    """
     return marts.daily_trend(*open_shop(spark, source).tables(ORDERS, ORDER_ITEMS))
 
 
 def sales_cube(spark: SparkSession, source: Source) -> DataFrame:
-    """Sales by month, city and category with all subtotals, for filters and drill-downs."""
+    """Sales by month, city and category with all subtotals, for filters and drill-downs.
+
+    Each cell has its exact total_orders, units_sold and revenue. rollup_level tells a subtotal from
+    an unknown value: it adds 4, 2 and 1 where order_month, city and category are totalled over.
+    """
     return marts.sales_cube(*open_shop(spark, source).tables(*FEEDS))
 
 
-def top_products_per_city(spark: SparkSession, source: Source) -> DataFrame:
-    """The ten best-selling products of every city."""
+def top_products_per_city(spark: SparkSession, source: Source, places: int = 10) -> DataFrame:
+    """The best-selling products of every city.
+
+    One row per city and sales_rank up to `places`, by units_sold, then revenue, then product_id. A
+    line counts once in each city that the customers of its order have.
+    """
     shop = open_shop(spark, source)
-    return marts.top_products_per_city(*shop.tables(ORDERS, ORDER_ITEMS, CUSTOMERS))
+    return marts.top_products_per_city(*shop.tables(ORDERS, ORDER_ITEMS, CUSTOMERS), places)
 
 
 def product_revenue_classes(spark: SparkSession, source: Source) -> DataFrame:
-    """The whole catalogue ranked by revenue into classes A, B, C and unsold."""
+    """The whole catalogue ranked by revenue into classes A, B, C and unsold.
+
+    Class A earns the first 80% of the positive revenue and B the next 15%. One row per product_id,
+    with line_count, revenue, revenue_rank, revenue_class and cumulative_share.
+    """
     return marts.revenue_classes(*open_shop(spark, source).tables(ORDER_ITEMS, PRODUCTS))
 
 
 def product_returns(spark: SparkSession, source: Source) -> DataFrame:
-    """What each product had taken back, which the reports' net figures hide."""
+    """What each product had taken back, which the reports' net figures hide.
+
+    One row per product_id with a negative line: units sold and returned, value_returned,
+    return_rate, and the unmatched_units that were returned beyond what their order had bought.
+    """
     return marts.product_returns(open_shop(spark, source).table(ORDER_ITEMS))
 
 
 def customer_rfm_scores(
     spark: SparkSession, source: Source, report_date: date = REPORT_DAY
 ) -> DataFrame:
-    """Every buyer's scores from 1 to 5 on recency, frequency and spending."""
+    """Every buyer's scores from 1 to 5 on recency, frequency and spending.
+
+    One row per customer_id with an order up to `report_date`. A score is the exact fifth of all
+    buyers that their recency_days, total_orders or total_spent falls in; equal values score alike.
+    """
     return customers.rfm_scores(*open_shop(spark, source).tables(ORDERS, ORDER_ITEMS), report_date)
 
 
 def customer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
-    """The share of each month's new buyers who order again in each later month."""
+    """The share of each month's new buyers who order again in each later month.
+
+    One row per cohort_month and months_since, with active_customers, cohort_size and retention.
+    """
     return customers.cohort_retention(open_shop(spark, source).table(ORDERS))
 
 
 def link_customer_accounts(spark: SparkSession, source: Source) -> DataFrame:
-    """Accounts that belong to one person, followed across moves and spelling variants."""
+    """Accounts that belong to one person, followed across moves and spelling variants.
+
+    Accounts are linked if they ever shared name and city, apart from outer spaces and ASCII case.
+    One row per customer_id, with the smallest id of its chain as person_id, and account_count.
+    """
     return customers.linked_accounts(open_shop(spark, source).table(CUSTOMERS))
 
 
 def products_bought_together(spark: SparkSession, source: Source, min_orders: int = 3) -> DataFrame:
-    """Product pairs that share orders, with confidence and lift, for cross-selling."""
+    """Product pairs that share orders, with confidence and lift, for cross-selling.
+
+    One row per product_a < product_b with at least `min_orders` shared_orders. Orders of every size
+    count; returns and lost ids do not.
+    """
     return cross_selling.bought_together(_baskets(spark, source), min_orders)
 
 
 def frequent_product_bundles(
     spark: SparkSession, source: Source, min_orders: int = 20
 ) -> DataFrame:
-    """Sets of three or four products that are often ordered together."""
+    """Sets of three or four products that are often ordered together, as candidates for bundles.
+
+    One row per set that at least `min_orders` orders hold whole: the bundle as its ids joined by
+    commas, its bundle_size and its exact shared_orders.
+    """
     return cross_selling.frequent_bundles(_baskets(spark, source), min_orders)
 
 
 def product_affinity_groups(spark: SparkSession, source: Source, min_orders: int = 3) -> DataFrame:
-    """Groups of products tied, directly or through others, by strong co-purchase."""
+    """Groups of products tied, directly or through others, by strong co-purchase.
+
+    Two products are linked by at least `min_orders` shared orders that make up a tenth of each
+    one's own. One row per product_id that was bought, with group_id, group_size and link_count.
+    """
     return cross_selling.affinity_groups(_baskets(spark, source), min_orders)
 
 
 def approx_active_customers(spark: SparkSession, source: Source) -> DataFrame:
-    """Distinct buyers per day, week, month and overall, estimated from stored daily sketches."""
+    """Distinct buyers per day, week, month and overall, estimated from stored daily sketches.
+
+    Replaces the table `daily_buyers`, whose sketches merge into any period. One row per period_kind
+    and period_start, with the exact order_count, and active_customers to about 1%.
+    """
     shop = open_shop(spark, source)
     daily = sketches.daily_buyer_sketches(shop.table(ORDERS))
     return sketches.active_customers(shop.warehouse.replace("daily_buyers", daily))
 
 
 def approx_order_value_percentiles(spark: SparkSession, source: Source) -> DataFrame:
-    """The estimated median and tails of order value per month."""
+    """The estimated median and tails of order value per month.
+
+    One row per order_month and percentile_level from 10 to 99, with the month's total_orders and
+    an order_value: that of a real order, within about 0.02% of the wanted rank.
+    """
     return sketches.order_value_percentiles(*open_shop(spark, source).tables(ORDERS, ORDER_ITEMS))
 
 

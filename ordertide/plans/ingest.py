@@ -1,11 +1,22 @@
 """From topics to lake tables, and from tables back to topics.
 
 The ingest queries stop once they have caught up. `ordertide ingest` runs the same job for good.
+Which messages are accepted, and how odd values are stored, is told in `operators.messages`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Feed
+from ordertide.feeds import (
+    CUSTOMERS,
+    MASTER_DATA,
+    ORDER_EVENTS,
+    ORDER_ITEMS,
+    ORDERS,
+    PRODUCTS,
+    Feed,
+)
 from ordertide.operators.combine import union_all
 from ordertide.operators.publishing import publish
 from ordertide.operators.reports import revenue_by_customer
@@ -14,32 +25,51 @@ from ordertide.streaming.ingest import Ingest, catch_up_and_account, run_ingest
 
 
 def ingest_all_topics(spark: SparkSession, source: Source) -> DataFrame:
-    """Ingest the four topics on top of the lake's history, and account for every message."""
+    """Ingest the four topics on top of the lake's history, and account for every message.
+
+    One row per table_name: its rows_before, the messages read, how many were rejected and appended,
+    and the rows_after and distinct_ids counted in the table itself.
+    """
     return catch_up_and_account(open_shop(spark, source))
 
 
 def ingest_orders(spark: SparkSession, source: Source) -> DataFrame:
-    """Append the order messages to the warehouse's orders table, skipping bad ones."""
+    """Append the order messages to the warehouse's orders table, skipping bad ones.
+
+    Returns that table. order_date is stored as the text that was sent, readable or not.
+    """
     return Ingest(open_shop(spark, source), ORDERS).catch_up()
 
 
 def ingest_order_items(spark: SparkSession, source: Source) -> DataFrame:
-    """Append the order line messages to the warehouse's order_items table, skipping bad ones."""
+    """Append the order line messages to the warehouse's order_items table, skipping bad ones.
+
+    Returns that table. Repeated lines, and zero or negative amounts, are stored like any others.
+    """
     return Ingest(open_shop(spark, source), ORDER_ITEMS).catch_up()
 
 
 def ingest_customers(spark: SparkSession, source: Source) -> DataFrame:
-    """Append the customer messages to the warehouse's customers table, skipping bad ones."""
+    """Append the customer messages to the warehouse's customers table, skipping bad ones.
+
+    Returns that table. A re-sent or changed customer is one more row and never an update.
+    """
     return Ingest(open_shop(spark, source), CUSTOMERS).catch_up()
 
 
 def ingest_products(spark: SparkSession, source: Source) -> DataFrame:
-    """Append the product messages to the warehouse's products table, skipping bad ones."""
+    """Append the product messages to the warehouse's products table, skipping bad ones.
+
+    Returns that table. A re-sent or repriced product is one more row and never an update.
+    """
     return Ingest(open_shop(spark, source), PRODUCTS).catch_up()
 
 
 def topics_to_customer_revenue(spark: SparkSession, source: Source) -> DataFrame:
-    """End to end: ingest new messages on top of the history, then report revenue by customer."""
+    """End to end: ingest new messages on top of the history, then report revenue by customer.
+
+    The result is `revenue_by_customer` over the committed tables, old and new rows alike.
+    """
     shop, feeds = open_shop(spark, source), (ORDERS, ORDER_ITEMS, CUSTOMERS)
     lake = shop.load_lake(feeds)
     run_ingest(shop, feeds, interval=None)
@@ -47,23 +77,32 @@ def topics_to_customer_revenue(spark: SparkSession, source: Source) -> DataFrame
 
 
 def publish_master_data(spark: SparkSession, source: Source) -> DataFrame:
-    """Publish all customers and products as JSON messages, and read their topics back."""
-    return _published(open_shop(spark, source), CUSTOMERS, PRODUCTS)
+    """Publish all customers and products as JSON messages, to seed the topics.
+
+    Returns the topic and payload of every message that the two topics then hold.
+    """
+    return _published(open_shop(spark, source), MASTER_DATA)
 
 
 def publish_order_events(spark: SparkSession, source: Source) -> DataFrame:
-    """Publish all orders and order lines as JSON messages, and read their topics back."""
-    return _published(open_shop(spark, source), ORDERS, ORDER_ITEMS)
+    """Publish all orders and order lines as JSON messages, to feed or replay an ingest.
+
+    Returns the topic and payload of every message that the two topics then hold.
+    """
+    return _published(open_shop(spark, source), ORDER_EVENTS)
 
 
 def publish_ingest_round_trip(spark: SparkSession, source: Source) -> DataFrame:
-    """Rebuild the customers table in another lake by way of a new topic."""
+    """Rebuild the customers table in another lake by way of a new topic.
+
+    Returns the new table. It has the same rows as the old, with all repeats and every character.
+    """
     topics = scratch_topics(spark)
     publish(open_shop(spark, source).lake([CUSTOMERS]), topics)
     return Ingest(Shop(spark, topics=topics), CUSTOMERS).catch_up()
 
 
-def _published(shop: Shop, *feeds: Feed) -> DataFrame:
+def _published(shop: Shop, feeds: Sequence[Feed]) -> DataFrame:
     publish(shop.lake(feeds), shop.outbox)
     return union_all(
         shop.outbox.read(feed).selectExpr(f"'{feed.name}' AS topic", "payload") for feed in feeds

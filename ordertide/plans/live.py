@@ -1,4 +1,8 @@
-"""Live results, each run until it has caught up. `ordertide live` runs the same jobs for good."""
+"""Live results, each run until it has caught up. `ordertide live` runs the same jobs for good.
+
+All of them skip bad messages, keep a stored result and resume after a stop. None drops a message
+for being late, so their results do not depend on batching or on the order of arrival.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,65 +11,114 @@ from ordertide.streaming import aggregates, current_rows, joined_totals, order_m
 
 
 def stream_total_revenue(spark: SparkSession, source: Source) -> DataFrame:
-    """Total revenue, live from the order line topic."""
+    """Total revenue, live from the order line topic.
+
+    One row with line_count, total_units and total_revenue. The sums are null before the first line.
+    """
     return aggregates.TotalRevenue(open_shop(spark, source)).catch_up()
 
 
 def stream_orders_over_time(spark: SparkSession, source: Source) -> DataFrame:
-    """Orders per minute, with late orders correcting their own minute."""
+    """Orders per minute, with late orders correcting their own minute.
+
+    The rows are those of `orders_over_time` over the order topic.
+    """
     return aggregates.OrdersOverTime(open_shop(spark, source)).catch_up()
 
 
 def stream_top_products(spark: SparkSession, source: Source) -> DataFrame:
-    """The product ranking, from streaming order lines and the lake's products."""
+    """The product ranking, from streaming order lines and the lake's products.
+
+    The rows are those of `top_products`. A line is looked up once, when it arrives, and is left out
+    if the lake lacks its product then.
+    """
     return aggregates.TopProducts(open_shop(spark, source)).catch_up()
 
 
 def stream_revenue_by_category(spark: SparkSession, source: Source) -> DataFrame:
-    """Revenue by category while both lines and products arrive as streams, in any order."""
+    """Revenue by category while both lines and products arrive as streams, in any order.
+
+    The rows are those of `revenue_by_category` over the two topics. So a line waits for its
+    product, and a re-sent product counts its earlier lines again.
+    """
     return joined_totals.RevenueByCategory(open_shop(spark, source)).catch_up()
 
 
 def stream_revenue_by_customer(spark: SparkSession, source: Source) -> DataFrame:
-    """Revenue by customer, live from the customer, order and order line topics."""
+    """Revenue by customer, live from the customer, order and order line topics.
+
+    The rows are those of `revenue_by_customer` over the three topics.
+    """
     return joined_totals.RevenueByCustomer(open_shop(spark, source)).catch_up()
 
 
 def stream_customer_order_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """The per-customer summary, live from the customer, order and order line topics."""
+    """The per-customer summary, live from the customer, order and order line topics.
+
+    The rows are those of `customer_order_summary` over the three topics. A row is revised whenever
+    one of its orders or lines arrives, however much later.
+    """
     return joined_totals.CustomerOrderSummary(open_shop(spark, source)).catch_up()
 
 
 def stream_order_line_match(spark: SparkSession, source: Source) -> DataFrame:
-    """Lines joined to the orders sent within an hour of them, so that reused ids do not mix."""
+    """Lines joined to the orders sent within an hour of them, so that reused ids do not mix.
+
+    Appends to and returns the table `matched_lines`: one row per order_offset and line_offset, with
+    the order's fields and the line's product_id, quantity and line_value.
+    """
     return order_matching.OrderLineMatch(open_shop(spark, source)).catch_up()
 
 
 def stream_orders_without_lines(spark: SparkSession, source: Source) -> DataFrame:
-    """The orders that got no order line within an hour."""
+    """Alerts for the orders that got no order line within an hour, before or after.
+
+    One row per such order message: order_offset, published_at, order_id and customer_id. As the
+    input ends here, the orders whose hour is still running are included.
+    """
     return order_matching.OrdersWithoutLines(open_shop(spark, source)).catch_up()
 
 
 def stream_dedupe_orders(spark: SparkSession, source: Source) -> DataFrame:
-    """Orders ingested without their re-sent copies."""
+    """Orders ingested without their re-sent copies, so that retries do not inflate reports.
+
+    Appends to and returns the table `distinct_orders`. Decoded rows are compared whole, so a reused
+    id with another customer or date is another order.
+    """
     return current_rows.DistinctOrders(open_shop(spark, source)).catch_up()
 
 
 def stream_customer_sessions(spark: SparkSession, source: Source) -> DataFrame:
-    """Each customer's orders grouped into sessions that end after 30 quiet minutes."""
+    """Each customer's orders grouped into sessions that end after 30 quiet minutes.
+
+    One row per customer_id and session_start, open sessions included, with session_end and its
+    distinct total_orders. A late order can join two sessions into one.
+    """
     return sessions.CustomerSessions(open_shop(spark, source)).catch_up()
 
 
 def stream_trending_products(spark: SparkSession, source: Source) -> DataFrame:
-    """The five best-selling products of each sliding 24-hour window."""
+    """The five best-selling products of each sliding 24-hour window.
+
+    Windows start every six hours and go by when a line was sent. One row per window_start and
+    sales_rank, with product_id, units_sold net of returns, and line_count.
+    """
     return aggregates.TrendingProducts(open_shop(spark, source)).catch_up()
 
 
 def stream_ingest_health(spark: SparkSession, source: Source) -> DataFrame:
-    """Accepted and rejected messages per topic and hour, with alerts on bursts of bad ones."""
+    """Accepted and rejected messages per topic and hour, with alerts on bursts of bad ones.
+
+    One row per topic and publish_hour, with messages, accepted, rejected and payload_bytes. alert
+    is set where at least 3 messages, and over a tenth, were rejected.
+    """
     return aggregates.IngestHealth(open_shop(spark, source)).catch_up()
 
 
 def approx_stream_best_sellers(spark: SparkSession, source: Source) -> DataFrame:
-    """The products on most order lines, tracked in fixed memory."""
+    """The products on most order lines, tracked in fixed memory however the catalogue grows.
+
+    Lists every product_id that is on at least one in 1000 of the total_lines. Its line_estimate is
+    never too low, and too high by less than one in 2000 of them.
+    """
     return aggregates.BestSellers(open_shop(spark, source)).catch_up()

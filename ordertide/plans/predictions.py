@@ -1,4 +1,7 @@
-"""Models learned from the lake, with part of it held out to test them."""
+"""Models learned from the lake, with part of it held out to test them.
+
+Nothing from `cut_off` on reaches a model. To predict the real future, set it to tomorrow.
+"""
 
 from datetime import date
 
@@ -12,21 +15,33 @@ from ordertide.shop import Source, open_shop
 
 
 def customer_segments(spark: SparkSession, source: Source) -> DataFrame:
-    """Five segments of buyers with similar order counts, units and spending."""
+    """Five segments of buyers with similar order counts, units and spending.
+
+    One row per customer_id with an order: total_orders, total_items, total_spent, and a segment_id
+    from 0 to 4, found by k-means on their standardised logarithms.
+    """
     return segments.customer_segments(*open_shop(spark, source).tables(ORDERS, ORDER_ITEMS))
 
 
 def repeat_purchase_scores(
     spark: SparkSession, source: Source, cut_off: date = LAST_FOUR_WEEKS
 ) -> DataFrame:
-    """Each customer's chance of ordering again within four weeks, next to whether they did."""
+    """Each customer's chance of ordering again within four weeks, next to whether they did.
+
+    One row per customer_id with an order before `cut_off`: past_orders, recency_days, the outcome
+    ordered_again, and the probability repeat_score.
+    """
     return repeat_purchase.repeat_purchase_scores(open_shop(spark, source).table(ORDERS), cut_off)
 
 
 def category_demand_forecast(
     spark: SparkSession, source: Source, first_day: date = FIRST_DAY, cut_off: date = LAST_TWO_WEEKS
 ) -> DataFrame:
-    """Each category's daily orders forecast two weeks ahead, next to the actual ones."""
+    """Each category's daily orders forecast two weeks ahead, next to the actual ones.
+
+    Learns a trend and a weekday pattern from `first_day` up to `cut_off`. One row per category and
+    forecast_day from then on, with actual_orders and forecast_orders.
+    """
     daily = demand.category_demand(*open_shop(spark, source).tables(ORDERS, ORDER_ITEMS, PRODUCTS))
     return demand.demand_forecast(daily, first_day, cut_off)
 
@@ -34,12 +49,20 @@ def category_demand_forecast(
 def product_recommendations(
     spark: SparkSession, source: Source, cut_off: date = LAST_FOUR_WEEKS
 ) -> DataFrame:
-    """Ten products for every buyer that they have not bought yet."""
+    """Ten products for every buyer that they have not bought yet.
+
+    One row per customer_id and pick_rank, best first. Picks come from what was bought together with
+    the customer's own purchases before `cut_off`, and from what most people bought.
+    """
     shop = open_shop(spark, source)
     return recommendations.recommendations(*shop.tables(ORDERS, ORDER_ITEMS), cut_off)
 
 
 def predict_missing_categories(spark: SparkSession, source: Source) -> DataFrame:
-    """Categories for the products that lost theirs, and for a held-out fifth to test them on."""
+    """Categories for the products that lost theirs, inferred from their names.
+
+    The products whose id divides by five are held out of training and predicted too, so that their
+    known_category shows how often the predicted_category is right.
+    """
     held_out = F.col("product_id") % 5 == 0
     return categories.predicted_categories(open_shop(spark, source).table(PRODUCTS), held_out)

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide.feeds import FEEDS, ORDER_ITEMS, ORDERS, PRODUCTS, Feed
+from ordertide.feeds import FEEDS, ORDER_EVENTS, ORDER_ITEMS, ORDERS, PRODUCTS, Feed
 from ordertide.operators import audits, messages, monitoring, salvage, temporal
 from ordertide.operators.combine import union_all
 from ordertide.plans.periods import FIRST_DAY, REPORT_DAY
@@ -13,77 +13,150 @@ from ordertide.shop import Shop, Source, open_shop
 
 
 def bad_records(spark: SparkSession, source: Source) -> DataFrame:
-    """Store every message that the ingest would drop, with its raw text and the reason."""
+    """Store every message that the ingest would drop, with its raw text and the reason.
+
+    Replaces and returns the table `bad_records`: topic, msg_offset, a reason (empty, malformed or
+    missing_field) and a log_line that quotes the whole payload.
+    """
     shop = open_shop(spark, source)
     return shop.warehouse.replace("bad_records", _over_topics(shop, messages.rejected_messages))
 
 
 def salvage_rejected_messages(spark: SparkSession, source: Source) -> DataFrame:
-    """Mend the rejected messages that are only packed wrongly, so that they can be sent again."""
+    """Mend the rejected messages that are only packed wrongly, so that they can be sent again.
+
+    One row per mended message: topic, msg_offset, its fault and a payload that the ingest accepts.
+    No value is ever guessed. `ordertide backfill --salvaged` puts these rows into the lake.
+    """
     return _over_topics(open_shop(spark, source), salvage.salvaged_messages)
 
 
 def coerced_field_report(spark: SparkSession, source: Source) -> DataFrame:
-    """Every field that the ingest converts to an integer or to text, and the value it stores."""
+    """Every field that the ingest silently converts, and the value it stores.
+
+    One row per topic, msg_offset and field_name whose JSON value does not fit its column, with the
+    json_kind that was sent and the stored_int or stored_text.
+    """
     return _over_topics(open_shop(spark, source), messages.coerced_fields)
 
 
 def message_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
-    """The fields and JSON types that senders really use, also those that the schemas ignore."""
+    """The fields and JSON types that senders really use, also those that the schemas ignore.
+
+    One row per topic, top-level field_name and json_kind, with whether it is in_schema, its number
+    of messages, and when it was first_seen and last_seen.
+    """
     return _over_topics(open_shop(spark, source), messages.fields_in_use)
 
 
 def topic_delivery_gaps(spark: SparkSession, source: Source) -> DataFrame:
-    """Accepted messages per topic and day that the lake lacks, to see what needs a backfill."""
+    """Accepted messages per topic and day that the lake lacks, to see what needs a backfill.
+
+    One row per topic and publish_day, with the accepted messages, how many of them are missing
+    from the lake table, and the first_missing_offset.
+    """
     shop = open_shop(spark, source)
     return union_all(map(audits.delivery_gaps, shop.sent(*FEEDS), shop.tables(*FEEDS), FEEDS))
 
 
 def parse_order_dates(spark: SparkSession, source: Source) -> DataFrame:
-    """Each order's date as a UTC time, marking those that time-based reports cannot read."""
+    """Each order's date as a UTC time, marking those that time-based reports cannot read.
+
+    One row per order row, with its order_time and date_form: date_only, local, zoned or unreadable.
+    """
     return audits.parsed_order_dates(open_shop(spark, source).table(ORDERS))
 
 
 def repeated_id_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Ids that occur more than once in a lake table and so inflate the reports."""
+    """Ids that occur more than once in a lake table and so inflate the reports.
+
+    One row per table_name and id_value, with its row_count and number of different rows. variants
+    is 1 for a pure replay, and more where the row changed or the id was reused.
+    """
     return audits.repeated_ids(open_shop(spark, source).lake())
 
 
 def orphan_reference_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Lines without an order or product, and orders without a customer or line."""
+    """Lines without an order or product, and orders without a customer or line.
+
+    They arise as tables commit separately and bad messages are dropped, and the reports' joins hide
+    them. One row per problem and id_value, with its row_count and, for lines, their line_value.
+    """
     return audits.orphans(*open_shop(spark, source).tables(*FEEDS))
 
 
 def revenue_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
-    """Why the customer and category reports do not add up to total revenue."""
+    """Why the customer and category reports do not add up to total revenue.
+
+    One row per report_name. base_revenue, less the lost_revenue of lines that match nothing, plus
+    the added_revenue of lines that match several rows, gives the reported_revenue.
+    """
     return audits.revenue_reconciliation(*open_shop(spark, source).tables(*FEEDS))
 
 
 def lake_column_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """A profile of every lake column, counting the placeholders left where data was lost."""
+    """A profile of every lake column, counting the placeholders left where data was lost.
+
+    One row per table_name and column_name: row_count, exact distinct_values, placeholders (0,
+    "null" or ""), and the smallest and largest value, or length for text.
+    """
     return audits.column_profile(open_shop(spark, source).lake())
 
 
 def line_price_mismatches(spark: SparkSession, source: Source) -> DataFrame:
-    """Order lines whose price differs from the list price at the time they were sent."""
+    """Order lines whose price differs from the list price at the time they were sent.
+
+    One row per such line message, with the list_price of the latest product message up to then and
+    the value_gap: quantity times the difference.
+    """
     return temporal.price_mismatches(*open_shop(spark, source).sent(ORDER_ITEMS, PRODUCTS))
 
 
 def order_lateness_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """How late orders reach the topic, and so how long past minutes keep changing."""
+    """How late orders reach the topic, and so how long past minutes keep changing.
+
+    One row per publish_day and band of delay, from "future" to "day_or_more", with its messages,
+    their max_delay_micros and their share_of_day.
+    """
     return monitoring.lateness_profile(*open_shop(spark, source).sent(ORDERS))
 
 
-def feed_silences(spark: SparkSession, source: Source) -> DataFrame:
-    """Outages: more than 30 minutes without an order message, or without a line message."""
+def resend_delay_profile(spark: SparkSession, source: Source) -> DataFrame:
+    """How long after a message its copies are sent, and so how long retries must be remembered.
+
+    A copy decodes to the same row as an earlier message. One row per topic and band of delay, with
+    the number of such messages and their max_delay_micros.
+    """
+    return union_all(map(monitoring.resend_profile, open_shop(spark, source).sent(*FEEDS), FEEDS))
+
+
+def order_line_arrival_gaps(spark: SparkSession, source: Source) -> DataFrame:
+    """How far apart lines and their orders are sent, and so what a one-hour match misses.
+
+    One row per arrival (order_first, line_first or no_order) and band of distance to the nearest
+    order message of the same id, with its line_count and max_gap_micros.
+    """
+    return monitoring.arrival_gaps(*open_shop(spark, source).sent(ORDER_ITEMS, ORDERS))
+
+
+def feed_silences(spark: SparkSession, source: Source, minutes: int = 30) -> DataFrame:
+    """Outages: long stretches without an order message, or without a line message.
+
+    One row per topic and gap of more than `minutes` between two messages, rejected ones included,
+    with silent_from, silent_until and silent_seconds.
+    """
     topics = open_shop(spark, source).topics
-    return monitoring.silences({feed: topics.read(feed) for feed in (ORDERS, ORDER_ITEMS)})
+    return monitoring.silences({feed: topics.read(feed) for feed in ORDER_EVENTS}, minutes)
 
 
 def order_volume_anomalies(
     spark: SparkSession, source: Source, first_day: date = FIRST_DAY, last_day: date = REPORT_DAY
 ) -> DataFrame:
-    """Hours with far more or far fewer orders than is usual for that hour of the week."""
+    """Hours with far more or far fewer orders than is usual for that hour of the week.
+
+    One row per order_hour of the period, empty ones too, with its order_count, the median
+    usual_count and a verdict: rush, drop or normal.
+    """
     return monitoring.volume_anomalies(open_shop(spark, source).table(ORDERS), first_day, last_day)
 
 

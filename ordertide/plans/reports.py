@@ -1,46 +1,79 @@
-"""The dashboard's saved reports."""
+"""The dashboard's saved reports.
+
+They read the lake as it is. Nothing is deduplicated, so a customer, order or product that was sent
+twice counts its lines twice; `revenue_reconciliation` shows by how much.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from ordertide.operators import reports
-from ordertide.operators.saved_reports import DASHBOARD_REPORTS, ReportBook
+from ordertide.operators.saved_reports import open_dashboard, refresh_dashboard
 from ordertide.shop import Source, open_shop
 
 
 def total_revenue(spark: SparkSession, source: Source) -> DataFrame:
-    """Revenue over all order lines."""
+    """Revenue over all order lines.
+
+    One row with total_revenue: quantity times the line's own price, summed exactly. Returns count
+    negatively, and lines of unknown orders or products count too. It is null without any line.
+    """
     return reports.total_revenue(open_shop(spark, source).table(ORDER_ITEMS))
 
 
 def revenue_by_customer(spark: SparkSession, source: Source) -> DataFrame:
-    """Orders and revenue per customer name and city, highest revenue first."""
+    """Orders and revenue per customer name and city, highest revenue first.
+
+    One row per customer_name and city that has an order with lines, so accounts that agree in both
+    merge. total_orders counts distinct order ids; total_revenue counts every repeated row.
+    """
     shop = open_shop(spark, source)
     return reports.revenue_by_customer(*shop.tables(ORDERS, ORDER_ITEMS, CUSTOMERS))
 
 
 def top_products(spark: SparkSession, source: Source) -> DataFrame:
-    """Units and revenue per product name and category, most units first."""
+    """Units and revenue per product name and category, most units first.
+
+    The whole ranking, with no limit: product_name, category, units_sold and revenue. Lines of
+    products that are not in the catalogue are left out.
+    """
     return reports.top_products(*open_shop(spark, source).tables(ORDER_ITEMS, PRODUCTS))
 
 
 def orders_over_time(spark: SparkSession, source: Source, strict: bool = False) -> DataFrame:
-    """Orders per minute. Unreadable dates share a last row, or fail the report if `strict`."""
+    """Orders per minute, in time order.
+
+    One row per order_minute (UTC) that has an order, with its order_count. Orders with unreadable
+    dates share a last row with a null minute, or fail the report if `strict`.
+    """
     return reports.orders_over_time(open_shop(spark, source).table(ORDERS), strict)
 
 
 def revenue_by_category(spark: SparkSession, source: Source) -> DataFrame:
-    """Revenue and units per product category, highest revenue first."""
+    """Revenue and units per product category, highest revenue first.
+
+    One row per category that sold, with revenue and units_sold. A product listed under two
+    categories counts its lines under both.
+    """
     return reports.revenue_by_category(*open_shop(spark, source).tables(ORDER_ITEMS, PRODUCTS))
 
 
 def customer_order_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """Orders, units and spending per customer name and city, also of those who never ordered."""
+    """Orders, units and spending per customer name and city, also of those who never ordered.
+
+    total_orders includes orders without lines. total_items and total_spent are null without any
+    line, and those rows come last, after the biggest spenders down to the smallest.
+    """
     shop = open_shop(spark, source)
     return reports.customer_order_summary(*shop.tables(ORDERS, ORDER_ITEMS, CUSTOMERS))
 
 
 def refresh_saved_reports(spark: SparkSession, source: Source) -> DataFrame:
-    """Store all six reports for the dashboard, and give each one's size and total."""
+    """Set the dashboard up, and store the full results of its six reports.
+
+    Set-up and refresh each register the reports, and every label is listed once all the same. One
+    row per report_label gives its result_rows and the measure_total of its main column.
+    """
     shop = open_shop(spark, source)
-    return ReportBook(shop.warehouse).register(DASHBOARD_REPORTS).refresh_all(shop.lake())
+    open_dashboard(shop.warehouse)
+    return refresh_dashboard(shop.warehouse, shop.lake())

@@ -1,8 +1,8 @@
-"""Repairs of the lake, and tables derived from it."""
+"""Repairs of the lake, and tables derived from it. Each of these jobs is safe to run again."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide.feeds import FEEDS, ORDER_ITEMS, ORDERS, PRODUCTS
+from ordertide.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, PRODUCTS
 from ordertide.operators import maintenance, marts, temporal
 from ordertide.shop import Source, open_shop
 from ordertide.streaming.current_rows import CurrentCustomers
@@ -10,53 +10,100 @@ from ordertide.streaming.joined_totals import DailySales
 
 
 def backfill_order_items(spark: SparkSession, source: Source) -> DataFrame:
-    """Re-read the order line topic and insert only the rows that the lake lacks."""
+    """Re-read the order line topic and insert only the rows that the lake lacks.
+
+    For when the ingest's progress was lost. Ids are reused, so rows are compared whole. Returns
+    each inserted row once, with the first_offset that it was sent under.
+    """
     shop = open_shop(spark, source)
     lake = shop.load_lake([ORDER_ITEMS])
     return maintenance.backfill(lake, ORDER_ITEMS, shop.topics.read(ORDER_ITEMS))
 
 
 def dedupe_order_items(spark: SparkSession, source: Source) -> DataFrame:
-    """Write the order lines without the exact repeats that replays appended."""
+    """Write the order lines without the exact repeats that replays appended.
+
+    Replaces and returns the table `distinct_order_items`: each distinct line with its number of
+    copies. Lines that share only their id are different lines, and all stay.
+    """
     shop = open_shop(spark, source)
     return maintenance.drop_repeats(shop.warehouse, "distinct_order_items", shop.table(ORDER_ITEMS))
 
 
 def lake_file_layout(spark: SparkSession, source: Source) -> DataFrame:
-    """Rows, files and small files of each lake table, to see when it is due for compaction."""
+    """Rows, files and small files of each lake table, to see when it is due for compaction.
+
+    One row per table_name, with row_count, files, small_files (under 32 MB), rows_in_small_files
+    and total_bytes.
+    """
     return maintenance.file_layout(open_shop(spark, source).lake())
 
 
 def compact_orders_by_day(spark: SparkSession, source: Source) -> DataFrame:
-    """Compact the orders into a table laid out by order day, and describe its partitions."""
+    """Compact the small files of frequent commits into an orders table laid out by day.
+
+    Replaces the table `orders_by_day`, but only if it has as many rows as its source. Returns one
+    row per order_day, null for unreadable dates, with its rows, orders, time span and files.
+    """
     shop = open_shop(spark, source)
     compacted = maintenance.compact_by_day(shop.warehouse, "orders_by_day", shop.table(ORDERS))
     return maintenance.describe_days(compacted)
 
 
 def order_line_facts(spark: SparkSession, source: Source) -> DataFrame:
-    """Write one wide table of order lines with their order, customer and product."""
+    """Write one wide table of order lines with their order, customer and product, for charts.
+
+    Replaces and returns the table `order_line_facts`. No line is lost or multiplied: each takes
+    the earliest row of its order and the greatest labels of its customer and product, or nulls.
+    """
     shop = open_shop(spark, source)
     return shop.warehouse.replace("order_line_facts", marts.line_facts(*shop.tables(*FEEDS)))
 
 
 def product_price_history(spark: SparkSession, source: Source) -> DataFrame:
-    """Write each product's list prices with the periods in which they were valid."""
+    """Write each product's list prices with the periods in which they were valid.
+
+    Replaces and returns the table `product_price_history`: one row per product_id and
+    version_number, with price, valid_from, valid_to (null while current) and its messages.
+    """
     shop = open_shop(spark, source)
-    history = temporal.price_history(*shop.sent(PRODUCTS))
+    history = temporal.change_history(*shop.sent(PRODUCTS), "product_id", "price")
     return shop.warehouse.replace("product_price_history", history)
 
 
+def customer_change_history(spark: SparkSession, source: Source) -> DataFrame:
+    """Write each customer's names and cities with the periods in which they were valid.
+
+    The lake cannot tell which of a customer's rows is the newer; the topic can. Replaces and
+    returns the table `customer_change_history`, laid out like `product_price_history`.
+    """
+    shop = open_shop(spark, source)
+    history = temporal.change_history(*shop.sent(CUSTOMERS), "customer_id", "customer_name", "city")
+    return shop.warehouse.replace("customer_change_history", history)
+
+
 def resolve_reused_order_ids(spark: SparkSession, source: Source) -> DataFrame:
-    """Attach each order line to the right order although senders restart their order ids."""
+    """Attach each order line to the right order although senders restart their order ids.
+
+    One row per line message, with the order message of its id that was sent nearest in time, or
+    nulls. candidate_orders is the number of different orders that were sent under that id.
+    """
     return temporal.nearest_orders(*open_shop(spark, source).sent(ORDER_ITEMS, ORDERS))
 
 
 def upsert_current_customers(spark: SparkSession, source: Source) -> DataFrame:
-    """Keep one current row per customer, merging the topic into a table started from the lake."""
+    """Keep one current row per customer, merging the topic into a table started from the lake.
+
+    The message with the highest offset wins, whenever it arrives. Each row has that last_offset,
+    and a change_kind against the lake: inserted, updated or unchanged.
+    """
     return CurrentCustomers(open_shop(spark, source)).catch_up()
 
 
 def incremental_daily_sales(spark: SparkSession, source: Source) -> DataFrame:
-    """Keep daily sales current from the topics, correcting past days when rows come late."""
+    """Keep daily sales current from the topics, correcting past days when rows come late.
+
+    One row per order_day with total_orders, units_sold and revenue, started from the lake. An order
+    belongs to its earliest day, and its lines count from the moment it has one.
+    """
     return DailySales(open_shop(spark, source)).catch_up()

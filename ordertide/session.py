@@ -2,13 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ordertide.sources.folders import Folder
 
@@ -42,8 +45,12 @@ STARTUP_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "2",
     # Noting the Python line of every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs serve no web page unless asked to.
+    "spark.ui.enabled": "false",
 }
 
+_scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Give a session the settings that the jobs rely on. Opening a shop or topics does this."""
@@ -71,13 +78,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table that outlives any executor, and read it back.
 
     This cuts the lineage, and later steps get column pruning and a true size to plan joins with.
-    The scratch table is removed when the application ends.
+    The scratch table is removed at the end of the `scratch_scope`, or else of the application.
     """
     folder = work_folder(rows.sparkSession, "scratch")
-    folder.write_until_exit(rows)
+    if scope := _scratch_scope.get():
+        scope.enter_context(folder.holding(rows))
+    else:
+        folder.write_until_exit(rows)
     return folder.read(rows.schema)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """What this thread materializes inside the block lasts only until the block ends."""
+    with ExitStack() as scope:
+        scope.callback(_scratch_scope.reset, _scratch_scope.set(scope))
+        yield
+
+
+def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows, at least one, as a frame. Unlike `createDataFrame` it needs no Python worker."""
+    row_type = StructType.fromDDL(schema)
+    structs = [F.struct(*map(F.lit, row)).cast(row_type) for row in rows]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(structs)))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the actions inside the block. What a lost executor held is recomputed."""

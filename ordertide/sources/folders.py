@@ -1,7 +1,8 @@
 """Folders on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 
 @dataclass(frozen=True)
 class Folder:
+    """A path, which need not exist yet. `folder / name` is the path of an entry in it."""
+
     spark: SparkSession
     path: str
 
@@ -51,6 +54,7 @@ class Folder:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read(self, schema: StructType | str) -> DataFrame:
+        """The Parquet files at this path."""
         return self.spark.read.schema(schema).parquet(self.path)
 
     def write_until_exit(self, rows: DataFrame) -> None:
@@ -58,6 +62,15 @@ class Folder:
         rows.write.mode("errorifexists").parquet(self.path)
         self._file_system.deleteOnExit(self._hadoop_path)
 
+    @contextmanager
+    def holding(self, rows: DataFrame) -> Iterator[None]:
+        """Create this folder, which must be new, with `rows`. It goes when the block ends."""
+        rows.write.mode("errorifexists").parquet(self.path)
+        try:
+            yield
+        finally:
+            self._file_system.delete(self._hadoop_path, True)
+
     def write_once(
         self,
         rows: DataFrame,

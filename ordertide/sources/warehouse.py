@@ -23,7 +23,7 @@ class Warehouse(ABC):
         self.spark = spark
         self.namespace = namespace
         self.folder = Folder(spark, root).absolute() / namespace
-        spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(?)", [namespace])
+        self._create_namespace()
 
     def full_name(self, table: str) -> str:
         return f"{self.namespace}.{table}"
@@ -35,6 +35,7 @@ class Warehouse(ABC):
         return sorted(row.namespace for row in listing.collect())
 
     def table_names(self) -> list[str]:
+        """The tables that the catalog lists in this namespace."""
         listing = self.spark.sql("SHOW TABLES IN IDENTIFIER(?)", [self.namespace]).collect()
         return sorted(row.tableName for row in listing if not row.isTemporary)
 
@@ -43,6 +44,9 @@ class Warehouse(ABC):
         self.spark.catalog.refreshTable(self.full_name(table))
         return self.spark.table(self.full_name(table))
 
+    def _create_namespace(self) -> None:
+        self.spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(?)", [self.namespace])
+
     @abstractmethod
     def create_table(self, table: str, schema: str) -> None:
         """Create an empty, unpartitioned table to append to. An existing one is left alone."""
@@ -117,6 +121,13 @@ class ParquetWarehouse(Warehouse):
                 schema = self.spark.read.parquet(location.path, recursiveFileLookup=True).schema
                 self.create_table(table, schema.toDDL())
 
+    def _create_namespace(self) -> None:
+        """The catalog gets a folder beside the tables, as dropping a namespace removes its own."""
+        self.spark.sql(
+            "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:namespace) LOCATION :folder",
+            {"namespace": self.namespace, "folder": (self.folder / "_managed").path},
+        )
+
     def _last_version(self, table: str) -> int:
         names = (self.folder / table).children()
         return max((int(name[1:]) for name in names if re.fullmatch("v[0-9]+", name)), default=0)

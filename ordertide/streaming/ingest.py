@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertide.feeds import FEEDS, Feed
+from ordertide.feeds import FEEDS, MASTER_DATA, Feed
 from ordertide.functions.times import units_between, utc_time
 from ordertide.operators.combine import union_all
 from ordertide.operators.messages import REJECTED_SCHEMA, decode, rejection_log
@@ -45,31 +45,35 @@ class Ingest(StreamJob):
         self.warehouse.create_table(COMMITS_TABLE, COMMITS_SCHEMA)
 
     def stream(self) -> DataFrame:
+        """Decoded messages. Only the rejected ones keep their payload, for the log."""
         decoded = decode(self.shop.topics.stream(self.feed), self.feed)
         return decoded.withColumn("payload", F.expr("IF(reason IS NULL, NULL, payload)"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        commit = self.commit_name(batch_id)
         with cached(batch):
-            accepted = batch.where("reason IS NULL").select(*self.feed.columns)
-            self.warehouse.append(self.feed.name, accepted, commit)
-            notes = [
-                lambda: self._log_rejected(batch, commit),
-                lambda: self.warehouse.append(COMMITS_TABLE, self._record(batch, batch_id), commit),
-            ]
-            concurrently(self.spark, lambda note: note(), notes)
+            self._append_rows(batch, batch_id)
+            notes = (self._log_rejected, self._record_commit)
+            concurrently(self.spark, lambda note: note(batch, batch_id), notes)
 
     def result(self) -> DataFrame:
         return self.warehouse.table(self.feed.name)
 
-    def _log_rejected(self, batch: DataFrame, commit: str) -> None:
+    def _append_rows(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where("reason IS NULL").select(*self.feed.columns)
+        if self.feed in MASTER_DATA:
+            # A few changes make one file, while a whole snapshot is still written in parallel.
+            rows = rows.hint("rebalance")
+        self.warehouse.append(self.feed.name, rows, self.commit_name(batch_id))
+
+    def _log_rejected(self, batch: DataFrame, batch_id: int) -> None:
         rejected = rejection_log(batch, self.feed)
         if count := rejected.count():
             log.warning("%s: skipped %d bad messages, see %s", self.name, count, REJECTED_TABLE)
-            self.warehouse.append(REJECTED_TABLE, rejected.hint("rebalance"), commit)
+            in_few_files = rejected.hint("rebalance")
+            self.warehouse.append(REJECTED_TABLE, in_few_files, self.commit_name(batch_id))
 
-    def _record(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        return batch.selectExpr(
+    def _record_commit(self, batch: DataFrame, batch_id: int) -> None:
+        record = batch.selectExpr(
             f"'{self.feed.name}' AS table_name",
             f"{batch_id} AS batch_id",
             "count(*) AS messages",
@@ -79,6 +83,7 @@ class Ingest(StreamJob):
             "max(msg_offset) AS last_offset",
             "max(published_at) AS newest_published_at",
         ).withColumn("committed_at", utc_time())
+        self.warehouse.append(COMMITS_TABLE, record, self.commit_name(batch_id))
 
 
 def run_ingest(
@@ -124,12 +129,14 @@ def commit_history(shop: Shop, feeds: Iterable[Feed] = FEEDS) -> DataFrame:
         F.expr("max(newest_published_at) AS time_reached"),
     )
     sent = (shop.topics.read(feed).withColumn("table_name", F.lit(feed.name)) for feed in feeds)
+    is_unread = F.expr("msg_offset > offset_reached OR published_at > time_reached")
+    # `reached` has one row per lake table, which bounds the broadcast.
     heads = (
         union_all(sent)
         .join(F.broadcast(reached), "table_name")
         .groupBy("table_name")
         .agg(
-            F.expr("count_if(msg_offset > offset_reached OR published_at > time_reached) AS unread"),
+            F.count_if(is_unread).alias("unread"),
             F.expr("max(published_at) AS newest_sent"),
         )
     )

@@ -5,11 +5,13 @@ from collections.abc import Iterable
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordertide.feeds import Feed
 from ordertide.operators.combine import union_all
 from ordertide.operators.messages import accepted_rows
+from ordertide.session import scratch_scope
 from ordertide.shop import Shop
 from ordertide.streaming.live_table import Fold, LiveTable
 
@@ -58,7 +60,7 @@ class StreamJob(ABC):
             .outputMode(self.output_mode)
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .trigger(**trigger)
-            .foreachBatch(self.store)
+            .foreachBatch(self._run_batch)
             .start()
         )
 
@@ -73,9 +75,10 @@ class StreamJob(ABC):
 
     def mixed_rows(self, *feeds: Feed) -> DataFrame:
         """The `rows` of several feeds as one stream, which `from_topic` takes apart again."""
-        return union_all(self.rows(feed).selectExpr("*", f"'{feed.name}' AS topic") for feed in feeds)
+        return union_all(self.rows(feed).withColumn("topic", F.lit(feed.name)) for feed in feeds)
 
     def live_table(self, name: str, schema: str, fold: Fold | None = None) -> LiveTable:
+        """A table of this job's own, kept beside its progress."""
         return LiveTable(self.folder / name, schema, fold)
 
     def commit_name(self, batch_id: int) -> str:
@@ -84,6 +87,10 @@ class StreamJob(ABC):
         (query,) = (query for query in self.spark.streams.active if query.name == name)
         return f"{query.id}-{batch_id}"
 
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.store(batch, batch_id)
+
 
 def run_together(jobs: Iterable[StreamJob], interval: str | None = COMMIT_INTERVAL) -> None:
     """Run `jobs` until all have ended. The first to fail stops the others and raises its error."""
@@ -97,4 +104,5 @@ def run_together(jobs: Iterable[StreamJob], interval: str | None = COMMIT_INTERV
 
 
 def from_topic(rows: DataFrame, feed: Feed) -> DataFrame:
+    """The rows of one feed among `StreamJob.mixed_rows`."""
     return rows.where(f"topic = '{feed.name}'")

@@ -18,11 +18,11 @@ from ordertide.operators.sales import (
     order_sales,
     partial_order_sales,
     sales_per_day,
-    with_copies,
+    single_copies,
 )
-from ordertide.session import cached, concurrently
+from ordertide.session import cached
 from ordertide.shop import Shop
-from ordertide.streaming.jobs import StreamJob, from_topic
+from ordertide.streaming.jobs import StreamJob
 from ordertide.streaming.live_table import difference, summed
 
 _CLAIM = ["order_id", "customer_id"]
@@ -57,8 +57,8 @@ class DailySales(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.orders.commit(batch_id, merge_order_sales(batch))
-        with cached(self.orders.matching(batch_id, arrived.select("order_id"))) as old:
-            self.days.commit(batch_id, difference(self._report, ["order_day"], [old], [arrived]))
+        old = self.orders.matching(batch_id, arrived.select("order_id"))
+        self.days.commit(batch_id, difference(self._report, ["order_day"], [old], [arrived]))
 
     def result(self) -> DataFrame:
         return self.days.read().where("total_orders > 0")
@@ -114,10 +114,12 @@ class CustomerOrderSummary(StreamJob):
 
     def __init__(self, shop: Shop):
         super().__init__(shop)
+        # A row with a customer counts their copies of the order; the row without holds its lines.
         self.orders = self.live_table(
-            "orders", "order_id bigint, customer_id bigint, copies bigint", summed(*_CLAIM)
+            "orders",
+            f"order_id bigint, customer_id bigint, copies bigint, {_AMOUNTS}",
+            summed(*_CLAIM),
         )
-        self.lines = self.live_table("lines", f"order_id bigint, {_AMOUNTS}", summed("order_id"))
         self.customers = self.live_table(
             "customers", f"{CUSTOMERS.schema}, copies bigint", summed(*CUSTOMERS.columns)
         )
@@ -133,42 +135,39 @@ class CustomerOrderSummary(StreamJob):
         )
 
     def stream(self) -> DataFrame:
-        rows = self.mixed_rows(ORDERS, ORDER_ITEMS, CUSTOMERS)
-        return rows.select("topic", "order_id", "quantity", "price", *CUSTOMERS.columns)
+        orders = single_copies(self.rows(ORDERS).select(*_CLAIM))
+        customers = single_copies(self.rows(CUSTOMERS).select(*CUSTOMERS.columns))
+        return union_all([orders, customers, line_amounts(self.rows(ORDER_ITEMS))])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        orders, lines, customers = self._remember(batch, batch_id)
-        order_ids = union_all([orders, lines]).select("order_id")
-        old = [table.matching(batch_id, order_ids) for table in (self.orders, self.lines)]
-        sales = self.sales.commit(batch_id, difference(account_sales, _CLAIM, old, [orders, lines]))
-        self._update_totals(batch_id, sales, customers)
+        """Carry the batch's changes from orders to accounts, and from accounts to names."""
+        with cached(summed("order_id", *CUSTOMERS.columns)(batch)) as arrived:
+            orders = self.orders.commit(batch_id, arrived.where("order_id IS NOT NULL"))
+            customers = self.customers.commit(batch_id, arrived.where("order_id IS NULL"))
+        old_orders = self.orders.matching(batch_id, orders.select("order_id"))
+        change = difference(self._account_sales, _CLAIM, [old_orders], [orders])
+        self._update_totals(batch_id, self.sales.commit(batch_id, change), customers)
 
     def result(self) -> DataFrame:
         return as_customer_summary(self.totals.read())
 
     def _update_totals(self, batch_id: int, sales: DataFrame, customers: DataFrame) -> None:
-        """The totals add up over rows of sales, except that a shared order's must be seen together."""
+        """Totals add up over rows of sales, but those of a shared order must be seen together."""
         of_resent = self.sales.matching(batch_id, customers.select("customer_id"))
         shared_ids = union_all([sales, of_resent]).select("order_id").dropna()
         old_sales = union_all(
             [of_resent.where("order_id IS NULL"), self.sales.matching(batch_id, shared_ids)]
         )
-        with cached(old_sales):
-            customer_ids = union_all([customers, sales, old_sales]).select("customer_id")
-            old = [old_sales, self.customers.matching(batch_id, customer_ids)]
-            change = difference(name_totals, NAME_AND_CITY, old, [sales, customers])
-            self.totals.commit(batch_id, change)
-
-    def _remember(self, batch: DataFrame, batch_id: int) -> list[DataFrame]:
-        changes = {
-            self.orders: with_copies(from_topic(batch, ORDERS), "order_id", "customer_id"),
-            self.lines: self.lines.fold(line_amounts(from_topic(batch, ORDER_ITEMS))),
-            self.customers: with_copies(from_topic(batch, CUSTOMERS), *CUSTOMERS.columns),
-        }
-        with cached(batch):
-            return concurrently(
-                self.spark, lambda table: table.commit(batch_id, changes[table]), changes
-            )
+        customer_ids = union_all([customers, sales, old_sales]).select("customer_id")
+        old = [old_sales, self.customers.matching(batch_id, customer_ids)]
+        change = difference(name_totals, NAME_AND_CITY, old, [sales, customers])
+        self.totals.commit(batch_id, change)
+
+    @staticmethod
+    def _account_sales(orders: DataFrame) -> DataFrame:
+        claims = orders.where("customer_id IS NOT NULL").drop("units_sold", "revenue")
+        amounts = orders.where("customer_id IS NULL").drop("customer_id", "copies")
+        return account_sales(claims, amounts)
 
 
 class RevenueByCustomer(CustomerOrderSummary):

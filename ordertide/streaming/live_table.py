@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from ordertide.operators.combine import lookup, union_all
 from ordertide.operators.sales import sums
+from ordertide.session import materialize
 from ordertide.sources.folders import Folder
 
 # Reduces any number of change rows to fewer rows of the same columns and the same net effect.
@@ -33,6 +34,13 @@ def upserted(*keys: str) -> Fold:
     return fold
 
 
+def spanned(*keys: str) -> Fold:
+    """Changes widen the span from first_time to last_time of the row with their `keys`."""
+    return lambda rows: rows.groupBy(*keys).agg(
+        F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
+    )
+
+
 def netted(rows: DataFrame) -> DataFrame:
     """Changes insert a row (weight 1) or take it back (weight -1)."""
     return summed(*_values(rows, ["weight"]))(rows).where("weight <> 0")
@@ -44,7 +52,7 @@ def difference(
     old: Sequence[DataFrame],
     arrived: Sequence[DataFrame],
 ) -> DataFrame:
-    """The `summed` changes to a `report` over the `old` tables when each gains its `arrived` rows."""
+    """The `summed` changes to a `report` when each `old` table gains its `arrived` rows."""
     before, after = report(*old), report(*map(union_all, zip(old, arrived)))
     undone = before.selectExpr(*keys, *(f"-{name} AS {name}" for name in _values(before, keys)))
     return summed(*keys)(union_all([after, undone]))
@@ -96,13 +104,14 @@ class LiveTable:
 
         The first column of `keys` must be a number. Its ranges are pushed into the scan, which
         skips most of a long history if the number grows over time, like an order id or an hour.
+        What is found is stored, so the history is searched once however often the result is used.
         """
         parts = self._all_before(batch_id)
         rows = self._rows(parts)
         if not parts:
             return rows
         found = lookup(rows.where(_in_ranges(keys)), keys.distinct(), keys.columns, "semi")
-        return found.select(*rows.columns)
+        return materialize(found.select(*rows.columns))
 
     def _all_before(self, end: float) -> list[Folder]:
         return [self._start, *self._parts(0, end)] if self._start.exists() else self._parts(0, end)

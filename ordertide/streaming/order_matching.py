@@ -2,7 +2,7 @@
 
 Without a watermark a stream-stream join keeps every message in the state store, and it cannot
 split a hot order id. Here earlier messages lie in files, of which a batch reads only the hours
-next to its own, and the join is an ordinary one that adaptive execution balances.
+next to its own, and the pairs of a hot order id are made in many tasks.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from ordertide.feeds import ORDER_ITEMS, ORDERS
 from ordertide.functions.money import LINE_VALUE
 from ordertide.functions.times import time_slot
-from ordertide.operators.combine import union_all
+from ordertide.operators.combine import tiled_join, union_all
 from ordertide.session import cached
 from ordertide.shop import Shop
 from ordertide.streaming.jobs import StreamJob, from_topic
-from ordertide.streaming.live_table import exchange, netted
+from ordertide.streaming.live_table import exchange, netted, spanned
 
 _KEY = ["hour", "order_id"]
 
@@ -45,7 +45,9 @@ class OrderLineMatch(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         new = self.seen.commit(batch_id, batch)
         old = self.seen.matching(batch_id, _in_nearby_hours(new).select(*_KEY))
-        pairs = union_all([self._pairs(new, union_all([old, new])), self._pairs(old, new)])
+        pairs = self._pairs(new, union_all([old, new]))
+        if batch_id > 0:
+            pairs = union_all([pairs, self._pairs(old, new)])
         self.warehouse.append(self.name, pairs, self.commit_name(batch_id))
 
     def result(self) -> DataFrame:
@@ -53,23 +55,27 @@ class OrderLineMatch(StreamJob):
 
     @staticmethod
     def _pairs(with_orders: DataFrame, with_lines: DataFrame) -> DataFrame:
-        orders = _in_nearby_hours(from_topic(with_orders, ORDERS)).alias("header")
-        lines = from_topic(with_lines, ORDER_ITEMS).alias("line")
+        """Match the order messages of one frame to the line messages of the other."""
+        orders = from_topic(with_orders, ORDERS).selectExpr(
+            *_KEY,
+            "msg_offset AS order_offset",
+            "customer_id",
+            "order_date",
+            "published_at - INTERVAL 1 HOUR AS earliest",
+            "published_at + INTERVAL 1 HOUR AS latest",
+        )
+        lines = from_topic(with_lines, ORDER_ITEMS).selectExpr(
+            *_KEY,
+            "msg_offset AS line_offset",
+            "published_at",
+            "product_id",
+            "quantity",
+            f"{LINE_VALUE} AS line_value",
+        )
         return (
-            orders.join(lines, _KEY)
-            .where("abs(header.published_at - line.published_at) <= INTERVAL 1 HOUR")
-            .selectExpr(
-                "header.msg_offset AS order_offset",
-                "line.msg_offset AS line_offset",
-                "order_id",
-                "header.customer_id",
-                "header.order_date",
-                "line.product_id",
-                "line.quantity",
-                "line.price",
-            )
-            .withColumn("line_value", F.expr(LINE_VALUE))
-            .drop("price")
+            tiled_join(_in_nearby_hours(orders), lines, _KEY)
+            .where("published_at BETWEEN earliest AND latest")
+            .drop("hour", "published_at", "earliest", "latest")
         )
 
 
@@ -84,7 +90,7 @@ class OrdersWithoutLines(StreamJob):
         self.line_times = self.live_table(
             "line_times",
             "hour bigint, order_id bigint, first_time timestamp_ntz, last_time timestamp_ntz",
-            self._first_and_last,
+            spanned(*_KEY),
         )
         self.unmatched = self.live_table(
             "unmatched",
@@ -98,9 +104,10 @@ class OrdersWithoutLines(StreamJob):
         return rows.select(*_KEY, "topic", "msg_offset", "published_at", "customer_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Clear the waiting orders that new lines match, and add the new orders that none does."""
         with cached(batch):
             times = dict.fromkeys(["first_time", "last_time"], F.col("published_at"))
-            lines = self._first_and_last(from_topic(batch, ORDER_ITEMS).withColumns(times))
+            lines = self.line_times.fold(from_topic(batch, ORDER_ITEMS).withColumns(times))
             lines = self.line_times.commit(batch_id, lines)
             orders = from_topic(batch, ORDERS).withColumnRenamed("msg_offset", "order_offset")
 
@@ -118,12 +125,6 @@ class OrdersWithoutLines(StreamJob):
         """The orders without a line whose hour has run out by `now`, a UTC time."""
         return self.result().where(F.expr("published_at + INTERVAL 1 HOUR") < now)
 
-    @staticmethod
-    def _first_and_last(times: DataFrame) -> DataFrame:
-        return times.groupBy(*_KEY).agg(
-            F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
-        )
-
     @staticmethod
     def _join_lines(orders: DataFrame, line_times: DataFrame, how: str) -> DataFrame:
         near = F.expr(

@@ -1,4 +1,9 @@
-"""Shopping sessions: a customer's orders that follow each other within half an hour."""
+"""Shopping sessions: a customer's orders that follow each other within half an hour.
+
+`session_window` needs a watermark to emit anything, and sorts a customer's orders in one task.
+Here time is cut into slots as long as the gap. Orders of one slot always share a session, so only
+a customer's slots are sorted, and their number depends on the calendar alone.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,22 +11,21 @@ from pyspark.sql import functions as F
 from ordertide.feeds import ORDERS
 from ordertide.functions.times import time_slot
 from ordertide.operators.combine import lookup, union_all
-from ordertide.operators.sales import dated_orders
+from ordertide.operators.sales import dated_orders, sums
 from ordertide.session import cached
 from ordertide.shop import Shop
 from ordertide.streaming.jobs import StreamJob
-from ordertide.streaming.live_table import exchange, netted
+from ordertide.streaming.live_table import exchange, netted, spanned
 
 _SLOT = ["slot", "customer_id"]
+_SESSION = ["customer_id", "session_start", "session_end"]
+_PIECE = ["customer_id", "first_time", "last_time", "total_orders"]
 
 
 class CustomerSessions(StreamJob):
     """Keeps every session, open or not, so that a late order can extend one or join two.
 
-    `session_window` needs a watermark to emit anything and sorts a customer's orders in one task.
-    Here time is cut into slots as long as the gap. Orders of one slot always share a session, so
-    only a customer's slots are sorted, and their number depends on the calendar alone. A session
-    is stored under each of its slots, where the orders next to it will look for it.
+    A session is stored under each of its slots, where the orders next to it will look for it.
     """
 
     name = "customer_sessions"
@@ -29,55 +33,80 @@ class CustomerSessions(StreamJob):
     def __init__(self, shop: Shop, gap_minutes: int = 30):
         super().__init__(shop)
         self.gap_minutes = gap_minutes
-        self.orders = self.live_table(
-            "orders",
-            "slot bigint, customer_id bigint, order_id bigint, order_time timestamp_ntz",
-            lambda rows: rows.distinct(),
-        )
+        span = "slot bigint, customer_id bigint, first_time timestamp_ntz, last_time timestamp_ntz"
+        per_order = spanned(*_SLOT, "order_id")
+        self.orders = self.live_table("orders", f"{span}, order_id bigint", per_order)
         self.sessions = self.live_table(
-            "sessions",
-            "slot bigint, customer_id bigint, session_start timestamp_ntz, "
-            "session_end timestamp_ntz, total_orders bigint, weight bigint",
-            netted,
+            "sessions", f"{span}, total_orders bigint, weight bigint", netted
         )
 
     def stream(self) -> DataFrame:
-        slot = time_slot("order_time", self.gap_minutes).alias("slot")
-        return dated_orders(self.rows(ORDERS)).select(slot, "customer_id", "order_id", "order_time")
+        return dated_orders(self.rows(ORDERS)).select(
+            time_slot("order_time", self.gap_minutes).alias("slot"),
+            "customer_id",
+            "order_id",
+            F.col("order_time").alias("first_time"),
+            F.col("order_time").alias("last_time"),
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Take back the sessions next to the batch's orders, and build them again with these."""
-        arrived = self.orders.commit(batch_id, batch.distinct())
-        nearby = arrived.selectExpr("explode(array(slot - 1, slot, slot + 1)) AS slot", "customer_id")
-        reached = netted(self.sessions.matching(batch_id, nearby)).drop("slot", "weight").distinct()
-        with cached(self._per_slot(reached)) as reopened:
-            earlier = self.orders.matching(batch_id, reopened.select(*_SLOT))
-            rebuilt = self._per_slot(self._sessions(union_all([earlier, arrived])))
-            self.sessions.commit(batch_id, exchange(reopened, rebuilt))
+        """Take back the sessions next to the batch's orders, and join them up with these."""
+        arrived = self.orders.commit(batch_id, self.orders.fold(batch))
+        nearby = arrived.withColumn("slot", F.expr("explode(array(slot - 1, slot, slot + 1))"))
+        reached = netted(self.sessions.matching(batch_id, nearby.select(*_SLOT)))
+        pieces = union_all([reached.select(*_PIECE).distinct(), spanned(*_SLOT)(arrived)])
+        with cached(self._with_sessions(pieces.select(*_PIECE))) as pieces:
+            gained = self._gained_orders(pieces, arrived, batch_id)
+            counts = union_all([pieces.where("is_trunk"), gained])
+            joined = counts.groupBy(*_SESSION).agg(*sums("total_orders")).toDF(*_PIECE)
+            reopened = pieces.where("is_stored").select(*_PIECE)
+            self.sessions.commit(batch_id, self._per_slot(exchange(reopened, joined)))
 
     def result(self) -> DataFrame:
-        in_first_slot = F.col("slot") == time_slot("session_start", self.gap_minutes)
-        return self.sessions.read().where(in_first_slot).drop("slot", "weight")
+        in_first_slot = F.col("slot") == time_slot("first_time", self.gap_minutes)
+        sessions = self.sessions.read().where(in_first_slot)
+        return sessions.select(*_PIECE).toDF(*_SESSION, "total_orders")
 
-    def _per_slot(self, sessions: DataFrame) -> DataFrame:
-        ends = (time_slot(end, self.gap_minutes) for end in ("session_start", "session_end"))
-        return sessions.withColumn("slot", F.explode(F.sequence(*ends)))
+    def _with_sessions(self, pieces: DataFrame) -> DataFrame:
+        """Give each piece, a stored session or a slot of new orders, the session it now is in.
 
-    def _sessions(self, orders: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("customer_id").orderBy("slot")
+        The stored piece with the most orders is that session's trunk.
+        """
+        in_order = Window.partitionBy("customer_id").orderBy("first_time")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        session = Window.partitionBy("customer_id", "session_start")
+        largest = F.row_number().over(session.orderBy(F.desc("total_orders"), "first_time")) == 1
         continues = f"first_time - time_before <= INTERVAL {self.gap_minutes} MINUTE"
-        slots = (
-            orders.groupBy(*_SLOT)
-            .agg(F.min("order_time").alias("first_time"), F.max("order_time").alias("last_time"))
-            .withColumn("time_before", F.lag("last_time").over(in_order))
+        return (
+            pieces.withColumn("time_before", F.max("last_time").over(earlier))
             .withColumn("opens_at", F.expr(f"IF({continues}, NULL, first_time)"))
-            .select(*_SLOT, F.max("opens_at").over(in_order).alias("session_start"))
+            .withColumn("session_start", F.max("opens_at").over(in_order))
+            .withColumn("is_stored", F.col("total_orders").isNotNull())
+            .withColumn("is_trunk", F.col("is_stored") & largest)
+            .withColumn("session_end", F.max("last_time").over(session))
+            .drop("time_before", "opens_at")
         )
+
+    def _gained_orders(self, pieces: DataFrame, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """One row per session and order_id that its trunk has not counted yet.
+
+        The trunk is only searched for the ids of the other pieces and never read whole, because
+        the session of a busy shared account does not end.
+        """
+        slots = self._per_slot(pieces)
+
+        def ids_by_session(orders: DataFrame, of_pieces: DataFrame) -> DataFrame:
+            return lookup(orders, of_pieces, _SLOT).select(*_SESSION, "order_id")
+
+        absorbed = slots.where("is_stored AND NOT is_trunk").select(*_SLOT)
+        orders = union_all([arrived, self.orders.matching(batch_id, absorbed)])
+        seen = self.orders.matching(batch_id, orders.select("order_id", "customer_id"))
         return (
-            lookup(orders, slots, _SLOT)
-            .groupBy("customer_id", "session_start")
-            .agg(
-                F.max("order_time").alias("session_end"),
-                F.count_distinct("order_id").alias("total_orders"),
-            )
+            ids_by_session(orders, slots.where("NOT is_trunk"))
+            .subtract(ids_by_session(seen, slots.where("is_trunk")))
+            .withColumn("total_orders", F.lit(1))
         )
+
+    def _per_slot(self, pieces: DataFrame) -> DataFrame:
+        ends = (time_slot(end, self.gap_minutes) for end in ("first_time", "last_time"))
+        return pieces.withColumn("slot", F.explode(F.sequence(*ends)))

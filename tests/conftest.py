@@ -10,6 +10,13 @@ from ordertide.sources.topics import FolderTopics
 from tests.awkward_shop import awkward_shop
 from tests.support import write_export
 
+# Tests spend their time compiling, not computing: compile quickly, and keep what was compiled.
+MANY_SMALL_QUERIES = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +24,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config(map=STARTUP_SETTINGS)
+        .config(map=MANY_SMALL_QUERIES)
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")

@@ -4,6 +4,7 @@ from pyspark.errors import PySparkException
 from ordertide.cli import main
 from ordertide.feeds import ORDER_ITEMS, PRODUCTS
 from ordertide.plans import all_queries, sql
+from ordertide.streaming.ingest import REJECTED_TABLE
 from tests.support import as_messages, assert_matches_sql, deliver
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -39,6 +40,16 @@ def test_from_publishing_to_reports(run, awkward, awkward_dir, tmp_path):
     assert str(len(lines)) in run("sql", f"SELECT count(*) FROM {tmp_path.name}.order_items")
 
 
+def test_lines_of_a_file_are_sent_as_they_are(run, tmp_path):
+    # Made-up messages, the second of them deliberately broken.
+    file = tmp_path / "customers.jsonl"
+    file.write_text('{"customer_id": "7", "customer_name": "Ada", "city": "Oslo"}\n{"customer\n')
+    run("send", "customers", str(file))
+    run("ingest", "--once", "--feeds", "customers")
+    assert "Oslo" in run("sql", f"TABLE {tmp_path.name}.customers")
+    assert 'Bad Customers JSON: {"customer' in run("sql", f"TABLE {tmp_path.name}.{REJECTED_TABLE}")
+
+
 def test_mended_messages_are_backfilled_once(run, tmp_path):
     # A made-up message with a trailing comma.
     payload = '{"product_id": 1, "product_name": "Saw", "category": "Tools", "price": 9,}'
@@ -70,6 +81,11 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert all(len(line.split()) > 4 for line in listing)
 
 
+def test_a_query_tells_what_it_returns(capsys):
+    main(["describe", "sales_cube"])
+    assert "rollup_level" in capsys.readouterr().out
+
+
 def test_a_missing_place_is_named():
     with pytest.raises(SystemExit, match="--topics or --kafka"):
         main(["ingest"])

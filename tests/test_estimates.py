@@ -32,7 +32,8 @@ def data_dir(request, awkward_dir, data_root) -> str:
 def test_active_customers_are_within_five_percent(spark, data_dir):
     _, rows = run_sql(data_dir, sql.with_views(EXACT_BUYERS_SQL))
     exact = {row[:3]: row[3] for row in rows}
-    found = {row[:3]: row[3] for row in analytics.approx_active_customers(spark, data_dir).collect()}
+    estimates = analytics.approx_active_customers(spark, data_dir).collect()
+    found = {row[:3]: row[3] for row in estimates}
     assert found.keys() == exact.keys()
     assert all(abs(found[period] - count) <= max(2, count / 20) for period, count in exact.items())
 

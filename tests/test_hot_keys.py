@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ordertide.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS
 from ordertide.operators import attribution, marts, reports
-from ordertide.operators.combine import lookup
+from ordertide.operators.combine import lookup, tiled_join
 from ordertide.operators.graphs import connected_components
 from ordertide.operators.ordered import Sorted, max_before, min_after, sum_after, sum_before
 from ordertide.plans import all_queries, sql
@@ -32,6 +32,18 @@ def test_a_lookup_splits_the_partition_of_a_hot_key(spark, settings):
     assert max(row[1] for row in per_task) < 15_000
 
 
+@pytest.mark.parametrize("hot_rows", [(300, 200), (900, 1), (1, 900)])
+def test_a_tiled_join_deals_the_pairs_of_a_hot_key_out_to_the_tasks(spark, hot_rows):
+    left, right = ([(0, n) for n in range(count)] + [(1, 0), (1, 0)] for count in hot_rows)
+    left += [(2, n) for n in range(50)]
+    sides = frame(spark, left, "key bigint, a bigint"), frame(spark, right, "key bigint, b bigint")
+    joined = tiled_join(*sides, ["key"], tile_rows=20)
+    pairs = joined.withColumn("task", F.spark_partition_id()).collect()
+    expected = [(key, a, b) for key, a in left for other, b in right if key == other]
+    assert bag(pair[:3] for pair in pairs) == bag(expected)
+    assert max(bag(pair[3:] for pair in pairs).values()) < len(pairs) / 3
+
+
 @pytest.mark.parametrize("group", [[], ["key"]])
 def test_running_aggregates_carry_across_slices(spark, group):
     chance = random.Random(2)

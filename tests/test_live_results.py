@@ -16,7 +16,8 @@ from ordertide.sources.topics import FolderTopics
 from ordertide.streaming import aggregates, joined_totals, order_matching, sessions
 from tests.support import assert_matches_sql, crash_after_a_write, deliver, lake_of, message
 
-LIVE_QUERIES = [name for name in sql.names() if name.startswith(("stream", "upsert", "incremental"))]
+LIVE_PREFIXES = ("stream", "upsert", "incremental")
+LIVE_QUERIES = [name for name in sql.names() if name.startswith(LIVE_PREFIXES)]
 
 NOON = datetime(2025, 7, 1, 12)
 
@@ -51,6 +52,21 @@ def test_a_late_order_joins_two_sessions(shop, tmp_path):
     assert job.catch_up().collect() == [(1, times[0], times[2], 1)]
 
 
+def test_joined_sessions_count_an_order_that_both_had_once(shop, tmp_path):
+    def placed(minutes: int, *order_ids: int) -> list[tuple]:
+        text = (NOON + timedelta(minutes=minutes)).isoformat()
+        return [message(ORDERS, 0, NOON, order_id, 1, text) for order_id in order_ids]
+
+    job = sessions.CustomerSessions(shop)
+    deliver(tmp_path, ORDERS, placed(0, 1, 2, 3) + placed(60, 3, 4) + placed(125, 1, 5))
+    assert sorted(row.total_orders for row in job.catch_up().collect()) == [2, 2, 3]
+    deliver(tmp_path, ORDERS, placed(30, 2, 4, 5) + placed(90, 6))
+    assert sorted(job.catch_up().collect()) == [
+        (1, NOON, NOON + timedelta(minutes=90), 6),
+        (1, NOON + timedelta(minutes=125), NOON + timedelta(minutes=125), 2),
+    ]
+
+
 def test_a_late_row_moves_an_order_and_its_lines_to_an_earlier_day(spark, shop, tmp_path):
     history = {ORDERS: [(5, 1, "2025-07-02")], ORDER_ITEMS: [(1, 5, 9, 2, 10)]}
     import_history(shop.warehouse, lake_of(spark, history))

@@ -1,6 +1,8 @@
+from unittest.mock import patch
+
 import pytest
 
-from ordertide.session import work_folder
+from ordertide.session import materialize, work_folder
 from ordertide.streaming.live_table import LiveTable, netted, summed, upserted
 from tests.support import bag, frame
 
@@ -48,9 +50,11 @@ def test_matching_finds_keys_of_any_size_and_pushes_their_ranges_down(spark, fol
     keys = [-(2**63), -7, 0, 1000, 1002, 2**63 - 1]
     table = LiveTable(folder, SCHEMA)
     table.commit(0, frame(spark, [(key, 1) for key in [*keys, 3, 1001]], SCHEMA))
-    found = table.matching(1, frame(spark, [(key,) for key in keys * 2], "key bigint"))
+    with patch("ordertide.streaming.live_table.materialize", wraps=materialize) as stored:
+        found = table.matching(1, frame(spark, [(key,) for key in keys * 2], "key bigint"))
     assert bag(found) == bag((key, 1) for key in keys)
-    found.explain()
+    (search,) = stored.call_args.args
+    search.explain()
     assert "PushedFilters: [Or(" in capsys.readouterr().out
 
 

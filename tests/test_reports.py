@@ -5,7 +5,13 @@ from pyspark.errors import PySparkException
 
 from ordertide.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from ordertide.operators import reports
-from ordertide.operators.saved_reports import DASHBOARD_REPORTS, ReportBook, SavedReport
+from ordertide.operators.saved_reports import (
+    DASHBOARD_REPORTS,
+    REGISTRY_TABLE,
+    ReportBook,
+    SavedReport,
+    open_dashboard,
+)
 from tests.support import frame, lake_of
 
 # Two accounts share a name, Eli never orders, order 4 has no line, order 5 no known customer,
@@ -86,6 +92,15 @@ def test_registering_and_refreshing_again_adds_nothing(spark, warehouse):
     assert warehouse.table("report_total_revenue").collect() == EXPECTED["Total Revenue"]
 
 
+def test_the_registry_lists_each_label_once_across_runs(warehouse):
+    own = SavedReport("Ada's Catalogue", lambda rows: rows, [PRODUCTS], "price")
+    for _ in range(2):
+        open_dashboard(warehouse).register([own])
+    assert sorted(warehouse.table(REGISTRY_TABLE).collect()) == sorted(
+        (report.label, report.table, report.measure) for report in [*DASHBOARD_REPORTS, own]
+    )
+
+
 def test_unknown_and_clashing_labels_are_refused(spark, warehouse):
     book = ReportBook(warehouse).register(DASHBOARD_REPORTS)
     with pytest.raises(KeyError, match="Top Products"):

@@ -33,7 +33,10 @@ UNREADABLE = [
     "2025-01-06 10:00",
     "2025-01-06t10:00",
     "2025-01-06T24:00",
+    "2025-01-06T24:00:00Z",
+    "2025-01-06T10:60",
     "2025-01-06T10:00:60",
+    "2016-12-31T23:59:60Z",
     "2025-01-06T10:00.5",
     "2025-01-06T10:00:00.",
     "2025-01-06T10:00:00.1234567890",
