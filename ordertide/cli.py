@@ -26,7 +26,8 @@ from ordertide.sources.warehouse import (
     ParquetWarehouse,
     Warehouse,
 )
-from ordertide.streaming.ingest import commit_history, run_ingest
+from ordertide.streaming.ingest import run_ingest
+from ordertide.streaming.ingest_status import commit_history
 from ordertide.streaming.jobs import COMMIT_INTERVAL, run_together
 from ordertide.streaming.live_jobs import LIVE_JOBS
 

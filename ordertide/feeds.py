@@ -8,6 +8,8 @@ LOST_TEXTS = ("null", "")
 
 
 class Field(NamedTuple):
+    """A JSON field, and the Spark SQL type of the column that it is stored in."""
+
     name: str
     type: str
 

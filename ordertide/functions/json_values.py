@@ -21,6 +21,7 @@ _DECIMAL_NUMBER = _PADDED.format(r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+
 
 
 def number_kind(text: str) -> str:
+    """Whether a JSON number is written as an integer, or with a fraction or an exponent."""
     return f"IF({text} RLIKE '^-?[0-9]++$', 'integer', 'float')"
 
 

@@ -5,8 +5,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordertide.functions.sums import sum_or_zero
 from ordertide.operators.combine import lookup
-from ordertide.operators.sales import sales_by, sum_or_zero, with_copies
+from ordertide.operators.copies import with_copies
+from ordertide.operators.sales import sales_by
 from ordertide.session import materialize
 
 _MEASURES = ("total_orders", "total_items", "total_spent")

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.fences import reusable
+from ordertide.functions.sums import sums, sums_of_copies
 from ordertide.operators.combine import lookup, spread, union_all
-from ordertide.operators.sales import AMOUNTS, sales_by, sums, sums_of_copies
+from ordertide.operators.sales import AMOUNTS, sales_by
 
 NAME_AND_CITY = ["customer_name", "city"]
 ORDER_COUNTS = ["all_orders", "orders_with_lines"]

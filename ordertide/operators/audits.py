@@ -9,7 +9,8 @@ from ordertide.feeds import LOST_TEXTS, Feed, Field
 from ordertide.functions.fences import reusable
 from ordertide.functions.times import date_form
 from ordertide.operators.combine import lookup, union_all
-from ordertide.operators.sales import line_amounts, timed_orders, with_copies
+from ordertide.operators.copies import with_copies
+from ordertide.operators.sales import line_amounts, timed_orders
 
 
 def parsed_order_dates(orders: DataFrame) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordertide.functions.sums import sums
 from ordertide.operators.combine import lookup, tiled_join, union_all
 from ordertide.operators.ordered import top_per_group
-from ordertide.operators.sales import sums
 from ordertide.session import materialize
 
 # An order of up to this many lines is handled as one array. Larger ones take another path.

@@ -7,17 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.feeds import LOST_TEXTS
+from ordertide.functions.sums import sum_or_zero
 from ordertide.functions.times import month_start
 from ordertide.operators.combine import lookup
+from ordertide.operators.copies import with_copies
 from ordertide.operators.graphs import connected_components
 from ordertide.operators.ordered import Sorted, sum_before
-from ordertide.operators.sales import (
-    dated_orders,
-    earliest_orders,
-    sales_by,
-    sum_or_zero,
-    with_copies,
-)
+from ordertide.operators.sales import dated_orders, earliest_orders, sales_by
 from ordertide.session import materialize
 
 # What each score rates, such that more is better.

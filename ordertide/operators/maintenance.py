@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from ordertide.feeds import Feed
 from ordertide.functions.times import order_time
 from ordertide.operators.combine import union_all
+from ordertide.operators.copies import with_copies
 from ordertide.operators.messages import accepted_rows
-from ordertide.operators.sales import timed_orders, with_copies
+from ordertide.operators.sales import timed_orders
 from ordertide.session import materialize
 from ordertide.sources.warehouse import Warehouse
 

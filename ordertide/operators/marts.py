@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ordertide.feeds import ORDER_ITEMS
 from ordertide.functions.money import LINE_VALUE
+from ordertide.functions.sums import sum_or_zero, sums
 from ordertide.functions.times import month_start
 from ordertide.operators.attribution import city_product_sales
 from ordertide.operators.combine import lookup, union_all
@@ -16,8 +17,6 @@ from ordertide.operators.sales import (
     order_sales,
     sales_by,
     sales_per_day,
-    sum_or_zero,
-    sums,
     timed_orders,
 )
 
@@ -128,11 +127,13 @@ def revenue_classes(lines: DataFrame, products: DataFrame) -> DataFrame:
         .agg(
             F.expr("max(listed) AS listed"),
             F.expr("count(revenue) AS line_count"),
-            sum_or_zero("revenue").alias("revenue"),
+            sum_or_zero("revenue"),
         )
         .where("listed")
-        .selectExpr("*", "~revenue AS highest_first", "greatest(revenue, 0) AS earned")
+        .withColumn("earned", F.expr("greatest(revenue, 0)"))
     )
+    # Inverting the bits reverses the order like a minus sign, but cannot overflow.
+    catalogue = catalogue.withColumn("highest_first", F.bitwise_not("revenue"))
     ranking = Sorted.of(catalogue, ["highest_first", "product_id"])
     total = ranking.rows.agg(sum_or_zero("earned")).first()[0]
     grade = F.when(F.expr("line_count = 0"), "unsold")

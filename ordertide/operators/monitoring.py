@@ -17,8 +17,9 @@ from ordertide.functions.times import (
     units_between,
 )
 from ordertide.operators.combine import lookup, union_all
+from ordertide.operators.copies import with_copies
 from ordertide.operators.messages import validate
-from ordertide.operators.sales import timed_orders, with_copies
+from ordertide.operators.sales import timed_orders
 from ordertide.operators.temporal import line_delays
 
 # Each band holds the delays below its limit, in microseconds. Longer ones are "day_or_more".

@@ -35,18 +35,22 @@ class Running(NamedTuple):
 
 
 def sum_before(value: str) -> Running:
+    """The total over the earlier rows; 0 for the first. A total of "1" counts them."""
     return Running("sum", "coalesce({}, 0) + coalesce({}, 0)", value)
 
 
 def sum_after(value: str) -> Running:
+    """The total over the later rows; 0 for the last."""
     return sum_before(value)._replace(after=True)
 
 
 def max_before(value: str) -> Running:
+    """The greatest earlier value. For a struct that begins with the sort key, the previous one."""
     return Running("max", "greatest({}, {})", value)
 
 
 def min_after(value: str) -> Running:
+    """The least later value. For a struct that begins with the sort key, the next one."""
     return Running("min", "least({}, {})", value, after=True)
 
 
@@ -86,6 +90,7 @@ class Sorted:
         return rows.selectExpr(*self.rows.columns, *results)
 
     def _from_other_slices(self, columns: Mapping[str, Running]) -> DataFrame:
+        """For the first and last group of each slice, what its other slices contribute."""
         rows, part = self.rows, ["slice", *self.group]
         if self.group:
             key = f"struct({', '.join(self.group)})"

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.money import LINE_VALUE
+from ordertide.functions.sums import sums_of_copies
 from ordertide.functions.times import order_time, slot_start, time_slot
 from ordertide.operators.attribution import NAME_AND_CITY, account_sales, name_totals
 from ordertide.operators.combine import lookup
-from ordertide.operators.sales import AMOUNTS, line_amounts, sales_by, single_copies, sums_of_copies
+from ordertide.operators.copies import single_copies
+from ordertide.operators.sales import AMOUNTS, line_amounts, sales_by
 
 NAME_AND_CATEGORY = ["product_name", "category"]
 
@@ -49,6 +51,7 @@ def orders_over_time(orders: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def orders_per_minute(orders: DataFrame, strict: bool = False) -> DataFrame:
+    """The rows of `orders_over_time` in no order, which a stream can compute as well."""
     return (
         orders.withColumn("order_time", order_time(strict=strict))
         .withColumn("minute", time_slot("order_time", 1))

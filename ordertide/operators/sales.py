@@ -5,35 +5,13 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.fences import evaluated_once
 from ordertide.functions.money import LINE_VALUE
+from ordertide.functions.sums import sum_or_zero, sums
 from ordertide.functions.times import order_time
 from ordertide.operators.combine import union_all
 
 AMOUNTS = ["units_sold", "revenue"]
 
 
-def sum_or_zero(value: str) -> Column:
-    return F.expr(f"coalesce(sum({value}), 0)")
-
-
-def sums(*columns: str) -> list[Column]:
-    """The sum of each column, under the column's own name."""
-    return [F.expr(f"sum({column}) AS {column}") for column in columns]
-
-
-def sums_of_copies(*columns: str) -> list[Column]:
-    """Like `sums`, for rows that each stand for their number of `copies`."""
-    return [F.expr(f"sum({column} * copies) AS {column}") for column in columns]
-
-
-def with_copies(rows: DataFrame, *columns: str) -> DataFrame:
-    """Each distinct combination of `columns`, with the number of `copies` it stands for."""
-    return rows.groupBy(*columns).agg(F.expr("count(*) AS copies"))
-
-
-def single_copies(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("copies", F.lit(1))
-
-
 def line_amounts(lines: DataFrame, key: str = "order_id") -> DataFrame:
     """Each order line as its `key`, units_sold and revenue."""
     return lines.selectExpr(key, "quantity AS units_sold", f"{LINE_VALUE} AS revenue")
@@ -99,9 +77,5 @@ def sales_per_day(per_order: DataFrame) -> DataFrame:
     return (
         per_order.where("order_day IS NOT NULL")
         .groupBy("order_day")
-        .agg(
-            F.count("*").alias("total_orders"),
-            sum_or_zero("units_sold").alias("units_sold"),
-            sum_or_zero("revenue").alias("revenue"),
-        )
+        .agg(F.count("*").alias("total_orders"), *map(sum_or_zero, AMOUNTS))
     )

@@ -71,6 +71,7 @@ def nearest_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
     position = ["order_id", *_POSITION]
     header = "struct(msg_offset AS order_offset, customer_id, order_date) AS header"
     events = _timeline(lines.select(*position), orders.selectExpr(*position, header), "order_id")
+    # Inverted offsets make the greatest of several equal times the one with the smallest offset.
     neighbours = events.scan(
         earlier=max_before("IF(is_line, NULL, struct(published_at, ~msg_offset, header))"),
         later=min_after("IF(is_line, NULL, struct(published_at, header))"),

@@ -21,7 +21,8 @@ from ordertide.operators.combine import union_all
 from ordertide.operators.publishing import publish
 from ordertide.operators.reports import revenue_by_customer
 from ordertide.shop import Shop, Source, open_shop, scratch_topics
-from ordertide.streaming.ingest import Ingest, catch_up_and_account, run_ingest
+from ordertide.streaming.ingest import Ingest, run_ingest
+from ordertide.streaming.ingest_status import catch_up_and_account
 
 
 def ingest_all_topics(spark: SparkSession, source: Source) -> DataFrame:

@@ -48,6 +48,7 @@ class Shop:
 
     @cached_property
     def warehouse(self) -> Warehouse:
+        """Where jobs write: the shop's own warehouse, or a new one in the shared work folder."""
         return self._warehouse or scratch_warehouse(self.spark)
 
     def table(self, feed: Feed) -> DataFrame:
@@ -59,9 +60,11 @@ class Shop:
         return self.warehouse.table(feed.name)
 
     def tables(self, *feeds: Feed) -> list[DataFrame]:
+        """The lake tables of `feeds`, in that order."""
         return [self.table(feed) for feed in feeds]
 
     def lake(self, feeds: Iterable[Feed] = FEEDS) -> dict[Feed, DataFrame]:
+        """The lake tables by their feeds."""
         return {feed: self.table(feed) for feed in feeds}
 
     def sent(self, *feeds: Feed) -> list[DataFrame]:
@@ -82,6 +85,7 @@ Source = Shop | str
 
 
 def open_shop(spark: SparkSession, source: Source) -> Shop:
+    """`source` itself if it is a shop, and otherwise a shop over that export."""
     return source if isinstance(source, Shop) else Shop(spark, export=str(source))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ordertide.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from ordertide.operators.attribution import NAME_AND_CITY, account_sales, name_totals
 from ordertide.operators.combine import union_all
+from ordertide.operators.copies import single_copies
 from ordertide.operators.reports import as_customer_revenue, as_customer_summary, product_totals
 from ordertide.operators.sales import (
     line_amounts,
@@ -18,7 +19,6 @@ from ordertide.operators.sales import (
     order_sales,
     partial_order_sales,
     sales_per_day,
-    single_copies,
 )
 from ordertide.session import cached
 from ordertide.shop import Shop

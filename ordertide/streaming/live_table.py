@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordertide.functions.sums import sums
 from ordertide.operators.combine import lookup, union_all
-from ordertide.operators.sales import sums
 from ordertide.session import materialize
 from ordertide.sources.folders import Folder
 

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.feeds import ORDERS
+from ordertide.functions.sums import sums
 from ordertide.functions.times import time_slot
 from ordertide.operators.combine import lookup, union_all
-from ordertide.operators.sales import dated_orders, sums
+from ordertide.operators.sales import dated_orders
 from ordertide.session import cached
 from ordertide.shop import Shop
 from ordertide.streaming.jobs import StreamJob

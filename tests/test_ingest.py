@@ -9,13 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from ordertide.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS
 from ordertide.sources.lake import import_history
-from ordertide.streaming.ingest import (
-    REJECTED_TABLE,
-    Ingest,
-    catch_up_and_account,
-    commit_history,
-    run_ingest,
-)
+from ordertide.streaming.ingest import REJECTED_TABLE, Ingest, run_ingest
+from ordertide.streaming.ingest_status import catch_up_and_account, commit_history
 from tests.support import bag, crash_after_a_write, deliver, lake_of, message
 
 SENT = datetime(2025, 7, 1)

@@ -1,5 +1,7 @@
 """Every query that has an exact result returns what its SQL statement says."""
 
+import re
+
 import pytest
 
 from ordertide.plans import all_queries, sql
@@ -7,6 +9,8 @@ from tests.support import assert_matches_sql
 
 QUERIES = all_queries()
 
+UNSCALABLE_STEPS = "CartesianProduct|NestedLoopJoin|EvalPython"
+
 
 @pytest.mark.parametrize("name", sql.names())
 def test_on_the_sample_shop(spark, data_root, name):
@@ -16,8 +20,11 @@ def test_on_the_sample_shop(spark, data_root, name):
 
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("name", sql.names())
-def test_on_an_awkward_shop(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, sql.statement(name))
+def test_on_an_awkward_shop(spark, awkward_dir, capsys, name):
+    result = QUERIES[name](spark, awkward_dir)
+    assert_matches_sql(result, awkward_dir, sql.statement(name))
+    result.explain()
+    assert not re.search(UNSCALABLE_STEPS, capsys.readouterr().out)
 
 
 @pytest.mark.parametrize("name", QUERIES)
