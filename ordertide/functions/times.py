@@ -64,6 +64,7 @@ def units_between(unit: str, start: str, end: str) -> Column:
 
 
 def micros_between(start: str, end: str) -> Column:
+    """The exact time from `start` to `end`; negative if `end` is the earlier."""
     return units_between("MICROSECOND", start, end)
 
 

@@ -61,6 +61,7 @@ class Sorted:
     rows: DataFrame
     order: Sequence[str]
     group: Sequence[str]
+    is_split: bool
 
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[str], group: Sequence[str] = ()) -> "Sorted":
@@ -72,7 +73,8 @@ class Sorted:
         with cached(rows):
             ranged = rows.repartitionByRange(*group, *order)
             sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()))
-        return cls(sliced, order, group)
+        # Each slice was written by a task of its own, so a single file means a single slice.
+        return cls(sliced, order, group, is_split=len(sliced.inputFiles()) > 1)
 
     def keeping(self, rows: DataFrame) -> "Sorted":
         """Go on with some of the rows that `scan` returned, in the slices they already have."""
@@ -81,12 +83,15 @@ class Sorted:
     def scan(self, **columns: Running) -> DataFrame:
         """The rows with one more column per running aggregate."""
         part = ["slice", *self.group]
+        if self.is_split:
+            # At most two groups per slice reach into another slice, which bounds the broadcast.
+            rows = self.rows.join(F.broadcast(self._from_other_slices(columns)), part, "left")
+        else:
+            rows = self.rows.withColumns({f"far_{name}": F.lit(None) for name in columns})
         results = []
         for name, running in columns.items():
             near = running.over(running.value, part, self.order)
             results.append(f"{running.merge.format(near, f'far_{name}')} AS {name}")
-        # At most two groups per slice reach into another slice, which bounds the broadcast.
-        rows = self.rows.join(F.broadcast(self._from_other_slices(columns)), part, "left")
         return rows.selectExpr(*self.rows.columns, *results)
 
     def _from_other_slices(self, columns: Mapping[str, Running]) -> DataFrame:

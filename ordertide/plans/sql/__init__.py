@@ -16,6 +16,7 @@ _SCALAR = _STRING + r"|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true
 
 
 def names() -> list[str]:
+    """The queries that have a statement."""
     return sorted(file.stem for file in _FOLDER.glob("*.sql"))
 
 

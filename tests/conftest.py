@@ -10,7 +10,7 @@ from ordertide.sources.topics import FolderTopics
 from tests.awkward_shop import awkward_shop
 from tests.support import write_export
 
-# Tests spend their time compiling, not computing: compile quickly, and keep what was compiled.
+# Tests spend their time compiling, not computing: keep what was compiled, also across streams.
 MANY_SMALL_QUERIES = {
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     "spark.sql.codegen.cache.maxEntries": "5000",
