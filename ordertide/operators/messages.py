@@ -36,12 +36,17 @@ def validate(messages: DataFrame, feed: Feed) -> DataFrame:
 
 def decode(messages: DataFrame, feed: Feed) -> DataFrame:
     """Add the feed's columns, none of them null, or else the `reason` to reject the message."""
+    stored = ", ".join(f"{converted(*_as_sent(field))} AS {field.name}" for field in feed.fields)
+    parsed = f"IF(NOT plain AND reason IS NULL, {_over_parsed(feed, f'struct({stored})')}, NULL)"
     values = (
-        f"""CASE WHEN plain THEN {plain_value(field)}
-            WHEN reason IS NULL THEN {converted(*_as_sent(field))} END AS {field.name}"""
+        f"IF(plain, {plain_value(field)}, parsed.{field.name}) AS {field.name}"
         for field in feed.fields
     )
-    return _parsed(messages, feed).selectExpr(*messages.columns, "reason", *values)
+    return (
+        validate(messages, feed)
+        .withColumn("parsed", F.expr(parsed))
+        .selectExpr(*messages.columns, "reason", *values)
+    )
 
 
 def accepted_rows(messages: DataFrame, feed: Feed) -> DataFrame:
@@ -75,11 +80,11 @@ def coerced_fields(messages: DataFrame, feed: Feed) -> DataFrame:
             bigint({number}) AS stored_int, string({text}) AS stored_text,
             {fits(*_as_sent(field))} AS fits)"""
 
-    each_field = f"inline(array({', '.join(map(described, feed.fields))}))"
+    fields = _over_parsed(feed, f"array({', '.join(map(described, feed.fields))})")
     return (
-        _parsed(messages.where(~is_plain(feed)), feed)
+        validate(messages.where(~is_plain(feed)), feed)
         .where("reason IS NULL")
-        .selectExpr(f"'{feed.name}' AS topic", "msg_offset", each_field)
+        .selectExpr(f"'{feed.name}' AS topic", "msg_offset", f"inline({fields})")
         .where("NOT fits")
         .drop("fits")
     )
@@ -107,20 +112,21 @@ def fields_in_use(messages: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def _parsed(messages: DataFrame, feed: Feed) -> DataFrame:
-    """Validate, and add the `kinds` and `texts` of the fields of accepted messages not plain."""
+def _over_parsed(feed: Feed, result: str) -> str:
+    """SQL for `result`, which may use the `kinds` and `texts` of a validated message's fields.
+
+    A function over an array of one is SQL's way to name a value inside an expression. Spark also
+    generates no code for it, which keeps this large and rare branch out of every query's hot loop.
+    """
     # A variant forgets the ".0" of 2.0 and the digits of a huge integer; from_json keeps them.
     as_strings = ", ".join(f"{name} string" for name in feed.columns)
-    texts = f"IF(NOT plain AND reason IS NULL, from_json(payload, '{as_strings}'), NULL)"
+    texts = f"from_json(payload, '{as_strings}')"
     kinds = ", ".join(
         f"{json_kind(_member(name), number_kind(f'texts.{name}'))} AS {name}"
         for name in feed.columns
     )
-    return (
-        validate(messages, feed)
-        .withColumn("texts", F.expr(texts))
-        .withColumn("kinds", F.expr(f"IF(texts IS NULL, NULL, struct({kinds}))"))
-    )
+    given_texts = f"transform(array(struct({kinds})), kinds -> {result})[0]"
+    return f"transform(array({texts}), texts -> {given_texts})[0]"
 
 
 def _member(name: str) -> str:
@@ -128,5 +134,5 @@ def _member(name: str) -> str:
 
 
 def _as_sent(field: Field) -> tuple[str, str, str]:
-    """Where `_parsed` puts a field's kind and text, and the type to store it as."""
+    """Where `_over_parsed` puts a field's kind and text, and the type to store it as."""
     return f"kinds.{field.name}", f"texts.{field.name}", field.type
