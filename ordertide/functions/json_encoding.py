@@ -18,13 +18,13 @@ _SHORT_ESCAPES = r"""map(
 
 def json_payload(feed: Feed) -> Column:
     """One JSON object with the feed's columns as fields, in table order."""
-    members = ", ".join(map(_member, feed.fields))
-    return F.expr(f"concat('{{', concat_ws(', ', {members}), '}}')")
+    members = " || ', ' || ".join(map(_member, feed.fields))
+    return F.expr(f"'{{' || {members} || '}}'")
 
 
 def _member(field: Field) -> str:
     value = _json_string(field.name) if field.type == "string" else f"string({field.name})"
-    return f"""concat('"{field.name}": ', coalesce({value}, 'null'))"""
+    return f"""'"{field.name}": ' || coalesce({value}, 'null')"""
 
 
 def _json_string(text: str) -> str:

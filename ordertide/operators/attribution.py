@@ -10,6 +10,7 @@ Ids are not keys, which brings two complications:
 * An account such as 0, which stands for every lost id, can be *crowded* with many names. These must
   not each be paired with each of its shared orders. Such an order is left with the crowded account,
   its *keeper*, and summed there. Its other accounts add only the names that the keeper lacks.
+  Most lakes have no such account, so the customers are checked for one before the plan is chosen.
 """
 
 from pyspark.sql import DataFrame

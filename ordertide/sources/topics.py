@@ -49,14 +49,18 @@ class FolderTopics(Topics):
             self.options.setdefault("maxBytesPerTrigger", str(64 * 2**30))
 
     def folder(self, feed: Feed) -> Folder:
+        """Where the feed's messages lie."""
         return self.root / f"topic_{feed.name}.parquet"
 
     def read(self, feed: Feed) -> DataFrame:
-        return self.folder(feed).read(MESSAGE_SCHEMA)
+        """A topic that nothing has been sent to yet is empty."""
+        self._require_root()
+        folder = self.folder(feed)
+        paths = [folder.path] if folder.exists() else []
+        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(*paths)
 
     def stream(self, feed: Feed) -> DataFrame:
-        if not self.root.exists():
-            raise FileNotFoundError(f"there is no folder of topics at {self.root.path}")
+        self._require_root()
         # As a glob, the name may match a single file, a folder, or nothing yet.
         pattern = self.root / f"{{{self.folder(feed).name}}}"
         reader = self.spark.readStream.schema(MESSAGE_SCHEMA)
@@ -73,6 +77,10 @@ class FolderTopics(Topics):
             payload.alias("payload"),
         ).write.mode("append").parquet(folder.path)
 
+    def _require_root(self) -> None:
+        if not self.root.exists():
+            raise FileNotFoundError(f"there is no folder of topics at {self.root.path}")
+
 
 class KafkaTopics(Topics):
     """Kafka topics named like the feeds. Needs Spark's Kafka connector jar.
@@ -83,6 +91,9 @@ class KafkaTopics(Topics):
     # Kafka counts offsets per partition. The partition in the low bits makes them unique.
     PARTITION_BITS = 16
 
+    # A busy Kafka partition, or a topic's only one, is read by as many tasks as this takes.
+    MESSAGES_PER_TASK = 1_000_000
+
     def __init__(self, spark: SparkSession, servers: str, options: Mapping[str, str] | None = None):
         super().__init__(spark)
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
@@ -92,6 +103,7 @@ class KafkaTopics(Topics):
             "subscribe": feed.name,
             "startingOffsets": "earliest",
             "groupIdPrefix": f"ordertide-{feed.name}",
+            "maxRecordsPerPartition": str(self.MESSAGES_PER_TASK),
             **self.options,
         }
 

@@ -45,22 +45,11 @@ def commit_history(shop: Shop, feeds: Iterable[Feed] = FEEDS) -> DataFrame:
     """
     shop.warehouse.create_table(COMMITS_TABLE, COMMITS_SCHEMA)
     commits = shop.warehouse.table(COMMITS_TABLE)
-    reached = commits.groupBy("table_name").agg(
-        F.expr("max(last_offset) AS offset_reached"),
-        F.expr("max(newest_published_at) AS time_reached"),
-    )
-    sent = (shop.topics.read(feed).withColumn("table_name", F.lit(feed.name)) for feed in feeds)
-    is_unread = F.expr("msg_offset > offset_reached OR published_at > time_reached")
-    # `reached` has one row per lake table, which bounds the broadcast.
-    heads = (
-        union_all(sent)
-        .join(F.broadcast(reached), "table_name")
-        .groupBy("table_name")
-        .agg(
-            F.count_if(is_unread).alias("unread"),
-            F.expr("max(published_at) AS newest_sent"),
-        )
+    progress = commits.groupBy("table_name").agg(
+        F.max("last_offset"), F.max("newest_published_at").cast("string")
     )
+    reached = {name: position for name, *position in progress.dropna().collect()}
+    heads = union_all(_unread(shop, feed, reached.get(feed.name)) for feed in feeds)
     # A table has one commit per interval, so these windows grow with time and not with traffic.
     table = Window.partitionBy("table_name")
     so_far = table.orderBy("committed_at")
@@ -68,6 +57,7 @@ def commit_history(shop: Shop, feeds: Iterable[Feed] = FEEDS) -> DataFrame:
     return (
         commits.join(heads, "table_name")
         .withColumn("newest_read", F.max("newest_published_at").over(so_far))
+        .withColumn("newest_sent", F.greatest("newest_unread", F.max("newest_read").over(table)))
         .select(
             *commits.columns,
             (read_later + F.col("unread")).alias("backlog"),
@@ -76,3 +66,14 @@ def commit_history(shop: Shop, feeds: Iterable[Feed] = FEEDS) -> DataFrame:
         )
         .orderBy("table_name", "committed_at")
     )
+
+
+def _unread(shop: Shop, feed: Feed, reached: Sequence | None) -> DataFrame:
+    """Count a topic's messages beyond the offset or time `reached`. Older files are skipped."""
+    messages = shop.topics.read(feed)
+    if reached:
+        offset, time = reached
+        messages = messages.where(f"msg_offset > {offset} OR published_at > TIMESTAMP_NTZ '{time}'")
+    return messages.selectExpr(
+        f"'{feed.name}' AS table_name", "count(*) AS unread", "max(published_at) AS newest_unread"
+    )

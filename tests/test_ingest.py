@@ -57,6 +57,13 @@ def test_history_stays_and_repeats_are_appended_again(spark, shop, tmp_path):
     assert bag(shop.warehouse.table("customers")) == {customer: 3}
 
 
+def test_a_trickle_of_master_data_makes_one_file_per_commit(shop, tmp_path):
+    for number in range(3):
+        deliver(tmp_path, CUSTOMERS, [message(CUSTOMERS, number, SENT, number, "Ada", "Oslo")])
+    customers = Ingest(shop, CUSTOMERS).catch_up()
+    assert (customers.count(), len(customers.inputFiles())) == (3, 1)
+
+
 def test_a_running_ingest_commits_at_its_interval(shop, tmp_path):
     job = Ingest(shop, ORDERS)
     query = job.start("200 milliseconds")

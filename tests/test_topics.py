@@ -40,6 +40,10 @@ def test_a_mistyped_topic_folder_is_an_error_and_not_a_silent_stream(spark, tmp_
         FolderTopics(spark, str(tmp_path / "missing")).stream(ORDERS)
 
 
+def test_a_topic_that_nothing_was_sent_to_is_empty(shop):
+    assert accepted_rows(shop.topics.read(ORDERS), ORDERS).collect() == []
+
+
 @pytest.fixture
 def kafka(spark):
     return KafkaTopics(spark, "broker.example:9092", {"maxOffsetsPerTrigger": "1000"})
@@ -51,6 +55,7 @@ def test_kafka_is_read_from_the_earliest_message_and_written_with_all_acks(kafka
         "subscribe": "orders",
         "startingOffsets": "earliest",
         "groupIdPrefix": "ordertide-orders",
+        "maxRecordsPerPartition": "1000000",
     }
     assert kafka.write_options(ORDERS) == shared | {"topic": "orders", "kafka.acks": "all"}
 

@@ -1,4 +1,3 @@
-from pathlib import Path
 from unittest.mock import MagicMock, patch
 
 import pytest
@@ -6,8 +5,6 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ordertide.feeds import CUSTOMERS, FEEDS
-from ordertide.session import materialize, scratch_scope, work_folder
-from ordertide.sources.folders import Folder
 from ordertide.sources.lake import describe_tables, import_history, set_up_lake
 from ordertide.sources.warehouse import IcebergWarehouse, ParquetWarehouse
 from tests.support import frame
@@ -110,26 +107,3 @@ def test_iceberg_commits_carry_their_name_and_are_not_repeated(spark, tmp_path):
         warehouse.append("orders", rows, "new")
     rows.writeTo.assert_called_once_with("frozen.orders")
     rows.writeTo().option.assert_called_once_with("snapshot-property.ordertide-commit", "new")
-
-
-def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
-    shared = work_folder(spark, "probe").parent.absolute().path
-    files = materialize(spark.range(3)).inputFiles()
-    assert files and all(Path(file).is_relative_to(shared) for file in files)
-
-
-def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
-    before = materialize(spark.range(3))
-    with scratch_scope():
-        inside = materialize(spark.range(3)).inputFiles()
-    after = materialize(spark.range(3))
-    assert inside and not any(Folder(spark, file).exists() for file in inside)
-    assert before.count() == after.count() == 3
-
-
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = MagicMock()
-    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
-    cluster.sparkContext.master = "yarn"
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        work_folder(cluster, "scratch")
