@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.feeds import FEEDS, Feed
+from ordertide.functions.times import register_sql_functions
 from ordertide.operators import maintenance
 from ordertide.operators.publishing import publish
 from ordertide.operators.salvage import salvaged_messages
@@ -31,10 +32,13 @@ from ordertide.streaming.ingest_status import commit_history
 from ordertide.streaming.jobs import COMMIT_INTERVAL, run_together
 from ordertide.streaming.live_jobs import LIVE_JOBS
 
-ICEBERG_CATALOG = "lake"
+ICEBERG_CATALOG = "iceberg"
 
 _FEED_NAMES = [feed.name for feed in FEEDS]
 
+# The jobs do not depend on the zone, but date_trunc and the like in a user's own SQL do.
+_IN_UTC = {"spark.sql.session.timeZone": "UTC"}
+
 # What a command may need, each with the options of which one must be given.
 _WAREHOUSE = ("warehouse",)
 _LAKE = ("warehouse", "export")
@@ -102,8 +106,10 @@ class Commands:
         return LIVE_JOBS[self.options.name](self._shop).result()
 
     def sql(self) -> DataFrame:
-        """Run Spark SQL over the warehouse's tables."""
-        return self._with_all_tables().spark.sql(self.options.statement)
+        """Run Spark SQL over the warehouse's tables. from_iso8601_timestamp reads order dates."""
+        spark = self._with_all_tables().spark
+        register_sql_functions(spark)
+        return spark.sql(self.options.statement)
 
     def queries(self) -> None:
         """List the ready-made queries."""
@@ -128,7 +134,7 @@ class Commands:
 
     @cached_property
     def _shop(self) -> Shop:
-        settings = {**STARTUP_SETTINGS, **dict(self.options.conf)}
+        settings = {**STARTUP_SETTINGS, **_IN_UTC, **dict(self.options.conf)}
         builder = SparkSession.builder.appName("ordertide").config(map=settings)
         if self.options.iceberg_rest:
             catalog = (ICEBERG_CATALOG, self.options.iceberg_rest, self.options.warehouse)

@@ -3,7 +3,7 @@
 Times are passed as Spark SQL, which is usually just the name of a column.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The readable forms of ISO 8601. Spark's cast checks that the date and the time are real, but by
@@ -26,17 +26,15 @@ def order_time(text: str = "order_date", strict: bool = False) -> Column:
     No zone means UTC and no time means midnight. Unreadable text gives null, or fails the job
     if `strict`.
     """
-    time = F.expr(
-        rf"""CASE
-        WHEN {text} RLIKE r'^{_DATE}(?:{_TIME})?\z' THEN TRY_CAST({text} AS timestamp_ntz)
-        WHEN {text} RLIKE r'^{_DATE}{_TIME}{_ZONE}' THEN convert_timezone(
-            regexp_extract({text}, r'{_ZONE}'), 'UTC',
-            TRY_CAST(regexp_replace({text}, r'{_ZONE}', '') AS timestamp_ntz))
-        END"""
+    return F.expr(_order_time_sql(text, strict))
+
+
+def register_sql_functions(spark: SparkSession) -> None:
+    """Let the session's SQL call the strict `order_time` as from_iso8601_timestamp(text)."""
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION from_iso8601_timestamp(text string) "
+        f"RETURNS timestamp_ntz RETURN {_order_time_sql('text', strict=True)}"
     )
-    if strict:
-        return F.coalesce(time, F.expr(f"raise_error('unreadable order date: ' || {text})"))
-    return time
 
 
 def date_form(text: str = "order_date", time: str = "order_time") -> Column:
@@ -81,3 +79,14 @@ def slot_start(slot: str, minutes: int) -> Column:
 def month_start(time: str) -> Column:
     """The first day of the month that holds `time`."""
     return F.expr(f"trunc(date({time}), 'month')")
+
+
+def _order_time_sql(text: str, strict: bool) -> str:
+    time = rf"""CASE
+        WHEN {text} RLIKE r'^{_DATE}(?:{_TIME})?\z' THEN TRY_CAST({text} AS timestamp_ntz)
+        WHEN {text} RLIKE r'^{_DATE}{_TIME}{_ZONE}' THEN convert_timezone(
+            regexp_extract({text}, r'{_ZONE}'), 'UTC',
+            TRY_CAST(regexp_replace({text}, r'{_ZONE}', '') AS timestamp_ntz))
+        END"""
+    failure = f"raise_error('unreadable order date: ' || {text})"
+    return f"coalesce({time}, IF({text} IS NULL, NULL, {failure}))" if strict else time

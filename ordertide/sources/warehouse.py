@@ -153,7 +153,7 @@ class ParquetWarehouse(Warehouse):
 
 
 class IcebergWarehouse(Warehouse):
-    """Apache Iceberg tables. Needs the Iceberg runtime jar; `namespace` is like "lake.db"."""
+    """Apache Iceberg tables. Needs the Iceberg runtime jar; `namespace` is like "iceberg.db"."""
 
     COMMIT_PROPERTY = "ordertide-commit"
 

@@ -2,12 +2,16 @@ import pytest
 from pyspark.errors import PySparkException
 
 from ordertide.cli import main
-from ordertide.feeds import ORDER_ITEMS, PRODUCTS
+from ordertide.feeds import ORDER_ITEMS, ORDERS, PRODUCTS
 from ordertide.plans import all_queries, sql
 from ordertide.streaming.ingest import REJECTED_TABLE
 from tests.support import as_messages, assert_matches_sql, deliver
 
-pytestmark = pytest.mark.usefixtures("spark")
+
+@pytest.fixture(autouse=True)
+def own_time_zone_afterwards(settings):
+    """The commands switch the session, which the other tests share, to UTC."""
+    settings({"spark.sql.session.timeZone": "Asia/Kathmandu"})
 
 
 @pytest.fixture
@@ -50,6 +54,18 @@ def test_lines_of_a_file_are_sent_as_they_are(run, tmp_path):
     assert 'Bad Customers JSON: {"customer' in run("sql", f"TABLE {tmp_path.name}.{REJECTED_TABLE}")
 
 
+def test_own_sql_can_read_order_dates(run, tmp_path):
+    dates = ["2025-03-09T02:30:15.5", "2025-03-09T08:00:59+05:30"]
+    payloads = (f'{{"order_id": 1, "customer_id": 1, "order_date": "{text}"}}' for text in dates)
+    deliver(tmp_path / "topics", ORDERS, as_messages(payloads))
+    run("ingest", "--once", "--feeds", "orders")
+    minute = "date_trunc('minute', from_iso8601_timestamp(order_date))"
+    per_minute = f"SELECT {minute} AS at, count(*) FROM {tmp_path.name}.orders GROUP BY {minute}"
+    assert "|2025-03-09 02:30:00|2 " in run("sql", f"{per_minute} ORDER BY at")
+    with pytest.raises(PySparkException, match="unreadable order date: 10:00"):
+        run("sql", "SELECT from_iso8601_timestamp('10:00')")
+
+
 def test_mended_messages_are_backfilled_once(run, tmp_path):
     # A made-up message with a trailing comma.
     payload = '{"product_id": 1, "product_name": "Saw", "category": "Tools", "price": 9,}'

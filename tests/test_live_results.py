@@ -14,7 +14,7 @@ from ordertide.shop import Shop
 from ordertide.sources.lake import import_history
 from ordertide.sources.topics import FolderTopics
 from ordertide.streaming import aggregates, joined_totals, order_matching, sessions
-from tests.support import assert_matches_sql, crash_after_a_write, deliver, lake_of, message
+from tests.support import assert_matches_sql, bag, crash_after_a_write, deliver, lake_of, message
 
 LIVE_PREFIXES = ("stream", "upsert", "incremental")
 LIVE_QUERIES = [name for name in sql.names() if name.startswith(LIVE_PREFIXES)]
@@ -67,6 +67,29 @@ def test_joined_sessions_count_an_order_that_both_had_once(shop, tmp_path):
     ]
 
 
+def test_sessions_that_grow_over_many_batches_match_a_count_by_hand(spark, warehouse, tmp_path):
+    chance = random.Random(6)
+    placed = [
+        (chance.randrange(400), NOON + timedelta(minutes=5 * chance.randrange(70)), order_id)
+        for order_id in chance.choices(range(8), k=6000)
+    ]
+    for batch in range(4):
+        rows = ((order, customer, time.isoformat()) for customer, time, order in placed[batch::4])
+        deliver(tmp_path, ORDERS, [message(ORDERS, 0, NOON, *row) for row in rows])
+
+    runs = []
+    for customer, time, order_id in sorted(placed):
+        if not runs or runs[-1][0] != customer or time - runs[-1][1][-1] > timedelta(minutes=30):
+            runs.append((customer, [], set()))
+        runs[-1][1].append(time)
+        runs[-1][2].add(order_id)
+    expected = [(customer, times[0], times[-1], len(ids)) for customer, times, ids in runs]
+
+    topics = FolderTopics(spark, str(tmp_path), {"maxFilesPerTrigger": "1"})
+    job = sessions.CustomerSessions(Shop(spark, topics=topics, warehouse=warehouse))
+    assert bag(job.catch_up()) == bag(expected)
+
+
 def test_a_late_row_moves_an_order_and_its_lines_to_an_earlier_day(spark, shop, tmp_path):
     history = {ORDERS: [(5, 1, "2025-07-02")], ORDER_ITEMS: [(1, 5, 9, 2, 10)]}
     import_history(shop.warehouse, lake_of(spark, history))
