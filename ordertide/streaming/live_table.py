@@ -53,6 +53,8 @@ def difference(
     arrived: Sequence[DataFrame],
 ) -> DataFrame:
     """The `summed` changes to a `report` when each `old` table gains its `arrived` rows."""
+    if all(rows.isEmpty() for rows in old):
+        return report(*arrived)
     before, after = report(*old), report(*map(union_all, zip(old, arrived)))
     undone = before.selectExpr(*keys, *(f"-{name} AS {name}" for name in _values(before, keys)))
     return summed(*keys)(union_all([after, undone]))

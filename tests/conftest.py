@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from ordertide.operators import ordered
 from ordertide.session import STARTUP_SETTINGS, configure
 from ordertide.shop import Shop, scratch_warehouse
 from ordertide.sources.topics import FolderTopics
@@ -84,8 +85,9 @@ def settings(spark):
 
 
 @pytest.fixture
-def as_on_a_cluster(settings):
-    """Plan as for large data: many partitions, and no table small enough to broadcast."""
+def as_on_a_cluster(settings, monkeypatch):
+    """Plan as for large data: many partitions, no table to broadcast and no group for one task."""
+    monkeypatch.setattr(ordered, "WINDOW_ROWS", 1)
     settings(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

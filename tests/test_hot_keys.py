@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordertide.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS
-from ordertide.operators import attribution, marts, reports
+from ordertide.operators import attribution, marts, ordered, reports
 from ordertide.operators.combine import lookup, tiled_join
 from ordertide.operators.graphs import connected_components
 from ordertide.operators.ordered import Sorted, max_before, min_after, sum_after, sum_before
@@ -65,6 +65,12 @@ def test_running_aggregates_carry_across_slices(spark, group):
     assert bag(found.select("time", *"abcd")) == bag(by_hand(key, time) for key, time, _ in rows)
 
 
+@pytest.mark.parametrize("name", ["product_price_history", "resolve_reused_order_ids"])
+def test_results_do_not_depend_on_whether_groups_are_split(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(ordered, "WINDOW_ROWS", 10_000)
+    assert_matches_sql(all_queries()[name](spark, awkward_dir), awkward_dir, sql.statement(name))
+
+
 def test_components_of_a_long_chain_a_hub_and_loose_nodes(spark):
     chain = random.Random(3).sample(range(-100, 200), 300)
     edges = [*itertools.pairwise(chain), *((1500, n) for n in range(1000, 1500)), (7000, 7000)]
