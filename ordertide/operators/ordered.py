@@ -1,8 +1,8 @@
 """Running aggregates whose groups need not fit one task.
 
-A window function sends each group, or the whole table, to a single task. If any group is large, the
-sort order is here first cut into slices of equal size. Windows run inside the slices, and only a
-summary per slice travels to the others.
+A window function sends each group, or the whole table, to a single task. Here the sort order is
+first cut into slices of equal size. Windows run inside the slices, and only a summary per slice
+travels to the others.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from ordertide.session import materialize
 
-# A group of up to this many rows is left to one task. Results do not depend on the value.
-WINDOW_ROWS = 100_000
-
 
 class Running(NamedTuple):
     """An aggregate of the SQL `value` over the group's rows before the current one, or after it.
@@ -59,10 +56,7 @@ def min_after(value: str) -> Running:
 
 @dataclass(frozen=True)
 class Sorted:
-    """Stored `rows` whose `slice` numbers rise with (`group`, *`order`).
-
-    Unless a group is too large for one task, they are not split: all are in slice 0.
-    """
+    """Stored `rows` whose `slice` numbers rise with (`group`, *`order`). Few rows make one slice."""
 
     rows: DataFrame
     order: Sequence[str]
@@ -76,11 +70,9 @@ class Sorted:
         The cuts come from a sample, so the result is stored: every later step, and every retry
         of a lost task, must see the same slices.
         """
-        rows = materialize(rows.withColumn("slice", F.lit(0)))
-        if rows.groupBy(*group).count().where(f"count > {WINDOW_ROWS}").isEmpty():
-            return cls(rows, order, group, is_split=False)
         sliced = rows.repartitionByRange(*group, *order).withColumn("slice", F.spark_partition_id())
-        return cls(materialize(sliced), order, group, is_split=True)
+        stored = materialize(sliced)
+        return cls(stored, order, group, is_split=len(stored.inputFiles()) > 1)
 
     def keeping(self, rows: DataFrame) -> "Sorted":
         """Go on with some of the rows that `scan` returned, in the slices they already have."""

@@ -4,7 +4,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from ordertide.operators import ordered
 from ordertide.session import STARTUP_SETTINGS, configure
 from ordertide.shop import Shop, scratch_warehouse
 from ordertide.sources.topics import FolderTopics
@@ -40,6 +39,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -85,9 +86,8 @@ def settings(spark):
 
 
 @pytest.fixture
-def as_on_a_cluster(settings, monkeypatch):
+def as_on_a_cluster(settings):
     """Plan as for large data: many partitions, no table to broadcast and no group for one task."""
-    monkeypatch.setattr(ordered, "WINDOW_ROWS", 1)
     settings(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

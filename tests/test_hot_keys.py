@@ -67,7 +67,6 @@ def test_running_aggregates_carry_across_slices(spark, group):
 
 @pytest.mark.parametrize("name", ["product_price_history", "resolve_reused_order_ids"])
 def test_results_do_not_depend_on_whether_groups_are_split(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(ordered, "WINDOW_ROWS", 10_000)
     assert_matches_sql(all_queries()[name](spark, awkward_dir), awkward_dir, sql.statement(name))
 
 
