@@ -16,11 +16,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     `edges` are two columns of nodes, in either direction and possibly repeated.
     """
-    ends = edges.columns
-    links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    links = materialize(links.where("node <> parent").distinct())
-    while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+    links = component_roots(edges)
     members = nodes.toDF("node").join(links, "node", "left")
     labelled = members.select("node", F.coalesce("parent", "node").alias("component"))
     sizes = links.groupBy(F.col("parent").alias("component")).agg(F.count("*").alias("others"))
@@ -29,6 +25,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Every `node` that is not the smallest of its component, with that smallest as `parent`."""
+    ends = edges.columns
+    links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
+    links = materialize(links.where("node <> parent").distinct())
+    while not _only_stars(links):
+        links = materialize(_small_star(_large_star(links)))
+    return links
+
+
 def _least_parents(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("parent").alias("least"))
 
