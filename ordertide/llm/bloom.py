@@ -36,59 +36,62 @@ class BloomFilter:
 
     words: Broadcast
 
-    @classmethod
-    def of(cls, rows: DataFrame, key: Column) -> "BloomFilter":
-        """The filter of every `key` in `rows`, which are read twice."""
-        size = min(rows.count() // _KEYS_PER_WORD + 1, MAX_FILTER_BYTES // 8)
-        bits = (F.expr(f"shiftleft(1L, int(shiftright(key, {at}) & 63))") for at in _BIT_PLACES)
-        filled = (
-            rows.select(key.alias("key"))
-            .groupBy((F.shiftrightunsigned("key", _WORD_PLACE) % size).cast("int").alias("word"))
-            .agg(F.bit_or(reduce(lambda some, bit: some.bitwiseOR(bit), bits)).alias("bits"))
-            .toArrow()
-        )
-        words = np.zeros(size, np.int64)
-        words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-        return cls(rows.sparkSession.sparkContext.broadcast(words.view(np.uint64)))
-
-    @classmethod
-    def of_repeats(cls, rows: DataFrame, keys: Column, expected: int) -> "BloomFilter":
-        """The filter of the keys that occur twice or more in the arrays `keys`.
-
-        The about `expected` keys run through a first filter that is spread over many tasks, so it
-        can have any size. A key that finds its bits set there goes into the filter returned.
-        """
-        slices = expected // SLICE_KEYS + 1
-        size = expected // slices // _KEYS_PER_WORD + 1
-        probes = map_batches(
-            rows.select(keys.alias("keys")),
-            lambda batches: (_by_slice(_keys(batch), slices) for batch in batches),
-            "slice int, keys array<long>",
-        )
-        repeats = map_batches(
-            probes.repartitionById(slices, "slice"),
-            lambda batches: _seen_before(batches, size),
-            "key long",
-        )
-        with scratch_scope():
-            return cls.of(materialize(repeats.distinct()), F.col("key"))
-
     def might_hold(self, key: Column) -> Column:
         """False only for a key, which must not be null, that is no member."""
-        words = self.words
 
         @F.arrow_udf("boolean")
         def might_hold(keys: pa.Array) -> pa.Array:
-            word, bits = _places(keys.to_numpy().view(np.uint64), len(words.value))
-            return pa.array(words.value[word] & bits == bits)
+            return pa.array(self.holds(keys.to_numpy().view(np.uint64)))
 
         return might_hold(key)
 
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        """`might_hold` for unsigned keys inside a task."""
+        word, bits = _places(keys, len(self.words.value))
+        return self.words.value[word] & bits == bits
+
+
+def filter_of(rows: DataFrame, key: Column) -> BloomFilter:
+    """The filter of every `key` in `rows`, which are read twice."""
+    size = min(rows.count() // _KEYS_PER_WORD + 1, MAX_FILTER_BYTES // 8)
+    bits = (F.expr(f"shiftleft(1L, int(shiftright(key, {at}) & 63))") for at in _BIT_PLACES)
+    filled = (
+        rows.select(key.alias("key"))
+        .groupBy((F.shiftrightunsigned("key", _WORD_PLACE) % size).cast("int").alias("word"))
+        .agg(F.bit_or(reduce(lambda some, bit: some.bitwiseOR(bit), bits)).alias("bits"))
+        .toArrow()
+    )
+    words = np.zeros(size, np.int64)
+    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    return BloomFilter(rows.sparkSession.sparkContext.broadcast(words.view(np.uint64)))
+
+
+def filter_of_repeats(rows: DataFrame, keys: Column, expected: int) -> BloomFilter:
+    """The filter of the keys that occur twice or more in the arrays `keys`.
+
+    The about `expected` keys run through a first filter that is spread over many tasks, so it
+    can have any size. A key that finds its bits set there goes into the filter returned.
+    """
+    slices = expected // SLICE_KEYS + 1
+    size = expected // slices // _KEYS_PER_WORD + 1
+    probes = map_batches(
+        rows.select(keys.alias("keys")),
+        lambda batches: (_by_slice(_keys(batch), slices) for batch in batches),
+        "slice int, keys array<long>",
+    )
+    repeats = map_batches(
+        probes.repartitionById(slices, "slice"),
+        lambda batches: _seen_before(batches, size),
+        "key long",
+    )
+    with scratch_scope():
+        return filter_of(materialize(repeats.distinct()), F.col("key"))
+
 
 def maybe_listed(listed: DataFrame) -> Column:
     """A condition that holds for each `doc_id` of the stored table `listed`, and for few others."""
     key = F.xxhash64(F.col("doc_id").cast("long"))
-    return BloomFilter.of(listed, key).might_hold(key)
+    return filter_of(listed, key).might_hold(key)
 
 
 def without_listed(docs: DataFrame, listed: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ Of equal texts the one with the most code points stays, then the smallest `doc_i
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.llm.bloom import BloomFilter
+from ordertide.llm.bloom import filter_of_repeats
 from ordertide.operators.combine import lookup
 from ordertide.session import materialize
 
@@ -58,7 +58,7 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
 
 def _maybe_repeated(rows: DataFrame, digest: Column) -> Column:
     key = F.xxhash64(digest)
-    return BloomFilter.of_repeats(rows, F.array(key), rows.count()).might_hold(key)
+    return filter_of_repeats(rows, F.array(key), rows.count()).might_hold(key)
 
 
 def _digest() -> Column:

@@ -7,8 +7,14 @@ text), `labels.parquet` (doc_id, quality, toxic) and `pages.parquet` (page_id, u
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordertide.llm.decontamination import find_contamination
 from ordertide.llm.exact_dedup import mark_exact_copies
+from ordertide.llm.jaccard_join import jaccard_join
+from ordertide.llm.licenses import scan_licenses
+from ordertide.llm.packing import pack_pieces
 from ordertide.llm.sharding import assign_shards, text_size
+from ordertide.llm.substring_dedup import remove_repeated_passages
+from ordertide.llm.tokens import cut_pieces
 from ordertide.llm.warc import list_captures, read_chunks, write_archives
 from ordertide.session import configure, work_folder
 
@@ -20,6 +26,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return configure(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, how many of its words lie in 13-word windows of which benchmark items."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class and number of links, at a 5-word Jaccard similarity of 0.8."""
+    return jaccard_join(read_table(spark, folder, "documents")).classes()
+
+
 def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, read the archives back, and give each page's payload size and digest."""
     archives = work_folder(spark, "archives").path
@@ -40,6 +64,33 @@ def minimax_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies among the training sequences of 1024 tokens."""
+    pieces = cut_pieces(read_table(spark, folder, "documents"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the one that stays of those whose text is equal but for white space."""
     return mark_exact_copies(read_table(spark, folder, "documents"))
+
+
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without its passages of 50 or more words that an earlier one nearly holds."""
+    cleaned = remove_repeated_passages(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "removed_words", "source_ids", "removed_spans", "text")
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, where it names one of four base licences, and all licences found."""
+    scanned = scan_licenses(read_table(spark, folder, "documents"))
+    return scanned.withColumn("base", F.filter("findings", lambda each: each.is_base)).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start_word").alias("first_word"),
+        F.array_max("base.start_word").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("base.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
