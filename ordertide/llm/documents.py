@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordertide.operators.ordered import top_per_group
+
+MAX_CLASSES = 512
+
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """`docs` without null ids, and of rows that share an id only one with the greatest text.
@@ -14,3 +18,22 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
         return docs
     chosen = F.max_by(F.struct("*"), F.struct("text")).alias("row")
     return docs.groupBy("doc_id").agg(chosen).select("row.*")
+
+
+def training_sample(docs: DataFrame, labelled: DataFrame, limit: int) -> DataFrame:
+    """The distinct (`label`, `text`) of at most `limit` documents, shared evenly among the labels.
+
+    `labelled` has `doc_id` and `label`. The draw is a hash of the id, so it does not depend on the
+    partitioning, and only ids are shuffled to make it. Nulls are left out.
+    """
+    labelled = labelled.where("doc_id IS NOT NULL AND label IS NOT NULL")
+    sizes = labelled.groupBy("label").count()
+    classes = sizes.count()
+    if classes > min(limit, MAX_CLASSES):
+        raise ValueError(f"cannot learn {classes} different labels")
+    share = limit // max(classes, 1)
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**53)) / 2**53
+    likely = labelled.join(F.broadcast(sizes), "label").where(draw * F.col("count") < 2 * share)
+    chosen = top_per_group(likely.distinct(), "label", [draw], share, "rank")
+    texts = docs.select("doc_id", "text").where("text IS NOT NULL")
+    return texts.join(F.broadcast(chosen), "doc_id").select("label", "text").distinct()

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from ordertide.llm.decontamination import find_contamination
 from ordertide.llm.exact_dedup import mark_exact_copies
 from ordertide.llm.jaccard_join import jaccard_join
+from ordertide.llm.language_id import identify_languages, train_language_model
 from ordertide.llm.licenses import scan_licenses
 from ordertide.llm.packing import pack_pieces
+from ordertide.llm.quality import score_quality
 from ordertide.llm.sharding import assign_shards, text_size
 from ordertide.llm.substring_dedup import remove_repeated_passages
 from ordertide.llm.tokens import cut_pieces
@@ -44,6 +46,15 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_join(read_table(spark, folder, "documents")).classes()
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being neither junk nor toxic, and whether to keep it.
+
+    These documents have no URL: their source is the host, and their language its section.
+    """
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    return score_quality(docs, labels, host=F.col("source"), path=F.col("lang"))
+
+
 def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, read the archives back, and give each page's payload size and digest."""
     archives = work_folder(spark, "archives").path
@@ -64,6 +75,14 @@ def minimax_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, by a model that has not seen the `held_out` fifth of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_table(spark, folder, "documents").withColumn("held_out", held_out)
+    model = train_language_model(docs.where("NOT held_out"))
+    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies among the training sequences of 1024 tokens."""
     pieces = cut_pieces(read_table(spark, folder, "documents"))

@@ -57,6 +57,16 @@ class Words:
         """The first `size` bytes of each word, at most 8, as a number."""
         return self._read(self.starts, np.minimum(self.ends - self.starts, size))
 
+    def suffixes(self, size: int) -> np.ndarray:
+        """The last `size` bytes of each word, at most 8, as a number."""
+        sizes = np.minimum(self.ends - self.starts, size)
+        return self._read(self.ends - sizes, sizes)
+
+    def grams(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Every `size` consecutive bytes of a word as a number, and the words' bounds among them."""
+        counts = np.maximum(self.ends - self.starts - size + 1, 0)
+        return self._read(ranges(self.starts, counts), size), bounds_of(counts)
+
     def hashes(self) -> np.ndarray:
         """64 bits for each word, from all of its bytes."""
         hashes = mix(self.prefixes(8))
@@ -91,7 +101,7 @@ class Words:
             "end_byte": self.ends[first_word + end - 1] - first_byte,
         }
 
-    def _read(self, at: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    def _read(self, at: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
         eight_bytes = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
         return eight_bytes[at] & _LOW_BYTES[sizes]
 
