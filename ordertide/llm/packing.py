@@ -119,4 +119,5 @@ def _repack(pieces: pa.Table, capacity: int) -> pa.Table:
         "offset": pieces["offset"].to_numpy() + shifts[item],
         "is_final": is_final[sequence],
     }
-    return pa.table({name: placed.get(name, pieces[name]) for name in pieces.schema.names})
+    columns = [placed.get(name, pieces[name]) for name in pieces.schema.names]
+    return pa.table(columns, schema=pieces.schema)
