@@ -37,8 +37,8 @@ def url_site(url: Column) -> tuple[Column, Column]:
 def score_quality(
     docs: DataFrame,
     labels: DataFrame,
-    host: Column,
-    path: Column,
+    host: Column | str,
+    path: Column | str,
     threshold: float = THRESHOLD,
     max_training_documents: int = TRAINING_DOCUMENTS,
 ) -> DataFrame:
@@ -48,15 +48,17 @@ def score_quality(
     the final `score` and the verdict `keep`.
     """
     models = train_text_classifier(docs, labels, max_training_documents)
-    placed = docs.select("doc_id", "text", host.alias("host"), path.alias("path"))
+    placed = docs.select("doc_id", "text", host, path).toDF("doc_id", "text", "host", "path")
     evidence = classify_texts(placed, models).drop("text")
     scored = with_site_priors(evidence.withColumn("p_good", F.expr("(1 - p_junk) * (1 - p_toxic)")))
     keep = (F.col("score") >= threshold).alias("keep")
     return scored.select("doc_id", "p_junk", "p_toxic", "host_rate", "path_rate", "score", keep)
 
 
-def drop_low_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Column) -> DataFrame:
-    """The `docs` that `score_quality` keeps, unchanged. Rows that share an id go if any of them does."""
+def drop_low_quality(
+    docs: DataFrame, labels: DataFrame, host: Column | str, path: Column | str
+) -> DataFrame:
+    """The `docs` that `score_quality` keeps, unchanged. Rows that share an id go if one does."""
     return without_listed(docs, score_quality(docs, labels, host, path).where("NOT keep"))
 
 

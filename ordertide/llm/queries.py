@@ -52,14 +52,14 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     These documents have no URL: their source is the host, and their language its section.
     """
     docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
-    return score_quality(docs, labels, host=F.col("source"), path=F.col("lang"))
+    return score_quality(docs, labels, host="source", path="lang")
 
 
 def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, read the archives back, and give each page's payload size and digest."""
     archives = work_folder(spark, "archives").path
     write_archives(read_table(spark, folder, "pages"), archives)
-    return list_captures(read_chunks(spark, archives))
+    return list_captures(read_chunks(spark, archives)).drop("url")
 
 
 def minimax_shards(spark: SparkSession, folder: str) -> DataFrame:

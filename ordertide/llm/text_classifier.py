@@ -1,7 +1,7 @@
 """A document's own evidence of being junk or toxic.
 
 For each fault, Spark counts in a bounded sample which words and word beginnings mark it. A logistic
-regression then weighs how many markers a text has, together with measures of its style.
+regression then weighs how many markers a text has, and for junk also measures of its style.
 """
 
 from typing import NamedTuple
@@ -28,7 +28,10 @@ FAULTS = {"junk": "quality = 0", "toxic": "toxic <> 0"}
 # A marker stands in faulty documents this often, and this share of all terms are markers.
 _MARKER_PURITY, _MARKER_PRIOR = 0.99, 1e-3
 
-_PREFIX_BYTES = (5, 7)
+# A term that is less likely than this to be a marker counts for nothing.
+_LEAST_LOG_ODDS = -2.0
+
+_PREFIX_BYTES, _PHRASE_WORDS = (5, 7), 3
 _BYTE_CLASSES = (
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     b"0123456789",
@@ -58,10 +61,10 @@ def train_text_classifier(
     """
     known = labels.join(docs.select("doc_id"), "doc_id", "semi").groupBy("doc_id")
     with scratch_scope():
-        known = materialize(known.agg(*(F.expr(f"max({x}) AS {name}") for name, x in FAULTS.items())))
+        known = materialize(known.agg(*(F.expr(f"max({FAULTS[x]}) AS {x}") for x in FAULTS)))
         rates = known.agg(*(F.zeroifnull(F.avg(F.col(x).cast("int"))) for x in FAULTS)).first()
         classes = known.select("doc_id", F.struct(*FAULTS).alias("label"))
-        sample = materialize(training_sample(docs, classes, max_documents).select("label.*", "text"))
+        sample = materialize(_thinned(training_sample(docs, classes, max_documents)))
         sides = [f"{side}_{fault}" for fault in FAULTS for side in ("with", "without")]
         schema = ", ".join(f"{name} long" for name in ("term", *sides))
         counts = map_text_blocks(sample, _count_terms, schema).groupBy("term")
@@ -79,16 +82,27 @@ def classify_texts(docs: DataFrame, models: dict[str, FaultModel]) -> DataFrame:
     def classify(texts: pa.Array) -> Columns:
         words, found = Words.of(texts), {}
         terms = _terms(words)
-        style = _style(texts, words, terms[0])
         for fault, (markers, strengths, weights) in shared.value.items():
-            marked = _marker_features(words, _strengths(terms, markers, strengths))
-            found[f"p_{fault}"] = _sigmoid(np.hstack((style, marked)) @ weights[:-1] + weights[-1])
+            features = _features(fault, texts, words, _per_word(terms, markers, strengths))
+            found[f"p_{fault}"] = _sigmoid(features @ weights[:-1] + weights[-1])
         found["p_junk"][words.counts == 0] = 1
         return found
 
     return annotate(docs, classify, ", ".join(f"p_{fault} double" for fault in FAULTS))
 
 
+def _thinned(sample: DataFrame) -> DataFrame:
+    """One text per label and min-hash. Near copies would make all their rare words markers."""
+
+    def min_hash(texts: pa.Array) -> Columns:
+        shingles, bounds = Words.of(texts).shingles(_PHRASE_WORDS)
+        per_text = np.split(shingles.view(np.int64), bounds[1:-1])
+        return {"min_hash": [each.min(initial=2**63 - 1) for each in per_text]}
+
+    alike = annotate(sample, min_hash, "min_hash long").groupBy("label", "min_hash")
+    return alike.agg(F.min("text").alias("text")).select("label.*", "text")
+
+
 def _terms(words: Words) -> np.ndarray:
     """One row with the hash of each word, and one for each length of its beginning."""
     return np.array([words.hashes(), *(mix(words.prefixes(size)) + size for size in _PREFIX_BYTES)])
@@ -113,9 +127,9 @@ def _fit_fault(fault: str, sample: DataFrame, counts: DataFrame, rate: float) ->
     faulty, sound = F.col(f"with_{fault}"), F.col(f"without_{fault}")
     share = counts.agg((F.sum(faulty) + 1) / (F.sum(faulty + sound) + 2)).first()[0] or 0.5
     gain, loss = np.log(_MARKER_PURITY / share), np.log((1 - _MARKER_PURITY) / (1 - share))
-    log_odds = (faulty * float(gain) + sound * float(loss) + float(_logit(_MARKER_PRIOR)))
+    log_odds = faulty * float(gain) + sound * float(loss) + float(_logit(_MARKER_PRIOR))
     likeliest = (
-        counts.where((faulty > 1) & (log_odds > float(loss)))
+        counts.where(log_odds - float(loss) > _LEAST_LOG_ODDS)
         .select("term", log_odds.alias("log_odds"))
         .orderBy(F.desc("log_odds"), "term")
         .limit(MAX_MARKERS)
@@ -127,33 +141,39 @@ def _fit_fault(fault: str, sample: DataFrame, counts: DataFrame, rate: float) ->
         """Each text meets the markers as they would be without it, just as a new text will."""
         words, is_faulty = Words.of(block["text"]), block[fault].to_numpy(False)
         terms = _terms(words)
-        without_own = (_strengths(terms, markers, _sigmoid(odds - own)) for own in (gain, loss))
-        marked = _marker_features(words, np.where(np.repeat(is_faulty, words.counts), *without_own))
-        rows = np.column_stack((is_faulty, _style(block["text"], words, terms[0]), marked))
+        without_own = (_per_word(terms, markers, _strengths(odds - own)) for own in (gain, loss))
+        strengths = np.where(np.repeat(is_faulty, words.counts), *without_own)
+        rows = np.column_stack((is_faulty, _features(fault, block["text"], words, strengths)))
         return {"example": lists(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1])}
 
-    table = map_text_blocks(sample.dropna(subset=fault), examples, "example array<double>").toArrow()
-    values = pc.list_flatten(table["example"]).to_numpy().reshape(len(table), 1 + _feature_count())
+    table = map_text_blocks(sample.dropna(subset=fault), examples, "example array<double>")
+    values = pc.list_flatten(table.toArrow()["example"]).to_numpy()
+    values = values.reshape(-1, 1 + _feature_count(fault))
     weights = _logistic_regression(values[:, 1:], values[:, 0], np.clip(rate, 1e-6, 1 - 1e-6))
-    return FaultModel(markers, _sigmoid(odds), weights)
+    return FaultModel(markers, _strengths(odds), weights)
+
 
+def _strengths(log_odds: np.ndarray) -> np.ndarray:
+    return _sigmoid(log_odds) * (log_odds > _LEAST_LOG_ODDS)
 
-def _strengths(terms: np.ndarray, markers: np.ndarray, strengths: np.ndarray) -> np.ndarray:
+
+def _per_word(terms: np.ndarray, markers: np.ndarray, strengths: np.ndarray) -> np.ndarray:
     """For each word, the probability that its most telling term is a marker."""
     found = pc.index_in(terms.ravel(), pa.array(markers)).fill_null(-1).to_numpy()
     return np.append(strengths, 0)[found].reshape(terms.shape).max(axis=0)
 
 
-def _marker_features(words: Words, strengths: np.ndarray) -> np.ndarray:
-    """The number of a text's markers and their density, both levelling off."""
+def _features(fault: str, texts: pa.Array, words: Words, strengths: np.ndarray) -> np.ndarray:
+    """The density of a text's markers, levelling off at two scales; then its style."""
     total = sums(strengths, words.bounds)
-    return np.column_stack((total / (total + 2), total / (total + words.counts / 50 + 1)))
+    marked = (total / (total + words.counts / one_in + 2) for one_in in (50, 1000))
+    return np.column_stack((*marked, *(_style(texts, words) if fault == "junk" else ())))
 
 
-def _style(texts: pa.Array, words: Words, hashes: np.ndarray) -> np.ndarray:
-    """Shares of kinds of bytes and of repeated words, word length and text length.
+def _style(texts: pa.Array, words: Words) -> list[np.ndarray]:
+    """Shares of kinds of bytes, of echoed words and of repeated phrases, and the word length.
 
-    Shares are damped for short texts, in which they say little.
+    None grows with a text's length, and all are damped for short texts, in which they say little.
     """
     data, bounds = raw_bytes(texts)
     raw, size, count = data.tobytes(), np.diff(bounds) + 50, words.counts + 10
@@ -162,23 +182,20 @@ def _style(texts: pa.Array, words: Words, hashes: np.ndarray) -> np.ndarray:
         matches = np.frombuffer(raw.translate(bytes(byte in kind for byte in range(256))), bool)
         return np.diff(np.searchsorted(np.flatnonzero(matches), bounds))
 
+    hashes, (phrases, phrase_bounds) = words.hashes(), words.shingles(_PHRASE_WORDS)
     echoes = hashes == np.roll(hashes, 1)
     echoes[words.bounds[:-1][words.counts > 0]] = False
-    return np.column_stack(
-        (
-            *(occurrences(kind) / size for kind in _BYTE_CLASSES),
-            sums(echoes, words.bounds) / count,
-            (words.counts - np.diff(distinct_per_row(hashes, words.bounds)[1])) / count,
-            np.log((sums(words.ends - words.starts, words.bounds) + 50) / count),
-            np.log(count),
-        )
-    )
+    return [
+        *(occurrences(kind) / size for kind in _BYTE_CLASSES),
+        sums(echoes, words.bounds) / count,
+        np.diff(phrase_bounds - distinct_per_row(phrases, phrase_bounds)[1]) / count,
+        np.log((sums(words.ends - words.starts, words.bounds) + 50) / count),
+    ]
 
 
-def _feature_count() -> int:
+def _feature_count(fault: str) -> int:
     texts = pa.array([""])
-    words = Words.of(texts)
-    return _style(texts, words, words.hashes()).size + _marker_features(words, np.zeros(0)).size
+    return _features(fault, texts, Words.of(texts), np.zeros(0)).size
 
 
 def _logistic_regression(features: np.ndarray, truth: np.ndarray, rate: float) -> np.ndarray:
