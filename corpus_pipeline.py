@@ -21,7 +21,7 @@ from ordertide.session import scratch_scope, work_folder
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop junk, toxic and wordless documents. A source is a host, and a language its section."""
     labels = read_table(spark, sf_dir, "labels")
-    return drop_low_quality(docs, labels, host=F.col("source"), path=F.col("lang"))
+    return drop_low_quality(docs, labels, host="source", path="lang")
 
 
 def dedup_exactly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
