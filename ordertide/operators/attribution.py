@@ -7,25 +7,32 @@ Ids are not keys, which brings two complications:
 
 * A reused order id is *shared* by several accounts, yet must count only once under a name or city
   that they have in common. Shared orders therefore keep their id until the last step.
-* An account such as 0, which stands for every lost id, can be *crowded* with many names. These must
-  not each be paired with each of its shared orders. Such an order is left with the crowded account,
-  its *keeper*, and summed there. Its other accounts add only the names that the keeper lacks.
-  Most lakes have no such account, so the customers are checked for one before the plan is chosen.
+* An account such as 0, which stands for every lost id, can be *crowded* with many different names.
+  These must not each be paired with each of its shared orders. Such an order is left with its most
+  crowded accounts, its *keepers*, and summed there. Each of its accounts then adds only the names
+  that the keepers before it lack. Most lakes have no crowded account, so the customers are checked
+  for one before the plan is chosen.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.fences import reusable
 from ordertide.functions.sums import sums, sums_of_copies
 from ordertide.operators.combine import lookup, spread, union_all
+from ordertide.operators.ordered import top_per_group
 from ordertide.operators.sales import AMOUNTS, sales_by
 
 NAME_AND_CITY = ["customer_name", "city"]
 ORDER_COUNTS = ["all_orders", "orders_with_lines"]
 
-# An account is crowded if it has more rows than this. Results do not depend on the value.
-CROWDED_ROWS = 16
+# An account is crowded if it has more different names or cities than this, and an order has at most
+# that many keepers. Results depend on neither value.
+CROWDED_LABELS = 16
+MAX_KEEPERS = 6
 
 
 def account_sales(orders: DataFrame, amounts: DataFrame) -> DataFrame:
@@ -53,11 +60,10 @@ def account_sales(orders: DataFrame, amounts: DataFrame) -> DataFrame:
 def name_totals(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Total `account_sales` for each name and city of `customers`, whose rows have `copies` too."""
     names = reusable(customers.groupBy("customer_id", *NAME_AND_CITY).agg(*sums("copies")))
-    crowded = _crowded_ids(customers)
-    if crowded.isEmpty():
-        named = lookup(sales, names, "customer_id")
+    if crowd := _Crowd.among(customers, NAME_AND_CITY):
+        named = _named_through_keepers(reusable(sales), names, crowd)
     else:
-        named = _named_through_keepers(reusable(sales), names, crowded)
+        named = lookup(sales, names, "customer_id")
     return (
         _add_up(union_all([named, names]), *NAME_AND_CITY)
         .groupBy(*NAME_AND_CITY)
@@ -70,11 +76,10 @@ def city_product_sales(orders: DataFrame, lines: DataFrame, customers: DataFrame
     """Amounts per city and product_id. A line counts once in each city that its order has."""
     sales = sales_by(lines, "order_id", "product_id").drop("line_count")
     cities = customers.select("customer_id", "city").distinct()
-    crowded = _crowded_ids(customers)
-    if crowded.isEmpty():
-        credited = _in_cities(sales, lookup(orders, cities, "customer_id"))
+    if crowd := _Crowd.among(customers, ["city"]):
+        credited = _in_cities_through_keepers(reusable(sales), orders, reusable(cities), crowd)
     else:
-        credited = _in_cities_through_keepers(reusable(sales), orders, reusable(cities), crowded)
+        credited = _in_cities(sales, lookup(orders, cities, "customer_id"))
     return credited.groupBy("city", "product_id").agg(*sums(*AMOUNTS))
 
 
@@ -88,47 +93,77 @@ def _in_cities(sales: DataFrame, order_cities: DataFrame) -> DataFrame:
     return lookup(sales, order_cities.select("order_id", "city").distinct(), "order_id")
 
 
-def _crowded_ids(customers: DataFrame) -> DataFrame:
-    return customers.groupBy("customer_id").count().where(f"count > {CROWDED_ROWS}").drop("count")
-
-
-def _keepers(orders: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Each order_id that has a crowded account, with one such account as its keeper."""
-    of_crowded = lookup(orders, crowded, "customer_id")
-    return of_crowded.groupBy("order_id").agg(F.expr("max(customer_id) AS keeper"))
-
+@dataclass(frozen=True)
+class _Crowd:
+    """The crowded accounts' `sizes` and distinct `labels`, and how many keepers an order can have."""
+
+    sizes: DataFrame
+    labels: DataFrame
+    keepers: int
+
+    @classmethod
+    def among(cls, customers: DataFrame, columns: Sequence[str]) -> "_Crowd | None":
+        def crowded(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("customer_id").count().where(f"count > {CROWDED_LABELS}")
+
+        labels = reusable(customers.select("customer_id", *columns).distinct())
+        sizes = crowded(labels)
+        # Counting rows needs only the ids, and often settles it.
+        keepers = 0 if crowded(customers).isEmpty() else len(sizes.take(MAX_KEEPERS))
+        return cls(sizes, lookup(labels, sizes, "customer_id", "semi"), keepers) if keepers else None
+
+    def hand_over(self, claims: DataFrame) -> DataFrame:
+        """Add whether the account `is_keeper` of the order, and the keepers `before` it."""
+        crowded = lookup(claims.select("order_id", "customer_id"), self.sizes, "customer_id")
+        most_first = [F.desc("count"), F.asc("customer_id")]
+        ranked = top_per_group(crowded.distinct(), "order_id", most_first, self.keepers, "rank")
+        in_order = "sort_array(collect_list(struct(rank, customer_id))).customer_id AS keepers"
+        place = "zeroifnull(array_position(keepers, customer_id))"
+        keepers = ranked.groupBy("order_id").agg(F.expr(in_order))
+        return lookup(claims, keepers, "order_id", "left").selectExpr(
+            *claims.columns,
+            f"{place} > 0 AS is_keeper",
+            f"IF({place} > 0, slice(keepers, 1, {place} - 1), keepers) AS before",
+        )
 
-def _named_through_keepers(sales: DataFrame, names: DataFrame, crowded: DataFrame) -> DataFrame:
+    def mark_taken(self, rows: DataFrame) -> DataFrame:
+        """Add whether a row's label is `taken`, because a keeper `before` has it too."""
+        held = self.labels.withColumnRenamed("customer_id", "keeper")
+        rows = rows.withColumn("taken", F.lit(False))
+        for place in range(self.keepers):
+            rows = (
+                rows.withColumn("keeper", F.get("before", place))
+                .join(held.withColumn("has_it", F.lit(True)), held.columns, "left")
+                .withColumn("taken", F.coalesce("has_it", "taken"))
+                .drop("keeper", "has_it")
+            )
+        return rows
+
+
+def _named_through_keepers(sales: DataFrame, names: DataFrame, crowd: _Crowd) -> DataFrame:
     """Join `sales` to `names`, with the shared orders of each keeper summed beforehand."""
-    shared = sales.where("order_id IS NOT NULL")
-    handed_over = (
-        lookup(shared, _keepers(shared, crowded), "order_id", "left")
-        .groupBy(
-            "customer_id",
-            F.expr("IF(customer_id = keeper, NULL, order_id) AS order_id"),
-            F.expr("IF(customer_id = keeper, NULL, keeper) AS kept_by"),
-        )
+    shared = (
+        crowd.hand_over(sales.where("order_id IS NOT NULL"))
+        .groupBy("customer_id", F.expr("IF(is_keeper, NULL, order_id) AS order_id"), "before")
         .agg(*sums(*ORDER_COUNTS, *AMOUNTS))
     )
-    keeper_names = lookup(names, crowded, "customer_id").selectExpr(
-        "customer_id AS kept_by", *NAME_AND_CITY, "true AS keeper_has_name"
-    )
-    return (
-        lookup(union_all([sales.where("order_id IS NULL"), handed_over]), names, "customer_id")
-        .join(keeper_names, ["kept_by", *NAME_AND_CITY], "left")
-        .withColumns({count: F.expr(f"IF(keeper_has_name, 0, {count})") for count in ORDER_COUNTS})
-    )
+    counts = {count: F.expr(f"IF(taken, 0, {count})") for count in ORDER_COUNTS}
+    named = crowd.mark_taken(lookup(shared, names, "customer_id")).withColumns(counts)
+    return union_all([lookup(sales.where("order_id IS NULL"), names, "customer_id"), named])
 
 
 def _in_cities_through_keepers(
-    sales: DataFrame, orders: DataFrame, cities: DataFrame, crowded: DataFrame
+    sales: DataFrame, orders: DataFrame, cities: DataFrame, crowd: _Crowd
 ) -> DataFrame:
     """Give `sales` their cities, with those of each keeper summed per product beforehand."""
-    keepers = reusable(_keepers(orders, crowded))
-    keeper_cities = lookup(cities, crowded, "customer_id").toDF("keeper", "city")
-    kept = lookup(sales, keepers, "order_id").groupBy("keeper", "product_id").agg(*sums(*AMOUNTS))
-    of_keepers = spread(kept, "product_id").join(keeper_cities, "keeper")
-
-    others = lookup(orders, keepers, "order_id", "left").where("NOT customer_id <=> keeper")
-    further = lookup(others, cities, "customer_id").join(keeper_cities, ["keeper", "city"], "anti")
-    return union_all([of_keepers, _in_cities(sales, further)])
+
+    def with_new_cities(claims: DataFrame) -> DataFrame:
+        return crowd.mark_taken(lookup(claims, cities, "customer_id")).where("NOT taken")
+
+    claims = reusable(crowd.hand_over(orders.select("order_id", "customer_id").distinct()))
+    keepers, keeper = claims.where("is_keeper"), ["customer_id", "before"]
+    kept = lookup(sales, keepers, "order_id").groupBy(*keeper, "product_id").agg(*sums(*AMOUNTS))
+    keeper_cities = with_new_cities(keepers.select(keeper).distinct())
+    of_keepers = spread(kept, "product_id").join(keeper_cities, keeper)
+    of_others = _in_cities(sales, with_new_cities(claims.where("NOT is_keeper")))
+    return union_all([of_keepers, of_others])

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordertide.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS
-from ordertide.operators import attribution, marts, ordered, reports
+from ordertide.operators import attribution, marts, reports
 from ordertide.operators.combine import lookup, tiled_join
 from ordertide.operators.graphs import connected_components
 from ordertide.operators.ordered import Sorted, max_before, min_after, sum_after, sum_before
@@ -66,7 +66,8 @@ def test_running_aggregates_carry_across_slices(spark, group):
 
 
 @pytest.mark.parametrize("name", ["product_price_history", "resolve_reused_order_ids"])
-def test_results_do_not_depend_on_whether_groups_are_split(spark, awkward_dir, monkeypatch, name):
+def test_results_do_not_depend_on_whether_groups_are_split(spark, awkward_dir, settings, name):
+    settings({"spark.sql.shuffle.partitions": "1"})
     assert_matches_sql(all_queries()[name](spark, awkward_dir), awkward_dir, sql.statement(name))
 
 
@@ -86,21 +87,33 @@ def test_components_of_a_long_chain_a_hub_and_loose_nodes(spark):
     "name", ["revenue_by_customer", "customer_order_summary", "top_products_per_city"]
 )
 def test_results_do_not_depend_on_which_ids_count_as_crowded(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(attribution, "CROWDED_ROWS", 1)
+    monkeypatch.setattr(attribution, "MAX_KEEPERS", 2)
+    monkeypatch.setattr(attribution, "CROWDED_LABELS", 1)
     assert_matches_sql(all_queries()[name](spark, awkward_dir), awkward_dir, sql.statement(name))
 
 
-def test_the_names_of_a_crowded_id_are_not_paired_with_its_shared_orders(spark):
-    """Account 0 goes by every name and claims every order, each of which has an owner as well."""
-    size = 100_000
-    ids = spark.range(1, size + 1).selectExpr("id", "explode(array(0, id)) AS customer_id")
-    customers = ids.selectExpr("customer_id", "string(id) AS customer_name", "string(id) AS city")
-    orders = ids.withColumnRenamed("id", "order_id")
+@pytest.mark.parametrize(
+    ("crowded", "resends", "owner_names"),
+    [(1, 1, 1), (1, 17, 1), (1, 1, 17), (2, 1, 1), (3, 2, 17)],
+)
+def test_the_names_of_crowded_ids_are_not_paired_with_their_shared_orders(
+    spark, crowded, resends, owner_names
+):
+    """Accounts from 0 down go by every name and claim every order. Each order has an owner too."""
+    size = 100_000 // owner_names
+    ids = spark.range(1, size + 1)
+    crowd = ids.selectExpr("id", f"explode(sequence(0L, {1 - crowded})) AS customer_id", "id AS name")
+    owned = f"explode(sequence(id, id + {owner_names - 1})) AS name"
+    owners = ids.selectExpr("id", "id AS customer_id", owned).crossJoin(spark.range(resends).select())
+    claims = crowd.union(owners).withColumn("name", F.expr(f"string(name % {size})"))
+    customers = claims.selectExpr("customer_id", "name AS customer_name", "name AS city")
+    orders = claims.selectExpr("id AS order_id", "customer_id").distinct()
     lines = spark.range(1, size + 1).selectExpr(
         "id AS order_id", "5L AS product_id", "1 AS quantity", "2 AS price"
     )
     totals = reports.revenue_by_customer(orders, lines, customers).drop("customer_name", "city")
-    assert totals.groupBy(totals.columns).count().collect() == [(size, 2 * size + 2, size)]
+    revenue = 2 * (crowded * size + resends * owner_names)
+    assert totals.groupBy(totals.columns).count().collect() == [(size, revenue, size)]
     best = marts.top_products_per_city(orders, lines, customers).drop("city")
     assert best.groupBy(best.columns).count().collect() == [(1, 5, size, 2 * size, size)]
 
