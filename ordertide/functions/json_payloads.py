@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from ordertide.feeds import Feed, Field
 
+OPENS_OBJECT = r"payload RLIKE r'^[ \t\r\n]*+\{'"
+
 # SQL for the object that the payload begins with, as a variant; null if there is none.
-LEADING_OBJECT = r"IF(payload RLIKE r'^[ \t\r\n]*+\{', try_parse_json(payload), NULL)"
+LEADING_OBJECT = f"IF({OPENS_OBJECT}, try_parse_json(payload), NULL)"
 
 # Values that need no conversion: integers too short to overflow, and strings without escapes.
 _PLAIN_VALUE = {

@@ -5,22 +5,36 @@ feed. Names are case-sensitive, the last repeated name wins, and other fields an
 are ignored.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.feeds import Feed, Field
 from ordertide.functions.fences import evaluated_once
-from ordertide.functions.json_payloads import LEADING_OBJECT, is_plain, json_kind, plain_value
+from ordertide.functions.json_oversized import SHORTEST_OVERSIZED, abridged
+from ordertide.functions.json_payloads import (
+    LEADING_OBJECT,
+    OPENS_OBJECT,
+    is_plain,
+    json_kind,
+    plain_value,
+)
 from ordertide.functions.json_values import converted, fits, number_kind
 
 REJECTED_SCHEMA = "topic string, msg_offset bigint, reason string, log_line string"
 
 
-def validate(messages: DataFrame, feed: Feed) -> DataFrame:
+def validate(messages: DataFrame, feed: Feed, optional: Sequence[str] = ()) -> DataFrame:
     """Add the `reason` to reject each message (empty, malformed or missing_field), else null.
 
-    Also adds whether it is `plain`, and the parsed `document` of those that are not.
+    Also adds whether it is `plain`, the parsed `document` of those that are not, and the `abridged`
+    form of those too large to parse. The latter two include the `optional` fields.
     """
+    unread = "NOT plain AND document IS NULL"
+    oversized = f"{unread} AND octet_length(payload) >= {SHORTEST_OVERSIZED} AND {OPENS_OBJECT}"
+    shortened = f"IF({oversized}, {abridged([*feed.columns, *optional])}, NULL)"
     has_fields = " AND ".join(f"{_member(name)} IS NOT NULL" for name in feed.columns)
     reason = rf"""CASE
         WHEN plain OR {has_fields} THEN NULL
@@ -28,24 +42,35 @@ def validate(messages: DataFrame, feed: Feed) -> DataFrame:
         WHEN payload RLIKE r'[^ \t\r\n]' THEN 'malformed'
         ELSE 'empty' END"""
     return (
-        messages.withColumn("plain", is_plain(feed))
+        messages.withColumn("plain", is_plain(feed, extra_fields=not optional))
         .withColumn("document", F.expr(f"IF(plain, NULL, {LEADING_OBJECT})"))
+        .withColumn("abridged", F.expr(shortened))
+        .withColumn("document", F.coalesce("document", "abridged.document"))
         .withColumn("reason", evaluated_once(F.expr(reason)))
     )
 
 
-def decode(messages: DataFrame, feed: Feed) -> DataFrame:
-    """Add the feed's columns, none of them null, or else the `reason` to reject the message."""
-    stored = ", ".join(f"{converted(*_as_sent(field))} AS {field.name}" for field in feed.fields)
-    parsed = f"IF(NOT plain AND reason IS NULL, {_over_parsed(feed, f'struct({stored})')}, NULL)"
+def decode(messages: DataFrame, feed: Feed, optional: Sequence[str] = ()) -> DataFrame:
+    """Add the feed's columns, none of them null, or else the `reason` to reject the message.
+
+    The `optional` fields are added as text, and are null where they are absent or JSON null.
+    """
+    if not all(re.fullmatch("[A-Za-z][A-Za-z0-9_]*", name) for name in optional):
+        raise ValueError(f"optional fields need plain names, unlike {', '.join(optional)}")
+    stored = [f"{converted(*_as_sent(field))} AS {field.name}" for field in feed.fields]
+    extra = [Field(name, "string") for name in optional]
+    for field in extra:
+        absent = f"{_member(field.name)} IS NULL OR kinds.{field.name} = 'null'"
+        stored.append(f"IF({absent}, NULL, {converted(*_as_sent(field))}) AS {field.name}")
+    parsed = _over_parsed([*feed.fields, *extra], f"struct({', '.join(stored)})")
     values = (
         f"IF(plain, {plain_value(field)}, parsed.{field.name}) AS {field.name}"
         for field in feed.fields
     )
     return (
-        validate(messages, feed)
-        .withColumn("parsed", F.expr(parsed))
-        .selectExpr(*messages.columns, "reason", *values)
+        validate(messages, feed, optional)
+        .withColumn("parsed", F.expr(f"IF(NOT plain AND reason IS NULL, {parsed}, NULL)"))
+        .selectExpr(*messages.columns, "reason", *values, *(f"parsed.{name}" for name in optional))
     )
 
 
@@ -80,7 +105,7 @@ def coerced_fields(messages: DataFrame, feed: Feed) -> DataFrame:
             bigint({number}) AS stored_int, string({text}) AS stored_text,
             {fits(*_as_sent(field))} AS fits)"""
 
-    fields = _over_parsed(feed, f"array({', '.join(map(described, feed.fields))})")
+    fields = _over_parsed(feed.fields, f"array({', '.join(map(described, feed.fields))})")
     return (
         validate(messages.where(~is_plain(feed)), feed)
         .where("reason IS NULL")
@@ -112,18 +137,18 @@ def fields_in_use(messages: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def _over_parsed(feed: Feed, result: str) -> str:
+def _over_parsed(fields: Sequence[Field], result: str) -> str:
     """SQL for `result`, which may use the `kinds` and `texts` of a validated message's fields.
 
     A function over an array of one is SQL's way to name a value inside an expression. Spark also
     generates no code for it, which keeps this large and rare branch out of every query's hot loop.
     """
     # A variant forgets the ".0" of 2.0 and the digits of a huge integer; from_json keeps them.
-    as_strings = ", ".join(f"{name} string" for name in feed.columns)
-    texts = f"from_json(payload, '{as_strings}')"
+    as_strings = ", ".join(f"{name} string" for name, _ in fields)
+    no_limits = f"map('maxNumLen', '{2**31 - 1}', 'maxStringLen', '{2**31 - 1}')"
+    texts = f"from_json(coalesce(abridged.text, payload), '{as_strings}', {no_limits})"
     kinds = ", ".join(
-        f"{json_kind(_member(name), number_kind(f'texts.{name}'))} AS {name}"
-        for name in feed.columns
+        f"{json_kind(_member(name), number_kind(f'texts.{name}'))} AS {name}" for name, _ in fields
     )
     given_texts = f"transform(array(struct({kinds})), kinds -> {result})[0]"
     return f"transform(array({texts}), texts -> {given_texts})[0]"

@@ -9,6 +9,7 @@ import pytest
 
 from ordertide.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Feed
 from ordertide.functions.json_payloads import is_plain
+from ordertide.operators import messages as decoding
 from ordertide.operators.messages import accepted_rows, coerced_fields, rejected_messages
 from ordertide.sources.topics import MESSAGE_SCHEMA
 from tests.support import as_messages, frame
@@ -130,6 +131,33 @@ def test_bad_messages_are_reported_whole_and_never_ingested(spark):
     assert decoded(spark, ORDERS, payloads) == {}
 
 
+def test_no_size_of_a_valid_message_rejects_it(spark):
+    long_text = "\\n" + "x" * 21_000_000
+    extras = [f'"deep": {"[" * 1001}{"]" * 1001}', f'"{"n" * 50_001}": 1', f'"note": "{long_text[2:]}"']
+    payloads = [GOOD.replace("}", f", {extra}}}") for extra in extras]
+    payloads.append(GOOD.replace("1", "1" + "0" * 999 + "1"))
+    payloads += [payload.replace(": 2,", ': "2",') for payload in payloads]
+    rows = decoded(spark, ORDERS, [*payloads, GOOD.replace("x", long_text)])
+    assert rows.pop(len(payloads)) == (1, 2, "\n" + long_text[2:])
+    assert rows == dict.fromkeys(range(len(payloads)), (1, 2, "x"))
+    assert decoded(spark, ORDERS, [payloads[0].replace("]]", "]}", 1), payloads[3][:-1]]) == {}
+
+
+def test_the_check_of_oversized_messages_agrees_with_the_parser(spark, monkeypatch):
+    chance = random.Random(8)
+    nested = ', "x": [1, {"price": [], "a": {}}, "]"], "pr\\u0069ce": {"b": [true]}}'
+    payloads = [
+        mutated(chance, random_payload(chance, PRODUCTS)[:-1] + chance.choice(["}", nested]))
+        for _ in range(4000)
+    ]
+    messages = frame(spark, as_messages(payloads), MESSAGE_SCHEMA)
+    expected = decoded(spark, PRODUCTS, payloads), rejected_messages(messages, PRODUCTS).collect()
+    monkeypatch.setattr(decoding, "SHORTEST_OVERSIZED", 0)
+    monkeypatch.setattr(decoding, "LEADING_OBJECT", "CAST(NULL AS variant)")
+    found = decoded(spark, PRODUCTS, payloads), rejected_messages(messages, PRODUCTS).collect()
+    assert found == expected
+
+
 def test_only_values_that_need_converting_are_listed(spark):
     payload = json.dumps(dict(zip(PRODUCTS.columns, [3000000000, 2.0, "c", 3000000000])))
     messages = frame(spark, as_messages([payload, '{"product_id": "1"}']), MESSAGE_SCHEMA)
