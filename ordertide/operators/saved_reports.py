@@ -19,12 +19,16 @@ REGISTRY_SCHEMA = "report_label string, result_table string, measure string"
 
 @dataclass(frozen=True)
 class SavedReport:
-    """`query` takes the tables of `feeds`. The total of its `measure` sums it up in one figure."""
+    """`query` takes the tables of `feeds`. The total of its `measure` sums it up in one figure.
+
+    Its rows go by falling `measure`, or by rising `timeline` if it has one; nulls come last.
+    """
 
     label: str
     query: Callable[..., DataFrame]
     feeds: Sequence[Feed]
     measure: str
+    timeline: str | None = None
 
     @property
     def table(self) -> str:
@@ -34,6 +38,12 @@ class SavedReport:
     def run(self, lake: Mapping[Feed, DataFrame]) -> DataFrame:
         return self.query(*(lake[feed] for feed in self.feeds))
 
+    def in_order(self, rows: DataFrame) -> DataFrame:
+        """Sort stored rows, as a table of several files is read in no particular order."""
+        if self.timeline:
+            return rows.orderBy(F.asc_nulls_last(self.timeline))
+        return rows.orderBy(F.desc_nulls_last(self.measure))
+
 
 _BY_CUSTOMER = (ORDERS, ORDER_ITEMS, CUSTOMERS)
 _BY_PRODUCT = (ORDER_ITEMS, PRODUCTS)
@@ -42,7 +52,9 @@ DASHBOARD_REPORTS = (
     SavedReport("Total Revenue", reports.total_revenue, [ORDER_ITEMS], "total_revenue"),
     SavedReport("Revenue by Customer", reports.revenue_by_customer, _BY_CUSTOMER, "total_revenue"),
     SavedReport("Top Products", reports.top_products, _BY_PRODUCT, "units_sold"),
-    SavedReport("Orders Over Time", reports.orders_over_time, [ORDERS], "order_count"),
+    SavedReport(
+        "Orders Over Time", reports.orders_over_time, [ORDERS], "order_count", "order_minute"
+    ),
     SavedReport("Revenue by Product Category", reports.revenue_by_category, _BY_PRODUCT, "revenue"),
     SavedReport(
         "Customer Order Summary", reports.customer_order_summary, _BY_CUSTOMER, "total_spent"
@@ -79,11 +91,11 @@ class ReportBook:
         return self
 
     def refresh(self, lake: Mapping[Feed, DataFrame], label: str) -> DataFrame:
-        """Run one report, store its full result and return what was stored."""
+        """Run one report, store its full result and return what was stored, in its order."""
         if label not in self.reports:
             raise KeyError(f"no report {label!r}; there are: {', '.join(self.reports)}")
         report = self.reports[label]
-        return self.warehouse.replace(report.table, report.run(lake))
+        return report.in_order(self.warehouse.replace(report.table, report.run(lake)))
 
     def refresh_all(self, lake: Mapping[Feed, DataFrame]) -> DataFrame:
         """Refresh every report, and give each one's number of rows and total."""

@@ -65,6 +65,23 @@ def test_rows_and_their_order_as_worked_out_by_hand(spark, report):
     assert report.run(lake_of(spark, SHOP)).collect() == EXPECTED[report.label]
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("report", DASHBOARD_REPORTS[1:], ids=lambda report: report.table)
+def test_a_report_of_several_files_comes_back_in_its_order(spark, warehouse, report):
+    # The longest names sell least, and Spark reads the largest files first.
+    names = {n: str(7**9) * (600 - n) for n in range(1, 600)}
+    rows = {
+        CUSTOMERS: [(n, name, "Oslo") for n, name in names.items()] + [(0, "Eli", "Kyiv")],
+        PRODUCTS: [(n, name, name, 1) for n, name in names.items()],
+        ORDERS: [(n, n, f"{2000 + n}-01-01T00:{n * n % 60:02}") for n in names] + [(0, -1, "")],
+        ORDER_ITEMS: [(n, n, n, n, 3) for n in names],
+    }
+    lake = lake_of(spark, rows)
+    stored = open_dashboard(warehouse).refresh(lake, report.label)
+    assert len(stored.inputFiles()) > 3
+    assert stored.collect() == report.run(lake).collect()
+
+
 def test_copies_multiply_sums_but_not_orders_and_are_never_paired_up(spark):
     copies = 20_000
     lake = lake_of(spark, {feed: rows[:1] * copies for feed, rows in SHOP.items()})
