@@ -1,14 +1,17 @@
 """The products of each order, and exact counts of the pairs among them for baskets of any size."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordertide.functions.fences import reusable
 from ordertide.functions.sums import sums
-from ordertide.operators.combine import lookup, tiled_join, union_all
+from ordertide.operators.combine import lookup, spread, union_all
 from ordertide.operators.ordered import top_per_group
 from ordertide.session import materialize
 
-# An order of up to this many lines is handled as one array. Larger ones take another path.
+# An order of up to this many products is handled as one array. Larger ones take another path.
 SMALL_BASKET = 512
 
 PAIR = ["product_a", "product_b"]
@@ -29,34 +32,45 @@ def pairs_within(rows: DataFrame) -> DataFrame:
     )
 
 
-class Baskets:
-    """The distinct products of each order_id in `items`, stored in two forms.
+class Contents(NamedTuple):
+    """Baskets in two forms, so that no task ever holds a large one whole.
 
     `small` has one row per order, with its sorted `products`. `large` has one row per order and
-    product, with the basket_size, so that no task ever holds a large basket whole.
+    product, with the basket_size; it is None if no basket is large.
     """
 
+    small: DataFrame
+    large: DataFrame | None
+
+
+class Baskets:
+    """The distinct products of each order_id in `items`."""
+
     def __init__(self, items: DataFrame, small_size: int = SMALL_BASKET):
         self.small_size = small_size
-        large_ids = materialize(items.groupBy("order_id").count().where(f"count > {small_size}"))
-        self.small = materialize(
-            items.join(large_ids, "order_id", "anti")
-            .groupBy("order_id")
-            .agg(F.expr("sort_array(collect_set(product_id)) AS products"))
-        )
-        large = items.join(large_ids, "order_id", "semi").select(*_ITEM).distinct()
-        sizes = large.groupBy("order_id").agg(F.expr("count(*) AS basket_size"))
-        large = lookup(large, sizes, "order_id")
-        self.any_large = not large_ids.isEmpty()
-        self.large = materialize(large) if self.any_large else large.limit(0)
+        self._items = materialize(items.select(*_ITEM).distinct())
+        self._orders = materialize(self._items.groupBy("product_id").agg(F.expr("count(*) AS orders")))
 
     def count(self) -> int:
-        return self.small.select("order_id").union(self.large.select("order_id").distinct()).count()
+        return self._items.select("order_id").distinct().count()
 
     def orders_per_product(self) -> DataFrame:
         """Each product_id with the number of `orders` that hold it."""
-        products = union_all([self.small.selectExpr("explode(products) AS product_id"), self.large])
-        return products.groupBy("product_id").agg(F.expr("count(*) AS orders"))
+        return self._orders
+
+    def reduced_to(self, products: DataFrame, min_size: int) -> Contents:
+        """The baskets without all other products, as far as `min_size` are left in them."""
+        items = self._items.join(products, "product_id", "semi")
+        sizes = items.groupBy("order_id").agg(F.expr("count(*) AS basket_size"))
+        large_ids = materialize(sizes.where(f"basket_size > {self.small_size}"))
+        small = (
+            items.join(large_ids, "order_id", "anti")
+            .groupBy("order_id")
+            .agg(F.expr("sort_array(collect_list(product_id)) AS products"))
+            .where(f"size(products) >= {min_size}")
+        )
+        large = None if large_ids.isEmpty() else materialize(items.join(large_ids, "order_id"))
+        return Contents(small, large)
 
     def with_product_orders(self, pairs: DataFrame) -> DataFrame:
         """Add orders_a and orders_b, the number of baskets that hold each product of a pair."""
@@ -69,28 +83,44 @@ class Baskets:
     def frequent_pairs(self, min_orders: int) -> DataFrame:
         """The pairs product_a < product_b with at least `min_orders` shared_orders.
 
-        A huge basket is not paired up (prefix filtering). A frequent pair shares some basket that
-        is not among the `min_orders - 1` largest of either product. So every product holds that
-        many large baskets back, candidates come from the others, and the held baskets are only
-        searched for those candidates.
+        Products in fewer baskets are taken out first. A huge basket is not paired up (prefix
+        filtering): a frequent pair shares some basket that is not among the `min_orders - 1`
+        largest of either product. So every product holds that many large baskets back, candidates
+        come from the others, and the held baskets are only searched for those candidates.
         """
-        found = pairs_within(self.small).selectExpr(*PAIR, "1 AS shared_orders")
-        if self.any_large:
+        small, large = self.reduced_to(self._orders.where(f"orders >= {min_orders}"), min_size=2)
+        found = pairs_within(small).selectExpr(*PAIR, "1 AS shared_orders")
+        if large is not None:
             largest_first = [F.desc("basket_size"), F.asc("order_id")]
-            held = top_per_group(self.large, "product_id", largest_first, min_orders - 1, "rank")
-            offered = self._pairs_in_tiles(self.large.join(held, _ITEM, "anti"))
+            held = top_per_group(large, "product_id", largest_first, min_orders - 1, "rank")
+            offered = self._pairs_in_tiles(large.join(held, _ITEM, "anti"))
             candidates = materialize(_total(union_all([found, offered])))
-            found = union_all([candidates, self._in_held_baskets(candidates, held, min_orders)])
+            in_held = self._in_held_baskets(candidates, large, held, min_orders)
+            found = union_all([candidates, in_held])
         return _total(found).where(f"shared_orders >= {min_orders}")
 
     def _pairs_in_tiles(self, items: DataFrame) -> DataFrame:
-        """Pair up large baskets in many tasks, none of which gets more than two small blocks."""
-        sides = (items.selectExpr("order_id", f"product_id AS {product}") for product in PAIR)
-        pairs = tiled_join(*sides, keys=["order_id"], tile_rows=self.small_size)
-        return pairs.where("product_a < product_b").selectExpr(*PAIR, "1 AS shared_orders")
+        """Make each pair of a large basket once, in tasks that get one or two small blocks of it."""
+        block = f"pmod(xxhash64(product_id), ceil(basket_size / {self.small_size})) AS block"
+        blocks = reusable(
+            items.groupBy("order_id", F.expr(block)).agg(
+                F.expr("sort_array(collect_list(product_id)) AS products")
+            )
+        )
+        earlier = F.expr("explode(sequence(0, block - 1))")
+        tiles = blocks.where("block > 0").withColumn("earlier", earlier)
+        tiles = tiles.join(blocks.toDF("order_id", "earlier", "others"), ["order_id", "earlier"])
+        across = (
+            spread(tiles, "order_id", "block", "earlier")
+            .selectExpr("explode(products) AS one", "others")
+            .selectExpr("one", "explode(others) AS other")
+            .selectExpr("least(one, other) AS product_a", "greatest(one, other) AS product_b")
+        )
+        within = pairs_within(spread(blocks, "order_id", "block"))
+        return union_all([within, across]).selectExpr(*PAIR, "1 AS shared_orders")
 
     def _in_held_baskets(
-        self, candidates: DataFrame, held: DataFrame, min_orders: int
+        self, candidates: DataFrame, large: DataFrame, held: DataFrame, min_orders: int
     ) -> DataFrame:
         """One row per held basket that contains a candidate which could still be frequent."""
         per_product = held.groupBy("product_id").agg(F.collect_list("order_id"))
@@ -104,7 +134,7 @@ class Baskets:
             candidates.where(at_best >= min_orders)
             .withColumn("order_id", F.explode(F.array_union("held_a", "held_b")))
             .withColumn("product_id", sought)
-            .join(self.large, _ITEM, "semi")
+            .join(large, _ITEM, "semi")
             .selectExpr(*PAIR, "1 AS shared_orders")
         )
 

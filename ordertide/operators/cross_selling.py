@@ -81,12 +81,19 @@ def _anchored(pairs: DataFrame) -> DataFrame:
 
 
 def _pairs_held(baskets: Baskets, pairs: DataFrame) -> DataFrame:
-    """Each of `pairs` once per basket that holds it. Large baskets are searched, not paired up."""
-    in_small = pairs_within(baskets.small.where("size(products) > 2")).join(pairs, PAIR)
+    """Those of `pairs` that can be part of a bundle, once per basket that holds them.
+
+    A product of a bundle is in two frequent pairs at least, so all others are taken out first.
+    Large baskets are searched, not paired up.
+    """
+    small, large = baskets.reduced_to(_link_counts(pairs).where("link_count > 1"), min_size=3)
+    in_small = pairs_within(small).join(pairs, PAIR)
+    if large is None:
+        return in_small
     in_large = (
-        baskets.large.withColumnRenamed("product_id", "anchor")
+        large.withColumnRenamed("product_id", "anchor")
         .join(pairs, "anchor")
-        .join(baskets.large.withColumnRenamed("product_id", "last"), ["order_id", "last"], "semi")
+        .join(large.withColumnRenamed("product_id", "last"), ["order_id", "last"], "semi")
     )
     return union_all([in_small, in_large])
 
