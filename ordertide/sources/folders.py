@@ -1,10 +1,11 @@
 """Folders on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -45,6 +46,10 @@ class Folder:
     def create(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
+    def size(self) -> int:
+        """The bytes of all files in it."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def children(self) -> list[str]:
         """The sorted names of the entries that Spark's readers would see."""
         if not self.exists():
@@ -76,21 +81,29 @@ class Folder:
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         check: Callable[[DataFrame], None] | None = None,
-    ) -> None:
+        or_else: Iterable["Folder"] = (),
+    ) -> "Folder | None":
         """Make this folder appear with all of `rows` as Parquet, unless it is there already.
 
         The files go to a hidden sibling that is then renamed, so readers see all rows or none and
         repeating the call after a crash adds nothing. `check` may inspect the written rows and
         raise to keep them hidden. Like streaming checkpoints, this needs an atomic rename.
+
+        If the folder is there, the first free one of `or_else` is used. Returns the one used.
         """
         staged = self.parent / f"_staged_{uuid.uuid4().hex}"
-        written = staged / "rows"
         try:
-            rows.write.partitionBy(*partition_by).parquet(written.path)
+            rows.write.partitionBy(*partition_by).parquet(staged.path)
             if check:
-                check(written.read(rows.schema))
-            if not self.exists():
-                if not self._file_system.rename(written._hadoop_path, self._hadoop_path):
-                    raise OSError(f"could not rename {written.path} to {self.path}")
+                check(staged.read(rows.schema))
+            for target in chain([self], or_else):
+                if not target.exists():
+                    if not self._file_system.rename(staged._hadoop_path, target._hadoop_path):
+                        raise OSError(f"could not rename {staged.path} to {target.path}")
+                    # If another writer was quicker, the rows have landed hidden inside its folder.
+                    staged = target / staged.name
+                    if not staged.exists():
+                        return target
+            return None
         finally:
             self._file_system.delete(staged._hadoop_path, True)

@@ -10,6 +10,8 @@ from ordertide.operators.combine import union_all
 from ordertide.session import concurrently
 from ordertide.sources.warehouse import Warehouse
 
+_HISTORY_COMMIT = "history"
+
 
 def set_up_lake(warehouse: Warehouse, feeds: Iterable[Feed] = FEEDS) -> None:
     """Create the lake tables that are absent. Safe to repeat: nothing is replaced or emptied."""
@@ -23,11 +25,17 @@ def import_history(warehouse: Warehouse, history: Mapping[Feed, DataFrame]) -> N
 
     def copy(feed: Feed) -> None:
         set_up_lake(warehouse, [feed])
-        warehouse.append(feed.name, history[feed], commit="history")
+        warehouse.append(feed.name, history[feed], _HISTORY_COMMIT)
 
     concurrently(warehouse.spark, copy, history)
 
 
+def imported_history(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """The rows that a lake table was started from, and hence did not take from its topic."""
+    set_up_lake(warehouse, [feed])
+    return warehouse.committed(feed.name, _HISTORY_COMMIT)
+
+
 def describe_tables(warehouse: Warehouse) -> DataFrame:
     """One row per column of every table that the catalog lists, with the table's row count."""
 

@@ -11,13 +11,17 @@ from ordertide.functions.times import utc_time
 from ordertide.session import configure
 from ordertide.sources.folders import Folder
 
-# msg_offset is unique and rises with arrival; published_at is the sender's clock in UTC.
+# msg_offset is unique, and rises with arrival within a partition of the topic. published_at is the
+# sender's clock in UTC.
 MESSAGE_SCHEMA = "msg_offset bigint, published_at timestamp_ntz, payload string"
 
 
 class Topics(ABC):
     """One topic per feed."""
 
+    # SQL for the partition that a message lies in. Offsets of different ones cannot be compared.
+    PARTITION = "0"
+
     def __init__(self, spark: SparkSession):
         self.spark = configure(spark)
 
@@ -90,6 +94,10 @@ class KafkaTopics(Topics):
 
     # Kafka counts offsets per partition. The partition in the low bits makes them unique.
     PARTITION_BITS = 16
+    PARTITION = f"int(msg_offset % {2**PARTITION_BITS})"
+
+    # Further messages wait for the next batch, so a long backlog is worked off in steps.
+    MESSAGES_PER_BATCH = 50_000_000
 
     # A busy Kafka partition, or a topic's only one, is read by as many tasks as this takes.
     MESSAGES_PER_TASK = 1_000_000
@@ -107,6 +115,9 @@ class KafkaTopics(Topics):
             **self.options,
         }
 
+    def stream_options(self, feed: Feed) -> dict[str, str]:
+        return {"maxOffsetsPerTrigger": str(self.MESSAGES_PER_BATCH), **self.read_options(feed)}
+
     def write_options(self, feed: Feed) -> dict[str, str]:
         return {"topic": feed.name, "kafka.acks": "all", **self.options}
 
@@ -124,7 +135,8 @@ class KafkaTopics(Topics):
         return self.messages(self.spark.read.load(format="kafka", **self.read_options(feed)))
 
     def stream(self, feed: Feed) -> DataFrame:
-        return self.messages(self.spark.readStream.load(format="kafka", **self.read_options(feed)))
+        records = self.spark.readStream.load(format="kafka", **self.stream_options(feed))
+        return self.messages(records)
 
     def send(self, feed: Feed, rows: DataFrame, payload: Column) -> None:
         writer = rows.select(payload.alias("value")).write

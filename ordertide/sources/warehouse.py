@@ -4,11 +4,13 @@ import json
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordertide.sources.commits import append_batch, fewest_folders
 from ordertide.sources.folders import Folder
 
 DEFAULT_NAMESPACE = "db"
@@ -44,6 +46,11 @@ class Warehouse(ABC):
         self.spark.catalog.refreshTable(self.full_name(table))
         return self.spark.table(self.full_name(table))
 
+    def add_column(self, table: str, column: str, data_type: str) -> None:
+        """Give an appended table a column, null in its stored rows, unless it has it already."""
+        if column.lower() not in (name.lower() for name in self.table(table).columns):
+            self.spark.sql(f"ALTER TABLE {self.full_name(table)} ADD COLUMN `{column}` {data_type}")
+
     def _create_namespace(self) -> None:
         self.spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(?)", [self.namespace])
 
@@ -52,12 +59,17 @@ class Warehouse(ABC):
         """Create an empty, unpartitioned table to append to. An existing one is left alone."""
 
     @abstractmethod
-    def append(self, table: str, rows: DataFrame, commit: str) -> None:
-        """Add all of `rows` at once, unless the table already has a commit of this name.
+    def append(self, table: str, rows: DataFrame, commit: str, batch_id: int | None = None) -> None:
+        """Add all of `rows` at once, unless the table already has this commit.
 
-        The rows are computed either way, or a stateful stream would not save a replayed batch.
+        A stream gives all its commits one name, and rising batch ids. The rows are computed either
+        way, or a stateful stream would not save a replayed batch.
         """
 
+    @abstractmethod
+    def committed(self, table: str, commit: str) -> DataFrame:
+        """The rows that a commit without a batch id added; none if there is no such commit."""
+
     @abstractmethod
     def replace(
         self,
@@ -74,6 +86,8 @@ class ParquetWarehouse(Warehouse):
 
     An appended table is a folder of commits. A replaced table is a view of the last of its numbered
     versions; the earlier ones stay for the queries that are still reading them.
+
+    `table` reads the merged commits of streams. Through the catalog, Spark lists every commit.
     """
 
     def table_names(self) -> list[str]:
@@ -84,16 +98,22 @@ class ParquetWarehouse(Warehouse):
         location.create()
         self._register(table, schema, location, "OPTIONS (recursiveFileLookup true)")
 
-    def append(self, table: str, rows: DataFrame, commit: str) -> None:
-        # Asking the catalog, unlike opening the table, does not list every earlier commit.
-        name, location = self.full_name(table), self.folder / table
-        entry = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()[0][0])
-        if "recursiveFileLookup" not in entry.get("storage_properties", {}):
-            raise ValueError(f"{name} is not a folder of commits, so it cannot be appended to")
-        if Folder(self.spark, entry["location"]).absolute() != location:
-            raise ValueError(f"{name} lies at {entry['location']}, outside this warehouse")
-        columns = (f"`{column['name']}` {column['type']['name']}" for column in entry["columns"])
-        (location / commit).write_once(rows.to(StructType.fromDDL(", ".join(columns))))
+    def table(self, table: str) -> DataFrame:
+        parts = self._parts(table)
+        if not parts or self._last_version(table):
+            return super().table(table)
+        return self.spark.read.schema(self._appended_schema(table)).parquet(*parts)
+
+    def append(self, table: str, rows: DataFrame, commit: str, batch_id: int | None = None) -> None:
+        folder, rows = self.folder / table / commit, rows.to(self._appended_schema(table))
+        if batch_id is None:
+            folder.write_once(rows)
+        else:
+            append_batch(folder, batch_id, rows)
+
+    def committed(self, table: str, commit: str) -> DataFrame:
+        folder, rows = self.folder / table / commit, self.table(table)
+        return folder.read(rows.schema) if folder.exists() else rows.limit(0)
 
     def replace(
         self,
@@ -102,10 +122,10 @@ class ParquetWarehouse(Warehouse):
         partition_by: Sequence[str] = (),
         check: Check | None = None,
     ) -> DataFrame:
-        version = self.folder / table / f"v{self._last_version(table) + 1}"
-        version.write_once(rows, partition_by, check)
-        self._switch(table, version, rows.schema, partition_by)
-        return self.spark.table(self.full_name(table))
+        """Calls that overlap take one version each, and the last to finish is the table."""
+        free = (self.folder / table / f"v{n}" for n in count(self._last_version(table) + 1))
+        version = next(free).write_once(rows, partition_by, check, free)
+        return self.spark.table(self._switch(table, version, rows.schema, partition_by))
 
     def recover_tables(self) -> None:
         """Enter the stored tables into the catalog. One without a metastore starts out empty."""
@@ -117,8 +137,8 @@ class ParquetWarehouse(Warehouse):
                     partition_by = {entry.split("=")[0] for entry in entries if "=" in entry}
                     schema = self.spark.read.parquet(version.path).schema
                     self._switch(table, version, schema, sorted(partition_by))
-            elif location.children():
-                schema = self.spark.read.parquet(location.path, recursiveFileLookup=True).schema
+            elif parts := self._parts(table):
+                schema = self.spark.read.parquet(*parts, mergeSchema=True).schema
                 self.create_table(table, schema.toDDL())
 
     def _create_namespace(self) -> None:
@@ -128,21 +148,39 @@ class ParquetWarehouse(Warehouse):
             {"namespace": self.namespace, "folder": (self.folder / "_managed").path},
         )
 
+    def _parts(self, table: str) -> list[str]:
+        location = self.folder / table
+        return [part.path for name in location.children() for part in fewest_folders(location / name)]
+
+    def _appended_schema(self, table: str) -> StructType:
+        """Asking the catalog, unlike opening the table, does not list every commit."""
+        name = self.full_name(table)
+        entry = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()[0][0])
+        if "recursiveFileLookup" not in entry.get("storage_properties", {}):
+            raise ValueError(f"{name} is not a folder of commits, so it cannot be appended to")
+        if Folder(self.spark, entry["location"]).absolute() != self.folder / table:
+            raise ValueError(f"{name} lies at {entry['location']}, outside this warehouse")
+        columns = (f"`{column['name']}` {column['type']['name']}" for column in entry["columns"])
+        return StructType.fromDDL(", ".join(columns))
+
     def _last_version(self, table: str) -> int:
         names = (self.folder / table).children()
         return max((int(name[1:]) for name in names if re.fullmatch("v[0-9]+", name)), default=0)
 
     def _switch(
         self, table: str, version: Folder, schema: StructType, partition_by: Sequence[str]
-    ) -> None:
+    ) -> str:
+        """Register a version and return its full name. Unless outdated, it becomes the table."""
         name, stored = self.full_name(table), f"{table}__{version.name}"
         layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         self._register(stored, schema.toNullable().toDDL(), version, layout)
         if partition_by:
             self.spark.catalog.recoverPartitions(self.full_name(stored))
         # CREATE OR REPLACE would leave a moment without the view.
-        verb = "ALTER" if self.spark.catalog.tableExists(name) else "CREATE"
-        self.spark.sql(f"{verb} VIEW {name} AS TABLE {self.full_name(stored)}")
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS TABLE {self.full_name(stored)}")
+        if version.name == f"v{self._last_version(table)}" != "v1":
+            self.spark.sql(f"ALTER VIEW {name} AS TABLE {self.full_name(stored)}")
+        return self.full_name(stored)
 
     def _register(self, table: str, schema: str, location: Folder, layout: str) -> None:
         self.spark.sql(
@@ -172,14 +210,22 @@ class IcebergWarehouse(Warehouse):
         name = self.full_name(table)
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING iceberg")
 
-    def append(self, table: str, rows: DataFrame, commit: str) -> None:
-        snapshots = self.table(f"{table}.snapshots")
-        if snapshots.where(F.col("summary")[self.COMMIT_PROPERTY] == commit).isEmpty():
+    def append(self, table: str, rows: DataFrame, commit: str, batch_id: int | None = None) -> None:
+        commit = commit if batch_id is None else f"{commit}-{batch_id}"
+        if self._snapshots(table, commit).isEmpty():
             writer = rows.writeTo(self.full_name(table))
             writer.option(f"snapshot-property.{self.COMMIT_PROPERTY}", commit).append()
         else:
             rows.write.format("noop").mode("append").save()
 
+    def committed(self, table: str, commit: str) -> DataFrame:
+        snapshot = self._snapshots(table, commit).first()
+        if snapshot is None:
+            return self.table(table).limit(0)
+        between = {"start-snapshot-id": snapshot.parent_id, "end-snapshot-id": snapshot.snapshot_id}
+        options = between if snapshot.parent_id else {"versionAsOf": snapshot.snapshot_id}
+        return self.spark.read.options(**options).table(self.full_name(table))
+
     def replace(
         self,
         table: str,
@@ -192,3 +238,7 @@ class IcebergWarehouse(Warehouse):
         writer = rows.writeTo(self.full_name(table)).using("iceberg")
         (writer.partitionedBy(*partition_by) if partition_by else writer).createOrReplace()
         return self.table(table)
+
+    def _snapshots(self, table: str, commit: str) -> DataFrame:
+        is_named = F.col("summary")[self.COMMIT_PROPERTY] == commit
+        return self.table(f"{table}.snapshots").where(is_named)

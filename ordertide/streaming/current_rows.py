@@ -33,34 +33,43 @@ class DistinctOrders(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.warehouse.append(self.name, batch, self.commit_name(batch_id))
+        self.append(self.name, batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.warehouse.table(self.name)
 
 
 class CurrentCustomers(StreamJob):
-    """One row per customer, started from the lake. The message with the highest offset wins."""
+    """One row per customer, started from the lake, in which the newest message wins.
+
+    Within a partition of the topic that is the one with the highest offset. Messages have no key,
+    so a customer's may lie in several partitions; between those, the time of sending decides.
+    """
 
     name = "current_customers"
 
     def __init__(self, shop: Shop):
         super().__init__(shop)
         labels = "struct<customer_name: string, city: string>"
-        sent = f"struct<msg_offset: bigint, labels: {labels}>"
-        schema = f"customer_id bigint, initial {labels}, sent {sent}"
-        self.customers = self.live_table("customers", schema, _greatest_per_customer)
+        sent = f"struct<msg_offset: bigint, published_at: timestamp_ntz, labels: {labels}>"
+        schema = f"customer_id bigint, topic_partition int, initial {labels}, sent {sent}"
+        self.customers = self.live_table("customers", schema, _last_per_partition)
 
     def prepare(self) -> None:
-        initial = self.shop.table(CUSTOMERS).selectExpr("customer_id", f"{_LABELS} AS initial")
-        self.customers.start_from(_greatest_per_customer(initial))
+        initial = self.shop.table(CUSTOMERS).selectExpr(
+            "customer_id", "0 AS topic_partition", f"{_LABELS} AS initial"
+        )
+        self.customers.start_from(_last_per_partition(initial))
 
     def stream(self) -> DataFrame:
-        sent = f"struct(msg_offset, {_LABELS} AS labels)"
-        return self.rows(CUSTOMERS).selectExpr("customer_id", f"{sent} AS sent")
+        return self.rows(CUSTOMERS).selectExpr(
+            "customer_id",
+            f"{self.shop.topics.PARTITION} AS topic_partition",
+            f"struct(msg_offset, published_at, {_LABELS} AS labels) AS sent",
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.customers.commit(batch_id, _greatest_per_customer(batch))
+        self.customers.commit(batch_id, _last_per_partition(batch))
 
     def result(self) -> DataFrame:
         """The current rows; change_kind compares each with the row that it started from."""
@@ -68,8 +77,11 @@ class CurrentCustomers(StreamJob):
             WHEN initial IS NULL THEN 'inserted'
             WHEN sent.labels <> initial THEN 'updated'
             ELSE 'unchanged' END"""
+        newest = "max_by(sent, struct(sent.published_at, sent.msg_offset)) AS sent"
         return (
             self.customers.read()
+            .groupBy("customer_id")
+            .agg(F.expr("max(initial) AS initial"), F.expr(newest))
             .withColumn("current", F.coalesce("sent.labels", "initial"))
             .selectExpr(
                 "customer_id",
@@ -80,6 +92,6 @@ class CurrentCustomers(StreamJob):
         )
 
 
-def _greatest_per_customer(rows: DataFrame) -> DataFrame:
-    greatest = (F.max(column).alias(column) for column in rows.drop("customer_id").columns)
-    return rows.groupBy("customer_id").agg(*greatest)
+def _last_per_partition(rows: DataFrame) -> DataFrame:
+    keys = ["customer_id", "topic_partition"]
+    return rows.groupBy(keys).agg(*(F.max(name).alias(name) for name in rows.drop(*keys).columns))

@@ -1,7 +1,7 @@
 """The ingest: append every accepted message to its lake table exactly once."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ordertide.feeds import FEEDS, MASTER_DATA, Feed
 from ordertide.functions.times import utc_time
 from ordertide.operators.messages import REJECTED_SCHEMA, decode, rejection_log
-from ordertide.session import cached, concurrently
+from ordertide.session import cached, concurrently, literal_rows
 from ordertide.shop import Shop
 from ordertide.sources.lake import set_up_lake
 from ordertide.streaming.jobs import COMMIT_INTERVAL, StreamJob, run_together
@@ -18,10 +18,12 @@ log = logging.getLogger(__name__)
 
 REJECTED_TABLE = "rejected_messages"
 COMMITS_TABLE = "ingest_commits"
+_PROGRESS_SCHEMA = (
+    "topic_partition int, messages bigint, appended bigint, rejected bigint, first_offset bigint, "
+    "last_offset bigint, newest_published_at timestamp_ntz"
+)
 COMMITS_SCHEMA = (
-    "table_name string, batch_id bigint, committed_at timestamp_ntz, messages bigint, "
-    "appended bigint, rejected bigint, first_offset bigint, last_offset bigint, "
-    "newest_published_at timestamp_ntz"
+    f"table_name string, batch_id bigint, committed_at timestamp_ntz, {_PROGRESS_SCHEMA}"
 )
 
 
@@ -29,63 +31,76 @@ class Ingest(StreamJob):
     """Streams one topic into its lake table, which is created if absent and only ever appended to.
 
     A bad message never stops the job. It is counted in the log and kept, with its reason, in the
-    table `rejected_messages`. Each batch also leaves one row in `ingest_commits`.
+    table `rejected_messages`. Each batch leaves one row in `ingest_commits` per partition it read.
+
+    `optional` names fields that senders have added. The table gains a text column for each, without
+    its stored rows being rewritten, and the stream goes on where it was.
     """
 
-    def __init__(self, shop: Shop, feed: Feed):
+    def __init__(self, shop: Shop, feed: Feed, optional: Sequence[str] = ()):
         self.feed = feed
+        self.optional = optional
         self.name = f"ingest_{feed.name}"
         super().__init__(shop)
 
     def prepare(self) -> None:
         set_up_lake(self.warehouse, [self.feed])
+        for column in self.optional:
+            self.warehouse.add_column(self.feed.name, column, "string")
         self.warehouse.create_table(REJECTED_TABLE, REJECTED_SCHEMA)
         self.warehouse.create_table(COMMITS_TABLE, COMMITS_SCHEMA)
 
     def stream(self) -> DataFrame:
         """Decoded messages. Only the rejected ones keep their payload, for the log."""
-        decoded = decode(self.shop.topics.stream(self.feed), self.feed)
+        decoded = decode(self.shop.topics.stream(self.feed), self.feed, self.optional)
         return decoded.withColumn("payload", F.expr("IF(reason IS NULL, NULL, payload)"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             self._append_rows(batch, batch_id)
-            notes = (self._log_rejected, self._record_commit)
-            concurrently(self.spark, lambda note: note(batch, batch_id), notes)
+            notes = self._notes(batch, batch_id)
+            concurrently(self.spark, lambda table: self.append(table, notes[table], batch_id), notes)
 
     def result(self) -> DataFrame:
         return self.warehouse.table(self.feed.name)
 
     def _append_rows(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where("reason IS NULL").select(*self.feed.columns)
+        rows = batch.where("reason IS NULL").select(*self.feed.columns, *self.optional)
         if self.feed in MASTER_DATA:
             # A few changes make one file, while a whole snapshot is still written in parallel.
             rows = rows.hint("rebalance")
-        self.warehouse.append(self.feed.name, rows, self.commit_name(batch_id))
-
-    def _log_rejected(self, batch: DataFrame, batch_id: int) -> None:
-        rejected = rejection_log(batch, self.feed)
-        if count := rejected.count():
+        self.append(self.feed.name, rows, batch_id)
+
+    def _notes(self, batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        """What the batch adds to the tables of commits and of rejected messages, if anything."""
+        progress = (
+            batch.groupBy(F.expr(f"{self.shop.topics.PARTITION} AS topic_partition"))
+            .agg(
+                F.count("*"),
+                F.expr("count_if(reason IS NULL)"),
+                F.count("reason").alias("rejected"),
+                F.min("msg_offset"),
+                F.max("msg_offset"),
+                F.max("published_at").cast("string"),
+            )
+            .collect()
+        )
+        notes = {}
+        if progress:
+            commit = {"table_name": F.lit(self.feed.name), "batch_id": F.lit(batch_id)}
+            record = literal_rows(self.spark, progress, _PROGRESS_SCHEMA)
+            notes[COMMITS_TABLE] = record.withColumns({**commit, "committed_at": utc_time()})
+        if count := sum(partition.rejected for partition in progress):
             log.warning("%s: skipped %d bad messages, see %s", self.name, count, REJECTED_TABLE)
-            in_few_files = rejected.hint("rebalance")
-            self.warehouse.append(REJECTED_TABLE, in_few_files, self.commit_name(batch_id))
-
-    def _record_commit(self, batch: DataFrame, batch_id: int) -> None:
-        record = batch.selectExpr(
-            f"'{self.feed.name}' AS table_name",
-            f"{batch_id} AS batch_id",
-            "count(*) AS messages",
-            "count_if(reason IS NULL) AS appended",
-            "count(reason) AS rejected",
-            "min(msg_offset) AS first_offset",
-            "max(msg_offset) AS last_offset",
-            "max(published_at) AS newest_published_at",
-        ).withColumn("committed_at", utc_time())
-        self.warehouse.append(COMMITS_TABLE, record, self.commit_name(batch_id))
+            notes[REJECTED_TABLE] = rejection_log(batch, self.feed).hint("rebalance")
+        return notes
 
 
 def run_ingest(
-    shop: Shop, feeds: Iterable[Feed] = FEEDS, interval: str | None = COMMIT_INTERVAL
+    shop: Shop,
+    feeds: Iterable[Feed] = FEEDS,
+    interval: str | None = COMMIT_INTERVAL,
+    optional: Mapping[Feed, Sequence[str]] | None = None,
 ) -> None:
     """Ingest `feeds` as one job that fails as a whole. With no `interval`, stop once caught up."""
-    run_together((Ingest(shop, feed) for feed in feeds), interval)
+    run_together((Ingest(shop, feed, (optional or {}).get(feed, ())) for feed in feeds), interval)

@@ -3,11 +3,11 @@
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ordertide.feeds import FEEDS, Feed
-from ordertide.functions.sums import sum_or_zero
+from ordertide.functions.sums import sum_or_zero, sums
 from ordertide.functions.times import units_between
 from ordertide.operators.combine import union_all
 from ordertide.session import concurrently
@@ -44,12 +44,16 @@ def commit_history(shop: Shop, feeds: Iterable[Feed] = FEEDS) -> DataFrame:
     commit's newest message to the commit.
     """
     shop.warehouse.create_table(COMMITS_TABLE, COMMITS_SCHEMA)
-    commits = shop.warehouse.table(COMMITS_TABLE)
-    progress = commits.groupBy("table_name").agg(
-        F.max("last_offset"), F.max("newest_published_at").cast("string")
+    records = shop.warehouse.table(COMMITS_TABLE)
+    ends = [F.max(name).alias(name) for name in ("last_offset", "newest_published_at")]
+    commits = records.groupBy("table_name", "batch_id", "committed_at").agg(
+        *sums("messages", "appended", "rejected"), F.min("first_offset").alias("first_offset"), *ends
+    )
+    reached = records.groupBy("table_name", "topic_partition").agg(*ends).dropna().collect()
+    heads = union_all(
+        _unread(shop, feed, [each for each in reached if each.table_name == feed.name])
+        for feed in feeds
     )
-    reached = {name: position for name, *position in progress.dropna().collect()}
-    heads = union_all(_unread(shop, feed, reached.get(feed.name)) for feed in feeds)
     # A table has one commit per interval, so these windows grow with time and not with traffic.
     table = Window.partitionBy("table_name")
     so_far = table.orderBy("committed_at")
@@ -68,12 +72,19 @@ def commit_history(shop: Shop, feeds: Iterable[Feed] = FEEDS) -> DataFrame:
     )
 
 
-def _unread(shop: Shop, feed: Feed, reached: Sequence | None) -> DataFrame:
-    """Count a topic's messages beyond the offset or time `reached`. Older files are skipped."""
+def _unread(shop: Shop, feed: Feed, reached: Sequence[Row]) -> DataFrame:
+    """Count the messages beyond the offset `reached` in their partition, or newer than any read.
+
+    For a topic with one partition, both tests reach the scan, which skips the older files.
+    """
     messages = shop.topics.read(feed)
     if reached:
-        offset, time = reached
-        messages = messages.where(f"msg_offset > {offset} OR published_at > TIMESTAMP_NTZ '{time}'")
+        partition, time = shop.topics.PARTITION, max(each.newest_published_at for each in reached)
+        beyond = " AND ".join(
+            f"({partition} <> {each.topic_partition} OR msg_offset > {each.last_offset})"
+            for each in reached
+        )
+        messages = messages.where(f"{beyond} OR published_at > TIMESTAMP_NTZ '{time}'")
     return messages.selectExpr(
         f"'{feed.name}' AS table_name", "count(*) AS unread", "max(published_at) AS newest_unread"
     )

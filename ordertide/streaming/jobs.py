@@ -47,6 +47,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last committed batch."""
 
+    def current(self) -> DataFrame:
+        """What to show of the result while messages keep arriving."""
+        return self.result()
+
     def prepare(self) -> None:
         """Store whatever must be there before the first batch. Called at every start."""
 
@@ -81,11 +85,11 @@ class StreamJob(ABC):
         """A table of this job's own, kept beside its progress."""
         return LiveTable(self.folder / name, schema, fold)
 
-    def commit_name(self, batch_id: int) -> str:
-        """Inside `store`: a name that a replay repeats, but a stream begun afresh does not."""
+    def append(self, table: str, rows: DataFrame, batch_id: int) -> None:
+        """Inside `store`: add rows that a replay does not add again, but a fresh stream does."""
         name = self.warehouse.full_name(self.name)
         (query,) = (query for query in self.spark.streams.active if query.name == name)
-        return f"{query.id}-{batch_id}"
+        self.warehouse.append(table, rows, str(query.id), batch_id)
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():

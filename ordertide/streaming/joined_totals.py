@@ -5,10 +5,12 @@ task. These jobs remember sums per key instead. For the keys that a batch touche
 batch report before and after, and store the difference.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
+from ordertide.feeds import CUSTOMERS, ORDER_EVENTS, ORDER_ITEMS, ORDERS, PRODUCTS
 from ordertide.operators.attribution import NAME_AND_CITY, account_sales, name_totals
 from ordertide.operators.combine import union_all
 from ordertide.operators.copies import single_copies
@@ -22,6 +24,7 @@ from ordertide.operators.sales import (
 )
 from ordertide.session import cached
 from ordertide.shop import Shop
+from ordertide.sources.lake import imported_history
 from ordertide.streaming.jobs import StreamJob
 from ordertide.streaming.live_table import difference, summed
 
@@ -31,16 +34,18 @@ _ORDER_COUNTS = "all_orders bigint, orders_with_lines bigint"
 
 
 class DailySales(StreamJob):
-    """Orders, units and revenue per day, started from the lake.
+    """Orders, units and revenue per day, of a `history` of orders and lines plus all messages.
 
     An order belongs to its earliest day, so a late row can move it, with its lines, into the past.
-    A line that is both in the starting tables and in the topic counts twice, like any repeat.
+    By default the history is what was imported into the lake, without what the ingest has added, so
+    that each message counts once. A line that is in both counts twice, like any repeat.
     """
 
     name = "daily_sales"
 
-    def __init__(self, shop: Shop):
+    def __init__(self, shop: Shop, history: Sequence[DataFrame] | None = None):
         super().__init__(shop)
+        self.history = history
         self.orders = self.live_table(
             "orders", f"order_id bigint, order_day date, {_AMOUNTS}", merge_order_sales
         )
@@ -49,8 +54,8 @@ class DailySales(StreamJob):
         )
 
     def prepare(self) -> None:
-        history = self.orders.start_from(order_sales(*self.shop.tables(ORDERS, ORDER_ITEMS)))
-        self.days.start_from(sales_per_day(history))
+        history = self.history or [imported_history(self.warehouse, feed) for feed in ORDER_EVENTS]
+        self.days.start_from(sales_per_day(self.orders.start_from(order_sales(*history))))
 
     def stream(self) -> DataFrame:
         return partial_order_sales(self.rows(ORDERS), self.rows(ORDER_ITEMS))
@@ -123,10 +128,13 @@ class CustomerOrderSummary(StreamJob):
         self.customers = self.live_table(
             "customers", f"{CUSTOMERS.schema}, copies bigint", summed(*CUSTOMERS.columns)
         )
-        self.sales = self.live_table(
-            "sales",
-            f"order_id bigint, customer_id bigint, {_ORDER_COUNTS}, {_AMOUNTS}",
-            summed(*_CLAIM),
+        # Files are sorted by their first column, so shared orders are kept a second time by id.
+        figures = f"{_ORDER_COUNTS}, {_AMOUNTS}"
+        self.accounts = self.live_table(
+            "accounts", f"customer_id bigint, order_id bigint, {figures}", summed(*_CLAIM)
+        )
+        self.shared = self.live_table(
+            "shared", f"order_id bigint, customer_id bigint, {figures}", summed(*_CLAIM)
         )
         self.totals = self.live_table(
             "totals",
@@ -144,19 +152,27 @@ class CustomerOrderSummary(StreamJob):
         with cached(summed("order_id", *CUSTOMERS.columns)(batch)) as arrived:
             orders = self.orders.commit(batch_id, arrived.where("order_id IS NOT NULL"))
             customers = self.customers.commit(batch_id, arrived.where("order_id IS NULL"))
-        old_orders = self.orders.matching(batch_id, orders.select("order_id"))
-        change = difference(self._account_sales, _CLAIM, [old_orders], [orders])
-        self._update_totals(batch_id, self.sales.commit(batch_id, change), customers)
+        self._update_totals(batch_id, self._update_accounts(batch_id, orders), customers)
 
     def result(self) -> DataFrame:
         return as_customer_summary(self.totals.read())
 
+    def _update_accounts(self, batch_id: int, orders: DataFrame) -> DataFrame:
+        if orders.isEmpty():
+            self.shared.skip(batch_id)
+            return self.accounts.skip(batch_id)
+        old_orders = self.orders.matching(batch_id, orders.select("order_id"))
+        change = difference(self._account_sales, _CLAIM, [old_orders], [orders])
+        sales = self.accounts.commit(batch_id, change.sortWithinPartitions("customer_id"))
+        self.shared.commit(batch_id, sales.where("order_id IS NOT NULL"))
+        return sales
+
     def _update_totals(self, batch_id: int, sales: DataFrame, customers: DataFrame) -> None:
         """Totals add up over rows of sales, but those of a shared order must be seen together."""
-        of_resent = self.sales.matching(batch_id, customers.select("customer_id"))
+        of_resent = self.accounts.matching(batch_id, customers.select("customer_id"))
         shared_ids = union_all([sales, of_resent]).select("order_id").dropna()
         old_sales = union_all(
-            [of_resent.where("order_id IS NULL"), self.sales.matching(batch_id, shared_ids)]
+            [of_resent.where("order_id IS NULL"), self.shared.matching(batch_id, shared_ids)]
         )
         customer_ids = union_all([customers, sales, old_sales]).select("customer_id")
         old = [old_sales, self.customers.matching(batch_id, customer_ids)]

@@ -1,7 +1,10 @@
 """A stored result that a stream updates without rewriting it."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import groupby
+from statistics import median_low
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +21,12 @@ Fold = Callable[[DataFrame], DataFrame]
 # Merged folders are merged again up to this level, which bounds the work of any one batch.
 _MERGE_LEVELS = 4
 
+# Up to this many keys are looked up by their values, without a join.
+FEW_KEYS = 1_000
+
+# Stored rows of up to this many bytes stay in one task, where they are summed without a shuffle.
+ONE_TASK_BYTES = 256 * 1024
+
 
 def summed(*keys: str) -> Fold:
     """Changes are amounts to add to the row with their `keys`."""
@@ -95,7 +104,12 @@ class LiveTable:
             if end % span == 0:
                 merged = self.fold(self._rows(self._parts(end - span, end)))
                 self._part(end - span, span).write_once(merged.sortWithinPartitions(1))
-        return own.read(self.schema)
+        return _in_one_task_if_small(own.read(self.schema))
+
+    def skip(self, batch_id: int) -> DataFrame:
+        """`commit` for a batch that changes nothing."""
+        self.commit(batch_id, self._rows([]))
+        return self._rows([])
 
     def read(self) -> DataFrame:
         """The table after the last committed batch."""
@@ -110,10 +124,18 @@ class LiveTable:
         """
         parts = self._all_before(batch_id)
         rows = self._rows(parts)
-        if not parts:
-            return rows
-        found = lookup(rows.where(_in_ranges(keys)), keys.distinct(), keys.columns, "semi")
-        return materialize(found.select(*rows.columns))
+        some = keys.coalesce(1).take(FEW_KEYS + 1) if parts else []
+        if not some:
+            return rows.limit(0)
+        key, values = keys.columns[0], sorted({row[0] for row in some})
+        if len(some) > FEW_KEYS:
+            found = rows.where(_in_ranges(key, _ranges_of_column(keys, median_low(values))))
+        else:
+            listed = f"{key} IN ({', '.join(map(str, values))})"
+            found = rows.where(_in_ranges(key, _ranges_of(values))).where(listed)
+        if len(some) > FEW_KEYS or len(keys.columns) > 1:
+            found = lookup(found, keys.distinct(), keys.columns, "semi")
+        return _in_one_task_if_small(materialize(found.select(*rows.columns)))
 
     def _all_before(self, end: float) -> list[Folder]:
         return [self._start, *self._parts(0, end)] if self._start.exists() else self._parts(0, end)
@@ -144,15 +166,29 @@ def _values(rows: DataFrame, keys: Sequence[str]) -> list[str]:
     return [column for column in rows.columns if column not in keys]
 
 
-def _in_ranges(keys: DataFrame) -> Column:
-    """A filter that passes every value of the first column, as at most 130 ranges.
+def _in_one_task_if_small(stored: DataFrame) -> DataFrame:
+    files = stored.inputFiles()
+    size = Folder(stored.sparkSession, unquote(files[0])).parent.size() if files else 0
+    return stored.coalesce(1) if size <= ONE_TASK_BYTES else stored
+
+
+def _ranges_of(values: Sequence[int]) -> list[tuple[int, int]]:
+    """At most 130 ranges that hold all the sorted `values`.
 
     They double in width with the distance from the median, so a few stragglers stretch none far.
     """
+    median = median_low(values)
+    bands = (list(band) for _, band in groupby(values, lambda value: (value - median).bit_length()))
+    return [(band[0], band[-1]) for band in bands]
+
+
+def _ranges_of_column(keys: DataFrame, centre: int) -> list[tuple[int, int]]:
+    """Such ranges around `centre` for a first column of any length, in one pass."""
     key = keys.columns[0]
-    median = keys.agg(F.approx_percentile(key, 0.5, 100)).first()[0] or 0
-    distance = f"(double({key}) - {median})"
+    distance = f"(double({key}) - {centre})"
     band = F.expr(f"sign({distance}) * ceil(log2(abs({distance}) + 1))")
-    ranges = keys.groupBy(band).agg(F.min(key), F.max(key)).collect()
-    tests = [f"({key} >= {low} AND {key} <= {high})" for _, low, high in ranges]
-    return F.expr(" OR ".join(tests) or "false")
+    return [row[1:] for row in keys.groupBy(band).agg(F.min(key), F.max(key)).collect()]
+
+
+def _in_ranges(key: str, ranges: Iterable[tuple[int, int]]) -> Column:
+    return F.expr(" OR ".join(f"({key} >= {low} AND {key} <= {high})" for low, high in ranges))

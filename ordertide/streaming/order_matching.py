@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ordertide.feeds import ORDER_ITEMS, ORDERS
 from ordertide.functions.money import LINE_VALUE
-from ordertide.functions.times import time_slot
+from ordertide.functions.times import time_slot, utc_time
 from ordertide.operators.combine import tiled_join, union_all
 from ordertide.session import cached
 from ordertide.shop import Shop
@@ -48,7 +48,7 @@ class OrderLineMatch(StreamJob):
         pairs = self._pairs(new, union_all([old, new]))
         if batch_id > 0:
             pairs = union_all([pairs, self._pairs(old, new)])
-        self.warehouse.append(self.name, pairs, self.commit_name(batch_id))
+        self.append(self.name, pairs, batch_id)
 
     def result(self) -> DataFrame:
         return self.warehouse.table(self.name)
@@ -121,6 +121,10 @@ class OrdersWithoutLines(StreamJob):
         """Every order without a line so far: the final verdict once the input has ended."""
         return self.unmatched.read().drop("hour", "weight")
 
+    def current(self) -> DataFrame:
+        """An order is sent before its lines, so it is no alert while its hour lasts."""
+        return self.alerts(utc_time())
+
     def alerts(self, now: Column) -> DataFrame:
         """The orders without a line whose hour has run out by `now`, a UTC time."""
         return self.result().where(F.expr("published_at + INTERVAL 1 HOUR") < now)

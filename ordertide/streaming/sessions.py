@@ -5,7 +5,7 @@ Here time is cut into slots as long as the gap. Orders of one slot always share
 a customer's slots are sorted, and their number depends on the calendar alone.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.feeds import ORDERS
@@ -22,11 +22,15 @@ _SLOT = ["slot", "customer_id"]
 _SESSION = ["customer_id", "session_start", "session_end"]
 _PIECE = ["customer_id", "first_time", "last_time", "total_orders"]
 
+# A cell of level n is 16^n slots wide. The widest holds all of the calendar in one-minute slots.
+_LEVELS, _LEVEL_BITS, _CELL_BITS = 10, 4, 40
+
 
 class CustomerSessions(StreamJob):
     """Keeps every session, open or not, so that a late order can extend one or join two.
 
-    A session is stored under each of its slots, where the orders next to it will look for it.
+    A session is one row, filed under the cell in which it starts on the finest grid whose cells are
+    longer than it. An order therefore finds the sessions next to it in a few cells of each grid.
     """
 
     name = "customer_sessions"
@@ -34,11 +38,11 @@ class CustomerSessions(StreamJob):
     def __init__(self, shop: Shop, gap_minutes: int = 30):
         super().__init__(shop)
         self.gap_minutes = gap_minutes
-        span = "slot bigint, customer_id bigint, first_time timestamp_ntz, last_time timestamp_ntz"
+        span = "customer_id bigint, first_time timestamp_ntz, last_time timestamp_ntz"
         per_order = spanned(*_SLOT, "order_id")
-        self.orders = self.live_table("orders", f"{span}, order_id bigint", per_order)
+        self.orders = self.live_table("orders", f"slot bigint, {span}, order_id bigint", per_order)
         self.sessions = self.live_table(
-            "sessions", f"{span}, total_orders bigint, weight bigint", netted
+            "sessions", f"cell bigint, {span}, total_orders bigint, weight bigint", netted
         )
 
     def stream(self) -> DataFrame:
@@ -53,20 +57,18 @@ class CustomerSessions(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Take back the sessions next to the batch's orders, and join them up with these."""
         arrived = self.orders.commit(batch_id, self.orders.fold(batch))
-        nearby = arrived.withColumn("slot", F.expr("explode(array(slot - 1, slot, slot + 1))"))
-        reached = netted(self.sessions.matching(batch_id, nearby.select(*_SLOT)))
-        pieces = union_all([reached.select(*_PIECE).distinct(), spanned(*_SLOT)(arrived)])
+        slots = spanned(*_SLOT)(arrived)
+        reached = netted(self.sessions.matching(batch_id, _cells_near(slots)))
+        pieces = union_all([reached, slots])
         with cached(self._with_sessions(pieces.select(*_PIECE))) as pieces:
             gained = self._gained_orders(pieces, arrived, batch_id)
             counts = union_all([pieces.where("is_trunk"), gained])
             joined = counts.groupBy(*_SESSION).agg(*sums("total_orders")).toDF(*_PIECE)
             reopened = pieces.where("is_stored").select(*_PIECE)
-            self.sessions.commit(batch_id, self._per_slot(exchange(reopened, joined)))
+            self.sessions.commit(batch_id, self._filed(netted(exchange(reopened, joined))))
 
     def result(self) -> DataFrame:
-        in_first_slot = F.col("slot") == time_slot("first_time", self.gap_minutes)
-        sessions = self.sessions.read().where(in_first_slot)
-        return sessions.select(*_PIECE).toDF(*_SESSION, "total_orders")
+        return self.sessions.read().select(*_PIECE).toDF(*_SESSION, "total_orders")
 
     def _with_sessions(self, pieces: DataFrame) -> DataFrame:
         """Give each piece, a stored session or a slot of new orders, the session it now is in.
@@ -94,20 +96,40 @@ class CustomerSessions(StreamJob):
         The trunk is only searched for the ids of the other pieces and never read whole, because
         the session of a busy shared account does not end.
         """
-        slots = self._per_slot(pieces)
-
-        def ids_by_session(orders: DataFrame, of_pieces: DataFrame) -> DataFrame:
-            return lookup(orders, of_pieces, _SLOT).select(*_SESSION, "order_id")
-
-        absorbed = slots.where("is_stored AND NOT is_trunk").select(*_SLOT)
-        orders = union_all([arrived, self.orders.matching(batch_id, absorbed)])
+        slot = F.explode(F.sequence(*self._end_slots()))
+        branches = pieces.where("NOT is_trunk").withColumn("slot", slot)
+        absorbed = self.orders.matching(batch_id, branches.where("is_stored").select(*_SLOT))
+        orders = union_all([arrived, absorbed])
         seen = self.orders.matching(batch_id, orders.select("order_id", "customer_id"))
+        trunks = self._filed(pieces.where("is_trunk"))
+        near = _cells_near(seen.withColumnRenamed("first_time", "time"), "order_id", "time")
+        counted = lookup(near, trunks, ["cell", "customer_id"])
+        counted = counted.where("time BETWEEN first_time AND last_time")
         return (
-            ids_by_session(orders, slots.where("NOT is_trunk"))
-            .subtract(ids_by_session(seen, slots.where("is_trunk")))
+            lookup(orders, branches, _SLOT)
+            .select(*_SESSION, "order_id")
+            .subtract(counted.select(*_SESSION, "order_id"))
             .withColumn("total_orders", F.lit(1))
         )
 
-    def _per_slot(self, pieces: DataFrame) -> DataFrame:
-        ends = (time_slot(end, self.gap_minutes) for end in ("first_time", "last_time"))
-        return pieces.withColumn("slot", F.explode(F.sequence(*ends)))
+    def _end_slots(self) -> list[Column]:
+        return [time_slot(end, self.gap_minutes) for end in ("first_time", "last_time")]
+
+    def _filed(self, sessions: DataFrame) -> DataFrame:
+        """Add each session's `cell`."""
+        first, last = self._end_slots()
+        level = f"IF(slots = 0, 0, ceil(length(bin(slots)) / {_LEVEL_BITS}))"
+        measured = sessions.withColumns({"slot": first, "slots": last - first})
+        return measured.withColumn("cell", F.expr(_cell("slot", level))).drop("slot", "slots")
+
+
+def _cell(slot: str, level: str) -> str:
+    """SQL for the number of the cell of a level that holds a slot. No two levels share one."""
+    return f"{level} * {2**_CELL_BITS} + shiftright({slot}, int({level}) * {_LEVEL_BITS})"
+
+
+def _cells_near(rows: DataFrame, *columns: str) -> DataFrame:
+    """Each row under every cell in which a session may be filed that touches its `slot`."""
+    cells = f"sequence({_cell('slot - 1', 'level')} - 1, {_cell('slot + 1', 'level')})"
+    levels = rows.withColumn("level", F.expr(f"explode(sequence(0, {_LEVELS - 1}))"))
+    return levels.selectExpr(f"explode({cells}) AS cell", "customer_id", *columns)

@@ -120,3 +120,25 @@ def test_lost_progress_repeats_rows_rather_than_skipping_new_ones(shop, tmp_path
     forgetful = Ingest(shop, ORDERS)
     forgetful.folder /= "elsewhere"
     assert ids_in(forgetful.catch_up()) == [1, 1, 2]
+
+
+def test_a_table_gains_a_column_without_rewriting_rows_or_losing_progress(shop, tmp_path):
+    def sent(order_id: int, more: str) -> tuple:
+        offset, time, payload = orders([order_id])[0]
+        return offset, time, f"{payload[:-1]}{more}}}"
+
+    deliver(tmp_path, ORDERS, [sent(0, ', "via": "early"')])
+    old_files = Ingest(shop, ORDERS).catch_up().inputFiles()
+    stored = {
+        ', "via": "web"': "web",
+        ', "via": "old", "via": 2.0': "2.0",
+        ', "via": [1]': "",
+        ', "via": null': None,
+        ', "VIA": "web"': None,
+        "": None,
+    }
+    deliver(tmp_path, ORDERS, [sent(order_id, more) for order_id, more in enumerate(stored, 1)])
+    for _ in range(2):
+        table = Ingest(shop, ORDERS, optional=["via"]).catch_up()
+        assert bag(table.select("order_id", "via")) == bag(enumerate([None, *stored.values()]))
+    assert set(old_files) < set(table.inputFiles())

@@ -3,13 +3,15 @@
 import random
 from collections import Counter
 from datetime import datetime, timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from ordertide.feeds import FEEDS, ORDER_ITEMS, ORDERS
+from ordertide.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS
 from ordertide.plans import all_queries, sql
+from ordertide.session import materialize
 from ordertide.shop import Shop
 from ordertide.sources.lake import import_history
 from ordertide.sources.topics import FolderTopics
@@ -90,6 +92,36 @@ def test_sessions_that_grow_over_many_batches_match_a_count_by_hand(spark, wareh
     assert bag(job.catch_up()) == bag(expected)
 
 
+def test_an_order_on_a_session_of_months_writes_a_few_rows(spark, shop, tmp_path):
+    times = [NOON + timedelta(minutes=30 * n) for n in range(90 * 48 + 1)]
+    placed = [message(ORDERS, 0, NOON, n, 1, time.isoformat()) for n, time in enumerate(times)]
+    job = sessions.CustomerSessions(shop)
+    for messages in (placed[:-1], placed[-1:], placed[2000:2001]):
+        deliver(tmp_path, ORDERS, messages)
+        result = job.catch_up()
+    assert result.collect() == [(1, NOON, times[-1], len(times))]
+    written = [spark.read.parquet(f"{job.folder.path}/*/{n}-{n}").count() for n in (1, 2)]
+    assert written == [3, 1]
+
+
+def test_a_few_customer_messages_take_few_jobs_and_prune_the_history(spark, shop, tmp_path, capsys):
+    def jobs_so_far() -> int:
+        return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+
+    job, ids = joined_totals.CustomerOrderSummary(shop), range(1, 3000)
+    deliver(tmp_path, ORDERS, [message(ORDERS, n, NOON, n // 2, n % 1000, "") for n in ids])
+    deliver(tmp_path, CUSTOMERS, [message(CUSTOMERS, n, NOON, n, str(n), "Oslo") for n in ids])
+    job.catch_up()
+    deliver(tmp_path, CUSTOMERS, [message(CUSTOMERS, n, NOON, n, "Ada", "Lima") for n in ids[:30]])
+    before = jobs_so_far()
+    with patch("ordertide.streaming.live_table.materialize", wraps=materialize) as searches:
+        job.catch_up()
+    assert jobs_so_far() - before <= 25
+    searches.call_args_list[0].args[0].explain("formatted")
+    assert "GreaterThanOrEqual(customer_id," in capsys.readouterr().out
+    assert job.accounts.schema.names[0] == "customer_id"
+
+
 def test_a_late_row_moves_an_order_and_its_lines_to_an_earlier_day(spark, shop, tmp_path):
     history = {ORDERS: [(5, 1, "2025-07-02")], ORDER_ITEMS: [(1, 5, 9, 2, 10)]}
     import_history(shop.warehouse, lake_of(spark, history))

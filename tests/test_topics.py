@@ -1,5 +1,5 @@
 import json
-from datetime import datetime
+from datetime import datetime, timezone
 
 import pytest
 from hypothesis import example, given, settings
@@ -9,8 +9,11 @@ from ordertide.feeds import CUSTOMERS, FEEDS, ORDERS
 from ordertide.functions.json_encoding import json_payload
 from ordertide.operators.messages import accepted_rows
 from ordertide.operators.publishing import publish
+from ordertide.shop import Shop
 from ordertide.sources.topics import FolderTopics, KafkaTopics
+from ordertide.streaming.current_rows import CurrentCustomers
 from ordertide.streaming.ingest import run_ingest
+from ordertide.streaming.ingest_status import commit_history
 from tests.support import bag, frame, lake_of
 
 ANY_CUSTOMER = st.tuples(st.integers(-(2**63), 2**63 - 1), st.text(), st.text())
@@ -71,3 +74,57 @@ def test_kafka_records_become_messages_with_unique_offsets(spark, kafka):
         (65537, datetime(2025, 3, 9, 2, 30), "a�"),
         (131072, None, None),
     ]
+
+
+def test_a_kafka_stream_has_bounded_batches_unless_told_otherwise(spark, kafka):
+    unconfigured = KafkaTopics(spark, "broker.example:9092")
+    assert unconfigured.stream_options(ORDERS)["maxOffsetsPerTrigger"] == "50000000"
+    assert "maxOffsetsPerTrigger" not in unconfigured.read_options(ORDERS)
+    assert kafka.stream_options(ORDERS) == kafka.read_options(ORDERS)
+
+
+class RecordedCustomers(KafkaTopics):
+    """Made-up records of a customer topic, kept in files as the connector would give them."""
+
+    SCHEMA = "partition int, offset bigint, timestamp timestamp, value string"
+
+    def __init__(self, spark, folder):
+        super().__init__(spark, "broker.example:9092")
+        self.folder = str(folder)
+
+    def add(self, *records: tuple[int, int, int, int, str]) -> None:
+        """Each record is a partition, an offset, the hour of sending, a customer and a city."""
+        rows = [
+            (*place, datetime(2025, 7, 1, hour, tzinfo=timezone.utc), self.payload(customer, city))
+            for *place, hour, customer, city in records
+        ]
+        self.spark.createDataFrame(rows, self.SCHEMA).write.parquet(self.folder, "append")
+
+    @staticmethod
+    def payload(customer: int, city: str) -> str:
+        return json.dumps({"customer_id": customer, "customer_name": "Ada", "city": city})
+
+    def read(self, feed):
+        return self.messages(self.spark.read.parquet(self.folder))
+
+    def stream(self, feed):
+        return self.messages(self.spark.readStream.schema(self.SCHEMA).parquet(self.folder))
+
+
+def test_the_newer_customer_wins_across_uneven_partitions(spark, warehouse, tmp_path):
+    topics = RecordedCustomers(spark, tmp_path)
+    job = CurrentCustomers(Shop(spark, topics=topics, warehouse=warehouse))
+    topics.add((1, 5, 12, 1, "new"), (0, 7, 12, 2, "old"))
+    job.catch_up()
+    topics.add((0, 900, 3, 1, "old"), (0, 8, 11, 2, "new, from a slow clock"))
+    cities = job.catch_up().select("customer_id", "city")
+    assert bag(cities) == bag([(1, "new"), (2, "new, from a slow clock")])
+
+
+def test_the_backlog_includes_a_lagging_and_an_unread_partition(spark, warehouse, tmp_path):
+    topics = RecordedCustomers(spark, tmp_path)
+    shop = Shop(spark, topics=topics, warehouse=warehouse)
+    topics.add((0, 899, 11, 1, "a"), (0, 900, 12, 1, "b"), (1, 4, 2, 1, "c"))
+    run_ingest(shop, [CUSTOMERS], interval=None)
+    topics.add((1, 5, 3, 1, "d"), (1, 6, 4, 1, "e"), (2, 0, 1, 1, "f"))
+    assert commit_history(shop, [CUSTOMERS]).select("messages", "backlog").collect() == [(3, 3)]

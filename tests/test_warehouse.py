@@ -1,10 +1,11 @@
-from unittest.mock import MagicMock, patch
+from unittest.mock import MagicMock, call, patch
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ordertide.feeds import CUSTOMERS, FEEDS
+from ordertide.sources.folders import Folder
 from ordertide.sources.lake import describe_tables, import_history, set_up_lake
 from ordertide.sources.warehouse import IcebergWarehouse, ParquetWarehouse
 from tests.support import frame
@@ -73,6 +74,27 @@ def test_replacing_switches_at_once_and_spares_running_readers(spark, warehouse,
     assert ids_in(first) == [0, 1, 2, 3]
 
 
+def test_overlapping_replacements_each_keep_their_own_rows(spark, warehouse):
+    quicker = []
+
+    def overtake(_):
+        quicker.append(warehouse.replace("result", spark.range(1)))
+
+    slower = warehouse.replace("result", spark.range(2), check=overtake)
+    assert (ids_in(*quicker), ids_in(slower)) == ([0], [0, 1])
+    assert ids_in(warehouse.table("result")) == [0, 1]
+
+
+def test_a_writer_that_loses_the_rename_moves_on_to_the_next_folder(spark, warehouse):
+    taken, free = warehouse.folder / "first", warehouse.folder / "second"
+    taken.write_once(spark.range(1))
+    exists = Folder.exists
+    with patch.object(Folder, "exists", lambda folder: folder != taken and exists(folder)):
+        assert taken.write_once(spark.range(2), or_else=[free]) == free
+        assert taken.write_once(spark.range(3)) is None
+    assert [ids_in(folder.read("id bigint")) for folder in (taken, free)] == [[0], [0, 1]]
+
+
 def test_replacing_may_change_the_columns(spark, warehouse):
     warehouse.replace("result", spark.range(1))
     warehouse.replace("result", spark.range(1).select(F.lit("a").alias("letter")))
@@ -107,3 +129,25 @@ def test_iceberg_commits_carry_their_name_and_are_not_repeated(spark, tmp_path):
         warehouse.append("orders", rows, "new")
     rows.writeTo.assert_called_once_with("frozen.orders")
     rows.writeTo().option.assert_called_once_with("snapshot-property.ordertide-commit", "new")
+
+
+def test_iceberg_tables_are_created_unpartitioned_with_required_columns(spark, tmp_path):
+    with patch.object(spark, "sql") as run:
+        set_up_lake(IcebergWarehouse(spark, str(tmp_path), "iceberg.db"), [CUSTOMERS])
+    assert run.call_args_list == [
+        call("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(?)", ["iceberg.db"]),
+        call(
+            "CREATE TABLE IF NOT EXISTS iceberg.db.customers (customer_id bigint NOT NULL, "
+            "customer_name string NOT NULL, city string NOT NULL) USING iceberg"
+        ),
+    ]
+
+
+def test_an_iceberg_table_is_replaced_only_after_its_check(spark, tmp_path):
+    warehouse, rows = IcebergWarehouse(spark, str(tmp_path), "frozen"), MagicMock()
+    with pytest.raises(ZeroDivisionError):
+        warehouse.replace("daily", rows, check=lambda _: 1 / 0)
+    with patch.object(warehouse, "table"):
+        warehouse.replace("daily", rows, ["day"])
+    written = call.writeTo("frozen.daily").using("iceberg").partitionedBy("day").createOrReplace()
+    assert rows.mock_calls == written.call_list()
