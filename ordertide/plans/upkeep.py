@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, PRODUCTS
-from ordertide.operators import maintenance, marts, temporal
+from ordertide.operators import curation, maintenance, marts, temporal
 from ordertide.shop import Source, open_shop
 from ordertide.streaming.current_rows import CurrentCustomers
 from ordertide.streaming.joined_totals import DailySales
@@ -30,6 +30,17 @@ def dedupe_order_items(spark: SparkSession, source: Source) -> DataFrame:
     return maintenance.drop_repeats(shop.warehouse, "distinct_order_items", shop.table(ORDER_ITEMS))
 
 
+def curate_lake_tables(spark: SparkSession, source: Source) -> DataFrame:
+    """Write clean lake tables whose joins neither lose nor multiply revenue; quarantine the rest.
+
+    Replaces the tables `clean_<feed>` and `quarantined_<feed>`. Returns one row per table_name and
+    outcome (clean, repeat, lost_id, unreadable_date, id_conflict or orphan), with its row_count,
+    distinct_ids and, for order lines, their line_value.
+    """
+    shop = open_shop(spark, source)
+    return curation.curate(shop.warehouse, shop.lake())
+
+
 def lake_file_layout(spark: SparkSession, source: Source) -> DataFrame:
     """Rows, files and small files of each lake table, to see when it is due for compaction.
 
@@ -106,4 +117,5 @@ def incremental_daily_sales(spark: SparkSession, source: Source) -> DataFrame:
     One row per order_day with total_orders, units_sold and revenue, started from the lake. An order
     belongs to its earliest day, and its lines count from the moment it has one.
     """
-    return DailySales(open_shop(spark, source)).catch_up()
+    shop = open_shop(spark, source)
+    return DailySales(shop, history=shop.tables(ORDERS, ORDER_ITEMS)).catch_up()
