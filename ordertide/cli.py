@@ -11,8 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.feeds import FEEDS, Feed
-from ordertide.functions.times import register_sql_functions
-from ordertide.operators import maintenance
+from ordertide.operators import adhoc, maintenance
 from ordertide.operators.publishing import publish
 from ordertide.operators.salvage import salvaged_messages
 from ordertide.operators.saved_reports import DASHBOARD_REPORTS, open_dashboard, refresh_dashboard
@@ -76,7 +75,11 @@ class Commands:
 
     def ingest(self) -> None:
         """Append the topics' messages to the lake tables."""
-        run_ingest(self._shop, self._feeds, self.options.interval)
+        added = self.options.optional_field
+        if unknown := {name for name, _ in added}.difference(self.options.feeds):
+            raise SystemExit(f"not among the ingested feeds: {', '.join(unknown)}")
+        optional = {feed: [field for name, field in added if name == feed.name] for feed in FEEDS}
+        run_ingest(self._shop, self._feeds, self.options.interval, optional)
 
     def commits(self) -> DataFrame:
         """List the ingest's commits with their backlog and delay, the latest first."""
@@ -103,13 +106,15 @@ class Commands:
 
     def show(self) -> DataFrame:
         """Show a live result as it stands."""
-        return LIVE_JOBS[self.options.name](self._shop).result()
+        return LIVE_JOBS[self.options.name](self._shop).current()
 
     def sql(self) -> DataFrame:
-        """Run Spark SQL over the warehouse's tables. from_iso8601_timestamp reads order dates."""
-        spark = self._with_all_tables().spark
-        register_sql_functions(spark)
-        return spark.sql(self.options.statement)
+        """Answer a statement of Spark SQL over the warehouse's tables. Writes are refused."""
+        statement, allow_writes = self.options.statement, self.options.allow_writes
+        try:
+            return adhoc.answer(self._with_all_tables(), statement, allow_writes)
+        except adhoc.WriteRefused as refusal:
+            raise SystemExit(f"{refusal}; --allow-writes runs it all the same") from None
 
     def queries(self) -> None:
         """List the ready-made queries."""
@@ -160,9 +165,9 @@ class Commands:
 
     def _with_all_tables(self) -> Warehouse:
         warehouse = self._shop.warehouse
-        set_up_lake(warehouse)
         if isinstance(warehouse, ParquetWarehouse):
             warehouse.recover_tables()
+        set_up_lake(warehouse)
         return warehouse
 
 
@@ -202,7 +207,8 @@ def parser() -> argparse.ArgumentParser:
     send = command(Commands.send, _OUTBOX)
     send.add_argument("feeds", nargs=1, choices=_FEED_NAMES)
     send.add_argument("path")
-    command(Commands.ingest, _MESSAGES, _WAREHOUSE, feeds=True, stream=True)
+    ingest = command(Commands.ingest, _MESSAGES, _WAREHOUSE, feeds=True, stream=True)
+    ingest.add_argument("--optional-field", help="FEED=NAME: store a new field as text", **pairs)
     command(Commands.commits, _MESSAGES, _WAREHOUSE, feeds=True)
     backfill = command(Commands.backfill, _MESSAGES, _WAREHOUSE, feeds=True)
     backfill.add_argument("--salvaged", action="store_true", help="use mended rejected messages")
@@ -211,7 +217,9 @@ def parser() -> argparse.ArgumentParser:
     live = command(Commands.live, _MESSAGES, _WAREHOUSE, stream=True)
     live.add_argument("names", nargs="+", choices=LIVE_JOBS)
     command(Commands.show, _WAREHOUSE).add_argument("name", choices=LIVE_JOBS)
-    command(Commands.sql, _WAREHOUSE).add_argument("statement")
+    sql = command(Commands.sql, _WAREHOUSE)
+    sql.add_argument("statement")
+    sql.add_argument("--allow-writes", action="store_true", help="let the statement change tables")
     command(Commands.queries)
     command(Commands.describe).add_argument("name", choices=all_queries(), metavar="NAME")
     query = command(Commands.query, _LAKE)

@@ -1,3 +1,6 @@
+from datetime import datetime, timedelta, timezone
+from unittest.mock import patch
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -5,7 +8,7 @@ from ordertide.cli import main
 from ordertide.feeds import ORDER_ITEMS, ORDERS, PRODUCTS
 from ordertide.plans import all_queries, sql
 from ordertide.streaming.ingest import REJECTED_TABLE
-from tests.support import as_messages, assert_matches_sql, deliver
+from tests.support import as_messages, assert_matches_sql, deliver, message, write_export
 
 
 @pytest.fixture(autouse=True)
@@ -66,6 +69,64 @@ def test_own_sql_can_read_order_dates(run, tmp_path):
         run("sql", "SELECT from_iso8601_timestamp('10:00')")
 
 
+def test_own_sql_writes_only_when_asked_to(run, tmp_path):
+    statement = f"CREATE VIEW {tmp_path.name}.mine AS SELECT 1 AS id"
+    with pytest.raises(SystemExit, match="--allow-writes"):
+        run("sql", statement)
+    assert "mine" not in run("tables")
+    run("sql", "--allow-writes", statement)
+    assert "mine" in run("tables")
+
+
+def test_an_order_is_no_alert_while_its_hour_lasts(run, tmp_path):
+    now = datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
+    sent = {111111: now, 222222: now - timedelta(hours=2)}
+    orders = [message(ORDERS, order_id, time, order_id, 1, "") for order_id, time in sent.items()]
+    deliver(tmp_path / "topics", ORDERS, orders)
+    run("live", "orders_without_lines", "--once")
+    shown = run("show", "orders_without_lines")
+    assert "222222" in shown and "111111" not in shown
+
+
+def test_daily_sales_beside_the_ingest_count_history_and_each_message_once(run, tmp_path):
+    history = {ORDERS: [(1, 1, "2025-07-01")], ORDER_ITEMS: [(1, 1, 3, 1, 37)]}
+    run("--export", write_export(tmp_path / "export", history), "set-up")
+    sent, topics = datetime(2025, 7, 1), tmp_path / "topics"
+    deliver(topics, ORDERS, [message(ORDERS, 0, sent, 7, 1, "2025-07-01")])
+    deliver(topics, ORDER_ITEMS, [message(ORDER_ITEMS, 0, sent, 2, 7, 3, 2, 450)])
+    run("ingest", "--once")
+    run("live", "daily_sales", "--once")
+    assert "|937 " in run("report", "Total Revenue")
+    assert "|937 " in run("show", "daily_sales")
+
+
+def test_a_new_field_is_stored_and_found_again_by_a_new_catalog(spark, run, tmp_path):
+    payload = '{"order_id": 1, "customer_id": 1, "order_date": "", "channel": "kiosk"}'
+    for optional in ([], ["--optional-field", "orders=channel"]):
+        deliver(tmp_path / "topics", ORDERS, as_messages([payload]))
+        run("ingest", "--once", "--feeds", "orders", *optional)
+    spark.sql(f"DROP NAMESPACE {tmp_path.name} CASCADE")
+    assert "|2       |1 " in run("sql", "SELECT count(*), count(channel) FROM orders")
+
+
+def test_the_rest_catalog_is_bound_to_the_session(spark, run, tmp_path, settings):
+    catalog = "spark.sql.catalog.iceberg"
+    expected = {
+        catalog: "org.apache.iceberg.spark.SparkCatalog",
+        f"{catalog}.type": "rest",
+        f"{catalog}.uri": "http://catalog.example:8181",
+        f"{catalog}.warehouse": str(tmp_path / "lake"),
+    }
+    settings(dict.fromkeys(expected, "not yet set"))
+    with patch.object(type(spark), "sql") as statements:
+        run("--iceberg-rest", "http://catalog.example:8181", "namespaces")
+    assert {key: spark.conf.get(key) for key in expected} == expected
+    assert [each.args for each in statements.call_args_list] == [
+        ("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(?)", [f"iceberg.{tmp_path.name}"]),
+        ("SHOW NAMESPACES IN iceberg",),
+    ]
+
+
 def test_mended_messages_are_backfilled_once(run, tmp_path):
     # A made-up message with a trailing comma.
     payload = '{"product_id": 1, "product_name": "Saw", "category": "Tools", "price": 9,}'
