@@ -23,7 +23,8 @@ _ANY_VALUE = """'"0{['"""
 
 # `expects` lists the kinds that may come next, and `open` the brackets to close, innermost first.
 _AFTER_TOKEN = f"""CASE
-    WHEN NOT contains(at.expects, kind) OR octet_length(at.open) > {MAX_DEPTH} THEN array('', at.open)
+    WHEN NOT contains(at.expects, kind) OR octet_length(at.open) > {MAX_DEPTH}
+        THEN array('', at.open)
     WHEN kind = '{{' THEN array('"}}', '}}' || at.open)
     WHEN kind = '[' THEN array({_ANY_VALUE} || ']', ']' || at.open)
     WHEN kind = at.open THEN array('', '')
@@ -42,7 +43,8 @@ def abridged(names: Sequence[str]) -> str:
     """
     wanted = f"array({', '.join(map(repr, names))})"
     start = f"""named_struct(
-        'expects', '{{', 'open', '', 'name', '', 'found', array_repeat(string(NULL), {len(names)}))"""
+        'expects', '{{', 'open', '', 'name', '',
+        'found', array_repeat(string(NULL), {len(names)}))"""
     is_name = "at.open = '}' AND next[0] = ':'"
     is_value = f"at.open = '}}' AND at.expects = {_ANY_VALUE}"
     emptied = "CASE kind WHEN '{' THEN '{}' WHEN '[' THEN '[]' ELSE token END"
@@ -51,13 +53,15 @@ def abridged(names: Sequence[str]) -> str:
         'name', IF({is_name}, string(try_parse_json(token)), at.name),
         'found', zip_with({wanted}, at.found,
             (name, earlier) -> IF({is_value} AND name = at.name, {emptied}, earlier)))"""
-    step = f"transform(array({_KIND}), kind -> transform(array({_AFTER_TOKEN}), next -> {state})[0])[0]"
+    given_kind = f"transform(array({_AFTER_TOKEN}), next -> {state})[0]"
+    step = f"transform(array({_KIND}), kind -> {given_kind})[0]"
 
     def spelled(value: str) -> str:
-        members = f"""zip_with({wanted}, at.found, (name, token) -> '"' || name || '":' || {value})"""
+        member = f"""'"' || name || '":' || {value}"""
+        members = f"zip_with({wanted}, at.found, (name, token) -> {member})"
         return f"'{{' || array_join({members}, ',') || '}}'"
 
-    stand_in = """CASE WHEN token LIKE '"%' THEN '""' WHEN token RLIKE '^[-0-9]' THEN '0' ELSE token END"""
+    stand_in = """IF(token LIKE '"%', '""', IF(token RLIKE '^[-0-9]', '0', token))"""
     result = f"struct({spelled('token')} AS text, try_parse_json({spelled(stand_in)}) AS document)"
     return f"""aggregate(regexp_extract_all(payload, r'{_TOKEN}', 1), {start},
         (at, token) -> {step}, at -> IF(at.expects || at.open = '', {result}, NULL))"""

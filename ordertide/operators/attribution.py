@@ -95,7 +95,7 @@ def _in_cities(sales: DataFrame, order_cities: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Crowd:
-    """The crowded accounts' `sizes` and distinct `labels`, and how many keepers an order can have."""
+    """The crowded accounts' `sizes` and distinct `labels`, and the most `keepers` of an order."""
 
     sizes: DataFrame
     labels: DataFrame
@@ -110,7 +110,9 @@ class _Crowd:
         sizes = crowded(labels)
         # Counting rows needs only the ids, and often settles it.
         keepers = 0 if crowded(customers).isEmpty() else len(sizes.take(MAX_KEEPERS))
-        return cls(sizes, lookup(labels, sizes, "customer_id", "semi"), keepers) if keepers else None
+        if not keepers:
+            return None
+        return cls(sizes, lookup(labels, sizes, "customer_id", "semi"), keepers)
 
     def hand_over(self, claims: DataFrame) -> DataFrame:
         """Add whether the account `is_keeper` of the order, and the keepers `before` it."""

@@ -49,7 +49,8 @@ class Baskets:
     def __init__(self, items: DataFrame, small_size: int = SMALL_BASKET):
         self.small_size = small_size
         self._items = materialize(items.select(*_ITEM).distinct())
-        self._orders = materialize(self._items.groupBy("product_id").agg(F.expr("count(*) AS orders")))
+        per_product = self._items.groupBy("product_id")
+        self._orders = materialize(per_product.agg(F.expr("count(*) AS orders")))
 
     def count(self) -> int:
         return self._items.select("order_id").distinct().count()
@@ -100,7 +101,7 @@ class Baskets:
         return _total(found).where(f"shared_orders >= {min_orders}")
 
     def _pairs_in_tiles(self, items: DataFrame) -> DataFrame:
-        """Make each pair of a large basket once, in tasks that get one or two small blocks of it."""
+        """Make each pair of a large basket once, in tasks that get one or two small blocks."""
         block = f"pmod(xxhash64(product_id), ceil(basket_size / {self.small_size})) AS block"
         blocks = reusable(
             items.groupBy("order_id", F.expr(block)).agg(

@@ -5,7 +5,7 @@ Every row gets the first outcome that applies:
     repeat           a copy of a row, of which one goes on
     lost_id          one of its ids is 0
     unreadable_date  an order whose date names no time
-    id_conflict      an order that shares its id; a customer or product that shares it with a greater
+    id_conflict      its id is also that of another order, or of a greater customer or product
     orphan           it refers to an id that has no clean row
     clean            none of these
 """
@@ -57,7 +57,8 @@ def _judge(source: DataFrame, feed: Feed, judged: Mapping[Feed, DataFrame]) -> D
         whole = f"struct({', '.join(feed.columns)})"
         best = f"max({whole})" if feed in MASTER_DATA else f"IF(count(*) = 1, max({whole}), NULL)"
         winners = _clean(rows).groupBy(feed.id_column).agg(F.expr(f"{best} AS winner"))
-        rows = _unless(lookup(rows, winners, feed.id_column, "left"), f"winner = {whole}", "id_conflict")
+        rows = lookup(rows, winners, feed.id_column, "left")
+        rows = _unless(rows, f"winner = {whole}", "id_conflict")
     for other in _REFERENCES[feed]:
         known = _clean(judged[other]).select(other.id_column, F.lit(True).alias("known"))
         rows = _unless(rows.join(known, other.id_column, "left"), "known", "orphan").drop("known")
@@ -69,7 +70,8 @@ def _clean(rows: DataFrame) -> DataFrame:
 
 
 def _unless(rows: DataFrame, condition: str, fault: str) -> DataFrame:
-    return rows.withColumn("outcome", F.expr(f"coalesce(outcome, IF({condition}, NULL, '{fault}'))"))
+    outcome = f"coalesce(outcome, IF({condition}, NULL, '{fault}'))"
+    return rows.withColumn("outcome", F.expr(outcome))
 
 
 def _store(warehouse: Warehouse, feed: Feed, source: DataFrame, judged: DataFrame) -> DataFrame:

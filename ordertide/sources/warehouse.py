@@ -150,7 +150,8 @@ class ParquetWarehouse(Warehouse):
 
     def _parts(self, table: str) -> list[str]:
         location = self.folder / table
-        return [part.path for name in location.children() for part in fewest_folders(location / name)]
+        commits = (location / name for name in location.children())
+        return [part.path for commit in commits for part in fewest_folders(commit)]
 
     def _appended_schema(self, table: str) -> StructType:
         """Asking the catalog, unlike opening the table, does not list every commit."""

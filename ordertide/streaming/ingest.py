@@ -59,7 +59,7 @@ class Ingest(StreamJob):
         with cached(batch):
             self._append_rows(batch, batch_id)
             notes = self._notes(batch, batch_id)
-            concurrently(self.spark, lambda table: self.append(table, notes[table], batch_id), notes)
+            concurrently(self.spark, lambda name: self.append(name, notes[name], batch_id), notes)
 
     def result(self) -> DataFrame:
         return self.warehouse.table(self.feed.name)

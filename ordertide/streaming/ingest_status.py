@@ -47,7 +47,9 @@ def commit_history(shop: Shop, feeds: Iterable[Feed] = FEEDS) -> DataFrame:
     records = shop.warehouse.table(COMMITS_TABLE)
     ends = [F.max(name).alias(name) for name in ("last_offset", "newest_published_at")]
     commits = records.groupBy("table_name", "batch_id", "committed_at").agg(
-        *sums("messages", "appended", "rejected"), F.min("first_offset").alias("first_offset"), *ends
+        *sums("messages", "appended", "rejected"),
+        F.min("first_offset").alias("first_offset"),
+        *ends,
     )
     reached = records.groupBy("table_name", "topic_partition").agg(*ends).dropna().collect()
     heads = union_all(

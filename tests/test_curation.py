@@ -13,7 +13,13 @@ LAKE = {
         (2, 2, "2025-07-02"),
         (3, 99, "2025-07-01"),
     ],
-    ORDER_ITEMS: [(1, 1, 5, 2, 9), (1, 1, 5, 1, 9), (2, 1, 6, 1, 9), (3, 2, 5, 1, 9), (0, 1, 5, 1, 9)],
+    ORDER_ITEMS: [
+        (1, 1, 5, 2, 9),
+        (1, 1, 5, 1, 9),
+        (2, 1, 6, 1, 9),
+        (3, 2, 5, 1, 9),
+        (0, 1, 5, 1, 9),
+    ],
 }
 
 

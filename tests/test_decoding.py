@@ -132,13 +132,13 @@ def test_bad_messages_are_reported_whole_and_never_ingested(spark):
 
 
 def test_no_size_of_a_valid_message_rejects_it(spark):
-    long_text = "\\n" + "x" * 21_000_000
-    extras = [f'"deep": {"[" * 1001}{"]" * 1001}', f'"{"n" * 50_001}": 1', f'"note": "{long_text[2:]}"']
+    long_text, deep = "x" * 21_000_000, "[" * 1001 + "]" * 1001
+    extras = [f'"deep": {deep}', f'"{"n" * 50_001}": 1', f'"note": "{long_text}"']
     payloads = [GOOD.replace("}", f", {extra}}}") for extra in extras]
     payloads.append(GOOD.replace("1", "1" + "0" * 999 + "1"))
     payloads += [payload.replace(": 2,", ': "2",') for payload in payloads]
-    rows = decoded(spark, ORDERS, [*payloads, GOOD.replace("x", long_text)])
-    assert rows.pop(len(payloads)) == (1, 2, "\n" + long_text[2:])
+    rows = decoded(spark, ORDERS, [*payloads, GOOD.replace("x", "\\n" + long_text)])
+    assert rows.pop(len(payloads)) == (1, 2, "\n" + long_text)
     assert rows == dict.fromkeys(range(len(payloads)), (1, 2, "x"))
     assert decoded(spark, ORDERS, [payloads[0].replace("]]", "]}", 1), payloads[3][:-1]]) == {}
 

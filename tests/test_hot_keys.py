@@ -102,9 +102,9 @@ def test_the_names_of_crowded_ids_are_not_paired_with_their_shared_orders(
     """Accounts from 0 down go by every name and claim every order. Each order has an owner too."""
     size = 100_000 // owner_names
     ids = spark.range(1, size + 1)
-    crowd = ids.selectExpr("id", f"explode(sequence(0L, {1 - crowded})) AS customer_id", "id AS name")
-    owned = f"explode(sequence(id, id + {owner_names - 1})) AS name"
-    owners = ids.selectExpr("id", "id AS customer_id", owned).crossJoin(spark.range(resends).select())
+    crowd = ids.selectExpr("id", f"explode(sequence(0L, {1 - crowded})) customer_id", "id AS name")
+    owners = ids.selectExpr("id", "id", f"explode(sequence(id, id + {owner_names - 1}))")
+    owners = owners.crossJoin(spark.range(resends).select())
     claims = crowd.union(owners).withColumn("name", F.expr(f"string(name % {size})"))
     customers = claims.selectExpr("customer_id", "name AS customer_name", "name AS city")
     orders = claims.selectExpr("id AS order_id", "customer_id").distinct()
