@@ -7,18 +7,25 @@ packed again, each as one item, until a single node is left.
 
 from bisect import bisect_left, insort
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+from tokenizers import Tokenizer
 
-from ordertide.llm.tokens import SEQUENCE_TOKENS
+from ordertide.llm.tokens import cut_pieces, default_tokenizer
 from ordertide.operators.combine import union_all
 from ordertide.session import materialize
 
+SEQUENCE_TOKENS = 1024
+END_OF_DOCUMENT = 2
+
 # A sequence is final once it is this full.
 NEARLY_FULL = 0.98
 
@@ -27,6 +34,41 @@ NEARLY_FULL = 0.98
 WINDOW_PIECES = 16_384
 FAN_IN = 16
 
+_PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
+_PLACEMENT = "length long, node int, sequence_id long, offset long, is_final boolean"
+
+# A sequence is named after its first piece: the partition, and below it the piece's place there.
+_PLACE_BITS = 33
+
+
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_file: str | Path | None = None,
+    capacity: int = SEQUENCE_TOKENS,
+    end_id: int = END_OF_DOCUMENT,
+    keep_ids: bool = True,
+) -> DataFrame:
+    """Tokenize each row of `docs`, end it with `end_id`, and pack it like `pack_pieces`.
+
+    Only a document longer than `capacity` is cut, and all its pieces but the first are full. Each
+    has `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length`, `ids_crc32`
+    and, with `keep_ids`, the `ids` themselves (unsigned 32 bits each, little-endian).
+
+    A null or empty text is one piece of `end_id`. Null ids and repeated rows are ordinary, and
+    other columns are ignored. The tokenizer's file need only exist where the job is submitted.
+    """
+    definition = Path(tokenizer_file or default_tokenizer()).read_text(encoding="utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    piece = StructType.fromDDL(f"{_PIECE}, ids binary" if keep_ids else _PIECE)
+
+    def first_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cut = cut_pieces(batches, Tokenizer.from_str(shared.value), capacity, end_id)
+        rows = ((some.select(piece.names).to_struct_array(), some["length"]) for some in cut)
+        return _pack_partition(rows, capacity)
+
+    texts = docs.selectExpr("bigint(doc_id)", "make_valid_utf8(text) AS text")
+    return _merged_up(texts.mapInArrow(first_level, _level_schema(piece)), capacity)
+
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """`pieces` with the `sequence_id` they go to and their `offset` in it, without gaps from 0.
@@ -37,29 +79,16 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     """
     length = F.zeroifnull("length").cast("long")
     misfit = F.raise_error(f"a piece's length must lie between 0 and {capacity}")
-    alone = pieces.select(
-        F.struct("*").alias("row"),
-        F.when(length.between(0, capacity), length).otherwise(misfit).alias("length"),
-        F.spark_partition_id().alias("node"),
-        F.monotonically_increasing_id().alias("sequence_id"),
-        F.lit(0).cast("long").alias("offset"),
-        F.lit(False).alias("is_final"),
+    checked = F.when(length.between(0, capacity), length).otherwise(misfit)
+    first_level = pieces.select(F.struct("*").alias("row"), checked.alias("length")).mapInArrow(
+        lambda batches: _pack_partition((batch.columns for batch in batches), capacity),
+        _level_schema(pieces.schema),
     )
-    level = materialize(alone.mapInArrow(lambda rows: _pack_partition(rows, capacity), alone.schema))
-    finished = []
-    while not level.where("NOT is_final AND node > 0").isEmpty():
-        finished.append(level.where("is_final"))
-        parents = level.where("NOT is_final").withColumn("node", F.expr(f"int(node div {FAN_IN})"))
-        level = materialize(
-            parents.groupBy("node").applyInArrow(lambda rows: _repack(rows, capacity), level.schema)
-        )
-    row = F.col("row").withField("sequence_id", F.col("sequence_id"))
-    row = row.withField("offset", F.col("offset"))
-    return union_all([*finished, level]).select(row.alias("row")).select("row.*")
+    return _merged_up(first_level, capacity)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed `cut_pieces`: its `ids`, and whose `pieces` lie where."""
+    """One row per sequence of `pack_documents`: its `ids`, and whose `pieces` lie where."""
     piece = F.struct("offset", "length", "doc_id", "start", "ids")
     in_order = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece)).alias("parts"))
     return in_order.select(
@@ -91,11 +120,38 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return leaders, offsets
 
 
-def _pack_partition(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
-    """Pack window after window, each together with what the one before left underfull."""
-    window = []
-    for batch in batches:
-        window.append(batch)
+def _level_schema(piece: StructType) -> StructType:
+    return StructType([StructField("row", piece), *StructType.fromDDL(_PLACEMENT)])
+
+
+def _merged_up(first_level: DataFrame, capacity: int) -> DataFrame:
+    finished, level = [], materialize(first_level)
+    while not level.where("NOT is_final AND node > 0").isEmpty():
+        finished.append(level.where("is_final"))
+        parents = level.where("NOT is_final").withColumn("node", F.expr(f"int(node div {FAN_IN})"))
+        level = materialize(
+            parents.groupBy("node").applyInArrow(lambda rows: _repack(rows, capacity), level.schema)
+        )
+    row = F.col("row").withField("sequence_id", F.col("sequence_id"))
+    row = row.withField("offset", F.col("offset"))
+    return union_all([*finished, level]).select(row.alias("row")).select("row.*")
+
+
+def _pack_partition(
+    pieces: Iterable[tuple[pa.Array, pa.Array]], capacity: int
+) -> Iterator[pa.RecordBatch]:
+    """Pack rows by their lengths in windows, each with what the one before left underfull."""
+    node, window = TaskContext.get().partitionId(), []
+    next_id = node << _PLACE_BITS
+    for rows, lengths in pieces:
+        alone = {
+            "node": np.full(len(rows), node, np.int32),
+            "sequence_id": next_id + np.arange(len(rows)),
+            "offset": np.zeros(len(rows), np.int64),
+            "is_final": np.zeros(len(rows), bool),
+        }
+        window.append(pa.record_batch({"row": rows, "length": lengths, **alone}))
+        next_id += len(rows)
         if sum(map(len, window)) >= WINDOW_PIECES:
             packed = _repack(pa.Table.from_batches(window), capacity).to_batches()
             yield from (part.filter(part["is_final"]) for part in packed)

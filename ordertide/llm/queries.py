@@ -12,11 +12,10 @@ from ordertide.llm.exact_dedup import mark_exact_copies
 from ordertide.llm.jaccard_join import jaccard_join
 from ordertide.llm.language_id import identify_languages, train_language_model
 from ordertide.llm.licenses import scan_licenses
-from ordertide.llm.packing import pack_pieces
+from ordertide.llm.packing import pack_documents
 from ordertide.llm.quality import score_quality
 from ordertide.llm.sharding import assign_shards, text_size
 from ordertide.llm.substring_dedup import remove_repeated_passages
-from ordertide.llm.tokens import cut_pieces
 from ordertide.llm.warc import list_captures, read_chunks, write_archives
 from ordertide.session import configure, work_folder
 
@@ -85,8 +84,7 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies among the training sequences of 1024 tokens."""
-    pieces = cut_pieces(read_table(spark, folder, "documents"))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack_documents(read_table(spark, folder, "documents"), keep_ids=False)
 
 
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:

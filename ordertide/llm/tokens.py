@@ -1,26 +1,23 @@
-"""Documents as pieces of token ids that fit a training sequence."""
+"""Inside a task: documents as pieces of token ids that fit a training sequence."""
 
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from pathlib import Path
 from string import ascii_letters, digits, punctuation
-from struct import pack
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, pre_tokenizers
 
-from ordertide.llm.arrays import bounds_of, byte_strings, ranges, raw_bytes, rows_of
-from ordertide.llm.batches import Columns, map_batches, text_blocks
+from ordertide.llm.arrays import bounds_of, byte_strings, ranges, raw_bytes, rows_of, run_bounds
+from ordertide.llm.batches import text_blocks
 
-SEQUENCE_TOKENS = 1024
-END_OF_DOCUMENT = 2
-
-# A task forgets the ids of the fragments it has seen once they are this many.
-_CACHED_FRAGMENTS = 500_000
-
-_ID_BYTES = 4
+# Equal fragments are encoded once per this much text, and in runs of about that much.
+_SHARING_BYTES = 16 << 20
+_RUN_BYTES = 1 << 10
 
 
 def default_tokenizer() -> Path:
@@ -29,30 +26,14 @@ def default_tokenizer() -> Path:
 
 
 def cut_pieces(
-    docs: DataFrame,
-    tokenizer_file: str | Path | None = None,
-    capacity: int = SEQUENCE_TOKENS,
-    end_id: int = END_OF_DOCUMENT,
-) -> DataFrame:
-    """Tokenize each row of `docs`, append `end_id`, and cut what is longer than `capacity`.
-
-    Gives `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length` and `ids`
-    (unsigned 32 bits each, little-endian). All pieces of a document but the first are full. A null
-    or empty text is one piece of `end_id`. Null ids and repeated rows are ordinary, and other
-    columns are ignored. The tokenizer's file need only exist where the job is submitted.
-    """
-    definition = Path(tokenizer_file or default_tokenizer()).read_text(encoding="utf-8")
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
-
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        encoder = FragmentEncoder(Tokenizer.from_str(shared.value))
-        for block in (batch[rows] for batch in batches for rows in text_blocks(batch["text"])):
-            ids, bounds = encoder.encode(block["text"])
-            ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
-            yield _pieces(block["doc_id"], ids, bounds, capacity)
-
-    schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_batches(docs.select("doc_id", "text"), tokenize, schema)
+    docs: Iterable[pa.RecordBatch], tokenizer: Tokenizer, capacity: int, end_id: int
+) -> Iterator[pa.RecordBatch]:
+    """Tokenize each text, append `end_id`, and cut it so that all pieces but the first are full."""
+    encoder = FragmentEncoder(tokenizer)
+    for some in (batch[x] for batch in docs for x in text_blocks(batch["text"], _SHARING_BYTES)):
+        for rows, ids, bounds in encoder.encode(some["text"]):
+            ended = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+            yield _pieces(some["doc_id"][rows], *ended, capacity)
 
 
 class FragmentEncoder:
@@ -68,29 +49,45 @@ class FragmentEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer, self._may_cut = tokenizer, _is_plain_byte_level(tokenizer)
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, without special tokens added, and the texts' bounds among them."""
-        data, text_bounds = raw_bytes(texts)
-        cuts = _fragment_bounds(data, text_bounds) if self._may_cut else np.unique(text_bounds)
-        fragments = byte_strings(data, cuts).dictionary_encode()
-        table, offsets = raw_bytes(self._ids(fragments.dictionary.to_numpy(False).tolist()))
-        entry, offsets = fragments.indices.to_numpy(), offsets // _ID_BYTES
-        counts = np.diff(offsets)[entry]
-        ids = table.view("<u4")[ranges(offsets[entry], counts)]
-        return ids, bounds_of(counts)[np.searchsorted(cuts, text_bounds)]
-
-    def _ids(self, fragments: list[bytes]) -> pa.Array:
-        known = self._known
-        if len(known) > _CACHED_FRAGMENTS:
-            known.clear()
-        new = [fragment for fragment in fragments if fragment not in known]
-        texts = [fragment.decode(errors="replace") for fragment in new]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        for fragment, encoding in zip(new, encodings, strict=True):
-            known[fragment] = pack(f"<{len(encoding)}I", *encoding.ids)
-        return pa.array([known[fragment] for fragment in fragments], pa.large_binary())
+        self._token_bytes = _token_bytes(tokenizer) if self._may_cut else None
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Block by block: the rows, their ids without special tokens added, and their bounds."""
+        blocks = list(text_blocks(texts))
+        if not self._may_cut:
+            yield from ((rows, *self._encode_each(*raw_bytes(texts[rows]))) for rows in blocks)
+            return
+        fragments, text_bounds = zip(*(_fragments(texts[rows]) for rows in blocks), strict=True)
+        firsts = bounds_of(list(map(len, fragments)))
+        fragments = pa.concat_arrays(fragments).dictionary_encode()
+        table, offsets = self._encode_distinct(*raw_bytes(fragments.dictionary))
+        sizes, entries = np.diff(offsets), np.split(fragments.indices.to_numpy(), firsts[1:-1])
+        for rows, entry, bounds in zip(blocks, entries, text_bounds, strict=True):
+            counts = sizes.take(entry)
+            yield rows, table[ranges(offsets.take(entry), counts)], bounds_of(counts)[bounds]
+
+    def _encode_distinct(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Encode fragments in runs, in which the tokenizer is sure to tell them apart again."""
+        is_safe = np.isin(bounds, _fragment_bounds(data, bounds[[0, -1]]), kind="table")
+        is_safe[:-1] &= np.diff(bounds) > 1
+        runs = np.union1d(bounds[~is_safe], bounds[run_bounds(bounds[:-1] // _RUN_BYTES)])
+        ids, _ = self._encode_each(data, runs)
+        return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
+
+    def _encode_each(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        raw, ids, ends = data.tobytes(), array("I"), [0]
+        for start, end in pairwise(bounds.tolist()):
+            text = raw[start:end].decode()
+            ids.fromlist(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+            ends.append(len(ids))
+        return np.array(ids, "<u4"), np.array(ends)
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes each id stands for. A byte-level token is spelled with one character each."""
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    sizes |= {n: len(x.content.encode()) for n, x in tokenizer.get_added_tokens_decoder().items()}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
@@ -100,10 +97,17 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(each.lstrip or each.rstrip or set(each.content) & set(" \n.,") for each in added)
+        and None not in map(tokenizer.token_to_id, splitter.alphabet())
+        and not any(x.lstrip or x.rstrip or set(x.content) & set(" \n.,") for x in added)
     )
 
 
+def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    data, text_bounds = raw_bytes(texts)
+    cuts = _fragment_bounds(data, text_bounds)
+    return byte_strings(data, cuts), np.searchsorted(cuts, text_bounds)
+
+
 def _fragment_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Only ASCII neighbours decide, since other characters may be letters, signs or spaces."""
     raw = data.tobytes()
@@ -120,15 +124,18 @@ def _fragment_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int) -> Columns:
+def _pieces(
+    doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int
+) -> pa.RecordBatch:
     counts = -(-np.diff(bounds) // capacity)
     doc, piece = rows_of(bounds_of(counts)), ranges(0, counts)
-    ends = bounds[doc + 1] - (counts[doc] - 1 - piece) * capacity
-    piece_bounds = np.concatenate(([0], ends))
-    return {
+    cuts = np.concatenate(([0], bounds[doc + 1] - (counts[doc] - 1 - piece) * capacity))
+    columns = {
         "doc_id": doc_ids.take(doc),
-        "piece": piece,
-        "start": piece_bounds[:-1] - bounds[doc],
-        "length": np.diff(piece_bounds),
-        "ids": byte_strings(ids, piece_bounds * _ID_BYTES),
+        "piece": piece.astype(np.int32),
+        "start": cuts[:-1] - bounds[doc],
+        "length": np.diff(cuts),
+        "ids_crc32": [crc32(ids[start:end]) for start, end in pairwise(cuts)],
+        "ids": byte_strings(ids, cuts * ids.itemsize).cast(pa.binary()),
     }
+    return pa.record_batch(columns)

@@ -12,8 +12,8 @@ from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
 from ordertide.llm import packing, queries
-from ordertide.llm.packing import assemble_sequences, best_fit, pack_pieces
-from ordertide.llm.tokens import FragmentEncoder, cut_pieces, default_tokenizer
+from ordertide.llm.packing import assemble_sequences, best_fit, pack_documents, pack_pieces
+from ordertide.llm.tokens import FragmentEncoder, default_tokenizer
 from tests.llm.corpus import DOCS, ODD_TEXTS, prose, with_clashing_columns
 from tests.support import bag, frame
 
@@ -35,8 +35,8 @@ def pieces_by_hand(tokenizer, rows: list[tuple]) -> list[tuple]:
     for doc_id, text in rows:
         ids = np.array([*ids_of(tokenizer, text), 2], "<u4")
         for number, end in enumerate(reversed(range(len(ids), 0, -1024))):
-            start = max(end - 1024, 0)
-            pieces.append((doc_id, number, start, end - start, ids[start:end].tobytes()))
+            piece = ids[max(end - 1024, 0) : end]
+            pieces.append((doc_id, number, end - len(piece), len(piece), crc32(piece)))
     return pieces
 
 
@@ -59,7 +59,7 @@ def test_fragments_give_the_tokenizers_own_ids(name):
     @settings(max_examples=500, deadline=None, database=None)
     @given(st.lists(TEXT, min_size=1, max_size=5))
     def check(texts):
-        ids, bounds = encoder.encode(pa.array(texts, pa.string()))
+        ((_, ids, bounds),) = encoder.encode(pa.array(texts, pa.string()))
         found = [row.tolist() for row in np.split(ids, bounds[1:-1])]
         assert found == [ids_of(tokenizer, text) for text in texts]
 
@@ -74,9 +74,10 @@ def test_best_fit_takes_the_tightest_bin():
 def test_sequences_hold_every_token_of_odd_documents(spark, tokenizer):
     texts = [*ODD_TEXTS, " a" * 1023, " a" * 1024, " a" * 2047, prose(1, 50_000)]
     rows = [*enumerate(texts), (None, "no id"), (50, "twice"), (50, "twice")]
-    packed = pack_pieces(cut_pieces(with_clashing_columns(frame(spark, rows, DOCS)).coalesce(2)))
+    packed = pack_documents(with_clashing_columns(frame(spark, rows, DOCS)).coalesce(2))
     placed = packed.collect()
     assert bag(row[:5] for row in placed) == bag(pieces_by_hand(tokenizer, rows))
+    assert all(crc32(row.ids) == row.ids_crc32 for row in placed)
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
     assert len(sequences) == sequence_count(placed)
     assert all(sequences[x.sequence_id][4 * x.offset :].startswith(x.ids) for x in placed)
@@ -84,8 +85,8 @@ def test_sequences_hold_every_token_of_odd_documents(spark, tokenizer):
 
 def test_underfull_sequences_are_merged_up_the_tree(spark, monkeypatch):
     monkeypatch.setattr(packing, "FAN_IN", 3)
-    pieces = with_clashing_columns(spark.range(12, numPartitions=12).selectExpr("id", "25 AS length"))
-    placed = pack_pieces(pieces, capacity=300).collect()
+    pieces = spark.range(12, numPartitions=12).selectExpr("id", "25 AS length")
+    placed = pack_pieces(with_clashing_columns(pieces), capacity=300).collect()
     assert sorted((row.id, row.node) for row in placed) == [(n, "mine") for n in range(12)]
     assert sequence_count(placed, 300) == 1
 
@@ -102,7 +103,7 @@ def test_small_windows_pack_nearly_as_well_as_one_global_best_fit(spark, monkeyp
 
 
 def test_no_pieces_and_a_piece_that_cannot_fit(spark):
-    assert pack_pieces(cut_pieces(frame(spark, [], DOCS))).collect() == []
+    assert pack_documents(frame(spark, [], DOCS)).collect() == []
     with pytest.raises(PySparkException, match="between 0 and 1024"):
         pack_pieces(frame(spark, [(1025,)], "length bigint"))
 
@@ -111,6 +112,5 @@ def test_the_sample_is_packed_with_little_waste(spark, data_root, tokenizer):
     folder = str(data_root / "sf0.001")
     placed = queries.sequence_packing(spark, folder).collect()
     rows = queries.read_table(spark, folder, "documents").select("doc_id", "text").collect()
-    expected = [(*piece[:4], crc32(piece[4])) for piece in pieces_by_hand(tokenizer, rows)]
-    assert bag(row[:5] for row in placed) == bag(expected)
+    assert bag(row[:5] for row in placed) == bag(pieces_by_hand(tokenizer, rows))
     assert sequence_count(placed) <= 1.02 * sum(row.length for row in placed) / 1024
