@@ -6,15 +6,13 @@ Its result is written as Parquet and read again, so a lost executor costs a part
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordertide.llm.decontamination import drop_contaminated
 from ordertide.llm.exact_dedup import drop_exact_copies
 from ordertide.llm.jaccard_join import drop_near_duplicates
-from ordertide.llm.packing import pack_pieces
+from ordertide.llm.packing import pack_documents
 from ordertide.llm.quality import drop_low_quality
 from ordertide.llm.queries import read_table
-from ordertide.llm.tokens import cut_pieces
 from ordertide.session import scratch_scope, work_folder
 
 
@@ -41,7 +39,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token `ids`, their checksum and its sequence."""
-    return pack_pieces(cut_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
+    return pack_documents(docs)
 
 
 STAGES = [
