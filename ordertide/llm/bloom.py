@@ -5,7 +5,7 @@ It never exceeds `MAX_FILTER_BYTES`; with more keys than that suits, it lets mor
 Keys are well-mixed 64-bit hashes, and all bits of a key lie in one word.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -22,7 +22,7 @@ from ordertide.session import materialize, scratch_scope
 MAX_FILTER_BYTES = 64 << 20
 
 # The filter of keys seen so far is cut into slices of this many keys, one slice to a task.
-SLICE_KEYS = 4 << 20
+SLICE_KEYS = 2 << 20
 
 _KEYS_PER_WORD = 4
 
@@ -66,8 +66,10 @@ def filter_of(rows: DataFrame, key: Column) -> BloomFilter:
     return BloomFilter(rows.sparkSession.sparkContext.broadcast(words.view(np.uint64)))
 
 
-def filter_of_repeats(rows: DataFrame, keys: Column, expected: int) -> BloomFilter:
-    """The filter of the keys that occur twice or more in the arrays `keys`.
+def filter_of_repeats(
+    rows: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray], expected: int
+) -> BloomFilter:
+    """The filter of the keys that `keys_of` gives twice or more for the batches of `rows`.
 
     The about `expected` keys run through a first filter that is spread over many tasks, so it
     can have any size. A key that finds its bits set there goes into the filter returned.
@@ -75,8 +77,8 @@ def filter_of_repeats(rows: DataFrame, keys: Column, expected: int) -> BloomFilt
     slices = expected // SLICE_KEYS + 1
     size = expected // slices // _KEYS_PER_WORD + 1
     probes = map_batches(
-        rows.select(keys.alias("keys")),
-        lambda batches: (_by_slice(_keys(batch), slices) for batch in batches),
+        rows,
+        lambda batches: (_by_slice(keys_of(batch).view(np.uint64), slices) for batch in batches),
         "slice int, keys array<long>",
     )
     repeats = map_batches(
@@ -104,10 +106,6 @@ def without_listed(docs: DataFrame, listed: DataFrame) -> DataFrame:
     return docs.where(~suspect).union(cleared)
 
 
-def _keys(batch: pa.RecordBatch) -> np.ndarray:
-    return batch["keys"].flatten().to_numpy().view(np.uint64)
-
-
 def _places(keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     bits = reduce(np.bitwise_or, (np.uint64(1) << (keys >> at & 63) for at in _BIT_PLACES))
     return (keys >> _WORD_PLACE) % size, bits
@@ -125,7 +123,8 @@ def _by_slice(keys: np.ndarray, slices: int) -> Columns:
 def _seen_before(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[Columns]:
     seen = np.zeros(size, np.uint64)
     for batch in batches:
-        keys, counts = np.unique(_keys(batch), return_counts=True)
+        arrived = batch["keys"].flatten().to_numpy().view(np.uint64)
+        keys, counts = np.unique(arrived, return_counts=True)
         word, bits = _places(keys, size)
         yield {"key": keys[(counts > 1) | (seen[word] & bits == bits)].view(np.int64)}
         np.bitwise_or.at(seen, word, bits)

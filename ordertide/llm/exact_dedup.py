@@ -58,7 +58,8 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
 
 def _maybe_repeated(rows: DataFrame, digest: Column) -> Column:
     key = F.xxhash64(digest)
-    return filter_of_repeats(rows, F.array(key), rows.count()).might_hold(key)
+    repeats = filter_of_repeats(rows.select(key), lambda batch: batch[0].to_numpy(), rows.count())
+    return repeats.might_hold(key)
 
 
 def _digest() -> Column:

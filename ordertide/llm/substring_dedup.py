@@ -103,8 +103,9 @@ def _repeated_windows(docs: DataFrame, rule: PassageRule) -> DataFrame:
     def windows_of(words: Words) -> Windows:
         return compact_windows(*words.shingles(rule.shingle_words), rule.width, rule.hashes)
 
-    def keys(block: pa.RecordBatch) -> Columns:
-        return {"keys": [windows_of(Words.of(block["text"])).key.view(np.int64)]}
+    def keys(batch: pa.RecordBatch) -> np.ndarray:
+        texts = batch["text"]
+        return np.concatenate([windows_of(Words.of(texts[x])).key for x in text_blocks(texts)])
 
     def suspects(block: pa.RecordBatch) -> Columns:
         words = Words.of(block["text"])
@@ -114,8 +115,7 @@ def _repeated_windows(docs: DataFrame, rule: PassageRule) -> DataFrame:
 
     text_bytes = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     expected = text_bytes // _TYPICAL_WORD_BYTES * 2 * rule.hashes // rule.width
-    all_keys = map_text_blocks(docs.select("text"), keys, "keys array<long>")
-    repeats = filter_of_repeats(all_keys, F.col("keys"), expected)
+    repeats = filter_of_repeats(docs.select("text"), keys, expected)
     return map_text_blocks(docs, suspects, _WINDOW)
 
 

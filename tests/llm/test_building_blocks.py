@@ -46,7 +46,7 @@ def test_no_repeat_is_missed_by_a_filter_of_any_size(spark, monkeypatch, filter_
     monkeypatch.setattr(bloom, "SLICE_KEYS", 10_000)
     monkeypatch.setattr(bloom, "MAX_FILTER_BYTES", filter_bytes)
     rows, key = spark.range(30_000, numPartitions=3), F.xxhash64(F.col("id") % 29_000)
-    repeats = bloom.filter_of_repeats(rows, F.array(key), 30_000)
+    repeats = bloom.filter_of_repeats(rows.select(key), lambda batch: batch[0].to_numpy(), 30_000)
     suspects = {row.id for row in rows.where(repeats.might_hold(key)).collect()}
     assert suspects >= {*range(1000), *range(29_000, 30_000)}
     assert repeats.words.value.nbytes <= filter_bytes
