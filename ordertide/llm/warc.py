@@ -109,7 +109,9 @@ def _records(pages: DataFrame) -> DataFrame:
         .distinct()
     )
     named = records.withColumn("record_id", _record_id("page_id"))
-    return named.join(materialize(revisits), "record_id", "left")
+    # In a fixed order, a retried task fills the same files as the attempt that it replaces.
+    joined = named.join(materialize(revisits), "record_id", "left")
+    return joined.sortWithinPartitions("page_id", "record_id", "url")
 
 
 def _record_id(page_id: str) -> Column:
@@ -133,7 +135,8 @@ def _chunks(records: DataFrame, chunk_bytes: int) -> DataFrame:
         F.unhex(F.sha1("payload")).alias("sha1"),
         F.when(F.isnull("refers_to"), pieces).otherwise(F.array(F.lit(b""))).alias("pieces"),
     )
-    return described.select("*", F.posexplode("pieces").alias("chunk_number", "data")).drop("pieces")
+    chunk = F.posexplode("pieces").alias("chunk_number", "data")
+    return described.select("*", chunk).drop("pieces")
 
 
 def _write_partition(
