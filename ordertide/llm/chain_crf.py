@@ -138,5 +138,5 @@ def _spliced(words: Words, chance: np.random.Generator) -> np.ndarray:
     needed = _CHAINS * _CHAIN_WORDS
     texts = chance.choice(np.flatnonzero(words.counts), needed)
     starts = chance.integers(words.bounds[texts], words.bounds[texts + 1])
-    sizes = np.minimum(chance.geometric(1 / _SNIPPET_WORDS, needed), words.bounds[texts + 1] - starts)
-    return ranges(starts, sizes)[:needed]
+    sizes = chance.geometric(1 / _SNIPPET_WORDS, needed)
+    return ranges(starts, np.minimum(sizes, words.bounds[texts + 1] - starts))[:needed]

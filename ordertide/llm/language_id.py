@@ -52,7 +52,8 @@ def train_language_model(
     places = F.greatest(F.length("text") - excerpt_characters + 1, F.lit(1))
     start = F.pmod(F.xxhash64("text"), places).cast("int") + 1
     excerpts = sample.withColumn("text", F.substring("text", start, F.lit(excerpt_characters)))
-    rows = excerpts.where(F.col("text").rlike(_LETTER)).selectExpr("label", "binary(text)").collect()
+    excerpts = excerpts.where(F.col("text").rlike(_LETTER))
+    rows = excerpts.selectExpr("label", "binary(text)").collect()
     labels, texts = zip(*sorted(rows) or [(UNDETERMINED, UNDETERMINED.encode())], strict=True)
     languages, numbers = np.unique(labels, return_inverse=True)
     crf = fit(Words.of(pa.array(texts, pa.binary())), numbers, len(languages))

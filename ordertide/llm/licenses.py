@@ -28,7 +28,9 @@ MAX_GAP_WORDS = 12
 # The share of a notice that a chain must cover to count.
 MIN_COVERAGE = 0.6
 
-_FINDING = "struct<start_word: long, end_word: long, label: string, coverage: double, is_base: boolean>"
+_FINDING = (
+    "struct<start_word: long, end_word: long, label: string, coverage: double, is_base: boolean>"
+)
 _UNKNOWN_WORD = -1
 
 

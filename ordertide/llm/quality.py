@@ -67,8 +67,8 @@ def with_site_priors(evidence: DataFrame) -> DataFrame:
 
     A document is left out of its own posteriors, so that its evidence does not count twice.
     """
-    path = F.coalesce(F.col("path").cast("string"), F.lit("")).alias("path")
-    rows = materialize(evidence.select(F.col("host").cast("string"), path, F.struct("*").alias("row")))
+    site = ["string(host) AS host", "coalesce(string(path), '') AS path"]
+    rows = materialize(evidence.selectExpr(*site, "struct(*) AS row"))
     paths = materialize(
         rows.groupBy("host", "path").agg(
             F.count("*").alias("path_size"), F.sum("row.p_good").alias("path_good")

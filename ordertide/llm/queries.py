@@ -69,9 +69,10 @@ def minimax_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.zeroifnull(F.crc32("text")).alias("text_crc32"),
         F.sha2("text", 256).alias("text_sha256"),
     )
-    return assign_shards(measured, F.col("text_sha256"), F.col("size"), SHARDS).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    placed = assign_shards(measured, F.col("text_sha256"), F.col("size"), SHARDS)
+    # The law that holds is equal bytes, which promises nothing for when a shard is added.
+    law, grown = "'bytes' AS law", "int(NULL) AS grown_shard"
+    return placed.selectExpr("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
 def language_id(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,3 +112,17 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
         F.array_join("labels", ",").alias("labels"),
         "score",
     )
+
+
+ALL = (
+    benchmark_contamination,
+    near_duplicate_classes,
+    quality_scores,
+    warc_round_trip,
+    minimax_shards,
+    language_id,
+    sequence_packing,
+    exact_dedup,
+    substring_dedup,
+    license_scan,
+)

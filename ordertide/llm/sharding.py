@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from ordertide.operators.ordered import Sorted, sum_before
 from ordertide.session import materialize, scratch_scope
 
-# A range of up to this many rows opens into its groups, a larger one into as many smaller ranges.
-# So one aggregation returns at most five times this number of totals per shard.
+# A range of up to this many rows opens into its groups, a larger one into 256 smaller ranges. So
+# one aggregation returns at most 1,280 totals per shard.
 FAN_OUT = 256
 
 _FAN_OUT_DIGITS, _KEY_DIGITS, _AFTER_ALL_KEYS = 2, 64, "g"
@@ -84,7 +84,7 @@ class _Line:
         return bisect_right(self.starts, place) - 1
 
     def cuts_around(self, place: int) -> tuple[int, int]:
-        """The nearest places at or before `place`, and at or after it, that split no known group."""
+        """The nearest places up to `place`, and from it on, that split no known group."""
         place = min(max(place, 0), self.total)
         index = self.index(place)
         if place > self.starts[index] and self.ranges[index].is_one_group:
@@ -166,5 +166,6 @@ def _shard_of(cuts: Sequence[str], first: int = 0) -> Column:
     if not cuts:
         return F.lit(first)
     middle = len(cuts) // 2
-    lower, upper = _shard_of(cuts[:middle], first), _shard_of(cuts[middle + 1 :], first + middle + 1)
+    lower = _shard_of(cuts[:middle], first)
+    upper = _shard_of(cuts[middle + 1 :], first + middle + 1)
     return F.when(F.col("key") < cuts[middle], lower).otherwise(upper)

@@ -12,7 +12,8 @@ def merged(spans: Column) -> Column:
     """An array of spans in order, with those that overlap or touch joined into one."""
     # With starts and ends sorted apart, a gap lies wherever an end comes before the next start.
     starts, ends = (
-        F.sort_array(F.transform(spans, lambda span: _edge(span, side))) for side in ("start", "end")
+        F.sort_array(F.transform(spans, lambda span: _edge(span, side)))
+        for side in ("start", "end")
     )
     nothing = F.array(F.lit(None))
     steps = F.zip_with(

@@ -63,7 +63,7 @@ class Words:
         return self._read(self.ends - sizes, sizes)
 
     def grams(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Every `size` consecutive bytes of a word as a number, and the words' bounds among them."""
+        """Every `size` bytes in a row of a word as a number, and the words' bounds among them."""
         counts = np.maximum(self.ends - self.starts - size + 1, 0)
         return self._read(ranges(self.starts, counts), size), bounds_of(counts)
 

@@ -51,7 +51,9 @@ def by_hand(text: str | None) -> tuple:
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.integers(1, 5), max_size=200), st.lists(st.integers(1, 3), min_size=1, max_size=4))
+@given(
+    st.lists(st.integers(1, 5), max_size=200), st.lists(st.integers(1, 3), min_size=1, max_size=4)
+)
 def test_the_index_locates_what_a_scan_finds(text, phrase):
     text = [*text, 5, 0]
     assert suffix_array(np.array(text)).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
@@ -80,11 +82,13 @@ def test_contaminated_documents_are_dropped_and_passages_cut_out(spark):
     assert bag(decontamination.drop_contaminated(docs, benchmark)) == bag(docs.where("doc_id > 0"))
     cut = decontamination.cut_benchmark_passages(docs, benchmark)
     assert cut.columns == docs.columns
-    assert bag(cut.select("doc_id", "text")) == bag(enumerate(["né , fin", f" {prose(2, 248)}", None]))
+    expected = ["né , fin", f" {prose(2, 248)}", None]
+    assert bag(cut.select("doc_id", "text")) == bag(enumerate(expected))
 
 
 def test_empty_tables(spark):
     find = decontamination.find_contamination
     assert find(docs_of(spark, []), frame(spark, BENCHMARK, ITEMS)).collect() == []
     found = find(frame(spark, [(1, QUESTION), (2, None)], DOCS), frame(spark, [], ITEMS))
-    assert bag(found.select("n_words", "n_hit", "contaminated")) == bag([(30, 0, False), (0, 0, False)])
+    verdicts = found.select("n_words", "n_hit", "contaminated")
+    assert bag(verdicts) == bag([(30, 0, False), (0, 0, False)])

@@ -8,7 +8,15 @@ import pytest
 from ordertide.llm import jaccard_join as joining
 from ordertide.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from ordertide.llm.minhash import Pruner, chance_of_reaching, signatures
-from tests.llm.corpus import DOCS, ODD_TEXTS, docs_of, edited, prose, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    DOCS,
+    ODD_TEXTS,
+    docs_of,
+    edited,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import bag, frame
 
 
@@ -19,8 +27,8 @@ def family(seed: int, size: int, words: int, most_edits: int) -> list[str]:
 
 def drifting(size: int) -> list[str]:
     """Each text is similar to its close neighbours only."""
-    words = prose("drift", 100 + 6 * size).split()
-    return [" ".join(words[6 * n : 6 * n + 100]) for n in random.Random(1).sample(range(size), size)]
+    words, chance = prose("drift", 100 + 6 * size).split(), random.Random(1)
+    return [" ".join(words[6 * n : 6 * n + 100]) for n in chance.sample(range(size), size)]
 
 
 TEXTS = [
@@ -75,7 +83,8 @@ def test_an_empty_table(spark):
 def test_the_posterior_is_that_of_a_uniform_prior():
     grid = (np.arange(100_000) + 0.5) / 100_000
     density = grid**20 * (1 - grid) ** 12
-    assert chance_of_reaching(0.8, 20, 32) == pytest.approx(density[grid > 0.8].sum() / density.sum())
+    upper_tail = density[grid > 0.8].sum() / density.sum()
+    assert chance_of_reaching(0.8, 20, 32) == pytest.approx(upper_tail)
 
 
 @pytest.mark.parametrize(("shared", "least", "most"), [(80, 3000, 3000), (50, 0, 3)])

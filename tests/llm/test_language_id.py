@@ -36,7 +36,7 @@ def test_forward_backward_matches_a_sum_over_all_paths():
     marginals, moves = np.zeros((11, 3)), np.zeros((3, 3))
     for words in np.split(np.arange(11), np.cumsum(lengths)[:-1]):
         paths = list(product(range(3), repeat=len(words)))
-        scores = [emissions[words, x].sum() + sum(transitions[m] for m in pairwise(x)) for x in paths]
+        scores = [emissions[words, x].sum() + transitions[x[:-1], x[1:]].sum() for x in paths]
         for path, weight in zip(paths, np.exp(scores) / np.exp(scores).sum()):
             marginals[words, path] += weight
             for move in pairwise(path):
@@ -58,7 +58,7 @@ def test_the_whole_text_decides_and_odd_rows_are_undetermined(spark, model):
     rows = [*enumerate([None, "", "12   \U0001f600 ?", long]), *[(None, "Kalomi")] * 2]
     found = identify_languages(with_clashing_columns(frame(spark, rows, DOCS)), model).collect()
     assert [row.lang_pred for row in found] == ["und", "und", "und", "bb", "aa", "aa"]
-    assert [(row.score, row.language_spans, row.label) for row in found[:3]] == [(0, [], "mine")] * 3
+    assert all((row.score, row.language_spans, row.label) == (0, [], "mine") for row in found[:3])
 
 
 def test_a_tie_goes_to_the_first_language(spark, model):
@@ -79,4 +79,5 @@ def test_held_out_documents_of_the_sample(spark, data_root):
     found = by_id(queries.language_id(spark, folder))
     assert found.keys() == truth.keys()
     assert all(row.held_out == (crc32(str(n).encode()) % 5 == 0) for n, row in found.items())
-    assert np.mean([row.lang_pred == truth[n].lang for n, row in found.items() if row.held_out]) > 0.97
+    right = [row.lang_pred == truth[n].lang for n, row in found.items() if row.held_out]
+    assert np.mean(right) > 0.97

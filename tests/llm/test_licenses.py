@@ -22,7 +22,8 @@ def test_matching_statistics_match_a_search_by_hand(sequences, text):
         part = next(text[i:end] for i in range(end + 1) if any(text[i:end] in x for x in sequences))
         assert length == len(part)
         places = [(n, i) for n, x in enumerate(sequences) for i in range(1, len(x) + 1)]
-        assert sorted(automaton.ends[state]) == [x for x in places if sequences[x[0]][: x[1]].endswith(part)]
+        ends = [(n, i) for n, i in places if sequences[n][:i].endswith(part)]
+        assert sorted(automaton.ends[state]) == ends
         wholes = {n for n in automaton.wholes[state] if len(sequences[n]) <= length}
         assert wholes == {n for n, each in enumerate(sequences) if part.endswith(each)}
 
@@ -53,7 +54,8 @@ def test_base_names_are_found_at_every_place(spark, tmp_path):
 
 
 def test_each_notice_gets_its_own_label_and_not_that_of_a_similar_one(spark):
-    found = by_id(scan_licenses(docs_of(spark, [f"{prose(1, 9)} {x} end" for x in NOTICES.values()])))
+    texts = [f"{prose(1, 9)} {notice} end" for notice in NOTICES.values()]
+    found = by_id(scan_licenses(docs_of(spark, texts)))
     for doc_id, (label, notice) in enumerate(NOTICES.items()):
         assert found[doc_id].labels == [label]
         assert (9, 9 + len(words_of(notice)), label, 1.0, False) in found[doc_id].findings
@@ -62,7 +64,7 @@ def test_each_notice_gets_its_own_label_and_not_that_of_a_similar_one(spark):
 def test_matches_are_chained_across_edits_but_not_across_long_gaps(spark):
     # Deliberately altered copies of a notice.
     words = NOTICES["mit"].split()
-    reworded = " ".join(words).replace("any person", "any customer of Example Ltd").replace("merge,", "")
+    reworded = " ".join(words).replace("any person", "any client of Example").replace("merge,", "")
     scattered = f" {prose(1, 30)} ".join(" ".join(words[n : n + 20]) for n in range(0, 100, 20))
     found = by_id(scan_licenses(docs_of(spark, [reworded, scattered, f"{reworded} {reworded}"])))
     (finding,) = found[0].findings

@@ -29,7 +29,8 @@ def test_sites_move_doubtful_texts_as_far_as_their_record_warrants(spark):
         return [(host, path, p) for p in [0.99] * good + [0.01] * bad + [0.5]]
 
     rows = [row for n in range(20) for row in site(f"host{n}", None, 10 * n, 200 - 10 * n)]
-    rows += site("large", "docs", 190, 10) + site("large", "ads", 5, 45) + site("large", "new", 0, 0)
+    rows += site("large", "docs", 190, 10) + site("large", "ads", 5, 45)
+    rows += site("large", "new", 0, 0)
     rows += site("sparse", None, 2, 0) + site("unseen", None, 0, 0) + site(None, "docs", 0, 9)
     evidence = spark.createDataFrame(rows, "host string, path string, p_good double")
     scored = with_site_priors(with_clashing_columns(evidence)).collect()
@@ -70,7 +71,7 @@ def test_junk_toxic_and_wordless_rows_go_and_the_others_stay_whole(spark):
 
 
 def test_without_labels_every_text_is_kept(spark):
-    docs, labels = frame(spark, [(1, "Some text.", "s", "en")], SITED_DOCS), frame(spark, [], LABELS)
+    docs, labels = frame(spark, [(1, "A text.", "s", "en")], SITED_DOCS), frame(spark, [], LABELS)
     assert score_quality(docs, labels, **SITE).first().keep
     assert score_quality(docs.limit(0), labels, **SITE).collect() == []
 

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 import ordertide
-from ordertide.llm import queries, statements
+from ordertide.llm import cli, queries, statements
 from tests.support import bag
 
 STATED = {
@@ -26,8 +26,8 @@ from ordertide.session import STARTUP_SETTINGS
 
 builder = SparkSession.builder.master("local[2]").config(map=STARTUP_SETTINGS)
 spark = builder.config("spark.sql.shuffle.partitions", 2).getOrCreate()
-for name in sys.argv[3:]:
-    assert getattr(queries, name)(spark, sys.argv[2]).collect()
+for query in queries.ALL:
+    assert query(spark, sys.argv[2]).collect()
 """
 
 
@@ -45,7 +45,11 @@ def test_queries_match_their_sql(spark, data_root, query):
 
 def test_executors_need_not_have_the_library(data_root, tmp_path, monkeypatch):
     monkeypatch.delenv("PYTHONPATH", raising=False)
-    others = ["quality_scores", "language_id", "sequence_packing", "substring_dedup", "license_scan"]
     places = [Path(ordertide.__file__).parents[1], data_root / "sf0.001"]
-    command = [sys.executable, "-c", WITHOUT_INSTALLING, *places, *others]
-    subprocess.run([*command, *(query.__name__ for query in STATED)], cwd=tmp_path, check=True)
+    subprocess.run([sys.executable, "-c", WITHOUT_INSTALLING, *places], cwd=tmp_path, check=True)
+
+
+def test_the_command_line_writes_a_whole_result(spark, data_root, tmp_path):
+    folder, output = str(data_root / "sf0.001"), str(tmp_path / "licenses")
+    cli.main(["license_scan", folder, output])
+    assert bag(spark.read.parquet(output)) == bag(queries.license_scan(spark, folder))

@@ -46,6 +46,7 @@ def test_later_copies_of_passages_are_cut_and_all_else_stays(spark):
     hot, least, short, near = (prose(name, n) for name, n in enumerate((80, 50, 49, 200)))
     long, echo, inner = prose("long", 150_000), "la di " * 3000, prose("inner", 70)
     words = near.split()
+    shifted = " ".join([*words[:40], "put", "in", *words[40:85], *words[86:130]])
     cases = [
         *((text, []) for text in ODD_TEXTS * 2),
         (around(1, f"{hot} é {least} , x {short} y {near}"), []),
@@ -56,7 +57,7 @@ def test_later_copies_of_passages_are_cut_and_all_else_stays(spark):
         (around(2, least.upper().replace(" ", ",\n")), [(30, 80)]),
         (around(3, short), []),
         (around(4, edited(near, [45, 90, 135, 180])), [(30, 230)]),
-        (around(5, " ".join([*words[:40], "put", "in", *words[40:85], *words[86:130]])), [(30, 161)]),
+        (around(5, shifted), [(30, 161)]),
         (around(6, edited(near, range(5, 200, 12))), []),
         (around(7, f"{near} {hot}"), [(30, 310)]),
         (f"é {long}", [(1, 150_001)]),
