@@ -5,8 +5,11 @@ Its result is written as Parquet and read again, so a lost executor costs a part
 `sf_dir` is the folder with the tables `documents`, `labels` and `benchmark`.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ordertide.llm.cli import write_result
 from ordertide.llm.decontamination import drop_contaminated
 from ordertide.llm.exact_dedup import drop_exact_copies
 from ordertide.llm.jaccard_join import drop_near_duplicates
@@ -61,3 +64,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             output.write_until_exit(result)
         docs = output.read(result.schema)
     return docs
+
+
+if __name__ == "__main__":
+    write_result(run, sys.argv[1:])
