@@ -36,17 +36,17 @@ def curate(warehouse: Warehouse, lake: Mapping[Feed, DataFrame]) -> DataFrame:
     The quarantine has every row that is not clean, with its `outcome`. A feed's tables change only
     if their rows add up to those of its source.
     """
-    judged = {}
+    graded = {}
     with scratch_scope():
         for feed in _REFERENCES:
-            judged[feed] = materialize(_judge(lake[feed], feed, judged))
+            graded[feed] = materialize(_grade(lake[feed], feed, graded))
         written = concurrently(
-            warehouse.spark, lambda feed: _store(warehouse, feed, lake[feed], judged[feed]), judged
+            warehouse.spark, lambda feed: _store(warehouse, feed, lake[feed], graded[feed]), graded
         )
     return union_all(written)
 
 
-def _judge(source: DataFrame, feed: Feed, judged: Mapping[Feed, DataFrame]) -> DataFrame:
+def _grade(source: DataFrame, feed: Feed, graded: Mapping[Feed, DataFrame]) -> DataFrame:
     """The distinct rows with their `copies`, and an `outcome` that is null for the clean ones."""
     ids = [name for name in feed.columns if name.endswith("_id")]
     fault = F.when(F.lit(0).isin(*map(F.col, ids)), "lost_id")
@@ -60,7 +60,7 @@ def _judge(source: DataFrame, feed: Feed, judged: Mapping[Feed, DataFrame]) -> D
         rows = lookup(rows, winners, feed.id_column, "left")
         rows = _unless(rows, f"winner = {whole}", "id_conflict")
     for other in _REFERENCES[feed]:
-        known = _clean(judged[other]).select(other.id_column, F.lit(True).alias("known"))
+        known = _clean(graded[other]).select(other.id_column, F.lit(True).alias("known"))
         rows = _unless(rows.join(known, other.id_column, "left"), "known", "orphan").drop("known")
     return rows.select(*feed.columns, "copies", "outcome")
 
@@ -74,9 +74,9 @@ def _unless(rows: DataFrame, condition: str, fault: str) -> DataFrame:
     return rows.withColumn("outcome", F.expr(outcome))
 
 
-def _store(warehouse: Warehouse, feed: Feed, source: DataFrame, judged: DataFrame) -> DataFrame:
-    clean = _clean(judged).select(*feed.columns)
-    faulty = union_all([judged.where("outcome IS NOT NULL"), _repeats(judged)])
+def _store(warehouse: Warehouse, feed: Feed, source: DataFrame, graded: DataFrame) -> DataFrame:
+    clean = _clean(graded).select(*feed.columns)
+    faulty = union_all([graded.where("outcome IS NOT NULL"), _repeats(graded)])
 
     def check_count(quarantined: DataFrame) -> None:
         expected, found = source.count(), clean.count() + quarantined.count()
@@ -98,9 +98,9 @@ def _store(warehouse: Warehouse, feed: Feed, source: DataFrame, judged: DataFram
     )
 
 
-def _repeats(judged: DataFrame) -> DataFrame:
+def _repeats(graded: DataFrame) -> DataFrame:
     """Each row once for every copy but its first."""
     starts = F.expr(f"explode(sequence(2L, copies, {_RUN_LENGTH}))")
-    runs = judged.where("copies > 1").withColumn("start", starts)
+    runs = graded.where("copies > 1").withColumn("start", starts)
     copy = F.expr(f"explode(sequence(start, least(copies, start + {_RUN_LENGTH - 1})))")
     return spread(runs, *runs.columns).withColumns({"copy": copy, "outcome": F.lit("repeat")})
