@@ -18,7 +18,7 @@ from ordertide.operators.combine import spread
 BLOCK_BYTES = 1 << 20
 
 # What Spark hands to Python at once, unless the session says otherwise.
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 16 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 

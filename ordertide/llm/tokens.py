@@ -16,7 +16,7 @@ from ordertide.llm.arrays import bounds_of, byte_strings, ranges, raw_bytes, row
 from ordertide.llm.batches import text_blocks
 
 # Equal fragments are encoded once per this much text, and in runs of about that much.
-_SHARING_BYTES = 16 << 20
+_SHARING_BYTES = 8 << 20
 _RUN_BYTES = 1 << 10
 
 
@@ -34,6 +34,8 @@ def cut_pieces(
         for rows, ids, bounds in encoder.encode(some["text"]):
             ended = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
             yield _pieces(some["doc_id"][rows], *ended, capacity)
+        # Arrow would keep the freed tables for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
 
 class FragmentEncoder:
