@@ -176,7 +176,7 @@ def _style(texts: pa.Array, words: Words) -> list[np.ndarray]:
     None grows with a text's length, and all are damped for short texts, in which they say little.
     """
     data, bounds = raw_bytes(texts)
-    raw, size, count = data.tobytes(), np.diff(bounds) + 50, words.counts + 10
+    raw, size, count = data.tobytes(), np.diff(bounds) + 15, words.counts + 10
 
     def occurrences(kind: bytes) -> np.ndarray:
         matches = np.frombuffer(raw.translate(bytes(byte in kind for byte in range(256))), bool)
