@@ -2,7 +2,7 @@
 
 That parser refuses numbers of over 1,000 digits, names of over 50,000 characters, strings of over
 20 million and nesting deeper than 1,000. Such a payload is checked token by token here, and cut
-down to the fields that are wanted.
+down to the fields that are wanted or to the kinds of its values.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,9 @@ SHORTEST_OVERSIZED = 1_000
 # Checking takes time in the square of the nesting, so deeper payloads still count as malformed.
 MAX_DEPTH = 20_000
 
+# The options with which `from_json` reads numbers and strings of any length.
+NO_LENGTH_LIMITS = f"map('maxNumLen', '{2**31 - 1}', 'maxStringLen', '{2**31 - 1}')"
+
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _TOKEN = rf"\G[ \t\r\n]*+({_STRING}|{_NUMBER}|true|false|null|[{{}}\[\],:])"
@@ -42,19 +45,7 @@ def abridged(names: Sequence[str]) -> str:
     `document` that has the kinds of the values but not their contents.
     """
     wanted = f"array({', '.join(map(repr, names))})"
-    start = f"""named_struct(
-        'expects', '{{', 'open', '', 'name', '',
-        'found', array_repeat(string(NULL), {len(names)}))"""
-    is_name = "at.open = '}' AND next[0] = ':'"
-    is_value = f"at.open = '}}' AND at.expects = {_ANY_VALUE}"
     emptied = "CASE kind WHEN '{' THEN '{}' WHEN '[' THEN '[]' ELSE token END"
-    state = f"""named_struct(
-        'expects', next[0], 'open', next[1],
-        'name', IF({is_name}, string(try_parse_json(token)), at.name),
-        'found', zip_with({wanted}, at.found,
-            (name, earlier) -> IF({is_value} AND name = at.name, {emptied}, earlier)))"""
-    given_kind = f"transform(array({_AFTER_TOKEN}), next -> {state})[0]"
-    step = f"transform(array({_KIND}), kind -> {given_kind})[0]"
 
     def spelled(value: str) -> str:
         member = f"""'"' || name || '":' || {value}"""
@@ -62,6 +53,39 @@ def abridged(names: Sequence[str]) -> str:
         return f"'{{' || array_join({members}, ',') || '}}'"
 
     stand_in = """IF(token LIKE '"%', '""', IF(token RLIKE '^[-0-9]', '0', token))"""
-    result = f"struct({spelled('token')} AS text, try_parse_json({spelled(stand_in)}) AS document)"
+    return _over_members(
+        f"array_repeat(string(NULL), {len(names)})",
+        f"zip_with({wanted}, at.found, (name, earlier) -> IF(name = at.name, {emptied}, earlier))",
+        f"struct({spelled('token')} AS text, try_parse_json({spelled(stand_in)}) AS document)",
+    )
+
+
+def member_kinds() -> str:
+    """SQL for a map from each name of the leading object to its JSON kind; null if invalid."""
+    json_kind = """CASE left(token, 1)
+        WHEN '"' THEN 'string' WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN 'n' THEN 'null'
+        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
+    others = "map_filter(at.found, (name, earlier) -> name <> at.name)"
+    noted = f"map_concat({others}, map(at.name, {json_kind}))"
+    # Every name copies the map, so a payload that is merely broken is turned away first.
+    is_valid = _over_members("true", "true")
+    return f"IF({is_valid}, {_over_members('CAST(map() AS map<string, string>)', noted)}, NULL)"
+
+
+def _over_members(initial: str, updated: str, result: str = "at.found") -> str:
+    """SQL that folds the leading object's members into `at.found`; null if the object is invalid.
+
+    `updated` may use the member's `at.name`, and the `token` and `kind` that its value begins with.
+    """
+    start = f"named_struct('expects', '{{', 'open', '', 'name', '', 'found', {initial})"
+    is_name = "at.open = '}' AND next[0] = ':'"
+    is_value = f"at.open = '}}' AND at.expects = {_ANY_VALUE}"
+    name = f"from_json('[' || token || ']', 'array<string>', {NO_LENGTH_LIMITS})[0]"
+    state = f"""named_struct(
+        'expects', next[0], 'open', next[1],
+        'name', IF({is_name}, {name}, at.name),
+        'found', IF({is_value}, {updated}, at.found))"""
+    given_kind = f"transform(array({_AFTER_TOKEN}), next -> {state})[0]"
+    step = f"transform(array({_KIND}), kind -> {given_kind})[0]"
     return f"""aggregate(regexp_extract_all(payload, r'{_TOKEN}', 1), {start},
         (at, token) -> {step}, at -> IF(at.expects || at.open = '', {result}, NULL))"""

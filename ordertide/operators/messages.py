@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from ordertide.feeds import Feed, Field
 from ordertide.functions.fences import evaluated_once
-from ordertide.functions.json_oversized import SHORTEST_OVERSIZED, abridged
+from ordertide.functions.json_oversized import (
+    NO_LENGTH_LIMITS,
+    SHORTEST_OVERSIZED,
+    abridged,
+    member_kinds,
+)
 from ordertide.functions.json_payloads import (
     LEADING_OBJECT,
     OPENS_OBJECT,
@@ -32,8 +37,7 @@ def validate(messages: DataFrame, feed: Feed, optional: Sequence[str] = ()) -> D
     Also adds whether it is `plain`, the parsed `document` of those that are not, and the `abridged`
     form of those too large to parse. The latter two include the `optional` fields.
     """
-    unread = "NOT plain AND document IS NULL"
-    oversized = f"{unread} AND octet_length(payload) >= {SHORTEST_OVERSIZED} AND {OPENS_OBJECT}"
+    oversized = f"NOT plain AND document IS NULL AND {_may_be_oversized()}"
     shortened = f"IF({oversized}, {abridged([*feed.columns, *optional])}, NULL)"
     has_fields = " AND ".join(f"{_member(name)} IS NOT NULL" for name in feed.columns)
     reason = rf"""CASE
@@ -121,8 +125,9 @@ def fields_in_use(messages: DataFrame, feed: Feed) -> DataFrame:
         f"'{field.name}', '{'string' if field.type == 'string' else 'number'}'"
         for field in feed.fields
     )
-    found = f"""transform_values(
+    parsed = f"""transform_values(
         CAST({LEADING_OBJECT} AS map<string, variant>), (name, value) -> {json_kind("value")})"""
+    found = f"coalesce({parsed}, IF({_may_be_oversized()}, {member_kinds()}, NULL))"
     as_expected = is_plain(feed, extra_fields=False)
     kinds = F.when(as_expected, F.expr(f"map({expected})")).otherwise(F.expr(found))
     return (
@@ -145,8 +150,7 @@ def _over_parsed(fields: Sequence[Field], result: str) -> str:
     """
     # A variant forgets the ".0" of 2.0 and the digits of a huge integer; from_json keeps them.
     as_strings = ", ".join(f"{name} string" for name, _ in fields)
-    no_limits = f"map('maxNumLen', '{2**31 - 1}', 'maxStringLen', '{2**31 - 1}')"
-    texts = f"from_json(coalesce(abridged.text, payload), '{as_strings}', {no_limits})"
+    texts = f"from_json(coalesce(abridged.text, payload), '{as_strings}', {NO_LENGTH_LIMITS})"
     kinds = ", ".join(
         f"{json_kind(_member(name), number_kind(f'texts.{name}'))} AS {name}" for name, _ in fields
     )
@@ -154,6 +158,10 @@ def _over_parsed(fields: Sequence[Field], result: str) -> str:
     return f"transform(array({texts}), texts -> {given_texts})[0]"
 
 
+def _may_be_oversized() -> str:
+    return f"octet_length(payload) >= {SHORTEST_OVERSIZED} AND {OPENS_OBJECT}"
+
+
 def _member(name: str) -> str:
     return f"variant_get(document, '$.{name}')"
 

@@ -10,7 +10,12 @@ import pytest
 from ordertide.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Feed
 from ordertide.functions.json_payloads import is_plain
 from ordertide.operators import messages as decoding
-from ordertide.operators.messages import accepted_rows, coerced_fields, rejected_messages
+from ordertide.operators.messages import (
+    accepted_rows,
+    coerced_fields,
+    fields_in_use,
+    rejected_messages,
+)
 from ordertide.sources.topics import MESSAGE_SCHEMA
 from tests.support import as_messages, frame
 
@@ -143,6 +148,21 @@ def test_no_size_of_a_valid_message_rejects_it(spark):
     assert decoded(spark, ORDERS, [payloads[0].replace("]]", "]}", 1), payloads[3][:-1]]) == {}
 
 
+def test_the_fields_of_oversized_messages_count_as_in_use(spark):
+    extras = {
+        ("deep", "array"): "[" * 1001 + "]" * 1001,
+        ("n" * 50_001, "boolean"): "false",
+        ("note", "string"): f'"{"x" * 21_000_000}"',
+        ("wide", "number"): f'null, "w\\u0069de": -{"9" * 1001}',
+    }
+    payloads = [GOOD.replace("}", f', "{name}": {value}}}') for (name, _), value in extras.items()]
+    messages = frame(spark, as_messages([*payloads, payloads[0][:-1]]), MESSAGE_SCHEMA)
+    found = fields_in_use(messages, ORDERS).collect()
+    usual = [("order_id", "number"), ("customer_id", "number"), ("order_date", "string")]
+    expected = dict.fromkeys(usual, len(payloads)) | dict.fromkeys(extras, 1)
+    assert {(row.field_name, row.json_kind): row.messages for row in found} == expected
+
+
 def test_the_check_of_oversized_messages_agrees_with_the_parser(spark, monkeypatch):
     chance = random.Random(8)
     nested = ', "x": [1, {"price": [], "a": {}}, "]"], "pr\\u0069ce": {"b": [true]}}'
@@ -151,11 +171,15 @@ def test_the_check_of_oversized_messages_agrees_with_the_parser(spark, monkeypat
         for _ in range(4000)
     ]
     messages = frame(spark, as_messages(payloads), MESSAGE_SCHEMA)
-    expected = decoded(spark, PRODUCTS, payloads), rejected_messages(messages, PRODUCTS).collect()
+
+    def outcomes() -> list:
+        reports = (report(messages, PRODUCTS) for report in (rejected_messages, fields_in_use))
+        return [decoded(spark, PRODUCTS, payloads), *(sorted(rows.collect()) for rows in reports)]
+
+    expected = outcomes()
     monkeypatch.setattr(decoding, "SHORTEST_OVERSIZED", 0)
     monkeypatch.setattr(decoding, "LEADING_OBJECT", "CAST(NULL AS variant)")
-    found = decoded(spark, PRODUCTS, payloads), rejected_messages(messages, PRODUCTS).collect()
-    assert found == expected
+    assert outcomes() == expected
 
 
 def test_only_values_that_need_converting_are_listed(spark):
