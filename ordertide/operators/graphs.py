@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.operators.combine import lookup, union_all
-from ordertide.session import materialize
+from ordertide.session import iterate
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -29,10 +29,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """Every `node` that is not the smallest of its component, with that smallest as `parent`."""
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    links = materialize(links.where("node <> parent").distinct())
-    while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links
+    links = links.where("node <> parent").distinct()
+    return iterate(links, lambda so_far: _small_star(_large_star(so_far)), until=_only_stars)
 
 
 def _least_parents(links: DataFrame) -> DataFrame:

@@ -88,6 +88,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return folder.read(rows.schema)
 
 
+def iterate(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], until: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Apply `step` to `rows` as often as `until` needs, and materialize the outcome.
+
+    Each pass is stored and then replaces the one before, so at most two take room at any time.
+    """
+    with ExitStack() as latest:
+        while True:
+            folder = work_folder(rows.sparkSession, "pass")
+            with latest.pop_all():
+                latest.enter_context(folder.holding(rows))
+            rows = folder.read(rows.schema)
+            if until(rows):
+                return materialize(rows)
+            rows = step(rows)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """What this thread materializes inside the block lasts only until the block ends."""

@@ -6,7 +6,7 @@ from unittest.mock import MagicMock
 import pytest
 
 from ordertide.plans import all_queries, sql
-from ordertide.session import materialize, scratch_scope, work_folder
+from ordertide.session import iterate, materialize, scratch_scope, work_folder
 from ordertide.sources.folders import Folder
 from tests.support import assert_matches_sql
 
@@ -26,6 +26,19 @@ def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
     assert before.count() == after.count() == 3
 
 
+def test_an_iteration_keeps_only_its_latest_pass(spark):
+    passes, stored = [], []
+
+    def reaches_three(rows) -> bool:
+        passes.append(Folder(spark, rows.inputFiles()[0]))
+        stored.append(sum(each.exists() for each in passes))
+        return rows.first().id == 3
+
+    result = iterate(spark.range(1), lambda rows: rows.selectExpr("id + 1 AS id"), reaches_three)
+    assert stored == [1, 1, 1, 1] and not any(each.exists() for each in passes)
+    assert result.collect() == [(3,)]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = MagicMock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
