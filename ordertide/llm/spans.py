@@ -1,5 +1,7 @@
 """Stretches of a text, and column expressions that merge them and cut them out."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,19 +37,33 @@ def words_in(spans: Column) -> Column:
     return F.aggregate(spans, none, lambda total, span: total + span.end_word - span.start_word)
 
 
-def excerpt(text: Column, start_byte: Column, end_byte: Column) -> Column:
-    """The UTF-8 bytes of `text` between two places."""
-    return F.substring(text.cast("binary"), start_byte + 1, end_byte - start_byte)
+def last_before(spans: Column, word: Column) -> Column:
+    """The last of the merged `spans` that starts before `word`, by bisection; else null."""
+
+    def advanced(place: Column, power: Column) -> Column:
+        further = place + F.pow(2, power).cast("int")
+        return F.when(F.get(spans, further).start_word < word, further).otherwise(place)
+
+    powers = F.sequence(F.ceil(F.log2(F.array_size(spans))), F.lit(0))
+    return F.get(spans, F.aggregate(powers, F.lit(-1), advanced))
+
+
+def over_bytes(text: Column, cut: Callable[[Column], Column]) -> Column:
+    """What `cut` makes of the UTF-8 bytes of `text`. All its uses share one copy of them."""
+    return F.transform(F.array(text.cast("binary")), cut)[0]
 
 
 def without(text: Column, spans: Column) -> Column:
     """`text` with its merged `spans` cut out and all else unchanged. Null stays null."""
-    kept = F.zip_with(
-        F.array_prepend(spans.end_byte, 0),
-        F.array_append(spans.start_byte, F.octet_length(text)),
-        lambda start, end: excerpt(text, start, end).cast("string"),
-    )
-    return F.when(F.size(spans) > 0, F.array_join(kept, "")).otherwise(text)
+
+    def kept(raw: Column) -> Column:
+        return F.zip_with(
+            F.array_prepend(spans.end_byte, 0),
+            F.array_append(spans.start_byte, F.length(raw)),
+            lambda start, end: F.substring(raw, start + 1, end - start).cast("string"),
+        )
+
+    return F.when(F.size(spans) > 0, F.array_join(over_bytes(text, kept), "")).otherwise(text)
 
 
 def _edge(span: Column, side: str) -> Column:

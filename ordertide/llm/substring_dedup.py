@@ -29,6 +29,7 @@ from ordertide.llm.batches import Columns, map_batches, map_text_blocks, text_bl
 from ordertide.llm.bloom import filter_of_repeats, maybe_listed
 from ordertide.llm.compact_windows import Windows, compact_windows, similar_stretches
 from ordertide.llm.documents import one_row_per_id
+from ordertide.llm.excerpts import with_excerpts
 from ordertide.llm.words import Words
 from ordertide.operators.combine import lookup, union_all
 from ordertide.session import materialize
@@ -170,16 +171,11 @@ def _candidates(collisions: DataFrame, votes: int) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, docs: DataFrame, rule: PassageRule) -> DataFrame:
-    candidates = materialize(candidates)
-    copies = docs.where(maybe_listed(candidates))
-    sources = docs.where(maybe_listed(candidates.select(F.col("source_id").alias("doc_id"))))
-    excerpts = (
-        candidates.join(copies, "doc_id")
-        .withColumn("text", spans.excerpt(F.col("text"), F.col("start_byte"), F.col("end_byte")))
-        .join(sources.toDF("source_id", "source"), "source_id")
-        .withColumn(
-            "source", spans.excerpt(F.col("source"), F.col("source_start"), F.col("source_end"))
-        )
+    excerpts = with_excerpts(
+        materialize(candidates),
+        docs,
+        text=("doc_id", "start_byte", "end_byte"),
+        source=("source_id", "source_start", "source_end"),
     )
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -223,15 +219,18 @@ def _unexplained_stretches(
     If the first copy of a stretch got too few votes, all other hash functions chose earlier
     documents, in that copy and in every later one.
     """
+
+    def is_open(starts: Column) -> Column:
+        touched = spans.last_before(F.col("removed"), starts["first"] + rule.min_words)
+        return F.coalesce(touched.end_word <= starts["last"], F.lit(True))
+
     contested = _overlaps(rule.hashes - rule.votes + 1).alias("contested")
     removed = verified.groupBy("doc_id").agg(spans.merged(F.collect_list("span")).alias("removed"))
-    touched = f"span.start_word - {rule.min_words} < each.first AND each.last < span.end_word"
-    is_open = f"removed IS NULL OR NOT exists(removed, span -> {touched})"
     unexplained = materialize(
         collisions.groupBy("doc_id")
         .agg(contested)
         .join(removed, "doc_id", "left")
-        .selectExpr("doc_id", f"filter(contested, each -> {is_open}) AS starts")
+        .select("doc_id", F.filter("contested", is_open).alias("starts"))
         .where("size(starts) > 0")
     )
 
