@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.llm.batches import BLOCK_BYTES, Columns, map_batches, text_blocks
+from ordertide.llm.spans import over_bytes
 from ordertide.llm.warc_format import HEADER_COLUMNS, read_records, write_record
 from ordertide.operators.combine import lookup
 from ordertide.session import materialize, scratch_scope
@@ -124,8 +125,12 @@ def _record_id(page_id: str) -> Column:
 
 def _chunks(records: DataFrame, chunk_bytes: int) -> DataFrame:
     """The chunks of each record, next to each other and in order. A revisit has one empty one."""
-    starts = F.sequence(F.lit(1), F.greatest(F.length("payload"), F.lit(1)), F.lit(chunk_bytes))
-    pieces = F.transform(starts, lambda start: F.substring("payload", start, F.lit(chunk_bytes)))
+
+    def cut(raw: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(raw), F.lit(1)), F.lit(chunk_bytes))
+        return F.transform(starts, lambda start: F.substring(raw, start, F.lit(chunk_bytes)))
+
+    pieces = over_bytes(F.col("payload"), cut)
     described = records.select(
         "record_id",
         "page_id",
