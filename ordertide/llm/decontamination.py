@@ -1,7 +1,8 @@
 """Benchmark passages in training text, found with one FM-index per shard of documents.
 
-Each task indexes the words of a shard, searches backward for every window of the benchmark, locates
-the occurrences and merges them into spans. The documents are not shuffled.
+Each task indexes the words of a shard, searches backward for the windows of the benchmark, locates
+the occurrences and merges them into spans. Neighbouring windows share a few words, their seed, so
+one failed search for the seed rules all of them out. The documents are not shuffled.
 
 A window is `window_words` consecutive words of an item; an item with fewer, but not none, is one
 window. A null or empty text has no words and no hits. Every row is judged by its text alone, so
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from ordertide.llm import spans
 from ordertide.llm.arrays import bounds_of, lists, ranges, rows_of, run_bounds, structs
 from ordertide.llm.batches import Columns, annotate
+from ordertide.llm.bloom import filter_of
 from ordertide.llm.fm_index import FMIndex
 from ordertide.llm.words import Words
 from ordertide.operators.combine import lookup, union_all
@@ -32,7 +34,10 @@ CONTAMINATED_ONE_IN = 20
 
 # The text in one index, and the benchmark text broadcast for one pass over the documents.
 SHARD_BYTES = 2 << 20
-BENCHMARK_BLOCK_BYTES = 8 << 20
+BENCHMARK_BLOCK_BYTES = 32 << 20
+
+# A shorter seed would serve more windows, but occur by chance in more shards.
+_SEED_WORDS = 5
 
 _END, _BETWEEN_TEXTS, _FIRST_WORD = 0, 1, 2
 
@@ -46,12 +51,12 @@ def find_contamination(
     and `item_ids` the sorted items they come from. The verdict is in `contaminated`.
     """
     blocks = _benchmark_blocks(benchmark, window_words)
-    found = _search(docs, next(blocks))
+    first = next(blocks)
     later = [
         materialize(_keyed_hits(_search(docs.select("text"), block)).where("size(spans) > 0"))
         for block in blocks
     ]
-    found = _with_later_hits(found, union_all(later)) if later else found
+    found = _search_and_merge(docs, first, union_all(later)) if later else _search(docs, first)
     verdict = F.expr(f"n_hit > 0 AND {CONTAMINATED_ONE_IN} * n_hit >= n_words")
     counted = found.withColumn("n_hit", spans.words_in(F.col("spans")))
     return counted.withColumn("contaminated", verdict)
@@ -69,13 +74,18 @@ def cut_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 class _Windows(NamedTuple):
-    """Window i is the `lengths[i]` of the `words` before `ends[i]`, and belongs to `items[i]`."""
+    """The windows of benchmark items, in runs that share a seed.
+
+    Run i belongs to `items[i]` and has `sizes[i]` windows of `lengths[i]` of the `words`. The first
+    ends before `ends[i]`, and each further one a word later.
+    """
 
     item_ids: pa.Array
     vocabulary: pa.Array
     words: np.ndarray
     ends: np.ndarray
     lengths: np.ndarray
+    sizes: np.ndarray
     items: np.ndarray
 
 
@@ -99,11 +109,17 @@ def _windows(ids: list[str], texts: list[bytes], window_words: int) -> _Windows:
     encoded = words.strings().dictionary_encode()
     lengths = np.minimum(words.counts, window_words)
     counts = words.counts - lengths + (lengths > 0)
-    items = rows_of(bounds_of(counts))
-    ends = ranges(words.bounds[:-1] + lengths, counts)
-    item_ids = pa.array(ids, pa.string())
+    per_run = max(window_words - _SEED_WORDS + 1, 1)
+    runs = -(-counts // per_run)
+    items, skipped = rows_of(bounds_of(runs)), ranges(0, runs) * per_run
     return _Windows(
-        item_ids, encoded.dictionary, encoded.indices.to_numpy(), ends, lengths[items], items
+        item_ids=pa.array(ids, pa.string()),
+        vocabulary=encoded.dictionary,
+        words=encoded.indices.to_numpy(),
+        ends=words.bounds[items] + lengths[items] + skipped,
+        lengths=lengths[items],
+        sizes=np.minimum(counts[items] - skipped, per_run),
+        items=items,
     )
 
 
@@ -126,12 +142,13 @@ def _search_shard(texts: pa.Array, windows: _Windows) -> Columns:
 
     in_shard = pc.add(pc.index_in(windows.vocabulary, encoded.dictionary), _FIRST_WORD)
     phrases = in_shard.fill_null(-1).to_numpy()[windows.words]
-    first_rows, counts = index.search(phrases, windows.ends, windows.lengths)
+    ends, lengths, items = _seeded(index, phrases, windows)
+    first_rows, counts = index.search(phrases, ends, lengths)
 
     # Windows with the same words, as of items made from one template, are located only once.
     found = np.flatnonzero(counts)
-    found = found[np.lexsort((windows.lengths[found], first_rows[found]))]
-    alike = run_bounds(first_rows[found], windows.lengths[found])
+    found = found[np.lexsort((lengths[found], first_rows[found]))]
+    alike = run_bounds(first_rows[found], lengths[found])
     distinct = found[alike[:-1]]
     phrase = rows_of(bounds_of(counts[distinct]))
     positions = index.locate(ranges(first_rows[distinct], counts[distinct]))
@@ -141,15 +158,26 @@ def _search_shard(texts: pa.Array, windows: _Windows) -> Columns:
     hit_text, hit_phrase = _distinct_pairs(text, phrase)
     sharers = np.diff(alike)[hit_phrase]
     hit_windows = found[ranges(alike[hit_phrase], sharers)]
-    item_text, item = _distinct_pairs(np.repeat(hit_text, sharers), windows.items[hit_windows])
+    item_text, item = _distinct_pairs(np.repeat(hit_text, sharers), items[hit_windows])
     item_bounds = np.searchsorted(item_text, np.arange(len(texts) + 1))
     return {
         "n_words": words.counts,
-        "spans": _merged_spans(words, first_word, first_word + windows.lengths[distinct][phrase]),
+        "spans": _merged_spans(words, first_word, first_word + lengths[distinct][phrase]),
         "item_ids": lists(windows.item_ids.take(item), item_bounds),
     }
 
 
+def _seeded(
+    index: FMIndex, phrases: np.ndarray, windows: _Windows
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The end, length and item of every window whose seed occurs in the shard."""
+    _, occurrences = index.search(phrases, windows.ends, windows.lengths - windows.sizes + 1)
+    runs = np.flatnonzero(occurrences)
+    sizes = windows.sizes[runs]
+    run = np.repeat(runs, sizes)
+    return ranges(windows.ends[runs], sizes), windows.lengths[run], windows.items[run]
+
+
 def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.divmod(np.unique(left << 32 | right), 1 << 32)
 
@@ -173,15 +201,20 @@ def _keyed_hits(found: DataFrame) -> DataFrame:
     return found.select(F.sha2("text", 256).alias("digest"), "spans", "item_ids")
 
 
-def _with_later_hits(found: DataFrame, later: DataFrame) -> DataFrame:
-    """Merge the hits of the further blocks of a large benchmark into those of the first."""
-    per_text = later.groupBy("digest").agg(
-        *(F.flatten(F.collect_set(name)).alias(name) for name in ("spans", "item_ids"))
-    )
-    keyed = _wrapped(found).select("row", F.sha2("text", 256).alias("digest"))
+def _search_and_merge(docs: DataFrame, first: _Windows, later: DataFrame) -> DataFrame:
+    """Search the `first` block of a large benchmark, and add the stored hits of `later` ones.
+
+    Only the documents that may have such hits are shuffled to meet them.
+    """
+    hits = (F.flatten(F.collect_set(x)).alias(f"later_{x}") for x in ("spans", "item_ids"))
+    keyed, key = _wrapped(docs).withColumn("digest", F.sha2("text", 256)), F.xxhash64("digest")
+    suspect = filter_of(later, key).might_hold(key)
+    joined = lookup(keyed.where(suspect), later.groupBy("digest").agg(*hits), "digest", "left")
+    found = _search(union_all([keyed.where(~suspect), joined]), first)
     all_spans, all_items = (
-        F.concat(F.col("row")[name], F.coalesce(name, F.array())) for name in ("spans", "item_ids")
+        F.concat(name, F.coalesce(f"later_{name}", F.array())) for name in ("spans", "item_ids")
     )
-    row = F.col("row").withField("spans", spans.merged(all_spans))
+    row = F.col("row").withField("n_words", F.col("n_words"))
+    row = row.withField("spans", spans.merged(all_spans))
     row = row.withField("item_ids", F.sort_array(F.array_distinct(all_items)))
-    return lookup(keyed, per_text, "digest", "left").select(F.inline(F.array(row)))
+    return found.select(F.inline(F.array(row)))

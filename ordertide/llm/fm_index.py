@@ -11,6 +11,9 @@ from ordertide.llm.arrays import bounds_of, run_bounds
 # Every so many positions one suffix keeps its position, so locating takes fewer steps than this.
 SAMPLE_STEP = 16
 
+# So many phrases are searched side by side, which keeps their rows in the processor's caches.
+_PHRASES_AT_ONCE = 8192
+
 
 class FMIndex:
     """The index of `symbols`, which are positive, dense and followed by a single 0."""
@@ -18,7 +21,7 @@ class FMIndex:
     def __init__(self, symbols: np.ndarray):
         suffixes = suffix_array(symbols)
         sampled = suffixes % SAMPLE_STEP == 0
-        self._size = len(symbols)
+        self._first_rows = bounds_of(np.bincount(symbols))
         self._preceding = _WaveletTree(symbols[suffixes - 1])
         self._sampled, self._samples = _Bits(sampled), suffixes[sampled]
 
@@ -27,16 +30,19 @@ class FMIndex:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The first row and the number of rows of the suffixes that begin with each phrase.
 
-        Phrase i is the `lengths[i]` symbols before `ends[i]`. A negative symbol matches nothing.
+        Phrase i is the `lengths[i]` symbols before `ends[i]`, at least one. A negative symbol
+        matches nothing.
         """
-        rows = np.repeat([[0], [self._size]], len(ends), axis=1)
-        alive, done = np.flatnonzero(lengths), 0
-        while len(alive):
-            done += 1
-            symbol = symbols[ends[alive] - done]
-            low, high = self._preceding.rank(symbol, rows[:, alive]) * (symbol >= 0)
-            rows[:, alive] = low, high
-            alive = alive[(low < high) & (lengths[alive] > done)]
+        rows = self._first_rows.take(symbols[ends - 1] + [[0], [1]], mode="clip")
+        begun = np.flatnonzero((rows[0] < rows[1]) & (lengths > 1))
+        for start in range(0, len(begun), _PHRASES_AT_ONCE):
+            alive, done = begun[start : start + _PHRASES_AT_ONCE], 1
+            while len(alive):
+                done += 1
+                symbol = symbols[ends[alive] - done]
+                low, high = self._preceding.rank(symbol, rows.take(alive, axis=1)) * (symbol >= 0)
+                rows[:, alive] = low, high
+                alive = alive[(low < high) & (lengths[alive] > done)]
         return rows[0], rows[1] - rows[0]
 
     def locate(self, rows: np.ndarray) -> np.ndarray:

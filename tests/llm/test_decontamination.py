@@ -5,7 +5,15 @@ from hypothesis import strategies as st
 
 from ordertide.llm import decontamination
 from ordertide.llm.fm_index import FMIndex, suffix_array
-from tests.llm.corpus import DOCS, ODD_TEXTS, docs_of, prose, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    DOCS,
+    ODD_TEXTS,
+    by_id,
+    docs_of,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import bag, frame
 
 ITEMS = "item_id bigint, text string"
@@ -63,6 +71,17 @@ def test_the_index_locates_what_a_scan_finds(text, phrase):
     assert sorted(index.locate(np.arange(first, first + count))) == expected
 
 
+def test_the_index_counts_each_of_very_many_phrases():
+    chance = np.random.default_rng(1)
+    text, phrases = chance.integers(1, 9, 3000), chance.integers(-1, 9, 30_000)
+    phrases[phrases == 0] = 1
+    ends = np.arange(4, len(phrases) + 1)
+    lengths = chance.integers(1, 5, len(ends))
+    held = bag(text[start : start + n].tolist() for n in range(1, 5) for start in range(3001 - n))
+    _, counts = FMIndex(np.append(text, 0)).search(phrases, ends, lengths)
+    assert counts.tolist() == [held[tuple(phrases[end - n : end])] for end, n in zip(ends, lengths)]
+
+
 @pytest.mark.parametrize("block_bytes", [200, decontamination.BENCHMARK_BLOCK_BYTES])
 def test_hits_match_a_search_by_hand_however_the_benchmark_is_cut(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(decontamination, "BENCHMARK_BLOCK_BYTES", block_bytes)
@@ -76,6 +95,23 @@ def test_hits_match_a_search_by_hand_however_the_benchmark_is_cut(spark, monkeyp
         assert row.digest == row["odd.name"] == "mine"
 
 
+@pytest.mark.parametrize("window_words", [1, 4, 6, 13])
+def test_every_single_window_is_found_and_no_shorter_stretch(spark, window_words):
+    items = [prose(("item", size), size).split() for size in (13, 14, 21, 22, 23, 40)]
+    quotes = [
+        (item[start : start + size], number)
+        for number, item in enumerate(items)
+        for size in (window_words - 1, window_words)
+        for start in range(len(item) - size + 1)
+    ]
+    docs = docs_of(spark, [" ".join(["before", *words, "after"]) for words, _ in quotes])
+    benchmark = frame(spark, enumerate(map(" ".join, items)), ITEMS)
+    found = by_id(decontamination.find_contamination(docs, benchmark, window_words))
+    for doc_id, (words, number) in enumerate(quotes):
+        expected = (window_words, [str(number)]) if len(words) == window_words else (0, [])
+        assert (found[doc_id].n_hit, found[doc_id].item_ids) == expected
+
+
 def test_contaminated_documents_are_dropped_and_passages_cut_out(spark):
     texts = [f"né {QUESTION}, fin", f"{WINDOW} {prose(2, 248)}", None]
     docs, benchmark = with_clashing_columns(docs_of(spark, texts)), frame(spark, BENCHMARK, ITEMS)
