@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.feeds import LOST_TEXTS
-from ordertide.operators.combine import lookup, union_all
+from ordertide.operators.combine import lookup, tiled_join, union_all
 from ordertide.session import materialize
 
 # A word must be seen about this often before it outweighs how common the categories are.
@@ -50,7 +50,8 @@ def _classify(names: DataFrame, examples: DataFrame) -> DataFrame:
     evidence = lookup(word_counts, sizes, "category").withColumn(
         "evidence", F.log1p(F.col("count") / (PRIOR_WEIGHT * prior))
     )
-    by_word = names.select("product_name", _words()).join(evidence, "word")
+    # A common word stands in many names and in every category.
+    by_word = tiled_join(names.select("product_name", _words()), materialize(evidence), ["word"])
     by_default = names.withColumns({key: F.lit(value) for key, value in largest.asDict().items()})
     score = F.log(prior) + F.zeroifnull(F.sum("evidence"))
     return (

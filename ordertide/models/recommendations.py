@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.operators.baskets import Baskets, bought_items
-from ordertide.operators.combine import lookup, spread, union_all
+from ordertide.operators.combine import lookup, spread, tiled_join, union_all
 from ordertide.operators.ordered import Sorted, sum_before, top_per_group
 from ordertide.operators.sales import dated_orders, earliest_orders
 from ordertide.session import materialize
@@ -43,8 +43,9 @@ def recommendations(
     customers = owned.groupBy("customer_id").agg(F.count("*").alias("products"))
     popularity = _popularity(owned, customers.count())
 
-    rules = lookup(_rules(history.drop("customer_id")), popularity, "product_id")
-    by_rule = owned.toDF("customer_id", "source").join(rules, "source")
+    rules = materialize(lookup(_rules(history.drop("customer_id")), popularity, "product_id"))
+    # A best seller has both many buyers and many rules.
+    by_rule = tiled_join(owned.toDF("customer_id", "source"), rules, ["source"])
     by_rank = lookup(_leading_ranks(customers, picks), popularity, "rank")
     score = F.zeroifnull(F.sum("confidence")) + F.max("share")
     scored = (

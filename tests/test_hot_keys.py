@@ -2,11 +2,13 @@
 
 import itertools
 import random
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from ordertide.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS
+from ordertide.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
+from ordertide.models import categories, recommendations
 from ordertide.operators import attribution, marts, reports
 from ordertide.operators.combine import lookup, tiled_join
 from ordertide.operators.graphs import connected_components
@@ -44,6 +46,42 @@ def test_a_tiled_join_deals_the_pairs_of_a_hot_key_out_to_the_tasks(spark, hot_r
     assert max(bag(pair[3:] for pair in pairs).values()) < len(pairs) / 3
 
 
+@pytest.fixture
+def pairs_per_task(monkeypatch):
+    """Gets how many pairs each task makes in the models' joins of many rows with many."""
+    counts = []
+
+    def counted(*arguments):
+        pairs = tiled_join(*arguments)
+        counts.extend(bag(pairs.select(F.spark_partition_id())).values())
+        return pairs
+
+    for model in (categories, recommendations):
+        monkeypatch.setattr(model, "tiled_join", counted)
+    return counts
+
+
+def test_the_buyers_of_a_best_seller_meet_its_rules_in_many_tasks(spark, pairs_per_task):
+    """Product 3 has more buyers than product 2, but only that one is bought with product 1."""
+    bought = [(n, 1) for n in range(1, 10_001)] + [(n, 2) for n in range(1, 401)]
+    bought += [(n, 3) for n in range(10_001, 10_501)]
+    orders = frame(spark, [(n, n, "2025-01-06") for n in range(1, 10_501)], ORDERS)
+    lines = frame(spark, [(0, order, product, 1, 5) for order, product in bought], ORDER_ITEMS)
+    picked = recommendations.recommendations(orders, lines, date(2025, 2, 1), picks=1)
+    assert bag(picked.groupBy("product_id").count()) == bag([(1, 500), (2, 9600), (3, 400)])
+    assert max(pairs_per_task) < sum(pairs_per_task) / 2
+
+
+def test_the_names_with_a_common_word_meet_its_categories_in_many_tasks(spark, pairs_per_task):
+    taught = [(-n, f"steel kind{n % 5}", f"aisle {n % 5}", 1) for n in range(1, 101)]
+    unknown = [(n, f"steel kind{n % 5} model{n}", "null", 1) for n in range(10_000)]
+    products = frame(spark, taught + unknown, PRODUCTS)
+    predicted = categories.predicted_categories(products, F.lit(False))
+    expected = [(n, f"aisle {n % 5}") for n in range(10_000)]
+    assert bag(predicted.select("product_id", "predicted_category")) == bag(expected)
+    assert max(pairs_per_task) < sum(pairs_per_task) / 2
+
+
 @pytest.mark.parametrize("group", [[], ["key"]])
 def test_running_aggregates_carry_across_slices(spark, group):
     chance = random.Random(2)
