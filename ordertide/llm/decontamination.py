@@ -34,7 +34,7 @@ CONTAMINATED_ONE_IN = 20
 
 # The text in one index, and the benchmark text broadcast for one pass over the documents.
 SHARD_BYTES = 2 << 20
-BENCHMARK_BLOCK_BYTES = 32 << 20
+BENCHMARK_BLOCK_BYTES = 16 << 20
 
 # A shorter seed would serve more windows, but occur by chance in more shards.
 _SEED_WORDS = 5
