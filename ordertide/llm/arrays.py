@@ -20,6 +20,12 @@ def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], counts)
 
 
+def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """For each of `size` places, whether one of the intervals holds it. The ends are exclusive."""
+    steps = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
+    return np.cumsum(steps[:-1]) > 0
+
+
 def run_bounds(*keys: np.ndarray) -> np.ndarray:
     """The bounds of the runs in which none of the `keys` changes."""
     changes = np.zeros(len(keys[0]) + 1, bool)

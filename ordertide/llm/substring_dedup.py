@@ -8,8 +8,9 @@
 4. The two excerpts are fetched and verified by their exact Jaccard similarity.
 
 A still earlier document with only part of a passage can draw the collisions away from its first
-whole copy. Stretches that collide often but fail verification are therefore also compared word for
-word, so that this hides no exact repeat.
+whole copy, and a run can fail verification although a part of it repeats. Stretches that collide
+under every hash function and are not wholly cut are therefore looked up word for word in all
+documents, so that no exact repeat is hidden.
 
 The copy in the document with the smallest id stays, and repeats inside one document are left alone.
 Null, empty and short texts have no passages. Rows without an id are left out, and rows that share
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ordertide.llm import arrays, spans
 from ordertide.llm.batches import Columns, map_batches, map_text_blocks, text_blocks
-from ordertide.llm.bloom import filter_of_repeats, maybe_listed
+from ordertide.llm.bloom import filter_of, filter_of_repeats, maybe_listed
 from ordertide.llm.compact_windows import Windows, compact_windows, similar_stretches
 from ordertide.llm.documents import one_row_per_id
 from ordertide.llm.excerpts import with_excerpts
@@ -91,11 +92,10 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 
 
 def _passages(docs: DataFrame, rule: PassageRule) -> DataFrame:
-    collisions = materialize(_collisions(_repeated_windows(docs, rule)))
-    verified = materialize(_verified(_candidates(collisions, rule.votes), docs, rule))
-    hidden = _candidates(_collisions(_unexplained_stretches(collisions, verified, docs, rule)), 1)
-    span = F.struct("first", F.col("last") + rule.min_words, "start_byte", "end_byte")
-    return verified.union(hidden.select("doc_id", "source_id", span.cast(spans.SPAN), F.lit(1.0)))
+    windows = materialize(_repeated_windows(docs, rule))
+    collisions = materialize(_collisions(windows))
+    found = materialize(_verified(_candidates(collisions, rule.votes), docs, rule))
+    return found.union(materialize(_exact_repeats(collisions, found, docs, rule)))
 
 
 def _repeated_windows(docs: DataFrame, rule: PassageRule) -> DataFrame:
@@ -128,7 +128,6 @@ def _window_rows(block: pa.RecordBatch, words: Words, windows: Windows, min_word
 
 def _collisions(windows: DataFrame) -> DataFrame:
     """Each window with the `source`: the first window with its key, if in an earlier document."""
-    windows = materialize(windows)
     earliest = F.min(F.struct("doc_id", "start_byte", "end_byte")).alias("source")
     sourced = lookup(windows, windows.groupBy("key").agg(earliest), "key")
     return sourced.where("source.doc_id < doc_id").drop("key")
@@ -211,38 +210,86 @@ def _verify(block: pa.RecordBatch, rule: PassageRule) -> Columns:
     }
 
 
-def _unexplained_stretches(
-    collisions: DataFrame, verified: DataFrame, docs: DataFrame, rule: PassageRule
+def _exact_repeats(
+    collisions: DataFrame, found: DataFrame, docs: DataFrame, rule: PassageRule
 ) -> DataFrame:
-    """Windows of single stretches, keyed by all their words, where an exact repeat may hide.
+    """The passages made of every exactly repeated stretch that is not wholly `found` yet."""
 
-    If the first copy of a stretch got too few votes, all other hash functions chose earlier
-    documents, in that copy and in every later one.
-    """
+    def stretches(block: pa.RecordBatch) -> Columns:
+        words = Words.of(block["text"])
+        each = _open_shingles(block, words, rule.min_words, rule.min_words)
+        return _window_rows(block, words, each, rule.min_words)
+
+    texts = _open_texts(collisions, rule.hashes, found, docs, rule.min_words)
+    sourced = _with_first_holder(map_text_blocks(texts, stretches, _WINDOW), docs, rule.min_words)
+    in_order = Window.partitionBy("doc_id", "source_id").orderBy("first")
+    span = F.struct(
+        F.min("first"), F.max("first") + rule.min_words, F.min("start_byte"), F.max("end_byte")
+    )
+    return (
+        sourced.where("source_id < doc_id")
+        .withColumn("run", F.col("first") - F.row_number().over(in_order))
+        .groupBy("doc_id", "source_id", "run")
+        .agg(span.cast(spans.SPAN).alias("span"))
+        .select("doc_id", "source_id", "span", F.lit(1.0).alias("similarity"))
+    )
+
+
+def _removed(found: DataFrame) -> DataFrame:
+    return found.groupBy("doc_id").agg(spans.merged(F.collect_list("span")).alias("removed"))
 
-    def is_open(starts: Column) -> Column:
-        touched = spans.last_before(F.col("removed"), starts["first"] + rule.min_words)
-        return F.coalesce(touched.end_word <= starts["last"], F.lit(True))
 
-    contested = _overlaps(rule.hashes - rule.votes + 1).alias("contested")
-    removed = verified.groupBy("doc_id").agg(spans.merged(F.collect_list("span")).alias("removed"))
+def _is_open(start: Column, end: Column) -> Column:
+    """Whether some of the words from `start` up to `end` lie outside the `removed` spans."""
+    return F.coalesce(spans.last_before(F.col("removed"), start + 1).end_word < end, F.lit(True))
+
+
+def _open_texts(
+    collisions: DataFrame, votes: int, found: DataFrame, docs: DataFrame, min_words: int
+) -> DataFrame:
+    """The texts with a stretch that has `votes` collisions and is not wholly `found`.
+
+    They come with the intervals in which such stretches have their `starts`, and what is `removed`.
+    """
+    starts = F.filter("starts", lambda each: _is_open(each["first"], each["last"] + min_words))
     unexplained = materialize(
         collisions.groupBy("doc_id")
-        .agg(contested)
-        .join(removed, "doc_id", "left")
-        .select("doc_id", F.filter("contested", is_open).alias("starts"))
+        .agg(_overlaps(votes).alias("starts"))
+        .join(_removed(found), "doc_id", "left")
+        .withColumns({"starts": starts, "removed": F.coalesce("removed", F.array())})
         .where("size(starts) > 0")
     )
+    return docs.where(maybe_listed(unexplained)).join(unexplained, "doc_id")
 
-    def stretches(block: pa.RecordBatch) -> Columns:
-        words = Words.of(block["text"])
-        keys, bounds = words.shingles(rule.min_words)
-        first, last = (field.to_numpy() for field in block["starts"].flatten().flatten())
-        owner = arrays.rows_of(arrays.bounds_of(block["starts"].value_lengths().to_numpy()))
-        places = np.unique(arrays.ranges(bounds[owner] + first, last - first + 1))
-        text = np.searchsorted(bounds, places, "right") - 1
-        start = places - bounds[text]
-        return _window_rows(block, words, Windows(keys[places], text, start, start), rule.min_words)
-
-    texts = docs.where(maybe_listed(unexplained)).join(unexplained, "doc_id")
-    return map_text_blocks(texts, stretches, _WINDOW)
+
+def _open_shingles(block: pa.RecordBatch, words: Words, size: int, min_words: int) -> Windows:
+    """Every `size` words in the open stretches of a block of `_open_texts`, keyed by their hash."""
+    keys, bounds = words.shingles(size)
+
+    def intervals(name: str) -> list[np.ndarray]:
+        origin = np.repeat(bounds[:-1], block[name].value_lengths().to_numpy())
+        return [origin + field.to_numpy() for field in block[name].flatten().flatten()[:2]]
+
+    (first, last), (start, end) = intervals("starts"), intervals("removed")
+    is_cut = arrays.covered(start, end - min_words + 1, len(keys))
+    starts = np.flatnonzero(arrays.covered(first, last + 1, len(keys)) & ~is_cut)
+    places = np.flatnonzero(arrays.covered(starts, starts + min_words - size + 1, len(keys)))
+    text = np.searchsorted(bounds, places, "right") - 1
+    return Windows(keys[places], text, places - bounds[text], places - bounds[text])
+
+
+def _with_first_holder(shingles: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """Adds the `source_id`: the earliest of all `docs` with the `size` words that give `key`."""
+    shingles = materialize(shingles)
+    wanted = filter_of(shingles, F.col("key"))
+
+    def holders(block: pa.RecordBatch) -> Columns:
+        keys, bounds = Words.of(block["text"]).shingles(size)
+        places = np.flatnonzero(wanted.holds(keys))
+        ids = block["doc_id"].to_numpy()[np.searchsorted(bounds, places, "right") - 1]
+        by_id = np.argsort(ids, kind="stable")
+        distinct, earliest = np.unique(keys[places[by_id]], return_index=True)
+        return {"key": distinct.view(np.int64), "doc_id": ids[by_id[earliest]]}
+
+    held = map_text_blocks(docs, holders, "key long, doc_id long")
+    return lookup(shingles, held.groupBy("key").agg(F.min("doc_id").alias("source_id")), "key")

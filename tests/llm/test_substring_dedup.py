@@ -47,13 +47,17 @@ def test_later_copies_of_passages_are_cut_and_all_else_stays(spark):
     long, echo, inner = prose("long", 150_000), "la di " * 3000, prose("inner", 70)
     words = near.split()
     shifted = " ".join([*words[:40], "put", "in", *words[40:85], *words[86:130]])
+    quotes = [around(("hot", n), hot) for n in range(300)]
+    # Two of these happen to go on with the same word, which makes their shared passage longer.
+    following = [text.split()[110] for text in quotes]
+    ends = [110 + (word in following[:n]) for n, word in enumerate(following)]
     cases = [
         *((text, []) for text in ODD_TEXTS * 2),
         (around(1, f"{hot} é {least} , x {short} y {near}"), []),
         (long, []),
         (echo, []),
         (f"{inner} {inner}", []),
-        *((around(("hot", n), hot), [(30, 110)]) for n in range(300)),
+        *((text, [(30, end)]) for text, end in zip(quotes, ends, strict=True)),
         (around(2, least.upper().replace(" ", ",\n")), [(30, 80)]),
         (around(3, short), []),
         (around(4, edited(near, [45, 90, 135, 180])), [(30, 230)]),
@@ -83,6 +87,17 @@ def test_earlier_partial_copies_hide_no_exact_repeat(spark):
     assert {(row.doc_id, row.source_id) for row in found} == {(n + 1, n) for n in range(2, 120, 4)}
 
 
+def test_a_copy_that_leaves_a_section_out_is_cut_whole(spark):
+    texts = []
+    for n in range(20):
+        top, section, bottom = (prose((n, part), 100) for part in range(3))
+        line = prose((n, "line"), 8)
+        texts += [f"{top} {line} {section} {line} {bottom}", f"{top} {line} {bottom}"]
+    found = by_id(remove_repeated_passages(docs_of(spark, texts)))
+    assert sum(row.removed_words for row in found.values()) == 20 * 208
+    assert all((found[n].text, found[n].source_ids) == ("", [n - 1]) for n in range(1, 40, 2))
+
+
 def test_no_fifty_words_stay_in_two_of_many_variants(spark):
     chance, base = random.Random(2), prose("base", 600)
     texts = [edited(base, chance.sample(range(600), 25), n) for n in range(80)]
