@@ -9,11 +9,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from ordertide.llm.arrays import bounds_of, mix, ranges
+from ordertide.llm.arrays import bounds_of, covered, mix, ranges, rows_of
 
 _LOW_HALF, _HIGH_HALF = np.uint64(2**32 - 1), np.uint64(2**64 - 2**32)
 _SCRAMBLE = 0x9E3779B1
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 2**32)
+_ROUNDING = 1e-3
 
 
 class Windows(NamedTuple):
@@ -35,7 +36,7 @@ def compact_windows(shingles: np.ndarray, bounds: np.ndarray, width: int, hashes
     # Equal hashes are ranked by scrambled position, so that repeated text gives no lopsided tree.
     tie_breaks = ranges(0, np.diff(bounds)).view(np.uint64) * _SCRAMBLE & _LOW_HALF
     nodes = []
-    for salt in mix(np.arange(1, hashes + 1, dtype=np.uint64)):
+    for salt in _salts(hashes):
         hashed = mix(shingles ^ salt)
         ranks = np.append(hashed & _HIGH_HALF | tie_breaks, _HIGH_HALF)
         text, left, right = np.arange(len(bounds) - 1), bounds[:-1], bounds[1:]
@@ -51,6 +52,30 @@ def compact_windows(shingles: np.ndarray, bounds: np.ndarray, width: int, hashes
     return Windows(*map(np.concatenate, zip(*nodes, strict=True)))
 
 
+def window_keys(shingles: np.ndarray, hashes: int) -> np.ndarray:
+    """A row for each shingle: the key of a window whose min-hash it is, under each function."""
+    return mix(mix(shingles[:, None] ^ _salts(hashes)))
+
+
+def maybe_similar(
+    is_held: np.ndarray, is_echo: np.ndarray, bounds: np.ndarray, width: int, threshold: float
+) -> np.ndarray:
+    """Which held shingles lie in a stretch that a source with all held ones could be similar to.
+
+    A stretch lies within one row, has at least `width` shingles, and begins and ends with held
+    ones. An echo may repeat a shingle of the same stretch, so it never counts against it.
+    """
+    totals = (1 - threshold) * np.cumsum(is_held) - threshold * np.cumsum(~is_held & ~is_echo)
+    places = np.flatnonzero(is_held)
+    # Each row lies so far below the one before that no stretch reaches into it.
+    totals = totals[places] - rows_of(bounds)[places] * np.diff(bounds).max()
+    best_ahead = np.maximum.accumulate(totals[::-1])[::-1]
+    needed = totals - (1 - threshold) - _ROUNDING
+    ends = places[np.searchsorted(-best_ahead, -needed, "right") - 1] + 1
+    wide = ends - places >= width
+    return covered(places[wide], ends[wide], len(is_held)) & is_held
+
+
 def similar_stretches(
     own: np.ndarray, source: np.ndarray, width: int, max_gap: int, threshold: float
 ) -> Iterator[tuple[int, int, float]]:
@@ -91,5 +116,9 @@ def similar_stretches(
             pending += np.split(places, [candidates[len(candidates) // 2] + 1])
 
 
+def _salts(hashes: int) -> np.ndarray:
+    return mix(np.arange(1, hashes + 1, dtype=np.uint64))
+
+
 def _interleaved(even: np.ndarray, odd: np.ndarray) -> np.ndarray:
     return np.column_stack((even, odd)).ravel()

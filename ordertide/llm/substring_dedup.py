@@ -10,7 +10,9 @@
 A still earlier document with only part of a passage can draw the collisions away from its first
 whole copy, and a run can fail verification although a part of it repeats. Stretches that collide
 under every hash function and are not wholly cut are therefore looked up word for word in all
-documents, so that no exact repeat is hidden.
+documents, so that no exact repeat is hidden. Where earlier documents together hold enough of the
+rest for a near repeat, its windows then meet the further holders of their min-hashes, until the
+words are cut or no holder is left.
 
 The copy in the document with the smallest id stays, and repeats inside one document are left alone.
 Null, empty and short texts have no passages. Rows without an id are left out, and rows that share
@@ -19,6 +21,7 @@ one count once, with their greatest text.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +29,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.llm import arrays, spans
-from ordertide.llm.batches import Columns, map_batches, map_text_blocks, text_blocks
+from ordertide.llm.batches import Columns, map_batches, map_groups, map_text_blocks, text_blocks
 from ordertide.llm.bloom import filter_of, filter_of_repeats, maybe_listed
-from ordertide.llm.compact_windows import Windows, compact_windows, similar_stretches
+from ordertide.llm.compact_windows import (
+    Windows,
+    compact_windows,
+    maybe_similar,
+    similar_stretches,
+    window_keys,
+)
 from ordertide.llm.documents import one_row_per_id
 from ordertide.llm.excerpts import with_excerpts
+from ordertide.llm.window_join import echoes, promising_collisions, surroundings
 from ordertide.llm.words import Words
 from ordertide.operators.combine import lookup, union_all
 from ordertide.session import materialize
@@ -39,6 +49,9 @@ _WINDOW = "key long, doc_id long, first int, last int, start_byte int, end_byte
 _PASSAGE = f"doc_id long, source_id long, span {spans.SPAN}, similarity double"
 _TYPICAL_WORD_BYTES = 6
 
+# A window first meets at most about this many further holders, and then this many times more.
+_HOLDER_GROWTH = 64
+
 
 @dataclass(frozen=True)
 class PassageRule:
@@ -94,8 +107,10 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 def _passages(docs: DataFrame, rule: PassageRule) -> DataFrame:
     windows = materialize(_repeated_windows(docs, rule))
     collisions = materialize(_collisions(windows))
-    found = materialize(_verified(_candidates(collisions, rule.votes), docs, rule))
-    return found.union(materialize(_exact_repeats(collisions, found, docs, rule)))
+    found = materialize(_verified(materialize(_candidates(collisions, rule.votes)), docs, rule))
+    found = found.union(materialize(_exact_repeats(collisions, found, docs, rule)))
+    seeds = materialize(_seeds(collisions, found, docs, rule))
+    return _with_further_holders(found, seeds, windows, docs, rule)
 
 
 def _repeated_windows(docs: DataFrame, rule: PassageRule) -> DataFrame:
@@ -171,7 +186,7 @@ def _candidates(collisions: DataFrame, votes: int) -> DataFrame:
 
 def _verified(candidates: DataFrame, docs: DataFrame, rule: PassageRule) -> DataFrame:
     excerpts = with_excerpts(
-        materialize(candidates),
+        candidates,
         docs,
         text=("doc_id", "start_byte", "end_byte"),
         source=("source_id", "source_start", "source_end"),
@@ -235,6 +250,102 @@ def _exact_repeats(
     )
 
 
+def _seeds(
+    collisions: DataFrame, found: DataFrame, docs: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """Each `shingle` that a near repeat may share, its `first` word and the `keys` it can give.
+
+    No one document shares more of a stretch than all earlier ones together. That rules out most
+    stretches around a common phrase without comparing them with any of its holders.
+    """
+
+    def shingles(block: pa.RecordBatch) -> Columns:
+        each = _open_shingles(block, Words.of(block["text"]), rule.shingle_words, rule.min_words)
+        is_echo = echoes(each.key, arrays.run_bounds(each.text))
+        named = {"key": each.key.view(np.int64), "doc_id": block["doc_id"].take(each.text)}
+        return named | {"first": each.first, "is_echo": is_echo}
+
+    def promising(batch: pa.RecordBatch, _: np.ndarray) -> Iterator[Columns]:
+        doc_id, first, key, is_held, is_echo = (np.asarray(column) for column in batch.columns)
+        runs = arrays.run_bounds(doc_id, first - np.arange(len(first)))
+        chosen = maybe_similar(is_held, is_echo, runs, rule.width, rule.threshold)
+        keys = window_keys(key[chosen].view(np.uint64), rule.hashes).view(np.int64)
+        bounds = np.arange(len(keys) + 1) * rule.hashes
+        named = {"doc_id": doc_id[chosen], "first": first[chosen], "shingle": key[chosen]}
+        yield named | {"keys": arrays.lists(keys.ravel(), bounds)}
+
+    texts = _open_texts(collisions, rule.votes, found, docs, rule.min_words)
+    own = map_text_blocks(texts, shingles, "key long, doc_id long, first int, is_echo boolean")
+    marked = _with_first_holder(own, docs, rule.shingle_words).selectExpr(
+        "doc_id", "first", "key", "source_id < doc_id AS is_held", "is_echo"
+    )
+    schema = "doc_id long, first int, shingle long, keys array<long>"
+    return map_groups(marked, ["doc_id"], promising, schema, order=["first"])
+
+
+def _with_further_holders(
+    found: DataFrame, seeds: DataFrame, windows: DataFrame, docs: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """`found`, and the passages that the windows of uncut `seeds` share with any earlier holder.
+
+    Holders take their turns in growing shares, so a passage with many sources meets few of them.
+    A document has one turn for all its windows, which keeps its votes together.
+    """
+
+    def open_keys() -> DataFrame:
+        uncut = _is_open(F.col("first"), F.col("first") + rule.shingle_words)
+        left = seeds.join(_removed(found), "doc_id", "left").where(uncut)
+        return left.select("doc_id", F.explode("keys").alias("key"))
+
+    pending = materialize(windows.join(open_keys(), ["doc_id", "key"], "semi"))
+    if pending.isEmpty():
+        return found
+    holders = materialize(_holders(pending, seeds, docs, rule))
+    pending = holders.where("length(context) > 0").join(pending, ["doc_id", "key"], "semi")
+    most, shares = holders.groupBy("key").count().agg(F.max("count")).first()[0], [0, 1]
+    while shares[-1] * _HOLDER_GROWTH < most:
+        shares.append(shares[-1] * _HOLDER_GROWTH)
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(shares[-1]))
+    for low, high in pairwise(shares):
+        if low:
+            pending = materialize(pending.join(open_keys(), ["doc_id", "key"], "semi"))
+            if pending.isEmpty():
+                break
+        share = holders.where(draw.between(low, high - 1))
+        met = promising_collisions(pending, share, rule.width, rule.threshold)
+        candidates = materialize(_candidates(met, rule.votes))
+        if candidates.isEmpty():
+            continue
+        earliest = F.min(F.struct("source_id", "similarity")).alias("best")
+        more = _verified(candidates, docs, rule).groupBy("doc_id", "span").agg(earliest)
+        more = more.select("doc_id", "best.source_id", "span", "best.similarity")
+        found = found.union(materialize(more))
+    return found
+
+
+def _holders(pending: DataFrame, seeds: DataFrame, docs: DataFrame, rule: PassageRule) -> DataFrame:
+    """The windows that may share their key with a `pending` one, with their `surroundings`.
+
+    They reach two widths from their min-hash, as a longer passage has a half that shares as much.
+    """
+    keys, wanted = filter_of(pending, F.col("key")), filter_of(seeds, F.col("shingle"))
+    asking = filter_of(pending, F.expr("key ^ doc_id"))
+
+    def described(block: pa.RecordBatch) -> Columns:
+        words, ids = Words.of(block["text"]), block["doc_id"].to_numpy().astype(np.uint64)
+        shingles, bounds = words.shingles(rule.shingle_words)
+        windows = compact_windows(shingles, bounds, rule.width, rule.hashes)
+        chosen = keys.holds(windows.key)
+        key, text, first, last = (x[chosen] for x in windows)
+        last = np.minimum(last + rule.width, np.diff(bounds)[text] - rule.width)
+        wide = Windows(key, text, np.maximum(first - rule.width, 0), last)
+        asks, is_wanted = asking.holds(key ^ ids[text]), wanted.holds(shingles)
+        around = surroundings(wide, asks, shingles, bounds, is_wanted, rule.width, rule.hashes)
+        return _window_rows(block, words, wide, rule.min_words) | around
+
+    return map_text_blocks(docs, described, f"{_WINDOW}, offers binary, context binary")
+
+
 def _removed(found: DataFrame) -> DataFrame:
     return found.groupBy("doc_id").agg(spans.merged(F.collect_list("span")).alias("removed"))
 

@@ -87,6 +87,30 @@ def test_earlier_partial_copies_hide_no_exact_repeat(spark):
     assert {(row.doc_id, row.source_id) for row in found} == {(n + 1, n) for n in range(2, 120, 4)}
 
 
+def test_earlier_fragments_hide_no_near_repeat_that_brute_force_finds(spark):
+    texts = []
+    for n in range(30):
+        passage = prose(n, 51)
+        fragments = [" ".join(passage.split()[:47]), " ".join(passage.split()[4:])]
+        parts = (*fragments * (50 if n < 3 else 1), passage, edited(passage, [25], n))
+        texts += [around((n, k), part) for k, part in enumerate(parts)]
+    expected, earlier = set(), []
+    for doc_id, words in enumerate(map(words_of, texts)):
+        shingles = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+        own = [set(shingles[at : at + 46]) for at in range(len(shingles) - 45)]
+        # A stretch begins and ends with shared shingles.
+        for source_id, (held, theirs) in enumerate(earlier):
+            if not held.isdisjoint(shingles):
+                framed = [x for at, x in enumerate(own) if {*shingles[at : at + 46 : 45]} <= held]
+                if any(len(a & b) >= 0.8 * len(a | b) for a in framed for b in theirs):
+                    expected.add((doc_id, source_id))
+        earlier.append((set(shingles), own))
+    found = find_repeated_passages(docs_of(spark, texts)).collect()
+    assert len(expected) == 30
+    assert {(row.doc_id, row.source_id) for row in found} == expected
+    assert {(row.span[:2], row.similarity) for row in found} == {((30, 81), 42 / 52)}
+
+
 def test_a_copy_that_leaves_a_section_out_is_cut_whole(spark):
     texts = []
     for n in range(20):
