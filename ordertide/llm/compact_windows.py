@@ -77,12 +77,12 @@ def maybe_similar(
 
 
 def similar_stretches(
-    own: np.ndarray, source: np.ndarray, width: int, max_gap: int, threshold: float
+    own: np.ndarray, source: np.ndarray, width: int, threshold: float
 ) -> Iterator[tuple[int, int, float]]:
     """The start, end and similarity of stretches of `own` shingles that `source` nearly holds.
 
-    A stretch has at least `width` shingles, begins and ends with shared ones, and has at most
-    `max_gap` others in a row. One that is not similar enough is split at its widest gap.
+    A stretch has at least `width` shingles, and begins and ends with shared ones. One that is not
+    similar enough is split at its widest gap.
     """
     distinct, numbers = np.unique(np.append(own, source), return_inverse=True)
     own, source = numbers[: len(own)], numbers[len(own) :]
@@ -93,14 +93,16 @@ def similar_stretches(
         return marked[values]
 
     def similarity(stretch: np.ndarray) -> float:
-        """The Jaccard similarity with the equally long part of the source that shares the most."""
+        """The Jaccard similarity with the part of the source that holds all shared shingles.
+
+        The equally long part that shares the most counts instead if it is more similar.
+        """
         shared, size = held(source, stretch), min(len(stretch), len(source))
-        totals = bounds_of(shared)
+        totals, ours = bounds_of(shared), set(stretch.tolist())
         best = np.argmax(totals[size:] - totals[:-size])
-        first, last = best + np.flatnonzero(shared[best : best + size])[[0, -1]]
-        ours, theirs = set(stretch.tolist()), set(source[first : last + 1].tolist())
-        common = len(ours & theirs)
-        return common / (len(ours) + len(theirs) - common)
+        parts = (np.flatnonzero(shared), best + np.flatnonzero(shared[best : best + size]))
+        theirs = (set(source[a : b + 1].tolist()) for a, b in {(x[0], x[-1]) for x in parts})
+        return max(len(ours & part) / len(ours | part) for part in theirs)
 
     pending = [np.flatnonzero(held(own, source))]
     while pending:
@@ -109,7 +111,7 @@ def similar_stretches(
             continue
         start, end, gaps = places[0], places[-1] + 1, np.diff(places) - 1
         widest = gaps.max(initial=0)
-        if widest <= max_gap and (score := similarity(own[start:end])) >= threshold:
+        if (score := similarity(own[start:end])) >= threshold:
             yield start, end, score
         elif widest:
             candidates = np.flatnonzero(gaps == widest)

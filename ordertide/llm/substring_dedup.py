@@ -201,7 +201,7 @@ def _verified(candidates: DataFrame, docs: DataFrame, rule: PassageRule) -> Data
 
 
 def _verify(block: pa.RecordBatch, rule: PassageRule) -> Columns:
-    words, max_gap = Words.of(block["text"]), 2 * rule.shingle_words
+    words = Words.of(block["text"])
     own, theirs = (
         np.split(shingles, bounds[1:-1])
         for shingles, bounds in (
@@ -211,7 +211,7 @@ def _verify(block: pa.RecordBatch, rule: PassageRule) -> Columns:
     found = [
         (row, *stretch)
         for row, pair in enumerate(zip(own, theirs, strict=True))
-        for stretch in similar_stretches(*pair, rule.width, max_gap, rule.threshold)
+        for stretch in similar_stretches(*pair, rule.width, rule.threshold)
     ]
     found = np.array(found).reshape(-1, 4).T
     row, start, end = found[:3].astype(np.int64)

@@ -122,6 +122,18 @@ def test_a_copy_that_leaves_a_section_out_is_cut_whole(spark):
     assert all((found[n].text, found[n].source_ids) == ("", [n - 1]) for n in range(1, 40, 2))
 
 
+def test_a_clause_put_in_or_left_out_does_not_split_a_passage(spark):
+    texts = []
+    for n in range(30):
+        words = prose((n, "passage"), 90).split()
+        pair = [words, [*words[:45], prose((n, "clause"), 7), *words[45:]]]
+        texts += [around((n, k), " ".join(pair[(n + k) % 2])) for k in range(2)]
+    found = find_repeated_passages(docs_of(spark, texts)).collect()
+    assert {(row.doc_id, row.span[:2], row.similarity) for row in found} == {
+        (2 * n + 1, (30, 120 if n % 2 else 127), 82 / 97) for n in range(30)
+    }
+
+
 def test_no_fifty_words_stay_in_two_of_many_variants(spark):
     chance, base = random.Random(2), prose("base", 600)
     texts = [edited(base, chance.sample(range(600), 25), n) for n in range(80)]
