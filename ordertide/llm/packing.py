@@ -3,6 +3,9 @@
 Every partition packs its own pieces and keeps the sequences that come out nearly full, so almost
 no token is shuffled. The underfull ones climb a tree: at each node those of `FAN_IN` children are
 packed again, each as one item, until a single node is left.
+
+Rows in the order of their lengths can leave more underfull sequences than the tree carries. Then
+all underfull ones are taken apart, and one best fit is planned from the counts of their lengths.
 """
 
 from bisect import bisect_left, insort
@@ -14,13 +17,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 from tokenizers import Tokenizer
 
 from ordertide.llm.tokens import cut_pieces, default_tokenizer
-from ordertide.operators.combine import union_all
+from ordertide.operators.combine import lookup, union_all
 from ordertide.session import materialize
 
 SEQUENCE_TOKENS = 1024
@@ -30,16 +33,20 @@ END_OF_DOCUMENT = 2
 NEARLY_FULL = 0.98
 
 # A task packs about this many pieces at once. A node passes up its emptiest sequences, with at most
-# its share of that many pieces; its fuller ones are final as they are.
+# its share of that many pieces; its other underfull ones are set aside for the end.
 WINDOW_PIECES = 16_384
 FAN_IN = 16
 
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
-_PLACEMENT = "length long, node int, sequence_id long, offset long, is_final boolean"
+_PLACEMENT = "length long, node int, sequence_id long, offset long, is_full boolean, climbs boolean"
+_PLAN = "length long, first_rank long, end_rank long, first_bin long, per_bin long, filled long"
 
 # A sequence is named after its first piece: the partition, and below it the piece's place there.
 _PLACE_BITS = 33
 
+# Equally long pieces are numbered in slices of this many sequence names, so no task gets them all.
+_SLICE = 1 << 20
+
 
 def pack_documents(
     docs: DataFrame,
@@ -126,15 +133,58 @@ def _level_schema(piece: StructType) -> StructType:
 
 def _merged_up(first_level: DataFrame, capacity: int) -> DataFrame:
     finished, level = [], materialize(first_level)
-    while not level.where("NOT is_final AND node > 0").isEmpty():
-        finished.append(level.where("is_final"))
-        parents = level.where("NOT is_final").withColumn("node", F.expr(f"int(node div {FAN_IN})"))
+    while not level.where("climbs AND node > 0").isEmpty():
+        finished.append(level.where("NOT climbs"))
+        parents = level.where("climbs").withColumn("node", F.expr(f"int(node div {FAN_IN})"))
         level = materialize(
             parents.groupBy("node").applyInArrow(lambda rows: _repack(rows, capacity), level.schema)
         )
+    placed = union_all([*finished, level])
+    if not placed.where("NOT is_full AND NOT climbs").isEmpty():
+        unused_id = placed.agg(F.max("sequence_id")).first()[0] + 1
+        anew = _packed_by_counts(placed.where("NOT is_full"), capacity, unused_id)
+        placed = union_all([placed.where("is_full"), anew])
     row = F.col("row").withField("sequence_id", F.col("sequence_id"))
     row = row.withField("offset", F.col("offset"))
-    return union_all([*finished, level]).select(row.alias("row")).select("row.*")
+    return placed.select(row.alias("row")).select("row.*")
+
+
+def _packed_by_counts(pieces: DataFrame, capacity: int, first_id: int) -> DataFrame:
+    """One best fit over any number of `pieces`. Each finds its place by its rank in its length."""
+    pieces = pieces.withColumn("slice", F.expr(f"sequence_id div {_SLICE}"))
+    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("slice")) - F.col("count")
+    slices = materialize(pieces.groupBy("length", "slice").count().withColumn("earlier", earlier))
+    counts = dict(slices.groupBy("length").sum("count").collect())
+    plan = pieces.sparkSession.createDataFrame(list(_best_fit_plan(counts, capacity)), _PLAN)
+    in_slice = Window.partitionBy("length", "slice").orderBy("sequence_id", "offset")
+    return (
+        lookup(pieces, slices, ["length", "slice"])
+        .withColumn("rank", F.col("earlier") + F.row_number().over(in_slice) - 1)
+        .join(F.broadcast(plan), "length")
+        .where("rank >= first_rank AND rank < end_rank")
+        .selectExpr(
+            "row",
+            f"{first_id} + first_bin + (rank - first_rank) div per_bin AS sequence_id",
+            "filled + (rank - first_rank) % per_bin * length AS offset",
+        )
+    )
+
+
+def _best_fit_plan(counts: dict[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
+    """`best_fit` for so many items of each size, over runs of equal bins, as rows of `_PLAN`."""
+    # The room, first bin and number of bins of each run. There are empty bins for all items.
+    runs = [(capacity, 0, sum(counts.values()))]
+    for size, count in sorted(counts.items(), reverse=True):
+        rank = 0
+        while rank < count:
+            room, first, bins = runs.pop(bisect_left(runs, (size,)))
+            per_bin = min(room // size, count - rank) if size else count
+            used = min(bins, (count - rank) // per_bin)
+            yield size, rank, rank + used * per_bin, first, per_bin, capacity - room
+            rank += used * per_bin
+            insort(runs, (room - per_bin * size, first, used))
+            if used < bins:
+                insort(runs, (room, first + used, bins - used))
 
 
 def _pack_partition(
@@ -148,14 +198,15 @@ def _pack_partition(
             "node": np.full(len(rows), node, np.int32),
             "sequence_id": next_id + np.arange(len(rows)),
             "offset": np.zeros(len(rows), np.int64),
-            "is_final": np.zeros(len(rows), bool),
+            "is_full": np.zeros(len(rows), bool),
+            "climbs": np.ones(len(rows), bool),
         }
         window.append(pa.record_batch({"row": rows, "length": lengths, **alone}))
         next_id += len(rows)
         if sum(map(len, window)) >= WINDOW_PIECES:
             packed = _repack(pa.Table.from_batches(window), capacity).to_batches()
-            yield from (part.filter(part["is_final"]) for part in packed)
-            window = [pa.concat_batches([x.filter(pc.invert(x["is_final"])) for x in packed])]
+            yield from (part.filter(pc.invert(part["climbs"])) for part in packed)
+            window = [pa.concat_batches([x.filter(x["climbs"]) for x in packed])]
     if window:
         yield from _repack(pa.Table.from_batches(window), capacity).to_batches()
 
@@ -168,12 +219,14 @@ def _repack(pieces: pa.Table, capacity: int) -> pa.Table:
     sequence = leaders[item]
     fill, members = np.bincount(sequence, lengths), np.bincount(sequence)
     emptiest = np.argsort(fill, kind="stable")
-    is_final = fill >= NEARLY_FULL * capacity
-    is_final[emptiest[np.cumsum(members[emptiest]) > WINDOW_PIECES // FAN_IN]] = True
+    is_full = fill >= NEARLY_FULL * capacity
+    climbs = ~is_full
+    climbs[emptiest[np.cumsum(members[emptiest]) > WINDOW_PIECES // FAN_IN]] = False
     placed = {
         "sequence_id": ids[sequence],
         "offset": pieces["offset"].to_numpy() + shifts[item],
-        "is_final": is_final[sequence],
+        "is_full": is_full[sequence],
+        "climbs": climbs[sequence],
     }
     columns = [placed.get(name, pieces[name]) for name in pieces.schema.names]
     return pa.table(columns, schema=pieces.schema)

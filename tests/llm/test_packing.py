@@ -102,6 +102,23 @@ def test_small_windows_pack_nearly_as_well_as_one_global_best_fit(spark, monkeyp
     assert sequence_count(placed) <= 1.005 * len(set(best_fit(np.array(lengths[1:]), 1024)[0]))
 
 
+def test_rows_in_order_of_length_pack_as_well_as_one_global_best_fit(spark):
+    pieces = spark.range(32_768, numPartitions=1)
+    placed = pack_pieces(pieces.selectExpr("id", "if(id < 16384, 600, 400) AS length")).collect()
+    assert sorted(row.id for row in placed) == list(range(32_768))
+    assert sequence_count(placed) == 16_384
+
+
+def test_underfull_sequences_of_many_lengths_and_partitions_are_packed_anew(spark, monkeypatch):
+    monkeypatch.setattr(packing, "_SLICE", 100)
+    chance = random.Random(4)
+    lengths = [0, 0, *sorted(chance.randrange(345, 680) for _ in range(12_000))]
+    pieces = frame(spark, enumerate(lengths), "id bigint, length bigint").coalesce(3)
+    placed = pack_pieces(with_clashing_columns(pieces)).collect()
+    assert bag(row[:2] for row in placed) == bag(enumerate(lengths))
+    assert sequence_count(placed) <= 1.005 * len(set(best_fit(np.array(lengths), 1024)[0]))
+
+
 def test_no_pieces_and_a_piece_that_cannot_fit(spark):
     assert pack_documents(frame(spark, [], DOCS)).collect() == []
     with pytest.raises(PySparkException, match="between 0 and 1024"):
