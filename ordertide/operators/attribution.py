@@ -24,7 +24,7 @@ from ordertide.functions.fences import reusable
 from ordertide.functions.sums import sums, sums_of_copies
 from ordertide.operators.combine import lookup, spread, union_all
 from ordertide.operators.ordered import top_per_group
-from ordertide.operators.sales import AMOUNTS, sales_by
+from ordertide.operators.sales import AMOUNTS, by_order_and_product, sales_by
 
 NAME_AND_CITY = ["customer_name", "city"]
 ORDER_COUNTS = ["all_orders", "orders_with_lines"]
@@ -74,7 +74,7 @@ def name_totals(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
 def city_product_sales(orders: DataFrame, lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Amounts per city and product_id. A line counts once in each city that its order has."""
-    sales = sales_by(lines, "order_id", "product_id").drop("line_count")
+    sales = sales_by(by_order_and_product(lines), "order_id", "product_id").drop("line_count")
     cities = customers.select("customer_id", "city").distinct()
     if crowd := _Crowd.among(customers, ["city"]):
         credited = _in_cities_through_keepers(reusable(sales), orders, reusable(cities), crowd)

@@ -11,6 +11,7 @@ from ordertide.operators.attribution import city_product_sales
 from ordertide.operators.combine import lookup, union_all
 from ordertide.operators.ordered import Sorted, sum_before, top_per_group
 from ordertide.operators.sales import (
+    by_order_and_product,
     earliest_orders,
     greatest_labels,
     line_amounts,
@@ -43,7 +44,8 @@ def line_facts(
 
 def order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per order_id of either table. customer_id is null unless all its rows agree."""
-    parts = [sales_by(lines, "order_id", "product_id"), orders.select("order_id", "customer_id")]
+    sales = sales_by(by_order_and_product(lines), "order_id", "product_id")
+    parts = [sales, orders.select("order_id", "customer_id")]
     only_customer = "IF(min(customer_id) = max(customer_id), min(customer_id), NULL)"
     return (
         union_all(parts)
@@ -157,7 +159,8 @@ def product_returns(lines: DataFrame) -> DataFrame:
     units beyond what the same order had bought, which a shop will want to look into.
     """
     return (
-        lines.groupBy("order_id", "product_id")
+        by_order_and_product(lines)
+        .groupBy("order_id", "product_id")
         .agg(
             F.expr("sum(greatest(quantity, 0)) AS units_sold"),
             F.expr("-sum(least(quantity, 0)) AS units_returned"),

@@ -11,6 +11,9 @@ from ordertide.operators.combine import union_all
 
 AMOUNTS = ["units_sold", "revenue"]
 
+# A task of `by_order_and_product` gets about this many lines at most.
+LINES_PER_TASK = 400_000
+
 
 def line_amounts(lines: DataFrame, key: str = "order_id") -> DataFrame:
     """Each order line as its `key`, units_sold and revenue."""
@@ -26,6 +29,17 @@ def sales_by(lines: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def by_order_and_product(lines: DataFrame) -> DataFrame:
+    """`lines` dealt out for grouping by both ids, to more tasks the more lines there are.
+
+    Nearly every line is a group of its own. Grouping before the shuffle would save next to nothing
+    and hold a whole file in memory, and a fixed number of tasks would each hold ever more groups.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    tasks = max(lines.count() // LINES_PER_TASK + 1, cores)
+    return lines.repartition(tasks, "order_id", "product_id")
+
+
 def timed_orders(orders: DataFrame) -> DataFrame:
     """Order rows with their order_time and order_day, both null if the date is unreadable."""
     timed = orders.withColumn("order_time", evaluated_once(order_time()))
