@@ -28,9 +28,13 @@ REVENUE_CLASSES = {"A": 80, "B": 95}
 def line_facts(
     orders: DataFrame, lines: DataFrame, customers: DataFrame, products: DataFrame
 ) -> DataFrame:
-    """Exactly one row per order line, with its order, customer and product where known."""
-    with_order = lookup(lines, _order_headers(orders, customers), "order_id", "left")
-    return _with_product(with_order, products).selectExpr(
+    """Exactly one row per order line, with its order, customer and product where known.
+
+    The order joins last, so its time and customer are shuffled once per order and not per line.
+    Merging puts the lines of an order side by side, where what they share compresses well.
+    """
+    headers = _order_headers(orders, customers).hint("merge")
+    return lookup(_with_product(lines, products), headers, "order_id", "left").selectExpr(
         *ORDER_ITEMS.columns,
         f"{LINE_VALUE} AS line_value",
         "customer_id",
