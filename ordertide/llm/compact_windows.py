@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from ordertide.llm.arrays import bounds_of, covered, mix, ranges, rows_of
+from ordertide.llm.arrays import bounds_of, covered, mix, ranges
 
 _LOW_HALF, _HIGH_HALF = np.uint64(2**32 - 1), np.uint64(2**64 - 2**32)
 _SCRAMBLE = 0x9E3779B1
@@ -35,21 +35,32 @@ def compact_windows(shingles: np.ndarray, bounds: np.ndarray, width: int, hashes
     """
     # Equal hashes are ranked by scrambled position, so that repeated text gives no lopsided tree.
     tie_breaks = ranges(0, np.diff(bounds)).view(np.uint64) * _SCRAMBLE & _LOW_HALF
-    nodes = []
-    for salt in _salts(hashes):
-        hashed = mix(shingles ^ salt)
-        ranks = np.append(hashed & _HIGH_HALF | tie_breaks, _HIGH_HALF)
-        text, left, right = np.arange(len(bounds) - 1), bounds[:-1], bounds[1:]
-        while len(text):
-            wide = np.flatnonzero(right - left >= width)
-            text, left, right = text[wide], left[wide], right[wide]
-            least = np.minimum.reduceat(ranks, _interleaved(left, right))[::2]
-            centre = bounds[text] + (least * _UNSCRAMBLE & _LOW_HALF).view(np.int64)
-            first, last = np.maximum(left, centre - width + 1), np.minimum(centre, right - width)
-            nodes.append((mix(hashed[centre]), text, first - bounds[text], last - bounds[text]))
-            left, right = _interleaved(left, centre + 1), _interleaved(centre, right)
-            text = np.repeat(text, 2)
-    return Windows(*map(np.concatenate, zip(*nodes, strict=True)))
+    salts, size, texts = _salts(hashes), len(shingles), len(bounds) - 1
+    # The trees of all hash functions grow at once, over one copy of the places for each.
+    places, ranks = [], []
+    for function, salt in enumerate(salts):
+        ranked = mix(shingles ^ salt)
+        ranked &= _HIGH_HALF
+        ranked |= tie_breaks
+        possible = _possible_minima(ranked, width)
+        places.append(possible + function * size)
+        ranks.append(ranked[possible])
+    places, ranks = np.concatenate(places), np.append(np.concatenate(ranks), _HIGH_HALF)
+    origins = (np.arange(hashes)[:, None] * size + bounds[:-1]).ravel()
+    tree, right = np.arange(len(origins)), np.tile(np.diff(bounds), hashes)
+    left, nodes = np.zeros_like(right), []
+    while len(tree):
+        wide = np.flatnonzero(right - left >= width)
+        tree, left, right = tree[wide], left[wide], right[wide]
+        ends = places.searchsorted(_interleaved(origins[tree] + left, origins[tree] + right))
+        centre = (np.minimum.reduceat(ranks, ends)[::2] * _UNSCRAMBLE & _LOW_HALF).view(np.int64)
+        first, last = np.maximum(left, centre - width + 1), np.minimum(centre, right - width)
+        nodes.append((tree, centre, first, last))
+        left, right = _interleaved(left, centre + 1), _interleaved(centre, right)
+        tree = np.repeat(tree, 2)
+    tree, centre, first, last = map(np.concatenate, zip(*nodes, strict=True))
+    function, text = np.divmod(tree, texts)
+    return Windows(mix(mix(shingles[bounds[text] + centre] ^ salts[function])), text, first, last)
 
 
 def window_keys(shingles: np.ndarray, hashes: int) -> np.ndarray:
@@ -65,15 +76,22 @@ def maybe_similar(
     A stretch lies within one row, has at least `width` shingles, and begins and ends with held
     ones. An echo may repeat a shingle of the same stretch, so it never counts against it.
     """
-    totals = (1 - threshold) * np.cumsum(is_held) - threshold * np.cumsum(~is_held & ~is_echo)
-    places = np.flatnonzero(is_held)
+    goes_on = np.append(is_held, False) & np.append(False, is_held)
+    goes_on[bounds] = False
+    # A stretch only gains from more held shingles at its ends, so whole runs of them are weighed.
+    starts = np.flatnonzero(is_held & ~goes_on[:-1])
+    ends = np.flatnonzero(is_held & ~goes_on[1:]) + 1
+    held = bounds_of(ends - starts)
+    against = starts - held[:-1] - np.flatnonzero(is_echo & ~is_held).searchsorted(starts)
     # Each row lies so far below the one before that no stretch reaches into it.
-    totals = totals[places] - rows_of(bounds)[places] * np.diff(bounds).max()
-    best_ahead = np.maximum.accumulate(totals[::-1])[::-1]
-    needed = totals - (1 - threshold) - _ROUNDING
-    ends = places[np.searchsorted(-best_ahead, -needed, "right") - 1] + 1
-    wide = ends - places >= width
-    return covered(places[wide], ends[wide], len(is_held)) & is_held
+    costs = threshold * against + bounds.searchsorted(starts, "right") * np.diff(bounds).max()
+    best_ahead = np.maximum.accumulate(((1 - threshold) * held[1:] - costs)[::-1])[::-1]
+    needed = (1 - threshold) * held[:-1] - costs - _ROUNDING
+    last = np.searchsorted(-best_ahead, -needed, "right") - 1
+    wide = np.flatnonzero(ends[last] - starts >= width)
+    chosen = is_held.copy()
+    chosen[is_held] = np.repeat(covered(wide, last[wide] + 1, len(starts)), ends - starts)
+    return chosen
 
 
 def similar_stretches(
@@ -84,38 +102,61 @@ def similar_stretches(
     A stretch has at least `width` shingles, and begins and ends with shared ones. One that is not
     similar enough is split at its widest gap.
     """
+    if len(own) >= width and np.array_equal(own, source):
+        yield 0, len(own), 1.0
+        return
     distinct, numbers = np.unique(np.append(own, source), return_inverse=True)
     own, source = numbers[: len(own)], numbers[len(own) :]
 
-    def held(values: np.ndarray, by: np.ndarray) -> np.ndarray:
+    def as_set(values: np.ndarray) -> np.ndarray:
         marked = np.zeros(len(distinct), bool)
-        marked[by] = True
-        return marked[values]
+        marked[values] = True
+        return marked
+
+    def jaccard(ours: np.ndarray, places: np.ndarray) -> float:
+        theirs = as_set(source[places[0] : places[-1] + 1])
+        return np.count_nonzero(ours & theirs) / np.count_nonzero(ours | theirs)
 
     def similarity(stretch: np.ndarray) -> float:
         """The Jaccard similarity with the part of the source that holds all shared shingles.
 
         The equally long part that shares the most counts instead if it is more similar.
         """
-        shared, size = held(source, stretch), min(len(stretch), len(source))
-        totals, ours = bounds_of(shared), set(stretch.tolist())
+        ours, size = as_set(stretch), len(stretch)
+        shared = ours[source]
+        places = shared.nonzero()[0]
+        if places[-1] - places[0] < size:
+            return jaccard(ours, places)
+        totals = bounds_of(shared)
         best = np.argmax(totals[size:] - totals[:-size])
-        parts = (np.flatnonzero(shared), best + np.flatnonzero(shared[best : best + size]))
-        theirs = (set(source[a : b + 1].tolist()) for a, b in {(x[0], x[-1]) for x in parts})
-        return max(len(ours & part) / len(ours | part) for part in theirs)
+        densest = best + shared[best : best + size].nonzero()[0]
+        return max(jaccard(ours, places), jaccard(ours, densest))
 
-    pending = [np.flatnonzero(held(own, source))]
+    pending = [as_set(source)[own].nonzero()[0]]
     while pending:
         places = pending.pop()
         if not len(places) or places[-1] - places[0] + 1 < width:
             continue
-        start, end, gaps = places[0], places[-1] + 1, np.diff(places) - 1
-        widest = gaps.max(initial=0)
+        start, end = places[0], places[-1] + 1
         if (score := similarity(own[start:end])) >= threshold:
             yield start, end, score
-        elif widest:
-            candidates = np.flatnonzero(gaps == widest)
-            pending += np.split(places, [candidates[len(candidates) // 2] + 1])
+        elif len(places) < end - start:
+            steps = places[1:] - places[:-1]
+            widest = (steps == steps.max()).nonzero()[0]
+            cut = widest[len(widest) // 2] + 1
+            pending += [places[:cut], places[cut:]]
+
+
+def _possible_minima(ranks: np.ndarray, width: int) -> np.ndarray:
+    """The places that may hold the least rank of a range of `width` or more.
+
+    Blocks are a third as long, so the range covers the block before or after such a place's own.
+    """
+    block = (width + 1) // 3
+    if not block:
+        return np.arange(len(ranks))
+    least = np.pad(np.minimum.reduceat(ranks, np.arange(0, len(ranks), block)), 1)
+    return np.flatnonzero(ranks <= np.maximum(least[:-2], least[2:]).repeat(block)[: len(ranks)])
 
 
 def _salts(hashes: int) -> np.ndarray:

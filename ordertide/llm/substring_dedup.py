@@ -28,9 +28,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordertide.functions.fences import evaluated_once
 from ordertide.llm import arrays, spans
 from ordertide.llm.batches import Columns, map_batches, map_groups, map_text_blocks, text_blocks
-from ordertide.llm.bloom import filter_of, filter_of_repeats, maybe_listed
+from ordertide.llm.bloom import BloomFilter, filter_of, filter_of_repeats, maybe_listed
 from ordertide.llm.compact_windows import (
     Windows,
     compact_windows,
@@ -40,18 +41,27 @@ from ordertide.llm.compact_windows import (
 )
 from ordertide.llm.documents import one_row_per_id
 from ordertide.llm.excerpts import with_excerpts
-from ordertide.llm.window_join import echoes, promising_collisions, surroundings
+from ordertide.llm.window_join import contexts, echoes, offers, promising_collisions
 from ordertide.llm.words import Words
 from ordertide.operators.combine import lookup, union_all
-from ordertide.session import materialize
+from ordertide.session import materialize, stored
 
 _WINDOW = "key long, doc_id long, first int, last int, start_byte int, end_byte int"
 _PASSAGE = f"doc_id long, source_id long, span {spans.SPAN}, similarity double"
+_CANDIDATE = (
+    "doc_id long, source_id long, first int, start_byte int, end_byte int,"
+    " source_start int, source_end int"
+)
+_INTERVALS = "array<struct<first: int, last: int>>"
+_SHINGLES = "doc_id long, places array<int>, shingles array<long>"
 _TYPICAL_WORD_BYTES = 6
 
 # A window first meets at most about this many further holders, and then this many times more.
 _HOLDER_GROWTH = 64
 
+# The first holders of about this many shingles are found together.
+_SLICE_SHINGLES = 1 << 17
+
 
 @dataclass(frozen=True)
 class PassageRule:
@@ -105,12 +115,19 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 
 
 def _passages(docs: DataFrame, rule: PassageRule) -> DataFrame:
-    windows = materialize(_repeated_windows(docs, rule))
-    collisions = materialize(_collisions(windows))
-    found = materialize(_verified(materialize(_candidates(collisions, rule.votes)), docs, rule))
-    found = found.union(materialize(_exact_repeats(collisions, found, docs, rule)))
-    seeds = materialize(_seeds(collisions, found, docs, rule))
-    return _with_further_holders(found, seeds, windows, docs, rule)
+    with stored(_repeated_windows(docs, rule)) as windows:
+        with stored(_collisions(windows)) as collisions:
+            candidates = materialize(_candidates(collisions, rule.votes))
+            colliding = materialize(_colliding(collisions, rule))
+        found = materialize(_verified(candidates, docs, rule))
+        found = found.union(materialize(_exact_repeats(colliding, found, docs, rule)))
+        seeds = _seeds(colliding, found, docs, rule)
+        if seeds.isEmpty():
+            return found
+        wanted = _filter_of_shingles(seeds)
+        pending = materialize(_asking_windows(seeds, wanted, found, docs, rule))
+        sizes = materialize(_key_sizes(pending, windows))
+    return _with_further_holders(found, pending, sizes, wanted, docs, rule)
 
 
 def _repeated_windows(docs: DataFrame, rule: PassageRule) -> DataFrame:
@@ -148,40 +165,56 @@ def _collisions(windows: DataFrame) -> DataFrame:
     return sourced.where("source.doc_id < doc_id").drop("key")
 
 
-def _overlaps(depth: int) -> Column:
-    """An aggregate: the intervals in which at least `depth` of a group's windows overlap.
+def _overlaps(windows: pa.RecordBatch, group: np.ndarray, depth: int) -> list[np.ndarray]:
+    """Both ends of the intervals in which at least `depth` of a group's windows overlap, in order.
 
     With the firsts and the lasts sorted apart, these reach from each first to the last that has
-    `depth` - 1 fewer before it. Windows of one hash function never overlap.
+    `depth` - 1 fewer before it. Windows of one hash function never overlap. The high half of an
+    end is its group.
     """
-    return F.expr(
-        f"""filter(
-            zip_with(
-                slice(sort_array(collect_list(first)), {depth}, count(*)),
-                sort_array(collect_list(last)),
-                (a, b) -> named_struct('first', a, 'last', b)),
-            each -> each.first <= each.last)"""
-    )
+    firsts, lasts = (np.sort((group << 32) + windows[end].to_numpy()) for end in ("first", "last"))
+    firsts = firsts[depth - 1 :]
+    chosen = np.flatnonzero(firsts <= lasts[: len(firsts)])
+    return [firsts[chosen], lasts[chosen]]
+
+
+def _colliding(collisions: DataFrame, rule: PassageRule) -> DataFrame:
+    """Where a document's stretches start that collide enough for an `exact` or a `near` repeat."""
+
+    def intervals(batch: pa.RecordBatch, documents: np.ndarray) -> Iterator[Columns]:
+        def joined(depth: int) -> pa.Array:
+            first, last = _overlaps(batch, arrays.rows_of(documents), depth)
+            touching = np.flatnonzero(first[1:] <= last[:-1] + 1)
+            first, last = np.delete(first, touching + 1), np.delete(last, touching)
+            ends = arrays.structs(first=first.astype(np.int32), last=last.astype(np.int32))
+            return arrays.lists(ends, (first >> 32).searchsorted(np.arange(len(documents))))
+
+        ids = batch["doc_id"].take(documents[:-1])
+        yield {"doc_id": ids, "exact": joined(rule.hashes), "near": joined(rule.votes)}
+
+    schema = f"doc_id long, exact {_INTERVALS}, near {_INTERVALS}"
+    return map_groups(collisions.select("doc_id", "first", "last"), ["doc_id"], intervals, schema)
 
 
 def _candidates(collisions: DataFrame, votes: int) -> DataFrame:
     """Runs of a document's collisions with one source in which `votes` windows overlap."""
-    pair = Window.partitionBy("doc_id", "source_id").orderBy("start_byte", "end_byte")
-    reached = F.max("end_byte").over(pair.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        collisions.withColumn("source_id", F.col("source.doc_id"))
-        .withColumn("is_apart", F.col("start_byte") > reached)
-        .withColumn("run", F.count_if("is_apart").over(pair))
-        .groupBy("doc_id", "source_id", "run")
-        .agg(
-            *(F.min(name).alias(name) for name in ("first", "start_byte")),
-            *(F.max(name).alias(name) for name in ("last", "end_byte")),
-            F.min("source.start_byte").alias("source_start"),
-            F.max("source.end_byte").alias("source_end"),
-            (F.size(_overlaps(votes)) > 0).alias("is_candidate"),
-        )
-        .where("is_candidate")
+
+    def runs(batch: pa.RecordBatch, pairs: np.ndarray) -> Iterator[Columns]:
+        each = {name: batch[name].to_numpy() for name in batch.column_names}
+        pair = arrays.rows_of(pairs) << 32
+        reached = np.maximum.accumulate(pair + each["end_byte"])
+        is_apart = np.append(True, (pair + each["start_byte"])[1:] > reached[:-1])
+        chosen = np.unique(_overlaps(batch, np.cumsum(is_apart) - 1, votes)[0] >> 32)
+        ends, tops = {"end_byte": np.maximum, "source_end": np.maximum}, np.flatnonzero(is_apart)
+        yield {x: ends.get(x, np.minimum).reduceat(each[x], tops)[chosen] for x in each}
+
+    flat = collisions.selectExpr(
+        "* EXCEPT (source)",
+        "source.doc_id AS source_id",
+        "source.start_byte AS source_start",
+        "source.end_byte AS source_end",
     )
+    return map_groups(flat, ["doc_id", "source_id"], runs, _CANDIDATE, order=["start_byte"])
 
 
 def _verified(candidates: DataFrame, docs: DataFrame, rule: PassageRule) -> DataFrame:
@@ -226,7 +259,7 @@ def _verify(block: pa.RecordBatch, rule: PassageRule) -> Columns:
 
 
 def _exact_repeats(
-    collisions: DataFrame, found: DataFrame, docs: DataFrame, rule: PassageRule
+    colliding: DataFrame, found: DataFrame, docs: DataFrame, rule: PassageRule
 ) -> DataFrame:
     """The passages made of every exactly repeated stretch that is not wholly `found` yet."""
 
@@ -235,7 +268,7 @@ def _exact_repeats(
         each = _open_shingles(block, words, rule.min_words, rule.min_words)
         return _window_rows(block, words, each, rule.min_words)
 
-    texts = _open_texts(collisions, rule.hashes, found, docs, rule.min_words)
+    texts = _open_texts(colliding, "exact", found, docs, rule.min_words)
     sourced = _with_first_holder(map_text_blocks(texts, stretches, _WINDOW), docs, rule.min_words)
     in_order = Window.partitionBy("doc_id", "source_id").orderBy("first")
     span = F.struct(
@@ -250,10 +283,8 @@ def _exact_repeats(
     )
 
 
-def _seeds(
-    collisions: DataFrame, found: DataFrame, docs: DataFrame, rule: PassageRule
-) -> DataFrame:
-    """Each `shingle` that a near repeat may share, its `first` word and the `keys` it can give.
+def _seeds(colliding: DataFrame, found: DataFrame, docs: DataFrame, rule: PassageRule) -> DataFrame:
+    """Stores each document's `shingles` that a near repeat may share, and their `places`.
 
     No one document shares more of a stretch than all earlier ones together. That rules out most
     stretches around a common phrase without comparing them with any of its holders.
@@ -261,89 +292,204 @@ def _seeds(
 
     def shingles(block: pa.RecordBatch) -> Columns:
         each = _open_shingles(block, Words.of(block["text"]), rule.shingle_words, rule.min_words)
-        is_echo = echoes(each.key, arrays.run_bounds(each.text))
-        named = {"key": each.key.view(np.int64), "doc_id": block["doc_id"].take(each.text)}
-        return named | {"first": each.first, "is_echo": is_echo}
-
-    def promising(batch: pa.RecordBatch, _: np.ndarray) -> Iterator[Columns]:
-        doc_id, first, key, is_held, is_echo = (np.asarray(column) for column in batch.columns)
-        runs = arrays.run_bounds(doc_id, first - np.arange(len(first)))
+        return _shingle_rows(block, each.text, each.first, each.key)
+
+    def promising(batch: pa.RecordBatch) -> Columns:
+        (row, key), (_, place) = _items(batch["shingles"]), _items(batch["places"])
+        new_row, new = _items(batch["new"])
+        is_held = arrays.find(np.sort(new + new_row), key + row) < 0
+        is_echo = echoes(key.view(np.uint64), arrays.run_bounds(row))
+        runs = arrays.run_bounds(row, place - np.arange(len(place)))
         chosen = maybe_similar(is_held, is_echo, runs, rule.width, rule.threshold)
-        keys = window_keys(key[chosen].view(np.uint64), rule.hashes).view(np.int64)
-        bounds = np.arange(len(keys) + 1) * rule.hashes
-        named = {"doc_id": doc_id[chosen], "first": first[chosen], "shingle": key[chosen]}
-        yield named | {"keys": arrays.lists(keys.ravel(), bounds)}
-
-    texts = _open_texts(collisions, rule.votes, found, docs, rule.min_words)
-    own = map_text_blocks(texts, shingles, "key long, doc_id long, first int, is_echo boolean")
-    marked = _with_first_holder(own, docs, rule.shingle_words).selectExpr(
-        "doc_id", "first", "key", "source_id < doc_id AS is_held", "is_echo"
-    )
-    schema = "doc_id long, first int, shingle long, keys array<long>"
-    return map_groups(marked, ["doc_id"], promising, schema, order=["first"])
+        return _shingle_rows(batch, row[chosen], place[chosen], key[chosen])
+
+    texts = _open_texts(colliding, "near", found, docs, rule.min_words)
+    with stored(map_text_blocks(texts, shingles, _SHINGLES)) as own:
+        marked = own.join(_new_shingles(own, docs, rule.shingle_words), "doc_id", "left")
+        return materialize(map_batches(marked, lambda each: map(promising, each), _SHINGLES))
+
+
+def _new_shingles(own: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """For each document, the shingles of `own` that are `new` in it: no earlier one has them.
+
+    They travel as arrays, by slices of their hash. A block of texts sends each of them only once.
+    """
+    wanted = _filter_of_shingles(own)
+    slices = own.agg(F.zeroifnull(F.sum(F.size("places")))).first()[0] // _SLICE_SHINGLES + 1
+
+    def by_slice(block: pa.RecordBatch) -> Columns:
+        held = _first_holders(block, wanted, size)
+        home = (held["key"].view(np.uint64) >> 32) * slices >> 32
+        bounds = arrays.run_bounds(home)
+        return {"slice": home[bounds[:-1]]} | {x: arrays.lists(held[x], bounds) for x in held}
+
+    def by_first_holder(batch: pa.RecordBatch, _: np.ndarray) -> Iterator[Columns]:
+        keys, ids = _least_per_key(_items(batch["key"])[1], _items(batch["doc_id"])[1])
+        order = np.argsort(ids)
+        bounds = arrays.run_bounds(ids[order])
+        yield {"doc_id": ids[order[bounds[:-1]]], "new": arrays.lists(keys[order], bounds)}
+
+    held = map_text_blocks(docs, by_slice, "slice int, key array<long>, doc_id array<long>")
+    firsts = map_groups(held, ["slice"], by_first_holder, "doc_id long, new array<long>")
+    gathered = F.flatten(F.collect_list("new")).alias("new")
+    return firsts.repartition("doc_id").groupBy("doc_id").agg(gathered)
+
+
+def _shingle_rows(
+    block: pa.RecordBatch, row: np.ndarray, places: np.ndarray, shingles: np.ndarray
+) -> Columns:
+    bounds = arrays.run_bounds(row)
+    return {
+        "doc_id": block["doc_id"].take(row[bounds[:-1]]),
+        "places": arrays.lists(places, bounds),
+        "shingles": arrays.lists(shingles.view(np.int64), bounds),
+    }
+
+
+def _items(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the value of each item. A null list has none."""
+    counts = lists.value_lengths().fill_null(0).to_numpy()
+    return np.repeat(np.arange(len(lists)), counts), lists.flatten().to_numpy()
+
+
+def _filter_of_shingles(rows: DataFrame) -> BloomFilter:
+    return filter_of(rows.select(F.explode("shingles").alias("shingle")), F.col("shingle"))
+
+
+def _asking_windows(
+    seeds: DataFrame, wanted: BloomFilter, found: DataFrame, docs: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """The windows whose min-hash is an uncut seed, with its `places` and their `context`."""
+
+    def described(block: pa.RecordBatch) -> Columns:
+        words = Words.of(block["text"])
+        shingles, bounds = words.shingles(rule.shingle_words)
+        (text, place), (start, end) = _items(block["places"]), _intervals(block["removed"], bounds)
+        is_cut = arrays.covered(start, end - rule.shingle_words + 1, len(shingles))
+        uncut = ~is_cut[bounds[text] + place]
+        text, place, seed = text[uncut], place[uncut], shingles[bounds[text] + place][uncut]
+        keys = (window_keys(seed, rule.hashes) + text.view(np.uint64)[:, None]).ravel()
+        order = np.argsort(keys)
+        keys, order = keys[order], order // rule.hashes
+        windows = compact_windows(shingles, bounds, rule.width, rule.hashes)
+        asks = arrays.find(keys, windows.key + windows.text.view(np.uint64)) >= 0
+        wide = _widened(windows, asks, bounds, rule.width)
+        own = wide.key + wide.text.view(np.uint64)
+        low = keys.searchsorted(own)
+        counts = keys.searchsorted(own, "right") - low
+        places = arrays.lists(place[order[arrays.ranges(low, counts)]], arrays.bounds_of(counts))
+        is_wanted = wanted.holds(shingles)
+        context = contexts(wide, shingles, bounds, is_wanted, rule.width, seed[order[low]])
+        rows = _window_rows(block, words, wide, rule.min_words)
+        return rows | {"places": places, "context": context}
+
+    texts = _with_text(seeds.drop("shingles"), docs).join(_removed(found), "doc_id", "left")
+    return map_text_blocks(texts, described, f"{_WINDOW}, places array<int>, context binary")
+
+
+def _key_sizes(pending: DataFrame, windows: DataFrame) -> DataFrame:
+    """For each `pending` key, how many windows have a `context`, and how many make `offers`."""
+    holders = windows.where(filter_of(pending, F.col("key")).might_hold(F.col("key")))
+    asking = pending.groupBy("key").agg(F.count("*").alias("context"))
+    return asking.join(holders.groupBy("key").agg(F.count("*").alias("offers")), "key")
 
 
 def _with_further_holders(
-    found: DataFrame, seeds: DataFrame, windows: DataFrame, docs: DataFrame, rule: PassageRule
+    found: DataFrame,
+    pending: DataFrame,
+    sizes: DataFrame,
+    wanted: BloomFilter,
+    docs: DataFrame,
+    rule: PassageRule,
 ) -> DataFrame:
-    """`found`, and the passages that the windows of uncut `seeds` share with any earlier holder.
+    """`found`, and the passages that the `pending` windows share with any earlier holder.
 
     Holders take their turns in growing shares, so a passage with many sources meets few of them.
     A document has one turn for all its windows, which keeps its votes together.
     """
-
-    def open_keys() -> DataFrame:
-        uncut = _is_open(F.col("first"), F.col("first") + rule.shingle_words)
-        left = seeds.join(_removed(found), "doc_id", "left").where(uncut)
-        return left.select("doc_id", F.explode("keys").alias("key"))
-
-    pending = materialize(windows.join(open_keys(), ["doc_id", "key"], "semi"))
-    if pending.isEmpty():
+    most, shares = sizes.agg(F.max("offers")).first()[0], [0, 1]
+    if not most:
         return found
-    holders = materialize(_holders(pending, seeds, docs, rule))
-    pending = holders.where("length(context) > 0").join(pending, ["doc_id", "key"], "semi")
-    most, shares = holders.groupBy("key").count().agg(F.max("count")).first()[0], [0, 1]
     while shares[-1] * _HOLDER_GROWTH < most:
         shares.append(shares[-1] * _HOLDER_GROWTH)
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(shares[-1]))
+    uncut = F.exists("places", lambda place: _is_open(place, place + rule.shingle_words))
+    askers = materialize(docs.where(maybe_listed(pending)))
+    keys = filter_of(pending, F.col("key"))
     for low, high in pairwise(shares):
-        if low:
-            pending = materialize(pending.join(open_keys(), ["doc_id", "key"], "semi"))
-            if pending.isEmpty():
-                break
-        share = holders.where(draw.between(low, high - 1))
-        met = promising_collisions(pending, share, rule.width, rule.threshold)
+        has_turn = draw.between(low, high - 1)
+        holders = _holders(docs.where(has_turn), keys, wanted, rule)
+        share = sizes.withColumn("offers", F.col("offers") * (high - low) / shares[-1])
+        asking = pending
+        if high < shares[-1]:
+            # A small share lacks most keys, and the windows of those need not be shuffled.
+            holders = materialize(holders)
+            asking = pending.where(filter_of(holders, F.col("key")).might_hold(F.col("key")))
+        met = promising_collisions(asking, holders, share, rule.width, rule.threshold)
         candidates = materialize(_candidates(met, rule.votes))
         if candidates.isEmpty():
             continue
+        texts = docs.where(has_turn).union(askers.where(~has_turn))
         earliest = F.min(F.struct("source_id", "similarity")).alias("best")
-        more = _verified(candidates, docs, rule).groupBy("doc_id", "span").agg(earliest)
+        more = _verified(candidates, texts, rule).groupBy("doc_id", "span").agg(earliest)
         more = more.select("doc_id", "best.source_id", "span", "best.similarity")
         found = found.union(materialize(more))
+        if high < shares[-1]:
+            left = pending.join(_removed(found), "doc_id", "left").where(uncut)
+            pending = materialize(left.drop("removed"))
+            if pending.isEmpty():
+                break
+            keys = filter_of(pending, F.col("key"))
     return found
 
 
-def _holders(pending: DataFrame, seeds: DataFrame, docs: DataFrame, rule: PassageRule) -> DataFrame:
-    """The windows that may share their key with a `pending` one, with their `surroundings`.
+def _later_copies(docs: DataFrame) -> DataFrame:
+    """Stores the `doc_id` of each text that an earlier one of `docs` equals."""
+    with stored(docs.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))) as digests:
+        firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+        copies = lookup(digests, firsts, "digest").where("first_id < doc_id")
+        return materialize(copies.select("doc_id"))
 
-    They reach two widths from their min-hash, as a longer passage has a half that shares as much.
+
+def _holders(
+    docs: DataFrame, keys: BloomFilter, wanted: BloomFilter, rule: PassageRule
+) -> DataFrame:
+    """The windows that may have one of the `keys`, with their `offers` of `wanted` shingles.
+
+    Of equal texts only the first takes part, as it is an earlier source of all that they hold.
     """
-    keys, wanted = filter_of(pending, F.col("key")), filter_of(seeds, F.col("shingle"))
-    asking = filter_of(pending, F.expr("key ^ doc_id"))
+    copies, id_hash = _later_copies(docs), F.xxhash64("doc_id")
+    suspects = filter_of(copies, id_hash)
 
     def described(block: pa.RecordBatch) -> Columns:
-        words, ids = Words.of(block["text"]), block["doc_id"].to_numpy().astype(np.uint64)
+        words = Words.of(block["text"])
         shingles, bounds = words.shingles(rule.shingle_words)
         windows = compact_windows(shingles, bounds, rule.width, rule.hashes)
-        chosen = keys.holds(windows.key)
-        key, text, first, last = (x[chosen] for x in windows)
-        last = np.minimum(last + rule.width, np.diff(bounds)[text] - rule.width)
-        wide = Windows(key, text, np.maximum(first - rule.width, 0), last)
-        asks, is_wanted = asking.holds(key ^ ids[text]), wanted.holds(shingles)
-        around = surroundings(wide, asks, shingles, bounds, is_wanted, rule.width, rule.hashes)
-        return _window_rows(block, words, wide, rule.min_words) | around
+        wide = _widened(windows, keys.holds(windows.key), bounds, rule.width)
+        offered = offers(wide, shingles, bounds, wanted.holds(shingles), rule.width)
+        return _window_rows(block, words, wide, rule.min_words) | {"offers": offered}
+
+    def of_unsuspected(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            batch = batch.filter(~suspects.holds(batch["id_hash"].to_numpy().view(np.uint64)))
+            yield from (described(batch[block]) for block in text_blocks(batch["text"]))
 
-    return map_text_blocks(docs, described, f"{_WINDOW}, offers binary, context binary")
+    schema = f"{_WINDOW}, offers binary"
+    most = map_batches(docs.withColumn("id_hash", id_hash), of_unsuspected, schema)
+    suspected = docs.where(suspects.might_hold(id_hash))
+    cleared = suspected.join(copies.hint("shuffle_hash"), "doc_id", "anti")
+    return most.union(map_text_blocks(cleared, described, schema))
+
+
+def _widened(windows: Windows, chosen: np.ndarray, bounds: np.ndarray, width: int) -> Windows:
+    """The `chosen` windows in the order of the text, where their overlaps compress well.
+
+    They reach two widths from their min-hash, as a longer passage has a half that shares as much.
+    """
+    order = np.argsort((bounds[windows.text] + windows.first)[chosen])
+    key, text, first, last = (x[chosen][order] for x in windows)
+    last = np.minimum(last + width, np.diff(bounds)[text] - width)
+    return Windows(key, text, np.maximum(first - width, 0), last)
 
 
 def _removed(found: DataFrame) -> DataFrame:
@@ -356,32 +502,34 @@ def _is_open(start: Column, end: Column) -> Column:
 
 
 def _open_texts(
-    collisions: DataFrame, votes: int, found: DataFrame, docs: DataFrame, min_words: int
+    colliding: DataFrame, kind: str, found: DataFrame, docs: DataFrame, min_words: int
 ) -> DataFrame:
-    """The texts with a stretch that has `votes` collisions and is not wholly `found`.
+    """The texts with a stretch that collides like a repeat of this `kind`, if not wholly `found`.
 
     They come with the intervals in which such stretches have their `starts`, and what is `removed`.
     """
     starts = F.filter("starts", lambda each: _is_open(each["first"], each["last"] + min_words))
     unexplained = materialize(
-        collisions.groupBy("doc_id")
-        .agg(_overlaps(votes).alias("starts"))
+        colliding.select("doc_id", F.col(kind).alias("starts"))
         .join(_removed(found), "doc_id", "left")
-        .withColumns({"starts": starts, "removed": F.coalesce("removed", F.array())})
+        .withColumn("starts", evaluated_once(starts))
         .where("size(starts) > 0")
     )
-    return docs.where(maybe_listed(unexplained)).join(unexplained, "doc_id")
+    return _with_text(unexplained, docs)
+
+
+def _with_text(listed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The stored table `listed`, which has a row per document, with their texts.
+
+    The shuffle parts the filter from the work on the texts, so a task needs only one Python worker.
+    """
+    return docs.where(maybe_listed(listed)).join(listed.hint("shuffle_hash"), "doc_id")
 
 
 def _open_shingles(block: pa.RecordBatch, words: Words, size: int, min_words: int) -> Windows:
     """Every `size` words in the open stretches of a block of `_open_texts`, keyed by their hash."""
     keys, bounds = words.shingles(size)
-
-    def intervals(name: str) -> list[np.ndarray]:
-        origin = np.repeat(bounds[:-1], block[name].value_lengths().to_numpy())
-        return [origin + field.to_numpy() for field in block[name].flatten().flatten()[:2]]
-
-    (first, last), (start, end) = intervals("starts"), intervals("removed")
+    (first, last), (start, end) = (_intervals(block[x], bounds) for x in ("starts", "removed"))
     is_cut = arrays.covered(start, end - min_words + 1, len(keys))
     starts = np.flatnonzero(arrays.covered(first, last + 1, len(keys)) & ~is_cut)
     places = np.flatnonzero(arrays.covered(starts, starts + min_words - size + 1, len(keys)))
@@ -389,18 +537,30 @@ def _open_shingles(block: pa.RecordBatch, words: Words, size: int, min_words: in
     return Windows(keys[places], text, places - bounds[text], places - bounds[text])
 
 
+def _intervals(lists: pa.ListArray, bounds: np.ndarray) -> list[np.ndarray]:
+    """Both ends of each text's intervals, counted through all texts. A null list has none."""
+    origin = np.repeat(bounds[:-1], lists.value_lengths().fill_null(0).to_numpy())
+    return [origin + field.to_numpy() for field in lists.flatten().flatten()[:2]]
+
+
 def _with_first_holder(shingles: DataFrame, docs: DataFrame, size: int) -> DataFrame:
     """Adds the `source_id`: the earliest of all `docs` with the `size` words that give `key`."""
     shingles = materialize(shingles)
     wanted = filter_of(shingles, F.col("key"))
+    held = map_text_blocks(docs, lambda x: _first_holders(x, wanted, size), "key long, doc_id long")
+    return lookup(shingles, held.groupBy("key").agg(F.min("doc_id").alias("source_id")), "key")
 
-    def holders(block: pa.RecordBatch) -> Columns:
-        keys, bounds = Words.of(block["text"]).shingles(size)
-        places = np.flatnonzero(wanted.holds(keys))
-        ids = block["doc_id"].to_numpy()[np.searchsorted(bounds, places, "right") - 1]
-        by_id = np.argsort(ids, kind="stable")
-        distinct, earliest = np.unique(keys[places[by_id]], return_index=True)
-        return {"key": distinct.view(np.int64), "doc_id": ids[by_id[earliest]]}
 
-    held = map_text_blocks(docs, holders, "key long, doc_id long")
-    return lookup(shingles, held.groupBy("key").agg(F.min("doc_id").alias("source_id")), "key")
+def _first_holders(block: pa.RecordBatch, wanted: BloomFilter, size: int) -> Columns:
+    """Each `wanted` shingle of a block in ascending order, and its least `doc_id` there."""
+    keys, bounds = Words.of(block["text"]).shingles(size)
+    places = np.flatnonzero(wanted.holds(keys))
+    ids = np.repeat(block["doc_id"].to_numpy(), np.diff(places.searchsorted(bounds)))
+    keys, ids = _least_per_key(keys[places], ids)
+    return {"key": keys.view(np.int64), "doc_id": ids}
+
+
+def _least_per_key(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(keys)
+    tops = arrays.run_bounds(keys[order])[:-1]
+    return keys[order[tops]], np.minimum.reduceat(ids[order], tops)

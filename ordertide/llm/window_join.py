@@ -5,7 +5,6 @@ it, and a pair leaves its tile only if enough of these are shared for a similar
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.llm import arrays
-from ordertide.llm.batches import Columns, map_groups
+from ordertide.llm.batches import Columns, blocks, map_groups
 from ordertide.llm.compact_windows import Windows, maybe_similar, window_keys
-from ordertide.operators.combine import lookup, union_all
-from ordertide.session import materialize
+from ordertide.operators.combine import union_all
 
 # A tile holds about this many windows of each side.
 TILE_WINDOWS = 4096
 
+# The shingles compared at once, and the fewest holders that make a shingle common in a tile.
+_STEP_SHINGLES, _COMMON_HOLDERS = 1 << 18, 8
+
+# An entry of the index is a tile, a shingle and a row. They take 12, 30 and 21 bits.
+_INDEX_TILES, _ROW_BITS = 1 << 12, 21
+
 _ECHO, _MIN_HASH = 1, 2
 _OWN = ["doc_id", "first", "last", "start_byte", "end_byte"]
 _SOURCE = ["doc_id", "start_byte", "end_byte"]
@@ -30,34 +34,35 @@ _COLLISION = (
 )
 
 
-def surroundings(
+def offers(
+    windows: Windows, shingles: np.ndarray, bounds: np.ndarray, is_wanted: np.ndarray, width: int
+) -> pa.Array:
+    """The wanted shingles of each window, with 30 bits each."""
+    start, end = bounds[windows.text] + windows.first, bounds[windows.text] + windows.last + width
+    wanted = np.flatnonzero(is_wanted)
+    before = wanted.searchsorted(start)
+    counts = wanted.searchsorted(end) - before
+    return _packed(_shortened(shingles[wanted])[arrays.ranges(before, counts)], counts)
+
+
+def contexts(
     windows: Windows,
-    is_asking: np.ndarray,
     shingles: np.ndarray,
     bounds: np.ndarray,
     is_wanted: np.ndarray,
     width: int,
-    hashes: int,
-) -> Columns:
-    """The wanted shingles that each window `offers`, and the `context` of those that are asking.
-
-    A shingle has 30 bits there. A context has zeros for those not wanted, and two bits of flags.
-    """
-    start, end = bounds[windows.text] + windows.first, bounds[windows.text] + windows.last + width
-    short = np.where(is_wanted, np.maximum(shingles >> 34, 1) << 2, 0).astype(np.uint32)
-    before, sizes = arrays.bounds_of(is_wanted), (end - start) * is_asking
-    counts, places = before[end] - before[start], arrays.ranges(start, sizes)
-    context = short[places]
-    context[echoes(shingles[places], arrays.bounds_of(sizes))] |= _ECHO
-    wanted = np.flatnonzero(is_wanted[places])
-    keys = np.repeat(windows.key, sizes)[wanted, None]
-    context[wanted[(window_keys(shingles[places[wanted]], hashes) == keys).any(1)]] |= _MIN_HASH
-
-    def column(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
-        return arrays.byte_strings(values.view(np.uint8), arrays.bounds_of(lengths) * 4)
-
-    offers = short[is_wanted][arrays.ranges(before[start], counts)]
-    return {"offers": column(offers, counts), "context": column(context, sizes)}
+    min_hashes: np.ndarray,
+) -> pa.Array:
+    """All shingles of each window, with zeros for those not wanted, and two bits of flags."""
+    sizes = windows.last + width - windows.first
+    places = arrays.ranges(bounds[windows.text] + windows.first, sizes)
+    context = np.where(is_wanted, _shortened(shingles), 0)[places]
+    order, previous = np.argsort(shingles, kind="stable"), np.full(len(shingles), -1)
+    again = np.flatnonzero(np.diff(shingles[order]) == 0)
+    previous[order[again + 1]] = order[again]
+    context[previous[places] >= np.repeat(bounds[windows.text] + windows.first, sizes)] |= _ECHO
+    context[shingles[places] == np.repeat(min_hashes, sizes)] |= _MIN_HASH
+    return _packed(context, sizes)
 
 
 def echoes(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -68,68 +73,106 @@ def echoes(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def promising_collisions(
-    asking: DataFrame, holders: DataFrame, width: int, threshold: float
+    asking: DataFrame, holders: DataFrame, sizes: DataFrame, width: int, threshold: float
 ) -> DataFrame:
-    """Each `asking` window with every `source` among the earlier `holders` that may be similar."""
+    """Each `asking` window with every `source` among the earlier `holders` that may be similar.
+
+    `sizes` tells about how many windows of each key have a `context`, and how many `offers`. Only
+    the keys that fill more than a tile are broadcast, so both sides are read and shuffled once.
+    """
     sides = {"context": asking, "offers": holders}
-    counted = union_all(rows.select("key", F.lit(1).alias(side)) for side, rows in sides.items())
-    sizes = counted.groupBy("key").agg(
-        *(F.ceil(F.count(side) / TILE_WINDOWS).alias(f"{side}_blocks") for side in sides)
+    crowded = sizes.where(F.greatest(*sides) > TILE_WINDOWS).select(
+        "key", *(F.ceil(F.col(side) / TILE_WINDOWS).alias(f"{side}_blocks") for side in sides)
     )
-    sizes = materialize(sizes.where("context_blocks > 0 AND offers_blocks > 0"))
 
     def in_tiles(own: str, other: str) -> DataFrame:
         return (
-            lookup(sides[own].select("key", *_OWN, own), sizes, "key")
+            sides[own]
+            .select("key", *_OWN, own)
+            .join(F.broadcast(crowded), "key", "left")
+            .fillna(1, ["context_blocks", "offers_blocks"])
             .withColumn(f"{own}_block", F.pmod(F.xxhash64(*_OWN), F.col(f"{own}_blocks")))
             .withColumn(f"{other}_block", F.expr(f"explode(sequence(0, {other}_blocks - 1))"))
             .drop("context_blocks", "offers_blocks")
         )
 
     def collide(batch: pa.RecordBatch, tiles: np.ndarray) -> Iterator[Columns]:
-        for row, sources in _promising_pairs(batch, tiles, width, threshold):
-            own = {name: batch[name].take(np.full(len(sources), row)) for name in _OWN}
-            yield own | {"source": batch.select(_SOURCE).take(sources).to_struct_array()}
+        for some in blocks(np.diff(tiles), _INDEX_TILES):
+            bounds = tiles[some.start : some.stop + 1]
+            rows = batch[bounds[0] : bounds[-1]]
+            for own, sources in _promising_pairs(rows, bounds - bounds[0], width, threshold):
+                source = rows.select(_SOURCE).take(sources).to_struct_array()
+                yield {name: rows[name].take(own) for name in _OWN} | {"source": source}
 
     tiled = union_all([in_tiles("context", "offers"), in_tiles("offers", "context")])
-    return map_groups(tiled, ["key", "context_block", "offers_block"], collide, _COLLISION)
+    tile = ["key", "context_block", "offers_block"]
+    return map_groups(tiled, tile, collide, _COLLISION, order=["doc_id"])
 
 
 def _promising_pairs(
     batch: pa.RecordBatch, tiles: np.ndarray, width: int, threshold: float
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Each row with a context, and the rows of its tile that offer enough of it, if any do."""
-    ids = batch["doc_id"].to_numpy()
-    (contexts, context_bounds), (offers, offer_bounds) = (
-        (data.view(np.uint32), bounds // 4)
-        for data, bounds in (arrays.raw_bytes(batch[name]) for name in ("context", "offers"))
-    )
-    for top, bottom in pairwise(tiles.tolist()):
-        asking = top + np.flatnonzero(np.diff(context_bounds[top : bottom + 1]))
-        offered = offers[offer_bounds[top] : offer_bounds[bottom]]
-        order = np.argsort(offered)
-        offered, owners = offered[order], arrays.rows_of(offer_bounds[top : bottom + 1])[order]
-        for row in asking.tolist():
-            context = contexts[context_bounds[row] : context_bounds[row + 1]]
-            shingles, is_echo = context >> 2 << 2, context & _ECHO > 0
-            starts = offered.searchsorted(shingles)
-            counts = offered.searchsorted(shingles, "right") - starts
-            owner = owners[arrays.ranges(starts, counts)]
-            least = max(int(threshold * (width - np.count_nonzero(is_echo))), 1)
-            enough = np.bincount(owner, minlength=bottom - top) >= least
-            enough &= ids[top:bottom] < ids[row]
-            if not enough.any():
-                continue
-            sources, kept = np.flatnonzero(enough), enough[owner]
-            place = np.repeat(np.arange(len(context)), counts)[kept]
-            shared = np.zeros((len(sources), len(context)), bool)
-            shared[(np.cumsum(enough) - 1)[owner[kept]], place] = True
-            wide = len(context) - shared.argmax(1) - shared[:, ::-1].argmax(1) >= width
-            if not wide.any():
-                continue
-            sources, shared = sources[wide], shared[wide]
-            rows, is_echo = np.arange(len(shared) + 1) * len(context), np.tile(is_echo, len(shared))
-            similar = maybe_similar(shared.ravel(), is_echo, rows, width, threshold)
-            similar = similar.reshape(shared.shape)[:, context & _MIN_HASH > 0].any(1)
-            if similar.any():
-                yield row, top + sources[similar]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows with a context, paired with the earlier rows of their tiles that offer enough of it.
+
+    Where the common shingles of a context are too few for a passage, a source must offer a rare
+    one. Only the holders of those are listed then, and the common ones are looked up for them.
+    """
+    (context, bounds), (offered, offer_bounds) = map(_unpacked, (batch["context"], batch["offers"]))
+    tile, asker, owner = (arrays.rows_of(each) for each in (tiles, bounds, offer_bounds))
+    documents, sizes = arrays.run_bounds(tile, batch["doc_id"].to_numpy()), np.diff(bounds)
+    top, bottom = tiles[tile], documents[arrays.rows_of(documents)]
+    index, entries = np.sort(_entries(tile[owner], offered) | owner), _entries(tile[asker], context)
+    starts, holder = index.searchsorted(entries), index & (1 << _ROW_BITS) - 1
+    counts = index.searchsorted(entries | bottom[asker]) - starts
+    is_echo, is_min_hash = context & _ECHO > 0, context & _MIN_HASH > 0
+
+    def suffice(shared: np.ndarray, places: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        similar = maybe_similar(shared, is_echo[places], rows, width, threshold)
+        return np.diff(np.flatnonzero(similar & is_min_hash[places]).searchsorted(rows)) > 0
+
+    is_common = counts >= np.maximum((bottom - top) // 4, _COMMON_HOLDERS)[asker]
+    is_common &= ~suffice(is_common, np.arange(len(context)), bounds)[asker]
+    counts[is_common] = 0
+    least = (threshold * (width - arrays.sums(is_echo, bounds))).astype(np.int64)
+    least = np.maximum(least - arrays.sums(is_common, bounds), 1)
+    listed = arrays.sums(counts, bounds)
+    asking = np.flatnonzero(listed >= least)
+    weights = listed + bottom - top + np.minimum(listed // least, bottom - top) * sizes
+    for step in blocks(weights[asking], _STEP_SHINGLES):
+        row = asking[step]
+        pairs = arrays.bounds_of(bottom[row] - top[row])
+        places = arrays.ranges(bounds[row], sizes[row])
+        pair = holder[arrays.ranges(starts[places], counts[places])]
+        pair += np.repeat(pairs[:-1] - top[row], listed[row])
+        own = row[arrays.rows_of(pairs)]
+        kept = np.flatnonzero(np.bincount(pair, minlength=len(own)) >= least[own])
+        if not len(kept):
+            continue
+        own, source = own[kept], arrays.ranges(top[row], np.diff(pairs))[kept]
+        rows, compared = arrays.bounds_of(sizes[own]), arrays.ranges(bounds[own], sizes[own])
+        # The shingles of pairs that are not kept all land in one spare place at the end.
+        shared, shift = np.zeros(rows[-1] + 1, bool), np.full(pairs[-1], rows[-1])
+        shift[kept] = rows[:-1] - bounds[own]
+        shared.put(shift[pair] + np.repeat(places, counts[places]), True, mode="clip")
+        common = np.flatnonzero(is_common[compared])
+        holders = np.repeat(source, np.diff(common.searchsorted(rows)))
+        shared[common] = arrays.find(index, entries[compared[common]] | holders) >= 0
+        similar = suffice(shared[:-1], compared, rows)
+        yield own[similar], source[similar]
+
+
+def _entries(tile: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    return (tile << 30 | shingles >> 2) << _ROW_BITS
+
+
+def _shortened(shingles: np.ndarray) -> np.ndarray:
+    return (np.maximum(shingles >> 34, 1) << 2).astype(np.uint32)
+
+
+def _packed(shingles: np.ndarray, counts: np.ndarray) -> pa.Array:
+    return arrays.byte_strings(shingles.view(np.uint8), arrays.bounds_of(counts) * 4)
+
+
+def _unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = arrays.raw_bytes(column)
+    return data.view(np.uint32), bounds // 4

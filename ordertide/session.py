@@ -88,6 +88,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return folder.read(rows.schema)
 
 
+@contextmanager
+def stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for a scratch table that only the actions inside the block read."""
+    folder = work_folder(rows.sparkSession, "scratch")
+    with folder.holding(rows):
+        yield folder.read(rows.schema)
+
+
 def iterate(
     rows: DataFrame, step: Callable[[DataFrame], DataFrame], until: Callable[[DataFrame], bool]
 ) -> DataFrame:

@@ -4,8 +4,10 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from ordertide.llm import substring_dedup
 from ordertide.llm.arrays import mix
 from ordertide.llm.compact_windows import compact_windows
+from ordertide.llm.excerpts import with_excerpts
 from ordertide.llm.substring_dedup import find_repeated_passages, remove_repeated_passages
 from tests.llm.corpus import (
     DOCS,
@@ -111,6 +113,25 @@ def test_earlier_fragments_hide_no_near_repeat_that_brute_force_finds(spark):
     assert {(row.span[:2], row.similarity) for row in found} == {((30, 81), 42 / 52)}
 
 
+def test_equal_copies_of_a_further_holder_are_compared_once(spark, monkeypatch):
+    compared = []
+
+    def noted(rows, docs, **wanted):
+        compared.extend(row.source_id for row in rows.where("doc_id = 32").collect())
+        return with_excerpts(rows, docs, **wanted)
+
+    monkeypatch.setattr(substring_dedup, "with_excerpts", noted)
+    monkeypatch.setattr("ordertide.llm.window_join.TILE_WINDOWS", 8)
+    passage = prose(0, 51)
+    words = passage.split()
+    parts = (" ".join(words[:47]), " ".join(words[4:]), passage, edited(passage, [25]))
+    start, end, whole, near = (around((0, n), part) for n, part in enumerate(parts))
+    found = find_repeated_passages(docs_of(spark, [start, end, *[whole] * 30, near]))
+    of_near = found.where("doc_id = 32").collect()
+    assert [(row.source_id, row.span[:2]) for row in of_near] == [(2, (30, 81))]
+    assert [source_id for source_id in compared if source_id >= 2] == [2]
+
+
 def test_a_copy_that_leaves_a_section_out_is_cut_whole(spark):
     texts = []
     for n in range(20):
