@@ -35,6 +35,40 @@ def run_bounds(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def true_runs(flags: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and exclusive ends of the runs of true `flags`. No run leaves its row."""
+    goes_on = np.append(flags, False) & np.append(False, flags)
+    goes_on[bounds] = False
+    return np.flatnonzero(flags & ~goes_on[:-1]), np.flatnonzero(flags & ~goes_on[1:]) + 1
+
+
+def first_least(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The first place of each row's least value. No row may be empty."""
+    least = np.repeat(np.minimum.reduceat(values, bounds[:-1]), np.diff(bounds))
+    places = np.flatnonzero(values == least)
+    return places[places.searchsorted(bounds[:-1])]
+
+
+def salted(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit hashes, changed so that equal ones stay equal only within a row."""
+    salts = np.arange(len(bounds) - 1, dtype=np.uint64) * 0x9E3779B97F4A7C15
+    return hashes + np.repeat(salts, np.diff(bounds))
+
+
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable `argsort` of unsigned 64-bit numbers, which is fast if they are well mixed."""
+    # The places ride along in the low bits. The few hashes that differ only there are sorted after.
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    packed = hashes & ~low
+    packed |= np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    packed &= low
+    order = packed.view(np.int64)
+    ordered = hashes[order]
+    is_sorted = np.all(ordered[:-1] <= ordered[1:])
+    return order if is_sorted else order[np.argsort(ordered, kind="stable")]
+
+
 def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The total of each row; 0 for an empty one."""
     filled = bounds[:-1] < bounds[1:]

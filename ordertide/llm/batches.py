@@ -80,11 +80,13 @@ def map_groups(
     work: Callable[[pa.RecordBatch, np.ndarray], Iterable[Columns]],
     schema: str,
     order: Sequence[str] = (),
+    multiplies: bool = True,
 ) -> DataFrame:
     """Call `work` with batches of whole groups, each sorted by `order`, and the groups' bounds.
 
     One call serves thousands of small groups. The caller sees to it that no group is large, and
-    that the `keys` are numbers and never null.
+    that the `keys` are numbers and never null. Unless the work `multiplies` its rows, Spark may
+    choose the number of tasks by their size.
     """
 
     def each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -98,7 +100,8 @@ def map_groups(
         if last_group is not None:
             yield from work(last_group, np.array([0, len(last_group)]))
 
-    return map_batches(spread(rows, *keys).sortWithinPartitions(*keys, *order), each_batch, schema)
+    dealt = spread(rows, *keys) if multiplies else rows.repartition(*keys)
+    return map_batches(dealt.sortWithinPartitions(*keys, *order), each_batch, schema)
 
 
 def _prepare(rows: DataFrame, schema: str) -> tuple[StructType, pa.Schema]:

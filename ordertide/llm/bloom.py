@@ -28,6 +28,7 @@ _KEYS_PER_WORD = 4
 
 # Six bits from each of these places name one of a key's bits. The rest names its word.
 _BIT_PLACES, _WORD_PLACE = (0, 6, 12, 18), 24
+_TWO_BITS = np.array([1 << (both & 63) | 1 << (both >> 6) for both in range(4096)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -66,6 +67,36 @@ def filter_of(rows: DataFrame, key: Column) -> BloomFilter:
     return BloomFilter(rows.sparkSession.sparkContext.broadcast(words.view(np.uint64)))
 
 
+def filter_of_items(rows: DataFrame, keys: Column) -> BloomFilter:
+    """`filter_of` for a column of arrays of `keys`, which travel as arrays to their words."""
+    rows = rows.select(keys.alias("keys"))
+    count = rows.agg(F.zeroifnull(F.sum(F.array_size("keys")))).first()[0]
+    size, slices = min(count // _KEYS_PER_WORD + 1, MAX_FILTER_BYTES // 8), count // SLICE_KEYS + 1
+
+    def by_word(batch: pa.RecordBatch) -> Columns:
+        each = np.sort(batch["keys"].flatten().to_numpy())
+        each = each[run_bounds(each)[:-1]]
+        home = _places(each.view(np.uint64), size)[0] * slices // size
+        order = np.argsort(home.astype(np.min_scalar_type(slices)), kind="stable")
+        bounds = run_bounds(home[order])
+        return {"slice": home[order[bounds[:-1]]], "keys": lists(each[order], bounds)}
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        own = np.zeros(size, np.uint64)
+        for batch in batches:
+            arrived = batch["keys"].flatten().to_numpy().view(np.uint64)
+            np.bitwise_or.at(own, *_places(arrived, size))
+        if len(word := np.flatnonzero(own)):
+            yield {"word": word[:1], "bits": [own[word[0] : word[-1] + 1].tobytes()]}
+
+    sliced = map_batches(rows, lambda batches: map(by_word, batches), "slice int, keys array<long>")
+    filled = map_batches(sliced.repartitionById(slices, "slice"), fill, "word int, bits binary")
+    words = np.zeros(size, np.uint64)
+    for word, bits in filled.collect():
+        words[word : word + len(bits) // 8] |= np.frombuffer(bits, np.uint64)
+    return BloomFilter(rows.sparkSession.sparkContext.broadcast(words))
+
+
 def filter_of_repeats(
     rows: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray], expected: int
 ) -> BloomFilter:
@@ -107,8 +138,10 @@ def without_listed(docs: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def _places(keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    bits = reduce(np.bitwise_or, (np.uint64(1) << (keys >> at & 63) for at in _BIT_PLACES))
-    return (keys >> _WORD_PLACE) % size, bits
+    low, word = keys.view(np.int64), keys >> _WORD_PLACE
+    word -= word // size * size
+    bits = reduce(np.bitwise_or, (_TWO_BITS.take(low >> at & 4095) for at in _BIT_PLACES[::2]))
+    return word.view(np.int64), bits
 
 
 def _by_slice(keys: np.ndarray, slices: int) -> Columns:

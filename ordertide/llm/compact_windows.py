@@ -1,15 +1,14 @@
-"""Compact windows of a shingled text, and the exact check of the passages they point to.
+"""Compact windows of a shingled text, and a bound on the passages they point to.
 
 See Peng, Wang and Deng, "Near-Duplicate Sequence Search at Scale for Large Language Model
 Memorization Evaluation" (2023).
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from ordertide.llm.arrays import bounds_of, covered, mix, ranges
+from ordertide.llm.arrays import bounds_of, covered, mix, ranges, true_runs
 
 _LOW_HALF, _HIGH_HALF = np.uint64(2**32 - 1), np.uint64(2**64 - 2**32)
 _SCRAMBLE = 0x9E3779B1
@@ -39,12 +38,10 @@ def compact_windows(shingles: np.ndarray, bounds: np.ndarray, width: int, hashes
     # The trees of all hash functions grow at once, over one copy of the places for each.
     places, ranks = [], []
     for function, salt in enumerate(salts):
-        ranked = mix(shingles ^ salt)
-        ranked &= _HIGH_HALF
-        ranked |= tie_breaks
-        possible = _possible_minima(ranked, width)
+        hashed = mix(shingles ^ salt)
+        possible = _possible_minima((hashed >> 32).astype(np.uint32), width)
         places.append(possible + function * size)
-        ranks.append(ranked[possible])
+        ranks.append(hashed[possible] & _HIGH_HALF | tie_breaks[possible])
     places, ranks = np.concatenate(places), np.append(np.concatenate(ranks), _HIGH_HALF)
     origins = (np.arange(hashes)[:, None] * size + bounds[:-1]).ravel()
     tree, right = np.arange(len(origins)), np.tile(np.diff(bounds), hashes)
@@ -76,11 +73,8 @@ def maybe_similar(
     A stretch lies within one row, has at least `width` shingles, and begins and ends with held
     ones. An echo may repeat a shingle of the same stretch, so it never counts against it.
     """
-    goes_on = np.append(is_held, False) & np.append(False, is_held)
-    goes_on[bounds] = False
     # A stretch only gains from more held shingles at its ends, so whole runs of them are weighed.
-    starts = np.flatnonzero(is_held & ~goes_on[:-1])
-    ends = np.flatnonzero(is_held & ~goes_on[1:]) + 1
+    starts, ends = true_runs(is_held, bounds)
     held = bounds_of(ends - starts)
     against = starts - held[:-1] - np.flatnonzero(is_echo & ~is_held).searchsorted(starts)
     # Each row lies so far below the one before that no stretch reaches into it.
@@ -94,69 +88,21 @@ def maybe_similar(
     return chosen
 
 
-def similar_stretches(
-    own: np.ndarray, source: np.ndarray, width: int, threshold: float
-) -> Iterator[tuple[int, int, float]]:
-    """The start, end and similarity of stretches of `own` shingles that `source` nearly holds.
-
-    A stretch has at least `width` shingles, and begins and ends with shared ones. One that is not
-    similar enough is split at its widest gap.
-    """
-    if len(own) >= width and np.array_equal(own, source):
-        yield 0, len(own), 1.0
-        return
-    distinct, numbers = np.unique(np.append(own, source), return_inverse=True)
-    own, source = numbers[: len(own)], numbers[len(own) :]
-
-    def as_set(values: np.ndarray) -> np.ndarray:
-        marked = np.zeros(len(distinct), bool)
-        marked[values] = True
-        return marked
-
-    def jaccard(ours: np.ndarray, places: np.ndarray) -> float:
-        theirs = as_set(source[places[0] : places[-1] + 1])
-        return np.count_nonzero(ours & theirs) / np.count_nonzero(ours | theirs)
-
-    def similarity(stretch: np.ndarray) -> float:
-        """The Jaccard similarity with the part of the source that holds all shared shingles.
-
-        The equally long part that shares the most counts instead if it is more similar.
-        """
-        ours, size = as_set(stretch), len(stretch)
-        shared = ours[source]
-        places = shared.nonzero()[0]
-        if places[-1] - places[0] < size:
-            return jaccard(ours, places)
-        totals = bounds_of(shared)
-        best = np.argmax(totals[size:] - totals[:-size])
-        densest = best + shared[best : best + size].nonzero()[0]
-        return max(jaccard(ours, places), jaccard(ours, densest))
-
-    pending = [as_set(source)[own].nonzero()[0]]
-    while pending:
-        places = pending.pop()
-        if not len(places) or places[-1] - places[0] + 1 < width:
-            continue
-        start, end = places[0], places[-1] + 1
-        if (score := similarity(own[start:end])) >= threshold:
-            yield start, end, score
-        elif len(places) < end - start:
-            steps = places[1:] - places[:-1]
-            widest = (steps == steps.max()).nonzero()[0]
-            cut = widest[len(widest) // 2] + 1
-            pending += [places[:cut], places[cut:]]
-
-
 def _possible_minima(ranks: np.ndarray, width: int) -> np.ndarray:
-    """The places that may hold the least rank of a range of `width` or more.
+    """The places that hold the least rank of some range of `width`, alone or with others."""
+    if len(ranks) < width:
+        return np.zeros(0, np.int64)
+    least = np.zeros(len(ranks) + width - 1, ranks.dtype)
+    least[width - 1 : len(ranks)] = _sliding(np.minimum, ranks, width)
+    return np.flatnonzero(ranks == _sliding(np.maximum, least, width))
 
-    Blocks are a third as long, so the range covers the block before or after such a place's own.
-    """
-    block = (width + 1) // 3
-    if not block:
-        return np.arange(len(ranks))
-    least = np.pad(np.minimum.reduceat(ranks, np.arange(0, len(ranks), block)), 1)
-    return np.flatnonzero(ranks <= np.maximum(least[:-2], least[2:]).repeat(block)[: len(ranks)])
+
+def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The `extreme` of every `width` consecutive values, from ranges of doubling length."""
+    reach = 1
+    while step := min(reach, width - reach):
+        values, reach = extreme(values[:-step], values[step:]), reach + step
+    return values
 
 
 def _salts(hashes: int) -> np.ndarray:
@@ -164,4 +110,6 @@ def _salts(hashes: int) -> np.ndarray:
 
 
 def _interleaved(even: np.ndarray, odd: np.ndarray) -> np.ndarray:
-    return np.column_stack((even, odd)).ravel()
+    both = np.empty(2 * len(even), even.dtype)
+    both[::2], both[1::2] = even, odd
+    return both

@@ -31,16 +31,25 @@ from pyspark.sql import functions as F
 from ordertide.functions.fences import evaluated_once
 from ordertide.llm import arrays, spans
 from ordertide.llm.batches import Columns, map_batches, map_groups, map_text_blocks, text_blocks
-from ordertide.llm.bloom import BloomFilter, filter_of, filter_of_repeats, maybe_listed
-from ordertide.llm.compact_windows import (
-    Windows,
-    compact_windows,
-    maybe_similar,
-    similar_stretches,
-    window_keys,
+from ordertide.llm.bloom import (
+    BloomFilter,
+    filter_of,
+    filter_of_items,
+    filter_of_repeats,
+    maybe_listed,
 )
+from ordertide.llm.collisions import (
+    candidate_runs,
+    colliding_stretches,
+    first_collisions,
+    parcel_schema,
+    parcels,
+    unpacked,
+)
+from ordertide.llm.compact_windows import Windows, compact_windows, maybe_similar, window_keys
 from ordertide.llm.documents import one_row_per_id
 from ordertide.llm.excerpts import with_excerpts
+from ordertide.llm.stretches import similar_stretches
 from ordertide.llm.window_join import contexts, echoes, offers, promising_collisions
 from ordertide.llm.words import Words
 from ordertide.operators.combine import lookup, union_all
@@ -48,11 +57,6 @@ from ordertide.session import materialize, stored
 
 _WINDOW = "key long, doc_id long, first int, last int, start_byte int, end_byte int"
 _PASSAGE = f"doc_id long, source_id long, span {spans.SPAN}, similarity double"
-_CANDIDATE = (
-    "doc_id long, source_id long, first int, start_byte int, end_byte int,"
-    " source_start int, source_end int"
-)
-_INTERVALS = "array<struct<first: int, last: int>>"
 _SHINGLES = "doc_id long, places array<int>, shingles array<long>"
 _TYPICAL_WORD_BYTES = 6
 
@@ -116,22 +120,25 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 
 def _passages(docs: DataFrame, rule: PassageRule) -> DataFrame:
     with stored(_repeated_windows(docs, rule)) as windows:
-        with stored(_collisions(windows)) as collisions:
-            candidates = materialize(_candidates(collisions, rule.votes))
-            colliding = materialize(_colliding(collisions, rule))
+        with stored(first_collisions(windows)) as collisions:
+            candidates = materialize(candidate_runs(collisions, rule.votes))
+            colliding = materialize(colliding_stretches(collisions, rule.hashes, rule.votes))
         found = materialize(_verified(candidates, docs, rule))
         found = found.union(materialize(_exact_repeats(colliding, found, docs, rule)))
         seeds = _seeds(colliding, found, docs, rule)
         if seeds.isEmpty():
             return found
-        wanted = _filter_of_shingles(seeds)
+        wanted = filter_of_items(seeds, F.col("shingles"))
         pending = materialize(_asking_windows(seeds, wanted, found, docs, rule))
         sizes = materialize(_key_sizes(pending, windows))
     return _with_further_holders(found, pending, sizes, wanted, docs, rule)
 
 
 def _repeated_windows(docs: DataFrame, rule: PassageRule) -> DataFrame:
-    """The compact windows whose min-hash may occur twice. Making them twice beats storing all."""
+    """The compact windows whose min-hash may occur twice. Making them twice beats storing all.
+
+    A block of texts has one parcel, whose slot is the block's first id.
+    """
 
     def windows_of(words: Words) -> Windows:
         return compact_windows(*words.shingles(rule.shingle_words), rule.width, rule.hashes)
@@ -143,13 +150,14 @@ def _repeated_windows(docs: DataFrame, rule: PassageRule) -> DataFrame:
     def suspects(block: pa.RecordBatch) -> Columns:
         words = Words.of(block["text"])
         windows = windows_of(words)
-        chosen = repeats.holds(windows.key)
-        return _window_rows(block, words, Windows(*(x[chosen] for x in windows)), rule.min_words)
+        chosen = np.flatnonzero(repeats.holds(windows.key))
+        rows = _window_rows(block, words, Windows(*(x[chosen] for x in windows)), rule.min_words)
+        return parcels("windows", np.full(len(chosen), block["doc_id"][0].as_py()), rows)
 
     text_bytes = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     expected = text_bytes // _TYPICAL_WORD_BYTES * 2 * rule.hashes // rule.width
     repeats = filter_of_repeats(docs.select("text"), keys, expected)
-    return map_text_blocks(docs, suspects, _WINDOW)
+    return map_text_blocks(docs, suspects, parcel_schema("windows"))
 
 
 def _window_rows(block: pa.RecordBatch, words: Words, windows: Windows, min_words: int) -> Columns:
@@ -158,65 +166,6 @@ def _window_rows(block: pa.RecordBatch, words: Words, windows: Windows, min_word
     return windows._asdict() | reach | named
 
 
-def _collisions(windows: DataFrame) -> DataFrame:
-    """Each window with the `source`: the first window with its key, if in an earlier document."""
-    earliest = F.min(F.struct("doc_id", "start_byte", "end_byte")).alias("source")
-    sourced = lookup(windows, windows.groupBy("key").agg(earliest), "key")
-    return sourced.where("source.doc_id < doc_id").drop("key")
-
-
-def _overlaps(windows: pa.RecordBatch, group: np.ndarray, depth: int) -> list[np.ndarray]:
-    """Both ends of the intervals in which at least `depth` of a group's windows overlap, in order.
-
-    With the firsts and the lasts sorted apart, these reach from each first to the last that has
-    `depth` - 1 fewer before it. Windows of one hash function never overlap. The high half of an
-    end is its group.
-    """
-    firsts, lasts = (np.sort((group << 32) + windows[end].to_numpy()) for end in ("first", "last"))
-    firsts = firsts[depth - 1 :]
-    chosen = np.flatnonzero(firsts <= lasts[: len(firsts)])
-    return [firsts[chosen], lasts[chosen]]
-
-
-def _colliding(collisions: DataFrame, rule: PassageRule) -> DataFrame:
-    """Where a document's stretches start that collide enough for an `exact` or a `near` repeat."""
-
-    def intervals(batch: pa.RecordBatch, documents: np.ndarray) -> Iterator[Columns]:
-        def joined(depth: int) -> pa.Array:
-            first, last = _overlaps(batch, arrays.rows_of(documents), depth)
-            touching = np.flatnonzero(first[1:] <= last[:-1] + 1)
-            first, last = np.delete(first, touching + 1), np.delete(last, touching)
-            ends = arrays.structs(first=first.astype(np.int32), last=last.astype(np.int32))
-            return arrays.lists(ends, (first >> 32).searchsorted(np.arange(len(documents))))
-
-        ids = batch["doc_id"].take(documents[:-1])
-        yield {"doc_id": ids, "exact": joined(rule.hashes), "near": joined(rule.votes)}
-
-    schema = f"doc_id long, exact {_INTERVALS}, near {_INTERVALS}"
-    return map_groups(collisions.select("doc_id", "first", "last"), ["doc_id"], intervals, schema)
-
-
-def _candidates(collisions: DataFrame, votes: int) -> DataFrame:
-    """Runs of a document's collisions with one source in which `votes` windows overlap."""
-
-    def runs(batch: pa.RecordBatch, pairs: np.ndarray) -> Iterator[Columns]:
-        each = {name: batch[name].to_numpy() for name in batch.column_names}
-        pair = arrays.rows_of(pairs) << 32
-        reached = np.maximum.accumulate(pair + each["end_byte"])
-        is_apart = np.append(True, (pair + each["start_byte"])[1:] > reached[:-1])
-        chosen = np.unique(_overlaps(batch, np.cumsum(is_apart) - 1, votes)[0] >> 32)
-        ends, tops = {"end_byte": np.maximum, "source_end": np.maximum}, np.flatnonzero(is_apart)
-        yield {x: ends.get(x, np.minimum).reduceat(each[x], tops)[chosen] for x in each}
-
-    flat = collisions.selectExpr(
-        "* EXCEPT (source)",
-        "source.doc_id AS source_id",
-        "source.start_byte AS source_start",
-        "source.end_byte AS source_end",
-    )
-    return map_groups(flat, ["doc_id", "source_id"], runs, _CANDIDATE, order=["start_byte"])
-
-
 def _verified(candidates: DataFrame, docs: DataFrame, rule: PassageRule) -> DataFrame:
     excerpts = with_excerpts(
         candidates,
@@ -234,27 +183,19 @@ def _verified(candidates: DataFrame, docs: DataFrame, rule: PassageRule) -> Data
 
 
 def _verify(block: pa.RecordBatch, rule: PassageRule) -> Columns:
-    words = Words.of(block["text"])
-    own, theirs = (
-        np.split(shingles, bounds[1:-1])
-        for shingles, bounds in (
-            side.shingles(rule.shingle_words) for side in (words, Words.of(block["source"]))
-        )
-    )
-    found = [
-        (row, *stretch)
-        for row, pair in enumerate(zip(own, theirs, strict=True))
-        for stretch in similar_stretches(*pair, rule.width, rule.threshold)
-    ]
-    found = np.array(found).reshape(-1, 4).T
-    row, start, end = found[:3].astype(np.int64)
+    words, sources = Words.of(block["text"]), block["source"].dictionary_encode()
+    shingles, bounds = Words.of(sources.dictionary).shingles(rule.shingle_words)
+    starts, sizes = (each[sources.indices.to_numpy()] for each in (bounds, np.diff(bounds)))
+    theirs = shingles[arrays.ranges(starts, sizes)], arrays.bounds_of(sizes)
+    own = words.shingles(rule.shingle_words)
+    row, start, end, similarity = similar_stretches(own, theirs, rule.width, rule.threshold)
     origin = {"word": block["first"].to_numpy()[row], "byte": block["start_byte"].to_numpy()[row]}
     span = words.spans(row, start, end + rule.shingle_words - 1)
     return {
         "doc_id": block["doc_id"].take(row),
         "source_id": block["source_id"].take(row),
         "span": arrays.structs(**{x: span[x] + origin[x.rpartition("_")[2]] for x in span}),
-        "similarity": found[3],
+        "similarity": similarity,
     }
 
 
@@ -292,30 +233,39 @@ def _seeds(colliding: DataFrame, found: DataFrame, docs: DataFrame, rule: Passag
 
     def shingles(block: pa.RecordBatch) -> Columns:
         each = _open_shingles(block, Words.of(block["text"]), rule.shingle_words, rule.min_words)
-        return _shingle_rows(block, each.text, each.first, each.key)
+        rows = _shingle_rows(block, each.text, each.first, each.key)
+        return rows | {"draw": _draws(rows["doc_id"].to_numpy())}
 
-    def promising(batch: pa.RecordBatch) -> Columns:
+    def promising(batch: pa.RecordBatch, _: np.ndarray) -> Iterator[Columns]:
         (row, key), (_, place) = _items(batch["shingles"]), _items(batch["places"])
-        new_row, new = _items(batch["new"])
-        is_held = arrays.find(np.sort(new + new_row), key + row) < 0
+        if not len(row):
+            return
+        ids, new = batch["doc_id"].fill_null(0).to_numpy(), np.sort(_items(batch["new"])[1])
+        is_held = arrays.find(new, key + ids[row]) < 0
         is_echo = echoes(key.view(np.uint64), arrays.run_bounds(row))
         runs = arrays.run_bounds(row, place - np.arange(len(place)))
         chosen = maybe_similar(is_held, is_echo, runs, rule.width, rule.threshold)
-        return _shingle_rows(batch, row[chosen], place[chosen], key[chosen])
+        yield _shingle_rows(batch, row[chosen], place[chosen], key[chosen])
 
     texts = _open_texts(colliding, "near", found, docs, rule.min_words)
-    with stored(map_text_blocks(texts, shingles, _SHINGLES)) as own:
-        marked = own.join(_new_shingles(own, docs, rule.shingle_words), "doc_id", "left")
-        return materialize(map_batches(marked, lambda each: map(promising, each), _SHINGLES))
+    with stored(map_text_blocks(texts, shingles, f"{_SHINGLES}, draw long")) as own:
+        slices = own.agg(F.zeroifnull(F.sum(F.size("places")))).first()[0] // _SLICE_SHINGLES + 1
+        new = _new_shingles(own, docs, rule.shingle_words, slices)
+        marked = union_all([own.withColumn("draw", F.col("draw") % slices), new])
+        return materialize(map_groups(marked, ["draw"], promising, _SHINGLES, multiplies=False))
+
+
+def _draws(ids: np.ndarray) -> np.ndarray:
+    return (arrays.mix(ids.astype(np.int64).view(np.uint64)) >> 1).view(np.int64)
 
 
-def _new_shingles(own: DataFrame, docs: DataFrame, size: int) -> DataFrame:
-    """For each document, the shingles of `own` that are `new` in it: no earlier one has them.
+def _new_shingles(own: DataFrame, docs: DataFrame, size: int, slices: int) -> DataFrame:
+    """Each shingle of `own` plus the id of the document it is `new` in: no earlier one has it.
 
-    They travel as arrays, by slices of their hash. A block of texts sends each of them only once.
+    They travel as arrays, out by slices of their hash and back by the `draw` of that document.
+    A block of texts sends each of them only once.
     """
-    wanted = _filter_of_shingles(own)
-    slices = own.agg(F.zeroifnull(F.sum(F.size("places")))).first()[0] // _SLICE_SHINGLES + 1
+    wanted = filter_of_items(own, F.col("shingles"))
 
     def by_slice(block: pa.RecordBatch) -> Columns:
         held = _first_holders(block, wanted, size)
@@ -325,14 +275,14 @@ def _new_shingles(own: DataFrame, docs: DataFrame, size: int) -> DataFrame:
 
     def by_first_holder(batch: pa.RecordBatch, _: np.ndarray) -> Iterator[Columns]:
         keys, ids = _least_per_key(_items(batch["key"])[1], _items(batch["doc_id"])[1])
-        order = np.argsort(ids)
-        bounds = arrays.run_bounds(ids[order])
-        yield {"doc_id": ids[order[bounds[:-1]]], "new": arrays.lists(keys[order], bounds)}
+        draws = _draws(ids) % slices
+        order = np.argsort(draws)
+        bounds = arrays.run_bounds(draws[order])
+        yield {"draw": draws[order[bounds[:-1]]], "new": arrays.lists((keys + ids)[order], bounds)}
 
     held = map_text_blocks(docs, by_slice, "slice int, key array<long>, doc_id array<long>")
-    firsts = map_groups(held, ["slice"], by_first_holder, "doc_id long, new array<long>")
-    gathered = F.flatten(F.collect_list("new")).alias("new")
-    return firsts.repartition("doc_id").groupBy("doc_id").agg(gathered)
+    schema = "draw long, new array<long>"
+    return map_groups(held, ["slice"], by_first_holder, schema, multiplies=False)
 
 
 def _shingle_rows(
@@ -352,10 +302,6 @@ def _items(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(lists)), counts), lists.flatten().to_numpy()
 
 
-def _filter_of_shingles(rows: DataFrame) -> BloomFilter:
-    return filter_of(rows.select(F.explode("shingles").alias("shingle")), F.col("shingle"))
-
-
 def _asking_windows(
     seeds: DataFrame, wanted: BloomFilter, found: DataFrame, docs: DataFrame, rule: PassageRule
 ) -> DataFrame:
@@ -389,9 +335,16 @@ def _asking_windows(
 
 def _key_sizes(pending: DataFrame, windows: DataFrame) -> DataFrame:
     """For each `pending` key, how many windows have a `context`, and how many make `offers`."""
-    holders = windows.where(filter_of(pending, F.col("key")).might_hold(F.col("key")))
+    keys = filter_of(pending, F.col("key"))
+
+    def counted(batch: pa.RecordBatch) -> Columns:
+        each = unpacked("windows", batch)["key"]
+        key, counts = np.unique(each[keys.holds(each.view(np.uint64))], return_counts=True)
+        return {"key": key, "offers": counts}
+
+    holders = map_batches(windows, lambda batches: map(counted, batches), "key long, offers long")
     asking = pending.groupBy("key").agg(F.count("*").alias("context"))
-    return asking.join(holders.groupBy("key").agg(F.count("*").alias("offers")), "key")
+    return asking.join(holders.groupBy("key").agg(F.sum("offers").alias("offers")), "key")
 
 
 def _with_further_holders(
@@ -414,11 +367,12 @@ def _with_further_holders(
         shares.append(shares[-1] * _HOLDER_GROWTH)
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(shares[-1]))
     uncut = F.exists("places", lambda place: _is_open(place, place + rule.shingle_words))
-    askers = materialize(docs.where(maybe_listed(pending)))
+    # All turns but the last need few texts, and do not read the others.
+    few = materialize(docs.where(maybe_listed(pending) | (draw < shares[-2])))
     keys = filter_of(pending, F.col("key"))
     for low, high in pairwise(shares):
-        has_turn = draw.between(low, high - 1)
-        holders = _holders(docs.where(has_turn), keys, wanted, rule)
+        texts = few if high < shares[-1] else docs
+        holders = _holders(texts.where(draw.between(low, high - 1)), keys, wanted, rule)
         share = sizes.withColumn("offers", F.col("offers") * (high - low) / shares[-1])
         asking = pending
         if high < shares[-1]:
@@ -426,10 +380,9 @@ def _with_further_holders(
             holders = materialize(holders)
             asking = pending.where(filter_of(holders, F.col("key")).might_hold(F.col("key")))
         met = promising_collisions(asking, holders, share, rule.width, rule.threshold)
-        candidates = materialize(_candidates(met, rule.votes))
+        candidates = materialize(candidate_runs(met, rule.votes, gather=True))
         if candidates.isEmpty():
             continue
-        texts = docs.where(has_turn).union(askers.where(~has_turn))
         earliest = F.min(F.struct("source_id", "similarity")).alias("best")
         more = _verified(candidates, texts, rule).groupBy("doc_id", "span").agg(earliest)
         more = more.select("doc_id", "best.source_id", "span", "best.similarity")

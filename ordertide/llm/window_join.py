@@ -4,16 +4,18 @@ Most documents with a common line share nothing else. A window therefore carries
 it, and a pair leaves its tile only if enough of these are shared for a similar passage.
 """
 
+from collections import deque
 from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.llm import arrays
+from ordertide.llm import arrays, collisions
 from ordertide.llm.batches import Columns, blocks, map_groups
-from ordertide.llm.compact_windows import Windows, maybe_similar, window_keys
+from ordertide.llm.compact_windows import Windows, maybe_similar
 from ordertide.operators.combine import union_all
 
 # A tile holds about this many windows of each side.
@@ -22,16 +24,14 @@ TILE_WINDOWS = 4096
 # The shingles compared at once, and the fewest holders that make a shingle common in a tile.
 _STEP_SHINGLES, _COMMON_HOLDERS = 1 << 18, 8
 
-# An entry of the index is a tile, a shingle and a row. They take 12, 30 and 21 bits.
+# A window is compared with a band of this many holders at once, one bit for each.
+_BAND = 16
+
+# An entry of the index is a tile, a shingle and a holder. They take 12, 30 and 21 bits.
 _INDEX_TILES, _ROW_BITS = 1 << 12, 21
 
 _ECHO, _MIN_HASH = 1, 2
 _OWN = ["doc_id", "first", "last", "start_byte", "end_byte"]
-_SOURCE = ["doc_id", "start_byte", "end_byte"]
-_COLLISION = (
-    "doc_id long, first int, last int, start_byte int, end_byte int,"
-    " source struct<doc_id: long, start_byte: int, end_byte: int>"
-)
 
 
 def offers(
@@ -57,7 +57,7 @@ def contexts(
     sizes = windows.last + width - windows.first
     places = arrays.ranges(bounds[windows.text] + windows.first, sizes)
     context = np.where(is_wanted, _shortened(shingles), 0)[places]
-    order, previous = np.argsort(shingles, kind="stable"), np.full(len(shingles), -1)
+    order, previous = arrays.hash_order(shingles), np.full(len(shingles), -1)
     again = np.flatnonzero(np.diff(shingles[order]) == 0)
     previous[order[again + 1]] = order[again]
     context[previous[places] >= np.repeat(bounds[windows.text] + windows.first, sizes)] |= _ECHO
@@ -67,15 +67,18 @@ def contexts(
 
 def echoes(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Which shingles have occurred before in their row."""
-    is_echo = np.ones(len(shingles), bool)
-    is_echo[np.unique(shingles + arrays.rows_of(bounds).view(np.uint64), True)[1]] = False
+    keys = arrays.salted(shingles, bounds)
+    order, is_echo = arrays.hash_order(keys), np.ones(len(keys), bool)
+    is_echo[order[arrays.run_bounds(keys[order])[:-1]]] = False
     return is_echo
 
 
 def promising_collisions(
     asking: DataFrame, holders: DataFrame, sizes: DataFrame, width: int, threshold: float
 ) -> DataFrame:
-    """Each `asking` window with every `source` among the earlier `holders` that may be similar.
+    """The collisions of each `asking` window with all earlier `holders` that may be similar.
+
+    They come in parcels, and those of two documents share a slot.
 
     `sizes` tells about how many windows of each key have a `context`, and how many `offers`. Only
     the keys that fill more than a tile are broadcast, so both sides are read and shuffled once.
@@ -85,6 +88,9 @@ def promising_collisions(
         "key", *(F.ceil(F.col(side) / TILE_WINDOWS).alias(f"{side}_blocks") for side in sides)
     )
 
+    most_pairs = sizes.agg(F.zeroifnull(F.sum(F.col("context") * F.ceil("offers")))).first()[0]
+    slices = most_pairs // collisions.SLICE_RECORDS + 1
+
     def in_tiles(own: str, other: str) -> DataFrame:
         return (
             sides[own]
@@ -97,16 +103,25 @@ def promising_collisions(
         )
 
     def collide(batch: pa.RecordBatch, tiles: np.ndarray) -> Iterator[Columns]:
-        for some in blocks(np.diff(tiles), _INDEX_TILES):
+        for some in _index_blocks(batch, tiles):
             bounds = tiles[some.start : some.stop + 1]
             rows = batch[bounds[0] : bounds[-1]]
+            each = {name: rows[name].to_numpy() for name in _OWN}
             for own, sources in _promising_pairs(rows, bounds - bounds[0], width, threshold):
-                source = rows.select(_SOURCE).take(sources).to_struct_array()
-                yield {name: rows[name].take(own) for name in _OWN} | {"source": source}
+                met = collisions.collided(each, own, each, sources)
+                doc_id, source_id = (met[x].view(np.uint64) for x in ("doc_id", "source_id"))
+                slots = arrays.mix(arrays.mix(doc_id) + source_id) % slices
+                yield collisions.parcels("collisions", slots, met)
 
     tiled = union_all([in_tiles("context", "offers"), in_tiles("offers", "context")])
     tile = ["key", "context_block", "offers_block"]
-    return map_groups(tiled, tile, collide, _COLLISION, order=["doc_id"])
+    return map_groups(tiled, tile, collide, collisions.parcel_schema("collisions"), ["doc_id"])
+
+
+def _index_blocks(batch: pa.RecordBatch, tiles: np.ndarray) -> Iterator[slice]:
+    """Up to `_INDEX_TILES` tiles, which have less than a step's shingles without their last."""
+    sizes = sum(np.diff(_unpacked(batch[side])[1][tiles]) for side in ("context", "offers"))
+    return blocks(np.maximum(sizes, _STEP_SHINGLES // _INDEX_TILES), _STEP_SHINGLES)
 
 
 def _promising_pairs(
@@ -118,51 +133,96 @@ def _promising_pairs(
     one. Only the holders of those are listed then, and the common ones are looked up for them.
     """
     (context, bounds), (offered, offer_bounds) = map(_unpacked, (batch["context"], batch["offers"]))
-    tile, asker, owner = (arrays.rows_of(each) for each in (tiles, bounds, offer_bounds))
-    documents, sizes = arrays.run_bounds(tile, batch["doc_id"].to_numpy()), np.diff(bounds)
-    top, bottom = tiles[tile], documents[arrays.rows_of(documents)]
-    index, entries = np.sort(_entries(tile[owner], offered) | owner), _entries(tile[asker], context)
-    starts, holder = index.searchsorted(entries), index & (1 << _ROW_BITS) - 1
-    counts = index.searchsorted(entries | bottom[asker]) - starts
+    tile, asker, sizes = arrays.rows_of(tiles), arrays.rows_of(bounds), np.diff(bounds)
+    documents = arrays.run_bounds(tile, batch["doc_id"].to_numpy())
+    holders, offer_sizes = np.flatnonzero(np.diff(offer_bounds)), np.diff(offer_bounds)
+    before = arrays.bounds_of(offer_sizes > 0)
+    top = before[tiles[tile]]
+    earlier = before[documents[arrays.rows_of(documents)]] - top
+    owners = np.repeat(_entries(tile, 0) | before[:-1] - top, offer_sizes)
+    index = np.sort(_entries(0, offered) | owners)
+    # Text that repeats itself offers a shingle many times, and asks for it as often.
+    index = index[arrays.run_bounds(index)[:-1]]
+    entries = _entries(tile[asker], context)
+    asked = np.flatnonzero((context >> 2 > 0) & (earlier > 0)[asker])
+    starts, counts = np.zeros((2, len(context)), np.int64)
+    starts[asked] = index.searchsorted(entries[asked])
+    counts[asked] = index.searchsorted(entries[asked] | earlier[asker[asked]]) - starts[asked]
     is_echo, is_min_hash = context & _ECHO > 0, context & _MIN_HASH > 0
 
-    def suffice(shared: np.ndarray, places: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        similar = maybe_similar(shared, is_echo[places], rows, width, threshold)
-        return np.diff(np.flatnonzero(similar & is_min_hash[places]).searchsorted(rows)) > 0
-
-    is_common = counts >= np.maximum((bottom - top) // 4, _COMMON_HOLDERS)[asker]
-    is_common &= ~suffice(is_common, np.arange(len(context)), bounds)[asker]
+    is_common = counts >= np.maximum(earlier // 4, _COMMON_HOLDERS)[asker]
+    suffices = maybe_similar(is_common, is_echo, bounds, width, threshold) & is_min_hash
+    is_common &= (arrays.sums(suffices, bounds) == 0)[asker]
     counts[is_common] = 0
     least = (threshold * (width - arrays.sums(is_echo, bounds))).astype(np.int64)
     least = np.maximum(least - arrays.sums(is_common, bounds), 1)
-    listed = arrays.sums(counts, bounds)
+
+    # From here on an entry stands for a band, and its bits tell which holders have the shingle.
+    banded = arrays.run_bounds(index // _BAND)
+    bits = arrays.sums(np.uint16(1) << (index & _BAND - 1).astype(np.uint16), banded)
+    index, entry = index[banded[:-1]] & -_BAND, np.append(arrays.rows_of(banded), 0)
+    band, bands = (index & (1 << _ROW_BITS) - 1) // _BAND, -(-earlier // _BAND)
+    counts = np.where(counts > 0, entry[starts + counts - 1] - entry[starts] + 1, 0)
+    starts, listed, longest = entry[starts], arrays.sums(counts, bounds), sizes.max()
     asking = np.flatnonzero(listed >= least)
-    weights = listed + bottom - top + np.minimum(listed // least, bottom - top) * sizes
+    weights = np.maximum(listed + bands, np.minimum(listed // least, bands) * longest)
     for step in blocks(weights[asking], _STEP_SHINGLES):
         row = asking[step]
-        pairs = arrays.bounds_of(bottom[row] - top[row])
-        places = arrays.ranges(bounds[row], sizes[row])
-        pair = holder[arrays.ranges(starts[places], counts[places])]
-        pair += np.repeat(pairs[:-1] - top[row], listed[row])
-        own = row[arrays.rows_of(pairs)]
-        kept = np.flatnonzero(np.bincount(pair, minlength=len(own)) >= least[own])
+        pairs, places = arrays.bounds_of(bands[row]), arrays.ranges(bounds[row], sizes[row])
+        found = arrays.ranges(starts[places], counts[places])
+        pair, own = band[found] + np.repeat(pairs[:-1], listed[row]), arrays.rows_of(pairs)
+        kept = np.flatnonzero(np.bincount(pair, minlength=len(own)) >= least[row[own]])
         if not len(kept):
             continue
-        own, source = own[kept], arrays.ranges(top[row], np.diff(pairs))[kept]
-        rows, compared = arrays.bounds_of(sizes[own]), arrays.ranges(bounds[own], sizes[own])
-        # The shingles of pairs that are not kept all land in one spare place at the end.
-        shared, shift = np.zeros(rows[-1] + 1, bool), np.full(pairs[-1], rows[-1])
-        shift[kept] = rows[:-1] - bounds[own]
-        shared.put(shift[pair] + np.repeat(places, counts[places]), True, mode="clip")
-        common = np.flatnonzero(is_common[compared])
-        holders = np.repeat(source, np.diff(common.searchsorted(rows)))
-        shared[common] = arrays.find(index, entries[compared[common]] | holders) >= 0
-        similar = suffice(shared[:-1], compared, rows)
-        yield own[similar], source[similar]
-
-
-def _entries(tile: np.ndarray, shingles: np.ndarray) -> np.ndarray:
-    return (tile << 30 | shingles >> 2) << _ROW_BITS
+        own, first = own[kept], (kept - pairs[own[kept]]) * _BAND
+        # The shingles of pairs that are not kept all land in one spare row at the end.
+        shared = np.zeros((len(kept) + 1, longest), np.uint16)
+        target = np.full(pairs[-1], len(kept))
+        target[kept] = np.arange(len(kept))
+        offsets = np.repeat(places - bounds[asker[places]], counts[places])
+        shared.ravel()[(target * longest)[pair] + offsets] = bits[found]
+        common = places[is_common[places]]
+        low, high = (common.searchsorted(bounds[end])[own] for end in (row, row + 1))
+        pair, common = np.repeat(target[kept], high - low), common[arrays.ranges(low, high - low)]
+        found = arrays.find(index, entries[common] | first[pair])
+        shared[pair, common - bounds[asker[common]]] = np.where(found < 0, 0, bits[found])
+        flags = context.take(bounds[row, None] + np.arange(longest), mode="clip").astype(np.uint8)
+        bit, pair = _similar_holders(shared[:-1], flags[own], width, threshold).nonzero()
+        own, holder = row[own[pair]], first[pair] + bit
+        chosen = holder < earlier[own]
+        yield own[chosen], holders[(top[own] + holder)[chosen]]
+
+
+def _similar_holders(
+    shared: np.ndarray, flags: np.ndarray, width: int, threshold: float
+) -> np.ndarray:
+    """For each bit and each row of `shared`, whether a stretch around a min-hash may be similar.
+
+    The rule is that of `maybe_similar`. A running total gains with each held shingle and loses with
+    each missing one, so it must be at least as high at the end of a stretch as at its start.
+    """
+    loss, whole = Fraction(threshold).limit_denominator().as_integer_ratio()
+    gain, far = whole - loss, whole * shared.shape[1] + 1
+    kind = np.promote_types(np.int16, np.min_scalar_type(-4 * far))
+    costs = np.where(flags & _ECHO, kind.type(gain), kind.type(whole))
+    off_centre = np.where(flags & _MIN_HASH, kind.type(0), kind.type(2 * far))
+    bit = np.arange(_BAND, dtype=np.int16)[:, None]
+    total, similar = np.zeros((_BAND, len(shared)), kind), np.zeros((_BAND, len(shared)), bool)
+    # The least total before a held shingle: up to each of the last places, and up to a min-hash.
+    lowest, anchored = deque([total + far] * width, width), total + far
+    columns = (each.T.copy() for each in (~shared.view(np.int16), costs, off_centre))
+    for missing, cost, unanchored in zip(*columns, strict=True):
+        missing = (missing >> bit & 1).astype(kind, copy=False)
+        barred = missing * far
+        lowest.append(np.minimum(lowest[-1], total + barred))
+        np.minimum(anchored, lowest[-1] + unanchored, out=anchored)
+        total += gain - missing * cost
+        similar |= total - barred >= np.maximum(lowest[0], anchored)
+    return similar
+
+
+def _entries(tile: np.ndarray | int, shingles: np.ndarray | int) -> np.ndarray:
+    return (np.int64(tile) << 30 | shingles >> 2) << _ROW_BITS
 
 
 def _shortened(shingles: np.ndarray) -> np.ndarray:

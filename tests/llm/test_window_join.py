@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -65,3 +66,22 @@ def test_the_holders_of_a_common_line_are_not_all_paired(monkeypatch):
     tile = [[*range(1, 8), *range(10 * n, 10 * n + 10)] for n in range(1, 1001)]
     assert promising([[*tile, tile[500]]]) == {(1000, 500)}
     assert sum(listed) < 100 * len(tile)
+
+
+def test_windows_of_text_that_repeats_itself_are_paired_in_little_memory():
+    holders, offers = 400, np.tile(np.array([MIN_HASH, 2], np.uint32) << 2, 90)
+    context = offers.copy()
+    context[2:] |= _ECHO
+    context[::2] |= _MIN_HASH
+    rows = [{"doc_id": n, "context": None, "offers": offers.tobytes()} for n in range(holders)]
+    rows.append({"doc_id": holders, "context": context.tobytes(), "offers": None})
+    batch = pa.RecordBatch.from_pylist(rows)
+    tracemalloc.start()
+    try:
+        found = list(_promising_pairs(batch, np.array([0, len(rows)]), 46, THRESHOLD))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    pairs = sorted(pair for some in found for pair in zip(*some, strict=True))
+    assert pairs == [(holders, n) for n in range(holders)]
+    assert peak < 10 << 20
