@@ -1,5 +1,7 @@
 """Numpy helpers for ragged data: the values of many rows in one array, with the rows' bounds."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -69,6 +71,32 @@ def hash_order(hashes: np.ndarray) -> np.ndarray:
     return order if is_sorted else order[np.argsort(ordered, kind="stable")]
 
 
+def first_places(hashes: np.ndarray) -> np.ndarray:
+    """For each well-mixed unsigned 64-bit number, the first place that holds an equal one."""
+    bits = len(hashes).bit_length() + 1
+    slots, kind = (hashes >> 64 - bits).view(np.int64), np.min_scalar_type(len(hashes))
+    table = np.full(1 << bits, len(hashes), kind)
+    np.minimum.at(table, slots, np.arange(len(hashes), dtype=kind))
+    first = table.take(slots).astype(np.int64)
+    # Those that lost their slot to another number try again among themselves.
+    if len(lost := np.flatnonzero(hashes.take(first) != hashes)):
+        first[lost] = lost[first_places(mix(hashes[lost]))]
+    return first
+
+
+def least_at(first: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """`values`, with the least of each group at its `first` place."""
+    least = values.copy()
+    np.minimum.at(least, first, values)
+    return least
+
+
+def small_order(values: np.ndarray) -> np.ndarray:
+    """A stable `argsort` of whole numbers, which is fast if they are small and not negative."""
+    is_small = len(values) and 0 <= values.min() and values.max() < 1 << 16
+    return np.argsort(values.astype(np.uint16) if is_small else values, kind="stable")
+
+
 def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The total of each row; 0 for an empty one."""
     filled = bounds[:-1] < bounds[1:]
@@ -96,10 +124,17 @@ def find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, with the finaliser of SplitMix64."""
-    values = values ^ (values >> 30)
-    values *= 0xBF58476D1CE4E5B9
-    values ^= values >> 27
-    values *= 0x94D049BB133111EB
+    return finish_mix(_multiplied(values ^ (values >> 30)))
+
+
+def nearly_mixed(values: np.ndarray, salts: np.ndarray) -> Iterator[np.ndarray]:
+    """For each salt, `mix(values ^ salt)` before `finish_mix`, which keeps the 31 highest bits."""
+    folded = values ^ (values >> 30)
+    return (_multiplied(folded ^ salt) for salt in salts ^ (salts >> 30))
+
+
+def finish_mix(values: np.ndarray) -> np.ndarray:
+    """The last step of `mix`, in place."""
     values ^= values >> 31
     return values
 
@@ -126,3 +161,21 @@ def byte_strings(data: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
     """The reverse of `raw_bytes`."""
     buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def packed(values: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
+    """Ragged data as a binary column, which Spark moves whole and not item by item."""
+    return byte_strings(values.view(np.uint8), bounds * values.itemsize)
+
+
+def unpacked(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The reverse of `packed`. Null counts as empty."""
+    data, bounds = raw_bytes(column)
+    return data.view(kind), bounds // np.dtype(kind).itemsize
+
+
+def _multiplied(values: np.ndarray) -> np.ndarray:
+    values *= 0xBF58476D1CE4E5B9
+    values ^= values >> 27
+    values *= 0x94D049BB133111EB
+    return values

@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.llm.arrays import lists, run_bounds
+from ordertide.llm.arrays import first_places, packed, run_bounds, small_order, unpacked
 from ordertide.llm.batches import Columns, map_batches
 from ordertide.session import materialize, scratch_scope
 
@@ -24,7 +24,7 @@ MAX_FILTER_BYTES = 64 << 20
 # The filter of keys seen so far is cut into slices of this many keys, one slice to a task.
 SLICE_KEYS = 2 << 20
 
-_KEYS_PER_WORD = 4
+_KEYS_PER_WORD, _ROW_KEYS = 4, 1 << 9
 
 # Six bits from each of these places name one of a key's bits. The rest names its word.
 _BIT_PLACES, _WORD_PLACE = (0, 6, 12, 18), 24
@@ -52,6 +52,30 @@ class BloomFilter:
         return self.words.value[word] & bits == bits
 
 
+@dataclass(frozen=True)
+class Ceilings:
+    """A set of keys that also knows an upper bound of the values under each."""
+
+    keys: BloomFilter
+    cells: Broadcast
+
+    def exceed(self, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """False only for an unsigned key that has no greater value than the one given."""
+        may, cells = self.keys.holds(keys), self.cells.value
+        may[may] = cells[(keys[may] >> 1) % len(cells)] > values[may]
+        return may
+
+
+def ceilings_of(rows: DataFrame, key: Column, value: Column) -> Ceilings:
+    """The `Ceilings` of every `key` in `rows`. Keys that share a cell share its bound."""
+    size = min(rows.count() + 1, MAX_FILTER_BYTES // 8)
+    cell = (F.shiftrightunsigned(key, 1) % size).cast("int").alias("cell")
+    filled = rows.groupBy(cell).agg(F.max(value).alias("most")).toArrow()
+    cells = np.full(size, np.iinfo(np.int64).min)
+    cells[filled["cell"].to_numpy()] = filled["most"].to_numpy()
+    return Ceilings(filter_of(rows, key), rows.sparkSession.sparkContext.broadcast(cells))
+
+
 def filter_of(rows: DataFrame, key: Column) -> BloomFilter:
     """The filter of every `key` in `rows`, which are read twice."""
     size = min(rows.count() // _KEYS_PER_WORD + 1, MAX_FILTER_BYTES // 8)
@@ -68,28 +92,27 @@ def filter_of(rows: DataFrame, key: Column) -> BloomFilter:
 
 
 def filter_of_items(rows: DataFrame, keys: Column) -> BloomFilter:
-    """`filter_of` for a column of arrays of `keys`, which travel as arrays to their words."""
+    """`filter_of` for a column of arrays of `keys`, packed or not. They travel packed."""
     rows = rows.select(keys.alias("keys"))
-    count = rows.agg(F.zeroifnull(F.sum(F.array_size("keys")))).first()[0]
+    length = F.octet_length("keys") / 8 if rows.dtypes[0][1] == "binary" else F.array_size("keys")
+    count = int(rows.agg(F.zeroifnull(F.sum(length))).first()[0])
     size, slices = min(count // _KEYS_PER_WORD + 1, MAX_FILTER_BYTES // 8), count // SLICE_KEYS + 1
 
     def by_word(batch: pa.RecordBatch) -> Columns:
-        each = np.sort(batch["keys"].flatten().to_numpy())
-        each = each[run_bounds(each)[:-1]]
-        home = _places(each.view(np.uint64), size)[0] * slices // size
-        order = np.argsort(home.astype(np.min_scalar_type(slices)), kind="stable")
+        each = _counted(_keys(batch))[0]
+        home = _places(each, size)[0] * slices // size
+        order = small_order(home)
         bounds = run_bounds(home[order])
-        return {"slice": home[order[bounds[:-1]]], "keys": lists(each[order], bounds)}
+        return {"slice": home[order[bounds[:-1]]], "keys": packed(each[order], bounds)}
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         own = np.zeros(size, np.uint64)
         for batch in batches:
-            arrived = batch["keys"].flatten().to_numpy().view(np.uint64)
-            np.bitwise_or.at(own, *_places(arrived, size))
+            np.bitwise_or.at(own, *_places(_keys(batch), size))
         if len(word := np.flatnonzero(own)):
             yield {"word": word[:1], "bits": [own[word[0] : word[-1] + 1].tobytes()]}
 
-    sliced = map_batches(rows, lambda batches: map(by_word, batches), "slice int, keys array<long>")
+    sliced = map_batches(rows, lambda batches: map(by_word, batches), "slice int, keys binary")
     filled = map_batches(sliced.repartitionById(slices, "slice"), fill, "word int, bits binary")
     words = np.zeros(size, np.uint64)
     for word, bits in filled.collect():
@@ -110,15 +133,15 @@ def filter_of_repeats(
     probes = map_batches(
         rows,
         lambda batches: (_by_slice(keys_of(batch).view(np.uint64), slices) for batch in batches),
-        "slice int, keys array<long>",
+        "slice int, keys binary",
     )
     repeats = map_batches(
         probes.repartitionById(slices, "slice"),
         lambda batches: _seen_before(batches, size),
-        "key long",
+        "keys binary",
     )
     with scratch_scope():
-        return filter_of(materialize(repeats.distinct()), F.col("key"))
+        return filter_of_items(materialize(repeats), F.col("keys"))
 
 
 def maybe_listed(listed: DataFrame) -> Column:
@@ -137,6 +160,19 @@ def without_listed(docs: DataFrame, listed: DataFrame) -> DataFrame:
     return docs.where(~suspect).union(cleared)
 
 
+def _keys(batch: pa.RecordBatch) -> np.ndarray:
+    if pa.types.is_list(batch["keys"].type):
+        return batch["keys"].flatten().to_numpy().view(np.uint64)
+    return unpacked(batch["keys"], np.uint64)[0]
+
+
+def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, and how often each occurs."""
+    counts = np.bincount(first_places(keys))
+    distinct = np.flatnonzero(counts > 0)
+    return keys[distinct], counts[distinct]
+
+
 def _places(keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     low, word = keys.view(np.int64), keys >> _WORD_PLACE
     word -= word // size * size
@@ -146,18 +182,20 @@ def _places(keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _by_slice(keys: np.ndarray, slices: int) -> Columns:
     """One row of keys per slice. Two of a kind tell all, so a hot key weighs no more than that."""
-    distinct, counts = np.unique(keys, return_counts=True)
+    distinct, counts = _counted(keys)
     keys = np.repeat(distinct, np.minimum(counts, 2))
     home = (keys >> 32) * slices >> 32
-    bounds = run_bounds(home)
-    return {"slice": home[bounds[:-1]], "keys": lists(keys.view(np.int64), bounds)}
+    order = small_order(home)
+    bounds = run_bounds(home[order])
+    return {"slice": home[order[bounds[:-1]]], "keys": packed(keys[order], bounds)}
 
 
 def _seen_before(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[Columns]:
-    seen = np.zeros(size, np.uint64)
+    seen, repeats = np.zeros(size, np.uint64), [np.zeros(0, np.uint64)]
     for batch in batches:
-        arrived = batch["keys"].flatten().to_numpy().view(np.uint64)
-        keys, counts = np.unique(arrived, return_counts=True)
+        keys, counts = _counted(_keys(batch))
         word, bits = _places(keys, size)
-        yield {"key": keys[(counts > 1) | (seen[word] & bits == bits)].view(np.int64)}
+        repeats.append(keys[(counts > 1) | (seen[word] & bits == bits)])
         np.bitwise_or.at(seen, word, bits)
+    keys = _counted(np.concatenate(repeats))[0]
+    yield {"keys": packed(keys, np.append(np.arange(0, len(keys), _ROW_KEYS), len(keys)))}

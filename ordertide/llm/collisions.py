@@ -4,7 +4,7 @@ A corpus has tens of windows for each document, so they travel in parcels: rows
 records for one `slot`, which is a block of texts or a slice of some hash.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.llm import arrays
-from ordertide.llm.batches import Columns, map_batches, map_groups
+from ordertide.llm.batches import Columns, blocks, map_batches, map_groups
 from ordertide.operators.combine import union_all
 
 # A slice is made for about this many records.
@@ -25,6 +25,7 @@ _RECORDS = {
     "windows": np.dtype([("key", "<i8"), *_STRETCHES]),
     "holders": np.dtype([("key", "<i8"), ("block", "<i8"), ("doc_id", "<i8"), *_BYTES]),
     "collisions": np.dtype([*_STRETCHES, *_SOURCE]),
+    "sources": np.dtype([("crowd", "<i8"), ("context_block", "<i4"), ("key", "<i8"), *_STRETCHES]),
 }
 _CANDIDATE = (
     "doc_id long, source_id long, first int, start_byte int, end_byte int,"
@@ -32,15 +33,21 @@ _CANDIDATE = (
 )
 _INTERVALS = "array<struct<first: int, last: int>>"
 
+WINDOW_FIELDS = ("key", "first", "last", "start_byte", "end_byte")
+_CROWD_SOURCE = (
+    "crowd long, doc_id long, first int, start_byte int, end_byte int,"
+    " windows array<struct<key: long, first: int, last: int, start_byte: int, end_byte: int>>"
+)
+
 
 def parcel_schema(kind: str) -> str:
-    """The columns of the parcels of `windows`, `holders` or `collisions`."""
+    """The columns of the parcels of `windows`, `holders`, `collisions` or `sources`."""
     return f"slot long, records int, {kind} binary"
 
 
 def parcels(kind: str, slots: np.ndarray, fields: Columns | np.ndarray) -> Columns:
     """A row for each distinct slot, with the `fields` of the records that go there."""
-    records, order = np.empty(len(slots), _RECORDS[kind]), np.argsort(slots, kind="stable")
+    records, order = np.empty(len(slots), _RECORDS[kind]), arrays.small_order(slots)
     for name in records.dtype.names:
         records[name] = fields[name]
     bounds = arrays.run_bounds(slots[order])
@@ -128,19 +135,59 @@ def candidate_runs(collisions: DataFrame, votes: int, gather: bool = False) -> D
 
     def runs(batch: pa.RecordBatch) -> Columns:
         each = unpacked("collisions", batch)
-        each = _fields(each, np.lexsort([each[x] for x in ("start_byte", "source_id", "doc_id")]))
-        pair = arrays.rows_of(arrays.run_bounds(each["doc_id"], each["source_id"])) << 32
-        reached = np.maximum.accumulate(pair + each["end_byte"])
-        is_apart = np.append(True, (pair + each["start_byte"])[1:] > reached[:-1])
-        chosen = np.unique(_overlaps(each, np.cumsum(is_apart) - 1, votes)[0] >> 32)
-        ends, tops = {"end_byte": np.maximum, "source_end": np.maximum}, np.flatnonzero(is_apart)
-        return {x: ends.get(x, np.minimum).reduceat(each[x], tops)[chosen] for x in each}
+        order = np.lexsort([each[x] for x in ("start_byte", "source_id", "doc_id")])
+        return _runs(_fields(each, order), votes)
 
     if gather:
         return _by_slot(collisions, runs, _CANDIDATE)
     return map_batches(collisions, lambda batches: map(runs, batches), _CANDIDATE)
 
 
+def runs_among(
+    windows: Columns, own: np.ndarray, sources: np.ndarray, votes: int
+) -> Iterator[Columns]:
+    """`candidate_runs` inside a task, for pairs of `windows` whose ids count from 0."""
+    ids = windows["doc_id"]
+    rank = np.argsort(np.lexsort([windows["start_byte"], ids]))
+    pair = ids[own] * (ids.max() + 1) + ids[sources]
+    order = np.argsort(pair * len(rank) + rank[own])
+    bounds = arrays.run_bounds(pair[order])
+    for some in blocks(np.diff(bounds), SLICE_RECORDS):
+        chosen = order[bounds[some.start] : bounds[some.stop]]
+        yield _runs(collided(windows, own[chosen], windows, sources[chosen]), votes)
+
+
+def crowd_sources(met: DataFrame) -> DataFrame:
+    """A row for each `crowd` and `doc_id` in parcels of `sources`, with all its `windows` there."""
+
+    def gathered(batch: pa.RecordBatch) -> Columns:
+        each, names = unpacked("sources", batch), ("last", "first", "key", "doc_id", "crowd")
+        each = each.take(np.lexsort([each[x] for x in names]))
+        # Several tiles may list a window. One of them counts, as equal windows have a vote each.
+        equal, tile = arrays.run_bounds(*(each[x] for x in names)), each["context_block"]
+        each = _fields(each, np.flatnonzero(tile == np.repeat(tile[equal[:-1]], np.diff(equal))))
+        bounds = arrays.run_bounds(each["crowd"], each["doc_id"])
+        windows = arrays.lists(arrays.structs(**{x: each[x] for x in WINDOW_FIELDS}), bounds)
+        return _extents(each, bounds[:-1]) | {"windows": windows}
+
+    return _by_slot(met.where("sources IS NOT NULL"), gathered, _CROWD_SOURCE)
+
+
+def _runs(each: Columns, votes: int) -> Columns:
+    """The candidates among collisions that are ordered by document, source and start."""
+    pair = arrays.rows_of(arrays.run_bounds(each["doc_id"], each["source_id"])) << 32
+    reached = np.maximum.accumulate(pair + each["end_byte"])
+    is_apart = np.append(True, (pair + each["start_byte"])[1:] > reached[:-1])
+    chosen = np.unique(_overlaps(each, np.cumsum(is_apart) - 1, votes)[0] >> 32)
+    return {x: values[chosen] for x, values in _extents(each, np.flatnonzero(is_apart)).items()}
+
+
+def _extents(each: Columns, tops: np.ndarray) -> Columns:
+    """The greatest ends, and the least of all other fields, in the groups that begin at `tops`."""
+    ends = {"end_byte": np.maximum, "source_end": np.maximum}
+    return {x: ends.get(x, np.minimum).reduceat(each[x], tops) for x in each}
+
+
 def _by_slot(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     return map_groups(rows, ["slot"], lambda batch, _: [work(batch)], schema, multiplies=False)
 
@@ -152,14 +199,10 @@ def _fields(records: np.ndarray, chosen: np.ndarray) -> dict[str, np.ndarray]:
 
 def _first_holders(holders: Columns, keys: np.ndarray) -> np.ndarray:
     """For each holder, the one with its key that has the least id and then the least start."""
-    order = arrays.hash_order(keys.view(np.uint64))
-    bounds = arrays.run_bounds(keys[order])
-    first = order[arrays.first_least(holders["doc_id"][order], bounds)]
-    is_first = holders["doc_id"][order] == np.repeat(holders["doc_id"][first], np.diff(bounds))
-    starts = np.where(is_first, holders["start_byte"][order], np.iinfo(np.int32).max)
-    found = np.empty_like(order)
-    found[order] = np.repeat(order[arrays.first_least(starts, bounds)], np.diff(bounds))
-    return found
+    group, ids, none = arrays.first_places(keys.view(np.uint64)), holders["doc_id"], 2**31 - 1
+    starts = np.where(ids == arrays.least_at(group, ids)[group], holders["start_byte"], none)
+    ranks = starts.astype(np.int64) << 32 | np.arange(len(keys))
+    return arrays.least_at(group, ranks)[group] & 2**32 - 1
 
 
 def _overlaps(windows: Columns, group: np.ndarray, depth: int) -> list[np.ndarray]:

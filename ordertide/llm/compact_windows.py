@@ -8,7 +8,15 @@ from typing import NamedTuple
 
 import numpy as np
 
-from ordertide.llm.arrays import bounds_of, covered, mix, ranges, true_runs
+from ordertide.llm.arrays import (
+    bounds_of,
+    covered,
+    finish_mix,
+    mix,
+    nearly_mixed,
+    ranges,
+    true_runs,
+)
 
 _LOW_HALF, _HIGH_HALF = np.uint64(2**32 - 1), np.uint64(2**64 - 2**32)
 _SCRAMBLE = 0x9E3779B1
@@ -32,29 +40,34 @@ def compact_windows(shingles: np.ndarray, bounds: np.ndarray, width: int, hashes
     of every stretch that holds it, and the ranges to its left and right are its children. Only
     ranges of at least `width` are visited, which are about two for every `width` shingles.
     """
-    # Equal hashes are ranked by scrambled position, so that repeated text gives no lopsided tree.
-    tie_breaks = ranges(0, np.diff(bounds)).view(np.uint64) * _SCRAMBLE & _LOW_HALF
     salts, size, texts = _salts(hashes), len(shingles), len(bounds) - 1
+    positions = ranges(0, np.diff(bounds)).view(np.uint64)
     # The trees of all hash functions grow at once, over one copy of the places for each.
     places, ranks = [], []
-    for function, salt in enumerate(salts):
-        hashed = mix(shingles ^ salt)
-        possible = _possible_minima((hashed >> 32).astype(np.uint32), width)
+    for function, hashed in enumerate(nearly_mixed(shingles, salts)):
+        possible = _possible_minima((hashed >> 48).astype(np.uint16), width)
         places.append(possible + function * size)
-        ranks.append(hashed[possible] & _HIGH_HALF | tie_breaks[possible])
+        # Equal hashes are ranked by scrambled position, or repeated text would give lopsided trees.
+        tie_breaks = positions[possible] * _SCRAMBLE & _LOW_HALF
+        ranks.append(finish_mix(hashed[possible]) & _HIGH_HALF | tie_breaks)
     places, ranks = np.concatenate(places), np.append(np.concatenate(ranks), _HIGH_HALF)
+    entries = np.empty(hashes * size, np.min_scalar_type(-len(ranks) - 1))
+    entries[places] = np.arange(len(places))
     origins = (np.arange(hashes)[:, None] * size + bounds[:-1]).ravel()
     tree, right = np.arange(len(origins)), np.tile(np.diff(bounds), hashes)
     left, nodes = np.zeros_like(right), []
+    low, high = places.searchsorted(origins), places.searchsorted(origins + right)
     while len(tree):
         wide = np.flatnonzero(right - left >= width)
-        tree, left, right = tree[wide], left[wide], right[wide]
-        ends = places.searchsorted(_interleaved(origins[tree] + left, origins[tree] + right))
-        centre = (np.minimum.reduceat(ranks, ends)[::2] * _UNSCRAMBLE & _LOW_HALF).view(np.int64)
+        tree, left, right, low, high = (each[wide] for each in (tree, left, right, low, high))
+        least = np.minimum.reduceat(ranks, _interleaved(low, high))[::2]
+        centre = (least * _UNSCRAMBLE & _LOW_HALF).view(np.int64)
         first, last = np.maximum(left, centre - width + 1), np.minimum(centre, right - width)
         nodes.append((tree, centre, first, last))
+        entry = entries[origins[tree] + centre].astype(np.int64)
         left, right = _interleaved(left, centre + 1), _interleaved(centre, right)
-        tree = np.repeat(tree, 2)
+        low, high = _interleaved(low, entry + 1), _interleaved(entry, high)
+        tree = _interleaved(tree, tree)
     tree, centre, first, last = map(np.concatenate, zip(*nodes, strict=True))
     function, text = np.divmod(tree, texts)
     return Windows(mix(mix(shingles[bounds[text] + centre] ^ salts[function])), text, first, last)

@@ -28,11 +28,15 @@ def similar_stretches(
     gaps, runs = starts[1:] - ends[:-1], starts.searchsorted(origins)
     row = np.flatnonzero(np.diff(runs))
     low, high, found = runs[row], runs[row + 1] - 1, [(row[:0], row[:0], row[:0], np.zeros(0))]
+    quick = _QuickScores.of(pairs, starts, ends, arrays.rows_of(runs))
     while len(wide := np.flatnonzero(ends[high] - starts[low] >= width)):
         row, low, high = row[wide], low[wide], high[wide]
         start, end = starts[low], ends[high]
-        steps = blocks(end - start + np.diff(source[1])[row], _STEP_SHINGLES)
-        score = np.hstack([pairs.similarity(row[x], start[x], end[x], threshold) for x in steps])
+        score = quick.similarity(low, high, end - start, threshold)
+        rest = np.flatnonzero(np.isnan(score))
+        for step in blocks((end - start + np.diff(source[1])[row])[rest], _STEP_SHINGLES):
+            x = rest[step]
+            score[x] = pairs.similarity(row[x], start[x], end[x], threshold)
         stretches = (row, start - origins[row], end - origins[row], score)
         found.append([each[score >= threshold] for each in stretches])
         row, low, high = (each[(score < threshold) & (low < high)] for each in (row, low, high))
@@ -55,12 +59,13 @@ class _Pairs:
     @classmethod
     def of(cls, own: Shingles, source: Shingles) -> "_Pairs":
         keys = np.append(arrays.salted(*source), arrays.salted(*own))
-        order = arrays.hash_order(keys)
-        equal = arrays.run_bounds(keys[order])
-        first, previous = np.empty((2, len(keys)), np.int32)
-        first[order] = np.repeat(order[equal[:-1]], np.diff(equal))
-        previous[order[1:]] = order[:-1]
-        previous[order[equal[:-1]]] = -1
+        first = arrays.first_places(keys)
+        previous = np.where(first == np.arange(len(keys)), -1, first).astype(np.int32)
+        # Only where a shingle occurs three times or more can the previous not be the first.
+        often = np.flatnonzero((np.bincount(first) > 2).take(first))
+        often = often[arrays.hash_order(keys[often])]
+        again = np.flatnonzero(np.diff(first[often]) == 0)
+        previous[often[again + 1]] = often[again]
         return cls(first, previous, source[1])
 
     def similarity(
@@ -113,6 +118,53 @@ class _Pairs:
         return places[new], new.searchsorted(arrays.bounds_of(end - start))
 
 
+@dataclass(frozen=True)
+class _QuickScores:
+    """Figures of the runs of shared shingles, which settle most stretches without reading them.
+
+    `held`, `missed` and `tangled` are running totals. They count a run's shingles, the distinct
+    ones in the gap after it, and the runs that repeat a shingle or whose source does.
+    """
+
+    held: np.ndarray
+    missed: np.ndarray
+    tangled: np.ndarray
+    first_match: np.ndarray
+    last_match: np.ndarray
+
+    @classmethod
+    def of(
+        cls, pairs: _Pairs, starts: np.ndarray, ends: np.ndarray, row: np.ndarray
+    ) -> "_QuickScores":
+        own, edges = pairs.source_bounds[-1], np.stack([starts, ends], 1).ravel()
+        echoes = (own + np.flatnonzero(pairs.previous[own:] >= own)).searchsorted(edges)
+        in_source = np.flatnonzero(pairs.previous[:own] >= 0).searchsorted(pairs.source_bounds)
+        tangled = (np.diff(echoes)[::2] > 0) | (np.diff(in_source)[row] > 0)
+        totals = map(arrays.bounds_of, (ends - starts, np.diff(edges - echoes)[1::2], tangled))
+        matches = (_reduced(x, pairs.first, starts, ends) for x in (np.minimum, np.maximum))
+        return cls(*totals, *matches)
+
+    def similarity(
+        self, low: np.ndarray, high: np.ndarray, size: np.ndarray, threshold: float
+    ) -> np.ndarray:
+        """`_Pairs.similarity` of the runs `low` to `high`, or NaN where the figures do not tell."""
+        held = self.held[high + 1] - self.held[low]
+        first = _reduced(np.minimum, self.first_match, low, high + 1)
+        theirs = _reduced(np.maximum, self.last_match, low, high + 1) + 1 - first
+        ours = held + self.missed[high] - self.missed[low]
+        is_plain = (self.tangled[high + 1] == self.tangled[low]) & (ours == size) & (theirs <= size)
+        score = np.divide(held, size + theirs - held, np.full(len(low), np.nan), where=is_plain)
+        return np.where(held / ours >= threshold, score, 0)
+
+
+def _reduced(how: np.ufunc, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The `values` of each range reduced to one. The ranges are not empty and do not overlap."""
+    order, found = np.argsort(starts), np.empty(len(starts), values.dtype)
+    edges = np.stack([starts, ends], 1)[order].ravel()
+    found[order] = how.reduceat(values, edges[edges < len(values)])[::2]
+    return found
+
+
 def _widest(gaps: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     places, bounds = arrays.ranges(low, high - low), arrays.bounds_of(high - low)
     most = np.maximum.reduceat(gaps[places], bounds[:-1])

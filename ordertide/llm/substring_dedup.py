@@ -12,7 +12,7 @@ whole copy, and a run can fail verification although a part of it repeats. Stret
 under every hash function and are not wholly cut are therefore looked up word for word in all
 documents, so that no exact repeat is hidden. Where earlier documents together hold enough of the
 rest for a near repeat, its windows then meet the further holders of their min-hashes, until the
-words are cut or no holder is left.
+words are cut or no holder is left. Crowds of near copies meet theirs block by block.
 
 The copy in the document with the smallest id stays, and repeats inside one document are left alone.
 Null, empty and short texts have no passages. Rows without an id are left out, and rows that share
@@ -20,7 +20,7 @@ one count once, with their greatest text.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from contextlib import nullcontext
 from itertools import pairwise
 
 import numpy as np
@@ -33,6 +33,8 @@ from ordertide.llm import arrays, spans
 from ordertide.llm.batches import Columns, map_batches, map_groups, map_text_blocks, text_blocks
 from ordertide.llm.bloom import (
     BloomFilter,
+    Ceilings,
+    ceilings_of,
     filter_of,
     filter_of_items,
     filter_of_repeats,
@@ -47,8 +49,10 @@ from ordertide.llm.collisions import (
     unpacked,
 )
 from ordertide.llm.compact_windows import Windows, compact_windows, maybe_similar, window_keys
+from ordertide.llm.crowds import crowd_passages, crowd_stretches, crowds_of
 from ordertide.llm.documents import one_row_per_id
 from ordertide.llm.excerpts import with_excerpts
+from ordertide.llm.passages import PASSAGE, PassageRule, passage_spans
 from ordertide.llm.stretches import similar_stretches
 from ordertide.llm.window_join import contexts, echoes, offers, promising_collisions
 from ordertide.llm.words import Words
@@ -56,8 +60,7 @@ from ordertide.operators.combine import lookup, union_all
 from ordertide.session import materialize, stored
 
 _WINDOW = "key long, doc_id long, first int, last int, start_byte int, end_byte int"
-_PASSAGE = f"doc_id long, source_id long, span {spans.SPAN}, similarity double"
-_SHINGLES = "doc_id long, places array<int>, shingles array<long>"
+_SHINGLES = "doc_id long, places binary, shingles binary"
 _TYPICAL_WORD_BYTES = 6
 
 # A window first meets at most about this many further holders, and then this many times more.
@@ -67,25 +70,6 @@ _HOLDER_GROWTH = 64
 _SLICE_SHINGLES = 1 << 17
 
 
-@dataclass(frozen=True)
-class PassageRule:
-    """What counts as a repeated passage, and how many of the hash functions must point to it.
-
-    With the defaults, the shortest and least similar passage becomes a candidate 998 times in 1000.
-    """
-
-    min_words: int = 50
-    shingle_words: int = 5
-    threshold: float = 0.8
-    hashes: int = 6
-    votes: int = 2
-
-    @property
-    def width(self) -> int:
-        """The shingles in the shortest passage."""
-        return self.min_words - self.shingle_words + 1
-
-
 def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """One row per passage that an earlier document holds too. Passages may overlap.
 
@@ -119,7 +103,10 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 
 
 def _passages(docs: DataFrame, rule: PassageRule) -> DataFrame:
-    with stored(_repeated_windows(docs, rule)) as windows:
+    digest, size = F.unhex(F.sha2("text", 256)), F.octet_length("text")
+    digests = materialize(docs.select("doc_id", digest.alias("digest"), size.alias("size")))
+    text_bytes = digests.agg(F.zeroifnull(F.sum("size"))).first()[0]
+    with stored(_repeated_windows(docs, text_bytes, rule)) as windows:
         with stored(first_collisions(windows)) as collisions:
             candidates = materialize(candidate_runs(collisions, rule.votes))
             colliding = materialize(colliding_stretches(collisions, rule.hashes, rule.votes))
@@ -131,10 +118,10 @@ def _passages(docs: DataFrame, rule: PassageRule) -> DataFrame:
         wanted = filter_of_items(seeds, F.col("shingles"))
         pending = materialize(_asking_windows(seeds, wanted, found, docs, rule))
         sizes = materialize(_key_sizes(pending, windows))
-    return _with_further_holders(found, pending, sizes, wanted, docs, rule)
+    return _with_further_holders(found, pending, sizes, wanted, docs, digests, rule)
 
 
-def _repeated_windows(docs: DataFrame, rule: PassageRule) -> DataFrame:
+def _repeated_windows(docs: DataFrame, text_bytes: int, rule: PassageRule) -> DataFrame:
     """The compact windows whose min-hash may occur twice. Making them twice beats storing all.
 
     A block of texts has one parcel, whose slot is the block's first id.
@@ -154,7 +141,6 @@ def _repeated_windows(docs: DataFrame, rule: PassageRule) -> DataFrame:
         rows = _window_rows(block, words, Windows(*(x[chosen] for x in windows)), rule.min_words)
         return parcels("windows", np.full(len(chosen), block["doc_id"][0].as_py()), rows)
 
-    text_bytes = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     expected = text_bytes // _TYPICAL_WORD_BYTES * 2 * rule.hashes // rule.width
     repeats = filter_of_repeats(docs.select("text"), keys, expected)
     return map_text_blocks(docs, suspects, parcel_schema("windows"))
@@ -179,7 +165,7 @@ def _verified(candidates: DataFrame, docs: DataFrame, rule: PassageRule) -> Data
             for some in text_blocks(batch["source"]):
                 yield from (_verify(batch[some][x], rule) for x in text_blocks(batch["text"][some]))
 
-    return map_batches(excerpts, verify, _PASSAGE)
+    return map_batches(excerpts, verify, PASSAGE)
 
 
 def _verify(block: pa.RecordBatch, rule: PassageRule) -> Columns:
@@ -189,14 +175,8 @@ def _verify(block: pa.RecordBatch, rule: PassageRule) -> Columns:
     theirs = shingles[arrays.ranges(starts, sizes)], arrays.bounds_of(sizes)
     own = words.shingles(rule.shingle_words)
     row, start, end, similarity = similar_stretches(own, theirs, rule.width, rule.threshold)
-    origin = {"word": block["first"].to_numpy()[row], "byte": block["start_byte"].to_numpy()[row]}
-    span = words.spans(row, start, end + rule.shingle_words - 1)
-    return {
-        "doc_id": block["doc_id"].take(row),
-        "source_id": block["source_id"].take(row),
-        "span": arrays.structs(**{x: span[x] + origin[x.rpartition("_")[2]] for x in span}),
-        "similarity": similarity,
-    }
+    found = passage_spans(block, words, row, start, end + rule.shingle_words - 1)
+    return found | {"source_id": block["source_id"].take(row), "similarity": similarity}
 
 
 def _exact_repeats(
@@ -237,7 +217,7 @@ def _seeds(colliding: DataFrame, found: DataFrame, docs: DataFrame, rule: Passag
         return rows | {"draw": _draws(rows["doc_id"].to_numpy())}
 
     def promising(batch: pa.RecordBatch, _: np.ndarray) -> Iterator[Columns]:
-        (row, key), (_, place) = _items(batch["shingles"]), _items(batch["places"])
+        (row, key), (_, place) = _items(batch["shingles"]), _items(batch["places"], np.int32)
         if not len(row):
             return
         ids, new = batch["doc_id"].fill_null(0).to_numpy(), np.sort(_items(batch["new"])[1])
@@ -248,8 +228,8 @@ def _seeds(colliding: DataFrame, found: DataFrame, docs: DataFrame, rule: Passag
         yield _shingle_rows(batch, row[chosen], place[chosen], key[chosen])
 
     texts = _open_texts(colliding, "near", found, docs, rule.min_words)
-    with stored(map_text_blocks(texts, shingles, f"{_SHINGLES}, draw long")) as own:
-        slices = own.agg(F.zeroifnull(F.sum(F.size("places")))).first()[0] // _SLICE_SHINGLES + 1
+    with stored(map_text_blocks(texts, shingles, f"{_SHINGLES}, size int, draw long")) as own:
+        slices = own.agg(F.zeroifnull(F.sum("size"))).first()[0] // _SLICE_SHINGLES + 1
         new = _new_shingles(own, docs, rule.shingle_words, slices)
         marked = union_all([own.withColumn("draw", F.col("draw") % slices), new])
         return materialize(map_groups(marked, ["draw"], promising, _SHINGLES, multiplies=False))
@@ -270,19 +250,20 @@ def _new_shingles(own: DataFrame, docs: DataFrame, size: int, slices: int) -> Da
     def by_slice(block: pa.RecordBatch) -> Columns:
         held = _first_holders(block, wanted, size)
         home = (held["key"].view(np.uint64) >> 32) * slices >> 32
-        bounds = arrays.run_bounds(home)
-        return {"slice": home[bounds[:-1]]} | {x: arrays.lists(held[x], bounds) for x in held}
+        order = arrays.small_order(home)
+        bounds = arrays.run_bounds(home[order])
+        packed = {name: arrays.packed(values[order], bounds) for name, values in held.items()}
+        return {"slice": home[order[bounds[:-1]]]} | packed
 
     def by_first_holder(batch: pa.RecordBatch, _: np.ndarray) -> Iterator[Columns]:
         keys, ids = _least_per_key(_items(batch["key"])[1], _items(batch["doc_id"])[1])
         draws = _draws(ids) % slices
-        order = np.argsort(draws)
+        order = arrays.small_order(draws)
         bounds = arrays.run_bounds(draws[order])
-        yield {"draw": draws[order[bounds[:-1]]], "new": arrays.lists((keys + ids)[order], bounds)}
+        yield {"draw": draws[order[bounds[:-1]]], "new": arrays.packed((keys + ids)[order], bounds)}
 
-    held = map_text_blocks(docs, by_slice, "slice int, key array<long>, doc_id array<long>")
-    schema = "draw long, new array<long>"
-    return map_groups(held, ["slice"], by_first_holder, schema, multiplies=False)
+    held = map_text_blocks(docs, by_slice, "slice int, key binary, doc_id binary")
+    return map_groups(held, ["slice"], by_first_holder, "draw long, new binary", multiplies=False)
 
 
 def _shingle_rows(
@@ -291,15 +272,16 @@ def _shingle_rows(
     bounds = arrays.run_bounds(row)
     return {
         "doc_id": block["doc_id"].take(row[bounds[:-1]]),
-        "places": arrays.lists(places, bounds),
-        "shingles": arrays.lists(shingles.view(np.int64), bounds),
+        "places": arrays.packed(places.astype(np.int32), bounds),
+        "shingles": arrays.packed(shingles, bounds),
+        "size": np.diff(bounds),
     }
 
 
-def _items(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the value of each item. A null list has none."""
-    counts = lists.value_lengths().fill_null(0).to_numpy()
-    return np.repeat(np.arange(len(lists)), counts), lists.flatten().to_numpy()
+def _items(column: pa.Array, kind: type = np.int64) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the value of each packed item. Null has none."""
+    values, bounds = arrays.unpacked(column, kind)
+    return arrays.rows_of(bounds), values
 
 
 def _asking_windows(
@@ -310,7 +292,8 @@ def _asking_windows(
     def described(block: pa.RecordBatch) -> Columns:
         words = Words.of(block["text"])
         shingles, bounds = words.shingles(rule.shingle_words)
-        (text, place), (start, end) = _items(block["places"]), _intervals(block["removed"], bounds)
+        text, place = _items(block["places"], np.int32)
+        start, end = _intervals(block["removed"], bounds)
         is_cut = arrays.covered(start, end - rule.shingle_words + 1, len(shingles))
         uncut = ~is_cut[bounds[text] + place]
         text, place, seed = text[uncut], place[uncut], shingles[bounds[text] + place][uncut]
@@ -353,12 +336,14 @@ def _with_further_holders(
     sizes: DataFrame,
     wanted: BloomFilter,
     docs: DataFrame,
+    digests: DataFrame,
     rule: PassageRule,
 ) -> DataFrame:
     """`found`, and the passages that the `pending` windows share with any earlier holder.
 
     Holders take their turns in growing shares, so a passage with many sources meets few of them.
-    A document has one turn for all its windows, which keeps its votes together.
+    A document has one turn for all its windows, which keeps its votes together. Each turn shows
+    which documents form crowds in the next.
     """
     most, shares = sizes.agg(F.max("offers")).first()[0], [0, 1]
     if not most:
@@ -367,58 +352,101 @@ def _with_further_holders(
         shares.append(shares[-1] * _HOLDER_GROWTH)
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(shares[-1]))
     uncut = F.exists("places", lambda place: _is_open(place, place + rule.shingle_words))
+    turn = F.coalesce(*(F.when(draw < share, share) for share in shares))
+    suspects, cleared = _later_copies(digests.withColumn("turn", turn))
     # All turns but the last need few texts, and do not read the others.
-    few = materialize(docs.where(maybe_listed(pending) | (draw < shares[-2])))
-    keys = filter_of(pending, F.col("key"))
+    few = materialize(docs.where(_among(pending, cleared) | (draw < shares[-2])))
+    originals = few.join(cleared.hint("shuffle_hash"), "doc_id", "semi")
+    askers = ceilings_of(pending, F.col("key"), F.col("doc_id"))
+    pending, crowded = pending.withColumn("crowd", F.lit(None).cast("long")), False
     for low, high in pairwise(shares):
-        texts = few if high < shares[-1] else docs
-        holders = _holders(texts.where(draw.between(low, high - 1)), keys, wanted, rule)
+        texts, in_turn = few if high < shares[-1] else docs, draw.between(low, high - 1)
+        taking_part = (texts.where(in_turn), suspects, originals.where(in_turn))
+        holders = _holders(*taking_part, askers, wanted, rule)
         share = sizes.withColumn("offers", F.col("offers") * (high - low) / shares[-1])
         asking = pending
         if high < shares[-1]:
             # A small share lacks most keys, and the windows of those need not be shuffled.
             holders = materialize(holders)
             asking = pending.where(filter_of(holders, F.col("key")).might_hold(F.col("key")))
-        met = promising_collisions(asking, holders, share, rule.width, rule.threshold)
-        candidates = materialize(candidate_runs(met, rule.votes, gather=True))
-        if candidates.isEmpty():
+        tiles = promising_collisions(asking, holders, share, rule.width, rule.threshold)
+        with stored(tiles) if crowded else nullcontext(tiles) as met:
+            lone = met.where("collisions IS NOT NULL")
+            candidates = materialize(candidate_runs(lone, rule.votes, gather=True))
+            crowds = crowd_stretches(pending, met) if crowded else None
+        if not crowded and candidates.isEmpty():
             continue
-        earliest = F.min(F.struct("source_id", "similarity")).alias("best")
-        more = _verified(candidates, texts, rule).groupBy("doc_id", "span").agg(earliest)
-        more = more.select("doc_id", "best.source_id", "span", "best.similarity")
-        found = found.union(materialize(more))
+        more = _earliest_sources(candidates, crowds, texts, wanted, rule)
+        found = found.union(more)
         if high < shares[-1]:
-            left = pending.join(_removed(found), "doc_id", "left").where(uncut)
-            pending = materialize(left.drop("removed"))
-            if pending.isEmpty():
+            removed = _removed(found.join(more, "doc_id", "semi"))
+            joining = crowds_of(candidates).withColumnRenamed("crowd", "joins")
+            left = pending.join(removed, "doc_id", "left").where(F.isnull("removed") | uncut)
+            left = left.join(joining, "doc_id", "left")
+            left = left.withColumn("crowd", F.coalesce("crowd", "joins"))
+            pending = materialize(left.drop("removed", "joins"))
+            windows, crowded = pending.agg(F.count("*"), F.count("crowd") > 0).first()
+            if not windows:
                 break
-            keys = filter_of(pending, F.col("key"))
+            if high == shares[-2]:
+                askers = ceilings_of(pending, F.col("key"), F.col("doc_id"))
     return found
 
 
-def _later_copies(docs: DataFrame) -> DataFrame:
-    """Stores the `doc_id` of each text that an earlier one of `docs` equals."""
-    with stored(docs.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))) as digests:
-        firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-        copies = lookup(digests, firsts, "digest").where("first_id < doc_id")
-        return materialize(copies.select("doc_id"))
+def _earliest_sources(
+    candidates: DataFrame,
+    crowds: DataFrame | None,
+    docs: DataFrame,
+    wanted: BloomFilter,
+    rule: PassageRule,
+) -> DataFrame:
+    """Stores each span that is verified in `candidates` or `crowds`, with its earliest source."""
+    sources = candidates.select(F.col("source_id").alias("doc_id"))
+    needed = _among(candidates, sources, *([] if crowds is None else [crowds]))
+    with stored(docs.where(needed)) as texts:
+        verified = _verified(candidates, texts, rule)
+        if crowds is not None:
+            verified = verified.union(crowd_passages(crowds, texts, wanted, rule))
+        earliest = F.min(F.struct("source_id", "similarity")).alias("best")
+        best = verified.groupBy("doc_id", "span").agg(earliest)
+        return materialize(best.select("doc_id", "best.source_id", "span", "best.similarity"))
+
+
+def _among(*tables: DataFrame) -> Column:
+    return maybe_listed(union_all(table.select("doc_id") for table in tables))
+
+
+def _later_copies(digests: DataFrame) -> tuple[BloomFilter, DataFrame]:
+    """A filter of the ids whose `digest` is not new in their `turn`, and its false members."""
+    text, id_hash = ["digest", "turn"], F.xxhash64("doc_id")
+    firsts = digests.groupBy(text).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
+    copies = lookup(digests, firsts.where("n > 1"), text).where("first_id < doc_id")
+    with stored(copies.select("doc_id")) as copies:
+        suspects = filter_of(copies, id_hash)
+        suspected = digests.select("doc_id").where(suspects.might_hold(id_hash))
+        return suspects, materialize(suspected.join(copies, "doc_id", "anti"))
 
 
 def _holders(
-    docs: DataFrame, keys: BloomFilter, wanted: BloomFilter, rule: PassageRule
+    docs: DataFrame,
+    suspects: BloomFilter,
+    cleared: DataFrame,
+    askers: Ceilings,
+    wanted: BloomFilter,
+    rule: PassageRule,
 ) -> DataFrame:
-    """The windows that may have one of the `keys`, with their `offers` of `wanted` shingles.
+    """The windows whose key later `askers` may have, with their `offers` of `wanted` shingles.
 
     Of equal texts only the first takes part, as it is an earlier source of all that they hold.
+    So the `suspects` among `docs` are left out, but for the `cleared` ones.
     """
-    copies, id_hash = _later_copies(docs), F.xxhash64("doc_id")
-    suspects = filter_of(copies, id_hash)
 
     def described(block: pa.RecordBatch) -> Columns:
         words = Words.of(block["text"])
         shingles, bounds = words.shingles(rule.shingle_words)
         windows = compact_windows(shingles, bounds, rule.width, rule.hashes)
-        wide = _widened(windows, keys.holds(windows.key), bounds, rule.width)
+        is_asked = askers.exceed(windows.key, block["doc_id"].to_numpy()[windows.text])
+        wide = _widened(windows, is_asked, bounds, rule.width)
         offered = offers(wide, shingles, bounds, wanted.holds(shingles), rule.width)
         return _window_rows(block, words, wide, rule.min_words) | {"offers": offered}
 
@@ -428,9 +456,7 @@ def _holders(
             yield from (described(batch[block]) for block in text_blocks(batch["text"]))
 
     schema = f"{_WINDOW}, offers binary"
-    most = map_batches(docs.withColumn("id_hash", id_hash), of_unsuspected, schema)
-    suspected = docs.where(suspects.might_hold(id_hash))
-    cleared = suspected.join(copies.hint("shuffle_hash"), "doc_id", "anti")
+    most = map_batches(docs.withColumn("id_hash", F.xxhash64("doc_id")), of_unsuspected, schema)
     return most.union(map_text_blocks(cleared, described, schema))
 
 
@@ -505,15 +531,15 @@ def _with_first_holder(shingles: DataFrame, docs: DataFrame, size: int) -> DataF
 
 
 def _first_holders(block: pa.RecordBatch, wanted: BloomFilter, size: int) -> Columns:
-    """Each `wanted` shingle of a block in ascending order, and its least `doc_id` there."""
+    """Each `wanted` shingle of a block, and its least `doc_id` there."""
     keys, bounds = Words.of(block["text"]).shingles(size)
     places = np.flatnonzero(wanted.holds(keys))
     ids = np.repeat(block["doc_id"].to_numpy(), np.diff(places.searchsorted(bounds)))
     keys, ids = _least_per_key(keys[places], ids)
-    return {"key": keys.view(np.int64), "doc_id": ids}
+    return {"key": keys.view(np.int64), "doc_id": ids.astype(np.int64)}
 
 
 def _least_per_key(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    tops = arrays.run_bounds(keys[order])[:-1]
-    return keys[order[tops]], np.minimum.reduceat(ids[order], tops)
+    first = arrays.first_places(keys.view(np.uint64))
+    distinct = np.flatnonzero(first == np.arange(len(keys)))
+    return keys[distinct], arrays.least_at(first, ids)[distinct]

@@ -5,7 +5,7 @@ it, and a pair leaves its tile only if enough of these are shared for a similar
 """
 
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -33,6 +33,14 @@ _INDEX_TILES, _ROW_BITS = 1 << 12, 21
 _ECHO, _MIN_HASH = 1, 2
 _OWN = ["doc_id", "first", "last", "start_byte", "end_byte"]
 
+# The kinds of parcels that leave a tile, with the two fields that choose their slot.
+_MET = {"collisions": ("doc_id", "source_id"), "sources": ("crowd", "doc_id")}
+
+# The slices of sources have room for a holder to be listed for this many crowds.
+_CROWDS_PER_KEY = 8
+
+Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 def offers(
     windows: Windows, shingles: np.ndarray, bounds: np.ndarray, is_wanted: np.ndarray, width: int
@@ -67,10 +75,7 @@ def contexts(
 
 def echoes(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Which shingles have occurred before in their row."""
-    keys = arrays.salted(shingles, bounds)
-    order, is_echo = arrays.hash_order(keys), np.ones(len(keys), bool)
-    is_echo[order[arrays.run_bounds(keys[order])[:-1]]] = False
-    return is_echo
+    return arrays.first_places(arrays.salted(shingles, bounds)) < np.arange(len(shingles))
 
 
 def promising_collisions(
@@ -78,7 +83,8 @@ def promising_collisions(
 ) -> DataFrame:
     """The collisions of each `asking` window with all earlier `holders` that may be similar.
 
-    They come in parcels, and those of two documents share a slot.
+    They come in parcels, and those of two documents share a slot. The windows of a `crowd` make no
+    `collisions`: the holders that may be `sources` of any of them are listed for the whole crowd.
 
     `sizes` tells about how many windows of each key have a `context`, and how many `offers`. Only
     the keys that fill more than a tile are broadcast, so both sides are read and shuffled once.
@@ -88,13 +94,14 @@ def promising_collisions(
         "key", *(F.ceil(F.col(side) / TILE_WINDOWS).alias(f"{side}_blocks") for side in sides)
     )
 
-    most_pairs = sizes.agg(F.zeroifnull(F.sum(F.col("context") * F.ceil("offers")))).first()[0]
-    slices = most_pairs // collisions.SLICE_RECORDS + 1
+    counts = (F.col("context") * F.ceil("offers"), F.ceil("offers") * _CROWDS_PER_KEY)
+    most = sizes.agg(*(F.zeroifnull(F.sum(count)) for count in counts)).first()
+    slices = {kind: n // collisions.SLICE_RECORDS + 1 for kind, n in zip(_MET, most, strict=True)}
 
-    def in_tiles(own: str, other: str) -> DataFrame:
+    def in_tiles(own: str, other: str, *more: str) -> DataFrame:
         return (
             sides[own]
-            .select("key", *_OWN, own)
+            .select("key", *_OWN, own, *more)
             .join(F.broadcast(crowded), "key", "left")
             .fillna(1, ["context_blocks", "offers_blocks"])
             .withColumn(f"{own}_block", F.pmod(F.xxhash64(*_OWN), F.col(f"{own}_blocks")))
@@ -102,20 +109,49 @@ def promising_collisions(
             .drop("context_blocks", "offers_blocks")
         )
 
+    def parcels(kind: str, fields: Columns) -> Columns:
+        one, other = (fields[name].view(np.uint64) for name in _MET[kind])
+        rows = collisions.parcels(kind, arrays.mix(arrays.mix(one) + other) % slices[kind], fields)
+        return dict.fromkeys(_MET, pa.nulls(len(rows["slot"]))) | rows
+
     def collide(batch: pa.RecordBatch, tiles: np.ndarray) -> Iterator[Columns]:
-        for some in _index_blocks(batch, tiles):
-            bounds = tiles[some.start : some.stop + 1]
-            rows = batch[bounds[0] : bounds[-1]]
-            each = {name: rows[name].to_numpy() for name in _OWN}
-            for own, sources in _promising_pairs(rows, bounds - bounds[0], width, threshold):
-                met = collisions.collided(each, own, each, sources)
-                doc_id, source_id = (met[x].view(np.uint64) for x in ("doc_id", "source_id"))
-                slots = arrays.mix(arrays.mix(doc_id) + source_id) % slices
-                yield collisions.parcels("collisions", slots, met)
-
-    tiled = union_all([in_tiles("context", "offers"), in_tiles("offers", "context")])
+        each = {name: batch[name].fill_null(0).to_numpy() for name in (*tile, "crowd", *_OWN)}
+        asks, in_crowd = (np.asarray(batch[name].is_valid()) for name in ("context", "crowd"))
+        rows, bounds = _with_earlier(asks & ~in_crowd, ~asks, tiles)
+        for own, sources in promising_pairs(batch.take(rows), bounds, width, threshold):
+            yield parcels("collisions", collisions.collided(each, rows[own], each, rows[sources]))
+        rows, bounds = _with_earlier(in_crowd, ~asks, tiles)
+        for own, sources in _by_index(_pooled_pairs, batch.take(rows), bounds, width, threshold):
+            fields = {name: values[rows[sources]] for name, values in each.items()}
+            yield parcels("sources", fields | {"crowd": each["crowd"][rows[own]]})
+
+    tiled = union_all([in_tiles("context", "offers", "crowd"), in_tiles("offers", "context")])
     tile = ["key", "context_block", "offers_block"]
-    return map_groups(tiled, tile, collide, collisions.parcel_schema("collisions"), ["doc_id"])
+    schema = f"{collisions.parcel_schema('collisions')}, sources binary"
+    return map_groups(tiled, tile, collide, schema, ["doc_id"])
+
+
+def promising_pairs(rows: pa.RecordBatch, tiles: np.ndarray, width: int, threshold: float) -> Pairs:
+    """The rows that `promising_collisions` pairs. Each of the `tiles` is in the order of ids."""
+    return _by_index(_promising_pairs, rows, tiles, width, threshold)
+
+
+def _with_earlier(
+    asks: np.ndarray, holds: np.ndarray, tiles: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that ask or that hold before one that asks, and the tiles' bounds among them."""
+    tile, asked = arrays.rows_of(tiles), arrays.bounds_of(asks)
+    rows = np.flatnonzero(asks | holds & (asked[:-1] < asked[tiles[tile + 1]]))
+    return rows, arrays.run_bounds(tile[rows])
+
+
+def _by_index(
+    pairs_of: Callable[..., Pairs], batch: pa.RecordBatch, tiles: np.ndarray, *rule: float
+) -> Pairs:
+    for some in _index_blocks(batch, tiles):
+        bounds = tiles[some.start : some.stop + 1]
+        for own, sources in pairs_of(batch[bounds[0] : bounds[-1]], bounds - bounds[0], *rule):
+            yield own + bounds[0], sources + bounds[0]
 
 
 def _index_blocks(batch: pa.RecordBatch, tiles: np.ndarray) -> Iterator[slice]:
@@ -124,9 +160,38 @@ def _index_blocks(batch: pa.RecordBatch, tiles: np.ndarray) -> Iterator[slice]:
     return blocks(np.maximum(sizes, _STEP_SHINGLES // _INDEX_TILES), _STEP_SHINGLES)
 
 
+def _pooled_pairs(batch: pa.RecordBatch, tiles: np.ndarray, width: int, threshold: float) -> Pairs:
+    """A crowd's last row in each tile, paired with the earlier rows that offer enough of its pool.
+
+    The pool has the shingles of all the crowd's contexts there, so no source of any is left out.
+    """
+    (context, bounds), (offered, offer_bounds) = map(_unpacked, (batch["context"], batch["offers"]))
+    tile, crowd = arrays.rows_of(tiles), batch["crowd"].fill_null(0).to_numpy()
+    asking = np.flatnonzero(np.diff(bounds))
+    asking = asking[np.lexsort([crowd[asking], tile[asking]])]
+    pools, pool = arrays.run_bounds(tile[asking], crowd[asking]), np.zeros(len(tile), np.int64)
+    pool[asking], last = arrays.rows_of(pools), asking[pools[1:] - 1]
+    # Held echoes count for a stretch without being further distinct shingles.
+    least = (threshold * width - arrays.sums(context & _ECHO > 0, bounds)).astype(np.int64)
+    least = np.minimum.reduceat(least[asking], pools[:-1])
+    index = np.sort(_entries(0, context) | np.repeat(_entries(tile, 0) | pool, np.diff(bounds)))
+    index = index[arrays.run_bounds(index)[:-1]]
+    equal, holder = arrays.run_bounds(index >> _ROW_BITS), arrays.rows_of(offer_bounds)
+    found = arrays.find(index[equal[:-1]] & -1 << _ROW_BITS, _entries(tile[holder], offered))
+    counts = np.where(found < 0, 0, np.diff(equal)[found])
+    for step in blocks(arrays.sums(counts, offer_bounds), _STEP_SHINGLES):
+        x = slice(offer_bounds[step.start], offer_bounds[step.stop])
+        sharing = index[arrays.ranges(equal[found[x]], counts[x])] & (1 << _ROW_BITS) - 1
+        pairs = np.repeat(holder[x], counts[x]) * len(last) + sharing
+        pairs, shared = np.unique(pairs, return_counts=True)
+        source, own = np.divmod(pairs, len(last))
+        chosen = (shared >= least[own]) & (source < last[own])
+        yield last[own[chosen]], source[chosen]
+
+
 def _promising_pairs(
     batch: pa.RecordBatch, tiles: np.ndarray, width: int, threshold: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+) -> Pairs:
     """Rows with a context, paired with the earlier rows of their tiles that offer enough of it.
 
     Where the common shingles of a context are too few for a passage, a source must offer a rare
@@ -146,8 +211,10 @@ def _promising_pairs(
     entries = _entries(tile[asker], context)
     asked = np.flatnonzero((context >> 2 > 0) & (earlier > 0)[asker])
     starts, counts = np.zeros((2, len(context)), np.int64)
-    starts[asked] = index.searchsorted(entries[asked])
-    counts[asked] = index.searchsorted(entries[asked] | earlier[asker[asked]]) - starts[asked]
+    limits = entries[asked] | earlier[asker[asked]]
+    equal = arrays.run_bounds(limits)
+    low, high = (index.searchsorted(limits[equal[:-1]] & x) for x in (-1 << _ROW_BITS, -1))
+    starts[asked], counts[asked] = (np.repeat(x, np.diff(equal)) for x in (low, high - low))
     is_echo, is_min_hash = context & _ECHO > 0, context & _MIN_HASH > 0
 
     is_common = counts >= np.maximum(earlier // 4, _COMMON_HOLDERS)[asker]
@@ -230,9 +297,8 @@ def _shortened(shingles: np.ndarray) -> np.ndarray:
 
 
 def _packed(shingles: np.ndarray, counts: np.ndarray) -> pa.Array:
-    return arrays.byte_strings(shingles.view(np.uint8), arrays.bounds_of(counts) * 4)
+    return arrays.packed(shingles, arrays.bounds_of(counts))
 
 
 def _unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, bounds = arrays.raw_bytes(column)
-    return data.view(np.uint32), bounds // 4
+    return arrays.unpacked(column, np.uint32)

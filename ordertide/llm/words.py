@@ -21,6 +21,9 @@ _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 2**64)
 
+# Only this many powers are a running product, which is slow. The others are multiples of these.
+_POWER_STEP = 1 << 12
+
 
 @dataclass(frozen=True)
 class Words:
@@ -69,12 +72,14 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """64 bits for each word, from all of its bytes."""
-        hashes = mix(self.prefixes(8))
-        long = np.flatnonzero(self.ends - self.starts > 8)
-        more = (self.ends[long] - self.starts[long] - 1) // 8
-        word, skipped = np.repeat(long, more), 8 * ranges(1, more)
-        at = self.starts[word] + skipped
-        parts = mix(self._read(at, np.minimum(self.ends[word] - at, 8)))
+        sizes = self.ends - self.starts
+        hashes = mix(self._read(self.starts, sizes))
+        long = np.flatnonzero(sizes > 8)
+        hashes[long] += mix(mix(self._read(self.starts[long] + 8, sizes[long] - 8)) + 8)
+        long = long[sizes[long] > 16]
+        more = (sizes[long] - 9) // 8
+        word, skipped = np.repeat(long, more), 8 * ranges(2, more)
+        parts = mix(self._read(self.starts[word] + skipped, sizes[word] - skipped))
         hashes[long] += sums(mix(parts + skipped.view(np.uint64)), bounds_of(more))
         return hashes
 
@@ -84,12 +89,15 @@ class Words:
         A text with fewer words, but not none, has one shingle.
         """
         counts = np.maximum(self.counts - size + 1, self.counts > 0)
-        first = ranges(self.bounds[:-1], counts)
-        end = first + np.repeat(np.minimum(self.counts, size), counts)
-        totals = np.zeros(len(self.starts) + 1, np.uint64)
-        np.cumsum(self.hashes() * self._powers(_BASE), out=totals[1:])
-        hashes = (totals[end] - totals[first]) * self._powers(_INVERSE_BASE)[first]
-        return mix(hashes), bounds_of(counts)
+        totals = np.zeros(len(self.starts) + size, np.uint64)
+        np.cumsum(self.hashes() * self._powers(_BASE), out=totals[1 : len(self.starts) + 1])
+        hashes = totals[size:] - totals[:-size]
+        short = np.flatnonzero((self.counts < size) & (self.counts > 0))
+        hashes[self.bounds[short]] = totals[self.bounds[short + 1]] - totals[self.bounds[short]]
+        hashes *= self._powers(_INVERSE_BASE)
+        begins = np.ones(len(hashes), bool)
+        begins[ranges(self.bounds[:-1] + counts, self.counts - counts)] = False
+        return mix(hashes[begins]), bounds_of(counts)
 
     def spans(self, text: np.ndarray, start: np.ndarray, end: np.ndarray) -> dict[str, np.ndarray]:
         """The fields of `spans.SPAN` for stretches of words, counted within the given texts."""
@@ -103,7 +111,9 @@ class Words:
 
     def _read(self, at: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
         eight_bytes = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        return eight_bytes[at] & _LOW_BYTES[sizes]
+        return eight_bytes[at] & _LOW_BYTES.take(sizes, mode="clip")
 
     def _powers(self, base: int) -> np.ndarray:
-        return np.cumprod(np.full(len(self.starts), base, np.uint64))
+        low = np.cumprod(np.full(_POWER_STEP, base, np.uint64))
+        high = low[-1] ** np.arange(len(self.starts) // _POWER_STEP + 1, dtype=np.uint64)
+        return np.outer(high, low).ravel()[: len(self.starts)]

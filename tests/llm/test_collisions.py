@@ -43,3 +43,11 @@ def test_a_filter_of_arrays_equals_that_of_their_items(spark, monkeypatch):
     expected = bloom.filter_of(rows.select(F.explode("keys").alias("key")), F.col("key"))
     found = bloom.filter_of_items(rows, F.col("keys"))
     assert found.words.value.tolist() == expected.words.value.tolist()
+
+
+def test_ceilings_never_hide_a_greater_value_and_rule_out_most_others(spark):
+    rows = spark.range(-500, 500).select(F.xxhash64(F.col("id") % 100).alias("key"), "id")
+    ceilings = bloom.ceilings_of(rows, F.col("key"), F.col("id"))
+    keys, most = np.array(rows.groupBy("key").max("id").collect()).T
+    assert ceilings.exceed(keys.view(np.uint64), most - 1).all()
+    assert ceilings.exceed(keys.view(np.uint64), most).mean() < 0.3

@@ -65,3 +65,19 @@ def test_hashes_that_differ_only_in_their_low_bits_are_ordered_too(size):
     high, low = chance.integers(0, 9, (2, size), np.uint64)
     for hashes in (arrays.mix(high), arrays.mix(high) + low):
         assert arrays.hash_order(hashes).tolist() == np.argsort(hashes, kind="stable").tolist()
+
+
+@pytest.mark.parametrize("size", [0, 1, 255, 256, 3000])
+def test_equal_hashes_point_to_their_first_place(size):
+    high, low = np.random.default_rng(0).integers(0, 30, (2, size), np.uint64)
+    for hashes in (arrays.mix(high), arrays.mix(high) + low, low):
+        values = hashes.tolist()
+        assert arrays.first_places(hashes).tolist() == [values.index(x) for x in values]
+
+
+def test_stretches_with_replaced_words_are_scored_without_reading_them(monkeypatch):
+    monkeypatch.delattr(stretches._Pairs, "similarity")
+    source = list(range(60))
+    own = [-x % 1000 if x in (9, 10, 11, 12, 30, 41, 42, 43) else x for x in source]
+    found = stretches.similar_stretches(ragged([own]), ragged([source]), WIDTH, 0.8)
+    assert sorted(zip(*found[1:], strict=True)) == list(by_sets(own, source, 0.8))

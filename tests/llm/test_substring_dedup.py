@@ -167,6 +167,34 @@ def test_no_fifty_words_stay_in_two_of_many_variants(spark):
     assert max(map(len, holders.values())) == 1
 
 
+def test_a_crowd_of_near_copies_gives_the_same_passages_without_a_row_per_pair(spark, monkeypatch):
+    fetched = []
+
+    def noted(rows, docs, **wanted):
+        fetched.append(rows.count())
+        return with_excerpts(rows, docs, **wanted)
+
+    def passages() -> tuple[list, int]:
+        fetched.clear()
+        return sorted(find_repeated_passages(docs).collect()), sum(fetched)
+
+    # Made up for the test: variants of one text, with a line that occurs twice in it.
+    chance, line = random.Random(7), prose("line", 7)
+    base = f"{prose('top', 40)} {line} {prose('middle', 46)} {line} {prose('bottom', 30)}"
+    docs = docs_of(spark, [edited(base, chance.sample(range(130), 3), n) for n in range(500)])
+    monkeypatch.setattr(substring_dedup, "with_excerpts", noted)
+    monkeypatch.setattr(substring_dedup, "_HOLDER_GROWTH", 40)
+    in_crowds, rows = passages()
+    assert rows < 10 * 500
+    monkeypatch.setattr("ordertide.llm.window_join.TILE_WINDOWS", 64)
+    monkeypatch.setattr("ordertide.llm.crowds.TILE_BYTES", 1 << 16)
+    monkeypatch.setattr("ordertide.llm.crowds._STEP_PAIRS", 1 << 14)
+    assert passages()[0] == in_crowds
+    monkeypatch.setattr("ordertide.llm.crowds.MIN_CROWD", 501)
+    one_by_one, pairs = passages()
+    assert in_crowds == one_by_one and pairs > 10 * 500
+
+
 def test_repeated_rows_null_ids_and_an_empty_table(spark):
     text = prose(1, 100)
     docs = frame(spark, [(1, text), (1, text), (None, text)], DOCS)
