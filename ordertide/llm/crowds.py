@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.llm import arrays, collisions
+from ordertide.llm import arrays
 from ordertide.llm.batches import Columns, blocks, map_groups
 from ordertide.llm.bloom import BloomFilter
+from ordertide.llm.collisions import WINDOW_FIELDS, crowd_sources, runs_among
 from ordertide.llm.compact_windows import Windows
 from ordertide.llm.excerpts import with_excerpts
 from ordertide.llm.passages import PASSAGE, PassageRule, passage_spans
@@ -49,7 +50,7 @@ def crowds_of(candidates: DataFrame) -> DataFrame:
 
 def crowd_stretches(asking: DataFrame, met: DataFrame) -> DataFrame:
     """Stores the stretch and `windows` of each crowd member that `asks`, and each holder `met`."""
-    window = F.struct(*collisions.WINDOW_FIELDS)
+    window = F.struct(*WINDOW_FIELDS)
     members = asking.where("crowd IS NOT NULL").groupBy("crowd", "doc_id")
     members = members.agg(
         F.min("first").alias("first"),
@@ -57,7 +58,7 @@ def crowd_stretches(asking: DataFrame, met: DataFrame) -> DataFrame:
         F.max("end_byte").alias("end_byte"),
         F.collect_list(window.withField("centre", F.col("places")[0])).alias("windows"),
     )
-    both = ((members, True), (collisions.crowd_sources(met), False))
+    both = ((members, True), (crowd_sources(met), False))
     return materialize(union_all(side.withColumn("asks", F.lit(asks)) for side, asks in both))
 
 
@@ -124,7 +125,7 @@ def _tile_candidates(
     """The candidate runs of a tile, in which the numbers of its rows stand for the ids."""
     listed, ids, asks = tile["windows"].flatten(), tile["doc_id"], np.asarray(tile["asks"])
     row = np.repeat(np.arange(len(tile)), tile["windows"].value_lengths().to_numpy())
-    each = {x: listed.field(x).to_numpy() for x in collisions.WINDOW_FIELDS} | {"doc_id": row}
+    each = {x: listed.field(x).to_numpy() for x in WINDOW_FIELDS} | {"doc_id": row}
     origin, key = tile["first"].to_numpy()[row], each["key"]
     windows = Windows(key, row, each["first"] - origin, each["last"] - origin)
     centre = bounds[row] + listed.field("centre").fill_null(0).to_numpy() - origin
@@ -144,7 +145,7 @@ def _tile_candidates(
         pairs = promising_pairs(batch, arrays.run_bounds(key[both]), rule.width, rule.threshold)
         if pairs := [np.stack(some) for some in pairs if len(some[0])]:
             own, theirs = both[np.hstack(pairs)]
-            yield from collisions.runs_among(each, own, theirs, rule.votes)
+            yield from runs_among(each, own, theirs, rule.votes)
 
 
 def _steps(

@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.llm import arrays, collisions
+from ordertide.llm import arrays
 from ordertide.llm.batches import Columns, blocks, map_groups
+from ordertide.llm.collisions import SLICE_RECORDS, collided, parcel_schema, parcels
 from ordertide.llm.compact_windows import Windows, maybe_similar
 from ordertide.operators.combine import union_all
 
@@ -96,7 +97,7 @@ def promising_collisions(
 
     counts = (F.col("context") * F.ceil("offers"), F.ceil("offers") * _CROWDS_PER_KEY)
     most = sizes.agg(*(F.zeroifnull(F.sum(count)) for count in counts)).first()
-    slices = {kind: n // collisions.SLICE_RECORDS + 1 for kind, n in zip(_MET, most, strict=True)}
+    slices = {kind: n // SLICE_RECORDS + 1 for kind, n in zip(_MET, most, strict=True)}
 
     def in_tiles(own: str, other: str, *more: str) -> DataFrame:
         return (
@@ -109,9 +110,9 @@ def promising_collisions(
             .drop("context_blocks", "offers_blocks")
         )
 
-    def parcels(kind: str, fields: Columns) -> Columns:
+    def slotted(kind: str, fields: Columns) -> Columns:
         one, other = (fields[name].view(np.uint64) for name in _MET[kind])
-        rows = collisions.parcels(kind, arrays.mix(arrays.mix(one) + other) % slices[kind], fields)
+        rows = parcels(kind, arrays.mix(arrays.mix(one) + other) % slices[kind], fields)
         return dict.fromkeys(_MET, pa.nulls(len(rows["slot"]))) | rows
 
     def collide(batch: pa.RecordBatch, tiles: np.ndarray) -> Iterator[Columns]:
@@ -119,15 +120,15 @@ def promising_collisions(
         asks, in_crowd = (np.asarray(batch[name].is_valid()) for name in ("context", "crowd"))
         rows, bounds = _with_earlier(asks & ~in_crowd, ~asks, tiles)
         for own, sources in promising_pairs(batch.take(rows), bounds, width, threshold):
-            yield parcels("collisions", collisions.collided(each, rows[own], each, rows[sources]))
+            yield slotted("collisions", collided(each, rows[own], each, rows[sources]))
         rows, bounds = _with_earlier(in_crowd, ~asks, tiles)
         for own, sources in _by_index(_pooled_pairs, batch.take(rows), bounds, width, threshold):
             fields = {name: values[rows[sources]] for name, values in each.items()}
-            yield parcels("sources", fields | {"crowd": each["crowd"][rows[own]]})
+            yield slotted("sources", fields | {"crowd": each["crowd"][rows[own]]})
 
     tiled = union_all([in_tiles("context", "offers", "crowd"), in_tiles("offers", "context")])
     tile = ["key", "context_block", "offers_block"]
-    schema = f"{collisions.parcel_schema('collisions')}, sources binary"
+    schema = f"{parcel_schema('collisions')}, sources binary"
     return map_groups(tiled, tile, collide, schema, ["doc_id"])
 
 

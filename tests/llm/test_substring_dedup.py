@@ -1,10 +1,13 @@
 import random
+import subprocess
+import sys
 from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
-from ordertide.llm import substring_dedup
+from ordertide.llm import crowds, substring_dedup
 from ordertide.llm.arrays import mix
 from ordertide.llm.compact_windows import compact_windows
 from ordertide.llm.excerpts import with_excerpts
@@ -195,6 +198,12 @@ def test_a_crowd_of_near_copies_gives_the_same_passages_without_a_row_per_pair(s
     assert in_crowds == one_by_one and pairs > 10 * 500
 
 
+def test_the_task_of_a_crowd_loads_where_the_library_is_missing():
+    load = "import pickle, sys; sys.modules['ordertide'] = None; pickle.load(sys.stdin.buffer)"
+    task = cloudpickle.dumps(crowds._tile_passages)
+    subprocess.run([sys.executable, "-c", load], input=task, check=True)
+
+
 def test_repeated_rows_null_ids_and_an_empty_table(spark):
     text = prose(1, 100)
     docs = frame(spark, [(1, text), (1, text), (None, text)], DOCS)
